@@ -1,0 +1,103 @@
+"""Looking at the rows around each row of a series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from millrace.functions.clock import QUARTER_HOUR, WEEK, step_number
+from millrace.operators.chunks import NO_MARGIN, overlapping_chunks
+
+NAN_SQL = "double('NaN')"
+
+
+def with_neighbours(
+    series: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str] = (), chunk: timedelta = WEEK
+) -> DataFrame:
+    """Add ``previous_X`` and ``next_X`` for ``time`` and the ``carry`` columns, however far away.
+
+    Times must be unique within a series. Rows find their neighbours inside their chunk; only the
+    first and last row of each chunk meet again to bridge the chunks.
+    """
+
+    def around(window: WindowSpec) -> dict[str, Column]:
+        return {
+            f"{side}_{name}": look(name).over(window)
+            for side, look in (("previous", F.lag), ("next", F.lead))
+            for name in (time, *carry)
+        }
+
+    chunked = series.withColumn("chunk", step_number(time, chunk))
+    linked = chunked.withColumns(around(Window.partitionBy("chunk", *keys).orderBy(time))).drop("chunk")
+    on_edge = F.expr(f"previous_{time} IS NULL OR next_{time} IS NULL")
+    bridges = around(Window.partitionBy(*keys).orderBy(time))
+    edges = linked.where(on_edge).withColumns({name: F.coalesce(name, far) for name, far in bridges.items()})
+    return linked.where(~on_edge).unionByName(edges)
+
+
+def strips(
+    grid: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    *,
+    before: timedelta = NO_MARGIN,
+    after: timedelta = NO_MARGIN,
+    chunk: timedelta = WEEK,
+) -> DataFrame:
+    """Pack a grid of quarter-hours into one row per series and ``chunk``, margins included.
+
+    Each of ``columns`` becomes an array ``X_strip`` with one entry per quarter-hour, NaN where the
+    grid has no value. ``cells`` holds the grid's rows in order, each with its index ``at`` in the strips.
+    """
+    lead_in, own, lead_out = before // QUARTER_HOUR, chunk // QUARTER_HOUR, after // QUARTER_HOUR
+    payload = [name for name in grid.columns if name not in keys]
+    index = (step_number(time, QUARTER_HOUR) - F.col("chunk") * own + lead_in).cast("int")
+    return (
+        overlapping_chunks(grid, time, before=before, after=after, chunk=chunk)
+        .groupBy("chunk", *keys)
+        .agg(F.sort_array(F.collect_list(F.struct(index.alias("at"), *payload))).alias("cells"))
+        .withColumns({f"{name}_strip": _dense(name, lead_in + own + lead_out) for name in columns})
+    )
+
+
+def with_strips(
+    grid: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    *,
+    before: timedelta = NO_MARGIN,
+    after: timedelta = NO_MARGIN,
+    keep: timedelta = NO_MARGIN,
+    chunk: timedelta = WEEK,
+) -> DataFrame:
+    """Give each row of a grid its :func:`strips`, which reach from ``before`` it to ``after`` it.
+
+    Any number of lags, or a whole sliding window, then costs one shuffle of the grid, where a join
+    would shuffle it once per lag. With ``keep``, the copies that lie so far outside their ``chunk``
+    are returned too, for a following window that needs its own margin.
+    """
+    chunks = strips(grid, keys, time, columns, before=before + keep, after=after + keep, chunk=chunk)
+    rows = chunks.selectExpr("*", "inline_outer(cells)").drop("cells")
+    return rows.where(F.col("at").between(before // QUARTER_HOUR, (before + chunk + 2 * keep) // QUARTER_HOUR - 1))
+
+
+def value_at(column: str, steps: str | int) -> Column:
+    """The value ``steps`` after the row in a strip, null if there is none; negative steps look back."""
+    return F.expr(f"nanvl({column}_strip[at + ({steps})], NULL)")
+
+
+def _dense(column: str, length: int) -> Column:
+    # Free of nulls, the array holds primitive doubles, which Spark slices and sorts without boxing.
+    gap = f"coalesce({NAN_SQL}, 0D)"
+    return F.expr(
+        f"""concat(
+              flatten(transform(cells, (cell, k) -> concat(
+                array_repeat({gap}, cell.at - if(k = 0, -1, cells[k - 1].at) - 1),
+                array(coalesce(cell.{column}, {gap}))))),
+              array_repeat({gap}, {length - 1} - element_at(cells, -1).at))"""
+    )

@@ -1,0 +1,66 @@
+"""Paths on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, with the few operations that publishing needs. None of them deletes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this location."""
+        return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def exists(self) -> bool:
+        """Whether anything is stored here."""
+        return self._files.exists(self._path)
+
+    def child_names(self) -> list[str]:
+        """The names of this folder's entries."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def last_child(self, pattern: str = "*") -> Location | None:
+        """Of this folder's entries that match a pattern, the one whose name sorts last; None without any."""
+        entries = self._files.globStatus((self / pattern)._path)
+        return self / entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a location that must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def read_text(self) -> str:
+        """Read a small UTF-8 file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file that must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

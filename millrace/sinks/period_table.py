@@ -1,0 +1,110 @@
+"""A Parquet table that streaming batches update by rewriting only the periods they touch."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.clock import WEEK, step_number, step_start
+from millrace.session import materialize
+from millrace.sinks.location import Location
+
+CHUNKS_PER_PERIOD = 4
+
+
+class PeriodTable:
+    """Rows in one folder per period of their ``time``, listed by a small manifest per batch.
+
+    Data folders are never changed. A batch writes new ones and then its manifest, which is the
+    commit: after a stop the batch either runs again from the previous manifest or finds its own and
+    does nothing. That makes even counting updates take effect exactly once.
+
+    A *scope* is a table of distinct key values and ``chunk`` numbers that selects a part of the table.
+    A table without ``time`` has a single period, and its scopes have no ``chunk``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str | None = None, chunk: timedelta = WEEK
+    ) -> None:
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._schema = schema
+        self._time = time
+        self._chunk = chunk
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in ``scope``. Only the folders that a scope touches are opened."""
+        if scope is None:
+            return self._scan(None)
+        return self._select(self._scan(self._periods_of_scope(scope)), scope, "left_semi")
+
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Merge ``changes`` in; ``combine`` reduces stored and new rows together to one per key."""
+        if not self.has_batch(batch_id):
+            changes = materialize(changes) if self._time else changes
+            periods = self._distinct_periods(changes, self._period(self._time))
+            self._commit(combine(self._scan(periods).unionByName(changes)), periods, batch_id)
+
+    def replace(self, rows: DataFrame, scope: DataFrame, batch_id: int) -> None:
+        """Make the part of ``rows`` that lies in ``scope`` the table's whole content there."""
+        if not self.has_batch(batch_id):
+            periods = self._periods_of_scope(scope)
+            untouched = self._select(self._scan(periods), scope, "left_anti")
+            self._commit(untouched.unionByName(self._select(rows, scope, "left_semi")), periods, batch_id)
+
+    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table's whole content."""
+        if not self.has_batch(batch_id):
+            self._commit(rows, self.live_folders(), batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has already been committed."""
+        return self._manifest_file(batch_id).exists()
+
+    def live_folders(self) -> dict[int, str]:
+        """The folder of each period, relative to the table. All other data folders are superseded."""
+        latest = (self._root / "manifests").last_child()
+        return {int(period): folder for period, folder in json.loads(latest.read_text()).items()} if latest else {}
+
+    def _period(self, instant: Column | str | None) -> Column:
+        return F.lit(0) if self._time is None else step_number(instant, CHUNKS_PER_PERIOD * self._chunk)
+
+    def _periods_of_scope(self, scope: DataFrame) -> set[int]:
+        return self._distinct_periods(scope, self._period(step_start("chunk", self._chunk)))
+
+    def _distinct_periods(self, rows: DataFrame, period: Column) -> set[int]:
+        # The calendar, not the amount of data, limits this list: thirteen numbers a year by default.
+        return {0} if self._time is None else {row[0] for row in rows.select(period).distinct().collect()}
+
+    def _scan(self, periods: Collection[int] | None) -> DataFrame:
+        live = self.live_folders()
+        paths = [f"{self._root}/{folder}" for period, folder in live.items() if periods is None or period in periods]
+        scan = self._spark.read.schema(self._schema).parquet(*paths)
+        return scan if paths else scan.limit(0)
+
+    def _select(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+        if "chunk" not in scope.columns:
+            return rows.join(scope, scope.columns, how)
+        return rows.withColumn("chunk", step_number(self._time, self._chunk)).join(scope, scope.columns, how).drop("chunk")
+
+    def _commit(self, rows: DataFrame, periods: Collection[int], batch_id: int) -> None:
+        attempt = f"data/{batch_id}-{uuid.uuid4().hex}"
+        dated = rows.withColumn("period", self._period(self._time))
+        # Rebalancing, unlike repartitioning, splits the one period that holds nearly all new rows.
+        dated.hint("rebalance", "period").write.partitionBy("period").parquet(str(self._root / attempt))
+
+        live = {period: folder for period, folder in self.live_folders().items() if period not in periods}
+        for name in (self._root / attempt).child_names():
+            if name.startswith("period="):
+                live[int(name.removeprefix("period="))] = f"{attempt}/{name}"
+        draft = self._root / f"{attempt}/_manifest.json"
+        draft.write_text(json.dumps(live, sort_keys=True))
+        draft.move_to(self._manifest_file(batch_id))
+
+    def _manifest_file(self, batch_id: int) -> Location:
+        return self._root / f"manifests/{batch_id:012d}.json"
