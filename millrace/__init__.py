@@ -1,3 +1,10 @@
 """Spark jobs for river gauge networks: from landed pages to flood analysis and wave forecasts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run inside tasks travel with the task, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

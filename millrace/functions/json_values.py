@@ -45,9 +45,14 @@ def items(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("array<variant>")
 
 
+def typed(value: ColumnOrName, schema: str) -> Column:
+    """A JSON array read by a schema in one go, far faster than casting each entry; null if it doesn't fit."""
+    return F.from_json(F.to_json(value), schema, {"allowNonNumericNumbers": "false"})
+
+
 def texts(value: ColumnOrName) -> Column:
     """The entries of a JSON array as text; null for any other value."""
-    return as_column(value).try_cast("array<string>")
+    return typed(value, "array<string>")
 
 
 def number(value: Column) -> Column:
@@ -56,5 +61,5 @@ def number(value: Column) -> Column:
 
 
 def numbers(value: ColumnOrName) -> Column:
-    """The entries of a JSON array, each read by :func:`number`; null for any other value."""
-    return F.transform(items(value), number)
+    """The entries of a JSON array, null where one is no number; null for any other value."""
+    return F.coalesce(typed(value, "array<double>"), F.transform(items(value), number))

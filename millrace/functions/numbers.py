@@ -25,10 +25,14 @@ def present(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < float("inf"), as_column(number))
 
 
+def is_decimal_comma(text: ColumnOrName) -> Column:
+    """Whether a text is a number as the gauge portal writes it."""
+    return as_column(text).rlike(_DECIMAL_COMMA)
+
+
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """Read ``0,60`` as 0.6. Anything else, such as ``1.234,5`` or ``< 0,1``, is null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_COMMA), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return F.when(is_decimal_comma(text), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def parse_decimal_point(text: ColumnOrName) -> Column:

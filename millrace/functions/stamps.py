@@ -2,95 +2,127 @@
 
 A text that doesn't match exactly, or names an impossible date or time, reads as null. Local times in
 the repeated autumn hour mean summer time; those in the skipped spring hour mean 03:00.
+
+A *shown* time is what a clock showed, held in a timestamp as if that clock ran on UTC.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import HOUR, LOCAL_ZONE, local_hour, shift, wall_clock
+from millrace.functions.clock import DAY, HOUR, LOCAL_ZONE, MINUTE, local_hour, micros, shift
 from millrace.functions.columns import ColumnOrName, as_column
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_STAMP = rf"^ *{_DATE}[T ]\d\d:[0-5]\d(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:Z|[+-]\d\d:\d\d)? *\z"
+_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_STAMP = rf"^ *{_DATE}[T ]\d\d:\d\d(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:{_OFFSET})? *\z"
 
 # The gauge portal writes "dd.MM.yyyy HH:mm"; the sensor's chart labels are "dd.MM. HH:mm".
-_PORTAL_TIME = r"^\d\d\.\d\d\.\d{4}\p{IsWhite_Space}+\d\d:\d\d\z"
-_CHART_LABEL = r"^\d\d\.\d\d\. \d\d:\d\d\z"
+PORTAL_TIME_SHAPE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}\s+[0-9]{2}:[0-9]{2}"
+_CHART_LABEL = r"^\d\d\.\d\d\. (?:[01]\d|2[0-3]):\d\d\z"
 
 
-def parse_stamp(text: ColumnOrName, *, utc: bool = False) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm[:ss[.ffffff]][Z|±HH:MM]``; without offset it is local unless ``utc``."""
-    text = as_column(text)
-    stamp = F.trim(text)
-    complete = F.when(F.substring(stamp, 17, 1) == ":", stamp).otherwise(F.overlay(stamp, F.lit(":00"), 17, 0))
-    without_offset = _read_utc(complete) if utc else _read_local(complete)
-    instant = F.when(_has_offset(stamp), complete.try_cast("timestamp")).otherwise(without_offset)
-    return F.when(text.rlike(_STAMP), instant)
+def with_stamp(rows: DataFrame, text: str, name: str, *, utc: bool = False) -> DataFrame:
+    """Add the instant of a ``yyyy-MM-ddTHH:mm[:ss[.ffffff]][Z|±HH:MM]``, local by default or else ``utc``.
+
+    Each step is a projection of its own. As one expression the parser would repeat its parts, and
+    grow beyond the size up to which the JVM compiles a method.
+    """
+    steps = _stamp_steps(text)
+    for step, expression in steps.items():
+        rows = rows.withColumn(step, F.expr(expression))
+    return rows.withColumn(name, F.expr(f"explode(array({_stamp_instant(utc)}))")).drop(*steps)
+
 
+def stamp_sql(text: str, *, utc: bool = False) -> str:
+    """:func:`with_stamp` as one SQL expression, for texts inside arrays. It is slower."""
+    expression = _stamp_instant(utc)
+    for step, value in reversed(_stamp_steps(text).items()):
+        expression = f"transform(array({value}), {step} -> {expression})[0]"
+    return expression
 
-def stamp_form(text: ColumnOrName, instant: ColumnOrName) -> Column:
+
+def stamp_form(text: str, instant: str) -> Column:
     """Classify a text and its parsed instant as invalid, offset, skipped, ambiguous or local."""
-    stamp = F.trim(text)
     hour = local_hour(instant)
     return (
-        F.when(as_column(instant).isNull(), "invalid")
-        .when(_has_offset(stamp), "offset")
-        .when(hour != F.substring(stamp, 12, 2).try_cast("int"), "skipped")
+        F.when(F.isnull(instant), "invalid")
+        .when(F.expr(f"{_offset_length(f'trim({text})')} > 0"), "offset")
+        .when(hour != F.expr(f"int(substr(trim({text}), 12, 2))"), "skipped")
         .when(hour == local_hour(shift(instant, HOUR)), "ambiguous")
         .otherwise("local")
     )
 
 
+def marked_as_utc(text: str) -> Column:
+    """Append ``Z`` to a stamp without offset that is UTC by convention, so it can mix with local ones."""
+    return F.expr(f"if({_offset_length(f'trim({text})')} > 0, {text}, trim({text}) || 'Z')")
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """Read exactly ``yyyy-MM-dd``."""
     text = as_column(text)
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def looks_like_portal_time(text: ColumnOrName) -> Column:
-    """Whether a text has the shape of the gauge portal's times, possible or not."""
-    return as_column(text).rlike(_PORTAL_TIME)
+def with_local_time(rows: DataFrame, shown: str, name: str) -> DataFrame:
+    """Add the instant at which the local clock showed the time that the SQL expression ``shown`` gives."""
+    readings = rows.withColumn("_shown", F.expr(f"unix_micros({shown})"))
+    return readings.withColumn(name, F.expr(f"explode(array({_local_instant('_shown')}))")).drop("_shown")
 
 
-def parse_portal_time(text: ColumnOrName) -> Column:
-    """Read the gauge portal's local ``dd.MM.yyyy HH:mm``."""
-    year = F.substring(text, 7, 4)
-    readable = looks_like_portal_time(text) & (year != "0000") & (F.substring(text, -2, 2) < "60")
-    return F.when(readable, _read_local(_day_first_as_iso(text, year)))
+def portal_time_sql(text: str) -> str:
+    """The time shown by the gauge portal's ``dd.MM.yyyy HH:mm``."""
+    iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), left({text}, 2)) || ' ' || substr({text}, -5)"
+    readable = rf"{text} RLIKE r'(?U)^(?!.{{6}}0000){PORTAL_TIME_SHAPE}\z'"
+    return f"if({readable}, timestamp_seconds(to_unix_timestamp(try_cast({iso} AS timestamp_ntz))), NULL)"
 
 
-def parse_chart_label(label: ColumnOrName, seen_at: ColumnOrName) -> Column:
-    """Read a local ``dd.MM. HH:mm`` that has no year.
+def chart_times(labels: str, seen_at: str) -> Column:
+    """The times shown by an array of ``dd.MM. HH:mm`` labels, which have no year.
 
-    It belongs to the year in which it was seen, unless that puts it more than a day into the
-    future by the wall clock. Then it is from the year before, as around New Year.
+    A label belongs to the local year in which it was seen, unless that puts it more than a day into
+    the future. Then it is from the year before, as happens around New Year.
     """
-    seen = wall_clock(seen_at)
-    year = F.year(seen)
-    first_try = _day_first_as_iso(label, year.cast("string")).try_cast("timestamp_ntz")
-    years_back = (first_try > seen + F.expr("INTERVAL 1 DAY")).cast("int")
-    instant = _read_local(_day_first_as_iso(label, (year - years_back).cast("string")))
-    return F.when(as_column(label).rlike(_CHART_LABEL), instant)
+
+    def in_year(year: str, label: str) -> str:
+        return f"try_to_timestamp({year} || ' ' || {label} || 'Z', 'yyyy dd.MM. HH:mmX')"
+
+    shown = f"unix_micros(from_utc_timestamp({seen_at}, '{LOCAL_ZONE}'))"
+    year = f"year(date_from_unix_date(int(floor({shown} / {micros(DAY)}))))"
+    seen = f"named_struct('year', string({year}), 'year_before', string({year} - 1), 'limit', {shown} + {micros(DAY)})"
+    first_tries = f"transform({labels}, label -> if(label RLIKE r'{_CHART_LABEL}', {in_year('seen.year', 'label')}, NULL))"
+    settled = f"if(unix_micros(tried) > seen.limit, {in_year('seen.year_before', f'{labels}[k]')}, tried)"
+    return F.expr(f"transform(array({seen}), seen -> transform({first_tries}, (tried, k) -> {settled}))[0]")
 
 
-def _has_offset(stamp: Column) -> Column:
-    return stamp.endswith("Z") | F.substring(stamp, -6, 1).isin("+", "-")
+def _offset_length(stamp: str) -> str:
+    return f"CASE WHEN endswith({stamp}, 'Z') THEN 1 WHEN substr({stamp}, -6, 1) IN ('+', '-') THEN 6 ELSE 0 END"
 
 
-def _day_first_as_iso(text: ColumnOrName, year: Column) -> Column:
-    day, month, time = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, -5, 5)
-    return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit("T"), time, F.lit(":00"))
+def _stamp_steps(text: str) -> dict[str, str]:
+    clock = "left(_stamp, length(_stamp) - _offset)"
+    fraction = f"if(length(_stamp) - _offset > 20, try_cast(rpad(substr({clock}, 21), 6, '0') AS int), 0)"
+    return {
+        "_stamp": f"if({text} RLIKE r'{_STAMP}', trim({text}), NULL)",
+        "_offset": _offset_length("_stamp"),
+        "_shown": f"to_unix_timestamp(try_cast(left({clock}, 19) AS timestamp_ntz)) * 1000000 + {fraction}",
+    }
 
 
-def _read_utc(iso: Column) -> Column:
-    return F.concat(iso, F.lit("Z")).try_cast("timestamp")
+def _stamp_instant(utc: bool) -> str:
+    minutes = "try_cast(substr(_stamp, -5, 2) AS bigint) * 60 + try_cast(substr(_stamp, -2) AS bigint)"
+    ahead = f"({minutes}) * if(substr(_stamp, -6, 1) = '-', -{micros(MINUTE)}, {micros(MINUTE)})"
+    as_utc = "timestamp_micros(_shown)"
+    return f"""CASE _offset WHEN 0 THEN {as_utc if utc else _local_instant("_shown")}
+                            WHEN 1 THEN {as_utc}
+                            ELSE timestamp_micros(_shown - {ahead}) END"""
 
 
-def _read_local(iso: Column) -> Column:
-    # Spark reads a skipped 02:30 as 03:30. On every other day 03:00 comes after any 02:xx, so the
-    # earlier of the two is always right.
-    three_o_clock = F.concat(F.substring(iso, 1, 10), F.lit("T03:00:00"))
-    ceiling = F.when(F.substring(iso, 12, 2) == "02", F.to_utc_timestamp(_read_utc(three_o_clock), LOCAL_ZONE))
-    return F.least(F.to_utc_timestamp(_read_utc(iso), LOCAL_ZONE), ceiling)
+def _local_instant(shown_micros: str) -> str:
+    # Spark reads a skipped 02:30 as 03:30. Any other time comes before its next full hour, so the
+    # earlier of the two instants is always right.
+    next_hour = f"{shown_micros} - pmod({shown_micros}, {micros(HOUR)}) + {micros(HOUR)}"
+    instants = (f"to_utc_timestamp(timestamp_micros({shown}), '{LOCAL_ZONE}')" for shown in (shown_micros, next_hour))
+    return f"least({', '.join(instants)})"

@@ -1,85 +1,178 @@
-"""Putting irregular readings on a regular grid of quarter-hours."""
+"""Putting irregular readings on a regular grid of quarter-hours.
+
+The grid is held as *strips*: one row per series and chunk of time, with an array entry for each slot
+from the slot number ``start`` on, and NaN for a gap. Spark brings each chunk the readings it needs;
+interpolation, which Spark has no function for, is then a few array operations per strip.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, floor_to, micros, shift, step_number
+from millrace.operators.chunks import NO_MARGIN, overlapping_chunks
+from millrace.session import materialize
+
+GRID_CHUNK = 4 * WEEK
+
+_SLOT = micros(QUARTER_HOUR)
+_HOUR = micros(HOUR)
+
+# The instant of the index ``at`` in a strip.
+SLOT_SQL = f"timestamp_micros((start + at) * {_SLOT})"
+
+
+@dataclass(frozen=True)
+class FillRule:
+    """How many ``slots`` after a reading are filled, and whether only where that closes the gap."""
+
+    slots: int = 4
+    short_gaps_only: bool = False
 
-from millrace.functions.clock import (
-    HOUR,
-    MICROSECOND,
-    QUARTER_HOUR,
-    WEEK,
-    ceil_to,
-    elapsed,
-    floor_to,
-    step_number,
-    step_start,
-)
-from millrace.operators.neighbours import with_neighbours
 
-# A pause of years is unrolled in pieces of this many slots, so that no array grows with its length.
-_PIECE = 1024
+@dataclass(frozen=True)
+class Derived:
+    """Further arrays that are computed from each strip's values while they are at hand."""
+
+    schema: str
+    compute: Callable[[np.ndarray], Sequence[np.ndarray]]
+
+
+FILL_ONE_HOUR = FillRule()
 
 
 def regrid(
     readings: DataFrame,
     keys: Sequence[str],
     time: str,
-    value: str,
+    columns: Mapping[int, str],
     *,
-    fill_slots: int = 4,
-    short_gaps_only: bool = False,
-    list_gaps: bool = True,
-    chunk: timedelta = WEEK,
+    before: timedelta = NO_MARGIN,
+    after: timedelta = NO_MARGIN,
+    fill: FillRule = FILL_ONE_HOUR,
+    derived: Derived | None = None,
+    chunk: timedelta = GRID_CHUNK,
 ) -> DataFrame:
-    """Interpolate non-null readings, one per key and instant, onto quarter-hours.
-
-    Returns the keys, ``slot``, ``value`` and ``origin`` for the full hours that enclose each series.
-    A slot is ``measured`` if a reading falls on it. The first ``fill_slots`` slots after a reading
-    are ``filled``: linear in time towards the next reading, or level if there is none. All others are
-    a ``gap`` with a null value, and are left out unless ``list_gaps``.
+    """Interpolate the numbered ``columns``, each with at most one value per key and instant, into strips.
 
-    With ``short_gaps_only``, a gap is filled only if that closes it completely.
+    Returns the keys, ``chunk``, the column's number as ``series``, ``start``, the arrays ``values`` and
+    ``measured``, and the ``derived`` ones. A series covers the full hours that enclose its readings, and
+    each strip reaches ``before`` and ``after`` its chunk. A slot without a reading is filled linearly in
+    time towards the next reading, however far off, or stays level if there is none.
     """
-    cells = readings.groupBy(*keys, ceil_to(time, QUARTER_HOUR).alias("cell")).agg(
-        F.min(time).alias("first_at"),
-        F.min_by(value, time).alias("first_value"),
-        F.max(time).alias("last_at"),
-        F.max_by(value, time).alias("last_value"),
+    names = list(columns.values())
+    readings = materialize(readings.select(*keys, time, *names))
+    on_grid = F.col(time) == floor_to(time, QUARTER_HOUR)
+    # Between two slots only the outermost readings matter, so a chunk has at most three per slot and column.
+    off_grid = _outermost(readings.where(~on_grid), keys, time, step_number(time, QUARTER_HOUR))
+    thinned = readings.where(on_grid).unionByName(off_grid)
+    reach = before + max(fill.slots * QUARTER_HOUR, HOUR)
+    nearby = overlapping_chunks(thinned, time, before=reach, after=after, chunk=chunk)
+
+    arrays = "values array<double>, measured array<boolean>" + (f", {derived.schema}" if derived else "")
+    strip = StructType.fromDDL(f"chunk bigint, series int, start bigint, {arrays}")
+    schema = StructType([*(readings.schema[key] for key in keys), *strip])
+    arrow_schema = to_arrow_schema(schema)
+    own, lead_in, lead_out = (span // QUARTER_HOUR for span in (chunk, before, after))
+
+    def lay_out(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(time)
+        all_times, first_own = rows[time].to_numpy(), key[-1].as_py() * own
+        strips = []
+        for series, name in columns.items():
+            numbers = rows[name].to_numpy()
+            times, numbers = all_times[~np.isnan(numbers)], numbers[~np.isnan(numbers)]
+            slots = _enclosing_slots(times, first_own - lead_in, first_own + own + lead_out)
+            if slots.size and slots[0] < first_own + own and slots[-1] >= first_own:
+                values, measured = _interpolate(times, numbers, slots, fill)
+                strips.append((*key, series, slots[0], values, measured, *(derived.compute(values) if derived else ())))
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, strip)) for strip in strips], arrow_schema)
+
+    return (
+        nearby.unionByName(_across_pauses(readings, keys, time, after, chunk))
+        .withColumn(time, F.unix_micros(time))
+        .groupBy(*keys, "chunk")
+        .applyInArrow(lay_out, schema)
     )
-    linked = with_neighbours(cells, keys, "cell", ["first_at", "first_value"], chunk)
-
-    # Each cell answers for the slots up to the next cell, the outermost ones for those to the full hour.
-    own = step_number("cell", QUARTER_HOUR)
-    before_next = step_number("next_cell", QUARTER_HOUR) - 1
-    first = F.when(F.col("previous_cell").isNull(), step_number(floor_to("first_at", HOUR), QUARTER_HOUR))
-    last = F.coalesce(before_next, step_number(ceil_to("cell", HOUR), QUARTER_HOUR))
-    reading = step_number("last_at", QUARTER_HOUR)
-    reach = reading + fill_slots
-    if short_gaps_only:
-        reach = F.when(reach >= before_next, reach).otherwise(reading)
-    spans = linked.withColumns({"own": own, "reach": reach, "last": last})
-    if list_gaps:
-        slots = _unroll(spans.withColumn("first", F.coalesce(first, "own")))
-    else:
-        valued = "if(own <= reach, sequence(own, least(last, reach)), NULL)"
-        slots = spans.selectExpr("*", f"explode({valued}) AS number")
-
-    share = elapsed("last_at", "slot", MICROSECOND) / elapsed("last_at", "next_first_at", MICROSECOND)
-    between = F.col("last_value") + F.expr("next_first_value - last_value") * share
-    measured, filled = F.expr("slot = last_at"), F.expr("number BETWEEN own AND reach")
-    return slots.withColumn("slot", step_start("number", QUARTER_HOUR)).select(
-        *keys,
-        "slot",
-        F.when(measured, F.col("last_value")).when(filled, F.coalesce(between, "last_value")).alias(value),
-        F.when(measured, "measured").when(filled, "filled").otherwise("gap").alias("origin"),
+
+
+def unroll(strips: DataFrame, chunk: timedelta = GRID_CHUNK, beyond: timedelta = NO_MARGIN) -> DataFrame:
+    """One row per slot of a strip's own chunk, and so far ``beyond`` it, with its index ``at`` in the arrays."""
+    first, stop = _own_range(chunk, beyond)
+    return strips.withColumn("at", F.expr(f"explode(sequence({first}, {stop} - 1))"))
+
+
+def own_part_sql(array: str, chunk: timedelta = GRID_CHUNK) -> str:
+    """One of a strip's arrays without the margins."""
+    first, stop = _own_range(chunk, NO_MARGIN)
+    return f"slice({array}, {first} + 1, {stop} - {first})"
+
+
+def _own_range(chunk: timedelta, beyond: timedelta) -> tuple[str, str]:
+    own = chunk // QUARTER_HOUR
+    stop = f"int(least((chunk + 1) * {own} + {beyond // QUARTER_HOUR} - start, size(values)))"
+    return f"int(greatest(chunk * {own} - start, 0))", stop
+
+
+def _outermost(readings: DataFrame, keys: Sequence[str], time: str, period: Column) -> DataFrame:
+    """Each column's first and last reading in every period, as one row for each."""
+    names = readings.columns[len(keys) + 1 :]
+    ends = ", ".join(
+        f"""named_struct('{time}', {end}(if({name} IS NULL, NULL, {time})), 'series', {number},
+                         'value', {end}_by({name}, if({name} IS NULL, NULL, {time})))"""
+        for number, name in enumerate(names)
+        for end in ("min", "max")
+    )
+    return (
+        readings.groupBy(*keys, period)
+        .agg(F.expr(f"array({ends}) AS ends"))
+        .selectExpr(*keys, "inline_outer(ends)")
+        .where("value IS NOT NULL")
+        .selectExpr(*keys, time, *(f"if(series = {number}, value, NULL) AS {name}" for number, name in enumerate(names)))
     )
 
 
-def _unroll(spans: DataFrame) -> DataFrame:
-    pieces = spans.selectExpr("*", f"explode(sequence(first, last, {_PIECE})) AS piece")
-    return pieces.selectExpr("*", f"explode(sequence(piece, least(last, piece + {_PIECE - 1}))) AS number")
+def _across_pauses(readings: DataFrame, keys: Sequence[str], time: str, after: timedelta, chunk: timedelta) -> DataFrame:
+    """Copy the two readings that enclose the end of a strip into every chunk between them.
+
+    The window sees two rows per chunk of a series, however many readings that has.
+    """
+    series = F.expr(f"array({', '.join(f'{name} IS NULL' for name in readings.columns[len(keys) + 1 :])})")
+    in_order = Window.partitionBy(*keys, series).orderBy(time)
+    earliest, latest = (F.coalesce(look(time).over(in_order), time) for look in (F.lag, F.lead))
+    reached = F.sequence(step_number(shift("earliest", -after), chunk), step_number("latest", chunk))
+    return (
+        _outermost(readings, keys, time, step_number(shift(time, -after), chunk))
+        .withColumns({"earliest": earliest, "latest": latest})
+        .select(*readings.columns, F.explode(reached).alias("chunk"))
+    )
+
+
+def _enclosing_slots(times: np.ndarray, first: int, stop: int) -> np.ndarray:
+    if not times.size:
+        return times
+    first_hour, last_hour = times[0] // _HOUR, -(-times[-1] // _HOUR)
+    return np.arange(max(first, first_hour * _HOUR // _SLOT), min(stop, last_hour * _HOUR // _SLOT + 1))
+
+
+def _interpolate(times: np.ndarray, numbers: np.ndarray, slots: np.ndarray, fill: FillRule) -> tuple[np.ndarray, np.ndarray]:
+    instants = slots * _SLOT
+    earlier = np.searchsorted(times, instants, side="right") - 1
+    later = np.minimum(earlier + 1, len(times) - 1)
+    measured = instants == times[earlier]
+    last_filled = times[earlier] // _SLOT + fill.slots
+    filled = (earlier >= 0) & (slots <= last_filled)
+    if fill.short_gaps_only:
+        filled &= (times[later] > instants) & (times[later] <= (last_filled + 1) * _SLOT)
+    share = (instants - times[earlier]) / np.maximum(times[later] - times[earlier], 1)
+    between = numbers[earlier] + (numbers[later] - numbers[earlier]) * share
+    return np.select([measured, filled], [numbers[earlier], between], np.nan), measured

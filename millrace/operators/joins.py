@@ -12,31 +12,39 @@ from millrace.session import materialize
 BROADCAST_CELLS = 4_000_000
 SALTS = 64
 
-# Compressed documents shrink about fortyfold, so even a split this small keeps a core busy.
-SMALL_SPLIT_BYTES = 8 * 1024 * 1024
-
-
-def attach(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    salts: int = SALTS,
-    broadcast_cells: int = BROADCAST_CELLS,
-) -> DataFrame:
-    """Join to many ``rows`` a table with one row per key, such as a figure per site.
-
-    The facts are counted first. Up to ``broadcast_cells`` values they are broadcast and the rows
-    stay where they are. Beyond that, each key's rows are spread over ``salts`` partitions.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+# Spark makes no split smaller than the first size. Documents compress fortyfold, so the second is
+# already worth a task.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+DOCUMENT_TASK_BYTES = 100 * 1024
+
+
+class Facts:
+    """A table with one row per key, such as a figure per site, ready to be joined to many rows.
+
+    It is computed and counted once. Up to ``broadcast_cells`` values it is broadcast and the rows stay
+    where they are. Beyond that, each key's rows are spread over ``salts`` partitions.
     """
-    facts = materialize(facts)
-    if facts.count() * len(facts.columns) <= broadcast_cells:
-        return rows.join(F.broadcast(facts), list(keys), how)
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join_series(salted_rows, salted_facts, [*keys, "salt"], how).drop("salt")
+
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], *, salts: int = SALTS, broadcast_cells: int = BROADCAST_CELLS
+    ) -> None:
+        self._table = materialize(table)
+        self._keys = list(keys)
+        self._salts = salts
+        self._small = self._table.count() * len(table.columns) <= broadcast_cells
+
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the facts to ``rows``; ``how`` is inner, left, left_semi or left_anti."""
+        if self._small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._salts))
+        salted_facts = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        return join_series(salted_rows, salted_facts, [*self._keys, "salt"], how).drop("salt")
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", **limits: int) -> DataFrame:
+    """Join :class:`Facts` that are needed only once."""
+    return Facts(facts, keys, **limits).attach_to(rows, how)
 
 
 def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,4 +60,5 @@ def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly parsing; a large one isn't moved."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return documents.repartition(cores) if size < cores * SMALL_SPLIT_BYTES else documents
+    splits, worthwhile = size // SMALLEST_SPLIT_BYTES + 1, min(cores, size // DOCUMENT_TASK_BYTES)
+    return documents.repartition(worthwhile) if worthwhile >= 2 * splits else documents

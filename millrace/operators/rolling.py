@@ -5,67 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import QUARTER_HOUR, WEEK, ceil_to, micros, shift, step_number, step_start
-from millrace.operators.chunks import NO_MARGIN, in_own_chunk, overlapping_chunks
-from millrace.operators.neighbours import NAN_SQL, strips, with_strips
+from millrace.operators.chunks import in_own_chunk, overlapping_chunks
 
 
-def trailing_median(
-    grid: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    slots: int,
-    *,
-    keep: timedelta = NO_MARGIN,
-    chunk: timedelta = WEEK,
-) -> DataFrame:
-    """Add the exact ``median`` of the ``slots`` quarter-hours that end with each row.
-
-    Nulls and absent rows are ignored; ``window_values`` counts the rest. The result has a ``chunk``
-    column and is partitioned by it and the keys. See :func:`with_strips` for ``keep``.
-    """
-    rows = with_strips(grid, keys, time, [value], before=(slots - 1) * QUARTER_HOUR, keep=keep, chunk=chunk)
-    window = _values_sql(value, f"at - {slots - 1}", slots)
-    ranked = rows.selectExpr(*grid.columns, "chunk", f"sort_array({window}) AS ranked")
-    return ranked.selectExpr(
-        *grid.columns, "chunk", "size(ranked) AS window_values", f"{_middle_sql('ranked')} AS median"
-    )
+def sliding_median(values: np.ndarray, slots: int, rank_error: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry of a strip, the median and the count of the numbers in the ``slots`` that end with it.
 
+    As a window function, Spark's ``percentile`` builds a hash map for every row, a hundred times
+    slower than sorting all windows of a strip at once.
 
-def approximate_trailing_median(
-    grid: DataFrame, keys: Sequence[str], time: str, value: str, slots: int, rank_error: float, chunk: timedelta = WEEK
-) -> DataFrame:
-    """Like :func:`trailing_median`, but ``median`` may be ``rank_error`` away from the middle rank.
-
-    Moving a full window by one slot moves any rank by at most one. So a block of neighbouring slots
-    shares the median of its middle slot, as long as none of their windows has a gap. Slots near a gap
-    get their exact median.
+    Moving a full window by one slot moves any rank by at most one. So within ``rank_error``, full
+    windows borrow the median of a nearby full one, and only a fraction of them is sorted.
     """
-    slack = min(int(rank_error * slots), slots // 2)
-    width = 2 * slack + 1
-    lead_in = slots - 1
-    own = chunk // QUARTER_HOUR
-    chunks = strips(grid, keys, time, [value], before=lead_in * QUARTER_HOUR, chunk=chunk)
-    first_own = f"size(filter(cells, cell -> cell.at < {lead_in})) + 1"
-    blocks = (
-        chunks.selectExpr("*", f"explode(sequence({first_own}, size(cells) + 1, {width})) AS first_cell")
-        .selectExpr(*keys, f"{value}_strip", f"slice(cells, first_cell, {width}) AS cells")
-        .selectExpr("*", f"coalesce(get(cells, 0).at - {lead_in}, {own}) AS origin")
-    )
-    unbroken = f"size({_values_sql(value, 'origin', lead_in + width)}) = {lead_in + width}"
-    shared = f"if({unbroken}, sort_array({_values_sql(value, f'origin + {slack}', slots)}), NULL) AS shared"
-    exact = f"sort_array({_values_sql(value, f'at - {lead_in}', slots)})"
-    return (
-        blocks.selectExpr("*", shared)
-        .selectExpr("*", "inline_outer(cells)")
-        .where("at IS NOT NULL")
-        .selectExpr(*grid.columns, f"coalesce(shared, {exact}) AS ranked")
-        .selectExpr(*grid.columns, "size(ranked) AS window_values", f"{_middle_sql('ranked')} AS median")
-    )
+    windows = sliding_window_view(np.concatenate([np.full(slots - 1, np.nan), values]), slots)
+    counts = np.convolve(~np.isnan(values), np.ones(slots, dtype=np.int32))[: len(values)]
+    slack, own = int(rank_error * slots), np.arange(len(values))
+    nearby = np.minimum(own - own % (2 * slack + 1) + slack, own[-1])
+    to_sort, lender = np.unique(np.where((counts == slots) & (counts[nearby] == slots), nearby, own), return_inverse=True)
+    ranked, sizes, row = np.sort(windows[to_sort]), counts[to_sort], np.arange(len(to_sort))
+    return (ranked[row, (sizes - 1) // 2] / 2 + ranked[row, sizes // 2] / 2)[lender], counts
 
 
 def sliding_max(
@@ -119,12 +83,3 @@ def trailing_means(
         .where(in_own_chunk(time, chunk))
         .drop("chunk", "tick")
     )
-
-
-def _values_sql(column: str, first_index: str, count: int) -> str:
-    return f"array_remove(slice({column}_strip, {first_index} + 1, {count}), {NAN_SQL})"
-
-
-def _middle_sql(ranked: str) -> str:
-    lower, upper = (f"get({ranked}, shiftright(size({ranked}) - {back}, 1))" for back in (1, 0))
-    return f"{lower} / 2 + {upper} / 2"

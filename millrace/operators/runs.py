@@ -35,6 +35,21 @@ def stitch_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, chunk:
     return _number_runs(pieces.withColumn("scope", scope), [*keys, "scope"], "start_at", "end_at", gap)
 
 
+def pauses(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, chunk: timedelta = WEEK) -> DataFrame:
+    """The keys, ``after`` and ``until`` for all consecutive times that are more than ``gap`` apart."""
+    in_chunk = Window.partitionBy("chunk", *keys).orderBy("after")
+    is_pause = F.col("until") > shift("after", gap)
+    linked = (
+        rows.select(*keys, F.col(time).alias("after"), step_number(time, chunk).alias("chunk"))
+        .withColumns({"until": F.lead("after").over(in_chunk), "chunk_first": F.first("after").over(in_chunk)})
+        .where(F.isnull("until") | is_pause)
+    )
+    # Only the last row of each chunk still lacks its successor, so only those rows meet.
+    last_rows = Window.partitionBy(*keys, F.expr("if(until IS NULL, NULL, chunk)")).orderBy("after")
+    bridged = linked.withColumn("until", F.coalesce("until", F.lead("chunk_first").over(last_rows)))
+    return bridged.where(is_pause).select(*keys, "after", "until")
+
+
 def _number_runs(rows: DataFrame, partition: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
     window = Window.partitionBy(*partition).orderBy(start)
     breaks = rows.withColumn("run", F.col(start) > shift(F.lag(end).over(window), gap))

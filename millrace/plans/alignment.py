@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import QUARTER_HOUR, at_local_hour, local_date, round_to
-from millrace.functions.columns import evaluated_once
-from millrace.functions.stamps import parse_stamp, stamp_form
+from millrace.functions.stamps import stamp_form, with_stamp
 from millrace.layout import MAIN_FLOW
-from millrace.operators.joins import join_series, spread
+from millrace.operators.joins import join_series
 from millrace.operators.merge import union_all
 from millrace.operators.nearest import nearest_per_slot
 from millrace.plans import canal, waves
@@ -75,10 +74,10 @@ def event_context(log_entries: DataFrame, aligned: DataFrame) -> DataFrame:
 def stamp_audit(**tables: DataFrame) -> DataFrame:
     """Count the forms of ``time_text`` per named table and site, with the period in which each occurs."""
     lines = union_all(
-        *(spread(rows).select(F.lit(name).alias("source_table"), "site_id", "time_text") for name, rows in tables.items())
+        *(rows.select(F.lit(name).alias("source_table"), "site_id", "time_text") for name, rows in tables.items())
     )
     return (
-        lines.withColumn("instant", evaluated_once(parse_stamp("time_text")))
+        with_stamp(lines, "time_text", "instant")
         .groupBy("source_table", "site_id", stamp_form("time_text", "instant").alias("form"))
         .agg(F.count("*").alias("line_count"), F.min("instant").alias("first_at"), F.max("instant").alias("last_at"))
     )

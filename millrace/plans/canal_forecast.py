@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, elapsed, elapsed_whole, floor_to, shift
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import ColumnOrName, as_column, evaluated_once
 from millrace.functions.curves import fixed_curve
 from millrace.functions.numbers import TOLERANCE, clip, round_half_up
 from millrace.layout import MAIN_FLOW, TIME_COLUMN_OF
@@ -82,7 +82,8 @@ def river_peaks(samples: DataFrame) -> DataFrame:
 
 def with_forecast(peaks: DataFrame) -> DataFrame:
     """Add ``forecast_q``, the canal flow for ``peak_q`` to one decimal."""
-    return peaks.withColumn("forecast_q", transfer("peak_q")).withColumn("forecast_q", round_half_up("forecast_q", 1))
+    exact = peaks.withColumn("forecast_q", transfer("peak_q"))
+    return exact.withColumn("forecast_q", evaluated_once(round_half_up("forecast_q", 1)))
 
 
 def near_forecast(observations: DataFrame) -> DataFrame:

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, elapsed, shift, step_number
+from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, elapsed, shift, step_number, step_start
 from millrace.functions.numbers import TOLERANCE, is_present_sql
 from millrace.operators.chains import link_peaks
-from millrace.operators.chunks import NO_MARGIN, in_own_chunk
-from millrace.operators.grid import regrid
+from millrace.operators.chunks import in_own_chunk
+from millrace.operators.grid import FILL_ONE_HOUR, GRID_CHUNK, SLOT_SQL, Derived, FillRule, own_part_sql, regrid, unroll
 from millrace.operators.joins import join_series
 from millrace.operators.ranking import number_rows
-from millrace.operators.rolling import approximate_trailing_median, trailing_median
+from millrace.operators.rolling import sliding_median
 from millrace.operators.runs import run_pieces, stitch_pieces
-from millrace.plans.observations import flows_by_gauge, readings_by_instant
+from millrace.plans.observations import readings_by_instant
 from millrace.session import materialize
 
 GAUGE = ("site_id", "gauge")
@@ -38,62 +40,85 @@ ACTIVE_MIN_VALUES = 10
 MAX_TRAVEL = 30 * HOUR
 SUSPICIOUS_LAG_H = 15
 
+_BASELINE_SPAN = BASELINE_SLOTS * QUARTER_HOUR
+_SLOT_COLUMNS = (*GAUGE, f"{SLOT_SQL} AS slot")
+_FLOW_SQL = "nanvl(values[at], NULL) AS q"
+_BASELINE_SQL = "nanvl(baselines[at], NULL) AS baseline_q"
 _CREST_SQL = f"filter(crest, top -> peak_q - top.q <= {TOLERANCE})"
 
 
-def flow_grid(
-    observations: DataFrame,
-    gauges: Sequence[int] = layout.GAUGES,
-    *,
-    list_gaps: bool = True,
-    short_gaps_only: bool = False,
-) -> DataFrame:
-    """Each gauge's flow ``q`` per quarter-hour, interpolated for at most an hour after a reading."""
-    readings = flows_by_gauge(readings_by_instant(observations, [layout.FLOW_COLUMNS[gauge] for gauge in gauges]))
-    return regrid(readings, GAUGE, "measured_at", "q", list_gaps=list_gaps, short_gaps_only=short_gaps_only)
+def flow_readings(observations: DataFrame, gauges: Sequence[int] = layout.GAUGES) -> DataFrame:
+    """The gauges' flow columns, with one row per site and ``measured_at``."""
+    return readings_by_instant(observations, [layout.FLOW_COLUMNS[gauge] for gauge in gauges])
 
 
-def known_flows(observations: DataFrame, gauges: Sequence[int] = layout.GAUGES) -> DataFrame:
-    """The slots of :func:`flow_grid` that have a value, materialized for the steps that follow."""
-    return materialize(flow_grid(observations, gauges, list_gaps=False).drop("origin"))
+def flow_strips(readings: DataFrame, **options: Any) -> DataFrame:
+    """:func:`flow_readings` on the quarter-hour grid, as strips per site and gauge; see :func:`regrid`."""
+    columns = {gauge: name for gauge, name in layout.FLOW_COLUMNS.items() if name in readings.columns}
+    return regrid(readings, ["site_id"], "measured_at", columns, **options).withColumnRenamed("series", "gauge")
 
 
-def baselines(
-    grid: DataFrame, min_rise: float = MIN_RISE, *, keep: timedelta = NO_MARGIN, chunk: timedelta = WEEK
-) -> DataFrame:
-    """Compare each slot with its rolling median: ``baseline_q``, ``threshold_q`` and ``elevated``."""
-    medians = trailing_median(grid.select(*GAUGE, "slot", "q"), GAUGE, "slot", "q", BASELINE_SLOTS, keep=keep, chunk=chunk)
-    baseline = F.col("baseline_q")
-    return (
-        medians.withColumn("baseline_q", F.expr(f"if(window_values >= {BASELINE_MIN_VALUES}, median, NULL)"))
-        .withColumn("threshold_q", F.greatest(baseline * RISE_FACTOR, baseline + min_rise))
-        .withColumn("elevated", F.expr(f"coalesce(q - threshold_q > {TOLERANCE}, false)"))
-        .drop("median", "window_values")
+def flow_grid(readings: DataFrame, fill: FillRule = FILL_ONE_HOUR, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """Each gauge's flow ``q`` per quarter-hour, whose ``origin`` is measured, filled or gap."""
+    return unroll(flow_strips(readings, fill=fill, chunk=chunk), chunk).selectExpr(
+        *_SLOT_COLUMNS, _FLOW_SQL, "if(measured[at], 'measured', if(isnan(values[at]), 'gap', 'filled')) AS origin"
     )
 
 
-def approximate_baselines(grid: DataFrame, rank_error: float = 0.05) -> DataFrame:
-    """The rolling median within ``rank_error`` of the middle rank, for about a ninth of the sorting."""
-    flows = grid.select(*GAUGE, "slot", "q")
-    return approximate_trailing_median(flows, GAUGE, "slot", "q", BASELINE_SLOTS, rank_error).selectExpr(
-        *GAUGE, "slot", "window_values", f"if(window_values >= {BASELINE_MIN_VALUES}, median, NULL) AS baseline_q"
+def known_flows(strips: DataFrame) -> DataFrame:
+    """The slots of some flow strips that have a flow ``q``."""
+    return unroll(strips).selectExpr(*_SLOT_COLUMNS, _FLOW_SQL).where("q IS NOT NULL")
+
+
+def baseline_strips(readings: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """:func:`flow_strips` with the arrays ``baselines``, ``thresholds`` and ``elevated``.
+
+    These are right for some hours around each chunk too, so that events can be followed across its edges.
+    """
+
+    def compare(flows: np.ndarray) -> tuple[np.ndarray, ...]:
+        baseline, _ = _baseline(flows)
+        threshold = np.maximum(baseline * RISE_FACTOR, baseline + min_rise)
+        return baseline, threshold, flows - threshold > TOLERANCE
+
+    derived = Derived("baselines array<double>, thresholds array<double>, elevated array<boolean>", compare)
+    return flow_strips(readings, before=_BASELINE_SPAN + EVENT_GAP, after=EVENT_GAP, derived=derived, chunk=chunk)
+
+
+def baselines(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """Unroll :func:`baseline_strips`: each slot's ``q``, ``baseline_q``, ``threshold_q`` and ``elevated``."""
+    return unroll(strips, chunk).selectExpr(
+        *_SLOT_COLUMNS, _FLOW_SQL, _BASELINE_SQL, "nanvl(thresholds[at], NULL) AS threshold_q", "elevated[at] AS elevated"
     )
 
 
-def event_pieces(flows: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta = WEEK) -> DataFrame:
-    """The part of each stretch of elevated water that lies in one chunk, with its ``crest``.
+def approximate_baselines(readings: DataFrame, rank_error: float = 0.05) -> DataFrame:
+    """The rolling median within ``rank_error`` of the middle rank, for about a ninth of the sorting."""
+    derived = Derived("baselines array<double>, counts array<int>", lambda flows: _baseline(flows, rank_error))
+    strips = flow_strips(readings, before=_BASELINE_SPAN, derived=derived)
+    return unroll(strips).selectExpr(*_SLOT_COLUMNS, "counts[at] AS window_values", _BASELINE_SQL)
+
+
+def value_counts(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """The number of slots with a flow, ``grid_values``, in each gauge's chunk that begins at ``start_at``."""
+    known = f"array_remove({own_part_sql('values', chunk)}, double('NaN'))"
+    return strips.select(*GAUGE, step_start("chunk", chunk).alias("start_at"), F.expr(f"bigint(size({known})) AS grid_values"))
+
+
+def event_pieces(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """The part of each stretch of elevated water that lies in one of :func:`baseline_strips`.
 
     Slots between two elevated ones belong to the stretch, and one of them may even be its peak. The
-    crest holds the first slot of each flow that equals the piece's highest within the tolerance.
+    ``crest`` holds the first slot of each flow that equals the piece's highest within the tolerance.
     """
-    in_order = Window.partitionBy("chunk", *GAUGE).orderBy("slot")
-    elevated_at = F.expr("if(elevated, slot, NULL)")
+    gap = EVENT_GAP // QUARTER_HOUR
+    since_last_rise = f"array_position(reverse(slice(elevated, greatest(at - {gap}, 0) + 1, least(at, {gap}))), true)"
     flooded = (
-        baselines(flows, min_rise, keep=EVENT_GAP, chunk=chunk)
-        .withColumn("deadline", shift(F.max(elevated_at).over(in_order), EVENT_GAP))
-        .where("slot <= deadline")
-        .withColumn("next_rise", F.min(elevated_at).over(in_order.rowsBetween(0, EVENT_GAP // QUARTER_HOUR)))
-        .where(F.expr("next_rise <= deadline") & in_own_chunk("slot", chunk))
+        unroll(strips, chunk, beyond=EVENT_GAP)
+        .where("elevated[at]")
+        .withColumn("at", F.expr(f"explode(sequence(at + 1 - greatest(int({since_last_rise}), 1), at))"))
+        .selectExpr("chunk", *_SLOT_COLUMNS, _FLOW_SQL, _BASELINE_SQL)
+        .where(in_own_chunk("slot", chunk))
     )
     slots = F.collect_list(F.struct("slot", "q", "baseline_q")).alias("crest")
     pieces = run_pieces(flooded, GAUGE, "slot", EVENT_GAP, F.max("q").alias("peak_q"), slots)
@@ -102,8 +127,8 @@ def event_pieces(flows: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta
     return level.withColumn("crest", F.expr(firsts)).drop("chunk")
 
 
-def events_from_pieces(pieces: DataFrame, value_counts: DataFrame, chunk: timedelta = WEEK) -> DataFrame:
-    """Join :func:`event_pieces` into events, at the gauges whose ``grid_values`` suffice."""
+def events_from_pieces(pieces: DataFrame, counts: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """Join :func:`event_pieces` into events, at the gauges whose :func:`value_counts` suffice."""
     events = (
         stitch_pieces(pieces, GAUGE, EVENT_GAP, chunk)
         .groupBy(*GAUGE, "scope", "run")
@@ -117,22 +142,27 @@ def events_from_pieces(pieces: DataFrame, value_counts: DataFrame, chunk: timede
         .withColumn("peak", F.expr(f"array_min({_CREST_SQL})"))
         .selectExpr(*GAUGE, "start_at", "end_at", "peak.slot AS peak_at", "peak_q", "peak.baseline_q AS base_q")
     )
-    return join_series(events, value_counts.where(f"grid_values >= {ACTIVE_MIN_VALUES}"), GAUGE, "left_semi")
+    return join_series(events, _total_values(counts).where(f"grid_values >= {ACTIVE_MIN_VALUES}"), GAUGE, "left_semi")
 
 
-def flood_events(flows: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta = WEEK) -> DataFrame:
-    """The periods of elevated water in :func:`known_flows` that last an hour, each with its first peak."""
-    return events_from_pieces(event_pieces(flows, min_rise, chunk), _value_counts(flows), chunk)
+def flood_events(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+    """The periods of elevated water that last an hour, from materialized :func:`baseline_strips`."""
+    return events_from_pieces(event_pieces(strips, chunk), value_counts(strips, chunk), chunk)
 
 
-def gauge_activity(observations: DataFrame, flows: DataFrame, events: DataFrame) -> DataFrame:
+def analysed_strips(observations: DataFrame, gauges: Sequence[int] = layout.GAUGES, min_rise: float = MIN_RISE) -> DataFrame:
+    """From raw observations to materialized :func:`baseline_strips`."""
+    return materialize(baseline_strips(flow_readings(observations, gauges), min_rise).drop("thresholds", "measured"))
+
+
+def gauge_activity(observations: DataFrame, strips: DataFrame, events: DataFrame) -> DataFrame:
     """For all gauges of all sites: whether there is enough data to analyse, and the number of events."""
     counts = ", ".join(f"{gauge}, count_if({is_present_sql(name)})" for gauge, name in layout.FLOW_COLUMNS.items())
     return (
         observations.groupBy("site_id")
         .agg(F.expr(f"map({counts}) AS counts"))
         .selectExpr("site_id", "explode_outer(counts) AS (gauge, raw_values)")
-        .join(_value_counts(flows), list(GAUGE), "left")
+        .join(_total_values(value_counts(strips)), list(GAUGE), "left")
         .join(events.groupBy(*GAUGE).agg(F.count("*").alias("event_count")), list(GAUGE), "left")
         .fillna(0, ["grid_values", "event_count"])
         .selectExpr(
@@ -190,5 +220,10 @@ def wave_spans(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(flows: DataFrame) -> DataFrame:
-    return flows.groupBy(*GAUGE).agg(F.count("q").alias("grid_values"))
+def _baseline(flows: np.ndarray, rank_error: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    medians, counts = sliding_median(flows, BASELINE_SLOTS, rank_error)
+    return np.where(counts >= BASELINE_MIN_VALUES, medians, np.nan), counts
+
+
+def _total_values(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*GAUGE).agg(F.sum("grid_values").alias("grid_values"))

@@ -17,8 +17,6 @@ any window runs over a site.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +44,6 @@ USUAL_EXPONENT = 0.25
 EXPONENT_RANGE = (0.0, 0.6)
 SECTION_HOURS_RANGE = (0.25, 12.0)
 
-_UPSTREAM_SECTIONS = range(UPSTREAM_GAUGE, MAIN_GAUGE)
-
 
 def live_forecast(
     now: DataFrame,
@@ -107,9 +103,20 @@ def _section_laws(laws: DataFrame) -> DataFrame:
     return fitted.groupBy("site_id").agg(F.expr("map_from_entries(collect_list((up_gauge, (t10_h, b)))) AS laws"))
 
 
-def _section_hours(section: int, t10_h: Column, q: str) -> Column:
-    exponent = F.expr(f"coalesce(laws[{section}].b, {USUAL_EXPONENT}D)")
-    return clip(F.coalesce(travel_hours(t10_h, exponent, q), F.lit(SECTION_HOURS_RANGE[1])), *SECTION_HOURS_RANGE)
+def _section_hours(section: Column, q: str, t10_h: Column) -> Column:
+    exponent = F.coalesce(F.try_element_at("laws", section)["b"], F.lit(USUAL_EXPONENT))
+    fastest, slowest = map(F.lit, SECTION_HOURS_RANGE)
+    return F.greatest(F.least(travel_hours(t10_h, exponent, q), slowest), fastest)
+
+
+def _upstream_hours() -> Column:
+    """The hours that the flow ``q`` takes from the upstream gauge to the main one."""
+    usual_t10 = F.lit(UPSTREAM_TRAVEL_H / (MAIN_GAUGE - UPSTREAM_GAUGE))
+
+    def add_section(hours: Column, section: Column) -> Column:
+        return hours + _section_hours(section, "q", F.coalesce(F.try_element_at("laws", section)["t10_h"], usual_t10))
+
+    return F.aggregate(F.lit(list(range(UPSTREAM_GAUGE, MAIN_GAUGE))), F.lit(0.0), add_section)
 
 
 def _after(hours: Column) -> Column:
@@ -121,35 +128,37 @@ def _carried(column: Column | str) -> Column:
     return F.last(column, ignorenulls=True).over(Window.partitionBy("site_id").orderBy("slot"))
 
 
+def _latest_parcel(parcel: str) -> Column:
+    """Of the parcels that have arrived by each slot, the one that left last: a flood overtakes slower water."""
+    return F.max(parcel).over(Window.partitionBy("site_id").orderBy("slot"))
+
+
 def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_ahead: timedelta) -> DataFrame:
     """``river_q`` and ``branch`` at the main gauge for every slot since its first recent reading."""
     recent = attach(
         flows.where(F.col("gauge").isin(UPSTREAM_GAUGE, MAIN_GAUGE)), sites, ["site_id"]
     ).where(F.col("slot").between(shift("issued_at", -history), F.col("issued_at")))
-    usual_t10 = UPSTREAM_TRAVEL_H / len(_UPSTREAM_SECTIONS)
-    upstream_hours = reduce(
-        add, (_section_hours(k, F.expr(f"coalesce(laws[{k}].t10_h, {usual_t10}D)"), "q") for k in _UPSTREAM_SECTIONS)
-    )
     steps = F.sequence(F.lit(-(history // QUARTER_HOUR)), F.lit(look_ahead // QUARTER_HOUR))
     axis = sites.withColumn("step", F.explode(steps)).withColumn("slot", shift("issued_at", QUARTER_HOUR, "step"))
+    arrival = F.when(F.col("gauge") == MAIN_GAUGE, F.col("slot")).otherwise(_after(_upstream_hours()))
     arriving = (
-        recent.withColumn("arrival", F.when(F.col("gauge") == MAIN_GAUGE, F.col("slot")).otherwise(_after(upstream_hours)))
-        .groupBy("site_id", F.col("arrival").alias("slot"))
+        recent.withColumns({"left_at": F.col("slot"), "slot": arrival})
+        .groupBy("site_id", "slot")
         .agg(
             F.expr(f"max(if(gauge = {MAIN_GAUGE}, q, NULL)) AS main_q"),
-            F.expr(f"max(if(gauge = {UPSTREAM_GAUGE} AND q > 0, q, NULL)) AS upstream_q"),
+            F.expr(f"max(struct(left_at, q)) FILTER (WHERE gauge = {UPSTREAM_GAUGE} AND q > 0) AS upstream"),
         )
     )
     site = Window.partitionBy("site_id")
     main_at = F.expr("if(main_q IS NULL, NULL, slot)")
     anchored = (
         join_series(axis, arriving, ["site_id", "slot"], "left")
-        .withColumns({"last_main_q": _carried("main_q"), "last_upstream_q": _carried("upstream_q")})
+        .withColumns({"last_main_q": _carried("main_q"), "last_upstream_q": _latest_parcel("upstream")["q"]})
         .withColumns(
             {
                 "base_q": F.min("main_q").over(site),
                 "main_until": F.max(main_at).over(site),
-                "upstream_until": F.max(F.expr("if(upstream_q IS NULL, NULL, slot)")).over(site),
+                "upstream_until": F.max_by("slot", "upstream.left_at").over(site),
                 "upstream_anchor": F.max_by("last_upstream_q", main_at).over(site),
             }
         )
@@ -172,17 +181,16 @@ def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_a
 
 def _travel_to_canal(river: DataFrame) -> DataFrame:
     """For every slot, the water of the river series that has reached the canal last."""
-    travelled = river.withColumn("travel_h", _section_hours(MAIN_GAUGE, F.lit(CANAL_LAG / HOUR), "river_q"))
+    travelled = river.withColumn("travel_h", _section_hours(F.lit(MAIN_GAUGE), "river_q", F.lit(CANAL_LAG / HOUR)))
     parcels = travelled.select(
         "site_id",
         "issued_at",
         _after(F.col("travel_h")).alias("slot"),
         F.struct(F.col("slot").alias("left_at"), "river_q", "branch", "travel_h").alias("parcel"),
     )
-    # A flood overtakes the slower water ahead of it, so the parcel that left last counts.
     return (
         union_all(parcels, river.selectExpr("site_id", "issued_at", "slot", "true AS on_axis"))
-        .withColumn("parcel", F.max("parcel").over(Window.partitionBy("site_id").orderBy("slot")))
+        .withColumn("parcel", _latest_parcel("parcel"))
         .where("on_axis AND parcel IS NOT NULL")
         .select("site_id", "issued_at", "slot", "parcel.river_q", "parcel.branch", "parcel.travel_h")
     )

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed_whole, floor_to, round_to_even, shift
-from millrace.functions.columns import evaluated_once
+from millrace.functions.clock import (
+    HOUR,
+    MINUTE,
+    QUARTER_HOUR,
+    WEEK,
+    elapsed_whole,
+    floor_to,
+    round_to_even,
+    shift,
+    step_number,
+)
 from millrace.functions.numbers import is_present_sql
-from millrace.functions.stamps import parse_stamp
-from millrace.operators.joins import attach, spread
-from millrace.operators.neighbours import with_neighbours
+from millrace.functions.stamps import marked_as_utc, stamp_sql, with_stamp
+from millrace.operators.joins import Facts
+from millrace.operators.merge import union_all
+from millrace.operators.runs import pauses
 
 # The reservoir's operating band in metres above sea level.
 RESERVOIR_EMPTY_M = 875.50
@@ -24,15 +34,22 @@ APPEND_ORDER_SQL = f"coalesce(obs_id, {-(2**63)}L)"
 
 FLOW_CLOCKS = {name: layout.TIME_COLUMN_OF[name] for name in layout.FLOW_COLUMNS.values()}
 
+_STATION_CHANNELS = layout.station_channels(*layout.STATIONS)
+_GROUP_WIDTH = 16
 
-def collected_instant() -> Column:
-    """The start of a row's run; null if ``collected_at`` is invalid."""
-    return parse_stamp("collected_at", utc=True)
+# Local stamps with seconds, outside the hour that March may skip. No two of them name the same instant.
+_PLAIN_STAMPS = r"^(?:\d{4}-(?!03-..T02)\d\d-\d\dT\d\d:\d\d:\d\d,)*+\z"
+
+
+def with_run_start(observations: DataFrame) -> DataFrame:
+    """Add ``run_at``, the start of the row's run; null if ``collected_at`` is invalid."""
+    return with_stamp(observations, "collected_at", "run_at", utc=True)
 
 
 def site_now(observations: DataFrame) -> DataFrame:
     """Each site's ``now_at``: the start of its latest run. Sites without a valid one are left out."""
-    return observations.groupBy("site_id").agg(F.max(collected_instant()).alias("now_at")).where("now_at IS NOT NULL")
+    started = with_run_start(observations).where("run_at IS NOT NULL")
+    return started.groupBy("site_id").agg(F.max("run_at").alias("now_at"))
 
 
 def cells_by_stamp(observations: DataFrame, clocks: Mapping[str, str]) -> DataFrame:
@@ -43,46 +60,57 @@ def cells_by_stamp(observations: DataFrame, clocks: Mapping[str, str]) -> DataFr
     """
     stamps = ", ".join(dict.fromkeys(clocks.values()))
     values = (f"if({clock} = stamp AND {is_present_sql(name)}, {name}, NULL) AS {name}" for name, clock in clocks.items())
+    split = observations.withColumn("stamp", F.expr(f"explode(array_distinct(array({stamps})))"))
     return (
-        observations.withColumn("stamp", F.expr(f"explode(array_distinct(array({stamps})))"))
-        .withColumn("measured_at", evaluated_once(parse_stamp("stamp")))
+        with_stamp(split, "stamp", "measured_at")
         .where("measured_at IS NOT NULL")
         .selectExpr("site_id", f"{APPEND_ORDER_SQL} AS appended", "measured_at", *values)
     )
 
 
-def as_utc_stamp(text: str) -> Column:
-    """Mark a stamp that is UTC by convention as such, so that it can stand in for a local one."""
-    return F.expr(f"if(trim({text}) RLIKE '(Z|[+-]..:..)$', {text}, trim({text}) || 'Z')")
-
-
-def readings_by_instant(observations: DataFrame, channels: Sequence[str] = layout.CHANNELS) -> DataFrame:
+def readings_by_instant(observations: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per site and ``measured_at``, with the last appended value of each channel.
 
     A channel goes by its own time column. Where a site never filled that column, or the channel has
     none, the start of the run stands in. Channels that an older layout lacks are skipped.
     """
-    stored = set(observations.columns)
-    own_clocks = {name: layout.TIME_COLUMN_OF.get(name) for name in channels if name in stored}
-    clocks = {name: clock if clock in stored else "run_stamp" for name, clock in own_clocks.items()}
-    time_columns = [clock for clock in dict.fromkeys(clocks.values()) if clock in stored]
-
-    rows = spread(observations).withColumn("run_stamp", as_utc_stamp("collected_at"))
-    if time_columns:
-        in_use = observations.groupBy("site_id").agg(
-            *(F.expr(f"bool_or({clock} <> '') AS {clock}_used") for clock in time_columns)
-        )
-        rows = attach(rows, in_use, ["site_id"]).withColumns(
-            {clock: F.expr(f"if({clock}_used, {clock}, run_stamp)") for clock in time_columns}
+    return _readings_of_groups(observations, [channels])[0]
+
+
+def all_readings(observations: DataFrame) -> list[DataFrame]:
+    """:func:`readings_by_instant` for all channels, in a few tables of related ones.
+
+    Each table scans only its own columns. A single one would be mostly nulls, and too wide for the
+    JVM to compile its code.
+    """
+    related = sorted(layout.CHANNELS, key=lambda name: (name in layout.TIME_COLUMN_OF, name in _STATION_CHANNELS))
+    groups = [related[max(end - _GROUP_WIDTH, 0) : end] for end in range(len(related), 0, -_GROUP_WIDTH)]
+    return _readings_of_groups(observations, groups)
+
+
+def channel_weeks(observations: DataFrame) -> DataFrame:
+    """:func:`all_readings` as one row per site, channel and ``week``, with arrays of times and readings."""
+
+    def pack(readings: DataFrame) -> DataFrame:
+        channels = readings.columns[2:]
+        arrays = ", ".join(f"'{name}', rows.{name}" for name in channels)
+        return (
+            readings.groupBy(step_number("measured_at", WEEK).alias("week"), "site_id")
+            .agg(F.expr(f"collect_list(struct(measured_at, {', '.join(channels)})) AS rows"))
+            .selectExpr("site_id", "week", "rows.measured_at AS times", f"map({arrays}) AS arrays")
+            .selectExpr("site_id", "week", "times", "explode_outer(arrays) AS (channel, readings)")
         )
-    last_values = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, appended)) AS {name}") for name in clocks)
-    return cells_by_stamp(rows, clocks).groupBy("site_id", "measured_at").agg(*last_values)
 
+    return union_all(*map(pack, all_readings(observations)))
 
-def channel_series(observations: DataFrame, channels: Sequence[str] = layout.CHANNELS) -> DataFrame:
-    """:func:`readings_by_instant` in long form: site_id, channel, measured_at and reading."""
-    long = readings_by_instant(observations, channels).unpivot(["site_id", "measured_at"], None, "channel", "reading")
-    return long.where("reading IS NOT NULL").select("site_id", "channel", "measured_at", "reading")
+
+def channel_series(weeks: DataFrame) -> DataFrame:
+    """Unroll :func:`channel_weeks` into site_id, channel, measured_at and reading."""
+    return (
+        weeks.selectExpr("site_id", "channel", "times", "posexplode_outer(readings) AS (pos, reading)")
+        .where("reading IS NOT NULL")
+        .selectExpr("site_id", "channel", "times[pos] AS measured_at", "reading")
+    )
 
 
 def flows_by_gauge(wide: DataFrame) -> DataFrame:
@@ -99,31 +127,29 @@ def with_slots(observations: DataFrame) -> DataFrame:
     Runs slip, and a failing source repeats an old stamp, so the majority is a better guide than the
     start of the run. That is only the ``basis`` for rows without any valid stamp.
     """
-    tallies = F.transform(
-        F.array_compact(F.array_distinct("stamps")),
-        lambda text: F.struct(
-            parse_stamp(text).alias("instant"), (F.size("stamps") - F.size(F.array_remove("stamps", text))).alias("n")
-        ),
-    )
-    # Different texts can name one instant, so votes are added up after parsing.
-    winner = F.expr(
-        """array_min(transform(
-             filter(tallies, tally -> tally.instant IS NOT NULL),
-             tally -> named_struct(
-               'against', aggregate(tallies, 0, (n, other) -> n - if(other.instant = tally.instant, other.n, 0)),
-               'instant', tally.instant)))"""
-    )
-    voted = (
-        spread(observations)
-        .withColumn("stamps", F.expr(f"array({', '.join(layout.TIME_COLUMNS)})"))
-        .withColumn("tallies", tallies)
-        .withColumn("winner", winner)
-        .drop("stamps", "tallies")
-        .withColumn("slot", evaluated_once(F.coalesce("winner.instant", collected_instant())))
+    stamps = (
+        observations.withColumn("stamps", F.expr(f"sort_array(array({', '.join(layout.TIME_COLUMNS)}), false)"))
+        .withColumn("stamp_count", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in layout.TIME_COLUMNS)))
+        .withColumn("middle", F.expr("stamps[shiftright(stamp_count, 1)]"))
+        .withColumn("copies", F.expr("size(stamps) - size(array_remove(stamps, middle))"))
     )
+    # Usually one text fills more than half of the cells, the middle one among them, and only that is parsed.
+    clear = f"""middle_at IS NOT NULL AND 2 * copies > stamp_count
+                AND (copies = stamp_count OR array_join(array_distinct(stamps), ',') || ',' RLIKE r'{_PLAIN_STAMPS}')"""
+    tallies = f"""transform(array_compact(array_distinct(stamps)), text -> named_struct(
+                    'instant', {stamp_sql("text")}, 'n', size(stamps) - size(array_remove(stamps, text))))"""
+    full_count = f"""transform(array({tallies}), tallies -> array_min(transform(
+        filter(tallies, tally -> tally.instant IS NOT NULL),
+        tally -> named_struct(
+          'against', aggregate(tallies, 0, (n, other) -> n - if(other.instant = tally.instant, other.n, 0)),
+          'instant', tally.instant))))[0]"""
+    winner = F.expr(f"if({clear}, named_struct('against', -copies, 'instant', middle_at), {full_count})")
+    voted = with_stamp(stamps, "middle", "middle_at").withColumn("winner", winner)
+    voted = voted.drop("stamps", "stamp_count", "middle", "copies", "middle_at")
+    voted = with_stamp(voted, "if(winner IS NULL, collected_at, NULL)", "slot", utc=True)
     return voted.withColumns(
         {
-            "slot": round_to_even("slot", QUARTER_HOUR),
+            "slot": round_to_even(F.coalesce("winner.instant", "slot"), QUARTER_HOUR),
             "votes": F.expr("coalesce(-winner.against, 0)"),
             "basis": F.expr("if(winner IS NOT NULL, 'stamps', if(slot IS NOT NULL, 'collected_at', 'none'))"),
         }
@@ -133,15 +159,11 @@ def with_slots(observations: DataFrame) -> DataFrame:
 def collector_gaps(observations: DataFrame) -> DataFrame:
     """The stretches of quarter-hours between a site's first and last slot that no row covers."""
     slots = with_slots(observations).select("site_id", "slot").where("slot IS NOT NULL").distinct()
-    return (
-        with_neighbours(slots, ["site_id"], "slot")
-        .select(
-            "site_id",
-            shift("slot", QUARTER_HOUR).alias("first_missing"),
-            shift("next_slot", -QUARTER_HOUR).alias("last_missing"),
-            (elapsed_whole("slot", "next_slot", QUARTER_HOUR) - 1).alias("missing_slots"),
-        )
-        .where("missing_slots > 0")
+    return pauses(slots, ["site_id"], "slot", QUARTER_HOUR).select(
+        "site_id",
+        shift("after", QUARTER_HOUR).alias("first_missing"),
+        shift("until", -QUARTER_HOUR).alias("last_missing"),
+        (elapsed_whole("after", "until", QUARTER_HOUR) - 1).alias("missing_slots"),
     )
 
 
@@ -153,8 +175,10 @@ def channel_summary(observations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cells"), F.expr(f"map({counts}) AS counts"))
         .selectExpr("site_id", "cells", "explode_outer(counts) AS (channel, present_cells)")
     )
+    long = (wide.unpivot(["site_id", "measured_at"], None, "channel", "reading") for wide in all_readings(observations))
     series = (
-        channel_series(observations)
+        union_all(*long)
+        .where("reading IS NOT NULL")
         .groupBy("site_id", "channel")
         .agg(
             F.count("*").alias("readings"),
@@ -177,30 +201,23 @@ def channel_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(
-    observations: DataFrame, channels: Sequence[str] = layout.station_channels(*layout.STATIONS)
-) -> DataFrame:
+def latest_readings(observations: DataFrame, channels: Sequence[str] = _STATION_CHANNELS) -> DataFrame:
     """The last appended value of each channel, with its stamp and its age at the site's now."""
     newest = ", ".join(
         f"""'{name}', max(struct(obs_id, {name} AS reading, {layout.TIME_COLUMN_OF[name]} AS stamp))
                       FILTER (WHERE {is_present_sql(name)})"""
         for name in channels
     )
-    return (
-        observations.groupBy("site_id")
-        .agg(F.max(collected_instant()).alias("now_at"), F.expr(f"map({newest}) AS newest"))
+    cells = (
+        with_run_start(observations)
+        .groupBy("site_id")
+        .agg(F.max("run_at").alias("now_at"), F.expr(f"map({newest}) AS newest"))
         .selectExpr("site_id", "now_at", "explode_outer(newest) AS (channel, cell)")
         .where("cell IS NOT NULL")
-        .withColumn("measured_at", parse_stamp("cell.stamp"))
-        .select(
-            "site_id",
-            "channel",
-            "cell.obs_id",
-            "cell.reading",
-            "measured_at",
-            elapsed_whole("measured_at", "now_at", MINUTE).alias("age_minutes"),
-        )
     )
+    age = elapsed_whole("measured_at", "now_at", MINUTE).alias("age_minutes")
+    stamped = with_stamp(cells, "cell.stamp", "measured_at")
+    return stamped.select("site_id", "channel", "cell.obs_id", "cell.reading", "measured_at", age)
 
 
 def hourly_flow_means(observations: DataFrame) -> DataFrame:
@@ -243,3 +260,24 @@ def reservoir_fill(observations: DataFrame) -> DataFrame:
             .alias("band"),
         )
     )
+
+
+def _readings_of_groups(observations: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
+    stored = set(observations.columns)
+    groups = [present for group in groups if (present := [name for name in group if name in stored])]
+    own_clocks = {name: clock for group in groups for name in group if (clock := layout.TIME_COLUMN_OF.get(name)) in stored}
+    flags = [F.expr(f"bool_or({clock} <> '') AS {clock}_used") for clock in dict.fromkeys(own_clocks.values())]
+    in_use = Facts(observations.groupBy("site_id").agg(*flags), ["site_id"]) if flags else None
+
+    def readings(channels: Sequence[str]) -> DataFrame:
+        time_columns = dict.fromkeys(own_clocks[name] for name in channels if name in own_clocks)
+        rows = observations.selectExpr("obs_id", "site_id", "collected_at", *channels, *time_columns)
+        rows = rows.withColumn("run_stamp", marked_as_utc("collected_at"))
+        if time_columns:
+            stamps = {clock: F.expr(f"if({clock}_used, {clock}, run_stamp)") for clock in time_columns}
+            rows = in_use.attach_to(rows).withColumns(stamps)
+        cells = cells_by_stamp(rows, {name: own_clocks.get(name, "run_stamp") for name in channels})
+        last_values = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, appended)) AS {name}") for name in channels)
+        return cells.groupBy("site_id", "measured_at").agg(*last_values)
+
+    return [readings(group) for group in groups]

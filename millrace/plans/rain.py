@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR, at_local_hour, step_number, step_start
-from millrace.functions.columns import ColumnOrName, as_column, evaluated_once, look_up
+from millrace.functions.columns import ColumnOrName, as_column, look_up
 from millrace.functions.numbers import TOLERANCE, is_present_sql, present
-from millrace.functions.stamps import parse_date, parse_stamp
+from millrace.functions.stamps import parse_date, stamp_sql, with_stamp
 from millrace.layout import AREA_RAIN_COLUMNS, AREA_RAIN_START
 from millrace.operators.joins import attach
 from millrace.operators.merge import keep_greatest
-from millrace.plans.observations import collected_instant
+from millrace.plans.observations import with_run_start
 from millrace.plans.surfing import CLOSING_HOUR
 from millrace.sources.weather import long_series, variable_arrays
 
@@ -64,9 +64,9 @@ def arrival_index(responses: DataFrame) -> DataFrame:
     first_arrival = {name: math.ceil(point.travel_h + CANAL_LAG / HOUR) - half for name, point in CATCHMENT.items()}
     weights = {name: point.weight for name, point in CATCHMENT.items()}
     # Partitioned by response while still packed in arrays, the hours fan out without another shuffle.
+    entries = long_series(_outlook_arrays(responses).repartition("response_id"))
     hours = (
-        long_series(_outlook_arrays(responses).repartition("response_id"))
-        .withColumn("instant", evaluated_once(parse_stamp("time_text", utc=True)))
+        with_stamp(entries, "time_text", "instant", utc=True)
         .where("instant IS NOT NULL")
         .groupBy(*response, "point", step_number("instant", HOUR).alias("hour"))
         .agg(F.expr("coalesce(max_by(reading, pos), 0D) AS rain"))
@@ -82,7 +82,7 @@ def arrival_index(responses: DataFrame) -> DataFrame:
 
 def latest_arrivals(responses: DataFrame) -> DataFrame:
     """:func:`arrival_index` of each site's latest usable outlook; the others are only tested for use."""
-    usable = _outlook_arrays(responses).where(F.exists("times", lambda text: parse_stamp(text, utc=True).isNotNull()))
+    usable = _outlook_arrays(responses).where(f"exists(times, text -> {stamp_sql('text', utc=True)} IS NOT NULL)")
     latest = keep_greatest(usable.select("site_id", "run_at", "response_id"), ["site_id"], ["run_at", "response_id"])
     return arrival_index(attach(responses, latest.select("response_id"), ["response_id"], "left_semi", salts=1))
 
@@ -97,17 +97,24 @@ def travel_shifted_rain(observations: DataFrame) -> DataFrame:
     def share(day: int, start_h: int, end_h: int) -> float:
         return max(0, min(end_h, 24 * day) - max(start_h, 24 * (day - 1))) / (end_h - start_h)
 
-    used, days = [], {1: [], 2: [], 3: []}
+    amounts, days = [], {1: [], 2: [], 3: []}
     for name, (travel_h, weight) in CATCHMENT.items():
         early, whole = f"forecast_rain_{name}_6h_mm", f"forecast_rain_{name}_24h_mm"
         usable = f"{is_present_sql(early)} AND {is_present_sql(whole)}"
-        used.append(f"if({usable}, 1, 0)")
+        amounts += [
+            f"int(coalesce({usable}, false)) AS {name}_used",
+            f"if({usable}, {early}, 0) AS {name}_early",
+            f"if({usable} AND {whole} > {early}, {whole} - {early}, 0) AS {name}_rest",
+        ]
         for day, terms in days.items():
-            first, rest = share(day, travel_h, travel_h + 6), share(day, travel_h + 6, travel_h + 24)
-            terms.append(f"if({usable}, {weight}D * ({first}D * {early} + {rest}D * greatest({whole} - {early}, 0)), 0)")
+            shares = {"early": share(day, travel_h, travel_h + 6), "rest": share(day, travel_h + 6, travel_h + 24)}
+            terms += [f"{weight * part!r}D * {name}_{period}" for period, part in shares.items() if part]
     sums = (f"if(points_used > 0, {' + '.join(terms)}, NULL) AS day{day}_mm" for day, terms in days.items())
-    counted = observations.withColumn("points_used", F.expr(" + ".join(used)))
-    return counted.selectExpr("obs_id", "site_id", "points_used", *sums)
+    return (
+        observations.selectExpr("obs_id", "site_id", *amounts)
+        .withColumn("points_used", F.expr(" + ".join(f"{name}_used" for name in CATCHMENT)))
+        .selectExpr("obs_id", "site_id", "points_used", *sums)
+    )
 
 
 def seven_day_outlook(observations: DataFrame) -> DataFrame:
@@ -116,22 +123,23 @@ def seven_day_outlook(observations: DataFrame) -> DataFrame:
     Most of a day's rain reaches the wave on the next day and then recedes, so a day's index weighs its
     own and earlier rain by :data:`DAILY_RESPONSE`. A day whose opening hours are over has no chance.
     """
-    issues = observations.select(
-        "site_id",
-        "obs_id",
-        F.inline(F.array(F.struct(collected_instant().alias("issued_at"), parse_date(AREA_RAIN_START).alias("start")))),
-        *AREA_RAIN_COLUMNS,
-    ).where("issued_at IS NOT NULL AND start IS NOT NULL")
-
-    def chance(day: int) -> Column:
-        index = " + ".join(f"{DAILY_RESPONSE[day - k]}D * greatest(rain[{k}], 0)" for k in range(day + 1))
+    issues = (
+        with_run_start(observations)
+        .withColumn("start", parse_date(AREA_RAIN_START))
+        .selectExpr("site_id", "obs_id", "run_at AS issued_at", "start", *AREA_RAIN_COLUMNS)
+        .where("issued_at IS NOT NULL AND start IS NOT NULL")
+    )
+
+    def chance(_: Column, day: Column) -> Column:
+        latest_first = F.reverse(F.slice("rain", 1, day + 1))
+        points = F.zip_with(latest_first, F.lit(list(DAILY_RESPONSE)), lambda mm, weight: F.greatest(mm, F.lit(0)) * weight)
         still_open = at_local_hour(F.date_add("start", day), CLOSING_HOUR) > F.col("issued_at")
-        return F.when(still_open, surf_chance(F.expr(index))).otherwise(0.0)
+        return F.when(still_open, surf_chance(F.aggregate(points, F.lit(0.0), lambda a, b: a + b))).otherwise(0.0)
 
     return (
         keep_greatest(issues, ["site_id"], ["issued_at", "obs_id"])
         .withColumn("rain", F.transform(F.array(*AREA_RAIN_COLUMNS), present))
-        .withColumn("chances", F.array(*map(chance, range(len(AREA_RAIN_COLUMNS)))))
+        .withColumn("chances", F.transform("rain", chance))
         .selectExpr("*", "posexplode_outer(chances) AS (day_index, chance)")
         .selectExpr(
             "site_id",

@@ -21,11 +21,10 @@ def sources_aligned(spark: SparkSession, source: str) -> DataFrame:
 def event_log_context(spark: SparkSession, source: str) -> DataFrame:
     """What river, canal and wave were doing at each logged event."""
     tables = Tables(spark, source)
-    aligned = alignment.align(
-        alignment.river_flow(tables.observations),
-        alignment.canal_flow(tables.canal_readings),
-        alignment.wave_height(tables.wave_readings),
+    river, heights = side_by_side(
+        spark, lambda: alignment.river_flow(tables.observations), lambda: alignment.wave_height(tables.wave_readings)
     )
+    aligned = alignment.align(river, alignment.canal_flow(tables.canal_readings), heights)
     return alignment.event_context(parse_event_log(tables.log_lines), aligned)
 
 
@@ -61,13 +60,12 @@ def wave_curve_fit(spark: SparkSession, source: str) -> DataFrame:
 
 def flow_ratio_climatology(spark: SparkSession, source: str) -> DataFrame:
     """How each gauge's flow typically develops within 24 and 72 hours."""
-    return backtests.ratio_climatology(floods.flow_grid(Tables(spark, source).observations, list_gaps=False))
+    return backtests.ratio_climatology(floods.flow_readings(Tables(spark, source).observations))
 
 
 def flow_ratio_spread_approx(spark: SparkSession, source: str) -> DataFrame:
     """Recession and spread for every hour up to three days ahead, by month, with a rank error of 0.005."""
-    grid = floods.flow_grid(Tables(spark, source).observations, [MAIN_GAUGE], list_gaps=False)
-    return backtests.seasonal_ratio_spread(grid)
+    return backtests.seasonal_ratio_spread(floods.flow_readings(Tables(spark, source).observations, [MAIN_GAUGE]))
 
 
 def outlook_band_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -85,12 +83,12 @@ def height_correlations(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     channels, heights, forecast = side_by_side(
         spark,
-        lambda: observations.readings_by_instant(tables.observations),
+        lambda: observations.all_readings(tables.observations),
         lambda: alignment.wave_height(tables.wave_readings),
         lambda: wave_height_forecast(spark, source),
     )
     canal = alignment.canal_flow(tables.canal_readings).withColumnRenamed("canal_q", "canal")
-    return calibration.height_correlations(alignment.align(channels, canal, heights), forecast)
+    return calibration.height_correlations([*channels, canal], alignment.align(heights), forecast)
 
 
 def rain_travel_time_tuning(spark: SparkSession, source: str) -> DataFrame:

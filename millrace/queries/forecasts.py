@@ -61,8 +61,8 @@ def wave_forecast_skill(spark: SparkSession, source: str) -> DataFrame:
 
 def upstream_anchored_outlook(spark: SparkSession, source: str) -> DataFrame:
     """The main gauge's flow up to twelve hours ahead, from the relative change at an upstream gauge."""
-    gauges = [wave_forecast.UPSTREAM_GAUGE, MAIN_GAUGE]
-    return wave_forecast.upstream_outlook(floods.flow_grid(Tables(spark, source).observations, gauges, list_gaps=False))
+    readings = floods.flow_readings(Tables(spark, source).observations, [wave_forecast.UPSTREAM_GAUGE, MAIN_GAUGE])
+    return wave_forecast.upstream_outlook(floods.known_flows(floods.flow_strips(readings)))
 
 
 def travel_shifted_rain(spark: SparkSession, source: str) -> DataFrame:
@@ -80,8 +80,9 @@ def live_wave_model(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
 
     def river() -> tuple[DataFrame, DataFrame]:
-        flows = floods.known_flows(tables.observations)
-        return flows, materialize(travel_times.power_laws(floods.wave_chains(floods.flood_events(flows))))
+        strips = floods.analysed_strips(tables.observations)
+        laws = travel_times.power_laws(floods.wave_chains(floods.flood_events(strips)))
+        return floods.known_flows(strips), materialize(laws)
 
     def measurements() -> DataFrame:
         return alignment.align(alignment.canal_flow(tables.canal_readings), alignment.wave_height(tables.wave_readings))

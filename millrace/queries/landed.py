@@ -33,7 +33,7 @@ def page_history_series(spark: SparkSession, source: str) -> DataFrame:
 def page_history_rejects(spark: SparkSession, source: str) -> DataFrame:
     """For each history page, how many values it gave, left empty or wrote unreadably."""
     tables = Tables(spark, source)
-    return gauge_pages.history_page_report(gauge_pages.history_pages(tables.gauge_pages, tables.channels))
+    return gauge_pages.history_page_report(gauge_pages.history_rows(tables.gauge_pages, tables.channels))
 
 
 def weather_series(spark: SparkSession, source: str) -> DataFrame:

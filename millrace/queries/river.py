@@ -13,29 +13,29 @@ from millrace.sources.tables import Tables
 
 def gauge_flow_grid(spark: SparkSession, source: str) -> DataFrame:
     """Each gauge's flow on a regular 15-minute grid."""
-    return floods.flow_grid(Tables(spark, source).observations)
+    return floods.flow_grid(_readings(spark, source))
 
 
 def gauge_baselines(spark: SparkSession, source: str) -> DataFrame:
     """Each slot's flow beside its rolling 24-hour median, and whether it is elevated."""
-    return floods.baselines(gauge_flow_grid(spark, source)).drop("chunk")
+    return floods.baselines(floods.baseline_strips(_readings(spark, source)))
 
 
 def gauge_baselines_approx(spark: SparkSession, source: str) -> DataFrame:
     """The rolling 24-hour median with a rank error of at most 0.05."""
-    return floods.approximate_baselines(gauge_flow_grid(spark, source))
+    return floods.approximate_baselines(_readings(spark, source))
 
 
 def flood_events(spark: SparkSession, source: str) -> DataFrame:
     """The periods of elevated flow at every gauge, each with its peak and baseline."""
-    return floods.flood_events(floods.known_flows(Tables(spark, source).observations))
+    return floods.flood_events(floods.analysed_strips(Tables(spark, source).observations))
 
 
 def gauge_activity(spark: SparkSession, source: str) -> DataFrame:
     """Which gauges have enough data for the flood analysis, and their numbers of events."""
     rows = Tables(spark, source).observations
-    flows = floods.known_flows(rows)
-    return floods.gauge_activity(rows, flows, floods.flood_events(flows))
+    strips = floods.analysed_strips(rows)
+    return floods.gauge_activity(rows, strips, floods.flood_events(strips))
 
 
 def flood_wave_chains(spark: SparkSession, source: str) -> DataFrame:
@@ -61,8 +61,9 @@ def travel_time_power_law(spark: SparkSession, source: str) -> DataFrame:
 
 def cascade_travel_times(spark: SparkSession, source: str) -> DataFrame:
     """The travel time from every gauge down the remaining sections, at every moment."""
-    flows = floods.known_flows(Tables(spark, source).observations)
-    return travel_times.cascade(flows, travel_times.power_laws(floods.wave_chains(floods.flood_events(flows))))
+    strips = floods.analysed_strips(Tables(spark, source).observations)
+    laws = travel_times.power_laws(floods.wave_chains(floods.flood_events(strips)))
+    return travel_times.cascade(floods.known_flows(strips), laws)
 
 
 def speed_versus_travel_time(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +75,7 @@ def speed_versus_travel_time(spark: SparkSession, source: str) -> DataFrame:
 def runoff_by_soil_moisture(spark: SparkSession, source: str) -> DataFrame:
     """How the flood response to rain depends on the soil moisture before it."""
     rows = Tables(spark, source).observations
-    return hydrology.runoff_by_moisture(floods.flood_events(floods.known_flows(rows, [MAIN_GAUGE])), rows)
+    return hydrology.runoff_by_moisture(floods.flood_events(floods.analysed_strips(rows, [MAIN_GAUGE])), rows)
 
 
 def model_versus_ground_rain(spark: SparkSession, source: str) -> DataFrame:
@@ -87,5 +88,9 @@ def groundwater_baseflow_fit(spark: SparkSession, source: str) -> DataFrame:
     return hydrology.baseflow_fit(Tables(spark, source).observations)
 
 
+def _readings(spark: SparkSession, source: str) -> DataFrame:
+    return floods.flow_readings(Tables(spark, source).observations)
+
+
 def _chains(spark: SparkSession, source: str) -> DataFrame:
     return floods.wave_chains(flood_events(spark, source))

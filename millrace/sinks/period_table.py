@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import WEEK, step_number, step_start
-from millrace.session import materialize
 from millrace.sinks.location import Location
 
 CHUNKS_PER_PERIOD = 4
@@ -44,9 +43,8 @@ class PeriodTable:
         return self._select(self._scan(self._periods_of_scope(scope)), scope, "left_semi")
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Merge ``changes`` in; ``combine`` reduces stored and new rows together to one per key."""
+        """Merge ``changes``, which are read twice; ``combine`` reduces stored and new rows to one per key."""
         if not self.has_batch(batch_id):
-            changes = materialize(changes) if self._time else changes
             periods = self._distinct_periods(changes, self._period(self._time))
             self._commit(combine(self._scan(periods).unionByName(changes)), periods, batch_id)
 

@@ -58,7 +58,8 @@ def read_published(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def read_published_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Scan a published CSV export, failing if it doesn't have the declared columns."""
-    options = {**CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+    # With Spark's default for nullValue, a quoted empty text would come back as null too.
+    options = {**CSV_OPTIONS, "nullValue": "\0", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import at_local_hour
-from millrace.functions.columns import evaluated_once
 from millrace.functions.numbers import present
-from millrace.functions.stamps import parse_date, parse_stamp
-from millrace.operators.joins import spread
+from millrace.functions.stamps import parse_date, with_stamp
 
 LOG_HEADER = "time,event,note"
 
@@ -20,14 +18,14 @@ _LOG_LINE = rf"^{_FIELD},{_FIELD}(?:,{_FIELD})?\z"
 
 def check_wave_lines(wave_readings: DataFrame) -> DataFrame:
     """Add the unrounded instant ``stamped_at``, and the ``reason`` if a sensor line is unusable."""
-    stamped = spread(wave_readings).withColumn("stamped_at", evaluated_once(parse_stamp("time_text")))
+    stamped = with_stamp(wave_readings, "time_text", "stamped_at")
     reason = F.when(F.col("stamped_at").isNull(), "bad_time").when(present("reading").isNull(), "bad_reading")
     return stamped.withColumn("reason", reason)
 
 
 def check_canal_lines(canal_readings: DataFrame) -> DataFrame:
     """Add ``measured_at`` and a ``status`` of bad_time, bad_flow or ok. A missing level is no fault."""
-    stamped = canal_readings.withColumn("measured_at", evaluated_once(parse_stamp("time_text")))
+    stamped = with_stamp(canal_readings, "time_text", "measured_at")
     status = F.expr("CASE WHEN measured_at IS NULL THEN 'bad_time' WHEN q_m3s IS NULL THEN 'bad_flow' ELSE 'ok' END")
     return stamped.withColumns({name: present(name) for name in ("q_m3s", "level_m")}).withColumn("status", status)
 
@@ -43,10 +41,11 @@ def parse_event_log(log_lines: DataFrame) -> DataFrame:
         F.col("line_text").rlike(_LOG_LINE).alias("well_formed"),
         *(_field_value(number).alias(name) for number, name in enumerate(LOG_HEADER.split(","), start=1)),
     )
+    split = entries.select("line_id", "site_id", "line_text", F.inline(F.array(fields)))
     timed = (
-        entries.select("line_id", "site_id", "line_text", F.inline(F.array(fields)))
+        with_stamp(split, "time", "stamped_at")
         .withColumn("day", parse_date("time"))
-        .withColumn("event_at", evaluated_once(F.coalesce(parse_stamp("time"), at_local_hour("day", 0))))
+        .withColumn("event_at", F.coalesce("stamped_at", at_local_hour("day", 0)))
     )
     return timed.selectExpr(
         "line_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_values
 from millrace.functions.columns import ColumnOrName, evaluated_once
-from millrace.functions.stamps import parse_chart_label
+from millrace.functions.stamps import chart_times, with_local_time
 from millrace.operators.joins import spread
 
 # How the chart's data set names begin for each metric.
@@ -29,13 +29,8 @@ def chart_values(html: ColumnOrName, metric: str) -> Column:
     return json_values.numbers(json_values.parse_json(F.regexp_extract(html, pattern, 1)))
 
 
-def label_instants(labels: ColumnOrName, seen_at: str) -> Column:
-    """The instant of each label, null for those that can't be read."""
-    return F.transform(labels, lambda label: parse_chart_label(label, seen_at))
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page, with the arrays ``instants``, ``height`` and ``temperature``.
+    """One row per distinct page, with the arrays ``shown``, ``height`` and ``temperature``.
 
     ``reason`` says why a page yields nothing. A faulty temperature series only makes that array null.
     """
@@ -43,43 +38,35 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     charts = spread(pages.dropDuplicates(["page_id"])).select(
         "page_id", "site_id", "fetched_at", F.col("html").isNull().alias("failed"), F.inline(F.array(arrays))
     )
-    timed = charts.withColumn("instants", evaluated_once(label_instants("labels", "fetched_at"))).withColumn(
+    timed = charts.withColumn("shown", evaluated_once(chart_times("labels", "fetched_at"))).withColumn(
         "temperature", F.expr("if(size(temperature) = size(labels), temperature, NULL)")
     )
     return timed.selectExpr(
         "page_id",
         "site_id",
         "fetched_at",
-        "instants",
+        "shown",
         "height",
         "temperature",
         """CASE WHEN failed THEN 'fetch_failed'
                 WHEN labels IS NULL THEN 'no_labels'
                 WHEN height IS NULL THEN 'no_heights'
                 WHEN size(height) <> size(labels) THEN 'unequal_lengths'
-                WHEN size(filter(instants, (instant, pos) ->
-                       instant IS NOT NULL AND coalesce(height[pos], temperature[pos]) IS NOT NULL)) = 0
+                WHEN size(filter(shown, (time, pos) ->
+                       time IS NOT NULL AND coalesce(height[pos], temperature[pos]) IS NOT NULL)) = 0
                 THEN 'no_points' END AS reason""",
     )
 
 
 def page_points(parsed: DataFrame, metrics: Sequence[str] = tuple(SERIES_NAMES)) -> DataFrame:
     """Unroll :func:`parse_pages` into one row per metric and label that has a time and a number."""
-    series = ", ".join(f"'{metric}', {metric}" for metric in metrics)
+    labels = parsed.where("reason IS NULL").selectExpr("*", "posexplode_outer(shown) AS (pos, time)")
+    readings = ", ".join(f"'{metric}', {metric}[pos]" for metric in metrics)
     return (
-        parsed.where("reason IS NULL")
-        .selectExpr("page_id", "site_id", "fetched_at", "instants", f"explode(map({series})) AS (metric, readings)")
-        .selectExpr("*", "posexplode(arrays_zip(instants, readings)) AS (pos, point)")
-        .selectExpr(
-            "page_id",
-            "metric",
-            "pos",
-            "site_id",
-            "fetched_at",
-            "point.instants AS measured_at",
-            "point.readings AS reading",
-        )
+        with_local_time(labels, "time", "measured_at")
+        .selectExpr("*", f"stack({len(metrics)}, {readings}) AS (metric, reading)")
         .where("measured_at IS NOT NULL AND reading IS NOT NULL")
+        .select("page_id", "metric", "pos", "site_id", "fetched_at", "measured_at", "reading")
     )
 
 
@@ -90,6 +77,6 @@ def page_faults(parsed: DataFrame) -> DataFrame:
         "site_id",
         "fetched_at",
         "reason",
-        "if(instants IS NULL, 0, size(filter(instants, instant -> instant IS NULL))) AS skipped_labels",
+        "if(shown IS NULL, 0, size(filter(shown, time -> time IS NULL))) AS skipped_labels",
         "temperature IS NULL AS temperature_skipped",
     ).where("reason IS NOT NULL OR skipped_labels > 0 OR temperature_skipped")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions import json_values
 from millrace.functions.clock import MINUTE, round_to
 from millrace.functions.columns import evaluated_once
-from millrace.functions.markup import elements
-from millrace.functions.stamps import parse_stamp
+from millrace.functions.markup import element_pattern
+from millrace.functions.stamps import chart_times, with_local_time, with_stamp
 from millrace.operators.joins import spread
-from millrace.sources.wave_pages import chart_labels, chart_values, label_instants
+from millrace.sources.wave_pages import chart_labels, chart_values
 
 # The script element that holds the data, and the member that holds a height (in cm, despite its name).
 DATA_SCRIPT_ID = "historical-swell-data"
@@ -27,8 +27,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     data ``script`` element, a report page's ``chart``, and an array ``embedded`` in other text.
     """
     bare = F.regexp_extract("content", r"(?sU)^\s*+(\[.*)", 1)
-    scripts = elements("content", "script", rf"""\sid\s*=\s*(?:"{DATA_SCRIPT_ID}"|'{DATA_SCRIPT_ID}')""")
-    script_arrays = F.transform(scripts, lambda script: F.regexp_extract(script, r"(?sU)^\s*+(\[.*\])\s*+\z", 1))
+    script = element_pattern("script", rf"""\sid\s*=\s*(?:"{DATA_SCRIPT_ID}"|'{DATA_SCRIPT_ID}')""")
+    script_arrays = F.transform(
+        F.regexp_extract_all("content", F.lit(script), 0),
+        lambda element: F.regexp_extract(element, r"(?isU)^[^>]*+>\s*+(\[.*\])\s*+</script\s*>\z", 1),
+    )
     found = F.struct(
         bare.alias("bare"),
         F.get(F.array_remove(script_arrays, ""), 0).alias("script"),
@@ -36,7 +39,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         chart_values("content", "height").alias("heights"),
     )
     clues = spread(uploads).select(*UPLOAD_COLUMNS, "content", F.inline(F.array(found)))
-    clues = clues.withColumn("chart", evaluated_once(_chart_points()))
+    clues = clues.withColumn("shown", chart_times("labels", "uploaded_at")).withColumn("chart", evaluated_once(_chart_points()))
 
     file_format = F.expr(
         """CASE WHEN bare <> '' THEN 'json'
@@ -67,11 +70,19 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 def upload_points(parsed: DataFrame) -> DataFrame:
     """Unroll :func:`parse_uploads`, giving each point the readings next to it in its file."""
-    linked = """transform(points, (point, k) -> struct(
-        point.pos, point.measured_at, point.reading,
-        get(points, k - 1).reading AS previous_reading,
-        get(points, k + 1).reading AS next_reading))"""
-    return parsed.selectExpr("upload_id", "site_id", "uploaded_at", "file_format", f"inline({linked})")
+    points = parsed.selectExpr("*", "posexplode_outer(points) AS (k, point)").where("k IS NOT NULL")
+    timed = with_local_time(with_stamp(points, "point.stamp", "stamped_at"), "point.shown", "shown_at")
+    return timed.withColumn("measured_at", F.coalesce(round_to("stamped_at", MINUTE), "shown_at")).selectExpr(
+        "upload_id",
+        "point.pos",
+        "site_id",
+        "uploaded_at",
+        "file_format",
+        "measured_at",
+        "point.reading",
+        "get(points, k - 1).reading AS previous_reading",
+        "get(points, k + 1).reading AS next_reading",
+    )
 
 
 def unreadable_uploads(parsed: DataFrame) -> DataFrame:
@@ -86,28 +97,23 @@ def _embedded_opening() -> Column:
     return F.when(F.col("content").contains(marker), F.length(F.regexp_extract(head, r"(?s)^.*\[", 0)))
 
 
-def _point(pos: Column, measured_at: Column, reading: Column) -> Column:
-    return F.struct(pos.alias("pos"), measured_at.alias("measured_at"), reading.alias("reading"))
-
-
 def _chart_points() -> Column:
-    points = F.transform(
-        label_instants("labels", "uploaded_at"), lambda instant, pos: _point(pos, instant, F.get("heights", pos))
+    """A chart's points have the local time ``shown``, where those of the other formats have a ``stamp``."""
+    return F.expr(
+        """if(size(shown) = size(heights), filter(
+             transform(shown, (time, pos) -> named_struct(
+               'pos', pos, 'stamp', string(NULL), 'shown', time, 'reading', heights[pos])),
+             point -> point.shown IS NOT NULL AND point.reading IS NOT NULL), NULL)"""
     )
-    usable = F.filter(points, lambda point: point["measured_at"].isNotNull() & point["reading"].isNotNull())
-    return F.when(F.size("labels") == F.size("heights"), usable)
 
 
 def _entry_points() -> Column:
     def read(entry: Column, pos: Column) -> Column:
-        time_text = F.try_variant_get(entry, "$.time", "string")
-        return _point(pos, time_text, json_values.number(json_values.member(entry, f"$.{HEIGHT_MEMBER}")))
-
-    def timed(point: Column) -> Column:
-        return point.withField("measured_at", parse_stamp(point["measured_at"]))
-
-    def rounded(point: Column) -> Column:
-        return point.withField("measured_at", round_to(point["measured_at"], MINUTE))
-
-    numeric = F.filter(F.transform("entries", read), lambda point: point["reading"].isNotNull())
-    return F.transform(F.transform(numeric, timed), rounded)
+        return F.struct(
+            pos.alias("pos"),
+            F.try_variant_get(entry, "$.time", "string").alias("stamp"),
+            F.lit(None).cast("timestamp").alias("shown"),
+            json_values.number(json_values.member(entry, f"$.{HEIGHT_MEMBER}")).alias("reading"),
+        )
+
+    return F.filter(F.transform("entries", read), lambda point: point["reading"].isNotNull())

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import step_number, step_start
-from millrace.operators.grid import regrid
+from millrace.functions.stamps import marked_as_utc
+from millrace.operators.joins import attach
 from millrace.operators.merge import union_all
 from millrace.plans import canal_forecast, floods
 from millrace.plans.floods import GAUGE
-from millrace.plans.observations import FLOW_CLOCKS, as_utc_stamp, cells_by_stamp, flows_by_gauge
+from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
 from millrace.streaming.base import Stream
@@ -37,7 +37,7 @@ class NearForecast(Stream):
         def highest(rows: DataFrame) -> DataFrame:
             return canal_forecast.with_forecast(rows.groupBy("site_id", "slot").agg(F.max("peak_q").alias("peak_q")))
 
-        self.forecast.upsert(canal_forecast.near_forecast(batch), highest, batch_id)
+        self.forecast.upsert(materialize(canal_forecast.near_forecast(batch)), highest, batch_id)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -50,8 +50,9 @@ class _FlowGridStream(Stream):
 
     @cached_property
     def readings(self) -> PeriodTable:
-        """The last appended flow per series and instant."""
-        schema = "site_id bigint, gauge int, stamped boolean, measured_at timestamp, q double, appended bigint"
+        """Each gauge's last appended flow per site and instant, and the row that it came from."""
+        flows = ", ".join(f"{name} double, {name}_row bigint" for name in FLOW_CLOCKS)
+        schema = f"site_id bigint, stamped boolean, measured_at timestamp, {flows}"
         return self.table("readings", schema, "measured_at")
 
     @cached_property
@@ -64,18 +65,19 @@ class _FlowGridStream(Stream):
         return self.table("occupied", schema)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch's readings. Returns the scope that is now stale and a grid that is right for it."""
+        """Store a batch's readings. Returns the scope that is now stale and baseline strips that cover it."""
         readings = materialize(_last_appended(_flow_readings(batch)))
-        chunks = union_all(self.with_chunk(readings, "measured_at").select(*SERIES, "chunk"), _stamped_gauges(batch))
+        brought = self.with_chunk(flows_by_gauge(readings), "measured_at").select(*SERIES, "chunk")
+        chunks = union_all(brought, _stamped_gauges(batch))
         seen = chunks.distinct().selectExpr("*", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
         side_by_side(
             self.spark,
             lambda: self.readings.upsert(readings, _last_appended, batch_id),
             lambda: self.occupied.upsert(seen, _span_of_batches, batch_id),
         )
-        stale, context = _affected_scopes(self.occupied.read(), batch_id)
-        grid = regrid(self.readings.read(context), GAUGE, "measured_at", "q", list_gaps=False, chunk=self.chunk)
-        return stale, grid.drop("origin")
+        occupied = self.occupied.read()
+        stale, context = _affected_scopes(occupied, batch_id)
+        return stale, floods.baseline_strips(_in_force(self.readings.read(context), occupied), chunk=self.chunk)
 
 
 class FloodAlerts(_FlowGridStream):
@@ -88,9 +90,8 @@ class FloodAlerts(_FlowGridStream):
         return self.table("alerts", schema, "slot")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stale, grid = self._merge(batch, batch_id)
-        elevated = floods.baselines(grid, chunk=self.chunk).where("elevated").drop("elevated", "chunk")
-        self.alerts.replace(elevated, stale, batch_id)
+        stale, strips = self._merge(batch, batch_id)
+        self.alerts.replace(floods.baselines(strips, self.chunk).where("elevated").drop("elevated"), stale, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -121,15 +122,13 @@ class FloodChains(_FlowGridStream):
         return self.table("waves", schema)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        stale, grid = self._merge(batch, batch_id)
-        flows = materialize(grid)
-        chunk_start = step_start(step_number("slot", self.chunk), self.chunk).alias("start_at")
-        counts = flows.groupBy(*GAUGE, chunk_start).agg(F.count("*").alias("grid_values"))
-        self.pieces.replace(union_all(floods.event_pieces(flows, chunk=self.chunk), counts), stale, batch_id)
+        stale, strips = self._merge(batch, batch_id)
+        strips = materialize(strips)
+        fresh = union_all(floods.event_pieces(strips, self.chunk), floods.value_counts(strips, self.chunk))
+        self.pieces.replace(fresh, stale, batch_id)
 
         pieces = self.pieces.read()
-        totals = pieces.groupBy(*GAUGE).agg(F.sum("grid_values").alias("grid_values"))
-        events = floods.events_from_pieces(pieces.where("end_at IS NOT NULL"), totals, self.chunk)
+        events = floods.events_from_pieces(pieces.where("end_at IS NOT NULL"), pieces, self.chunk)
         self.waves.overwrite(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), batch_id)
 
     def result(self) -> DataFrame:
@@ -137,12 +136,22 @@ class FloodChains(_FlowGridStream):
 
 
 def _flow_readings(batch: DataFrame) -> DataFrame:
-    without_stamp = batch.withColumn("run_stamp", as_utc_stamp("collected_at")).withColumns(
-        {name: F.expr(f"if({clock} <> '', NULL, {name})") for name, clock in FLOW_CLOCKS.items()}
-    )
-    by_run = cells_by_stamp(without_stamp.dropna("all", subset=list(FLOW_CLOCKS)), dict.fromkeys(FLOW_CLOCKS, "run_stamp"))
-    by_stamp = cells_by_stamp(batch, FLOW_CLOCKS)
-    return flows_by_gauge(union_all(by_stamp.withColumn("stamped", F.lit(True)), by_run.withColumn("stamped", F.lit(False))))
+    unstamped = batch.withColumns({name: F.expr(f"if({clock} <> '', NULL, {name})") for name, clock in FLOW_CLOCKS.items()})
+    runs = unstamped.dropna("all", subset=list(FLOW_CLOCKS)).withColumn("run_stamp", marked_as_utc("collected_at"))
+    by_run = cells_by_stamp(runs, dict.fromkeys(FLOW_CLOCKS, "run_stamp")).withColumn("stamped", F.lit(False))
+    by_stamp = cells_by_stamp(batch, FLOW_CLOCKS).withColumn("stamped", F.lit(True))
+    rows = {f"{name}_row": F.expr(f"if({name} IS NULL, NULL, appended)") for name in FLOW_CLOCKS}
+    return by_stamp.unionByName(by_run).withColumns(rows)
+
+
+def _in_force(readings: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Blank the flows that go by the start of their run at gauges that have stamps by now."""
+    stamped = occupied.where("stamped").groupBy("site_id").agg(F.collect_set("gauge").alias("stamped_gauges"))
+    flows = {
+        name: F.expr(f"if(NOT stamped AND array_contains(stamped_gauges, {gauge}), NULL, {name})")
+        for gauge, name in layout.FLOW_COLUMNS.items()
+    }
+    return attach(readings, stamped, ["site_id"], "left").withColumns(flows)
 
 
 def _stamped_gauges(batch: DataFrame) -> DataFrame:
@@ -152,9 +161,12 @@ def _stamped_gauges(batch: DataFrame) -> DataFrame:
 
 
 def _last_appended(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*SERIES, "measured_at").agg(
-        F.max_by("q", "appended").alias("q"), F.max("appended").alias("appended")
+    winners = (
+        F.expr(winner)
+        for name in FLOW_CLOCKS
+        for winner in (f"max_by({name}, {name}_row) AS {name}", f"max({name}_row) AS {name}_row")
     )
+    return readings.groupBy("site_id", "stamped", "measured_at").agg(*winners)
 
 
 def _span_of_batches(occupied: DataFrame) -> DataFrame:
@@ -185,5 +197,5 @@ def _affected_scopes(occupied: DataFrame, batch_id: int) -> tuple[DataFrame, Dat
         .where(f"if(in_force, last_batch, stamped_since) = {batch_id}")
     )
     stale = changed.selectExpr(*GAUGE, "explode(array(previous - 1, previous, previous + 1, chunk, chunk + 1)) AS chunk")
-    context = changed.where("in_force").selectExpr(*SERIES, "explode(around) AS chunk")
+    context = changed.where("in_force").selectExpr("site_id", "explode(around) AS chunk")
     return stale.distinct(), context.distinct()

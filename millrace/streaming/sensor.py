@@ -44,7 +44,7 @@ class WaveSlots(Stream):
                 F.max("max_reading").alias("max_reading"),
             )
 
-        self.windows.upsert(waves.quarter_hour_totals(batch), add_up, batch_id)
+        self.windows.upsert(materialize(waves.quarter_hour_totals(batch)), add_up, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(
