@@ -78,9 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("import-uploads", sensor.import_uploads)
     add("last-slot", sensor.publish_last_slots)
     add("clean-history", sensor.clean_history)
-    normalize = add("normalize-waves", sensor.normalize_series)
-    normalize.add_argument("--files", metavar="FOLDER")
-    normalize.add_argument("--metric")
+    add("normalize-waves", sensor.normalize_series)
 
     gauges = add("backfill-gauges", backfill.backfill_gauges, output="--output")
     gauges.add_argument("--gauges", type=int, nargs="+")
@@ -104,8 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("extracts", charts.publish_extracts)
 
     add("load-canal", loads.load_canal_exports).add_argument("--exports", metavar="FOLDER")
-    add("load-event-log", loads.load_event_log).add_argument("--logs", metavar="FOLDER")
-    add("migrate-files", loads.migrate_observation_files).add_argument("--files", metavar="FOLDER")
+    add("load-event-log", loads.load_event_log)
+    add("migrate-files", loads.migrate_observation_files)
+    add("import-csv", loads.import_csv_files)
     add("channel-series", loads.publish_channel_series)
     add("align", loads.publish_aligned_sources)
     add("diagnose", diagnose, output="").add_argument("--station", help="for example gauge6")

@@ -24,6 +24,11 @@ def evaluated_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def look_up(table: Mapping, key: ColumnOrName) -> Column:
     """Translate ``key`` through a small fixed mapping; null for an unknown key."""
     entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))

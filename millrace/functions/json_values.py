@@ -1,65 +1,46 @@
-"""Reading JSON of uncertain shape through Spark's variant type.
+"""Reading JSON by a schema, such that a part of the wrong type costs only that part.
 
-A declared schema would lose a whole document to one member of the wrong type. With variants, only
-that member becomes null.
+``from_json`` is fast but loses a whole array to one odd entry. So the few documents that don't fit the
+schema are read a second time as variants, part by part. Only JSON numbers count as doubles; numeric
+strings and booleans, which Spark would convert, are null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import let_sql
 
-_END_MARK = "end of document"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def parse_leading_json(text: ColumnOrName) -> Column:
-    """The JSON value with which a text starts, whatever follows it; null if there is none."""
-    return F.try_parse_json(text)
+def parse_json(text: str, schema: str) -> Column:
+    """Read the SQL expression ``text``; null if it is invalid JSON or anything follows the value."""
+    # Spark stops after the first value. Inside a wrapper it has to read on to the closing member.
+    wrapped = f"""'{{"value":[' || {text} || '],"closed":true}}'"""
+    fast = f"from_json(wrapped, 'value array<{schema}>, closed boolean, misfit string', {_STRICT})"
+    whole = "try_variant_get(json, '$.closed', 'boolean') AND try_variant_get(json, '$.value[1]') IS NULL"
+    value = _conform("try_variant_get(json, '$.value[0]')", DataType.fromDDL(schema))
+    careful = let_sql("json", "try_parse_json(wrapped)", f"if({whole}, {value}, NULL)")
+    fits = "read.misfit IS NULL AND read.closed AND size(read.value) = 1"
+    return F.expr(let_sql("wrapped", wrapped, let_sql("read", fast, f"if({fits}, read.value[0], {careful})")))
 
 
-def parse_json(text: ColumnOrName) -> Column:
-    """The JSON value that makes up a whole text; null if it is invalid or anything follows it."""
-    # Spark stops reading after the first value. Inside an array it has to read up to the mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+def parse_leading_json(text: str, schema: str) -> Column:
+    """Read the JSON value with which the SQL expression ``text`` starts, whatever follows it."""
+    return F.expr(let_sql("json", f"try_parse_json({text})", _conform("json", DataType.fromDDL(schema))))
 
-    def unwrap(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, member(pair, "$[0]"))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
-
-
-def member(value: ColumnOrName, path: str) -> Column:
-    """The part of a JSON value at ``path``; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def is_object(value: ColumnOrName) -> Column:
-    """Whether a JSON value is an object."""
-    return as_column(value).try_cast("map<string,variant>").isNotNull()
-
-
-def items(value: ColumnOrName) -> Column:
-    """The entries of a JSON array; null for any other value."""
-    return as_column(value).try_cast("array<variant>")
-
-
-def typed(value: ColumnOrName, schema: str) -> Column:
-    """A JSON array read by a schema in one go, far faster than casting each entry; null if it doesn't fit."""
-    return F.from_json(F.to_json(value), schema, {"allowNonNumericNumbers": "false"})
-
-
-def texts(value: ColumnOrName) -> Column:
-    """The entries of a JSON array as text; null for any other value."""
-    return typed(value, "array<string>")
-
-
-def number(value: Column) -> Column:
-    """A JSON number as a double. Numeric strings and booleans, which Spark would convert, are null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def numbers(value: ColumnOrName) -> Column:
-    """The entries of a JSON array, null where one is no number; null for any other value."""
-    return F.coalesce(typed(value, "array<double>"), F.transform(items(value), number))
+def _conform(variant: str, kind: DataType, depth: int = 0) -> str:
+    if isinstance(kind, ArrayType):
+        item = f"item{depth}"
+        return f"transform(try_cast({variant} AS array<variant>), {item} -> {_conform(item, kind.elementType, depth + 1)})"
+    if isinstance(kind, StructType):
+        members = ((field.name, f"try_variant_get({variant}, '$.{field.name}')", field.dataType) for field in kind)
+        fields = ", ".join(f"'{name}', {_conform(member, wanted, depth)}" for name, member, wanted in members)
+        return f"if(try_cast({variant} AS map<string, variant>) IS NULL, NULL, named_struct({fields}))"
+    if isinstance(kind, DoubleType):
+        return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
+    return f"try_cast({variant} AS {kind.simpleString()})"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, HOUR, LOCAL_ZONE, MINUTE, local_hour, micros, shift
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import ColumnOrName, as_column, let_sql
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
@@ -39,7 +39,7 @@ def stamp_sql(text: str, *, utc: bool = False) -> str:
     """:func:`with_stamp` as one SQL expression, for texts inside arrays. It is slower."""
     expression = _stamp_instant(utc)
     for step, value in reversed(_stamp_steps(text).items()):
-        expression = f"transform(array({value}), {step} -> {expression})[0]"
+        expression = let_sql(step, value, expression)
     return expression
 
 
@@ -92,9 +92,10 @@ def chart_times(labels: str, seen_at: str) -> Column:
     shown = f"unix_micros(from_utc_timestamp({seen_at}, '{LOCAL_ZONE}'))"
     year = f"year(date_from_unix_date(int(floor({shown} / {micros(DAY)}))))"
     seen = f"named_struct('year', string({year}), 'year_before', string({year} - 1), 'limit', {shown} + {micros(DAY)})"
-    first_tries = f"transform({labels}, label -> if(label RLIKE r'{_CHART_LABEL}', {in_year('seen.year', 'label')}, NULL))"
+    first_try = f"if(label RLIKE r'{_CHART_LABEL}', {in_year('seen.year', 'label')}, NULL)"
     settled = f"if(unix_micros(tried) > seen.limit, {in_year('seen.year_before', f'{labels}[k]')}, tried)"
-    return F.expr(f"transform(array({seen}), seen -> transform({first_tries}, (tried, k) -> {settled}))[0]")
+    times = f"transform(transform({labels}, label -> {first_try}), (tried, k) -> {settled})"
+    return F.expr(let_sql("seen", seen, times))
 
 
 def _offset_length(stamp: str) -> str:

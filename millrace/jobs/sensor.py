@@ -17,7 +17,7 @@ from millrace.operators.spikes import flag_block_spikes
 from millrace.plans import surfing, waves
 from millrace.session import materialize, side_by_side
 from millrace.sinks.publish import publish, publish_table, read_published
-from millrace.sources import csv_files, wave_pages, wave_uploads
+from millrace.sources import wave_pages, wave_uploads
 from millrace.sources.lines import check_wave_lines
 from millrace.sources.tables import Tables
 
@@ -105,14 +105,9 @@ def store_last_slots(heights: DataFrame, output: str) -> DataFrame:
     return slots
 
 
-def normalize_series(
-    spark: SparkSession, source: str, output: str, *, files: str | None = None, metric: str = "height"
-) -> Outcome:
-    """Write the stored lines as the CSV export ``wave_series``, one line per canonical minute.
-
-    The lines come from the source's table, or from the two-column ``metric`` files in the folder ``files``.
-    """
-    lines = csv_files.read_wave_series(spark, files, metric) if files else Tables(spark, source).wave_readings
+def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
+    """Write the stored lines as the CSV export ``wave_series``, one line per canonical minute."""
+    lines = Tables(spark, source).wave_readings
     checked = materialize(check_wave_lines(lines).withColumn("time_text", F.expr("if(reason IS NULL, NULL, time_text)")))
 
     def export() -> DataFrame:

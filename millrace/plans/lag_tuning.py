@@ -11,7 +11,7 @@ from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +32,7 @@ MAX_LAG_H = 48
 CANCELLATION = 1e-12
 
 _MOMENTS = "site_id bigint, hours bigint, lowest double, highest double, means array<double>, moments array<double>"
-_OUTCOME = "site_id bigint, lag1_h int, lag2_h int, lag3_h int, start_r double, final_r double, rounds int"
-
-GroupFunction = Callable[[pd.DataFrame], pd.DataFrame]
+_OUTCOME = "site_id bigint, lags array<bigint>, start_r double, final_r double, passes bigint"
 
 
 def tune_rain_lags(observations: DataFrame, heights: DataFrame, chunk: timedelta = 52 * WEEK) -> DataFrame:
@@ -52,58 +50,69 @@ def tune_rain_lags(observations: DataFrame, heights: DataFrame, chunk: timedelta
         overlapping_chunks(hourly, "hour", before=MAX_LAG_H * HOUR, chunk=chunk)
         .withColumn("hour", offset)
         .groupBy("site_id", "chunk")
-        .applyInPandas(_moment_summary(chunk // HOUR), _MOMENTS)
+        .applyInArrow(_summarise_chunk, _MOMENTS)
         .groupBy("site_id")
-        .applyInPandas(_lag_search(START_LAGS_H), _OUTCOME)
+        .applyInArrow(_search_lags, _OUTCOME)
+        .selectExpr(
+            "site_id",
+            *(f"int(lags[{k}]) AS lag{k + 1}_h" for k in range(len(RAINS))),
+            "start_r",
+            "final_r",
+            "int(passes) AS rounds",
+        )
     )
 
 
-def _moment_summary(chunk_hours: int) -> GroupFunction:
-    """Summarise a chunk. Its matrix has a column for each rain and lag, and a last one for the height."""
-
-    def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        targets = rows[(rows["hour"] >= MAX_LAG_H) & rows["height"].notna()]
-        if targets.empty:
-            return pd.DataFrame()
-        rain = np.zeros((len(RAINS), MAX_LAG_H + chunk_hours))
-        rain[:, rows["hour"].to_numpy()] = rows[RAINS].fillna(0.0).to_numpy().T
-        earlier = targets["hour"].to_numpy()[:, None] - np.arange(MAX_LAG_H + 1)
-        height = targets["height"].to_numpy()
-        table = np.column_stack([*rain[:, earlier], height])
-        means = table.mean(axis=0)
-        table -= means
-        summary = (rows["site_id"].iloc[0], len(height), height.min(), height.max(), means, (table.T @ table).ravel())
-        return pd.DataFrame([summary])
-
-    return summarise
-
-
-def _lag_search(start_lags: tuple[int, ...]) -> GroupFunction:
-    def search(chunks: pd.DataFrame) -> pd.DataFrame:
-        hours, means = chunks["hours"].to_numpy(), np.stack(chunks["means"].to_numpy())
-        apart = means - np.average(means, axis=0, weights=hours)
-        moments = np.stack(chunks["moments"].to_numpy()).sum(axis=0).reshape(means.shape[1], -1) + (apart.T * hours) @ apart
-        scorable = hours.sum() >= MIN_PAIRS and chunks["highest"].max() - chunks["lowest"].min() >= TOLERANCE
-
-        def scores(trials: np.ndarray) -> np.ndarray:
-            columns = trials + (MAX_LAG_H + 1) * np.arange(len(RAINS))
-            squares = moments[columns[:, :, None], columns[:, None, :]].sum(axis=(1, 2))
-            noise = np.maximum(CANCELLATION * moments[columns, columns].sum(axis=1), hours.sum() * (TOLERANCE / 2) ** 2)
-            scale = np.where(scorable & (squares > noise), np.sqrt(np.abs(squares * moments[-1, -1])), np.inf)
-            return moments[columns, -1].sum(axis=1) / scale + 0.0
-
-        lags = np.array(start_lags)
-        start = best = scores(lags[None])[0]
-        passes, moved = 0, True
-        while moved:
-            passes, moved = passes + 1, False
-            for rain in range(len(lags)):
-                trials = np.tile(lags, (MAX_LAG_H + 1, 1))
-                trials[:, rain] = np.arange(MAX_LAG_H + 1)
-                found = scores(trials)
-                choice = np.argmax(found >= found.max() - TOLERANCE)
-                if found[choice] > best + TOLERANCE:
-                    lags, best, moved = trials[choice], found[choice], True
-        return pd.DataFrame([(chunks["site_id"].iloc[0], *lags, start, best, passes)])
-
-    return search
+def _summarise_chunk(rows: pa.Table) -> pa.Table:
+    """The co-moments of a table with a column for each rain and lag, and a last one for the height."""
+    hours, heights = rows["hour"].to_numpy(), rows["height"].to_numpy()
+    is_target = (hours >= MAX_LAG_H) & ~np.isnan(heights)
+    if not is_target.any():
+        return pa.table({})
+    rain = np.zeros((len(RAINS), hours.max() + 1))
+    rain[:, hours] = [rows[name].fill_null(0.0).to_numpy() for name in RAINS]
+    heights = heights[is_target]
+    table = np.column_stack([*rain[:, hours[is_target, None] - np.arange(MAX_LAG_H + 1)], heights])
+    means = table.mean(axis=0)
+    table -= means
+    extent = {"hours": len(heights), "lowest": heights.min(), "highest": heights.max()}
+    return _one_row(rows, **extent, means=means, moments=(table.T @ table).ravel())
+
+
+def _search_lags(chunks: pa.Table) -> pa.Table:
+    score = _scorer(chunks)
+    lags = np.array(START_LAGS_H)
+    start = best = score(lags[None])[0]
+    passes, moved = 0, True
+    while moved:
+        passes, moved = passes + 1, False
+        for rain in range(len(lags)):
+            trials = np.tile(lags, (MAX_LAG_H + 1, 1))
+            trials[:, rain] = np.arange(MAX_LAG_H + 1)
+            scores = score(trials)
+            choice = np.argmax(scores >= scores.max() - TOLERANCE)
+            if scores[choice] > best + TOLERANCE:
+                lags, best, moved = trials[choice], scores[choice], True
+    return _one_row(chunks, lags=lags, start_r=start, final_r=best, passes=passes)
+
+
+def _scorer(chunks: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """Pool a site's chunks into a function from rows of lags to their correlations, 0 where undefined."""
+    hours, means = chunks["hours"].to_numpy(), np.stack(chunks["means"].to_numpy())
+    apart = means - np.average(means, axis=0, weights=hours)
+    moments = chunks["moments"].to_numpy().sum().reshape(means.shape[1], -1) + (apart.T * hours) @ apart
+    height_range = chunks["highest"].to_numpy().max() - chunks["lowest"].to_numpy().min()
+    scorable = hours.sum() >= MIN_PAIRS and height_range >= TOLERANCE
+
+    def score(trials: np.ndarray) -> np.ndarray:
+        columns = trials + (MAX_LAG_H + 1) * np.arange(len(RAINS))
+        squares = moments[columns[:, :, None], columns[:, None, :]].sum(axis=(1, 2))
+        noise = np.maximum(CANCELLATION * moments[columns, columns].sum(axis=1), hours.sum() * (TOLERANCE / 2) ** 2)
+        scale = np.where(scorable & (squares > noise), np.sqrt(np.abs(squares * moments[-1, -1])), np.inf)
+        return moments[columns, -1].sum(axis=1) / scale + 0.0
+
+    return score
+
+
+def _one_row(group: pa.Table, **cells: object) -> pa.Table:
+    return pa.Table.from_pylist([{"site_id": group["site_id"][0], **cells}])

@@ -8,17 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import (
-    HOUR,
-    MINUTE,
-    QUARTER_HOUR,
-    WEEK,
-    elapsed_whole,
-    floor_to,
-    round_to_even,
-    shift,
-    step_number,
-)
+from millrace.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed_whole, floor_to, round_to_even, shift
+from millrace.functions.columns import let_sql
 from millrace.functions.numbers import is_present_sql
 from millrace.functions.stamps import marked_as_utc, stamp_sql, with_stamp
 from millrace.operators.joins import Facts
@@ -37,9 +28,6 @@ FLOW_CLOCKS = {name: layout.TIME_COLUMN_OF[name] for name in layout.FLOW_COLUMNS
 _STATION_CHANNELS = layout.station_channels(*layout.STATIONS)
 _GROUP_WIDTH = 16
 
-# Local stamps with seconds, outside the hour that March may skip. No two of them name the same instant.
-_PLAIN_STAMPS = r"^(?:\d{4}-(?!03-..T02)\d\d-\d\dT\d\d:\d\d:\d\d,)*+\z"
-
 
 def with_run_start(observations: DataFrame) -> DataFrame:
     """Add ``run_at``, the start of the row's run; null if ``collected_at`` is invalid."""
@@ -88,29 +76,10 @@ def all_readings(observations: DataFrame) -> list[DataFrame]:
     return _readings_of_groups(observations, groups)
 
 
-def channel_weeks(observations: DataFrame) -> DataFrame:
-    """:func:`all_readings` as one row per site, channel and ``week``, with arrays of times and readings."""
-
-    def pack(readings: DataFrame) -> DataFrame:
-        channels = readings.columns[2:]
-        arrays = ", ".join(f"'{name}', rows.{name}" for name in channels)
-        return (
-            readings.groupBy(step_number("measured_at", WEEK).alias("week"), "site_id")
-            .agg(F.expr(f"collect_list(struct(measured_at, {', '.join(channels)})) AS rows"))
-            .selectExpr("site_id", "week", "rows.measured_at AS times", f"map({arrays}) AS arrays")
-            .selectExpr("site_id", "week", "times", "explode_outer(arrays) AS (channel, readings)")
-        )
-
-    return union_all(*map(pack, all_readings(observations)))
-
-
-def channel_series(weeks: DataFrame) -> DataFrame:
-    """Unroll :func:`channel_weeks` into site_id, channel, measured_at and reading."""
-    return (
-        weeks.selectExpr("site_id", "channel", "times", "posexplode_outer(readings) AS (pos, reading)")
-        .where("reading IS NOT NULL")
-        .selectExpr("site_id", "channel", "times[pos] AS measured_at", "reading")
-    )
+def channel_series(observations: DataFrame) -> DataFrame:
+    """:func:`all_readings` in long form: site_id, channel, measured_at and reading."""
+    long = (wide.unpivot(["site_id", "measured_at"], None, "channel", "reading") for wide in all_readings(observations))
+    return union_all(*long).where("reading IS NOT NULL").select("site_id", "channel", "measured_at", "reading")
 
 
 def flows_by_gauge(wide: DataFrame) -> DataFrame:
@@ -127,25 +96,7 @@ def with_slots(observations: DataFrame) -> DataFrame:
     Runs slip, and a failing source repeats an old stamp, so the majority is a better guide than the
     start of the run. That is only the ``basis`` for rows without any valid stamp.
     """
-    stamps = (
-        observations.withColumn("stamps", F.expr(f"sort_array(array({', '.join(layout.TIME_COLUMNS)}), false)"))
-        .withColumn("stamp_count", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in layout.TIME_COLUMNS)))
-        .withColumn("middle", F.expr("stamps[shiftright(stamp_count, 1)]"))
-        .withColumn("copies", F.expr("size(stamps) - size(array_remove(stamps, middle))"))
-    )
-    # Usually one text fills more than half of the cells, the middle one among them, and only that is parsed.
-    clear = f"""middle_at IS NOT NULL AND 2 * copies > stamp_count
-                AND (copies = stamp_count OR array_join(array_distinct(stamps), ',') || ',' RLIKE r'{_PLAIN_STAMPS}')"""
-    tallies = f"""transform(array_compact(array_distinct(stamps)), text -> named_struct(
-                    'instant', {stamp_sql("text")}, 'n', size(stamps) - size(array_remove(stamps, text))))"""
-    full_count = f"""transform(array({tallies}), tallies -> array_min(transform(
-        filter(tallies, tally -> tally.instant IS NOT NULL),
-        tally -> named_struct(
-          'against', aggregate(tallies, 0, (n, other) -> n - if(other.instant = tally.instant, other.n, 0)),
-          'instant', tally.instant))))[0]"""
-    winner = F.expr(f"if({clear}, named_struct('against', -copies, 'instant', middle_at), {full_count})")
-    voted = with_stamp(stamps, "middle", "middle_at").withColumn("winner", winner)
-    voted = voted.drop("stamps", "stamp_count", "middle", "copies", "middle_at")
+    voted = _with_winning_stamp(observations)
     voted = with_stamp(voted, "if(winner IS NULL, collected_at, NULL)", "slot", utc=True)
     return voted.withColumns(
         {
@@ -175,10 +126,8 @@ def channel_summary(observations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cells"), F.expr(f"map({counts}) AS counts"))
         .selectExpr("site_id", "cells", "explode_outer(counts) AS (channel, present_cells)")
     )
-    long = (wide.unpivot(["site_id", "measured_at"], None, "channel", "reading") for wide in all_readings(observations))
     series = (
-        union_all(*long)
-        .where("reading IS NOT NULL")
+        channel_series(observations)
         .groupBy("site_id", "channel")
         .agg(
             F.count("*").alias("readings"),
@@ -262,6 +211,39 @@ def reservoir_fill(observations: DataFrame) -> DataFrame:
     )
 
 
+def _with_winning_stamp(observations: DataFrame) -> DataFrame:
+    """Add the ``winner``: a row's most frequent ``instant``, and its count of votes negated as ``against``.
+
+    Usually one text fills more than half of the time cells, and then only that is parsed. The shortcut
+    needs texts that differ to be different instants: all of them plain local times with seconds, and
+    the winner not at an hour to which a skipped one could lead.
+    """
+
+    def each(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(name) for name in layout.TIME_COLUMNS)
+
+    plain = f"""greatest({each("octet_length({})")}) = 19 AND octet_length(concat_ws('', {each("{}")})) = 19 * stamps
+                AND NOT contains(concat_ws('', {each("{}")}), ' ')
+                AND NOT (substr(middle, 6, 2) = '03' AND substr(middle, 12, 5) BETWEEN '02' AND '03:00')"""
+    shortlisted = (
+        observations.withColumn("stamps", F.expr(each("int({} IS NOT NULL)", " + ")))
+        .withColumn("middle", F.expr(f"sort_array(array({each('{}')}), false)[shiftright(stamps, 1)]"))
+        .transform(with_stamp, "middle", "middle_at")
+        .withColumn("copies", F.expr(f"explode(array(if({plain}, {each('int({} <=> middle)', ' + ')}, 0)))"))
+    )
+    tallies = f"""transform(array_compact(array_distinct(texts)), text -> named_struct(
+                    'instant', {stamp_sql("text")}, 'n', size(texts) - size(array_remove(texts, text))))"""
+    full_count = """array_min(transform(
+        filter(tallies, tally -> tally.instant IS NOT NULL),
+        tally -> named_struct(
+          'against', aggregate(tallies, 0, (n, other) -> n - if(other.instant = tally.instant, other.n, 0)),
+          'instant', tally.instant)))"""
+    winner = f"""if(middle_at IS NOT NULL AND 2 * copies > stamps,
+                    named_struct('against', -copies, 'instant', middle_at),
+                    {let_sql("texts", f"array({each('{}')})", let_sql("tallies", tallies, full_count))})"""
+    return shortlisted.withColumn("winner", F.expr(winner)).drop("stamps", "middle", "middle_at", "copies")
+
+
 def _readings_of_groups(observations: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
     stored = set(observations.columns)
     groups = [present for group in groups if (present := [name for name in group if name in stored])]

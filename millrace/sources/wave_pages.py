@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_values
-from millrace.functions.columns import ColumnOrName, evaluated_once
+from millrace.functions.columns import evaluated_once
+from millrace.functions.json_values import parse_json
 from millrace.functions.stamps import chart_times, with_local_time
 from millrace.operators.joins import spread
 
@@ -18,15 +18,15 @@ SERIES_NAMES = {"height": "Swell", "temperature": "Temperatur"}
 _ARRAY = r"\s*(\[[^\n]*?\]),"
 
 
-def chart_labels(html: ColumnOrName) -> Column:
+def chart_labels(html: str) -> Column:
     """The chart's time labels; null if they are absent or not valid JSON."""
-    return json_values.texts(json_values.parse_json(F.regexp_extract(html, f"labels:{_ARRAY}", 1)))
+    return parse_json(f'regexp_extract({html}, r"labels:{_ARRAY}")', "array<string>")
 
 
-def chart_values(html: ColumnOrName, metric: str) -> Column:
+def chart_values(html: str, metric: str) -> Column:
     """A metric's values in the chart; null if they are absent or not valid JSON."""
     pattern = rf"label:\s*'{SERIES_NAMES[metric]}[^']*',\s*data:{_ARRAY}"
-    return json_values.numbers(json_values.parse_json(F.regexp_extract(html, pattern, 1)))
+    return parse_json(f'regexp_extract({html}, r"{pattern}")', "array<double>")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

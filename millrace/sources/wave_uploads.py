@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_values
 from millrace.functions.clock import MINUTE, round_to
 from millrace.functions.columns import evaluated_once
+from millrace.functions.json_values import parse_json, parse_leading_json
 from millrace.functions.markup import element_pattern
 from millrace.functions.stamps import chart_times, with_local_time, with_stamp
 from millrace.operators.joins import spread
@@ -19,6 +19,15 @@ HEIGHT_MEMBER = "percent"
 
 UPLOAD_COLUMNS = ("upload_id", "site_id", "uploaded_at", "file_name")
 
+# A chart's points have the local time that was shown, those of the other formats have a stamp.
+_CHART_POINTS_SQL = """if(size(shown) = size(heights), filter(
+    transform(shown, (time, pos) -> struct(pos AS pos, string(NULL) AS stamp, time AS shown, heights[pos] AS reading)),
+    point -> point.shown IS NOT NULL AND point.reading IS NOT NULL), NULL)"""
+_ENTRY_POINTS_SQL = f"""filter(
+    transform(entries, (entry, pos) -> struct(
+      pos AS pos, entry.time AS stamp, timestamp(NULL) AS shown, entry.{HEIGHT_MEMBER} AS reading)),
+    point -> point.reading IS NOT NULL)"""
+
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload with its ``file_format`` and its ``points``, or the ``reason`` for having none.
@@ -26,7 +35,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     The format is told from the content, trying in this order: a bare ``json`` array, the array in the
     data ``script`` element, a report page's ``chart``, and an array ``embedded`` in other text.
     """
-    bare = F.regexp_extract("content", r"(?sU)^\s*+(\[.*)", 1)
+    bare = F.regexp_extract("content", r"(?sU)^\s*+(?=\[)(.*\S)", 1)
     script = element_pattern("script", rf"""\sid\s*=\s*(?:"{DATA_SCRIPT_ID}"|'{DATA_SCRIPT_ID}')""")
     script_arrays = F.transform(
         F.regexp_extract_all("content", F.lit(script), 0),
@@ -39,24 +48,25 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         chart_values("content", "height").alias("heights"),
     )
     clues = spread(uploads).select(*UPLOAD_COLUMNS, "content", F.inline(F.array(found)))
-    clues = clues.withColumn("shown", chart_times("labels", "uploaded_at")).withColumn("chart", evaluated_once(_chart_points()))
-
     file_format = F.expr(
         """CASE WHEN bare <> '' THEN 'json'
                 WHEN script IS NOT NULL THEN 'script'
                 WHEN size(chart) > 0 THEN 'chart'
                 WHEN opening > 0 THEN 'embedded' END"""
     )
-    array = (
-        F.when(F.col("file_format") == "json", json_values.parse_json(F.regexp_replace("bare", r"(?U)\]\s++\z", "]")))
-        .when(F.col("file_format") == "script", json_values.parse_json("script"))
-        .when(F.col("file_format") == "embedded", json_values.parse_leading_json(F.substr("content", "opening")))
+    schema = f"array<struct<time: string, {HEIGHT_MEMBER}: double>>"
+    entries = (
+        F.when(F.col("file_format") == "json", parse_json("bare", schema))
+        .when(F.col("file_format") == "script", parse_json("script", schema))
+        .when(F.col("file_format") == "embedded", parse_leading_json("substr(content, opening)", schema))
     )
     read = (
-        clues.withColumn("opening", _embedded_opening())
+        clues.withColumn("shown", chart_times("labels", "uploaded_at"))
+        .withColumn("chart", evaluated_once(F.expr(_CHART_POINTS_SQL)))
+        .withColumn("opening", _embedded_opening())
         .withColumn("file_format", file_format)
-        .withColumn("entries", evaluated_once(json_values.items(array)))
-        .withColumn("points", evaluated_once(F.coalesce(_entry_points(), F.expr("if(file_format = 'chart', chart, NULL)"))))
+        .withColumn("entries", entries)
+        .withColumn("points", evaluated_once(F.expr(f"if(file_format = 'chart', chart, {_ENTRY_POINTS_SQL})")))
     )
     return read.selectExpr(
         *UPLOAD_COLUMNS,
@@ -95,25 +105,3 @@ def _embedded_opening() -> Column:
     marker = f'"{HEIGHT_MEMBER}"'
     head = F.substring_index("content", marker, 1)
     return F.when(F.col("content").contains(marker), F.length(F.regexp_extract(head, r"(?s)^.*\[", 0)))
-
-
-def _chart_points() -> Column:
-    """A chart's points have the local time ``shown``, where those of the other formats have a ``stamp``."""
-    return F.expr(
-        """if(size(shown) = size(heights), filter(
-             transform(shown, (time, pos) -> named_struct(
-               'pos', pos, 'stamp', string(NULL), 'shown', time, 'reading', heights[pos])),
-             point -> point.shown IS NOT NULL AND point.reading IS NOT NULL), NULL)"""
-    )
-
-
-def _entry_points() -> Column:
-    def read(entry: Column, pos: Column) -> Column:
-        return F.struct(
-            pos.alias("pos"),
-            F.try_variant_get(entry, "$.time", "string").alias("stamp"),
-            F.lit(None).cast("timestamp").alias("shown"),
-            json_values.number(json_values.member(entry, f"$.{HEIGHT_MEMBER}")).alias("reading"),
-        )
-
-    return F.filter(F.transform("entries", read), lambda point: point["reading"].isNotNull())

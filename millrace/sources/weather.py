@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_values
-from millrace.functions.columns import evaluated_once
+from millrace.functions.json_values import parse_json
 from millrace.layout import SOIL_LAYERS
 from millrace.operators.joins import spread
 
@@ -18,18 +17,18 @@ VARIABLES = ("precipitation", "precipitation_sum", "temperature_2m", *SOIL_VARIA
 RESPONSE_COLUMNS = ("response_id", "site_id", "run_at", "kind")
 
 
-def locations(responses: DataFrame) -> DataFrame:
-    """One row per distinct response and ``point``, with the JSON of its ``location``.
+def locations(responses: DataFrame, schema: str) -> DataFrame:
+    """One row per distinct response and ``point``, with its ``location`` read by a struct ``schema``.
 
     Locations carry no names; they pair with the requested points by position, ``point_no``. Pairs
     whose name is null or came before are skipped.
     """
-    distinct = spread(responses.dropDuplicates(["response_id"]))
-    parsed = distinct.select(*RESPONSE_COLUMNS, "points", evaluated_once(json_values.parse_json("body")).alias("json"))
-    listed = F.coalesce(json_values.items("json"), F.array("json"))
+    listed = F.when(F.col("body").rlike(r"^\s*+\["), parse_json("body", f"array<{schema}>"))
+    found = listed.otherwise(F.array(parse_json("body", schema)))
     return (
-        parsed.select(*RESPONSE_COLUMNS, "points", F.posexplode(listed).alias("point_no", "location"))
-        .withColumn("point", F.get("points", "point_no"))
+        spread(responses.dropDuplicates(["response_id"]))
+        .select(*RESPONSE_COLUMNS, "points", F.posexplode(found).alias("point_no", "location"))
+        .selectExpr(*RESPONSE_COLUMNS, "points", "get(points, point_no) AS point", "point_no", "location")
         .where("array_position(points, point) = point_no + 1")
         .drop("points")
     )
@@ -40,19 +39,20 @@ def variable_arrays(responses: DataFrame, variables: Sequence[str] = VARIABLES)
 
     Locations without any time have no rows. The two arrays may differ in length.
     """
-    block = F.try_variant_get("location", F.expr("if(kind = 'daily', '$.daily', '$.hourly')"), "variant")
-    blocks = locations(responses.where("kind <> 'current'")).withColumn("block", block)
-    timed = blocks.withColumn("times", evaluated_once(json_values.texts(json_values.member("block", "$.time"))))
-    named = timed.where("size(times) > 0").withColumn("variable", F.explode(F.lit(list(variables))))
-    values = F.try_variant_get("block", F.concat(F.lit("$."), "variable"), "variant")
-    return named.select(
-        *RESPONSE_COLUMNS,
-        "point",
-        "point_no",
-        "variable",
-        "times",
-        evaluated_once(json_values.numbers(values)).alias("readings"),
-    ).where("readings IS NOT NULL")
+    block = f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in variables)}>"
+    arrays = ", ".join(f"'{name}', block.{name}" for name in variables)
+    return (
+        locations(responses.where("kind <> 'current'"), f"struct<hourly: {block}, daily: {block}>")
+        .withColumn("block", F.expr("if(kind = 'daily', location.daily, location.hourly)"))
+        .selectExpr(
+            *RESPONSE_COLUMNS,
+            "point",
+            "point_no",
+            "block.time AS times",
+            f"stack({len(variables)}, {arrays}) AS (variable, readings)",
+        )
+        .where("size(times) > 0 AND readings IS NOT NULL")
+    )
 
 
 def long_series(arrays: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def fruitless_responses(responses: DataFrame, arrays: DataFrame) -> DataFrame:
         .dropDuplicates(["response_id"])
         .join(arrays.select("response_id").distinct(), "response_id", "left_anti")
     )
-    reason = F.expr(
-        """CASE WHEN body IS NULL THEN 'request_failed'
-                WHEN json IS NULL THEN 'invalid_json'
-                WHEN try_variant_get(json, '$.error', 'boolean') THEN 'service_error'
-                ELSE 'no_series' END"""
+    reason = (
+        F.when(F.isnull("body"), "request_failed")
+        .when(parse_json("body", "string").isNull(), "invalid_json")
+        .when(parse_json("body", "struct<error: boolean>")["error"], "service_error")
+        .otherwise("no_series")
     )
-    return fruitless.withColumn("json", json_values.parse_json("body")).withColumn("reason", reason).drop("json")
+    return fruitless.withColumn("reason", reason)

@@ -40,6 +40,11 @@ def write_csv(folder, name, text, modified=None):
     return str(folder)
 
 
+def imported(spark, folder):
+    loads.import_csv_files(spark, f"{folder}/csv", f"{folder}/tables")
+    return f"{folder}/tables"
+
+
 def test_the_layout_is_that_of_the_stored_observations(spark, sample_folder):
     assert Tables(spark, sample_folder).stored_columns("observations") == ["obs_id", "site_id", *layout.COLUMNS]
     assert (len(layout.CHANNELS), len(layout.TIME_COLUMNS)) == (62, 22)
@@ -173,13 +178,13 @@ def test_upload_formats_are_told_from_the_content(spark, tmp_path):
 
 
 def test_files_of_older_versions_are_widened_and_foreign_headers_refused(spark, tmp_path):
-    files, header = tmp_path / "files", ",".join(layout.COLUMNS[:4])
+    files, header = tmp_path / "csv/observations", ",".join(layout.COLUMNS[:4])
     write_csv(files, "old.csv", f'\ufeff{header}\r\n#run,1.5,"a, 2 \r\n\r\nshort,junk\r\nlong,1,2,3,4\r\n')
     write_csv(files, "now.csv", ",".join(layout.COLUMNS) + "\n" + ",".join(["7"] * len(layout.COLUMNS)))
     write_csv(files, "swapped.csv", "collected_at,gauge6_q_time,gauge6_q_m3s\nx,y,1\n")
     write_csv(files, "cut.csv", "collected_at,gauge6_q\nx,1\n")
     write_csv(files, "empty.csv", "\n")
-    outcome = loads.migrate_observation_files(spark, "unused", f"{tmp_path}/out", files=str(files))
+    outcome = loads.migrate_observation_files(spark, imported(spark, tmp_path), f"{tmp_path}/out")
 
     assert outcome.rows.columns == ["file_id", "line_no", "site_id", *layout.COLUMNS]
     assert rows_of(outcome.rows, *layout.COLUMNS[:4], "groundwater_depth_m", "line_no") == [
@@ -197,6 +202,14 @@ def test_files_of_older_versions_are_widened_and_foreign_headers_refused(spark,
     ]
 
 
+def test_imported_collector_files_feed_the_queries_in_time_order(spark, tmp_path):
+    header = ",".join(layout.COLUMNS[:3])
+    write_csv(tmp_path / "csv/observations", "a.csv", f"{header}\n2024-01-05T09:20Z,2,{STAMP}\n,7,\n")
+    write_csv(tmp_path / "csv/observations", "b.csv", f"{header}\n2024-01-05T09:05Z,1,{STAMP}\n")
+    latest = collector.latest_readings(spark, imported(spark, tmp_path))
+    assert rows_of(latest, "channel", "obs_id", "reading", "age_minutes") == [("gauge6_q_m3s", 3, 2.0, 20)]
+
+
 def test_migration_equals_reading_each_file_line_by_line(spark, sample_folder):
     def cell(name, text):
         if name not in layout.CHANNELS:
@@ -247,20 +260,24 @@ def test_canal_exports_of_both_layouts_load_and_corrections_last(spark, tmp_path
 def test_the_event_log_is_loaded_from_its_file_and_left_alone(spark, tmp_path):
     note = "heavy rain, " * 5000
     text = f'time,event,note\n2024-01-05,drain_start, by hand\n{STAMP}+01:00,seen,"{note}"\nyesterday,x\n'
-    logs = write_csv(tmp_path / "logs", "events.csv", text)
-    loads.load_event_log(spark, "unused", f"{tmp_path}/out", logs=logs)
+    write_csv(tmp_path / "csv/events", "log.csv", text)
+    loads.load_event_log(spark, imported(spark, tmp_path), f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/event_log"), "event_at", "whole_day", "event", "note") == [
         (utc("2024-01-04T23:00"), True, "drain_start", "by hand"),
         (utc("2024-01-05T09:00"), False, "seen", note.strip()),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/log_lines"), "line_text") == [("yesterday,x",)]
-    assert (tmp_path / "logs/site_id=1/events.csv").read_text() == text
+    assert (tmp_path / "csv/events/site_id=1/log.csv").read_text() == text
 
 
 def test_two_column_files_are_normalised_with_the_first_line_winning(spark, tmp_path):
-    files = write_csv(tmp_path / "files", "heights.csv", f"time,cm\n{STAMP}.5+01:00,29.3\n{STAMP},29.9\n{STAMP},\nx,1\n")
-    points = sensor.normalize_series(spark, "unused", f"{tmp_path}/out", files=files).rows
-    assert rows_of(points, "metric", "time_key", "reading", "line_count") == [("height", f"{STAMP}+01:00", 29.3, 2)]
+    write_csv(tmp_path / "csv/heights", "all.csv", f"time,cm\n{STAMP}.5+01:00,29.3\n{STAMP},29.9\n{STAMP},\nx,1\n")
+    write_csv(tmp_path / "csv/temperatures", "all.csv", f"time,temp_c\n{STAMP},8.5\n")
+    points = sensor.normalize_series(spark, imported(spark, tmp_path), f"{tmp_path}/out").rows
+    assert rows_of(points, "metric", "time_key", "reading", "line_count") == [
+        ("height", f"{STAMP}+01:00", 29.3, 2),
+        ("temperature", f"{STAMP}+01:00", 8.5, 1),
+    ]
     rejects = spark.read.parquet(f"{tmp_path}/out/quarantine/wave_readings")
     assert rows_of(rejects, "reason", "time_text") == [("bad_reading", STAMP), ("bad_time", "x")]
 
