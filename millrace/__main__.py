@@ -14,7 +14,7 @@ from millrace.jobs import analysis, backfill, charts, cycle, loads, sensor
 from millrace.jobs.outcome import Outcome
 from millrace.queries import landed
 from millrace.queries.catalog import named_queries
-from millrace.session import build_session
+from millrace.session import build_session, fit_shuffles
 from millrace.sinks.publish import publish_table
 from millrace.streaming.landings import ArchiveFill, PageReadings, SourceHealth
 from millrace.streaming.river import FloodAlerts, FloodChains, NearForecast
@@ -45,7 +45,7 @@ def run_query(spark: SparkSession, name: str, source: str, output: str | None =
 
 
 def run_stream(
-    spark: SparkSession, name: str, source: str, output: str, every: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession, name: str, source: str, output: str, every: int = 0, files_per_batch: int | None = None
 ) -> Outcome:
     """Run a stream until it has caught up, or for good at an interval of seconds."""
     stream = STREAMS[name](spark, source, output)
@@ -120,7 +120,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and print the first rows of its reports, or else of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, rows_shown = options.pop("job"), options.pop("master"), options.pop("show")
-    outcome = job(spark or build_session(master), **options)
+    spark = spark or build_session(master)
+    fit_shuffles(spark, options["source"])
+    outcome = job(spark, **options)
     reports: dict[str, Callable[[], DataFrame]] = dict(outcome.reports) or {"result": lambda: outcome.rows}
     for name, report in reports.items() if rows_shown else ():
         print(name)

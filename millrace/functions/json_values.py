@@ -35,8 +35,8 @@ def parse_leading_json(text: str, schema: str) -> Column:
 
 def _conform(variant: str, kind: DataType, depth: int = 0) -> str:
     if isinstance(kind, ArrayType):
-        item = f"item{depth}"
-        return f"transform(try_cast({variant} AS array<variant>), {item} -> {_conform(item, kind.elementType, depth + 1)})"
+        item = _conform(f"item{depth}", kind.elementType, depth + 1)
+        return f"transform(try_cast({variant} AS array<variant>), item{depth} -> {item})"
     if isinstance(kind, StructType):
         members = ((field.name, f"try_variant_get({variant}, '$.{field.name}')", field.dataType) for field in kind)
         fields = ", ".join(f"'{name}', {_conform(member, wanted, depth)}" for name, member, wanted in members)

@@ -34,6 +34,10 @@ class Location:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The number of bytes stored here."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names of this folder's entries."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]

@@ -1,8 +1,9 @@
 """Putting irregular readings on a regular grid of quarter-hours.
 
 The grid is held as *strips*: one row per series and chunk of time, with an array entry for each slot
-from the slot number ``start`` on, and NaN for a gap. Spark brings each chunk the readings it needs;
-interpolation, which Spark has no function for, is then a few array operations per strip.
+from the slot number ``start`` on, and NaN for a gap. The entries ``own_first`` to ``own_last`` lie in
+the chunk, the others in its margins. Spark brings each chunk the readings it needs; interpolation,
+which Spark has no function for, is then a few array operations per strip.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, floor_to, micros, shift, step_number
+from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, micros, shift, step_number
 from millrace.operators.chunks import NO_MARGIN, overlapping_chunks
 from millrace.session import materialize
 
@@ -27,9 +28,6 @@ GRID_CHUNK = 4 * WEEK
 _SLOT = micros(QUARTER_HOUR)
 _HOUR = micros(HOUR)
 
-# The instant of the index ``at`` in a strip.
-SLOT_SQL = f"timestamp_micros((start + at) * {_SLOT})"
-
 
 @dataclass(frozen=True)
 class FillRule:
@@ -64,37 +62,36 @@ def regrid(
 ) -> DataFrame:
     """Interpolate the numbered ``columns``, each with at most one value per key and instant, into strips.
 
-    Returns the keys, ``chunk``, the column's number as ``series``, ``start``, the arrays ``values`` and
-    ``measured``, and the ``derived`` ones. A series covers the full hours that enclose its readings, and
-    each strip reaches ``before`` and ``after`` its chunk. A slot without a reading is filled linearly in
-    time towards the next reading, however far off, or stays level if there is none.
+    Returns the keys, ``chunk``, the column's number as ``series``, the strip's extent, the arrays
+    ``values`` and ``measured``, and the ``derived`` ones.
+
+    A series covers the full hours that enclose its readings, and each strip reaches ``before`` and
+    ``after`` its chunk. A slot without a reading is filled linearly in time towards the next reading,
+    however far off, or stays level if there is none.
     """
-    names = list(columns.values())
-    readings = materialize(readings.select(*keys, time, *names))
-    on_grid = F.col(time) == floor_to(time, QUARTER_HOUR)
-    # Between two slots only the outermost readings matter, so a chunk has at most three per slot and column.
-    off_grid = _outermost(readings.where(~on_grid), keys, time, step_number(time, QUARTER_HOUR))
-    thinned = readings.where(on_grid).unionByName(off_grid)
+    readings = materialize(readings.select(*keys, time, *columns.values()))
     reach = before + max(fill.slots * QUARTER_HOUR, HOUR)
-    nearby = overlapping_chunks(thinned, time, before=reach, after=after, chunk=chunk)
+    nearby = overlapping_chunks(_thinned(readings, keys, time), time, before=reach, after=after, chunk=chunk)
 
     arrays = "values array<double>, measured array<boolean>" + (f", {derived.schema}" if derived else "")
-    strip = StructType.fromDDL(f"chunk bigint, series int, start bigint, {arrays}")
+    strip = StructType.fromDDL(f"chunk bigint, series int, start bigint, own_first int, own_last int, {arrays}")
     schema = StructType([*(readings.schema[key] for key in keys), *strip])
     arrow_schema = to_arrow_schema(schema)
-    own, lead_in, lead_out = (span // QUARTER_HOUR for span in (chunk, before, after))
+    length, lead_in, lead_out = (span // QUARTER_HOUR for span in (chunk, before, after))
 
     def lay_out(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(time)
-        all_times, first_own = rows[time].to_numpy(), key[-1].as_py() * own
+        all_times, chunk_no = rows[time].to_numpy(), key[-1].as_py()
         strips = []
         for series, name in columns.items():
             numbers = rows[name].to_numpy()
             times, numbers = all_times[~np.isnan(numbers)], numbers[~np.isnan(numbers)]
-            slots = _enclosing_slots(times, first_own - lead_in, first_own + own + lead_out)
-            if slots.size and slots[0] < first_own + own and slots[-1] >= first_own:
+            slots = _enclosing_slots(times, chunk_no * length - lead_in, (chunk_no + 1) * length + lead_out)
+            own = np.flatnonzero(slots // length == chunk_no)
+            if own.size:
                 values, measured = _interpolate(times, numbers, slots, fill)
-                strips.append((*key, series, slots[0], values, measured, *(derived.compute(values) if derived else ())))
+                more = derived.compute(values) if derived else ()
+                strips.append((*key, series, slots[0], own[0], own[-1], values, measured, *more))
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, strip)) for strip in strips], arrow_schema)
 
     return (
@@ -105,56 +102,59 @@ def regrid(
     )
 
 
-def unroll(strips: DataFrame, chunk: timedelta = GRID_CHUNK, beyond: timedelta = NO_MARGIN) -> DataFrame:
-    """One row per slot of a strip's own chunk, and so far ``beyond`` it, with its index ``at`` in the arrays."""
-    first, stop = _own_range(chunk, beyond)
-    return strips.withColumn("at", F.expr(f"explode(sequence({first}, {stop} - 1))"))
-
+def unroll(strips: DataFrame) -> DataFrame:
+    """One row per slot of a strip's own chunk, with its index ``at`` in the arrays."""
+    return strips.withColumn("at", F.expr("explode(sequence(own_first, own_last))"))
 
-def own_part_sql(array: str, chunk: timedelta = GRID_CHUNK) -> str:
-    """One of a strip's arrays without the margins."""
-    first, stop = _own_range(chunk, NO_MARGIN)
-    return f"slice({array}, {first} + 1, {stop} - {first})"
 
+def slot_sql(index: str = "at") -> str:
+    """The instant of an index into a strip."""
+    return f"timestamp_micros((start + {index}) * {_SLOT})"
 
-def _own_range(chunk: timedelta, beyond: timedelta) -> tuple[str, str]:
-    own = chunk // QUARTER_HOUR
-    stop = f"int(least((chunk + 1) * {own} + {beyond // QUARTER_HOUR} - start, size(values)))"
-    return f"int(greatest(chunk * {own} - start, 0))", stop
 
-
-def _outermost(readings: DataFrame, keys: Sequence[str], time: str, period: Column) -> DataFrame:
-    """Each column's first and last reading in every period, as one row for each."""
-    names = readings.columns[len(keys) + 1 :]
-    ends = ", ".join(
-        f"""named_struct('{time}', {end}(if({name} IS NULL, NULL, {time})), 'series', {number},
-                         'value', {end}_by({name}, if({name} IS NULL, NULL, {time})))"""
-        for number, name in enumerate(names)
-        for end in ("min", "max")
-    )
-    return (
-        readings.groupBy(*keys, period)
-        .agg(F.expr(f"array({ends}) AS ends"))
-        .selectExpr(*keys, "inline_outer(ends)")
-        .where("value IS NOT NULL")
-        .selectExpr(*keys, time, *(f"if(series = {number}, value, NULL) AS {name}" for number, name in enumerate(names)))
-    )
+def _thinned(readings: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Keep only the outermost readings between two slots, which bounds a chunk however dense its series is."""
+    on_grid = F.expr(f"unix_micros({time}) % {_SLOT} = 0")
+    between_slots = _outermost(readings.where(~on_grid), keys, time, step_number(time, QUARTER_HOUR))
+    return readings.where(on_grid).unionByName(_widen(between_slots, readings))
 
 
-def _across_pauses(readings: DataFrame, keys: Sequence[str], time: str, after: timedelta, chunk: timedelta) -> DataFrame:
+def _across_pauses(
+    readings: DataFrame, keys: Sequence[str], time: str, after: timedelta, chunk: timedelta
+) -> DataFrame:
     """Copy the two readings that enclose the end of a strip into every chunk between them.
 
     The window sees two rows per chunk of a series, however many readings that has.
     """
-    series = F.expr(f"array({', '.join(f'{name} IS NULL' for name in readings.columns[len(keys) + 1 :])})")
-    in_order = Window.partitionBy(*keys, series).orderBy(time)
+    in_order = Window.partitionBy(*keys, "series").orderBy(time)
     earliest, latest = (F.coalesce(look(time).over(in_order), time) for look in (F.lag, F.lead))
     reached = F.sequence(step_number(shift("earliest", -after), chunk), step_number("latest", chunk))
-    return (
+    copies = (
         _outermost(readings, keys, time, step_number(shift(time, -after), chunk))
         .withColumns({"earliest": earliest, "latest": latest})
-        .select(*readings.columns, F.explode(reached).alias("chunk"))
+        .withColumn("chunk", F.explode(reached))
+    )
+    return _widen(copies, readings, "chunk")
+
+
+def _outermost(readings: DataFrame, keys: Sequence[str], time: str, period: Column) -> DataFrame:
+    """The first and the last ``value`` in every period of each column, which ``series`` names."""
+    ends = (f"struct({end}({time}) AS {time}, {end}_by(value, {time}) AS value)" for end in ("min", "max"))
+    return (
+        readings.unpivot([*keys, time], None, "series", "value")
+        .where("value IS NOT NULL")
+        .groupBy(*keys, "series", period)
+        .agg(F.expr(f"array_distinct(array({', '.join(ends)})) AS ends"))
+        .selectExpr(*keys, "series", "inline_outer(ends)")
+    )
+
+
+def _widen(values: DataFrame, like: DataFrame, *extra: str) -> DataFrame:
+    """Put each ``value`` back into the column of its ``series``, leaving the others null."""
+    columns = (
+        name if name in values.columns else f"if(series = '{name}', value, NULL) AS {name}" for name in like.columns
     )
+    return values.selectExpr(*columns, *extra)
 
 
 def _enclosing_slots(times: np.ndarray, first: int, stop: int) -> np.ndarray:
@@ -164,7 +164,9 @@ def _enclosing_slots(times: np.ndarray, first: int, stop: int) -> np.ndarray:
     return np.arange(max(first, first_hour * _HOUR // _SLOT), min(stop, last_hour * _HOUR // _SLOT + 1))
 
 
-def _interpolate(times: np.ndarray, numbers: np.ndarray, slots: np.ndarray, fill: FillRule) -> tuple[np.ndarray, np.ndarray]:
+def _interpolate(
+    times: np.ndarray, numbers: np.ndarray, slots: np.ndarray, fill: FillRule
+) -> tuple[np.ndarray, np.ndarray]:
     instants = slots * _SLOT
     earlier = np.searchsorted(times, instants, side="right") - 1
     later = np.minimum(earlier + 1, len(times) - 1)

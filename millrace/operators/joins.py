@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import materialize
 
 BROADCAST_CELLS = 4_000_000
 SALTS = 64
+ROWS_PER_SALT = 20_000
 
 # Spark makes no split smaller than the first size. Documents compress fortyfold, so the second is
 # already worth a task.
@@ -31,15 +32,14 @@ class Facts:
         self._table = materialize(table)
         self._keys = list(keys)
         self._salts = salts
-        self._small = self._table.count() * len(table.columns) <= broadcast_cells
+        self.size = self._table.count()
+        self._small = self.size * len(table.columns) <= broadcast_cells
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to ``rows``; ``how`` is inner, left, left_semi or left_anti."""
         if self._small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._salts))
-        salted_facts = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        return join_series(salted_rows, salted_facts, [*self._keys, "salt"], how).drop("salt")
+        return _join_salted(rows, self._table, self._keys, how, F.lit(self._salts))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", **limits: int) -> DataFrame:
@@ -48,17 +48,42 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables that both grow with the data, on keys as fine as a site and a time.
+    """Join two tables that both grow with the data, and have only a few rows for any key.
 
     Spark sizes parsed documents by their compressed files and might broadcast millions of rows. A
-    sort-merge join is always safe, and adaptive execution splits a partition swollen by copies.
+    sort-merge join is always safe.
     """
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def join_lookups(
+    rows: DataFrame, lookups: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join a large table with one row per key to ``rows``, of which any number may share a key.
+
+    Only the hot keys are salted, each by as much as it needs. They are found in ``counts``, the keys
+    with their ``count`` of rows. Without that, ``rows`` is read twice.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    # Hashes stand in for the keys here, so that a key with a null in it can be hot too.
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    salts = F.max(F.ceil(F.col("count") / ROWS_PER_SALT)).cast("int").alias("salts")
+    hot = Facts(counts.where(F.col("count") > ROWS_PER_SALT).groupBy(key_hash).agg(salts), ["key_hash"])
+    if not hot.size:
+        return join_series(rows, lookups, keys, how)
+    left, right = (hot.attach_to(side.select("*", key_hash), "left").drop("key_hash") for side in (rows, lookups))
+    return _join_salted(left, right, keys, how, F.coalesce("salts", F.lit(1)))
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly parsing; a large one isn't moved."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     splits, worthwhile = size // SMALLEST_SPLIT_BYTES + 1, min(cores, size // DOCUMENT_TASK_BYTES)
     return documents.repartition(worthwhile) if worthwhile >= 2 * splits else documents
+
+
+def _join_salted(rows: DataFrame, lookups: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
+    spread_rows = rows.withColumn("salt", F.pmod(F.expr("hash(*)"), salts)).drop("salts")
+    copies = lookups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    return join_series(spread_rows, copies, [*keys, "salt"], how).drop("salt")

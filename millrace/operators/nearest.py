@@ -46,7 +46,7 @@ def nearest_at(
 ) -> DataFrame:
     """The nearest value of every other column of ``readings``, at each instant found in either table.
 
-    ``is_target`` tells whether ``targets`` has the instant. Copies collapse before the shuffle, and
+    ``count`` is the number of ``targets`` at the instant. Copies collapse before the shuffle, and
     a reading is only offered to the distinct instants within the tolerance: at most 17 if they are
     whole minutes.
     """
@@ -55,7 +55,7 @@ def nearest_at(
         union_all(targets.selectExpr(*keys, time, "true AS is_target"), readings)
         .where(f"{time} IS NOT NULL")
         .groupBy(*keys, time)
-        .agg(F.expr("count(is_target) > 0 AS is_target"), *(F.expr(f"max({name}) AS {name}") for name in columns))
+        .agg(F.count("is_target").alias("count"), *(F.expr(f"max({name}) AS {name}") for name in columns))
     )
     nearby = Window.partitionBy("chunk", *keys).orderBy(F.unix_micros(time))
     instants = F.collect_list(time).over(nearby.rangeBetween(-micros(tolerance), micros(tolerance)))
@@ -65,8 +65,8 @@ def nearest_at(
         .withColumn("instant", F.explode("instants"))
         .where(in_own_chunk("instant", chunk))
         .groupBy("chunk", *keys, "instant")
-        .agg(F.expr(f"bool_or(is_target AND {time} = instant) AS is_target"), *_nearest_values(columns, time, "instant"))
-        .selectExpr(*keys, f"instant AS {time}", "is_target", *columns)
+        .agg(F.expr(f"sum(if({time} = instant, count, 0)) AS count"), *_nearest_values(columns, time, "instant"))
+        .selectExpr(*keys, f"instant AS {time}", "count", *columns)
     )
 
 

@@ -27,7 +27,9 @@ def sliding_median(values: np.ndarray, slots: int, rank_error: float = 0.0) -> t
     counts = np.convolve(~np.isnan(values), np.ones(slots, dtype=np.int32))[: len(values)]
     slack, own = int(rank_error * slots), np.arange(len(values))
     nearby = np.minimum(own - own % (2 * slack + 1) + slack, own[-1])
-    to_sort, lender = np.unique(np.where((counts == slots) & (counts[nearby] == slots), nearby, own), return_inverse=True)
+    to_sort, lender = np.unique(
+        np.where((counts == slots) & (counts[nearby] == slots), nearby, own), return_inverse=True
+    )
     ranked, sizes, row = np.sort(windows[to_sort]), counts[to_sort], np.arange(len(to_sort))
     return (ranked[row, (sizes - 1) // 2] / 2 + ranked[row, sizes // 2] / 2)[lender], counts
 

@@ -116,7 +116,8 @@ def settle_blocks(
     chosen = """aggregate(
         spans,
         cast(array() AS array<struct<jump: bigint, back: bigint>>),
-        (kept, span) -> if(span.jump > coalesce(try_element_at(kept, -1).back, entry), array_append(kept, span), kept))"""
+        (kept, span) -> if(span.jump > coalesce(try_element_at(kept, -1).back, entry),
+                           array_append(kept, span), kept))"""
     return (
         join_series(chunks, entered, [*keys, "chunk"])
         .selectExpr(*keys, f"inline({chosen})")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import QUARTER_HOUR, at_local_hour, local_date, round_to
 from millrace.functions.stamps import stamp_form, with_stamp
 from millrace.layout import MAIN_FLOW
-from millrace.operators.joins import join_series
+from millrace.operators.joins import join_lookups
 from millrace.operators.merge import union_all
 from millrace.operators.nearest import nearest_per_slot
 from millrace.plans import canal, waves
@@ -59,7 +59,7 @@ def event_context(log_entries: DataFrame, aligned: DataFrame) -> DataFrame:
         )
     )
     entries = log_entries.where("status = 'ok'").withColumn("period", round_to("event_at", QUARTER_HOUR))
-    return join_series(entries, conditions, ["site_id", "whole_day", "period"], "left").selectExpr(
+    return join_lookups(entries, conditions, ["site_id", "whole_day", "period"], "left").selectExpr(
         "line_id",
         "site_id",
         "event_at",

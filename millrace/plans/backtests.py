@@ -2,80 +2,26 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import (
-    HOUR,
-    QUARTER_HOUR,
-    at_local_hour,
-    elapsed,
-    floor_to,
-    local_date,
-    shift,
-    step_number,
-    step_start,
-)
+from millrace.functions.clock import HOUR, elapsed, floor_to, shift
 from millrace.functions.numbers import TOLERANCE
-from millrace.operators.grid import GRID_CHUNK, unroll
-from millrace.operators.joins import attach, join_series
-from millrace.operators.quantiles import exact_quantiles, quantiles_of_tallies, tally
+from millrace.operators.joins import attach, join_lookups, join_series
 from millrace.plans.canal_forecast import RAIN_GAIN, recession, with_band
-from millrace.plans.floods import GAUGE, flow_strips
-from millrace.session import materialize
+from millrace.session import materialize, side_by_side
 
-RATIO_SHARES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-CLIMATOLOGY_HORIZONS_H = (24, 72)
 BACKTEST_HORIZONS_H = (6, 12, 24, 48, 72)
 
 # The hours after a rain forecast in which only the band, not the near forecast, speaks.
 GAIN_HORIZON_H = (7, 72)
 
-_SLOTS_PER_HOUR = HOUR // QUARTER_HOUR
 
-
-def ratio_climatology(readings: DataFrame, horizons_h: Sequence[int] = CLIMATOLOGY_HORIZONS_H) -> DataFrame:
-    """Per site, gauge and horizon: exact quantiles of the flow so many hours later over the flow now."""
-    ratios = (
-        unroll(flow_strips(readings, after=max(horizons_h) * HOUR))
-        .where("values[at] > 0")
-        .withColumn("horizon_h", F.explode(F.lit(list(horizons_h))))
-        .withColumn("ratio", F.expr(f"nanvl(get(values, at + horizon_h * {_SLOTS_PER_HOUR}) / values[at], NULL)"))
-    )
-    return exact_quantiles(ratios, [*GAUGE, "horizon_h"], "ratio", RATIO_SHARES).withColumnRenamed("n", "ratios")
-
-
-def seasonal_ratio_spread(readings: DataFrame, max_horizon_h: int = 72, rank_error: float = 0.005) -> DataFrame:
-    """The same ratios over all sites, per local month and every hour ahead, within ``rank_error``.
-
-    There are 72 ratios per slot, too many to become rows. Each batch of strips sorts its own and passes
-    on the middle one of every ``rank_error``-th part, weighted by the size of that part.
-    """
-    parts, reach = math.ceil(1 / rank_error), max_horizon_h * _SLOTS_PER_HOUR
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flows, own = batch["values"].flatten().to_numpy(), batch["own"].to_numpy()
-            slice_no = np.repeat(np.arange(len(own)), own)
-            starts, months = np.arange(len(slice_no)) + slice_no * reach, batch["month_no"].to_numpy()[slice_no]
-            for month in np.unique(months):
-                yield from _ratio_parts(month, flows, starts[(months == month) & (flows[starts] > 0)], max_horizon_h, parts)
-
-    slices = _monthly_slices(flow_strips(readings, after=max_horizon_h * HOUR), reach)
-    summaries = slices.hint("rebalance", "month_no").mapInArrow(
-        summarise, "month_no int, horizon_h int, ratio double, copies bigint"
-    )
-    keys = ["month_no", "horizon_h"]
-    tallies = tally(summaries, keys, "ratio", "copies")
-    return quantiles_of_tallies(tallies, keys, "ratio", RATIO_SHARES).withColumnRenamed("n", "ratios")
-
-
-def band_coverage(near: DataFrame, aligned_canal: DataFrame, horizons_h: Sequence[int] = BACKTEST_HORIZONS_H) -> DataFrame:
+def band_coverage(
+    near: DataFrame, aligned_canal: DataFrame, horizons_h: Sequence[int] = BACKTEST_HORIZONS_H
+) -> DataFrame:
     """Start a dry band from every full hour's forecast, and count how often the canal stayed inside it."""
     bands = with_band(
         _on_full_hours(near)
@@ -99,17 +45,22 @@ def band_coverage(near: DataFrame, aligned_canal: DataFrame, horizons_h: Sequenc
 
 def rain_gain(arrivals: DataFrame, aligned_canal: DataFrame) -> DataFrame:
     """Per site, the canal flow per index point that best explains what recession alone leaves over."""
-    hourly = materialize(_on_full_hours(aligned_canal))
-    forecasts = (
+    ahead = (
         arrivals.withColumn("issued_at", floor_to("run_at", HOUR))
         .withColumn("hours", elapsed("issued_at", "arrival_at"))
         .where(F.col("hours").between(*GAIN_HORIZON_H))
     )
+    forecasts, hourly = side_by_side(
+        arrivals.sparkSession, lambda: materialize(ahead), lambda: materialize(_on_full_hours(aligned_canal))
+    )
+    cases = forecasts
     for instant, flow in (("issued_at", "start_q"), ("arrival_at", "arrival_q")):
         measured = hourly.selectExpr("site_id", f"slot AS {instant}", f"canal_q AS {flow}")
-        forecasts = join_series(forecasts, measured, ["site_id", instant])
+        cases = join_lookups(
+            cases, measured, ["site_id", instant], counts=forecasts.groupBy("site_id", instant).count()
+        )
     surplus = F.col("arrival_q") - F.col("start_q") * recession("hours")
-    cases = materialize(forecasts.select("site_id", "rain_index", surplus.alias("surplus")))
+    cases = materialize(cases.select("site_id", "rain_index", surplus.alias("surplus")))
     gains = cases.groupBy("site_id").agg(
         F.expr("try_divide(sum(rain_index * surplus), sum(rain_index * rain_index)) AS gain")
     )
@@ -125,34 +76,5 @@ def rain_gain(arrivals: DataFrame, aligned_canal: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_slices(strips: DataFrame, reach: int) -> DataFrame:
-    """Cut strips at the local month's end. A slice's first ``own`` values are followed by ``reach`` more."""
-    own = GRID_CHUNK // QUARTER_HOUR
-    first_day = F.trunc(local_date(step_start("start", QUARTER_HOUR)), "month")
-    turn = step_number(at_local_hour(F.add_months(first_day, 1), 0), QUARTER_HOUR)
-    # A chunk is never longer than a month, so it has at most one turn.
-    return (
-        strips.withColumns({"month": F.month(first_day), "stop": F.expr(f"int(least((chunk + 1) * {own} - start, size(values)))")})
-        .withColumn("turn", F.least(turn - F.col("start"), F.col("stop")).cast("int"))
-        .selectExpr("values", "stack(2, month, 0, turn, month % 12 + 1, turn, stop - turn) AS (month_no, offset, own)")
-        .where("own > 0")
-        .selectExpr(
-            "month_no",
-            "own",
-            f"slice(concat(values, array_repeat(double('NaN'), {reach})), offset + 1, own + {reach}) AS values",
-        )
-    )
-
-
-def _ratio_parts(month: int, flows: np.ndarray, starts: np.ndarray, max_horizon_h: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for horizon in range(1, max_horizon_h + 1):
-        ratios = flows[starts + horizon * _SLOTS_PER_HOUR] / flows[starts]
-        ratios = np.sort(ratios[~np.isnan(ratios)])
-        edges = np.unique(np.arange(parts + 1) * len(ratios) // parts)
-        labels = (np.full(len(edges) - 1, label, dtype=np.int32) for label in (month, horizon))
-        columns = [*labels, ratios[(edges[:-1] + edges[1:]) // 2], np.diff(edges)]
-        yield pa.record_batch(columns, names=["month_no", "horizon_h", "ratio", "copies"])
-
-
 def _on_full_hours(slots: DataFrame) -> DataFrame:
     return slots.where(F.col("slot") == floor_to("slot", HOUR))

@@ -29,4 +29,6 @@ def mark_superseded(checked_lines: DataFrame) -> DataFrame:
     line = ["line_id", "site_id", "measured_at"]
     winners = series(checked_lines).selectExpr(*line, "true AS current")
     marked = join_series(checked_lines, winners, line, "left")
-    return marked.withColumn("status", F.expr("if(status = 'ok' AND current IS NULL, 'superseded', status)")).drop("current")
+    return marked.withColumn(
+        "status", F.expr("if(status = 'ok' AND current IS NULL, 'superseded', status)")
+    ).drop("current")

@@ -111,7 +111,9 @@ def outlook_inputs(
         now = materialize(site_now(observations))
         return now, materialize(current_near_forecast(observations, now, max(look_back, LOOK_BACK)))
 
-    (now, near), arrivals = side_by_side(observations.sparkSession, river, lambda: materialize(latest_arrivals(responses)))
+    (now, near), arrivals = side_by_side(
+        observations.sparkSession, river, lambda: materialize(latest_arrivals(responses))
+    )
     return now, near, arrivals
 
 
@@ -177,7 +179,9 @@ def chart_series(
     return layers.groupBy("site_id", "slot").agg(*values).where("on_axis").drop("on_axis")
 
 
-def headlines(observations: DataFrame, now: DataFrame, canal_flow: DataFrame, near: DataFrame, band: DataFrame) -> DataFrame:
+def headlines(
+    observations: DataFrame, now: DataFrame, canal_flow: DataFrame, near: DataFrame, band: DataFrame
+) -> DataFrame:
     """Per site: the last measured canal flow, the highest near forecast, the best hour and the river."""
     measured = canal_flow.groupBy("site_id").agg(
         F.max_by("canal_q", "measured_at").alias("canal_q"), F.max("measured_at").alias("canal_at")

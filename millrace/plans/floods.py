@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, elapsed, shift, step_number, step_start
+from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, elapsed, shift, step_number
+from millrace.functions.columns import evaluated_once
 from millrace.functions.numbers import TOLERANCE, is_present_sql
 from millrace.operators.chains import link_peaks
-from millrace.operators.chunks import in_own_chunk
-from millrace.operators.grid import FILL_ONE_HOUR, GRID_CHUNK, SLOT_SQL, Derived, FillRule, own_part_sql, regrid, unroll
+from millrace.operators.grid import FILL_ONE_HOUR, GRID_CHUNK, Derived, FillRule, regrid, slot_sql, unroll
 from millrace.operators.joins import join_series
 from millrace.operators.ranking import number_rows
 from millrace.operators.rolling import sliding_median
-from millrace.operators.runs import run_pieces, stitch_pieces
+from millrace.operators.runs import stitch_pieces
 from millrace.plans.observations import readings_by_instant
 from millrace.session import materialize
 
@@ -41,10 +41,9 @@ MAX_TRAVEL = 30 * HOUR
 SUSPICIOUS_LAG_H = 15
 
 _BASELINE_SPAN = BASELINE_SLOTS * QUARTER_HOUR
-_SLOT_COLUMNS = (*GAUGE, f"{SLOT_SQL} AS slot")
+_SLOT_COLUMNS = (*GAUGE, f"{slot_sql()} AS slot")
 _FLOW_SQL = "nanvl(values[at], NULL) AS q"
 _BASELINE_SQL = "nanvl(baselines[at], NULL) AS baseline_q"
-_CREST_SQL = f"filter(crest, top -> peak_q - top.q <= {TOLERANCE})"
 
 
 def flow_readings(observations: DataFrame, gauges: Sequence[int] = layout.GAUGES) -> DataFrame:
@@ -58,9 +57,9 @@ def flow_strips(readings: DataFrame, **options: Any) -> DataFrame:
     return regrid(readings, ["site_id"], "measured_at", columns, **options).withColumnRenamed("series", "gauge")
 
 
-def flow_grid(readings: DataFrame, fill: FillRule = FILL_ONE_HOUR, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+def flow_grid(readings: DataFrame, fill: FillRule = FILL_ONE_HOUR) -> DataFrame:
     """Each gauge's flow ``q`` per quarter-hour, whose ``origin`` is measured, filled or gap."""
-    return unroll(flow_strips(readings, fill=fill, chunk=chunk), chunk).selectExpr(
+    return unroll(flow_strips(readings, fill=fill)).selectExpr(
         *_SLOT_COLUMNS, _FLOW_SQL, "if(measured[at], 'measured', if(isnan(values[at]), 'gap', 'filled')) AS origin"
     )
 
@@ -85,11 +84,17 @@ def baseline_strips(readings: DataFrame, min_rise: float = MIN_RISE, chunk: time
     return flow_strips(readings, before=_BASELINE_SPAN + EVENT_GAP, after=EVENT_GAP, derived=derived, chunk=chunk)
 
 
-def baselines(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+def analysed_strips(
+    observations: DataFrame, gauges: Sequence[int] = layout.GAUGES, min_rise: float = MIN_RISE
+) -> DataFrame:
+    """From raw observations to the materialized :func:`baseline_strips` that :func:`flood_events` needs."""
+    return materialize(baseline_strips(flow_readings(observations, gauges), min_rise).drop("thresholds", "measured"))
+
+
+def baselines(strips: DataFrame) -> DataFrame:
     """Unroll :func:`baseline_strips`: each slot's ``q``, ``baseline_q``, ``threshold_q`` and ``elevated``."""
-    return unroll(strips, chunk).selectExpr(
-        *_SLOT_COLUMNS, _FLOW_SQL, _BASELINE_SQL, "nanvl(thresholds[at], NULL) AS threshold_q", "elevated[at] AS elevated"
-    )
+    verdict = ("nanvl(thresholds[at], NULL) AS threshold_q", "elevated[at] AS elevated")
+    return unroll(strips).selectExpr(*_SLOT_COLUMNS, _FLOW_SQL, _BASELINE_SQL, *verdict)
 
 
 def approximate_baselines(readings: DataFrame, rank_error: float = 0.05) -> DataFrame:
@@ -99,32 +104,33 @@ def approximate_baselines(readings: DataFrame, rank_error: float = 0.05) -> Data
     return unroll(strips).selectExpr(*_SLOT_COLUMNS, "counts[at] AS window_values", _BASELINE_SQL)
 
 
-def value_counts(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
-    """The number of slots with a flow, ``grid_values``, in each gauge's chunk that begins at ``start_at``."""
-    known = f"array_remove({own_part_sql('values', chunk)}, double('NaN'))"
-    return strips.select(*GAUGE, step_start("chunk", chunk).alias("start_at"), F.expr(f"bigint(size({known})) AS grid_values"))
+def value_counts(strips: DataFrame) -> DataFrame:
+    """The number of slots with a flow, ``grid_values``, in each strip's own part from ``start_at`` on."""
+    known = "array_remove(slice(values, own_first + 1, own_last - own_first + 1), double('NaN'))"
+    return strips.selectExpr(*GAUGE, f"{slot_sql('own_first')} AS start_at", f"bigint(size({known})) AS grid_values")
 
 
-def event_pieces(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+def event_pieces(strips: DataFrame) -> DataFrame:
     """The part of each stretch of elevated water that lies in one of :func:`baseline_strips`.
 
     Slots between two elevated ones belong to the stretch, and one of them may even be its peak. The
     ``crest`` holds the first slot of each flow that equals the piece's highest within the tolerance.
     """
-    gap = EVENT_GAP // QUARTER_HOUR
-    since_last_rise = f"array_position(reverse(slice(elevated, greatest(at - {gap}, 0) + 1, least(at, {gap}))), true)"
-    flooded = (
-        unroll(strips, chunk, beyond=EVENT_GAP)
-        .where("elevated[at]")
-        .withColumn("at", F.expr(f"explode(sequence(at + 1 - greatest(int({since_last_rise}), 1), at))"))
-        .selectExpr("chunk", *_SLOT_COLUMNS, _FLOW_SQL, _BASELINE_SQL)
-        .where(in_own_chunk("slot", chunk))
+    top_flows = f"array_distinct(filter(flows, q -> q BETWEEN peak_q - {TOLERANCE} AND peak_q))"
+    tops = f"transform({top_flows}, q -> rise + int(array_position(flows, q)) - 1)"
+    top = f"struct({slot_sql('top')} AS slot, values[top] AS q, nanvl(baselines[top], NULL) AS baseline_q)"
+    return (
+        _elevated_stretches(strips)
+        .withColumn("flows", F.expr("slice(values, rise + 1, fall - rise + 1)"))
+        .withColumn("peak_q", F.expr("array_max(array_remove(flows, double('NaN')))"))
+        .selectExpr(
+            *GAUGE,
+            f"{slot_sql('rise')} AS start_at",
+            f"{slot_sql('fall')} AS end_at",
+            "peak_q",
+            f"transform({tops}, top -> {top}) AS crest",
+        )
     )
-    slots = F.collect_list(F.struct("slot", "q", "baseline_q")).alias("crest")
-    pieces = run_pieces(flooded, GAUGE, "slot", EVENT_GAP, F.max("q").alias("peak_q"), slots)
-    level = pieces.withColumn("crest", F.expr(f"sort_array({_CREST_SQL})"))
-    firsts = "transform(array_distinct(crest.q), q -> element_at(crest, int(array_position(crest.q, q))))"
-    return level.withColumn("crest", F.expr(firsts)).drop("chunk")
 
 
 def events_from_pieces(pieces: DataFrame, counts: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
@@ -139,7 +145,7 @@ def events_from_pieces(pieces: DataFrame, counts: DataFrame, chunk: timedelta =
             F.flatten(F.collect_list("crest")).alias("crest"),
         )
         .where(F.col("end_at") >= shift("start_at", EVENT_MIN_LENGTH))
-        .withColumn("peak", F.expr(f"array_min({_CREST_SQL})"))
+        .withColumn("peak", F.expr(f"array_min(filter(crest, top -> top.q >= peak_q - {TOLERANCE}))"))
         .selectExpr(*GAUGE, "start_at", "end_at", "peak.slot AS peak_at", "peak_q", "peak.baseline_q AS base_q")
     )
     return join_series(events, _total_values(counts).where(f"grid_values >= {ACTIVE_MIN_VALUES}"), GAUGE, "left_semi")
@@ -147,12 +153,7 @@ def events_from_pieces(pieces: DataFrame, counts: DataFrame, chunk: timedelta =
 
 def flood_events(strips: DataFrame, chunk: timedelta = GRID_CHUNK) -> DataFrame:
     """The periods of elevated water that last an hour, from materialized :func:`baseline_strips`."""
-    return events_from_pieces(event_pieces(strips, chunk), value_counts(strips, chunk), chunk)
-
-
-def analysed_strips(observations: DataFrame, gauges: Sequence[int] = layout.GAUGES, min_rise: float = MIN_RISE) -> DataFrame:
-    """From raw observations to materialized :func:`baseline_strips`."""
-    return materialize(baseline_strips(flow_readings(observations, gauges), min_rise).drop("thresholds", "measured"))
+    return events_from_pieces(event_pieces(strips), value_counts(strips), chunk)
 
 
 def gauge_activity(observations: DataFrame, strips: DataFrame, events: DataFrame) -> DataFrame:
@@ -225,5 +226,23 @@ def _baseline(flows: np.ndarray, rank_error: float = 0.0) -> tuple[np.ndarray, n
     return np.where(counts >= BASELINE_MIN_VALUES, medians, np.nan), counts
 
 
+def _elevated_stretches(strips: DataFrame) -> DataFrame:
+    """One row per stretch, with the indexes of its first and last slot in the own part: ``rise`` and ``fall``.
+
+    With a strip's slots written as 0 and 1, a stretch begins at a 1 that follows a calm spell of zeros,
+    and ends at the first 1 that such a spell follows. No row has to move for that.
+    """
+    calm = "0" * (EVENT_GAP // QUARTER_HOUR)
+    digits = "array_join(cast(cast(elevated AS array<int>) AS array<string>), '')"
+    return (
+        strips.selectExpr("*", f"'{calm}' || {digits} || '{calm}' AS marks")
+        .selectExpr("*", "posexplode_outer(elevated) AS (at, is_elevated)")
+        .where(f"is_elevated AND NOT get(elevated, at - 1) <=> true AND substr(marks, at + 1, {len(calm)}) = '{calm}'")
+        .withColumn("fall", evaluated_once(F.expr(f"locate('1{calm}', marks, at + 1) - {len(calm) + 1}")))
+        .withColumns({"rise": F.greatest("at", "own_first"), "fall": F.least("fall", "own_last")})
+        .where("rise <= fall")
+    )
+
+
 def _total_values(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*GAUGE).agg(F.sum("grid_values").alias("grid_values"))

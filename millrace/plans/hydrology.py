@@ -51,7 +51,9 @@ def runoff_by_moisture(events: DataFrame, observations: DataFrame) -> DataFrame:
         .groupBy("site_id", "peak_at", "peak_q", "base_q")
         .agg(
             F.expr("sum(rain) FILTER (WHERE until > rain_from AND until <= peak_at) AS rain"),
-            F.expr("max_by(moisture, moisture_at) FILTER (WHERE moisture_at BETWEEN soil_from AND rain_from) AS moisture"),
+            F.expr(
+                "max_by(moisture, moisture_at) FILTER (WHERE moisture_at BETWEEN soil_from AND rain_from) AS moisture"
+            ),
         )
         .where("rain > 0 AND moisture BETWEEN 0 AND 1")
         .selectExpr(
@@ -62,7 +64,9 @@ def runoff_by_moisture(events: DataFrame, observations: DataFrame) -> DataFrame:
         )
     )
     figures = cases.groupBy("moisture_class").agg(
-        F.count("*").alias("event_count"), F.count_distinct("site_id").alias("sites"), F.avg("rain").alias("mean_rain_mm")
+        F.count("*").alias("event_count"), F.count_distinct("site_id").alias("sites"), F.avg("rain").alias(
+            "mean_rain_mm"
+        )
     )
     medians = exact_quantiles(cases, ["moisture_class"], "response", {"median_response": 0.5})
     return figures.join(medians.drop("n"), "moisture_class")

@@ -77,7 +77,9 @@ def live_forecast(
     )
     return (
         with_correction(modelled)
-        .withColumn("correction_cm", F.coalesce(_carried(F.expr("if(slot <= issued_at, correction_cm, NULL)")), F.lit(0.0)))
+        .withColumn(
+            "correction_cm", F.coalesce(_carried(F.expr("if(slot <= issued_at, correction_cm, NULL)")), F.lit(0.0))
+        )
         .withColumn("forecast_cm", clip(F.expr("model_cm + correction_cm"), 0.0, float("inf")))
         .where(F.col("slot") >= shift("issued_at", -look_back))
         .select(
@@ -162,7 +164,9 @@ def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_a
                 "upstream_anchor": F.max_by("last_upstream_q", main_at).over(site),
             }
         )
-        .withColumn("known_until", F.expr("if(upstream_anchor IS NULL, main_until, greatest(main_until, upstream_until))"))
+        .withColumn(
+            "known_until", F.expr("if(upstream_anchor IS NULL, main_until, greatest(main_until, upstream_until))")
+        )
         .withColumn(
             "known_q", F.expr("last_main_q * if(slot > main_until, coalesce(last_upstream_q / upstream_anchor, 1), 1)")
         )

@@ -47,7 +47,9 @@ def cells_by_stamp(observations: DataFrame, clocks: Mapping[str, str]) -> DataFr
     this yields two or three rows where a full unpivot would yield, parse and shuffle dozens.
     """
     stamps = ", ".join(dict.fromkeys(clocks.values()))
-    values = (f"if({clock} = stamp AND {is_present_sql(name)}, {name}, NULL) AS {name}" for name, clock in clocks.items())
+    values = (
+        f"if({clock} = stamp AND {is_present_sql(name)}, {name}, NULL) AS {name}" for name, clock in clocks.items()
+    )
     split = observations.withColumn("stamp", F.expr(f"explode(array_distinct(array({stamps})))"))
     return (
         with_stamp(split, "stamp", "measured_at")
@@ -247,7 +249,9 @@ def _with_winning_stamp(observations: DataFrame) -> DataFrame:
 def _readings_of_groups(observations: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
     stored = set(observations.columns)
     groups = [present for group in groups if (present := [name for name in group if name in stored])]
-    own_clocks = {name: clock for group in groups for name in group if (clock := layout.TIME_COLUMN_OF.get(name)) in stored}
+    own_clocks = {
+        name: clock for group in groups for name in group if (clock := layout.TIME_COLUMN_OF.get(name)) in stored
+    }
     flags = [F.expr(f"bool_or({clock} <> '') AS {clock}_used") for clock in dict.fromkeys(own_clocks.values())]
     in_use = Facts(observations.groupBy("site_id").agg(*flags), ["site_id"]) if flags else None
 

@@ -132,7 +132,9 @@ def seven_day_outlook(observations: DataFrame) -> DataFrame:
 
     def chance(_: Column, day: Column) -> Column:
         latest_first = F.reverse(F.slice("rain", 1, day + 1))
-        points = F.zip_with(latest_first, F.lit(list(DAILY_RESPONSE)), lambda mm, weight: F.greatest(mm, F.lit(0)) * weight)
+        points = F.zip_with(
+            latest_first, F.lit(list(DAILY_RESPONSE)), lambda mm, weight: F.greatest(mm, F.lit(0)) * weight
+        )
         still_open = at_local_hour(F.date_add("start", day), CLOSING_HOUR) > F.col("issued_at")
         return F.when(still_open, surf_chance(F.aggregate(points, F.lit(0.0), lambda a, b: a + b))).otherwise(0.0)
 

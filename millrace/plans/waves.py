@@ -167,7 +167,12 @@ def stored_points(wave_readings: DataFrame) -> DataFrame:
 def delivered_by_pages(page_points: DataFrame) -> DataFrame:
     """Points of report pages, ready for :func:`merge_points`."""
     return page_points.selectExpr(
-        *POINT, "reading", "'page' AS origin", "fetched_at AS delivered_at", "page_id AS delivery_id", "bigint(pos) AS pos"
+        *POINT,
+        "reading",
+        "'page' AS origin",
+        "fetched_at AS delivered_at",
+        "page_id AS delivery_id",
+        "bigint(pos) AS pos",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs import analysis, loads
 from millrace.layout import MAIN_GAUGE
-from millrace.plans import alignment, backtests, calibration, floods, lag_tuning, observations, waves
+from millrace.plans import alignment, backtests, calibration, floods, flow_ratios, lag_tuning, observations, waves
 from millrace.queries.forecasts import canal_near_forecast, rain_arrival_index, wave_height_forecast
 from millrace.session import scratch_folder, side_by_side
 from millrace.sources.lines import parse_event_log
@@ -60,12 +60,12 @@ def wave_curve_fit(spark: SparkSession, source: str) -> DataFrame:
 
 def flow_ratio_climatology(spark: SparkSession, source: str) -> DataFrame:
     """How each gauge's flow typically develops within 24 and 72 hours."""
-    return backtests.ratio_climatology(floods.flow_readings(Tables(spark, source).observations))
+    return flow_ratios.climatology(floods.flow_readings(Tables(spark, source).observations))
 
 
 def flow_ratio_spread_approx(spark: SparkSession, source: str) -> DataFrame:
     """Recession and spread for every hour up to three days ahead, by month, with a rank error of 0.005."""
-    return backtests.seasonal_ratio_spread(floods.flow_readings(Tables(spark, source).observations, [MAIN_GAUGE]))
+    return flow_ratios.seasonal_spread(floods.flow_readings(Tables(spark, source).observations, [MAIN_GAUGE]))
 
 
 def outlook_band_backtest(spark: SparkSession, source: str) -> DataFrame:

@@ -39,8 +39,7 @@ def backfill_weather(spark: SparkSession, source: str) -> DataFrame:
 def backfill_dry_run(spark: SparkSession, source: str) -> DataFrame:
     """What the gauge backfill and then the weather backfill would repair, per site and column."""
     tables = Tables(spark, source)
-    gauges = backfill.fill_gauges(tables.observations, backfill.gauge_history(tables.gauge_pages, tables.channels))
-    return backfill.repair_report(backfill.fill_weather(gauges, backfill.weather_history(tables.weather_responses)))
+    return backfill.dry_run(tables.observations, tables.gauge_pages, tables.channels, tables.weather_responses)
 
 
 def recent_extracts(spark: SparkSession, source: str) -> DataFrame:

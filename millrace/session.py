@@ -13,6 +13,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.location import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results don't depend on these settings; they only save time and disk.
@@ -25,8 +27,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# The tables compress about twentyfold, so this much Parquet fills a task's memory well.
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
@@ -36,6 +45,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fit_shuffles(spark: SparkSession, source: str) -> None:
+    """Start shuffles with enough partitions for the tables in ``source``, unless a number was chosen.
+
+    Adaptive execution merges partitions that turn out small, but never adds to Spark's default of 200.
+    """
+    if not any(spark.conf.get(name, None) for name in ("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS)):
+        by_size = Location(spark, source).size() // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(
+            _INITIAL_PARTITIONS, min(max(by_size, 2 * spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
+        )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 

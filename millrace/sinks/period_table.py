@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import WEEK, step_number, step_start
-from millrace.sinks.location import Location
+from millrace.location import Location
 
 CHUNKS_PER_PERIOD = 4
 
@@ -88,7 +88,9 @@ class PeriodTable:
     def _select(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
         if "chunk" not in scope.columns:
             return rows.join(scope, scope.columns, how)
-        return rows.withColumn("chunk", step_number(self._time, self._chunk)).join(scope, scope.columns, how).drop("chunk")
+        return rows.withColumn(
+            "chunk", step_number(self._time, self._chunk)
+        ).join(scope, scope.columns, how).drop("chunk")
 
     def _commit(self, rows: DataFrame, periods: Collection[int], batch_id: int) -> None:
         attempt = f"data/{batch_id}-{uuid.uuid4().hex}"

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import layout
-from millrace.sinks.location import Location
+from millrace.location import Location
 
 OBSERVATION_TYPES = {
     "obs_id": "bigint",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import MINUTE, round_to
 from millrace.functions.columns import evaluated_once
 from millrace.functions.json_values import parse_json, parse_leading_json
-from millrace.functions.markup import element_pattern
 from millrace.functions.stamps import chart_times, with_local_time, with_stamp
 from millrace.operators.joins import spread
 from millrace.sources.wave_pages import chart_labels, chart_values
@@ -19,6 +18,8 @@ HEIGHT_MEMBER = "percent"
 
 UPLOAD_COLUMNS = ("upload_id", "site_id", "uploaded_at", "file_name")
 
+_DATA_SCRIPT = rf"""(?s)<script(?=\s)[^>]*?\sid=(?:"{DATA_SCRIPT_ID}"|'{DATA_SCRIPT_ID}')[^>]*+>(.*?)</script\s*>"""
+
 # A chart's points have the local time that was shown, those of the other formats have a stamp.
 _CHART_POINTS_SQL = """if(size(shown) = size(heights), filter(
     transform(shown, (time, pos) -> struct(pos AS pos, string(NULL) AS stamp, time AS shown, heights[pos] AS reading)),
@@ -36,11 +37,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     data ``script`` element, a report page's ``chart``, and an array ``embedded`` in other text.
     """
     bare = F.regexp_extract("content", r"(?sU)^\s*+(?=\[)(.*\S)", 1)
-    script = element_pattern("script", rf"""\sid\s*=\s*(?:"{DATA_SCRIPT_ID}"|'{DATA_SCRIPT_ID}')""")
-    script_arrays = F.transform(
-        F.regexp_extract_all("content", F.lit(script), 0),
-        lambda element: F.regexp_extract(element, r"(?isU)^[^>]*+>\s*+(\[.*\])\s*+</script\s*>\z", 1),
-    )
+    scripts = F.regexp_extract_all("content", F.lit(_DATA_SCRIPT), 1)
+    script_arrays = F.transform(scripts, lambda script: F.regexp_extract(script, r"(?sU)^\s*+(\[.*\])\s*+\z", 1))
     found = F.struct(
         bare.alias("bare"),
         F.get(F.array_remove(script_arrays, ""), 0).alias("script"),

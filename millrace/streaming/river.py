@@ -91,7 +91,7 @@ class FloodAlerts(_FlowGridStream):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stale, strips = self._merge(batch, batch_id)
-        self.alerts.replace(floods.baselines(strips, self.chunk).where("elevated").drop("elevated"), stale, batch_id)
+        self.alerts.replace(floods.baselines(strips).where("elevated").drop("elevated"), stale, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -124,7 +124,7 @@ class FloodChains(_FlowGridStream):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stale, strips = self._merge(batch, batch_id)
         strips = materialize(strips)
-        fresh = union_all(floods.event_pieces(strips, self.chunk), floods.value_counts(strips, self.chunk))
+        fresh = union_all(floods.event_pieces(strips), floods.value_counts(strips))
         self.pieces.replace(fresh, stale, batch_id)
 
         pieces = self.pieces.read()
@@ -136,7 +136,9 @@ class FloodChains(_FlowGridStream):
 
 
 def _flow_readings(batch: DataFrame) -> DataFrame:
-    unstamped = batch.withColumns({name: F.expr(f"if({clock} <> '', NULL, {name})") for name, clock in FLOW_CLOCKS.items()})
+    unstamped = batch.withColumns(
+        {name: F.expr(f"if({clock} <> '', NULL, {name})") for name, clock in FLOW_CLOCKS.items()}
+    )
     runs = unstamped.dropna("all", subset=list(FLOW_CLOCKS)).withColumn("run_stamp", marked_as_utc("collected_at"))
     by_run = cells_by_stamp(runs, dict.fromkeys(FLOW_CLOCKS, "run_stamp")).withColumn("stamped", F.lit(False))
     by_stamp = cells_by_stamp(batch, FLOW_CLOCKS).withColumn("stamped", F.lit(True))
@@ -196,6 +198,8 @@ def _affected_scopes(occupied: DataFrame, batch_id: int) -> tuple[DataFrame, Dat
         )
         .where(f"if(in_force, last_batch, stamped_since) = {batch_id}")
     )
-    stale = changed.selectExpr(*GAUGE, "explode(array(previous - 1, previous, previous + 1, chunk, chunk + 1)) AS chunk")
+    stale = changed.selectExpr(
+        *GAUGE, "explode(array(previous - 1, previous, previous + 1, chunk, chunk + 1)) AS chunk"
+    )
     context = changed.where("in_force").selectExpr("site_id", "explode(around) AS chunk")
     return stale.distinct(), context.distinct()

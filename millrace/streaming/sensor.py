@@ -103,7 +103,9 @@ class WaveRefresh(_JudgedSeries):
     @cached_property
     def quarantine(self) -> PeriodTable:
         """The pages that yielded nothing, with the reason."""
-        return self.table("quarantine", "page_id bigint, site_id bigint, fetched_at timestamp, reason string", "fetched_at")
+        return self.table(
+            "quarantine", "page_id bigint, site_id bigint, fetched_at timestamp, reason string", "fetched_at"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pages = materialize(wave_pages.parse_pages(batch))

@@ -25,7 +25,9 @@ STRETCHES = {
     3: [("2024-02-27T18:00", 3 * DAY)],
     4: [("2023-06-21T22:30", 5 * QUARTER_HOUR)],
 }
-BAD_STAMPS = (None, "", " ", "n/a", "2024-02-30T10:00", "2024-01-05T24:00:00", "2024-01-05T10", "2024-01-05T10:00+19:00")
+BAD_STAMPS = (
+    None, "", " ", "n/a", "2024-02-30T10:00", "2024-01-05T24:00:00", "2024-01-05T10", "2024-01-05T10:00+19:00"
+)
 NO_NUMBERS = (None, None, math.nan, math.inf, -math.inf)
 
 
@@ -134,7 +136,9 @@ class _Maker:
             self.add("wave_readings", site, metric="height", time_text=stamp, reading=height)
             if self.sometimes(0.3):
                 metric = self.random.choices(["temperature", "height", "Height", ""], [9, 1, 1, 1])[0]
-                self.add("wave_readings", site, metric=metric, time_text=stamp, reading=self.number(self.height(instant)))
+                self.add(
+                    "wave_readings", site, metric=metric, time_text=stamp, reading=self.number(self.height(instant))
+                )
 
     def add_wave_documents(self, site: int, fetched: datetime) -> None:
         instants = _times(fetched - 30 * HOUR, self.random.choice([3, 12, 30]) * HOUR, 5 * MINUTE)
@@ -149,36 +153,62 @@ class _Maker:
         for html in (page, self.random.choice(faulty)):
             self.add("wave_pages", site, fetched_at=fetched, html=html)
 
-        entries = [{"time": self.stamp(at), "percent": value, "note": "a ] b"} for at, value in zip(instants, heights[:60])]
+        entries = [
+            {"time": self.stamp(at), "percent": value, "note": "a ] b"} for at, value in zip(instants, heights[:60])
+        ]
         array = json.dumps([*entries, 5, None, *entries[:2]])
-        files = [f"\n {array} ", f"<script id='historical-swell-data'>\n{array} </script>", f"f([1], {array}, [2])", page]
+        files = [
+            f"\n {array} ",
+            f"<script id='historical-swell-data'>\n{array} </script>",
+            f"f([1], {array}, [2])",
+            page,
+        ]
         for content in (self.random.choice(files), self.random.choice(["", array[:-9], "[]", f"x = {array[:99]}"])):
             self.add("wave_uploads", site, uploaded_at=fetched, file_name="saved.html", content=content)
 
     def portal_page(self, channel: str, newest: datetime, count: int) -> str | None:
         rows = []
         for k in range(count):
-            time = local_text(newest - k * QUARTER_HOUR + self.sometimes(0.1) * self.random.choice([-7, 1, 7, 8]) * MINUTE,
-                              "%d.%m.%Y %H:%M")
+            slip = self.sometimes(0.1) * self.random.choice([-7, 1, 7, 8]) * MINUTE
+            time = local_text(newest - k * QUARTER_HOUR + slip, "%d.%m.%Y %H:%M")
             value = f"{self.random.uniform(-1, 30):.2f}".replace(".", ",")
             if self.sometimes(0.15):
-                time = self.random.choice([f"<i>{time}</i>", time.replace(" ", "&nbsp; "), "31.02.2024 10:00", time[:14] + "75"])
+                time = self.random.choice(
+                    [f"<i>{time}</i>", time.replace(" ", "&nbsp; "), "31.02.2024 10:00", time[:14] + "75"]
+                )
             if self.sometimes(0.2):
-                value = self.random.choice(["", "&nbsp;", "--", "1.234,5", "0.60", "&lt; 0,1", f"\n<b>{value}</b>&#160;"])
-            rows.append(["Mean of week" if self.sometimes(0.02) else time, value] + [value] * ("groundwater" in channel))
+                value = self.random.choice(
+                    ["", "&nbsp;", "--", "1.234,5", "0.60", "&lt; 0,1", f"\n<b>{value}</b>&#160;"]
+                )
+            rows.append(
+                ["Mean of week" if self.sometimes(0.02) else time, value] + [value] * ("groundwater" in channel)
+            )
         page = gauge_page(rows, "<table><tr><td>01.01.2020 00:00</td><td>99</td></tr></table>" * self.sometimes(0.5))
         return self.random.choices([page, page.replace("td>", "TD>"), page[:-20], None], [12, 2, 1, 1])[0]
 
-    def add_response(self, site: int, run_at: datetime, kind: str, points: list[str], times: list[str], *variables) -> None:
+    def add_response(
+        self, site: int, run_at: datetime, kind: str, points: list[str], times: list[str], *variables
+    ) -> None:
         def location() -> dict:
             if kind == "current":
                 return {"current": {name: self.json_number(self.random.randint(0, 30) / 10) for name in variables}}
-            lengths = {name: self.random.choices([len(times), 0, 3, len(times) + 2], [12, 1, 1, 1])[0] for name in variables}
-            block = {name: [self.json_number(self.random.randint(0, 60) / 10) for _ in range(n)] for name, n in lengths.items()}
+            lengths = {
+                name: self.random.choices([len(times), 0, 3, len(times) + 2], [12, 1, 1, 1])[0] for name in variables
+            }
+            block = {
+                name: [self.json_number(self.random.randint(0, 60) / 10) for _ in range(n)]
+                for name, n in lengths.items()
+            }
             listed = [self.random.choice([None, "soon", times[0]]) if self.sometimes(0.02) else time for time in times]
+            listed = listed[:2] if self.sometimes(0.15) else listed
             return {"daily" if kind == "daily" else "hourly": {"time": listed, **block}}
 
-        faulty = [{}, None, {"current": 5, "hourly": [], "daily": {"time": "today"}}, {"hourly": {"time": [], "precipitation": [1]}}]
+        faulty = [
+            {},
+            None,
+            {"current": 5, "hourly": [], "daily": {"time": "today"}},
+            {"hourly": {"time": [], "precipitation": [1]}},
+        ]
         locations = [self.random.choice(faulty) if self.sometimes(0.1) else location() for _ in points]
         body = json.dumps(self.random.choices([locations, locations[0], locations[:-1]], [8, 2, 1])[0])
         body = self.random.choices([body, body[:-3], None, '{"error": true}', "<html>"], [20, 1, 1, 1, 1])[0]
@@ -205,9 +235,13 @@ class _Maker:
             hours = [local_text(at, "%Y-%m-%dT%H:%M") for at in _times(first, 30 * HOUR, HOUR)]
             days = [local_text(at, "%Y-%m-%d") for at in _times(run_at, self.random.choice([4, 7, 9]) * DAY, DAY)]
             soil = [f"soil_moisture_{layer}" for layer in self.random.sample(layout.SOIL_LAYERS, 3)]
-            self.add_response(site, run_at, "current", ["point1", "point9", "point2"], [], "precipitation", "temperature_2m")
+            self.add_response(
+                site, run_at, "current", ["point1", "point9", "point2"], [], "precipitation", "temperature_2m"
+            )
             self.add_response(site, run_at, "hourly", ["point1", "point5", "point9"], hours, "precipitation")
-            self.add_response(site, run_at, "daily", ["point5", "point3", "point1", "point4"], days, "precipitation_sum")
+            self.add_response(
+                site, run_at, "daily", ["point5", "point3", "point1", "point4"], days, "precipitation_sum"
+            )
             self.add_response(site, run_at, "soil", ["point1", "point8"], hours, *soil)
 
     def add_log_line(self, site: int, instant: datetime) -> None:

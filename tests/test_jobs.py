@@ -16,7 +16,7 @@ from millrace import layout, session
 from millrace.__main__ import build_parser, main
 from millrace.functions.clock import DAY, MINUTE, QUARTER_HOUR
 from millrace.jobs import analysis, backfill, charts, cycle, loads, sensor
-from millrace.sinks.location import Location
+from millrace.location import Location
 from millrace.sinks.publish import publish, read_published
 from tests.compare import assert_same_rows, stated
 from tests.tables import chart_page, gauge_page, local_text, rows_of, utc, write_file, write_tables
@@ -52,7 +52,13 @@ def observation(obs_id, at, **cells):
 
 def height_lines(first, heights, first_id=0):
     return [
-        {"line_id": first_id + n, "site_id": 1, "metric": "height", "time_text": (first + n * 5 * MINUTE).isoformat(), "reading": cm}
+        {
+            "line_id": first_id + n,
+            "site_id": 1,
+            "metric": "height",
+            "time_text": (first + n * 5 * MINUTE).isoformat(),
+            "reading": cm,
+        }
         for n, cm in enumerate(heights)
     ]
 
@@ -101,8 +107,12 @@ class TestBackfill:
             {"page_id": n, "site_id": 1, "run_at": NOW, "channel": channel, "history_days": 999, "html": history}
             for n, channel in enumerate(["gauge1_q_m3s", "gauge2_q_m3s", "gauge6_q_m3s"])
         ]
-        archive = json.dumps({"hourly": {"time": ["2023-10-29T13:00", "2023-10-28T14:00"], "precipitation": [0.4, 0.7]}})
-        responses = [{"response_id": 1, "site_id": 1, "run_at": NOW, "kind": "archive", "points": ["point1"], "body": archive}]
+        archive = json.dumps(
+            {"hourly": {"time": ["2023-10-29T13:00", "2023-10-28T14:00"], "precipitation": [0.4, 0.7]}}
+        )
+        responses = [
+            {"response_id": 1, "site_id": 1, "run_at": NOW, "kind": "archive", "points": ["point1"], "body": archive}
+        ]
         rows = [observation(1, NOW, gauge6_q_m3s=9.0, ground_rain1_mm=0.2), observation(2, NOW - DAY)]
         return write_tables(tmp_path / "in", observations=rows, gauge_pages=pages, weather_responses=responses)
 
@@ -205,7 +215,9 @@ class TestCycle:
         assert_same_rows(cycle.run_cycle(spark, source, str(output)).rows, stated("collection_cycle", source))
 
         stored = spark.read.parquet(f"{output}/observations")
-        assert rows_of(stored, "obs_id", "collected_at") == [(7 + n, (NOW + n * QUARTER_HOUR).isoformat()) for n in range(3)]
+        assert rows_of(stored, "obs_id", "collected_at") == [
+            (7 + n, (NOW + n * QUARTER_HOUR).isoformat()) for n in range(3)
+        ]
         assert self.slot_records(output) == {
             1: {"start": "2023-10-29T13:00:00+01:00", "end": "2023-10-29T13:30:00+01:00", "peak_cm": 60.0},
             2: None,
@@ -222,7 +234,9 @@ class TestCycle:
         cycle.run_cycle(spark, source, str(output))
         earlier = self.slot_records(output)
         write_file(Path(source) / "gauge_pages.parquet/next.parquet", "gauge_pages", [live_page(4, NOW + DAY)])
-        write_file(Path(source) / "wave_pages.parquet/next.parquet", "wave_pages", [report_page(2, NOW + DAY, [70] * 7)])
+        write_file(
+            Path(source) / "wave_pages.parquet/next.parquet", "wave_pages", [report_page(2, NOW + DAY, [70] * 7)]
+        )
         monkeypatch.setattr(sensor, "refreshed_temperatures", fail)
         monkeypatch.setattr(sensor.surfing, "slot_records", fail)
 
@@ -280,11 +294,21 @@ def test_the_canal_forecast_goes_on_without_rain_or_exports(spark, tmp_path):
 
 def test_one_channel_of_the_long_series_can_be_read_alone(spark, awkward_folder, tmp_path):
     loads.publish_channel_series(spark, awkward_folder, str(tmp_path))
-    levels = spark.read.parquet(f"{tmp_path}/channel_series/channel=reservoir_w_m")
+    levels = spark.read.parquet(f"{tmp_path}/channel_series/channel=reservoir_w_m").drop("year")
     expected = stated("reservoir_fill", awkward_folder).select(["site_id", "measured_at", "level_m"])
     assert_same_rows(levels.withColumnRenamed("reading", "level_m"), expected)
 
 
+def test_shuffles_follow_the_size_of_the_input_unless_they_were_chosen(spark, awkward_folder, monkeypatch):
+    setting, fresh = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
+    monkeypatch.setattr(Location, "size", lambda _: 1000 * session.INPUT_BYTES_PER_PARTITION)
+    session.fit_shuffles(fresh, awkward_folder)
+    assert fresh.conf.get(setting, None) is None
+    fresh.conf.unset("spark.sql.shuffle.partitions")
+    session.fit_shuffles(fresh, awkward_folder)
+    assert fresh.conf.get(setting) == "1000"
+
+
 def test_the_command_line_passes_only_the_given_options():
     options = vars(build_parser().parse_args(["backfill-gauges", "tables", "--gauges", "2", "6", "--no-insert"]))
     assert options.pop("job") is backfill.backfill_gauges

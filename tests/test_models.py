@@ -76,7 +76,9 @@ def test_seasonal_ratio_spread_keeps_its_rank_error(spark, folder):
         pairs = starts.assign(slot=starts["slot"] + horizon * HOUR).merge(flows, on=["site_id", "slot"])
         ratios.update({(month, horizon): own["q_y"] / own["q_x"] for month, own in pairs.groupby("month_no")})
     found = calibration.flow_ratio_spread_approx(spark, folder).collect()
-    assert {(row.month_no, row.horizon_h): row.ratios for row in found} == {key: len(own) for key, own in ratios.items()}
+    assert {
+        (row.month_no, row.horizon_h): row.ratios for row in found
+    } == {key: len(own) for key, own in ratios.items()}
     for row in found:
         assert row.p10 <= row.p50 <= row.p90
         for estimate, share in ((row.p10, 0.1), (row.p50, 0.5), (row.p90, 0.9)):
@@ -143,7 +145,9 @@ def test_a_huge_wave_curve_is_thinned_without_changing_a_forecast(spark):
 
 
 def tune_by_brute_force(target: pd.Series, rains: list[pd.Series]) -> tuple:
-    lagged = [[rain.reindex(target.index - lag * HOUR, fill_value=0.0).to_numpy() for lag in range(49)] for rain in rains]
+    lagged = [
+        [rain.reindex(target.index - lag * HOUR, fill_value=0.0).to_numpy() for lag in range(49)] for rain in rains
+    ]
 
     def score(lags):
         total = sum(lagged[rain][lag] for rain, lag in enumerate(lags))
@@ -174,7 +178,9 @@ def test_tuned_rain_lags_equal_a_search_on_the_hours_themselves(spark, folder):
         expected.append((site, *tune_by_brute_force(by_hour(own).mean(), rains)))
     tables = Tables(spark, folder)
     assert rows_of(calibration.rain_travel_time_tuning(spark, folder)) == expected
-    assert rows_of(lag_tuning.tune_rain_lags(tables.observations, waves.clean_heights(tables.wave_readings), 3 * DAY)) == expected
+    assert rows_of(
+        lag_tuning.tune_rain_lags(tables.observations, waves.clean_heights(tables.wave_readings), 3 * DAY)
+    ) == expected
 
 
 def test_seven_day_outlook_follows_its_laws(spark, tmp_path):
@@ -237,7 +243,9 @@ def test_the_live_model_sees_a_flood_coming_and_lets_it_recede(spark, tmp_path):
     assert (branches["gauge"]["river_q"] == 6).all() and not branches["gauge"]["surfable"].any()
     assert branches["upstream"]["river_q"].max() == pytest.approx(18)
     assert branches["upstream"]["travel_h"].min() < 4.5 < branches["gauge"]["travel_h"].min()
-    assert branches["recession"]["river_q"].is_monotonic_decreasing and branches["recession"]["river_q"].between(6, 18).all()
+    assert branches[
+        "recession"
+    ]["river_q"].is_monotonic_decreasing and branches["recession"]["river_q"].between(6, 18).all()
     assert set(local(series[series["surfable"]]["slot"]).dt.hour) == set(range(8, 20))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, step_number
 from millrace.operators.chains import link_peaks
-from millrace.operators.grid import SLOT_SQL, FillRule, regrid, unroll
+from millrace.operators.grid import FillRule, regrid, slot_sql, unroll
 from millrace.operators.isotonic import isotonic_fit
-from millrace.operators.joins import attach
+from millrace.operators.joins import ROWS_PER_SALT, attach, join_lookups
 from millrace.operators.lags import earlier, with_history
 from millrace.operators.merge import keep_greatest
 from millrace.operators.nearest import nearest_at, nearest_per_slot
@@ -49,7 +49,9 @@ def frame(spark, series: dict[int, dict]):
 
 def quarters(first, last):
     """The quarter-hours from the one at or before ``first`` to the one at or before ``last``."""
-    return [START + n * QUARTER_HOUR for n in range((first - START) // QUARTER_HOUR, (last - START) // QUARTER_HOUR + 1)]
+    return [
+        START + n * QUARTER_HOUR for n in range((first - START) // QUARTER_HOUR, (last - START) // QUARTER_HOUR + 1)
+    ]
 
 
 def approx_rows(rows):
@@ -80,9 +82,9 @@ def test_grid_equals_a_slot_by_slot_fill_also_in_its_margins(spark, chunk):
     series = random_series(1, IRREGULAR)
     expected = {(k, slot): value for k, points in series.items() for slot, value in slot_by_slot(points).items()}
     strips = regrid(frame(spark, series), ["k"], "t", {1: "v"}, before=90 * MINUTE, after=HOUR, chunk=chunk)
-    columns = ("k", SLOT_SQL, "nanvl(values[at], NULL)")
+    columns = ("k", slot_sql(), "nanvl(values[at], NULL)")
 
-    assert rows_of(unroll(strips, chunk).selectExpr(*columns)) == approx_rows((*key, v) for key, v in expected.items())
+    assert rows_of(unroll(strips).selectExpr(*columns)) == approx_rows((*key, v) for key, v in expected.items())
     everything = rows_of(strips.selectExpr("*", "posexplode(values) AS (at, value)").selectExpr(*columns))
     assert everything == approx_rows((k, slot, expected[k, slot]) for k, slot, _ in everything)
 
@@ -122,7 +124,9 @@ def test_sliding_max_includes_both_ends(spark):
         for slot in quarters(min(points), max(points) + oldest)
         if (seen := [v for t, v in points.items() if newest <= slot - t <= oldest])
     ]
-    assert rows_of(sliding_max(frame(spark, series), ["k"], "t", "v", oldest=oldest, newest=newest, chunk=HOUR)) == expected
+    assert rows_of(
+        sliding_max(frame(spark, series), ["k"], "t", "v", oldest=oldest, newest=newest, chunk=HOUR)
+    ) == expected
 
 
 def test_trailing_means_leave_out_their_far_end(spark):
@@ -162,7 +166,9 @@ def test_nearest_per_slot_prefers_the_later_of_two(spark):
 def test_nearest_at_serves_targets_and_readings_alike(spark):
     steps = [MINUTE, 2 * MINUTE, 8 * MINUTE, 16 * MINUTE, 18 * MINUTE]
     series, targets = random_series(6, steps), random_series(7, steps)
-    expected = [(k, t, t in targets[k], nearest(series[k], t)) for k in series for t in sorted({*series[k], *targets[k]})]
+    expected = [
+        (k, t, 2 * (t in targets[k]), nearest(series[k], t)) for k in series for t in sorted({*series[k], *targets[k]})
+    ]
     repeated = frame(spark, targets).union(frame(spark, {**targets, 99: {None: 1.0}}))
     assert rows_of(nearest_at(repeated, frame(spark, series), ["k"], "t", chunk=HOUR)) == expected
 
@@ -234,7 +240,9 @@ def chains_one_by_one(peaks: set) -> dict:
 def test_chains_equal_taking_peaks_chain_by_chain(spark):
     random = Random(11)
     rivers = {
-        k: {(random.randint(1, 7), START + random.randint(0, 5 + 4 * k) * 5 * HOUR) for _ in range(45)} for k in range(40)
+        k: {
+            (random.randint(1, 7), START + random.randint(0, 5 + 4 * k) * 5 * HOUR) for _ in range(45)
+        } for k in range(40)
     }
     peaks = spark.createDataFrame([(k, *peak) for k in rivers for peak in rivers[k]], "k int, station int, t timestamp")
     expected = sorted((k, *peak, *head) for k in rivers for peak, head in chains_one_by_one(rivers[k]).items())
@@ -288,6 +296,23 @@ def test_facts_too_large_to_broadcast_are_joined_with_salt(spark, how):
     assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_hot_key_is_split_over_partitions(spark, hot_key):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    rows = spark.range(30 * ROWS_PER_SALT).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS k", "id")
+    lookups = spark.range(900).selectExpr("id AS k", "-id AS found")
+    joined = join_lookups(rows, lookups, ["k"], "left")
+    totals = ("count(*)", "count(found)", "sum(found * id)")
+    assert joined.columns == ["k", "id", "found"]
+    assert rows_of(joined.selectExpr(*totals)) == rows_of(rows.join(lookups, "k", "left").selectExpr(*totals))
+    shares = joined.withColumn("task", F.spark_partition_id()).where(f"k <=> {hot_key}").groupBy("task").count()
+    assert max(count for _, count in rows_of(shares)) < 3 * ROWS_PER_SALT
+
+
 def test_the_greatest_row_wins_whole(spark):
-    rows = spark.createDataFrame([(1, None, "a", 1), (1, 2, None, 1), (1, 1, "z", 1)], "k int, rank int, text string, n int")
+    rows = spark.createDataFrame(
+        [(1, None, "a", 1), (1, 2, None, 1), (1, 1, "z", 1)], "k int, rank int, text string, n int"
+    )
     assert rows_of(keep_greatest(rows, ["k"], ["rank"], n=F.sum("n"))) == [(1, 2, None, 3)]

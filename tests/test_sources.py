@@ -28,7 +28,15 @@ def page(page_id, channel, html, **cells):
 
 def response(response_id, kind, points, body, **cells):
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"response_id": response_id, "site_id": 1, "run_at": RUN, "kind": kind, "points": points, "body": text, **cells}
+    return {
+        "response_id": response_id,
+        "site_id": 1,
+        "run_at": RUN,
+        "kind": kind,
+        "points": points,
+        "body": text,
+        **cells,
+    }
 
 
 def write_csv(folder, name, text, modified=None):
@@ -112,16 +120,22 @@ def test_a_diagnosis_can_be_limited_to_one_station(spark, tmp_path):
 def test_history_pages_that_lose_values_are_listed_once(spark, tmp_path):
     lossy = gauge_page([("05.01.2024 10:00", "1"), ("05.01.2024 09:45", ""), ("05.01.2024 09:30", "--")])
     gappy = gauge_page([("05.01.2024 10:00", "2"), ("05.01.2024 09:45", "")])
-    pages = [page(n, "gauge1_w_cm", html, history_days=1) for n, html in [(1, lossy), (1, lossy), (2, gappy), (3, "<p>")]]
+    pages = [
+        page(n, "gauge1_w_cm", html, history_days=1) for n, html in [(1, lossy), (1, lossy), (2, gappy), (3, "<p>")]
+    ]
     loads.extract_page_history(spark, write_tables(tmp_path, gauge_pages=pages), f"{tmp_path}/out")
     listed = spark.read.parquet(f"{tmp_path}/out/quarantine/history_pages")
-    assert rows_of(listed, "page_id", "has_table", "empty_values", "rejected_values") == [(1, True, 1, 1), (3, False, 0, 0)]
+    assert rows_of(
+        listed, "page_id", "has_table", "empty_values", "rejected_values"
+    ) == [(1, True, 1, 1), (3, False, 0, 0)]
 
 
 def test_fruitless_weather_responses_are_quarantined_with_a_reason(spark, tmp_path):
     good = json.dumps({"hourly": {"time": ["a"], "precipitation": [1]}})
     bodies = [good, None, good + " x", '{"error": true}', "{}"]
-    source = write_tables(tmp_path, weather_responses=[response(n, "hourly", ["p"], body) for n, body in enumerate(bodies)])
+    source = write_tables(
+        tmp_path, weather_responses=[response(n, "hourly", ["p"], body) for n, body in enumerate(bodies)]
+    )
     assert rows_of(loads.extract_weather_series(spark, source, f"{tmp_path}/out").rows, "response_id") == [(0,)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/weather_responses"), "response_id", "reason") == [
         (1, "request_failed"),
@@ -133,11 +147,20 @@ def test_fruitless_weather_responses_are_quarantined_with_a_reason(spark, tmp_pa
 
 def test_faulty_report_pages_are_quarantined_but_a_bad_temperature_blocks_nothing(spark, tmp_path):
     labels = ["05.01. 09:55", "later"]
-    texts = [chart_page(labels, [1, 2], [5]), None, "<p>", "labels: [],", chart_page(labels, [1]), chart_page(["?"], [1])]
+    texts = [
+        chart_page(labels, [1, 2], [5]),
+        None,
+        "<p>",
+        "labels: [],",
+        chart_page(labels, [1]),
+        chart_page(["?"], [1]),
+    ]
     pages = [{"page_id": n, "site_id": 1, "fetched_at": RUN, "html": html} for n, html in enumerate(texts)]
     points = loads.extract_wave_pages(spark, write_tables(tmp_path, wave_pages=pages), f"{tmp_path}/out").rows
     assert rows_of(points, "page_id", "metric", "measured_at") == [(0, "height", utc("2024-01-05T08:55"))]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/wave_pages"), "page_id", "reason", "skipped_labels") == [
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/out/quarantine/wave_pages"), "page_id", "reason", "skipped_labels"
+    ) == [
         (0, None, 1),
         (1, "fetch_failed", 0),
         (2, "no_labels", 0),
@@ -242,9 +265,8 @@ def test_a_table_with_other_columns_is_not_extended():
 
 
 def test_canal_exports_of_both_layouts_load_and_corrections_last(spark, tmp_path):
-    first = write_csv(
-        tmp_path / "first", "2023.csv", f"time,canal_head_m,canal_q_m3s\n{STAMP},486.7,14.9\nsoon,1,1\n{STAMP},486.7,\n", 1e9
-    )
+    with_level = f"time,canal_head_m,canal_q_m3s\n{STAMP},486.7,14.9\nsoon,1,1\n{STAMP},486.7,\n"
+    first = write_csv(tmp_path / "first", "2023.csv", with_level, 1e9)
     second = write_csv(tmp_path / "second", "2024.csv", f"time,canal_q_m3s\n{STAMP},15\n2024-01-05T10:15,0\n", 2e9)
     output = f"{tmp_path}/out"
 
@@ -253,7 +275,9 @@ def test_canal_exports_of_both_layouts_load_and_corrections_last(spark, tmp_path
         return rows_of(spark.read.parquet(f"{output}/canal_series"), "measured_at", "q_m3s", "level_m")
 
     assert load(first) == [(utc("2024-01-05T09:00"), 14.9, 486.7)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/canal_readings"), "status") == [("bad_flow",), ("bad_time",)]
+    assert rows_of(
+        spark.read.parquet(f"{output}/quarantine/canal_readings"), "status"
+    ) == [("bad_flow",), ("bad_time",)]
     assert load(second) == load(first) == [(utc("2024-01-05T09:00"), 15.0, None), (utc("2024-01-05T09:15"), 0.0, None)]
 
 

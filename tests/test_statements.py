@@ -18,7 +18,9 @@ def results(request, spark):
     def run(name: str, folder: str):
         return named_queries()[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_statement]
+    cases = [
+        item.callspec.params for item in request.session.items if item.function is test_query_matches_its_statement
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))

@@ -105,7 +105,13 @@ def test_alerts_follow_a_reading_after_a_long_pause_and_a_gauge_s_first_stamp(sp
 def test_one_late_line_flips_the_artifacts_of_a_whole_week(spark, tmp_path):
     start = utc("2024-01-01T00:00")
     flapping = [
-        {"line_id": n, "site_id": 1, "metric": "height", "time_text": local_text(start + n * 5 * MINUTE), "reading": 20 + n % 2 * 50}
+        {
+            "line_id": n,
+            "site_id": 1,
+            "metric": "height",
+            "time_text": local_text(start + n * 5 * MINUTE),
+            "reading": 20 + n % 2 * 50,
+        }
         for n in range(2200)
     ]
     source = write_tables(tmp_path / "in", wave_readings=flapping[1:])
