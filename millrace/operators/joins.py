@@ -16,7 +16,7 @@ ROWS_PER_SALT = 20_000
 # Spark makes no split smaller than the first size. Documents compress fortyfold, so the second is
 # already worth a task.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-DOCUMENT_TASK_BYTES = 100 * 1024
+DOCUMENT_TASK_BYTES = 64 * 1024
 
 
 class Facts:

@@ -17,6 +17,7 @@ from millrace.operators.merge import union_all
 from millrace.operators.nearest import nearest_per_slot
 from millrace.plans import canal, waves
 from millrace.plans.observations import readings_by_instant
+from millrace.session import side_by_side
 from millrace.sources.lines import check_canal_lines
 
 
@@ -45,6 +46,13 @@ def align(*sources: DataFrame) -> DataFrame:
     return nearest_per_slot(union_all(*sources), ["site_id"], "measured_at")
 
 
+def align_all(observations: DataFrame, canal_readings: DataFrame, wave_readings: DataFrame) -> DataFrame:
+    """:func:`align` for all four sources."""
+    spark = observations.sparkSession
+    river, heights = side_by_side(spark, lambda: river_flow(observations), lambda: wave_height(wave_readings))
+    return align(river, canal_flow(canal_readings), heights, water_temperature(wave_readings))
+
+
 def event_context(log_entries: DataFrame, aligned: DataFrame) -> DataFrame:
     """Beside each ok log entry, what river, canal and wave did at its quarter-hour or on its day."""
     periods = F.create_map(F.lit(False), "slot", F.lit(True), at_local_hour(local_date("slot"), 0))

@@ -21,10 +21,7 @@ def sources_aligned(spark: SparkSession, source: str) -> DataFrame:
 def event_log_context(spark: SparkSession, source: str) -> DataFrame:
     """What river, canal and wave were doing at each logged event."""
     tables = Tables(spark, source)
-    river, heights = side_by_side(
-        spark, lambda: alignment.river_flow(tables.observations), lambda: alignment.wave_height(tables.wave_readings)
-    )
-    aligned = alignment.align(river, alignment.canal_flow(tables.canal_readings), heights)
+    aligned = alignment.align_all(tables.observations, tables.canal_readings, tables.wave_readings)
     return alignment.event_context(parse_event_log(tables.log_lines), aligned)
 
 

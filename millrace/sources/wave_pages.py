@@ -15,7 +15,8 @@ from millrace.operators.joins import spread
 # How the chart's data set names begin for each metric.
 SERIES_NAMES = {"height": "Swell", "temperature": "Temperatur"}
 
-_ARRAY = r"\s*(\[[^\n]*?\]),"
+# An array ends at the first "]," on its line.
+_ARRAY = r"\s*(\[[^\]\n]*(?:\](?!,)[^\]\n]*)*+\]),"
 
 
 def chart_labels(html: str) -> Column:

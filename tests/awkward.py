@@ -269,6 +269,8 @@ class _Maker:
         self.add("observations", 5, collected_at="never", gauge6_q_m3s=4.0)
         self.add("observations", 3, collected_at=instant.isoformat(), gauge5_q_time="n/a")
         self.add("wave_readings", 6, metric="height", time_text="n/a", reading=1.0)
+        self.add("wave_readings", 6, metric="temperature", time_text=instant.isoformat(), reading=9.0)
+        self.add("log_lines", 6, line_text="2023-08-01,only the thermometer works")
         self.add_history(7, instant + 7 * MINUTE)
         self.add_wave_documents(8, instant)
         self.add_run(9, instant)
