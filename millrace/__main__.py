@@ -16,11 +16,12 @@ from millrace.queries import landed
 from millrace.queries.catalog import named_queries
 from millrace.session import build_session, fit_shuffles
 from millrace.sinks.publish import publish_table
-from millrace.streaming.landings import ArchiveFill, PageReadings, SourceHealth
+from millrace.streaming.landings import ArchiveFill, CollectedRuns, PageReadings, SourceHealth
 from millrace.streaming.river import FloodAlerts, FloodChains, NearForecast
 from millrace.streaming.sensor import SurfSessions, WaveRefresh, WaveSlots
 
 STREAMS = {
+    "collect-runs": CollectedRuns,
     "page-readings": PageReadings,
     "source-health": SourceHealth,
     "archive-fill": ArchiveFill,
@@ -56,7 +57,8 @@ def run_stream(
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands. An option that is left out takes the default of the job's function."""
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for river gauge networks.")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--master", help="Spark master; local by default")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result and report")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -120,7 +122,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and print the first rows of its reports, or else of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, master, rows_shown = options.pop("job"), options.pop("master"), options.pop("show")
-    spark = spark or build_session(master)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = spark or build_session(master, settings)
     fit_shuffles(spark, options["source"])
     outcome = job(spark, **options)
     reports: dict[str, Callable[[], DataFrame]] = dict(outcome.reports) or {"result": lambda: outcome.rows}

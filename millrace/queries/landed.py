@@ -43,22 +43,22 @@ def weather_series(spark: SparkSession, source: str) -> DataFrame:
 
 def weather_current(spark: SparkSession, source: str) -> DataFrame:
     """Current rain and air temperature per run and point."""
-    return weather.current_weather(Tables(spark, source).weather_responses)
+    return weather.current_weather(Tables(spark, source).weather_responses).drop("response_id")
 
 
 def rain_horizon_sums(spark: SparkSession, source: str) -> DataFrame:
     """Rain expected in the next 6 and 24 hours per run and point."""
-    return weather.horizon_sums(Tables(spark, source).weather_responses)
+    return weather.horizon_sums(Tables(spark, source).weather_responses).drop("response_id")
 
 
 def area_rain_daily(spark: SparkSession, source: str) -> DataFrame:
     """Each run's weighted area rain for today and the next seven days."""
-    return weather.area_rain(Tables(spark, source).weather_responses)
+    return weather.area_rain(Tables(spark, source).weather_responses).drop("response_id")
 
 
 def soil_moisture_current(spark: SparkSession, source: str) -> DataFrame:
     """Soil moisture at four depths in the hour of each run."""
-    return weather.soil_moisture(Tables(spark, source).weather_responses)
+    return weather.soil_moisture(Tables(spark, source).weather_responses).drop("response_id")
 
 
 def weather_archive_hours(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,11 @@ from millrace.session import scratch_folder
 from millrace.streaming import landings, river, sensor
 
 
+def stream_collect_runs(spark: SparkSession, source: str) -> DataFrame:
+    """One wide observation row per run, filled in as its pages and responses land."""
+    return landings.CollectedRuns(spark, source, scratch_folder(spark)).catch_up()
+
+
 def stream_page_readings(spark: SparkSession, source: str) -> DataFrame:
     """Distinct measurements from the live pages."""
     return landings.PageReadings(spark, source, scratch_folder(spark)).catch_up()

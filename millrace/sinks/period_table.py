@@ -24,7 +24,7 @@ class PeriodTable:
     does nothing. That makes even counting updates take effect exactly once.
 
     A *scope* is a table of distinct key values and ``chunk`` numbers that selects a part of the table.
-    A table without ``time`` has a single period, and its scopes have no ``chunk``.
+    Without ``chunk`` it selects its keys at all times. A table without ``time`` has a single period.
     """
 
     def __init__(
@@ -73,6 +73,8 @@ class PeriodTable:
         return F.lit(0) if self._time is None else step_number(instant, CHUNKS_PER_PERIOD * self._chunk)
 
     def _periods_of_scope(self, scope: DataFrame) -> set[int]:
+        if "chunk" not in scope.columns:
+            return set(self.live_folders())
         return self._distinct_periods(scope, self._period(step_start("chunk", self._chunk)))
 
     def _distinct_periods(self, rows: DataFrame, period: Column) -> set[int]:

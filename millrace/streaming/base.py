@@ -46,11 +46,15 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The stream's main table as it stands."""
 
+    def landed(self, files_per_batch: int | None) -> DataFrame:
+        """The rows that the stream absorbs, as they land."""
+        return self.tables.stream(self.follows, files_per_batch)
+
     def start(self, every: timedelta | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Continue from the store's checkpoint: at intervals, or else until all landed files are read."""
         trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"} if every else {"availableNow": True}
         return (
-            self.tables.stream(self.follows, files_per_batch)
+            self.landed(files_per_batch)
             .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .trigger(**trigger)
@@ -78,3 +82,8 @@ class Stream(ABC):
 def widened(scope: DataFrame) -> DataFrame:
     """A scope together with the chunks just before and after it."""
     return materialize(scope.withColumn("chunk", F.expr("explode(sequence(chunk - 1, chunk + 1))")).distinct())
+
+
+def whole_history(scope: DataFrame) -> DataFrame:
+    """A scope's keys at all times."""
+    return scope.drop("chunk").distinct()

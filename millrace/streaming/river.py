@@ -16,7 +16,7 @@ from millrace.plans.floods import GAUGE
 from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
-from millrace.streaming.base import Stream
+from millrace.streaming.base import Stream, whole_history
 
 # A gauge's readings go by the start of the run until its first stamp arrives, and only by stamps from
 # then on. Both versions are kept apart by ``stamped``.
@@ -127,9 +127,10 @@ class FloodChains(_FlowGridStream):
         fresh = union_all(floods.event_pieces(strips), floods.value_counts(strips))
         self.pieces.replace(fresh, stale, batch_id)
 
-        pieces = self.pieces.read()
+        sites = whole_history(stale.drop("gauge"))
+        pieces = self.pieces.read(sites)
         events = floods.events_from_pieces(pieces.where("end_at IS NOT NULL"), pieces, self.chunk)
-        self.waves.overwrite(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), batch_id)
+        self.waves.replace(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), sites, batch_id)
 
     def result(self) -> DataFrame:
         return self.waves.read()

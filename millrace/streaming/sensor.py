@@ -13,7 +13,7 @@ from millrace.plans import surfing, waves
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
 from millrace.sources import wave_pages
-from millrace.streaming.base import Stream, widened
+from millrace.streaming.base import Stream, whole_history, widened
 
 SITE = ("site_id",)
 BLOCK = ("site_id", "jump_at", "return_at")
@@ -162,9 +162,10 @@ class SurfSessions(_JudgedSeries):
         # Chunks begin at midnight UTC, outside the opening hours, so no session crosses their edges.
         heights = flag_blocks(self.points.read(stale), artifacts, SITE, "measured_at").where("NOT spike")
         self.sessions.replace(surfing.sessions(heights).drop("duration_minutes", "point_count"), stale, batch_id)
+        sites = whole_history(stale)
         side_by_side(
             self.spark,
-            lambda: self.last_slots.overwrite(surfing.last_sessions(self.sessions.read()), batch_id),
+            lambda: self.last_slots.replace(surfing.last_sessions(self.sessions.read(sites)), sites, batch_id),
             lambda: self.blocks.overwrite(blocks, batch_id),
         )
 

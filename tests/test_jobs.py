@@ -312,7 +312,7 @@ def test_shuffles_follow_the_size_of_the_input_unless_they_were_chosen(spark, aw
 def test_the_command_line_passes_only_the_given_options():
     options = vars(build_parser().parse_args(["backfill-gauges", "tables", "--gauges", "2", "6", "--no-insert"]))
     assert options.pop("job") is backfill.backfill_gauges
-    assert options == {"master": None, "show": 20, "source": "tables", "gauges": [2, 6], "insert": False}
+    assert options == {"master": None, "conf": [], "show": 20, "source": "tables", "gauges": [2, 6], "insert": False}
 
 
 def test_the_command_line_publishes_a_named_query(spark, awkward_folder, tmp_path, capsys):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.functions.clock import DAY, MINUTE, QUARTER_HOUR
 from millrace.plans.waves import with_time_key
+from millrace.queries.collector import collect_runs
 from millrace.sinks.period_table import PeriodTable
 from millrace.streaming import landings, river, sensor
 from tests.awkward import awkward_tables
@@ -85,6 +86,19 @@ def test_a_stream_survives_disorder_and_stops(outcomes, name):
     assert_same_rows(result, stated(name, source))
 
 
+def test_runs_are_completed_by_late_documents_of_either_source(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    pages, responses = tables["gauge_pages"], tables["weather_responses"]
+    Random(1).shuffle(responses)
+    source = write_tables(tmp_path / "in", gauge_pages=pages[::2], weather_responses=responses[::2])
+    stream = landings.CollectedRuns(spark, source, f"{tmp_path}/store", CHUNK)
+    assert not stream.catch_up().isEmpty()
+
+    land(stream, 1, pages[1::2])
+    write_file(tmp_path / "in/weather_responses.parquet/late.parquet", "weather_responses", responses[1::2])
+    assert_same_rows(stream.catch_up(), collect_runs(spark, source))
+
+
 def test_alerts_follow_a_reading_after_a_long_pause_and_a_gauge_s_first_stamp(spark, tmp_path):
     start = utc("2024-01-01T00:00")
 
