@@ -29,17 +29,17 @@ class Facts:
     def __init__(
         self, table: DataFrame, keys: Sequence[str], *, salts: int = SALTS, broadcast_cells: int = BROADCAST_CELLS
     ) -> None:
-        self._table = materialize(table)
+        self.table = materialize(table)
         self._keys = list(keys)
         self._salts = salts
-        self.size = self._table.count()
+        self.size = self.table.count()
         self._small = self.size * len(table.columns) <= broadcast_cells
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to ``rows``; ``how`` is inner, left, left_semi or left_anti."""
         if self._small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
-        return _join_salted(rows, self._table, self._keys, how, F.lit(self._salts))
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        return _join_salted(rows, self.table, self._keys, how, F.lit(self._salts))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", **limits: int) -> DataFrame:

@@ -17,8 +17,8 @@ from millrace.operators.chunks import in_own_chunk, overlapping_chunks
 def sliding_median(values: np.ndarray, slots: int, rank_error: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """For each entry of a strip, the median and the count of the numbers in the ``slots`` that end with it.
 
-    As a window function, Spark's ``percentile`` builds a hash map for every row, a hundred times
-    slower than sorting all windows of a strip at once.
+    As a window function, Spark's ``percentile`` builds a hash map for every row. Sorting all windows
+    of a strip at once is far cheaper.
 
     Moving a full window by one slot moves any rank by at most one. So within ``rank_error``, full
     windows borrow the median of a nearby full one, and only a fraction of them is sorted.
@@ -27,10 +27,10 @@ def sliding_median(values: np.ndarray, slots: int, rank_error: float = 0.0) -> t
     counts = np.convolve(~np.isnan(values), np.ones(slots, dtype=np.int32))[: len(values)]
     slack, own = int(rank_error * slots), np.arange(len(values))
     nearby = np.minimum(own - own % (2 * slack + 1) + slack, own[-1])
-    to_sort, lender = np.unique(
-        np.where((counts == slots) & (counts[nearby] == slots), nearby, own), return_inverse=True
-    )
-    ranked, sizes, row = np.sort(windows[to_sort]), counts[to_sort], np.arange(len(to_sort))
+    may_borrow = (counts == slots) & (counts[nearby] == slots)
+    to_sort, lender = np.unique(np.where(may_borrow, nearby, own), return_inverse=True)
+    ranked, sizes, row = windows[to_sort], counts[to_sort], np.arange(len(to_sort))
+    ranked.sort()
     return (ranked[row, (sizes - 1) // 2] / 2 + ranked[row, sizes // 2] / 2)[lender], counts
 
 

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, elapsed, elapsed_whole, floor_to, shift
+from millrace.functions.clock import HOUR
 from millrace.functions.columns import ColumnOrName, as_column, evaluated_once
 from millrace.functions.curves import fixed_curve
-from millrace.functions.numbers import TOLERANCE, clip, round_half_up
+from millrace.functions.numbers import clip, round_half_up
 from millrace.layout import MAIN_FLOW, TIME_COLUMN_OF
-from millrace.operators.joins import attach
-from millrace.operators.merge import union_all
 from millrace.operators.rolling import sliding_max
-from millrace.plans.observations import cells_by_stamp, latest_readings, site_now
-from millrace.plans.rain import CANAL_LAG, latest_arrivals, surf_chance
-from millrace.session import materialize, side_by_side
+from millrace.plans.observations import cells_by_stamp
+from millrace.plans.rain import CANAL_LAG
 
 # Canal flow by river flow, both in m³/s. The intake can't take more than about 23.
 TRANSFER_KNOTS = (
@@ -42,10 +39,6 @@ CAPACITY_Q = 23.2
 PEAK_MARGIN = 2 * HOUR
 HANDOVER = CANAL_LAG + PEAK_MARGIN
 
-LOOK_BACK = 15 * DAY
-LOOK_AHEAD = 7 * DAY
-STALE_AFTER_H = 72
-
 # Without rain: the median ratio of flows a day apart, and their 10th and 90th percentile by hours ahead.
 DAILY_RECESSION = 0.961
 LOW_SPREAD = ((0, 1.0), (24, 0.718), (72, 0.574))
@@ -75,9 +68,9 @@ def main_gauge_samples(observations: DataFrame) -> DataFrame:
     return cells.selectExpr("site_id", "measured_at", f"{MAIN_FLOW} AS peak_q").where("peak_q IS NOT NULL")
 
 
-def river_peaks(samples: DataFrame) -> DataFrame:
+def river_peaks(samples: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Per site and ``slot``, the greatest flow that is about to reach the canal then."""
-    return sliding_max(samples, ["site_id"], "measured_at", "peak_q", oldest=HANDOVER, newest=CANAL_LAG - PEAK_MARGIN)
+    return sliding_max(samples, keys, "measured_at", "peak_q", oldest=HANDOVER, newest=CANAL_LAG - PEAK_MARGIN)
 
 
 def with_forecast(peaks: DataFrame) -> DataFrame:
@@ -91,32 +84,6 @@ def near_forecast(observations: DataFrame) -> DataFrame:
     return with_forecast(river_peaks(main_gauge_samples(observations)))
 
 
-def current_near_forecast(observations: DataFrame, now: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """:func:`near_forecast` from ``look_back`` before each site's ``now_at``; older samples aren't shuffled."""
-    oldest = shift(floor_to("now_at", HOUR), -look_back)
-    samples = attach(main_gauge_samples(observations), now, ["site_id"])
-    peaks = river_peaks(samples.where(shift("measured_at", HANDOVER) >= oldest))
-    return with_forecast(peaks.join(now, "site_id").where(F.col("slot") >= oldest))
-
-
-def outlook_inputs(
-    observations: DataFrame, responses: DataFrame, look_back: timedelta = LOOK_BACK
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each site's now, its :func:`current_near_forecast` and its latest rain arrivals, materialized.
-
-    All three hold a fixed number of rows per site, so they can be joined by site without skew.
-    """
-
-    def river() -> tuple[DataFrame, DataFrame]:
-        now = materialize(site_now(observations))
-        return now, materialize(current_near_forecast(observations, now, max(look_back, LOOK_BACK)))
-
-    (now, near), arrivals = side_by_side(
-        observations.sparkSession, river, lambda: materialize(latest_arrivals(responses))
-    )
-    return now, near, arrivals
-
-
 def with_band(rows: DataFrame) -> DataFrame:
     """Add ``center_q``, ``low_q`` and ``high_q`` for ``anchor_q``, ``hours`` ahead and ``rain_index``."""
     anchor, rain = F.col("anchor_q"), F.col("rain_index") * RAIN_GAIN
@@ -129,90 +96,3 @@ def with_band(rows: DataFrame) -> DataFrame:
             "high_q": F.least(high, F.lit(BAND_CEILING_Q)),
         }
     )
-
-
-def outlook_band(near: DataFrame, arrivals: DataFrame, look_ahead: timedelta = LOOK_AHEAD) -> DataFrame:
-    """Continue :func:`current_near_forecast` hour by hour with each site's latest rain arrivals.
-
-    The band starts from the last near forecast, so it doesn't jump to some unrelated level.
-    """
-    hour = floor_to("now_at", HOUR)
-    anchors = (
-        near.withColumns({"handover": shift(hour, HANDOVER), "last_hour": shift(hour, look_ahead)})
-        .where(F.col("slot").between(shift(hour, -LOOK_BACK), F.col("handover")))
-        .groupBy("site_id", "handover", "last_hour")
-        .agg(F.max_by("forecast_q", "slot").alias("anchor_q"))
-    )
-    ahead = arrivals.join(anchors, "site_id").where("arrival_at > handover AND arrival_at <= last_hour")
-    return with_band(ahead.withColumn("hours", elapsed("handover", "arrival_at"))).select(
-        "site_id",
-        "arrival_at",
-        "anchor_q",
-        "rain_index",
-        "center_q",
-        "low_q",
-        "high_q",
-        surf_chance("rain_index").alias("chance"),
-    )
-
-
-def chart_series(
-    now: DataFrame,
-    canal_flow: DataFrame,
-    near: DataFrame,
-    band: DataFrame,
-    look_back: timedelta = LOOK_BACK,
-    look_ahead: timedelta = LOOK_AHEAD,
-) -> DataFrame:
-    """Measured flow, near forecast and band on every quarter-hour around each site's now."""
-    steps = F.sequence(F.lit(-(look_back // QUARTER_HOUR)), F.lit(look_ahead // QUARTER_HOUR))
-    axis = now.withColumn("step", F.explode(steps)).select(
-        "site_id", shift(floor_to("now_at", HOUR), QUARTER_HOUR, "step").alias("slot"), F.lit(True).alias("on_axis")
-    )
-    layers = union_all(
-        canal_flow.selectExpr("site_id", "measured_at AS slot", "canal_q AS measured_q"),
-        near.select("site_id", "slot", "forecast_q"),
-        band.selectExpr("site_id", "arrival_at AS slot", "center_q", "low_q", "high_q", "chance"),
-        axis,
-    )
-    values = (F.max(name).alias(name) for name in layers.columns[2:])
-    return layers.groupBy("site_id", "slot").agg(*values).where("on_axis").drop("on_axis")
-
-
-def headlines(
-    observations: DataFrame, now: DataFrame, canal_flow: DataFrame, near: DataFrame, band: DataFrame
-) -> DataFrame:
-    """Per site: the last measured canal flow, the highest near forecast, the best hour and the river."""
-    measured = canal_flow.groupBy("site_id").agg(
-        F.max_by("canal_q", "measured_at").alias("canal_q"), F.max("measured_at").alias("canal_at")
-    )
-    coming = (
-        near.where((F.col("slot") > F.col("now_at")) & (F.col("slot") <= shift("now_at", HANDOVER)))
-        .groupBy("site_id")
-        .agg(F.max("forecast_q").alias("max_forecast_q"))
-    )
-    # A band has at most one row per hour of the look-ahead, so a site's rows fit into any window.
-    best = (
-        band.withColumn("top_chance", F.max("chance").over(Window.partitionBy("site_id")))
-        .where(f"top_chance - chance <= {TOLERANCE}")
-        .groupBy("site_id")
-        .agg(F.min(F.struct("arrival_at", "low_q", "high_q", "chance")).alias("best"))
-    )
-    river = latest_readings(observations, [MAIN_FLOW]).select("site_id", "reading", "age_minutes")
-    figures = now
-    for part in (measured, coming, best, river):
-        figures = figures.join(part, "site_id", "left")
-    return figures.withColumn("canal_age_h", elapsed_whole("canal_at", "now_at", HOUR)).selectExpr(
-        "site_id",
-        "now_at",
-        "canal_q",
-        "canal_age_h",
-        f"coalesce(canal_age_h > {STALE_AFTER_H}, false) AS stale",
-        "max_forecast_q",
-        "best.arrival_at AS best_at",
-        "best.low_q AS best_low_q",
-        "best.high_q AS best_high_q",
-        "best.chance AS best_chance",
-        "reading AS flow_q",
-        "age_minutes AS flow_age_minutes",
-    )

@@ -25,8 +25,7 @@ from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, elapsed, floor_to,
 from millrace.functions.curves import Knots, fixed_curve
 from millrace.functions.numbers import clip, round_half_up
 from millrace.layout import MAIN_GAUGE
-from millrace.operators.joins import attach, join_series
-from millrace.operators.merge import union_all
+from millrace.operators.joins import Facts, join_series
 from millrace.plans.canal_forecast import CAPACITY_Q, RAIN_GAIN, recession, transfer
 from millrace.plans.rain import CANAL_LAG
 from millrace.plans.surfing import is_open
@@ -62,24 +61,14 @@ def live_forecast(
     the river, because the canal's exports end before now and the correction must fit what follows.
     """
     origins = now.select("site_id", floor_to("now_at", QUARTER_HOUR).alias("issued_at"))
-    sites = origins.join(_section_laws(laws), "site_id", "left")
-    at_canal = _travel_to_canal(_river_series(sites, flows, look_back + WARM_UP, look_ahead))
-
-    rain = arrivals.selectExpr("site_id", "arrival_at AS hour", "rain_index")
-    rained = join_series(at_canal.withColumn("hour", floor_to("slot", HOUR)), rain, ["site_id", "hour"], "left")
-    rain_q = F.expr(f"if(branch = 'recession', {RAIN_GAIN}D * greatest(rain_index, 0D), 0D)")
-    modelled = (
-        join_series(rained, measured, ["site_id", "slot"], "left")
-        .withColumn("estimated_canal_q", F.least(transfer("river_q") + rain_q, F.lit(CAPACITY_Q)))
-        .withColumn("estimated_canal_q", round_half_up("estimated_canal_q", 1))
-        .withColumn("model_cm", fixed_curve(knots, "estimated_canal_q"))
-        .withColumn("residual", F.expr("if(slot <= issued_at, height_cm - model_cm, NULL)"))
-    )
+    sites = Facts(origins.join(_section_laws(laws), "site_id", "left"), ["site_id"])
+    gauged = _arrivals_at_main_gauge(sites, flows, look_back + WARM_UP, look_ahead)
+    modelled = _through_both_curves(_travel_to_canal(_river_series(gauged)), arrivals, knots)
+    compared = join_series(modelled, measured, ["site_id", "slot"], "left")
+    known_correction = _carried(F.expr("if(slot <= issued_at, correction_cm, NULL)"))
     return (
-        with_correction(modelled)
-        .withColumn(
-            "correction_cm", F.coalesce(_carried(F.expr("if(slot <= issued_at, correction_cm, NULL)")), F.lit(0.0))
-        )
+        with_correction(compared.withColumn("residual", F.expr("if(slot <= issued_at, height_cm - model_cm, NULL)")))
+        .withColumn("correction_cm", F.coalesce(known_correction, F.lit(0.0)))
         .withColumn("forecast_cm", clip(F.expr("model_cm + correction_cm"), 0.0, float("inf")))
         .where(F.col("slot") >= shift("issued_at", -look_back))
         .select(
@@ -135,27 +124,30 @@ def _latest_parcel(parcel: str) -> Column:
     return F.max(parcel).over(Window.partitionBy("site_id").orderBy("slot"))
 
 
-def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_ahead: timedelta) -> DataFrame:
-    """``river_q`` and ``branch`` at the main gauge for every slot since its first recent reading."""
-    recent = attach(
-        flows.where(F.col("gauge").isin(UPSTREAM_GAUGE, MAIN_GAUGE)), sites, ["site_id"]
-    ).where(F.col("slot").between(shift("issued_at", -history), F.col("issued_at")))
-    steps = F.sequence(F.lit(-(history // QUARTER_HOUR)), F.lit(look_ahead // QUARTER_HOUR))
-    axis = sites.withColumn("step", F.explode(steps)).withColumn("slot", shift("issued_at", QUARTER_HOUR, "step"))
+def _arrivals_at_main_gauge(sites: Facts, flows: DataFrame, history: timedelta, look_ahead: timedelta) -> DataFrame:
+    """Every slot around each site's now, with the measured ``main_q`` and the ``upstream`` parcel due then."""
+    gauges = sites.attach_to(flows.where(F.col("gauge").isin(UPSTREAM_GAUGE, MAIN_GAUGE)))
     arrival = F.when(F.col("gauge") == MAIN_GAUGE, F.col("slot")).otherwise(_after(_upstream_hours()))
     arriving = (
-        recent.withColumns({"left_at": F.col("slot"), "slot": arrival})
+        gauges.where(F.col("slot").between(shift("issued_at", -history), F.col("issued_at")))
+        .withColumns({"left_at": F.col("slot"), "slot": arrival})
         .groupBy("site_id", "slot")
         .agg(
             F.expr(f"max(if(gauge = {MAIN_GAUGE}, q, NULL)) AS main_q"),
             F.expr(f"max(struct(left_at, q)) FILTER (WHERE gauge = {UPSTREAM_GAUGE} AND q > 0) AS upstream"),
         )
     )
+    steps = F.sequence(F.lit(-(history // QUARTER_HOUR)), F.lit(look_ahead // QUARTER_HOUR))
+    axis = sites.table.withColumn("step", F.explode(steps)).withColumn("slot", shift("issued_at", QUARTER_HOUR, "step"))
+    return join_series(axis, arriving, ["site_id", "slot"], "left")
+
+
+def _river_series(gauged: DataFrame) -> DataFrame:
+    """``river_q`` and ``branch`` at the main gauge for every slot since its first recent reading."""
     site = Window.partitionBy("site_id")
     main_at = F.expr("if(main_q IS NULL, NULL, slot)")
     anchored = (
-        join_series(axis, arriving, ["site_id", "slot"], "left")
-        .withColumns({"last_main_q": _carried("main_q"), "last_upstream_q": _latest_parcel("upstream")["q"]})
+        gauged.withColumns({"last_main_q": _carried("main_q"), "last_upstream_q": _latest_parcel("upstream")["q"]})
         .withColumns(
             {
                 "base_q": F.min("main_q").over(site),
@@ -164,11 +156,10 @@ def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_a
                 "upstream_anchor": F.max_by("last_upstream_q", main_at).over(site),
             }
         )
-        .withColumn(
-            "known_until", F.expr("if(upstream_anchor IS NULL, main_until, greatest(main_until, upstream_until))")
-        )
-        .withColumn(
-            "known_q", F.expr("last_main_q * if(slot > main_until, coalesce(last_upstream_q / upstream_anchor, 1), 1)")
+        .selectExpr(
+            "*",
+            "if(upstream_anchor IS NULL, main_until, greatest(main_until, upstream_until)) AS known_until",
+            "last_main_q * if(slot > main_until, coalesce(last_upstream_q / upstream_anchor, 1), 1) AS known_q",
         )
     )
     floor_q = F.least("base_q", "known_q")
@@ -185,16 +176,26 @@ def _river_series(sites: DataFrame, flows: DataFrame, history: timedelta, look_a
 
 def _travel_to_canal(river: DataFrame) -> DataFrame:
     """For every slot, the water of the river series that has reached the canal last."""
-    travelled = river.withColumn("travel_h", _section_hours(F.lit(MAIN_GAUGE), "river_q", F.lit(CANAL_LAG / HOUR)))
-    parcels = travelled.select(
-        "site_id",
-        "issued_at",
-        _after(F.col("travel_h")).alias("slot"),
-        F.struct(F.col("slot").alias("left_at"), "river_q", "branch", "travel_h").alias("parcel"),
-    )
+    parcel = "struct(slot AS left_at, river_q, branch, travel_h)"
     return (
-        union_all(parcels, river.selectExpr("site_id", "issued_at", "slot", "true AS on_axis"))
+        river.withColumn("travel_h", _section_hours(F.lit(MAIN_GAUGE), "river_q", F.lit(CANAL_LAG / HOUR)))
+        .withColumn("due", _after(F.col("travel_h")))
+        .selectExpr(
+            "site_id", "issued_at", f"stack(2, due, {parcel}, false, slot, NULL, true) AS (slot, parcel, on_axis)"
+        )
         .withColumn("parcel", _latest_parcel("parcel"))
         .where("on_axis AND parcel IS NOT NULL")
         .select("site_id", "issued_at", "slot", "parcel.river_q", "parcel.branch", "parcel.travel_h")
     )
+
+
+def _through_both_curves(at_canal: DataFrame, arrivals: DataFrame, knots: Knots) -> DataFrame:
+    """Add ``estimated_canal_q`` and ``model_cm``. Measured flows hold their rain, so only the recession gets more."""
+    rain = arrivals.selectExpr("site_id", "arrival_at AS hour", "rain_index")
+    rain_q = F.expr(f"if(branch = 'recession', {RAIN_GAIN}D * greatest(rain_index, 0D), 0D)")
+    return (
+        join_series(at_canal.withColumn("hour", floor_to("slot", HOUR)), rain, ["site_id", "hour"], "left")
+        .withColumn("estimated_canal_q", F.least(transfer("river_q") + rain_q, F.lit(CAPACITY_Q)))
+        .withColumn("estimated_canal_q", round_half_up("estimated_canal_q", 1))
+        .withColumn("model_cm", fixed_curve(knots, "estimated_canal_q"))
+    )

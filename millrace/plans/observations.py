@@ -1,4 +1,4 @@
-"""From the collector's wide rows to clean series, and the state of the collection itself."""
+"""From the collector's wide rows to clean series and simple figures about them."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import HOUR, MINUTE, QUARTER_HOUR, elapsed_whole, floor_to, round_to_even, shift
-from millrace.functions.columns import let_sql
+from millrace.functions.clock import HOUR, MINUTE, elapsed_whole, floor_to
 from millrace.functions.numbers import is_present_sql
-from millrace.functions.stamps import marked_as_utc, stamp_sql, with_stamp
+from millrace.functions.stamps import marked_as_utc, with_stamp
 from millrace.operators.joins import Facts
 from millrace.operators.merge import union_all
-from millrace.operators.runs import pauses
 
 # The reservoir's operating band in metres above sea level.
 RESERVOIR_EMPTY_M = 875.50
@@ -92,34 +90,6 @@ def flows_by_gauge(wide: DataFrame) -> DataFrame:
     return wide.selectExpr(*others, f"stack({len(flows)}, {pairs}) AS (gauge, q)").where("q IS NOT NULL")
 
 
-def with_slots(observations: DataFrame) -> DataFrame:
-    """Add the quarter-hour ``slot`` that most of a row's stamps point to, with its ``votes``.
-
-    Runs slip, and a failing source repeats an old stamp, so the majority is a better guide than the
-    start of the run. That is only the ``basis`` for rows without any valid stamp.
-    """
-    voted = _with_winning_stamp(observations)
-    voted = with_stamp(voted, "if(winner IS NULL, collected_at, NULL)", "slot", utc=True)
-    return voted.withColumns(
-        {
-            "slot": round_to_even(F.coalesce("winner.instant", "slot"), QUARTER_HOUR),
-            "votes": F.expr("coalesce(-winner.against, 0)"),
-            "basis": F.expr("if(winner IS NOT NULL, 'stamps', if(slot IS NOT NULL, 'collected_at', 'none'))"),
-        }
-    ).drop("winner")
-
-
-def collector_gaps(observations: DataFrame) -> DataFrame:
-    """The stretches of quarter-hours between a site's first and last slot that no row covers."""
-    slots = with_slots(observations).select("site_id", "slot").where("slot IS NOT NULL").distinct()
-    return pauses(slots, ["site_id"], "slot", QUARTER_HOUR).select(
-        "site_id",
-        shift("after", QUARTER_HOUR).alias("first_missing"),
-        shift("until", -QUARTER_HOUR).alias("last_missing"),
-        (elapsed_whole("after", "until", QUARTER_HOUR) - 1).alias("missing_slots"),
-    )
-
-
 def channel_summary(observations: DataFrame) -> DataFrame:
     """Per site and channel: how many cells are filled, and the range and period of its readings."""
     counts = ", ".join(f"'{name}', count_if({is_present_sql(name)})" for name in layout.CHANNELS)
@@ -213,39 +183,6 @@ def reservoir_fill(observations: DataFrame) -> DataFrame:
     )
 
 
-def _with_winning_stamp(observations: DataFrame) -> DataFrame:
-    """Add the ``winner``: a row's most frequent ``instant``, and its count of votes negated as ``against``.
-
-    Usually one text fills more than half of the time cells, and then only that is parsed. The shortcut
-    needs texts that differ to be different instants: all of them plain local times with seconds, and
-    the winner not at an hour to which a skipped one could lead.
-    """
-
-    def each(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(name) for name in layout.TIME_COLUMNS)
-
-    plain = f"""greatest({each("octet_length({})")}) = 19 AND octet_length(concat_ws('', {each("{}")})) = 19 * stamps
-                AND NOT contains(concat_ws('', {each("{}")}), ' ')
-                AND NOT (substr(middle, 6, 2) = '03' AND substr(middle, 12, 5) BETWEEN '02' AND '03:00')"""
-    shortlisted = (
-        observations.withColumn("stamps", F.expr(each("int({} IS NOT NULL)", " + ")))
-        .withColumn("middle", F.expr(f"sort_array(array({each('{}')}), false)[shiftright(stamps, 1)]"))
-        .transform(with_stamp, "middle", "middle_at")
-        .withColumn("copies", F.expr(f"explode(array(if({plain}, {each('int({} <=> middle)', ' + ')}, 0)))"))
-    )
-    tallies = f"""transform(array_compact(array_distinct(texts)), text -> named_struct(
-                    'instant', {stamp_sql("text")}, 'n', size(texts) - size(array_remove(texts, text))))"""
-    full_count = """array_min(transform(
-        filter(tallies, tally -> tally.instant IS NOT NULL),
-        tally -> named_struct(
-          'against', aggregate(tallies, 0, (n, other) -> n - if(other.instant = tally.instant, other.n, 0)),
-          'instant', tally.instant)))"""
-    winner = f"""if(middle_at IS NOT NULL AND 2 * copies > stamps,
-                    named_struct('against', -copies, 'instant', middle_at),
-                    {let_sql("texts", f"array({each('{}')})", let_sql("tallies", tallies, full_count))})"""
-    return shortlisted.withColumn("winner", F.expr(winner)).drop("stamps", "middle", "middle_at", "copies")
-
-
 def _readings_of_groups(observations: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
     stored = set(observations.columns)
     groups = [present for group in groups if (present := [name for name in group if name in stored])]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import layout
 from millrace.jobs import backfill as backfill_jobs
 from millrace.jobs import charts, cycle, loads
-from millrace.plans import backfill, collection, observations
+from millrace.plans import backfill, collection, observations, slots
 from millrace.session import scratch_folder
 from millrace.sources.tables import Tables
 
@@ -54,13 +54,13 @@ def channel_series(spark: SparkSession, source: str) -> DataFrame:
 
 def observation_slots(spark: SparkSession, source: str) -> DataFrame:
     """The quarter-hour to which each observation row belongs."""
-    slotted = observations.with_slots(Tables(spark, source).observations)
+    slotted = slots.with_slots(Tables(spark, source).observations)
     return slotted.select("obs_id", "site_id", "slot", "votes", "basis")
 
 
 def collector_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The stretches in which collector runs were missed."""
-    return observations.collector_gaps(Tables(spark, source).observations)
+    return slots.collector_gaps(Tables(spark, source).observations)
 
 
 def channel_summary(spark: SparkSession, source: str) -> DataFrame:

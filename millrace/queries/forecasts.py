@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs import charts
 from millrace.layout import MAIN_GAUGE
 from millrace.plans import alignment, floods, live_model, rain, travel_times, wave_forecast
-from millrace.plans import canal_forecast as canal
+from millrace.plans.canal_forecast import near_forecast
+from millrace.plans.canal_outlook import CanalOutlook
 from millrace.plans.observations import site_now
 from millrace.session import materialize, scratch_folder, side_by_side
+from millrace.sources.lines import check_canal_lines
 from millrace.sources.tables import Tables
 
 
 def canal_near_forecast(spark: SparkSession, source: str) -> DataFrame:
     """The canal flow that the main gauge's peak some 4.5 hours earlier implies, over the whole history."""
-    return canal.near_forecast(Tables(spark, source).observations)
+    return near_forecast(Tables(spark, source).observations)
 
 
 def rain_arrival_index(spark: SparkSession, source: str) -> DataFrame:
@@ -26,8 +28,7 @@ def rain_arrival_index(spark: SparkSession, source: str) -> DataFrame:
 def rain_outlook_band(spark: SparkSession, source: str) -> DataFrame:
     """The range in which the canal flow should stay over the next days."""
     tables = Tables(spark, source)
-    _, near, arrivals = canal.outlook_inputs(tables.observations, tables.weather_responses)
-    return canal.outlook_band(near, arrivals)
+    return CanalOutlook(tables.observations, tables.weather_responses).band()
 
 
 def canal_forecast(spark: SparkSession, source: str) -> DataFrame:
@@ -38,9 +39,8 @@ def canal_forecast(spark: SparkSession, source: str) -> DataFrame:
 def forecast_headlines(spark: SparkSession, source: str) -> DataFrame:
     """The figures above each site's canal chart."""
     tables = Tables(spark, source)
-    now, near, arrivals = canal.outlook_inputs(tables.observations, tables.weather_responses)
-    measured = alignment.canal_flow(tables.canal_readings)
-    return canal.headlines(tables.observations, now, measured, near, canal.outlook_band(near, arrivals))
+    outlook = CanalOutlook(tables.observations, tables.weather_responses)
+    return outlook.headlines(check_canal_lines(tables.canal_readings))
 
 
 def wave_height_forecast(spark: SparkSession, source: str) -> DataFrame:
