@@ -107,19 +107,14 @@ def store_last_slots(heights: DataFrame, output: str) -> DataFrame:
 
 def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
     """Write the stored lines as the CSV export ``wave_series``, one line per canonical minute."""
-    lines = Tables(spark, source).wave_readings
-    checked = materialize(
-        check_wave_lines(lines).withColumn("time_text", F.expr("if(reason IS NULL, NULL, time_text)"))
-    )
+    lines = check_wave_lines(Tables(spark, source).wave_readings)
+    checked = materialize(lines.withColumn("time_text", F.expr("if(reason IS NULL, NULL, time_text)")))
 
     def export() -> DataFrame:
         points = materialize(waves.normalize(checked))
         ordered = waves.with_time_key(points.orderBy(*waves.POINT))
-        publish(
-            ordered.selectExpr("site_id", "metric", "time_key AS time", "reading AS value"),
-            f"{output}/wave_series",
-            "csv",
-        )
+        columns = ("site_id", "metric", "time_key AS time", "reading AS value")
+        publish(ordered.selectExpr(*columns), f"{output}/wave_series", "csv")
         return points
 
     rejects = checked.where("reason IS NOT NULL").drop("stamped_at")
@@ -130,9 +125,8 @@ def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
 def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
     """Write all stored heights in time order as ``judged_heights``, split into ``spike=false`` and ``spike=true``."""
     flagged = waves.flagged_heights(Tables(spark, source).wave_readings)
-    ordered = flagged.repartitionByRange("site_id", "measured_at").sortWithinPartitions(
-        "spike", "site_id", "measured_at"
-    )
+    order = ("site_id", "measured_at")
+    ordered = flagged.repartitionByRange(*order).sortWithinPartitions("spike", *order)
     return Outcome(publish_table(ordered, f"{output}/judged_heights", ["spike"]))
 
 
@@ -140,7 +134,5 @@ def _stored_series(tables: Tables, output: str, name: str) -> DataFrame:
     stored = read_published(tables.spark, f"{output}/{name}", STORED_SCHEMA)
     if stored is not None:
         return stored
-    lines = tables.read_optional("wave_readings").where(
-        "metric = 'height'" if name == HEIGHTS else "metric <> 'height'"
-    )
-    return waves.stored_points(lines).withColumn("dropped", F.lit(False))
+    belongs = "metric = 'height'" if name == HEIGHTS else "metric <> 'height'"
+    return waves.stored_points(tables.read_optional("wave_readings").where(belongs)).withColumn("dropped", F.lit(False))

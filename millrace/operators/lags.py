@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import QUARTER_HOUR, WEEK, step_number
+from millrace.functions.columns import evaluated_once
 from millrace.operators.chunks import overlapping_chunks
 
 
@@ -29,7 +30,7 @@ def with_history(
         overlapping_chunks(grid, time, before=reach, chunk=chunk)
         .groupBy("chunk", *keys)
         .agg(F.sort_array(F.collect_list(F.struct(index.alias("at"), *payload))).alias("cells"))
-        .selectExpr(*keys, "cells", f"{history} AS history")
+        .select(*keys, "cells", evaluated_once(F.expr(history)).alias("history"))
         .selectExpr(*keys, "history", "inline_outer(cells)")
         .where(f"at >= {lead_in}")
     )

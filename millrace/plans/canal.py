@@ -28,7 +28,5 @@ def mark_superseded(checked_lines: DataFrame) -> DataFrame:
     """Give the ok lines that a later line corrects the ``status`` superseded. The lines are read twice."""
     line = ["line_id", "site_id", "measured_at"]
     winners = series(checked_lines).selectExpr(*line, "true AS current")
-    marked = join_series(checked_lines, winners, line, "left")
-    return marked.withColumn(
-        "status", F.expr("if(status = 'ok' AND current IS NULL, 'superseded', status)")
-    ).drop("current")
+    status = F.expr("if(status = 'ok' AND current IS NULL, 'superseded', status)")
+    return join_series(checked_lines, winners, line, "left").withColumn("status", status).drop("current")

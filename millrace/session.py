@@ -20,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results don't depend on these settings; they only save time and disk.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

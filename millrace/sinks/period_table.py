@@ -90,9 +90,8 @@ class PeriodTable:
     def _select(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
         if "chunk" not in scope.columns:
             return rows.join(scope, scope.columns, how)
-        return rows.withColumn(
-            "chunk", step_number(self._time, self._chunk)
-        ).join(scope, scope.columns, how).drop("chunk")
+        chunked = rows.withColumn("chunk", step_number(self._time, self._chunk))
+        return chunked.join(scope, scope.columns, how).drop("chunk")
 
     def _commit(self, rows: DataFrame, periods: Collection[int], batch_id: int) -> None:
         attempt = f"data/{batch_id}-{uuid.uuid4().hex}"

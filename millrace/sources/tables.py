@@ -34,6 +34,9 @@ SCHEMAS = {
     "wave_curve": "canal_q_m3s double, height_cm double",
 }
 
+# A long backlog is taken in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -60,10 +63,9 @@ class Tables:
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """Follow a table as files land in it, however old their modification times are."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
         # A plain path would have to be a folder; a pattern matches a single file as well.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{name}.parquet}}")
 

@@ -243,9 +243,8 @@ def test_the_live_model_sees_a_flood_coming_and_lets_it_recede(spark, tmp_path):
     assert (branches["gauge"]["river_q"] == 6).all() and not branches["gauge"]["surfable"].any()
     assert branches["upstream"]["river_q"].max() == pytest.approx(18)
     assert branches["upstream"]["travel_h"].min() < 4.5 < branches["gauge"]["travel_h"].min()
-    assert branches[
-        "recession"
-    ]["river_q"].is_monotonic_decreasing and branches["recession"]["river_q"].between(6, 18).all()
+    receding = branches["recession"]["river_q"]
+    assert receding.is_monotonic_decreasing and receding.between(6, 18).all()
     assert set(local(series[series["surfable"]]["slot"]).dt.hour) == set(range(8, 20))
 
 

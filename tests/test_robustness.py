@@ -15,6 +15,7 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
 ABSURD = (sys.float_info.max, -sys.float_info.max, 1e200, 5e-324, -0.0)
+UNSCALABLE = "Cartesian|NestedLoop|BatchEvalPython"
 
 
 def run_all(spark, folder: str) -> dict[str, int | str]:
@@ -22,7 +23,9 @@ def run_all(spark, folder: str) -> dict[str, int | str]:
 
     def outcome(query):
         try:
-            return query(spark, folder).toArrow().num_rows
+            result = query(spark, folder)
+            assert not re.search(UNSCALABLE, plan_of(result))
+            return result.toArrow().num_rows
         except Exception as error:
             return str(error)[-300:]
 
