@@ -33,6 +33,10 @@ STREAMS = {
 CHUNK = 2 * DAY
 
 
+def stop(*_):
+    raise RuntimeError("made-up stop")
+
+
 def land(stream, number: int, rows: list[dict]) -> None:
     write_file(Path(stream.tables.path(stream.follows)) / f"landed-{number}.parquet", stream.follows, rows)
 
@@ -57,9 +61,6 @@ def run_in_disorder(spark, name: str, folder: Path):
     def restarted():
         return kind(spark, source, f"{folder}/store", CHUNK)
 
-    def stop(*_):
-        raise RuntimeError("made-up stop")
-
     restarted().catch_up()
     before_commit, after_commit = restarted(), restarted()
     getattr(before_commit, last_table)._commit = stop
@@ -96,6 +97,10 @@ def test_runs_are_completed_by_late_documents_of_either_source(spark, tmp_path):
 
     land(stream, 1, pages[1::2])
     write_file(tmp_path / "in/weather_responses.parquet/late.parquet", "weather_responses", responses[1::2])
+    interrupted = landings.CollectedRuns(spark, source, f"{tmp_path}/store", CHUNK)
+    interrupted.runs._commit = stop
+    with pytest.raises(StreamingQueryException, match="made-up stop"):
+        interrupted.catch_up()
     assert_same_rows(stream.catch_up(), collect_runs(spark, source))
 
 
