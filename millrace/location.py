@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -68,3 +70,22 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class OwnFolders:
+    """Names new entries of a folder, and can remove exactly those again."""
+
+    def __init__(self, parent: Location) -> None:
+        self._parent = parent
+        self._made: dict[str, Location] = {}
+
+    def new(self, kind: str) -> Location:
+        """A location that nothing else uses."""
+        location = self._parent / f"{kind}-{uuid.uuid4().hex}"
+        self._made[location.name] = location
+        return location
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this object named. Any other is left alone."""
+        if location := self._made.pop(name, None):
+            location._files.delete(location._path, True)
