@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_folder():
     """Realistic tables of fifteen sites."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
