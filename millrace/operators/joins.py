@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,13 @@ class Facts:
             return rows.join(F.broadcast(self.table), self._keys, how)
         return _join_salted(rows, self.table, self._keys, how, F.lit(self._salts))
 
+    def patch(self, rows: DataFrame, needed: Column) -> DataFrame:
+        """Left-join the facts to ``rows``. If that takes a shuffle, only the rows where they are ``needed`` move."""
+        if self._small:
+            return self.attach_to(rows, "left")
+        patched = join_lookups(rows.where(needed), self.table, self._keys, "left")
+        return patched.unionByName(rows.where(~needed), allowMissingColumns=True)
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", **limits: int) -> DataFrame:
     """Join :class:`Facts` that are needed only once."""
@@ -84,6 +92,8 @@ def spread(documents: DataFrame) -> DataFrame:
 
 
 def _join_salted(rows: DataFrame, lookups: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
-    spread_rows = rows.withColumn("salt", F.pmod(F.expr("hash(*)"), salts)).drop("salts")
+    hashable = (field.name for field in rows.schema if not re.search("map<|variant", field.dataType.simpleString()))
+    content = F.hash(*(f"`{name.replace('`', '``')}`" for name in hashable))
+    spread_rows = rows.withColumn("salt", F.pmod(content, salts)).drop("salts")
     copies = lookups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
     return join_series(spread_rows, copies, [*keys, "salt"], how).drop("salt")
