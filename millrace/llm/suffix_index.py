@@ -182,7 +182,7 @@ def _sorted_suffixes(
             entries |= {
                 "prefix": pa.Array.from_buffers(pa.binary(prefix_bytes), len(order), [None, pa.py_buffer(prefixes)]),
                 "salt": spare * (1 + (entries["key_id"] ^ entries["start"]) % MAX_SHARDS),
-                "shared": spare | np.append(spare[1:], False),
+                "shared": spare | np.append(spare[1:], False) | (entries["run"] > entries["windows"]),
                 "spare": spare,
             }
             yield batches.record_batch(fields, entries)
