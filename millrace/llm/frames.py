@@ -9,6 +9,8 @@ from millrace.session import scratch_folder
 
 ROW_KEY = ("key_id", "key_text")
 
+_ASIDE = "given column "
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
@@ -22,26 +24,28 @@ def row_key() -> list[Column]:
 
 
 def pack(docs: DataFrame, *working: Column) -> DataFrame:
-    """Move all columns into a struct named ``row``, next to the given working columns."""
-    return docs.select(F.struct("*").alias("row"), *working)
+    """Set all columns aside under names that no operator uses, next to the given working columns."""
+    both = docs.select("*", *working)
+    aside = [f"{_ASIDE}{place}:{name}" for place, name in enumerate(docs.columns)]
+    return both.toDF(*aside, *both.columns[len(aside) :])
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
-    """Undo :func:`pack` and add ``results``; each takes the place of a column with its name."""
-    pending = dict(results)
-    columns = []
-    for name in packed.schema["row"].dataType.names:
-        if name.lower() in pending:
+    """Undo :func:`pack` and add ``results``; each takes the place of the columns with its name."""
+    pending, columns = dict(results), []
+    for aside in (name for name in packed.columns if name.startswith(_ASIDE)):
+        name = aside.partition(":")[2]
+        if name.lower() not in results:
+            columns.append(F.col(f"`{aside.replace('`', '``')}`").alias(name))
+        elif name.lower() in pending:
             columns.append(pending.pop(name.lower()).alias(name.lower()))
-        else:
-            columns.append(F.col("row").getField(name).alias(name))
     return packed.select(*columns, *(column.alias(name) for name, column in pending.items()))
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is evaluated once, even below a filter on one of them."""
     expanded = pack(docs, F.inline(F.array(result)))
-    return unpack(expanded, **{name: F.col(name) for name in expanded.columns[1:]})
+    return unpack(expanded, **{name: F.col(name) for name in expanded.columns[len(docs.columns) :]})
 
 
 def stored(frame: DataFrame) -> DataFrame:

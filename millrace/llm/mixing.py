@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import evaluated_once
 from millrace.llm.frames import pack, text_or_empty, unpack
 from millrace.operators.joins import BROADCAST_CELLS, join_lookups
 from millrace.session import materialize
@@ -69,7 +70,7 @@ def mix_sources(
         rows = join_lookups(rows, tables, _SOURCE, counts=rates)
     quantile = (F.shiftrightunsigned("draw", 12) + 0.5) / float(2**52)
     n_copies = F.col("fewest") + F.size(F.filter("cdf", lambda below: below < quantile))
-    drawn = rows.select("row", "draw", "rate", F.explode(F.array(n_copies)).alias("n_copies")).where("n_copies > 0")
+    drawn = rows.withColumn("n_copies", evaluated_once(n_copies)).where("n_copies > 0")
 
     last = F.col("n_copies") - 1
     blocks = drawn.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import evaluated_once
 from millrace.llm.frames import pack, unpack
 from millrace.llm.statistics import STATISTICS, text_statistics
 
@@ -104,7 +105,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3)
     Only the whole text is an input, so repeated rows score alike. A null text scores like the empty one.
     Nothing is shuffled. No rows in, no rows out.
     """
-    measured = pack(docs, F.explode(F.array(text_statistics())).alias("statistics"))
+    measured = pack(docs, evaluated_once(text_statistics()).alias("statistics"))
     scored = measured.withColumn("score", model.probability(F.col("statistics")))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
 
