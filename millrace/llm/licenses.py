@@ -58,9 +58,9 @@ class Grams:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Grams:
-        """All words and word pairs of some texts."""
+        """All words and word pairs of some texts. Numbers are left out, so that all versions of a licence are alike."""
         words = batches.plain_words(texts)
-        vocabulary = pc.unique(words.values)
+        vocabulary = pc.unique(words.values.filter(pc.invert(pc.utf8_is_digit(words.values))))
         return cls(vocabulary, np.unique(_word_pairs(words, vocabulary)[2]))
 
     def __len__(self) -> int:
@@ -196,7 +196,7 @@ def _sample_lines(docs: DataFrame, limit: int) -> list[str]:
 def _training_set(
     known: list[tuple[str, str]], plain: list[str], examples: Sequence[tuple[str, str]]
 ) -> list[tuple[str, str]]:
-    """Templates and lookalikes as they are, after a preamble, or within plain text; and plain text. Shuffled."""
+    """Templates and lookalikes as they are, after a preamble, or within plain text; plain text; lone words."""
     chance = random.Random(0)
 
     def variant(name: str, text: str) -> str:
@@ -209,7 +209,9 @@ def _training_set(
 
     wordings = [*known, *((UNKNOWN, text) for text in LOOKALIKES)]
     labelled = [(name, variant(name, text)) for name, text in wordings for _ in range(_VARIANTS)]
-    labelled += [*((UNKNOWN, text) for text in (*plain, *[""] * _VARIANTS)), *examples]
+    vocabulary = [word for _, text in known for word in text.split()]
+    scraps = [" ".join(chance.sample(vocabulary, size)) for size in (0, 1) for _ in range(len(labelled) // 4)]
+    labelled += [*((UNKNOWN, text) for text in (*plain, *scraps)), *examples]
     chance.shuffle(labelled)
     return labelled
 
