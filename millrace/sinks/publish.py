@@ -21,14 +21,21 @@ _OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": "fal
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as parquet, csv or json and make them the content of ``path``."""
-    target = Location(rows.sparkSession, path)
+    """Write ``rows`` as parquet, csv or json and make them the content of ``path``.
+
+    If that fails, the earlier content stays.
+    """
+    target, had_content = Location(rows.sparkSession, path), recover(rows.sparkSession, path)
     staged = target.parent / f"_staging/{uuid.uuid4().hex}"
     rows.write.format(file_format).options(**_OPTIONS[file_format]).partitionBy(*partition_by).save(str(staged))
-    if target.exists():
+    if had_content:
         last = _backups(target).last_child()
         target.move_to(_backups(target) / f"{int(last.name) + 1 if last else 1:09d}")
-    staged.move_to(target)
+    try:
+        staged.move_to(target)
+    except Exception:
+        recover(rows.sparkSession, path)
+        raise
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
