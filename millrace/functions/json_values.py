@@ -1,46 +1,65 @@
 """Reading JSON by a schema, such that a part of the wrong type costs only that part.
 
 ``from_json`` is fast but loses a whole array to one odd entry. So the few documents that don't fit the
-schema are read a second time as variants, part by part. Only JSON numbers count as doubles; numeric
-strings and booleans, which Spark would convert, are null.
+schema are read a second time, a level at a time. Only JSON numbers count as doubles; numeric strings and
+booleans, which Spark would convert, are null. Of members with the same name, the last counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from millrace.functions.columns import let_sql
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
+# A level is read as text, which would make "5" and 5 alike. So all strings, names included, first get this
+# mark, with which no other value starts.
+_MARK = "s"
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+
 
 def parse_json(text: str, schema: str) -> Column:
     """Read the SQL expression ``text``; null if it is invalid JSON or anything follows the value."""
-    # Spark stops after the first value. Inside a wrapper it has to read on to the closing member.
-    wrapped = f"""'{{"value":[' || {text} || '],"closed":true}}'"""
-    fast = f"from_json(wrapped, 'value array<{schema}>, closed boolean, misfit string', {_STRICT})"
-    whole = "try_variant_get(json, '$.closed', 'boolean') AND try_variant_get(json, '$.value[1]') IS NULL"
-    value = _conform("try_variant_get(json, '$.value[0]')", DataType.fromDDL(schema))
-    careful = let_sql("json", "try_parse_json(wrapped)", f"if({whole}, {value}, NULL)")
-    fits = "read.misfit IS NULL AND read.closed AND size(read.value) = 1"
-    return F.expr(let_sql("wrapped", wrapped, let_sql("read", fast, f"if({fits}, read.value[0], {careful})")))
+    # Spark stops after the first value. Text that closed the bracket itself would give both arrays one length.
+    alone = "json_array_length('[' || json || ']') = 1 AND json_array_length('[' || json || ',0]') = 2"
+    fast = f"""from_json('{{"value":' || json || '}}', 'value {schema}, misfit string', {_STRICT})"""
+    careful = let_sql("whole", f"get({_items(f"'[' || {_marked('json')} || ']'")}, 0)", _conform("whole", schema))
+    read = let_sql("read", fast, f"if(read.misfit IS NULL, read.value, {careful})")
+    return F.expr(let_sql("json", text, f"if({alone}, {read}, NULL)"))
 
 
 def parse_leading_json(text: str, schema: str) -> Column:
-    """Read the JSON value with which the SQL expression ``text`` starts, whatever follows it."""
-    return F.expr(let_sql("json", f"try_parse_json({text})", _conform("json", DataType.fromDDL(schema))))
+    """Read the JSON array or object with which the SQL expression ``text`` starts, whatever follows it."""
+    return F.expr(let_sql("whole", _marked(text), _conform("whole", schema)))
+
+
+def _marked(text: str) -> str:
+    return f"""regexp_replace({text}, r'"{_STRING_BODY}"', '"{_MARK}$1"')"""
+
+
+def _items(array: str) -> str:
+    return f"from_json({array}, 'array<string>', {_STRICT})"
 
 
-def _conform(variant: str, kind: DataType, depth: int = 0) -> str:
+def _conform(part: str, schema: str | DataType, depth: int = 0) -> str:
+    """SQL that reads ``part``, the marked text of a value, as a type; null where the two don't agree."""
+    kind = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    inner = f"level{depth}"
     if isinstance(kind, ArrayType):
-        item = _conform(f"item{depth}", kind.elementType, depth + 1)
-        return f"transform(try_cast({variant} AS array<variant>), item{depth} -> {item})"
+        items = f"transform({_items(part)}, {inner} -> {_conform(inner, kind.elementType, depth + 1)})"
+        return f"if(startswith({part}, '['), {items}, NULL)"
     if isinstance(kind, StructType):
-        members = ((field.name, f"try_variant_get({variant}, '$.{field.name}')", field.dataType) for field in kind)
-        fields = ", ".join(f"'{name}', {_conform(member, wanted, depth)}" for name, member, wanted in members)
-        return f"if(try_cast({variant} AS map<string, variant>) IS NULL, NULL, named_struct({fields}))"
+        names = ", ".join(f"{_MARK}{name} string" for name in kind.names)
+        fields = (f"'{each.name}', {_conform(f'{inner}.{_MARK}{each.name}', each.dataType, depth + 1)}" for each in kind)
+        struct = f"if({inner}.misfit IS NULL, named_struct({', '.join(fields)}), NULL)"
+        members = f"from_json({part}, '{names}, misfit string', {_STRICT})"
+        return f"if(startswith({part}, '{{'), {let_sql(inner, members, struct)}, NULL)"
+    if isinstance(kind, StringType):
+        as_written = f"""regexp_replace({part}, r'"{_MARK}{_STRING_BODY}"', '"$1"')"""
+        return f"if(startswith({part}, '{_MARK}'), substr({part}, 2), {as_written})"
     if isinstance(kind, DoubleType):
-        return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
-    return f"try_cast({variant} AS {kind.simpleString()})"
+        return f"if({part} RLIKE '^-?[0-9]', try_cast({part} AS double), NULL)"
+    return f"try_cast({part} AS {kind.simpleString()})"

@@ -36,7 +36,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``reason`` says why a page yields nothing. A faulty temperature series only makes that array null.
     """
     arrays = F.struct(chart_labels("html").alias("labels"), *(chart_values("html", m).alias(m) for m in SERIES_NAMES))
-    charts = spread(pages.dropDuplicates(["page_id"])).select(
+    charts = spread(pages).select(
         "page_id", "site_id", "fetched_at", F.col("html").isNull().alias("failed"), F.inline(F.array(arrays))
     )
     timed = charts.withColumn("shown", evaluated_once(chart_times("labels", "fetched_at"))).withColumn(
@@ -56,7 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 WHEN size(filter(shown, (time, pos) ->
                        time IS NOT NULL AND coalesce(height[pos], temperature[pos]) IS NOT NULL)) = 0
                 THEN 'no_points' END AS reason""",
-    )
+    ).dropDuplicates(["page_id"])
 
 
 def page_points(parsed: DataFrame, metrics: Sequence[str] = tuple(SERIES_NAMES)) -> DataFrame:

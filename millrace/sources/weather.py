@@ -9,37 +9,51 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import parse_json
 from millrace.layout import SOIL_LAYERS
-from millrace.operators.joins import spread
+from millrace.operators.joins import attach, spread
+from millrace.session import materialize
 
 SOIL_VARIABLES = tuple(f"soil_moisture_{layer}" for layer in SOIL_LAYERS)
 VARIABLES = ("precipitation", "precipitation_sum", "temperature_2m", *SOIL_VARIABLES)
 
 RESPONSE_COLUMNS = ("response_id", "site_id", "run_at", "kind")
+CURRENT_SCHEMA = "struct<precipitation: double, temperature_2m: double>"
 
 
 def locations(responses: DataFrame, schema: str) -> DataFrame:
-    """One row per distinct response and ``point``, with its ``location`` read by a struct ``schema``.
+    """One row per response and ``point``, with its ``location`` read by a struct ``schema``.
 
     Locations carry no names; they pair with the requested points by position, ``point_no``. Pairs
-    whose name is null or came before are skipped.
+    whose name is null or came before are skipped. Copies of a response are left for the caller to drop,
+    once they are small. Rows of :func:`all_locations` pass through.
     """
-    listed = F.when(F.col("body").rlike(r"^\s*+\["), parse_json("body", f"array<{schema}>"))
-    found = listed.otherwise(F.array(parse_json("body", schema)))
+    if "location" in responses.columns:
+        return responses
+    listed = F.expr(r"if(body RLIKE r'^\s*+\[', body, '[' || body || ']')")
+    found = parse_json("listed", f"array<{schema}>")
+    # Two objects with a comma between them are only valid inside the added brackets.
+    whole = F.expr("listed = body OR json_array_length(listed) = 1")
     return (
-        spread(responses.dropDuplicates(["response_id"]))
-        .select(*RESPONSE_COLUMNS, "points", F.posexplode(found).alias("point_no", "location"))
+        spread(responses)
+        .withColumn("listed", listed)
+        .select(*RESPONSE_COLUMNS, "points", F.posexplode(F.when(whole, found)).alias("point_no", "location"))
         .selectExpr(*RESPONSE_COLUMNS, "points", "get(points, point_no) AS point", "point_no", "location")
         .where("array_position(points, point) = point_no + 1")
         .drop("points")
     )
 
 
+def all_locations(responses: DataFrame) -> DataFrame:
+    """:func:`locations` with everything that any kind of response holds, parsed once for several readers."""
+    block = _block_schema(VARIABLES)
+    return materialize(locations(responses, f"struct<current: {CURRENT_SCHEMA}, hourly: {block}, daily: {block}>"))
+
+
 def variable_arrays(responses: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """One row per response, point and ``variable``, with its ``times`` and ``readings`` as arrays.
 
     Locations without any time have no rows. The two arrays may differ in length.
     """
-    block = f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in variables)}>"
+    block = _block_schema(variables)
     arrays = ", ".join(f"'{name}', block.{name}" for name in variables)
     return (
         locations(responses.where("kind <> 'current'"), f"struct<hourly: {block}, daily: {block}>")
@@ -73,11 +87,9 @@ def long_series(arrays: DataFrame) -> DataFrame:
 
 def fruitless_responses(responses: DataFrame, arrays: DataFrame) -> DataFrame:
     """The responses that should hold series but gave no :func:`variable_arrays`, with a ``reason``."""
-    fruitless = (
-        responses.where("kind <> 'current'")
-        .dropDuplicates(["response_id"])
-        .join(arrays.select("response_id").distinct(), "response_id", "left_anti")
-    )
+    expected = responses.where("kind <> 'current'")
+    lacking = expected.select("response_id").subtract(arrays.select("response_id"))
+    fruitless = attach(expected, lacking, ["response_id"], "left_semi", salts=1).dropDuplicates(["response_id"])
     reason = (
         F.when(F.isnull("body"), "request_failed")
         .when(parse_json("body", "string").isNull(), "invalid_json")
@@ -85,3 +97,7 @@ def fruitless_responses(responses: DataFrame, arrays: DataFrame) -> DataFrame:
         .otherwise("no_series")
     )
     return fruitless.withColumn("reason", reason)
+
+
+def _block_schema(variables: Sequence[str]) -> str:
+    return f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in variables)}>"
