@@ -104,3 +104,10 @@ ARCHIVE_SOURCE_OF = {
 GAUGE_CHANNELS = station_channels(*GAUGE_STATIONS)
 PAGE_CHANNELS = tuple(name for name in TIME_COLUMN_OF if name not in (*SOIL_COLUMNS, "groundwater_depth_m"))
 WEATHER_CHANNELS = tuple(name for name in COLUMNS if name in ARCHIVE_SOURCE_OF)
+
+OBSERVATION_TYPES = {
+    "obs_id": "bigint",
+    "site_id": "bigint",
+    **{name: "double" if name in CHANNELS else "string" for name in COLUMNS},
+}
+OBSERVATION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in OBSERVATION_TYPES.items())

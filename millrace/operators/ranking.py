@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import SALTS, join_series
+from millrace.session import materialize
+
+# Spark's increasing ids have the partition above this many bits of row number.
+_ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str]) -> DataFrame:
@@ -35,6 +40,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], bucket: Column, order: Seq
     )
 
 
+def number_all(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, counting all rows from 1 by ``order``. Only the size of each sorted partition is collected."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("row_no", F.monotonically_increasing_id()))
+    partition = f"int(shiftright(row_no, {_ROW_BITS}))"
+    sizes = dict(map(tuple, placed.groupBy(F.expr(partition)).count().collect()))
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
+    return placed.withColumn("row_no", F.expr(f"{first} + row_no % {2**_ROW_BITS}"))
+
+
 def last_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, block: Column) -> DataFrame:
     """Keep each group's ``count`` rows with the greatest ``order`` and number them as ``pos`` from 1.
 
