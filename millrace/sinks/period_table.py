@@ -1,91 +1,148 @@
-"""A Parquet table that streaming batches update by rewriting only the periods they touch."""
+"""A Parquet table that batches update by rewriting only the days and sites that they change."""
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.clock import WEEK, step_number, step_start
-from millrace.location import Location
+from millrace.functions.clock import DAY, WEEK, step_number
+from millrace.location import Location, OwnFolders
+from millrace.operators.joins import attach, join_series
+from millrace.session import materialize
 
-CHUNKS_PER_PERIOD = 4
+SITE_BUCKETS = 16
 
 
 class PeriodTable:
-    """Rows in one folder per period of their ``time``, listed by a small manifest per batch.
+    """Rows in *cells* of one UTC day of their ``time`` and one bucket of sites.
 
-    Data folders are never changed. A batch writes new ones and then its manifest, which is the
-    commit: after a stop the batch either runs again from the previous manifest or finds its own and
-    does nothing. That makes even counting updates take effect exactly once.
+    A batch writes the cells that it changes into a new folder, and then a manifest that says which folder
+    holds the current version of each cell. The manifest is the commit: after a stop the batch either runs
+    again from the previous one or finds its own and does nothing. That makes even counting updates take
+    effect exactly once. An update without a ``batch_id`` must be one that can be repeated.
 
-    A *scope* is a table of distinct key values and ``chunk`` numbers that selects a part of the table.
-    Without ``chunk`` it selects its keys at all times. A table without ``time`` has a single period.
+    Only numbers of cells are collected, so the calendar limits them, not the amount of data. A table
+    without ``time`` has one cell per bucket. Superseded folders stay as backups; with ``keep_batches``, those
+    that this object wrote are removed that many commits later.
+
+    A *scope* is a table of distinct ``site_id``, further keys and ``chunk`` numbers that selects a part of
+    the table. Without ``chunk`` it selects its keys at all times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time: str | None = None, chunk: timedelta = WEEK
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: str | None = None,
+        chunk: timedelta = WEEK,
+        keep_batches: int | None = None,
     ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
+        self._own = OwnFolders(self._root / "data")
         self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._time = time
         self._chunk = chunk
+        self._keep_batches = keep_batches
+        self._superseded: deque[set[str]] = deque()
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those in ``scope``. Only the folders that a scope touches are opened."""
-        if scope is None:
-            return self._scan(None)
-        return self._select(self._scan(self._periods_of_scope(scope)), scope, "left_semi")
-
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Merge ``changes``, which are read twice; ``combine`` reduces stored and new rows to one per key."""
-        if not self.has_batch(batch_id):
-            periods = self._distinct_periods(changes, self._period(self._time))
-            self._commit(combine(self._scan(periods).unionByName(changes)), periods, batch_id)
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self.has_batch(0)
 
-    def replace(self, rows: DataFrame, scope: DataFrame, batch_id: int) -> None:
-        """Make the part of ``rows`` that lies in ``scope`` the table's whole content there."""
-        if not self.has_batch(batch_id):
-            periods = self._periods_of_scope(scope)
-            untouched = self._select(self._scan(periods), scope, "left_anti")
-            self._commit(untouched.unionByName(self._select(rows, scope, "left_semi")), periods, batch_id)
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether a batch has already been committed."""
+        return batch_id is not None and self._manifest()["batch"] >= batch_id
 
-    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the table's whole content."""
-        if not self.has_batch(batch_id):
-            self._commit(rows, self.live_folders(), batch_id)
+    def live_folders(self) -> set[str]:
+        """The folders below ``data`` that hold current rows. All others may be removed."""
+        return set(self._manifest()["folders"])
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch has already been committed."""
-        return self._manifest_file(batch_id).exists()
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in ``scope``. Only the cells that a scope touches are read."""
+        if scope is None or not self.exists():
+            return self._scan(None)
+        return self._select(self._scan(self._cells_of_scope(scope)), scope, "left_semi")
 
-    def live_folders(self) -> dict[int, str]:
-        """The folder of each period, relative to the table. All other data folders are superseded."""
-        latest = (self._root / "manifests").last_child()
-        return {int(period): folder for period, folder in json.loads(latest.read_text()).items()} if latest else {}
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of all cells in which any of ``rows`` would lie."""
+        return self._scan(self._distinct(rows, self._cell()) if self.exists() else None)
 
-    def _period(self, instant: Column | str | None) -> Column:
-        return F.lit(0) if self._time is None else step_number(instant, CHUNKS_PER_PERIOD * self._chunk)
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The current rows of some sites, each from its instant ``since`` on."""
+        by_bucket = starts.groupBy(_bucket()).agg(F.min(step_number("since", DAY)))
+        first_day = dict(map(tuple, by_bucket.collect()))
+        cells = [cell for cell in self._live_cells() if cell // SITE_BUCKETS >= first_day.get(cell % SITE_BUCKETS, 2**62)]
+        return attach(self._scan(cells), starts, ["site_id"]).where(F.col(self._time) >= F.col("since")).drop("since")
 
-    def _periods_of_scope(self, scope: DataFrame) -> set[int]:
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Merge ``changes``, which are read twice; ``combine`` reduces stored and new rows to one per key."""
+        if not self.has_batch(batch_id):
+            cells = self._distinct(changes, self._cell()) if self.exists() else None
+            self._update(combine(self._scan(cells).unionByName(changes)), cells, batch_id)
+
+    def put(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same keys and time. A row that is stored already costs no write."""
+        rows = rows.select(self._columns)
+        if not self.exists():
+            return self._update(rows, None, None)
+        rows = materialize(rows.withColumn("digest", self._digest()))
+        known = self.read_around(rows).select(*keys, self._digest().alias("digest"))
+        news = join_series(rows.select(*keys, "digest", self._cell().alias("cell")), known, known.columns, "left_anti")
+        cells = self._distinct(news, F.col("cell"))
+        others = join_series(self._scan(cells), rows.select(*keys), keys, "left_anti")
+        self._update(others.unionByName(self._within(rows.drop("digest"), cells)), cells, None)
+
+    def replace(self, rows: DataFrame, scope: DataFrame | None, batch_id: int | None = None) -> None:
+        """Make the part of ``rows`` that lies in ``scope`` the table's whole content there; None is everywhere.
+
+        Rows must be distinct. Only the cells that end up with another content are written.
+        """
+        if self.has_batch(batch_id):
+            return
+        rows = (rows if scope is None else self._select(rows, scope, "left_semi")).to(StructType.fromDDL(self._schema))
+        if not self.exists():
+            return self._update(rows, None, batch_id)
+        rows = materialize(rows)
+        balance = rows.unionByName(self.read(scope)).groupBy(self._cell().alias("cell"))
+        cells = self._distinct(balance.agg(F.bit_xor(self._digest()).alias("rest")).where("rest <> 0"), F.col("cell"))
+        content = self._within(rows, cells)
+        if scope is not None:
+            content = content.unionByName(self._select(self._scan(cells), scope, "left_anti"))
+        self._update(content, cells, batch_id)
+
+    def _cell(self) -> Column:
+        day = F.coalesce(step_number(self._time, DAY), F.lit(0)) if self._time else F.lit(0)
+        return day * SITE_BUCKETS + _bucket()
+
+    def _digest(self) -> Column:
+        return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in self._columns)})")
+
+    @staticmethod
+    def _distinct(rows: DataFrame, number: Column) -> set[int]:
+        return {row[0] for row in rows.select(number).distinct().collect()}
+
+    def _cells_of_scope(self, scope: DataFrame) -> set[int]:
         if "chunk" not in scope.columns:
-            return set(self.live_folders())
-        return self._distinct_periods(scope, self._period(step_start("chunk", self._chunk)))
+            buckets = self._distinct(scope, _bucket())
+            return {cell for cell in self._live_cells() if cell % SITE_BUCKETS in buckets}
+        days = self._chunk // DAY
+        firsts = self._distinct(scope, F.col("chunk") * days * SITE_BUCKETS + _bucket())
+        return {first + day * SITE_BUCKETS for first in firsts for day in range(days)}
 
-    def _distinct_periods(self, rows: DataFrame, period: Column) -> set[int]:
-        # The calendar, not the amount of data, limits this list: thirteen numbers a year by default.
-        return {0} if self._time is None else {row[0] for row in rows.select(period).distinct().collect()}
+    def _live_cells(self) -> list[int]:
+        return [cell for folder in self._manifest()["folders"].values() for cell in folder["live"]]
 
-    def _scan(self, periods: Collection[int] | None) -> DataFrame:
-        live = self.live_folders()
-        paths = [f"{self._root}/{folder}" for period, folder in live.items() if periods is None or period in periods]
-        scan = self._spark.read.schema(self._schema).parquet(*paths)
-        return scan if paths else scan.limit(0)
+    def _within(self, rows: DataFrame, cells: Collection[int]) -> DataFrame:
+        return rows.withColumn("cell", self._cell()).where(_among("cell", cells)).drop("cell")
 
     def _select(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
         if "chunk" not in scope.columns:
@@ -93,19 +150,62 @@ class PeriodTable:
         chunked = rows.withColumn("chunk", step_number(self._time, self._chunk))
         return chunked.join(scope, scope.columns, how).drop("chunk")
 
-    def _commit(self, rows: DataFrame, periods: Collection[int], batch_id: int) -> None:
-        attempt = f"data/{batch_id}-{uuid.uuid4().hex}"
-        dated = rows.withColumn("period", self._period(self._time))
-        # Rebalancing, unlike repartitioning, splits the one period that holds nearly all new rows.
-        dated.hint("rebalance", "period").write.partitionBy("period").parquet(str(self._root / attempt))
-
-        live = {period: folder for period, folder in self.live_folders().items() if period not in periods}
-        for name in (self._root / attempt).child_names():
-            if name.startswith("period="):
-                live[int(name.removeprefix("period="))] = f"{attempt}/{name}"
-        draft = self._root / f"{attempt}/_manifest.json"
-        draft.write_text(json.dumps(live, sort_keys=True))
-        draft.move_to(self._manifest_file(batch_id))
-
-    def _manifest_file(self, batch_id: int) -> Location:
-        return self._root / f"manifests/{batch_id:012d}.json"
+    def _scan(self, cells: Collection[int] | None) -> DataFrame:
+        folders = self._manifest()["folders"]
+        if cells is not None:
+            folders = {name: folder for name, folder in folders.items() if not set(cells).isdisjoint(folder["live"])}
+        rows = self._files(folders)
+        if superseded := [cell * 2**32 + folder["batch"] for folder in folders.values() for cell in folder["dead"]]:
+            rows = rows.where(~_among(f"cell * {2**32} + batch", superseded))
+        return (rows if cells is None else rows.where(_among("cell", cells))).drop("cell", "batch")
+
+    def _files(self, folders: Collection[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, cell bigint, batch bigint")
+        scan = reader.parquet(*(f"{self._root}/data/{name}" for name in folders))
+        return scan if folders else scan.limit(0)
+
+    def _update(self, rows: DataFrame, cells: set[int] | None, batch_id: int | None) -> None:
+        """Make ``rows`` the content of ``cells``, or the first content of the table if that is None."""
+        if cells != set() or batch_id is not None:
+            self._commit(rows, cells, self._manifest()["batch"] + 1 if batch_id is None else batch_id)
+
+    def _commit(self, rows: DataFrame, cells: set[int] | None, batch_id: int) -> None:
+        before, folders = self._manifest()["folders"], {}
+        if cells != set():
+            target = self._own.new(str(batch_id))
+            placed = rows.withColumns({"cell": self._cell(), "batch": F.lit(batch_id).cast("long")})
+            # Rebalancing, unlike repartitioning, splits a cell that holds nearly all rows.
+            ordered = placed.hint("rebalance", "cell").sortWithinPartitions("cell", "site_id", *filter(None, [self._time]))
+            ordered.write.parquet(str(target))
+            cells = self._distinct(self._files([target.name]), F.col("cell")) if cells is None else cells
+            folders[target.name] = {"batch": batch_id, "live": sorted(cells), "dead": []}
+        for name, folder in before.items():
+            if live := set(folder["live"]) - cells:
+                dead = [*folder["dead"], *cells.intersection(folder["live"])]
+                folders[name] = {**folder, "live": sorted(live), "dead": dead}
+        self._write_manifest(batch_id, folders)
+
+        if self._keep_batches is not None:
+            self._superseded.append(before.keys() - folders.keys())
+            for name in self._superseded.popleft() if len(self._superseded) > self._keep_batches else ():
+                self._own.discard(name)
+
+    def _manifest(self) -> dict:
+        latest = (self._root / "manifests").last_child()
+        return json.loads(latest.read_text()) if latest else {"batch": -1, "folders": {}}
+
+    def _write_manifest(self, batch_id: int, folders: dict) -> None:
+        """All but the last two manifests move on to ``history``, so that finding the latest stays quick."""
+        manifests, draft = self._root / "manifests", self._own.new("_manifest")
+        draft.write_text(json.dumps({"batch": batch_id, "folders": folders}))
+        draft.move_to(manifests / f"{batch_id:012d}.json")
+        for name in sorted(manifests.child_names())[:-2]:
+            (manifests / name).move_to(self._root / f"history/{name}")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("site_id").cast("long")), F.lit(SITE_BUCKETS))
+
+
+def _among(number: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{number} IN ({', '.join(f'{each}L' for each in numbers)})" if numbers else "false")

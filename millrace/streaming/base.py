@@ -1,8 +1,8 @@
 """What all streams share.
 
 None of them may drop a row for being late, so there is no watermark after which Spark could forget
-state. The state lives in period tables instead of executor memory, and each batch reads and rewrites
-only the periods near its rows.
+state. The state lives in period tables instead of executor memory, and each batch reads the days
+near its rows and rewrites only those that change.
 """
 
 from __future__ import annotations
@@ -25,18 +25,22 @@ class Stream(ABC):
     """Follows one table of the folder ``source`` and keeps its own tables in the folder ``store``.
 
     ``chunk`` is the unit of time in which results are recomputed. It is at least two whole days, and
-    must stay the same for a store.
+    must stay the same for a store. With ``keep_batches``, a running stream removes the files that it has
+    superseded that many batches ago.
     """
 
     follows: str
 
-    def __init__(self, spark: SparkSession, source: str, store: str, chunk: timedelta = WEEK) -> None:
+    def __init__(
+        self, spark: SparkSession, source: str, store: str, chunk: timedelta = WEEK, keep_batches: int | None = None
+    ) -> None:
         if chunk < 2 * DAY or chunk % DAY:
             raise ValueError("chunk must be a whole number of days, and at least two")
         self.spark = spark
         self.tables = Tables(spark, source)
         self.store = store
         self.chunk = chunk
+        self.keep_batches = keep_batches
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +72,7 @@ class Stream(ABC):
 
     def table(self, name: str, schema: str, time: str | None = None) -> PeriodTable:
         """One of the stream's stored tables."""
-        return PeriodTable(self.spark, f"{self.store}/{name}", schema, time, self.chunk)
+        return PeriodTable(self.spark, f"{self.store}/{name}", schema, time, self.chunk, self.keep_batches)
 
     def with_chunk(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the number of the ``chunk`` in which each row lies."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import layout
+from millrace.functions.clock import step_start
 from millrace.functions.stamps import marked_as_utc
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, join_series
 from millrace.operators.merge import union_all
 from millrace.plans import canal_forecast, floods
 from millrace.plans.floods import GAUGE
@@ -59,21 +60,25 @@ class _FlowGridStream(Stream):
     def occupied(self) -> PeriodTable:
         """The chunks in which a series has readings, and the first and last batch that brought any.
 
-        A row without a chunk records that a gauge's time column was filled, usably or not.
+        A row without a chunk records that a gauge's time column was filled, though with nothing usable.
         """
-        schema = "site_id bigint, gauge int, stamped boolean, chunk bigint, first_batch bigint, last_batch bigint"
-        return self.table("occupied", schema)
+        schema = (
+            "site_id bigint, gauge int, stamped boolean, chunk bigint, chunk_at timestamp, "
+            "first_batch bigint, last_batch bigint"
+        )
+        return self.table("occupied", schema, "chunk_at")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's readings. Returns the scope that is now stale and baseline strips that cover it."""
         readings = materialize(_last_appended(_flow_readings(batch)))
         brought = self.with_chunk(flows_by_gauge(readings), "measured_at").select(*SERIES, "chunk")
-        chunks = union_all(brought, _stamped_gauges(batch))
-        seen = chunks.distinct().selectExpr("*", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
+        unusable = join_series(_stamped_gauges(batch), brought.select(*SERIES).distinct(), SERIES, "left_anti")
+        chunks = union_all(brought, unusable).distinct().withColumn("chunk_at", step_start("chunk", self.chunk))
+        seen = chunks.selectExpr("*", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
         side_by_side(
             self.spark,
             lambda: self.readings.upsert(readings, _last_appended, batch_id),
-            lambda: self.occupied.upsert(seen, _span_of_batches, batch_id),
+            lambda: self.occupied.upsert(materialize(seen), _span_of_batches, batch_id),
         )
         occupied = self.occupied.read()
         stale, context = _affected_scopes(occupied, batch_id)
@@ -119,7 +124,7 @@ class FloodChains(_FlowGridStream):
             "site_id bigint, first_gauge int, started_at timestamp, gauge int, "
             "peak_at timestamp, peak_q double, lag_h double, suspicious boolean"
         )
-        return self.table("waves", schema)
+        return self.table("waves", schema, "started_at")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stale, strips = self._merge(batch, batch_id)
@@ -173,7 +178,7 @@ def _last_appended(readings: DataFrame) -> DataFrame:
 
 
 def _span_of_batches(occupied: DataFrame) -> DataFrame:
-    return occupied.groupBy(*SERIES, "chunk").agg(
+    return occupied.groupBy(*SERIES, "chunk", "chunk_at").agg(
         F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
     )
 

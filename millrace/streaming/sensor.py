@@ -12,6 +12,7 @@ from millrace.operators.spikes import candidate_blocks, flag_blocks, settle_bloc
 from millrace.plans import surfing, waves
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.store import POINT_SCHEMA
 from millrace.sources import wave_pages
 from millrace.streaming.base import Stream, whole_history, widened
 
@@ -62,21 +63,22 @@ class _JudgedSeries(Stream):
     """Keeps the merged points and, apart from them, their artifacts.
 
     No point is ever deleted, because a late neighbour may clear it. A batch looks for jumps only near
-    its own points; which overlapping blocks count is then settled on the short list of all jumps.
+    its own points; which overlapping blocks count is then settled on the short list of its sites' jumps.
     """
 
     @cached_property
     def points(self) -> PeriodTable:
         """The winning version of every point."""
-        return self.table("points", waves.DELIVERED_POINT_SCHEMA, "measured_at")
+        return self.table("points", POINT_SCHEMA, "measured_at")
 
     @cached_property
     def blocks(self) -> PeriodTable:
         """Every jump that has a return, and whether it is ``settled`` as an artifact."""
-        return self.table("blocks", "site_id bigint, jump_at timestamp, return_at timestamp, settled boolean")
+        schema = "site_id bigint, jump_at timestamp, return_at timestamp, settled boolean"
+        return self.table("blocks", schema, "jump_at")
 
     def _merge(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store new points. Returns the scope they touch and the content that ``blocks`` needs now."""
+        """Store new points. Returns the scope they touch and the ``blocks`` that their sites have now."""
         delivered = materialize(delivered)
         self.points.upsert(delivered, waves.merge_points, batch_id)
         touched = self.scope_of(delivered, SITE, "measured_at")
@@ -84,7 +86,8 @@ class _JudgedSeries(Stream):
         heights = self.points.read(widened(rejudged)).where("metric = 'height'")
         found = candidate_blocks(heights, SITE, "measured_at", "reading", chunk=self.chunk)
         fresh = self.with_chunk(found, "jump_at").join(rejudged, rejudged.columns, "left_semi")
-        known = self.with_chunk(self.blocks.read(), "jump_at").join(rejudged, rejudged.columns, "left_anti")
+        earlier = self.blocks.read(whole_history(touched))
+        known = self.with_chunk(earlier, "jump_at").join(rejudged, rejudged.columns, "left_anti")
         candidates = materialize(union_all(fresh, known).select(*BLOCK))
         settled = settle_blocks(candidates, SITE, chunk=self.chunk).withColumn("settled", F.lit(True))
         return touched, union_all(candidates, settled).groupBy(*BLOCK).agg(F.expr("count(settled) > 0 AS settled"))
@@ -117,9 +120,13 @@ class WaveRefresh(_JudgedSeries):
         def latest(fetches: DataFrame) -> DataFrame:
             return fetches.groupBy("site_id").agg(F.max("last_fetch").alias("last_fetch"))
 
+        def store_points() -> None:
+            touched, blocks = self._merge(delivered, batch_id)
+            self.blocks.replace(blocks, whole_history(touched), batch_id)
+
         side_by_side(
             self.spark,
-            lambda: self.blocks.overwrite(self._merge(delivered, batch_id)[1], batch_id),
+            store_points,
             lambda: self.fetches.upsert(waves.last_fetches(pages), latest, batch_id),
             lambda: self.quarantine.upsert(fruitless, DataFrame.distinct, batch_id),
         )
@@ -151,8 +158,8 @@ class SurfSessions(_JudgedSeries):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched, blocks = self._merge(waves.stored_points(batch.where("metric = 'height'")), batch_id)
-        blocks = materialize(blocks)
-        artifacts, earlier = blocks.where("settled"), self.blocks.read().where("settled")
+        blocks, sites = materialize(blocks), whole_history(touched)
+        artifacts, earlier = blocks.where("settled"), self.blocks.read(sites).where("settled")
 
         # A late line can flip blocks far from itself. The old blocks show where, so they are replaced last.
         flipped = union_all(artifacts, earlier).groupBy(*BLOCK).count().where("count = 1")
@@ -162,11 +169,10 @@ class SurfSessions(_JudgedSeries):
         # Chunks begin at midnight UTC, outside the opening hours, so no session crosses their edges.
         heights = flag_blocks(self.points.read(stale), artifacts, SITE, "measured_at").where("NOT spike")
         self.sessions.replace(surfing.sessions(heights).drop("duration_minutes", "point_count"), stale, batch_id)
-        sites = whole_history(stale)
         side_by_side(
             self.spark,
             lambda: self.last_slots.replace(surfing.last_sessions(self.sessions.read(sites)), sites, batch_id),
-            lambda: self.blocks.overwrite(blocks, batch_id),
+            lambda: self.blocks.replace(blocks, sites, batch_id),
         )
 
     def result(self) -> DataFrame:

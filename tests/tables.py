@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from millrace.functions.clock import LOCAL_ZONE
+from millrace.functions.clock import LOCAL_ZONE, MINUTE
 from millrace.layout import PAGE_CHANNELS
 from millrace.sources.tables import SCHEMAS
 
@@ -85,3 +85,31 @@ def chart_page(labels: Sequence, heights: Sequence, temperatures: Sequence | Non
         if values is not None
     )
     return f"<script>plot({{\nlabels: {json.dumps(labels)},\ndatasets: [\n{sets}]}})</script>"
+
+
+def observation(obs_id, at, **cells):
+    return {"obs_id": obs_id, "site_id": 1, "collected_at": at.isoformat(), **cells}
+
+
+def height_lines(first, heights, first_id=0):
+    return [
+        {
+            "line_id": first_id + n,
+            "site_id": 1,
+            "metric": "height",
+            "time_text": (first + n * 5 * MINUTE).isoformat(),
+            "reading": cm,
+        }
+        for n, cm in enumerate(heights)
+    ]
+
+
+def report_page(page_id, first, heights):
+    labels = [local_text(first + n * 5 * MINUTE, "%d.%m. %H:%M") for n in range(len(heights))]
+    html = chart_page(labels, heights, [9] * len(heights))
+    return {"page_id": page_id, "site_id": 1, "fetched_at": first + len(heights) * 5 * MINUTE, "html": html}
+
+
+def live_page(page_id, run_at, channel="gauge6_q_m3s"):
+    html = gauge_page([(local_text(run_at, "%d.%m.%Y %H:%M"), "4,5")])
+    return {"page_id": page_id, "site_id": 1, "run_at": run_at, "channel": channel, "html": html}

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +17,7 @@ from millrace.sinks.period_table import PeriodTable
 from millrace.streaming import landings, river, sensor
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, stated
-from tests.tables import local_text, rows_of, utc, write_file, write_tables
+from tests.tables import height_lines, local_text, observation, rows_of, utc, write_file, write_tables
 
 # Each stream with its statement, and the table whose commit is the last step of a batch.
 STREAMS = {
@@ -149,16 +150,60 @@ def test_unreadable_pages_are_quarantined_once(spark, tmp_path):
     assert rows_of(stream.quarantine.read(), "page_id", "status") == [(1, "no_table")]
 
 
-def test_a_batch_rewrites_only_the_periods_it_touches(spark, tmp_path):
-    schema, start = "at timestamp, n bigint", utc("2024-01-01T00:00")
-    table = PeriodTable(spark, str(tmp_path), schema, "at")
+def written(store: Path, table: str, batch_id: int) -> list[dict]:
+    return [row for folder in store.glob(f"{table}/data/{batch_id}-*") for row in pq.read_table(folder).to_pylist()]
 
-    def add(batch_id, *days):
-        rows = spark.createDataFrame([(start + day * DAY, 1) for day in days], schema)
-        table.upsert(rows, lambda both: both.groupBy("at").sum("n").toDF("at", "n"), batch_id)
-        return set(table.live_folders().values())
 
-    first, second = add(0, 0, 100, 200), add(1, 100)
-    assert len(first) == 3 and len(first & second) == 2
-    assert add(1, 100) == second
-    assert [n for _, n in rows_of(table.read())] == [1, 2, 1]
+def test_a_batch_rewrites_one_day_of_one_site_once_and_old_files_can_expire(spark, tmp_path):
+    schema, start = "site_id bigint, at timestamp, n bigint", utc("2024-01-01T00:00")
+    table = PeriodTable(spark, f"{tmp_path}/counts", schema, "at", keep_batches=1)
+
+    def add(batch_id, sites, days):
+        rows = spark.createDataFrame([(site, start + day * DAY, 1) for site in sites for day in days], schema)
+        table.upsert(rows, lambda both: both.groupBy("site_id", "at").sum("n").toDF(*rows.columns), batch_id)
+
+    add(0, [1, 2], [-30_000, 0, 1])
+    for batch_id in (1, 1, 2, 3, 3):
+        add(batch_id, [1], [0])
+    assert [n for _, _, n in rows_of(table.read())] == [1, 4, 1, 1, 1, 1]
+    assert [len(written(tmp_path, "counts", batch_id)) for batch_id in range(4)] == [6, 0, 1, 1]
+    assert len(table.live_folders()) == len(list(tmp_path.glob("counts/manifests/*.json"))) == 2
+
+
+def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
+    start = utc("2024-01-01T10:00")
+    days = [line for day in range(9) for line in height_lines(start + day * DAY, [20, 80, 20], 3 * day)]
+    lines = [*({**line, "line_id": -1 - line["line_id"], "site_id": 2} for line in days), *days]
+    stream = sensor.SurfSessions(spark, write_tables(tmp_path / "in", wave_readings=lines[:-1]), f"{tmp_path}/store")
+    stream.catch_up()
+    land(stream, 1, lines[-1:])
+    stream.catch_up()
+    assert stream.blocks.read().count() == 18
+    assert [len(written(tmp_path / "store", table, 1)) for table in ("points", "blocks", "sessions")] == [3, 1, 0]
+
+
+def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
+    start = utc("2024-01-01T00:00")
+
+    def row(site, n):
+        flows = {f"gauge{gauge}_q_m3s": 1.0 + 4 * (0 <= n % 288 - 8 * gauge < 6) for gauge in (5, 6)}
+        return {**observation(site * 10_000 + n, start + n * QUARTER_HOUR, **flows), "site_id": site}
+
+    rows = [row(site, n) for site in (2, 1) for n in range(5 * 288)]
+    stream = river.FloodChains(spark, write_tables(tmp_path / "in", observations=rows), f"{tmp_path}/store")
+    assert stream.catch_up().count() == 20
+    land(stream, 1, [{**row(1, 4 * 288 + 50), "obs_id": 99_999, "gauge6_q_m3s": 9.0}])
+    assert rows_of(stream.catch_up().where("peak_q = 9"), "lag_h") == [(2.5,)]
+    for table in ("readings", "occupied", "pieces", "waves"):
+        assert len({(row["cell"], row["site_id"]) for row in written(tmp_path / "store", table, 1)}) == 1
+
+
+def test_rows_appended_before_a_restart_are_patched_from_the_earlier_archive(spark, tmp_path):
+    at = utc("2024-01-01T10:00")
+    body = '{"hourly": {"time": ["2024-01-01T11:00"], "precipitation": [0.4]}}'
+    archive = {"response_id": 1, "site_id": 1, "run_at": at, "kind": "archive", "points": ["point1"], "body": body}
+    source = write_tables(tmp_path / "in", observations=[observation(1, at)], weather_responses=[archive])
+    stream = landings.ArchiveFill(spark, source, f"{tmp_path}/store")
+    assert rows_of(stream.catch_up(), "obs_id", "reading") == [(1, 0.4)]
+    write_file(tmp_path / "in/observations.parquet/next.parquet", "observations", [observation(2, at + QUARTER_HOUR)])
+    assert rows_of(stream.catch_up(), "obs_id", "reading") == [(1, 0.4), (2, 0.4)]
