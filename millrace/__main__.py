@@ -6,12 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from millrace.jobs import analysis, backfill, charts, cycle, loads, sensor
-from millrace.jobs.outcome import Outcome
+from millrace.jobs import analysis, backfill, charts, cycle, live, loads, sensor, upkeep
+from millrace.jobs.outcome import Outcome, report
+from millrace.plans.surfing import USUAL_SURF
 from millrace.queries import landed
 from millrace.queries.catalog import named_queries
 from millrace.session import build_session, fit_shuffles
@@ -34,9 +36,10 @@ STREAMS = {
 }
 
 
-def diagnose(spark: SparkSession, source: str, station: str | None = None) -> Outcome:
-    """Show the tables on the landed gauge pages and which one is read, changing nothing."""
-    return Outcome(landed.page_diagnosis(spark, source, station))
+def diagnose(spark: SparkSession, source: str, output: str | None = None, station: str | None = None) -> Outcome:
+    """Show the tables on the landed gauge pages and which one is read; all of them go to ``reports`` in an output."""
+    tables = landed.page_diagnosis(spark, source, station)
+    return Outcome(report(tables, output, "page_diagnosis") if output else tables)
 
 
 def run_query(spark: SparkSession, name: str, source: str, output: str | None = None) -> Outcome:
@@ -46,10 +49,16 @@ def run_query(spark: SparkSession, name: str, source: str, output: str | None =
 
 
 def run_stream(
-    spark: SparkSession, name: str, source: str, output: str, every: int = 0, files_per_batch: int | None = None
+    spark: SparkSession,
+    name: str,
+    source: str,
+    output: str,
+    every: int = 0,
+    files_per_batch: int | None = None,
+    keep_batches: int | None = None,
 ) -> Outcome:
     """Run a stream until it has caught up, or for good at an interval of seconds."""
-    stream = STREAMS[name](spark, source, output)
+    stream = STREAMS[name](spark, source, output, keep_batches=keep_batches)
     stream.start(timedelta(seconds=every) if every else None, files_per_batch).awaitTermination()
     return Outcome(stream.result())
 
@@ -59,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for river gauge networks.")
     parser.add_argument("--master", help="Spark master; local by default")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print of each result and report")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to preview of each result and report")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, job: Callable, *, names: Sequence[str] = (), output: str = "output") -> argparse.ArgumentParser:
@@ -71,14 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
         if names:
             command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         command.add_argument("source", help="folder of the input tables")
-        if output:
-            command.add_argument(output, help="folder to write to")
+        command.add_argument(output, help="folder to write to")
         return command
 
     add("cycle", cycle.run_cycle)
+    add("upkeep", upkeep.collect_repair_analyse)
     add("refresh-waves", sensor.refresh).add_argument("--clean-all", action="store_true")
-    add("import-uploads", sensor.import_uploads)
-    add("last-slot", sensor.publish_last_slots)
+    for uploads in (add("import-uploads", sensor.import_uploads), add("report-uploads", sensor.report_uploads)):
+        uploads.add_argument("--spike-limit", type=float, metavar="CM")
+    for surfing in (add("last-slot", sensor.publish_last_slots), add("surf-calendar", sensor.publish_calendar)):
+        for name, usual in asdict(USUAL_SURF).items():
+            surfing.add_argument(f"--{name.replace('_', '-')}", type=type(usual), help=f"{usual:g} by default")
     add("clean-history", sensor.clean_history)
     add("normalize-waves", sensor.normalize_series)
 
@@ -91,12 +103,16 @@ def build_parser() -> argparse.ArgumentParser:
     weather.add_argument("--end", type=date.fromisoformat)
     for repair in (gauges, weather):
         repair.add_argument("--dry-run", action="store_true")
-        repair.add_argument("--replace", action="store_true", help="take the source table's place, keeping a backup")
+        repair.add_argument("--replace", action="store_true", help="repair the table itself, keeping a backup")
+        repair.add_argument("--report-to", metavar="FOLDER", help="where the full report goes, also in a dry run")
 
     add("floods", analysis.analyse_floods).add_argument("--min-rise", type=float)
     add("fit-travel-times", analysis.fit_travel_times)
     add("fit-canal-curves", analysis.fit_canal_curves)
     add("fit-wave-curves", analysis.fit_wave_curves)
+    add("recalibrate-canal", analysis.recalibrate_canal).add_argument("--no-refit", dest="refit", action="store_false")
+    add("live-forecast", live.publish_live_forecast).add_argument("--refit", action="store_true")
+    add("backtest", live.backtest_live_model)
     forecast = add("canal-forecast", charts.publish_canal_forecast)
     forecast.add_argument("--look-back-h", type=int)
     forecast.add_argument("--look-ahead-h", type=int)
@@ -109,27 +125,27 @@ def build_parser() -> argparse.ArgumentParser:
     add("import-csv", loads.import_csv_files)
     add("channel-series", loads.publish_channel_series)
     add("align", loads.publish_aligned_sources)
-    add("diagnose", diagnose, output="").add_argument("--station", help="for example gauge6")
+    add("diagnose", diagnose, output="--output").add_argument("--station", help="for example gauge6")
 
     add("query", run_query, names=list(named_queries()), output="--output")
     stream = add("stream", run_stream, names=list(STREAMS))
     stream.add_argument("--every", type=int, metavar="SECONDS")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--keep-batches", type=int, help="remove files this many batches after superseding them")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and print the first rows of its reports, or else of its result."""
+    """Run one command and preview its reports, or else its result. The jobs write both in full."""
     options = vars(build_parser().parse_args(arguments))
     job, master, rows_shown = options.pop("job"), options.pop("master"), options.pop("show")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = spark or build_session(master, settings)
     fit_shuffles(spark, options["source"])
     outcome = job(spark, **options)
-    reports: dict[str, Callable[[], DataFrame]] = dict(outcome.reports) or {"result": lambda: outcome.rows}
-    for name, report in reports.items() if rows_shown else ():
+    for name, rows in (outcome.reports or {"result": outcome.rows}).items() if rows_shown else ():
         print(name)
-        report().show(rows_shown, truncate=False)
+        rows.show(rows_shown, truncate=False)
 
 
 if __name__ == "__main__":

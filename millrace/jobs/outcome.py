@@ -1,16 +1,38 @@
-"""What a job hands back."""
+"""What a job hands back, and what it leaves for people to look at."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from millrace.operators.joins import join_series
+from millrace.session import materialize
+from millrace.sinks.publish import publish, publish_table, read_published
+
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's main result, and named reports that cost nothing until they are called."""
+    """A job's main result, and its complete reports by name."""
 
     rows: DataFrame
-    reports: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
+def report(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Publish a whole report as ``reports/<name>``, and return a scan of it."""
+    return publish_table(rows, f"{output}/reports/{name}")
+
+
+def quarantine(rejects: DataFrame, output: str, source_name: str, key: str | None = None) -> None:
+    """Publish what a run couldn't use from a source, as ``quarantine/<source_name>``.
+
+    A job that reads only new documents names their ``key``. Its rejects are added to those of earlier runs.
+    """
+    path = f"{output}/quarantine/{source_name}"
+    earlier = read_published(rejects.sparkSession, path, rejects.schema) if key else None
+    if earlier is None:
+        publish(rejects.hint("rebalance"), path)
+    elif not (fresh := materialize(join_series(rejects, earlier.select(key), [key], "left_anti"))).isEmpty():
+        fresh.select(rejects.columns).hint("rebalance").write.mode("append").parquet(path)

@@ -1,8 +1,7 @@
-"""Maintaining the stored wave series, and publishing when the wave was last surfable.
+"""Maintaining the stored wave series, and publishing when the wave was surfable.
 
-The first run seeds the series in the output folder from the source's ``wave_readings``; later runs
-update what is there. Heights are one table with the folders ``dropped=false``, the series, and
-``dropped=true``, the record of removed artifacts, so both are replaced in a single move.
+The first run seeds the series in the output folder from the source's ``wave_readings``. Later runs parse only
+the pages and uploads that are new, and rewrite only the days that change.
 """
 
 from __future__ import annotations
@@ -10,104 +9,154 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.loads import quarantine
-from millrace.jobs.outcome import Outcome
+from millrace.jobs import charts
+from millrace.jobs.outcome import Outcome, quarantine, report
+from millrace.operators.joins import join_series
 from millrace.operators.merge import union_all
 from millrace.operators.spikes import flag_block_spikes
-from millrace.plans import surfing, waves
+from millrace.plans import imports, surfing, waves
+from millrace.plans.surfing import USUAL_SURF, SurfRule
 from millrace.session import materialize, side_by_side
-from millrace.sinks.publish import publish, publish_table, read_published
+from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.publish import publish, publish_table
+from millrace.sinks.store import Ledger, Store
 from millrace.sources import wave_pages, wave_uploads
 from millrace.sources.lines import check_wave_lines
 from millrace.sources.tables import Tables
 
-HEIGHTS = "wave_heights"
-TEMPERATURES = "wave_temperatures"
-STORED_SCHEMA = f"{waves.DELIVERED_POINT_SCHEMA}, dropped boolean"
-
 # The columns of the normalised series as CSV.
 EXPORT_SCHEMA = "site_id bigint, metric string, time string, value double"
 
 
 def refresh(spark: SparkSession, source: str, output: str, *, clean_all: bool = False) -> Outcome:
-    """Upsert the report pages into the stored series and drop the artifacts of the last 14 days.
+    """Upsert the new report pages into the stored series and drop the artifacts of the last 14 days.
 
     With ``clean_all``, artifacts are dropped from the whole history of all sites.
     """
-    tables = Tables(spark, source)
-    pages = materialize(wave_pages.parse_pages(tables.wave_pages))
+    tables, store = Tables(spark, source), Store(spark, output)
+    pages = new_pages(tables, store)
     heights, temperatures, _ = side_by_side(
         spark,
-        lambda: store_series(refreshed_heights(tables, pages, output, clean_all=clean_all), output, HEIGHTS),
-        lambda: store_series(refreshed_temperatures(tables, pages, output), output, TEMPERATURES),
-        lambda: quarantine(wave_pages.page_faults(pages), output, "wave_pages"),
+        lambda: update_heights(tables, store, pages, clean_all=clean_all),
+        lambda: update_temperatures(tables, store, pages),
+        lambda: quarantine_pages(store, pages),
     )
+    page_ledger(store).record(pages)
     series = heights.unionByName(temperatures).where("NOT dropped")
-    return Outcome(series, {"dropped_spikes": lambda: heights.where("dropped")})
+    origin = F.expr("if(origin = 'page', origin, 'stored')")
+    return Outcome(series.withColumn("origin", origin), {"dropped_spikes": heights.where("dropped")})
 
 
-def refreshed_heights(tables: Tables, pages: DataFrame, output: str, *, clean_all: bool = False) -> DataFrame:
-    """The stored heights with those of the parsed ``pages`` merged in, artifacts marked as ``dropped``.
+def page_ledger(store: Store) -> Ledger:
+    """The report pages that were absorbed, each with the ``reason`` if it yielded nothing."""
+    return store.ledger("wave_pages", "page_id", "fetched_at", "reason string")
 
-    The whole merged series is judged, because a point at the end of one page gets the neighbours that
-    reveal it as an artifact only with the next.
-    """
-    delivered = waves.delivered_by_pages(wave_pages.page_points(pages, ["height"]))
-    merged = materialize(waves.merge_points(_stored_series(tables, output, HEIGHTS), delivered))
-    flagged = flag_block_spikes(merged, ["site_id"], "measured_at", "reading")
-    if clean_all:
-        return flagged.withColumn("dropped", F.col("spike")).drop("spike")
-    return waves.mark_dropped(flagged, waves.last_fetches(pages))
+
+def new_pages(tables: Tables, store: Store) -> DataFrame:
+    """The report pages that the store hasn't absorbed, parsed."""
+    return materialize(wave_pages.parse_pages(page_ledger(store).pending(tables.wave_pages)))
+
+
+def quarantine_pages(store: Store, pages: DataFrame) -> None:
+    """Add the parsed pages that lost anything to the quarantine."""
+    quarantine(wave_pages.page_faults(pages), store.folder, "wave_pages", "page_id")
 
 
-def refreshed_temperatures(tables: Tables, pages: DataFrame, output: str) -> DataFrame:
-    """The stored temperatures, and any further metrics, with those of the parsed ``pages`` merged in."""
+def update_heights(tables: Tables, store: Store, pages: DataFrame, *, clean_all: bool = False) -> DataFrame:
+    """Store the heights of parsed pages, mark artifacts as ``dropped``, and return a scan of all heights."""
+    store.heights.put(_judged_heights(tables, store, pages, clean_all), waves.POINT)
+    return store.heights.read()
+
+
+def update_temperatures(tables: Tables, store: Store, pages: DataFrame) -> DataFrame:
+    """Store the temperatures of parsed pages, and return a scan of all temperatures."""
     delivered = waves.delivered_by_pages(wave_pages.page_points(pages, ["temperature"]))
-    merged = waves.merge_points(_stored_series(tables, output, TEMPERATURES), delivered)
-    return merged.withColumn("dropped", F.lit(False))
+    stored = _stored_around(tables, store.temperatures, delivered, "metric <> 'height'")
+    merged = waves.merge_points(stored, delivered)
+    store.temperatures.put(merged.withColumn("dropped", F.lit(False)), waves.POINT)
+    return store.temperatures.read()
+
 
+def import_uploads(
+    spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION, pages_win: bool = False
+) -> Outcome:
+    """Upsert the heights of the new uploads, less their isolated spikes, into the stored heights.
 
-def store_series(points: DataFrame, output: str, name: str) -> DataFrame:
-    """Publish a series in order of site and instant, and return a scan of it."""
-    ordered = points.repartitionByRange(*waves.POINT).sortWithinPartitions("dropped", *waves.POINT)
-    return publish_table(ordered, f"{output}/{name}", ["dropped"])
+    A spike stands more than ``spike_limit`` cm off its neighbours. With ``pages_win``, an uploaded height
+    doesn't replace one from a report page.
+    """
+    tables, store = Tables(spark, source), Store(spark, output)
+    ledger = store.ledger("wave_uploads", "upload_id", "uploaded_at")
+    uploads = materialize(wave_uploads.parse_uploads(ledger.pending(tables.wave_uploads)))
+    points = wave_uploads.upload_points(uploads)
+    delivered = waves.delivered_by_uploads(points, spike_limit)
+
+    def merge() -> DataFrame:
+        stored = _stored_around(tables, store.heights, delivered, "metric = 'height'")
+        merged = waves.merge_points(
+            stored.withColumn("added", F.lit(False)),
+            delivered.withColumns({"dropped": F.lit(False), "added": F.lit(True)}),
+            ranking=["upload", "page"] if pages_win else ["upload"],
+            added=F.bool_and("added"),
+        )
+        store.heights.put(merged := materialize(merged), waves.POINT)
+        return merged.where("added")
+
+    added, _ = side_by_side(
+        spark, merge, lambda: quarantine(wave_uploads.unreadable_uploads(uploads), output, "wave_uploads", "upload_id")
+    )
+    heights = store.heights.read().where("NOT dropped")
+    summary = report(imports.site_report(points, added, heights, spike_limit), output, "upload_import")
+    ledger.record(uploads)
+    return Outcome(heights, {"upload_import": summary})
 
 
-def import_uploads(spark: SparkSession, source: str, output: str) -> Outcome:
-    """Upsert the heights of all readable uploads, less their isolated spikes, into the stored heights."""
+def report_uploads(spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION) -> Outcome:
+    """Account for every upload as if they were imported one by one, in ``reports/uploads``."""
     tables = Tables(spark, source)
     uploads = materialize(wave_uploads.parse_uploads(tables.wave_uploads))
-    points = wave_uploads.upload_points(uploads)
-    versions = union_all(
-        _stored_series(tables, output, HEIGHTS).withColumn("added", F.lit(False)),
-        waves.delivered_by_uploads(points).withColumns({"dropped": F.lit(False), "added": F.lit(True)}),
-    )
-    merged = materialize(waves.merge_points(versions, added=F.bool_and("added")))
-    heights, _ = side_by_side(
-        spark,
-        lambda: store_series(merged.drop("added"), output, HEIGHTS),
-        lambda: quarantine(wave_uploads.unreadable_uploads(uploads), output, "wave_uploads"),
-    )
-    return Outcome(heights.where("NOT dropped"), {"import": lambda: waves.import_report(points, merged)})
+    stored = waves.stored_points(tables.landed("wave_readings").where("metric = 'height'"))
+    return Outcome(report(imports.upload_report(uploads, stored, spike_limit), output, "uploads"))
 
 
-def publish_last_slots(spark: SparkSession, source: str, output: str) -> Outcome:
+def publish_last_slots(spark: SparkSession, source: str, output: str, **thresholds: float) -> Outcome:
     """Publish each site's last surfable slot from the refreshed heights, without storing those."""
-    tables = Tables(spark, source)
-    pages = materialize(wave_pages.parse_pages(tables.wave_pages))
-    return Outcome(store_last_slots(refreshed_heights(tables, pages, output).where("NOT dropped"), output))
+    tables, store = Tables(spark, source), Store(spark, output)
+    heights = _judged_heights(tables, store, new_pages(tables, store), clean_all=False)
+    if store.heights.exists():
+        heights = heights.unionByName(join_series(store.heights.read(), heights, waves.POINT, "left_anti"))
+    return Outcome(store_last_slots(heights.where("NOT dropped"), output, SurfRule(**thresholds)))
 
 
-def store_last_slots(heights: DataFrame, output: str) -> DataFrame:
+def store_last_slots(heights: DataFrame, output: str, rule: SurfRule = USUAL_SURF) -> DataFrame:
     """Write one JSON record per site as ``last_surf_slot``. If this fails, the earlier records stay."""
-    slots = materialize(surfing.last_slots(heights))
+    slots = materialize(surfing.last_slots(heights, rule))
     publish(surfing.slot_records(slots), f"{output}/last_surf_slot", "json")
     return slots
 
 
+def publish_calendar(spark: SparkSession, source: str, output: str, **thresholds: float) -> Outcome:
+    """Absorb uploads and pages, clean the whole history, and write when the wave could be surfed, day by day.
+
+    Besides ``surf_calendar`` it renews the last slots and the recent heights.
+    """
+    rule, store = SurfRule(**thresholds), Store(spark, output)
+    imported = import_uploads(spark, source, output, pages_win=True)
+    refreshed = refresh(spark, source, output, clean_all=True)
+    heights, water = store.heights.read(), store.temperatures.read().where("metric = 'temperature'")
+    clean = heights.where("NOT dropped").select("site_id", "measured_at", "reading")
+    days, _, _ = side_by_side(
+        spark,
+        lambda: publish_table(surfing.calendar(heights, water, rule), f"{output}/surf_calendar"),
+        lambda: store_last_slots(clean, output, rule),
+        lambda: charts.store_recent_heights(clean, output),
+    )
+    return Outcome(days, {**imported.reports, **refreshed.reports})
+
+
 def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
     """Write the stored lines as the CSV export ``wave_series``, one line per canonical minute."""
-    lines = check_wave_lines(Tables(spark, source).wave_readings)
+    lines = check_wave_lines(Tables(spark, source, output).wave_readings)
     checked = materialize(lines.withColumn("time_text", F.expr("if(reason IS NULL, NULL, time_text)")))
 
     def export() -> DataFrame:
@@ -124,15 +173,46 @@ def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
 
 def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
     """Write all stored heights in time order as ``judged_heights``, split into ``spike=false`` and ``spike=true``."""
-    flagged = waves.flagged_heights(Tables(spark, source).wave_readings)
+    flagged = waves.flagged_heights(Tables(spark, source, output).wave_readings)
     order = ("site_id", "measured_at")
     ordered = flagged.repartitionByRange(*order).sortWithinPartitions("spike", *order)
     return Outcome(publish_table(ordered, f"{output}/judged_heights", ["spike"]))
 
 
-def _stored_series(tables: Tables, output: str, name: str) -> DataFrame:
-    stored = read_published(tables.spark, f"{output}/{name}", STORED_SCHEMA)
-    if stored is not None:
-        return stored
-    belongs = "metric = 'height'" if name == HEIGHTS else "metric <> 'height'"
-    return waves.stored_points(tables.read_optional("wave_readings").where(belongs)).withColumn("dropped", F.lit(False))
+def _judged_heights(tables: Tables, store: Store, pages: DataFrame, clean_all: bool) -> DataFrame:
+    """The heights that parsed pages may change, with theirs merged in and artifacts marked as ``dropped``.
+
+    Stored points are judged again, because one at the end of a page gets the neighbours that reveal it as
+    an artifact only with the next.
+    """
+    delivered = waves.delivered_by_pages(wave_pages.page_points(pages, ["height"]))
+    fetches = waves.last_fetches(union_all(pages, page_ledger(store).table.read()))
+    if not store.heights.exists():
+        stored = _seed(tables, "metric = 'height'")
+    elif clean_all:
+        stored = store.heights.read()
+    else:
+        stored = _recent_heights(store.heights, delivered, fetches.join(pages.where("reason IS NULL"), "site_id", "semi"))
+    merged = materialize(waves.merge_points(stored, delivered))
+    flagged = flag_block_spikes(merged, ["site_id"], "measured_at", "reading")
+    if clean_all:
+        return flagged.withColumn("dropped", F.col("spike")).drop("spike")
+    return waves.mark_dropped(flagged, fetches)
+
+
+def _recent_heights(heights: PeriodTable, delivered: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What must be read to judge some sites' last 14 days: a margin more, or all if the sensor flapped through that."""
+    starts = materialize(waves.reading_starts(delivered, fetches))
+    recent = heights.read_since(starts.select("site_id", "since"))
+    restless = materialize(waves.restless_sites(recent, starts))
+    if restless.isEmpty():
+        return recent
+    return recent.join(restless, "site_id", "left_anti").unionByName(heights.read(restless))
+
+
+def _stored_around(tables: Tables, series: PeriodTable, delivered: DataFrame, metrics: str) -> DataFrame:
+    return series.read_around(delivered) if series.exists() else _seed(tables, metrics)
+
+
+def _seed(tables: Tables, metrics: str) -> DataFrame:
+    return waves.stored_points(tables.read_optional("wave_readings").where(metrics)).withColumn("dropped", F.lit(False))

@@ -69,7 +69,9 @@ def known_flows(strips: DataFrame) -> DataFrame:
     return unroll(strips).selectExpr(*_SLOT_COLUMNS, _FLOW_SQL).where("q IS NOT NULL")
 
 
-def baseline_strips(readings: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta = GRID_CHUNK) -> DataFrame:
+def baseline_strips(
+    readings: DataFrame, min_rise: float = MIN_RISE, chunk: timedelta = GRID_CHUNK, fill: FillRule = FILL_ONE_HOUR
+) -> DataFrame:
     """:func:`flow_strips` with the arrays ``baselines``, ``thresholds`` and ``elevated``.
 
     These are right for some hours around each chunk too, so that events can be followed across its edges.
@@ -81,7 +83,8 @@ def baseline_strips(readings: DataFrame, min_rise: float = MIN_RISE, chunk: time
         return baseline, threshold, flows - threshold > TOLERANCE
 
     derived = Derived("baselines array<double>, thresholds array<double>, elevated array<boolean>", compare)
-    return flow_strips(readings, before=_BASELINE_SPAN + EVENT_GAP, after=EVENT_GAP, derived=derived, chunk=chunk)
+    margins = {"before": _BASELINE_SPAN + EVENT_GAP, "after": EVENT_GAP}
+    return flow_strips(readings, **margins, fill=fill, derived=derived, chunk=chunk)
 
 
 def analysed_strips(

@@ -1,201 +1,237 @@
-"""The complete live wave forecast, as one series of quarter-hours around each site's now.
+"""Issuing the live wave forecast of :mod:`millrace.plans.live_series`, now or at any times of the past.
 
-The flow at the main gauge is known, or estimated, in three branches one after the other:
-
-``gauge``
-    measured there;
-``upstream``
-    already measured further up, and applied as a relative change to the last measured flow;
-``recession``
-    beyond all measurements, sinking towards the base flow, with forecast rain added at the canal.
-
-That water travels on to the canal, faster the more of it there is, and passes both curves. The errors
-of the last three days then correct the height. Rows are cut to a fixed number of days per site before
-any window runs over a site.
+Issues are grouped by site and ``period``, the instant as of which their constants were fitted. Spark reduces
+the whole history to those constants, and brings each group them and the few days of readings that its issues
+look at. So the calendar limits a group's size, however much data its site has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, elapsed, floor_to, shift
-from millrace.functions.curves import Knots, fixed_curve
-from millrace.functions.numbers import clip, round_half_up
-from millrace.layout import MAIN_GAUGE
+from millrace import layout
+from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, WEEK, ceil_to, floor_to, shift, step_number, step_start
+from millrace.functions.curves import Knots
+from millrace.functions.numbers import clip
 from millrace.operators.joins import Facts, join_series
-from millrace.plans.canal_forecast import CAPACITY_Q, RAIN_GAIN, recession, transfer
-from millrace.plans.rain import CANAL_LAG
+from millrace.operators.merge import union_all
+from millrace.plans.alignment import align
+from millrace.plans.calibration import SANE_LIMIT, thousandths
+from millrace.plans.canal_forecast import TRANSFER_KNOTS
+from millrace.plans.live_series import BRANCHES, Curve, Limits, Site
+from millrace.plans.observations import readings_by_instant
 from millrace.plans.surfing import is_open
-from millrace.plans.travel_times import travel_hours
-from millrace.plans.wave_forecast import UPSTREAM_GAUGE, UPSTREAM_TRAVEL_H, high_enough, with_correction
+from millrace.plans.wave_forecast import UPSTREAM_GAUGE, high_enough
+from millrace.session import materialize
+
+GROUP = ("site_id", "period")
 
 LOOK_BACK = 3 * DAY
 LOOK_AHEAD = 3 * DAY
 
-# The base flow is the lowest flow in this much history before the shown series.
-WARM_UP = 12 * DAY
+# What a slot's forecast looks at: three days of errors, and the water that was under way before those.
+CONTEXT = 5 * DAY
+
+# A site is ``stale`` if its main gauge has been silent for longer.
+STALE_AFTER = 6 * HOUR
+
+_SERIES = ("branch", "river_q", "travel_h", "estimated_canal_q", "model_cm", "correction_cm", "forecast_cm", "gauge_slot")
+_SCHEMA = f"site_id long, issue long, step long, {', '.join(f'{name} double' for name in _SERIES)}, clamped boolean"
+_INPUTS = (
+    "issue", "step", "main_q", "upstream_q", "height_cm", "known_from", "rain_index", "up_gauge", "t10_h", "b",
+    "knot_flow_q", "fitted_q", "knot_canal_q", "fitted_cm", "base_q", "flow_ratio", "last_step", "last_q",
+)
 
-# Sections without enough floods for a fit use the usual exponent; fits from few floods are kept plausible.
-USUAL_EXPONENT = 0.25
-EXPONENT_RANGE = (0.0, 0.6)
-SECTION_HOURS_RANGE = (0.25, 12.0)
+
+def river_slots(observations: DataFrame) -> DataFrame:
+    """Per site and ``slot``, the last ``main_q`` and ``upstream_q`` of the quarter-hour that ends then."""
+    names = {"main_q": layout.MAIN_FLOW, "upstream_q": layout.FLOW_COLUMNS[UPSTREAM_GAUGE]}
+    latest = (
+        clip(F.expr(f"max_by({column}, if({column} IS NULL, NULL, measured_at))"), -SANE_LIMIT, SANE_LIMIT).alias(name)
+        for name, column in names.items()
+    )
+    readings = readings_by_instant(observations, list(names.values()))
+    return readings.groupBy("site_id", ceil_to("measured_at", QUARTER_HOUR).alias("slot")).agg(*latest)
 
 
 def live_forecast(
     now: DataFrame,
-    flows: DataFrame,
-    laws: DataFrame,
-    measured: DataFrame,
+    river: DataFrame,
+    measurements: Sequence[DataFrame],
     arrivals: DataFrame,
-    knots: Knots,
+    fits: DataFrame,
+    wave_knots: Knots,
+    limits: Limits = Limits(),
     look_back: timedelta = LOOK_BACK,
     look_ahead: timedelta = LOOK_AHEAD,
 ) -> DataFrame:
-    """Forecast the wave for the sites whose main gauge has reported lately.
+    """Every quarter-hour around the now of every site, with the forecast and what was measured.
+
+    ``river`` are the :func:`river_slots`, ``measurements`` the sources of ``canal_q`` and ``height_cm``, and
+    ``arrivals`` the latest rain index. For ``fits``, see :func:`issue_forecasts`.
 
-    ``flows`` is the flow grid, ``laws`` its fitted travel times, ``measured`` the aligned ``canal_q``
-    and ``height_cm``, and ``arrivals`` the latest rain index. ``estimated_canal_q`` always comes from
-    the river, because the canal's exports end before now and the correction must fit what follows.
+    A site's ``status`` is ok, stale if its main gauge was last heard (``gauge_at``) over six hours ago, or
+    no_gauge if it never was; only then is there no forecast. ``estimated_canal_q`` always comes from the
+    river, because the canal's exports end before now and the correction must fit what follows.
     """
-    origins = now.select("site_id", floor_to("now_at", QUARTER_HOUR).alias("issued_at"))
-    sites = Facts(origins.join(_section_laws(laws), "site_id", "left"), ["site_id"])
-    gauged = _arrivals_at_main_gauge(sites, flows, look_back + WARM_UP, look_ahead)
-    modelled = _through_both_curves(_travel_to_canal(_river_series(gauged)), arrivals, knots)
-    compared = join_series(modelled, measured, ["site_id", "slot"], "left")
-    known_correction = _carried(F.expr("if(slot <= issued_at, correction_cm, NULL)"))
-    return (
-        with_correction(compared.withColumn("residual", F.expr("if(slot <= issued_at, height_cm - model_cm, NULL)")))
-        .withColumn("correction_cm", F.coalesce(known_correction, F.lit(0.0)))
-        .withColumn("forecast_cm", clip(F.expr("model_cm + correction_cm"), 0.0, float("inf")))
-        .where(F.col("slot") >= shift("issued_at", -look_back))
-        .select(
-            "site_id",
-            "slot",
-            "issued_at",
-            "branch",
-            "river_q",
-            "travel_h",
-            "estimated_canal_q",
-            F.col("canal_q").alias("measured_canal_q"),
-            "model_cm",
-            "correction_cm",
-            "forecast_cm",
-            F.col("height_cm").alias("measured_cm"),
-            F.coalesce(high_enough("forecast_cm") & is_open("slot"), F.lit(False)).alias("surfable"),
-        )
+    sites = Facts(now.select("site_id", floor_to("now_at", QUARTER_HOUR).alias("period")), ["site_id"])
+
+    def around(rows: DataFrame, time: str) -> DataFrame:
+        window = F.col(time).between(shift("period", -look_back - CONTEXT), shift("period", look_ahead + HOUR))
+        return sites.attach_to(rows).where(window)
+
+    past = sites.attach_to(river).where("slot <= period")
+    measured = materialize(align(*(around(source, "measured_at").drop("period") for source in measurements)))
+    inputs = union_all(
+        sites.table.withColumn("issued_at", F.col("period")),
+        around(river, "slot"),
+        sites.attach_to(measured),
+        around(arrivals.withColumnRenamed("arrival_at", "slot"), "slot").withColumn("known_at", F.col("period")),
+        sites.attach_to(fits),
+        river_constants(past.withColumn("known_at", F.least(ceil_to("slot", WEEK), "period")), sites.table),
+    )
+    leads = range(-(look_back // QUARTER_HOUR), look_ahead // QUARTER_HOUR + 1)
+    status = (
+        F.when(F.col("gauge_at").isNull(), "no_gauge")
+        .when(F.col("gauge_at") < shift("issued_at", -STALE_AFTER), "stale")
+        .otherwise("ok")
+    )
+    return join_series(issue_forecasts(inputs, leads, wave_knots, limits), measured, ["site_id", "slot"], "left").select(
+        "site_id",
+        "slot",
+        "issued_at",
+        "branch",
+        "river_q",
+        "travel_h",
+        "estimated_canal_q",
+        F.col("canal_q").alias("measured_canal_q"),
+        "model_cm",
+        "correction_cm",
+        "forecast_cm",
+        F.col("height_cm").alias("measured_cm"),
+        F.coalesce(high_enough("forecast_cm") & is_open("slot"), F.lit(False)).alias("surfable"),
+        status.alias("status"),
+        "gauge_at",
+        "clamped",
     )
 
 
-def _section_laws(laws: DataFrame) -> DataFrame:
-    fitted = laws.where("b IS NOT NULL").withColumn("b", clip("b", *EXPONENT_RANGE))
-    return fitted.groupBy("site_id").agg(F.expr("map_from_entries(collect_list((up_gauge, (t10_h, b)))) AS laws"))
-
-
-def _section_hours(section: Column, q: str, t10_h: Column) -> Column:
-    exponent = F.coalesce(F.try_element_at("laws", section)["b"], F.lit(USUAL_EXPONENT))
-    fastest, slowest = map(F.lit, SECTION_HOURS_RANGE)
-    return F.greatest(F.least(travel_hours(t10_h, exponent, q), slowest), fastest)
-
-
-def _upstream_hours() -> Column:
-    """The hours that the flow ``q`` takes from the upstream gauge to the main one."""
-    usual_t10 = F.lit(UPSTREAM_TRAVEL_H / (MAIN_GAUGE - UPSTREAM_GAUGE))
-
-    def add_section(hours: Column, section: Column) -> Column:
-        return hours + _section_hours(section, "q", F.coalesce(F.try_element_at("laws", section)["t10_h"], usual_t10))
-
-    return F.aggregate(F.lit(list(range(UPSTREAM_GAUGE, MAIN_GAUGE))), F.lit(0.0), add_section)
-
-
-def _after(hours: Column) -> Column:
-    return shift("slot", QUARTER_HOUR, F.rint(hours * (HOUR // QUARTER_HOUR)))
-
-
-def _carried(column: Column | str) -> Column:
-    """The site's latest non-null value up to each slot."""
-    return F.last(column, ignorenulls=True).over(Window.partitionBy("site_id").orderBy("slot"))
-
-
-def _latest_parcel(parcel: str) -> Column:
-    """Of the parcels that have arrived by each slot, the one that left last: a flood overtakes slower water."""
-    return F.max(parcel).over(Window.partitionBy("site_id").orderBy("slot"))
+def issue_forecasts(inputs: DataFrame, leads: Sequence[int], wave_knots: Knots, limits: Limits) -> DataFrame:
+    """For each issue, the forecast at each ``slot`` that lies one of ``leads`` quarter-hours after it.
 
+    ``inputs`` stacks these kinds of rows, each with its site and ``period``:
 
-def _arrivals_at_main_gauge(sites: Facts, flows: DataFrame, history: timedelta, look_ahead: timedelta) -> DataFrame:
-    """Every slot around each site's now, with the measured ``main_q`` and the ``upstream`` parcel due then."""
-    gauges = sites.attach_to(flows.where(F.col("gauge").isin(UPSTREAM_GAUGE, MAIN_GAUGE)))
-    arrival = F.when(F.col("gauge") == MAIN_GAUGE, F.col("slot")).otherwise(_after(_upstream_hours()))
-    arriving = (
-        gauges.where(F.col("slot").between(shift("issued_at", -history), F.col("issued_at")))
-        .withColumns({"left_at": F.col("slot"), "slot": arrival})
-        .groupBy("site_id", "slot")
+    - issues: ``issued_at``, not before the period;
+    - readings: ``slot`` with ``main_q``, ``upstream_q`` or ``height_cm``; an issue never sees later ones;
+    - rain: ``slot``, the hour's ``rain_index``, and from when its outlook is ``known_at``;
+    - fits: a section's law (``up_gauge``, ``t10_h``, ``b``), a knot of the canal's curve (``knot_flow_q``,
+      ``fitted_q``) or of the wave's (``knot_canal_q``, ``fitted_cm``);
+    - the :func:`river_constants`.
+    """
+    steps = {"step": "slot", "issue": "issued_at", "known_from": "known_at", "last_step": "last_at"}
+    numbered = inputs.withColumns({name: step_number(time, QUARTER_HOUR) for name, time in steps.items()})
+    issue = partial(_issue_group, leads=np.array(leads), wave_knots=np.array(wave_knots), limits=limits)
+    forecasts = numbered.select(*GROUP, *_INPUTS).groupBy(*GROUP).applyInArrow(lambda rows: issue(rows), _SCHEMA)
+    instants = {"slot": "step", "issued_at": "issue", "gauge_at": F.col("gauge_slot").cast("long")}
+    return forecasts.withColumns(
+        {
+            **{name: step_start(step, QUARTER_HOUR) for name, step in instants.items()},
+            "branch": F.get(F.lit(list(BRANCHES)), F.col("branch").cast("int")),
+        }
+    ).drop("step", "issue", "gauge_slot")
+
+
+def river_constants(river: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per period, from all :func:`river_slots` that are ``known_at`` its start or earlier.
+
+    These are the main gauge's last reading, its ``base_q`` (the mean of its weekly lows) and its ``flow_ratio``
+    to the upstream gauge.
+    """
+    paired = F.expr("main_q IS NOT NULL AND upstream_q > 0")
+    weeks = (
+        river.where("main_q IS NOT NULL")
+        .groupBy("site_id", "known_at")
         .agg(
-            F.expr(f"max(if(gauge = {MAIN_GAUGE}, q, NULL)) AS main_q"),
-            F.expr(f"max(struct(left_at, q)) FILTER (WHERE gauge = {UPSTREAM_GAUGE} AND q > 0) AS upstream"),
+            F.min(thousandths("main_q")).alias("low"),
+            *(F.sum(F.when(paired, thousandths(name))).alias(name) for name in ("main_q", "upstream_q")),
+            F.max(F.struct("slot", "main_q")).alias("last"),
         )
     )
-    steps = F.sequence(F.lit(-(history // QUARTER_HOUR)), F.lit(look_ahead // QUARTER_HOUR))
-    axis = sites.table.withColumn("step", F.explode(steps)).withColumn("slot", shift("issued_at", QUARTER_HOUR, "step"))
-    return join_series(axis, arriving, ["site_id", "slot"], "left")
-
-
-def _river_series(gauged: DataFrame) -> DataFrame:
-    """``river_q`` and ``branch`` at the main gauge for every slot since its first recent reading."""
-    site = Window.partitionBy("site_id")
-    main_at = F.expr("if(main_q IS NULL, NULL, slot)")
-    anchored = (
-        gauged.withColumns({"last_main_q": _carried("main_q"), "last_upstream_q": _latest_parcel("upstream")["q"]})
-        .withColumns(
-            {
-                "base_q": F.min("main_q").over(site),
-                "main_until": F.max(main_at).over(site),
-                "upstream_until": F.max_by("slot", "upstream.left_at").over(site),
-                "upstream_anchor": F.max_by("last_upstream_q", main_at).over(site),
-            }
-        )
-        .selectExpr(
-            "*",
-            "if(upstream_anchor IS NULL, main_until, greatest(main_until, upstream_until)) AS known_until",
-            "last_main_q * if(slot > main_until, coalesce(last_upstream_q / upstream_anchor, 1), 1) AS known_q",
-        )
-    )
-    floor_q = F.least("base_q", "known_q")
-    receding = floor_q + (F.col("known_q") - floor_q) * recession(elapsed("known_until", "slot"))
-    return anchored.where("known_q IS NOT NULL").select(
-        "site_id",
-        "issued_at",
-        "laws",
-        "slot",
-        F.when(F.expr("slot <= known_until"), F.col("known_q")).otherwise(receding).alias("river_q"),
-        F.expr("if(slot <= main_until, 'gauge', if(slot <= known_until, 'upstream', 'recession')) AS branch"),
+    return totals_as_of(weeks, periods, [], low=F.avg, main_q=F.sum, upstream_q=F.sum, last=F.max).selectExpr(
+        *GROUP,
+        "low / 1000 AS base_q",
+        "try_divide(main_q, upstream_q) AS flow_ratio",
+        "last.slot AS last_at",
+        "last.main_q AS last_q",
     )
 
 
-def _travel_to_canal(river: DataFrame) -> DataFrame:
-    """For every slot, the water of the river series that has reached the canal last."""
-    parcel = "struct(slot AS left_at, river_q, branch, travel_h)"
-    return (
-        river.withColumn("travel_h", _section_hours(F.lit(MAIN_GAUGE), "river_q", F.lit(CANAL_LAG / HOUR)))
-        .withColumn("due", _after(F.col("travel_h")))
-        .selectExpr(
-            "site_id", "issued_at", f"stack(2, due, {parcel}, false, slot, NULL, true) AS (slot, parcel, on_axis)"
-        )
-        .withColumn("parcel", _latest_parcel("parcel"))
-        .where("on_axis AND parcel IS NOT NULL")
-        .select("site_id", "issued_at", "slot", "parcel.river_q", "parcel.branch", "parcel.travel_h")
+def totals_as_of(
+    parts: DataFrame, periods: DataFrame, keys: Sequence[str], **totals: Callable[[str], Column]
+) -> DataFrame:
+    """Per site, keys and ``period``, aggregates of the weekly ``parts`` that are ``known_at`` or before it."""
+    so_far = Window.partitionBy("site_id", *keys).orderBy("known_at")
+    running = parts.withColumns(
+        {"next_at": F.lead("known_at").over(so_far), **{name: total(name).over(so_far) for name, total in totals.items()}}
+    )
+    listed = periods.groupBy("site_id").agg(F.collect_set("period").alias("periods"))
+    served = F.expr("explode(filter(periods, period -> period >= known_at AND (period < next_at) IS NOT FALSE))")
+    return join_series(running, listed, ["site_id"]).select("site_id", served.alias("period"), *keys, *totals)
+
+
+def _issue_group(rows: pa.Table, leads: np.ndarray, wave_knots: np.ndarray, limits: Limits) -> pa.Table:
+    def part(*names: str) -> np.ndarray:
+        """The rows that have all these columns, sorted, as a matrix."""
+        found = rows.select(names).drop_null().sort_by([(name, "ascending") for name in names])
+        values = np.column_stack([column.to_numpy() for column in found.columns]).astype(float)
+        return values[np.isfinite(values).all(axis=1)]
+
+    def on_axis(points: np.ndarray, slots_each: int = 1) -> np.ndarray:
+        series = np.full(n_slots, np.nan)
+        for offset in range(slots_each):
+            places = points[:, 0].astype(np.int64) + offset - origin
+            inside = (places >= 0) & (places < n_slots)
+            series[places[inside]] = points[inside, 1]
+        return series
+
+    issues = part("issue")[:, 0].astype(np.int64)
+    origin = issues[0] + min(leads.min(), 0) - CONTEXT // QUARTER_HOUR
+    n_slots = issues[-1] + leads.max() + 1 - origin
+    measured = [on_axis(part("step", name)) for name in ("main_q", "upstream_q", "height_cm")]
+    outlooks = part("known_from", "step", "rain_index")
+    last_step, last_q, base_q = next(iter(part("last_step", "last_q", "base_q")), (origin - 1, np.nan, np.nan))
+    site = Site(
+        laws={int(section): (t10_h, b) for section, t10_h, b in part("up_gauge", "t10_h", "b")},
+        canal_curve=Curve(np.array(TRANSFER_KNOTS), part("knot_flow_q", "fitted_q")),
+        wave_curve=Curve(wave_knots, part("knot_canal_q", "fitted_cm")),
+        base_q=base_q,
+        flow_ratio=next(iter(part("flow_ratio")[:, 0]), np.nan),
+        last_reading=(int(last_step - origin), last_q),
+        limits=limits,
     )
 
-
-def _through_both_curves(at_canal: DataFrame, arrivals: DataFrame, knots: Knots) -> DataFrame:
-    """Add ``estimated_canal_q`` and ``model_cm``. Measured flows hold their rain, so only the recession gets more."""
-    rain = arrivals.selectExpr("site_id", "arrival_at AS hour", "rain_index")
-    rain_q = F.expr(f"if(branch = 'recession', {RAIN_GAIN}D * greatest(rain_index, 0D), 0D)")
-    return (
-        join_series(at_canal.withColumn("hour", floor_to("slot", HOUR)), rain, ["site_id", "hour"], "left")
-        .withColumn("estimated_canal_q", F.least(transfer("river_q") + rain_q, F.lit(CAPACITY_Q)))
-        .withColumn("estimated_canal_q", round_half_up("estimated_canal_q", 1))
-        .withColumn("model_cm", fixed_curve(knots, "estimated_canal_q"))
+    forecasts = []
+    for issue in issues:
+        usable = outlooks[: np.searchsorted(outlooks[:, 0], issue, "right")]
+        latest = usable[usable[:, 0] == usable[-1:, 0], 1:]
+        rain, now = np.fmax(on_axis(latest, HOUR // QUARTER_HOUR), 0), issue - origin
+        with np.errstate(all="ignore"):
+            series = site.forecast(*(values[: now + 1] for values in measured), rain[: now + leads.max() + 1])
+        series["gauge_slot"] = series["gauge_slot"] + float(origin)
+        forecasts.append({name: values[now + leads] for name, values in series.items()})
+    columns = {name: np.concatenate([forecast[name] for forecast in forecasts]) for name in (*_SERIES, "clamped")}
+    return pa.table(
+        {
+            "site_id": pa.repeat(rows["site_id"][0], len(issues) * len(leads)),
+            "issue": np.repeat(issues, len(leads)),
+            "step": np.add.outer(issues, leads).ravel(),
+            **{name: pa.array(values, from_pandas=True) for name, values in columns.items()},
+        }
     )

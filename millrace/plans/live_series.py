@@ -1,0 +1,165 @@
+"""One issue of the live wave forecast, on arrays with an entry for each quarter-hour and NaN for a gap.
+
+The flow at the main gauge is known, or estimated, in three branches one after the other:
+
+``gauge``
+    measured there;
+``upstream``
+    already measured further up, and applied as a relative change to the last measured flow;
+``recession``
+    beyond all measurements, sinking towards the base flow, with forecast rain added at the canal.
+
+That water travels on to the canal, faster the more of it there is, and passes both curves. The errors of the
+last three days then correct the height.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+
+from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR
+from millrace.functions.numbers import TOLERANCE
+from millrace.layout import MAIN_GAUGE
+from millrace.plans.canal_forecast import DAILY_RECESSION, RAIN_GAIN
+from millrace.plans.rain import CANAL_LAG
+from millrace.plans.travel_times import NOMINAL_FLOW
+from millrace.plans.wave_forecast import BIAS_SPANS, BIAS_WEIGHTS, UPSTREAM_GAUGE, UPSTREAM_TRAVEL_H
+
+BRANCHES = ("gauge", "upstream", "recession")
+
+# Sections without enough floods for a fit use the usual exponent.
+USUAL_EXPONENT = 0.25
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The ranges that keep fits from a few floods plausible. A forecast says whether it was ``clamped`` to them."""
+
+    exponent: tuple[float, float] = (0.0, 0.6)
+    section_hours: tuple[float, float] = (0.25, 12.0)
+    canal_q: float = 100.0
+
+
+@dataclass(frozen=True)
+class Curve:
+    """The ``usual`` knots, bent to pass through a site's ``own``. Beyond those, the curve keeps its usual shape."""
+
+    usual: np.ndarray
+    own: np.ndarray
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        if not len(self.usual):
+            return np.interp(x, *self.own.T) if len(self.own) else np.full_like(x, np.nan)
+        y = np.interp(x, *self.usual.T)
+        if len(self.own):
+            y += np.interp(x, self.own[:, 0], self.own[:, 1] - np.interp(self.own[:, 0], *self.usual.T))
+        return y
+
+
+@dataclass(frozen=True)
+class Site:
+    """What is known of a site from its whole history.
+
+    ``laws`` has each section's hours at the nominal flow and its exponent. ``flow_ratio`` is the main gauge's
+    flow per upstream flow. ``last_reading`` is the main gauge's, as an index, which may be negative, and a flow.
+    """
+
+    laws: Mapping[int, tuple[float, float]]
+    canal_curve: Curve
+    wave_curve: Curve
+    base_q: float
+    flow_ratio: float
+    last_reading: tuple[int, float]
+    limits: Limits = Limits()
+
+    def forecast(
+        self, main: np.ndarray, upstream: np.ndarray, heights: np.ndarray, rain_index: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """The series for the slots of ``rain_index``. The three measured ones start with it and end at the issue."""
+        slots = np.arange(len(rain_index))
+        river, branch, gauge_slot, clamped = self._river(main, upstream, slots)
+        hours, limited = self._section_hours(MAIN_GAUGE, river, CANAL_LAG / HOUR)
+        source = _latest_arrivals(hours, len(slots))
+        river, branch, hours = (np.where(source >= 0, values[source], np.nan) for values in (river, branch, hours))
+
+        # Measured flows hold their rain, so only the recession gets more, up to what the canal can take.
+        dry = self.canal_curve(river)
+        capacity = self.canal_curve(self.canal_curve.usual[:, 0]).max()
+        canal = np.maximum(dry, np.minimum(dry + RAIN_GAIN * rain_index * (branch == 2), capacity))
+        too_much = canal > self.limits.canal_q
+        canal = np.floor((np.clip(canal, 0, self.limits.canal_q) + TOLERANCE) * 10 + 0.5) / 10
+        model = np.where(np.isnan(canal), np.nan, self.wave_curve(canal))
+        correction = _corrections(heights - model[: len(heights)])[np.minimum(slots, len(heights) - 1)]
+        return {
+            "branch": branch,
+            "river_q": river,
+            "travel_h": hours,
+            "estimated_canal_q": canal,
+            "model_cm": model,
+            "correction_cm": correction,
+            "forecast_cm": np.maximum(model + correction, 0),
+            "clamped": (source >= 0) & ((clamped & (branch > 0)) | limited[source] | too_much),
+            "gauge_slot": np.full(len(slots), gauge_slot),
+        }
+
+    def _river(self, main: np.ndarray, upstream: np.ndarray, slots: np.ndarray) -> tuple:
+        """Flow and branch at the main gauge, the slot of its last reading, and whether an upstream law was clamped."""
+        seen = np.flatnonzero(~np.isnan(main))
+        first_slot, first_q = self.last_reading if self.last_reading[0] < 0 else (-1, np.nan)
+        known = np.append(first_q, main[seen])[np.searchsorted(seen, slots, "right")]
+        measured_until = known_until = seen[-1] if len(seen) else first_slot
+
+        usual = UPSTREAM_TRAVEL_H / (MAIN_GAUGE - UPSTREAM_GAUGE)
+        upstream = np.where(upstream > 0, upstream, np.nan)
+        hours, limited = zip(
+            *(
+                self._section_hours(section, upstream, self.laws.get(section, (usual,))[0])
+                for section in range(UPSTREAM_GAUGE, MAIN_GAUGE)
+            )
+        )
+        source = _latest_arrivals(sum(hours), len(slots))
+        arriving = np.where(source >= 0, upstream[source], np.nan)
+        ratio = known[-1] / arriving[measured_until] if measured_until >= 0 else self.flow_ratio
+        gauge_slot = np.nan if np.isnan(known[-1]) else measured_until
+        if np.isfinite(ratio) and source[-1] >= 0:
+            under_way = source[-1] < np.flatnonzero(upstream > 0)[-1]
+            known_until = max(measured_until, len(slots) if under_way else int(source.argmax()))
+            known = np.where((slots > measured_until) & (source >= 0), arriving * ratio, known)
+
+        floor = np.fmin(self.base_q, known)
+        left = DAILY_RECESSION ** (np.maximum(slots - known_until, 0) / (DAY // QUARTER_HOUR))
+        branch = (slots > measured_until).astype(float) + (slots > known_until)
+        return floor + (known - floor) * left, branch, gauge_slot, bool(np.any(limited))
+
+    def _section_hours(self, section: int, flows: np.ndarray, nominal_hours: float) -> tuple[np.ndarray, np.ndarray]:
+        """How long each flow takes for a section, and whether a limit changed that."""
+        fitted = self.laws.get(section, (None, USUAL_EXPONENT))[1]
+        exponent = min(max(fitted, self.limits.exponent[0]), self.limits.exponent[1])
+        by_law = nominal_hours * (np.maximum(flows, TOLERANCE) / NOMINAL_FLOW) ** -exponent
+        hours = np.where(np.isnan(flows), np.nan, np.clip(by_law, *self.limits.section_hours))
+        return hours, ~np.isnan(flows) & ((hours != by_law) | (exponent != fitted))
+
+
+def _latest_arrivals(hours: np.ndarray, n_slots: int) -> np.ndarray:
+    """Of the water that has arrived by each slot, the slot of that which left last, or -1: floods overtake."""
+    due = np.arange(len(hours)) + np.rint(hours * (HOUR // QUARTER_HOUR))
+    leaving = np.flatnonzero(due < n_slots)
+    latest = np.full(n_slots, -1)
+    np.maximum.at(latest, due[leaving].astype(int), leaving)
+    return np.maximum.accumulate(latest)
+
+
+def _corrections(residuals: np.ndarray) -> np.ndarray:
+    """At each slot, the blend of the mean residuals over the spans that have any; 0 if none has."""
+    known = np.isfinite(residuals)
+    sums, counts = (np.append(0, np.cumsum(part)) for part in (np.where(known, residuals, 0), known))
+    blend, weights = np.zeros((2, len(residuals)))
+    for name, span in BIAS_SPANS.items():
+        starts = np.maximum(np.arange(1, len(sums)) - span // QUARTER_HOUR, 0)
+        n = counts[1:] - counts[starts]
+        blend += BIAS_WEIGHTS[name] * (sums[1:] - sums[starts]) / np.maximum(n, 1)
+        weights += BIAS_WEIGHTS[name] * (n > 0)
+    return blend / np.where(weights > 0, weights, 1)

@@ -18,7 +18,7 @@ from millrace.operators.merge import union_all
 RESERVOIR_EMPTY_M = 875.50
 RESERVOIR_FULL_M = 876.50
 
-# Later rows revise earlier ones. Rows inserted by a backfill have no obs_id and lose to all others.
+# Later rows revise earlier ones. Rows that a backfill inserts have lower ids, or none yet, and lose to all others.
 APPEND_ORDER_SQL = f"coalesce(obs_id, {-(2**63)}L)"
 
 FLOW_CLOCKS = {name: layout.TIME_COLUMN_OF[name] for name in layout.FLOW_COLUMNS.values()}

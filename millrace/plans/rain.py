@@ -16,7 +16,7 @@ from millrace.layout import AREA_RAIN_COLUMNS, AREA_RAIN_START
 from millrace.operators.joins import attach
 from millrace.operators.merge import keep_greatest
 from millrace.plans.observations import with_run_start
-from millrace.plans.surfing import CLOSING_HOUR
+from millrace.plans.surfing import USUAL_SURF
 from millrace.sources.weather import long_series, variable_arrays
 
 
@@ -135,7 +135,7 @@ def seven_day_outlook(observations: DataFrame) -> DataFrame:
         points = F.zip_with(
             latest_first, F.lit(list(DAILY_RESPONSE)), lambda mm, weight: F.greatest(mm, F.lit(0)) * weight
         )
-        still_open = at_local_hour(F.date_add("start", day), CLOSING_HOUR) > F.col("issued_at")
+        still_open = at_local_hour(F.date_add("start", day), USUAL_SURF.closing_hour) > F.col("issued_at")
         return F.when(still_open, surf_chance(F.aggregate(points, F.lit(0.0), lambda a, b: a + b))).otherwise(0.0)
 
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from millrace.operators.chunks import in_own_chunk, overlapping_chunks
 from millrace.operators.joins import attach
 from millrace.operators.merge import keep_greatest, union_all
 from millrace.operators.quantiles import quantiles_of_tallies, tally
-from millrace.operators.spikes import SENSOR_RULE, flag_block_spikes
+from millrace.operators.spikes import SENSOR_RULE, candidate_blocks, flag_block_spikes
 from millrace.session import materialize
 from millrace.sources.lines import check_wave_lines
 
@@ -30,13 +31,10 @@ POINT = ("site_id", "metric", "measured_at")
 
 # Of two versions of a point the later delivery wins, and within a delivery the later position.
 DELIVERY_ORDER = ("delivered_at", "delivery_id", "pos")
-DELIVERED_POINT_SCHEMA = (
-    "site_id bigint, metric string, measured_at timestamp, reading double, "
-    "origin string, delivered_at timestamp, delivery_id bigint, pos bigint"
-)
 
-# A routine refresh leaves older history as it is.
+# A routine refresh leaves older history as it is, and reads a margin more to see artifacts that began earlier.
 CLEANING_HORIZON = 14 * DAY
+CLEANING_MARGIN = DAY
 
 # A single reading is a spike if it stands this far off two neighbours that nearly agree (cm).
 SPIKE_DEVIATION = 15.0
@@ -110,10 +108,10 @@ def clean_heights(wave_readings: DataFrame) -> DataFrame:
     return flagged_heights(wave_readings).where("NOT spike").drop("spike")
 
 
-def is_isolated_spike() -> Column:
-    """Whether an uploaded point stands out from the two similar readings beside it."""
+def is_isolated_spike(limit: float = SPIKE_DEVIATION) -> Column:
+    """Whether an uploaded point stands more than ``limit`` off the two similar readings beside it."""
     return F.expr(
-        f"""coalesce(abs(reading - (previous_reading + next_reading) / 2) > {SPIKE_DEVIATION + TOLERANCE}D
+        f"""coalesce(abs(reading - (previous_reading + next_reading) / 2) > {limit + TOLERANCE}D
                      AND abs(previous_reading - next_reading) < {SPIKE_NEIGHBOUR_GAP - TOLERANCE}D, false)"""
     )
 
@@ -176,9 +174,9 @@ def delivered_by_pages(page_points: DataFrame) -> DataFrame:
     )
 
 
-def delivered_by_uploads(upload_points: DataFrame) -> DataFrame:
+def delivered_by_uploads(upload_points: DataFrame, spike_limit: float = SPIKE_DEVIATION) -> DataFrame:
     """Uploaded heights that have a time and are no isolated spike, ready for :func:`merge_points`."""
-    return upload_points.where(F.col("measured_at").isNotNull() & ~is_isolated_spike()).selectExpr(
+    return upload_points.where(F.col("measured_at").isNotNull() & ~is_isolated_spike(spike_limit)).selectExpr(
         "site_id",
         "'height' AS metric",
         "measured_at",
@@ -190,12 +188,15 @@ def delivered_by_uploads(upload_points: DataFrame) -> DataFrame:
     )
 
 
-def merge_points(*deliveries: DataFrame, **pooled: Column) -> DataFrame:
+def merge_points(*deliveries: DataFrame, ranking: Sequence[str] = ("page",), **pooled: Column) -> DataFrame:
     """The winning version of each point; see :func:`keep_greatest` for ``pooled``.
 
-    A point keeps the name of its delivery, so merging again, or in any other order, changes nothing.
+    An origin beats those before it in ``ranking`` and those that aren't listed, because the times of a fetch
+    and of an upload say nothing about each other. A point keeps the name of its delivery, so merging again,
+    or in any other order, changes nothing.
     """
-    return keep_greatest(union_all(*deliveries), ["measured_at", "site_id", "metric"], DELIVERY_ORDER, **pooled)
+    versions = union_all(*deliveries).withColumn("rank", F.array_position(F.lit(list(ranking)), F.col("origin")))
+    return keep_greatest(versions, ["measured_at", "site_id", "metric"], ["rank", *DELIVERY_ORDER], **pooled).drop("rank")
 
 
 def mark_dropped(flagged: DataFrame, fetches: DataFrame, horizon: timedelta = CLEANING_HORIZON) -> DataFrame:
@@ -217,16 +218,18 @@ def last_fetches(parsed_pages: DataFrame) -> DataFrame:
     return parsed_pages.where("reason IS NULL").groupBy("site_id").agg(F.max("fetched_at").alias("last_fetch"))
 
 
-def import_report(upload_points: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per site with uploads: points read, spikes dropped, minutes ``added``, and the series' range and period."""
-    read = upload_points.groupBy("site_id").agg(
-        F.count("*").alias("points_read"), F.count_if(is_isolated_spike()).alias("spikes_dropped")
-    )
-    stored = merged.groupBy("site_id").agg(
-        F.count_if("added").alias("points_added"),
-        F.min("reading").alias("min_reading"),
-        F.max("reading").alias("max_reading"),
-        F.min("measured_at").alias("first_at"),
-        F.max("measured_at").alias("last_at"),
+def reading_starts(delivered: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per site: its cleaning ``horizon``, and ``since`` when its heights are needed to merge and judge new ones."""
+    horizons = fetches.select("site_id", shift("last_fetch", -CLEANING_HORIZON).alias("horizon"))
+    needed = union_all(horizons.withColumn("measured_at", shift("horizon", -CLEANING_MARGIN)), delivered)
+    return needed.groupBy("site_id").agg(F.max("horizon").alias("horizon"), F.min("measured_at").alias("since"))
+
+
+def restless_sites(heights: DataFrame, starts: DataFrame) -> DataFrame:
+    """The sites with so many jumps in the margin before their horizon that older ones might still matter."""
+    margin = attach(heights, starts, ["site_id"]).where(
+        F.col("measured_at").between(shift("horizon", -CLEANING_MARGIN), F.col("horizon"))
     )
-    return read.join(stored, "site_id", "left").fillna(0, ["points_added"])
+    blocks = candidate_blocks(margin, ["site_id"], "measured_at", "reading").groupBy("site_id").count()
+    # Blocks that bridge the margin are at least this many, allowing for those that its ends cut off.
+    return blocks.where(F.col("count") >= CLEANING_MARGIN // SENSOR_RULE.longest_block - 3).select("site_id")

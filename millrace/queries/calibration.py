@@ -40,6 +40,11 @@ def canal_curve_monotone(spark: SparkSession, source: str) -> DataFrame:
     return calibration.monotone_curve(calibration.curve_knots(_lagged_pairs(spark, source)))
 
 
+def canal_recalibration(spark: SparkSession, source: str) -> DataFrame:
+    """The canal's measured flow beside the estimate by each site's own lag and curve."""
+    return analysis.recalibrate_canal(spark, source, scratch_folder(spark)).rows
+
+
 def canal_curve_quality(spark: SparkSession, source: str) -> DataFrame:
     """How well the standard transfer curve explains each site's canal."""
     return calibration.curve_quality(_lagged_pairs(spark, source))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import layout
 from millrace.jobs import backfill as backfill_jobs
-from millrace.jobs import charts, cycle, loads
+from millrace.jobs import charts, cycle, loads, upkeep
 from millrace.plans import backfill, collection, observations, slots
 from millrace.session import scratch_folder
 from millrace.sources.tables import Tables
@@ -23,6 +23,11 @@ def collection_cycle(spark: SparkSession, source: str) -> DataFrame:
     return cycle.run_cycle(spark, source, scratch_folder(spark)).rows
 
 
+def collect_repair_analyse(spark: SparkSession, source: str) -> DataFrame:
+    """Collect and repair one table, analyse floods and forecast the canal from it, and sum that up per site."""
+    return upkeep.collect_repair_analyse(spark, source, scratch_folder(spark)).rows
+
+
 def backfill_gauges(spark: SparkSession, source: str) -> DataFrame:
     """The gauge columns after a repair from all landed history, rows for missed runs included."""
     repaired = backfill_jobs.backfill_gauges(spark, source, scratch_folder(spark), days=None).rows

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import charts
+from millrace.jobs import charts, live
 from millrace.layout import MAIN_GAUGE
-from millrace.plans import alignment, floods, live_model, rain, travel_times, wave_forecast
+from millrace.plans import alignment, floods, rain, rain_skill, wave_forecast
 from millrace.plans.canal_forecast import near_forecast
 from millrace.plans.canal_outlook import CanalOutlook
 from millrace.plans.observations import site_now
-from millrace.session import materialize, scratch_folder, side_by_side
+from millrace.session import scratch_folder, side_by_side
 from millrace.sources.lines import check_canal_lines
 from millrace.sources.tables import Tables
 
@@ -76,26 +76,18 @@ def seven_day_outlook(spark: SparkSession, source: str) -> DataFrame:
 
 
 def live_wave_model(spark: SparkSession, source: str) -> DataFrame:
-    """The complete wave forecast from three days before each site's now to three days after it."""
-    tables = Tables(spark, source)
+    """The complete wave forecast, by each site's own fits, from three days before its now to three days after."""
+    return live.publish_live_forecast(spark, source, scratch_folder(spark)).rows
 
-    def river() -> tuple[DataFrame, DataFrame]:
-        strips = floods.analysed_strips(tables.observations)
-        laws = travel_times.power_laws(floods.wave_chains(floods.flood_events(strips)))
-        return floods.known_flows(strips), materialize(laws)
 
-    def measurements() -> DataFrame:
-        return alignment.align(alignment.canal_flow(tables.canal_readings), alignment.wave_height(tables.wave_readings))
+def live_model_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """What the live model would have forecast at every past hour, beside the fixed forecast and the real height."""
+    return live.backtest_live_model(spark, source, scratch_folder(spark)).rows
 
-    (flows, laws), measured, arrivals, now, knots = side_by_side(
-        spark,
-        river,
-        lambda: materialize(measurements()),
-        lambda: materialize(rain.latest_arrivals(tables.weather_responses)),
-        lambda: materialize(site_now(tables.observations)),
-        lambda: wave_forecast.wave_knots(tables.wave_curve),
-    )
-    return live_model.live_forecast(now, flows, laws, measured, arrivals, knots)
+
+def rain_forecast_skill(spark: SparkSession, source: str) -> DataFrame:
+    """How well the logged 6-hour and 24-hour rain forecasts matched each ground gauge."""
+    return rain_skill.forecast_skill(Tables(spark, source).observations)
 
 
 def _forecast_and_heights(spark: SparkSession, source: str) -> list[DataFrame]:

@@ -44,6 +44,16 @@ def wave_upload_import(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def wave_import_report(spark: SparkSession, source: str) -> DataFrame:
+    """For every uploaded file, its points and the state of the stored heights right after its import."""
+    return sensor.report_uploads(spark, source, scratch_folder(spark)).rows
+
+
+def surf_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Day by day, where the heights came from and when the wave could be surfed."""
+    return sensor.publish_calendar(spark, source, scratch_folder(spark)).rows
+
+
 def last_surf_slot(spark: SparkSession, source: str) -> DataFrame:
     """When each site's wave was last surfable."""
     return sensor.publish_last_slots(spark, source, scratch_folder(spark)).rows

@@ -6,18 +6,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace import layout
+from millrace.functions.clock import format_utc
+from millrace.layout import OBSERVATION_SCHEMA, OBSERVATION_TYPES
 from millrace.location import Location
-
-OBSERVATION_TYPES = {
-    "obs_id": "bigint",
-    "site_id": "bigint",
-    **{name: "double" if name in layout.CHANNELS else "string" for name in layout.COLUMNS},
-}
+from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.store import Store
 
 SCHEMAS = {
-    "observations": ", ".join(f"{name} {kind}" for name, kind in OBSERVATION_TYPES.items()),
+    "observations": OBSERVATION_SCHEMA,
     "wave_readings": "line_id bigint, site_id bigint, metric string, time_text string, reading double",
     "canal_readings": (
         "line_id bigint, site_id bigint, file_name string, time_text string, level_m double, q_m3s double"
@@ -43,23 +41,36 @@ class Tables:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
     Tables are read with their declared schema, so a column that an older layout lacks is null.
+
+    Observations, sensor series and canal series are also maintained by jobs. Once the folder ``store``, or
+    else ``folder`` itself, has such a table, it is read in place of the one that landed.
     """
 
     spark: SparkSession
     folder: str
+    store: str | None = None
 
     def path(self, name: str) -> str:
         """Location of a table."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a table."""
+    def has(self, name: str) -> bool:
+        """Whether a table has landed."""
+        return Location(self.spark, self.path(name)).exists()
+
+    def maintained(self, name: str) -> PeriodTable | None:
+        """A table of :class:`Store`, if a job has begun it."""
+        tables = (getattr(Store(self.spark, folder), name) for folder in (self.store, self.folder) if folder)
+        return next((table for table in tables if table.exists()), None)
+
+    def landed(self, name: str) -> DataFrame:
+        """Scan a table as it has landed."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_optional(self, name: str) -> DataFrame:
-        """Scan a table that a job can do without; it is empty if it doesn't exist."""
-        if Location(self.spark, self.path(name)).exists():
-            return self.read(name)
+        """Scan a landed table that a job can do without; it is empty if it doesn't exist."""
+        if self.has(name):
+            return self.landed(name)
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,59 +82,70 @@ class Tables:
 
     def stored_columns(self, name: str) -> list[str]:
         """The columns that at least one of the table's files really has."""
+        if name == "observations" and self.maintained(name):
+            return list(OBSERVATION_TYPES)
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name)).columns
 
     @cached_property
     def observations(self) -> DataFrame:
         """The collector's wide table, one row per run and site."""
-        return self.read("observations")
+        table = self.maintained("observations")
+        return table.read().selectExpr(*OBSERVATION_TYPES) if table else self.landed("observations")
 
     @cached_property
     def wave_readings(self) -> DataFrame:
-        """Lines of the stored wave sensor series."""
-        return self.read("wave_readings")
+        """Lines of the wave sensor series; none if there is no such table. Dropped artifacts aren't among them."""
+        lines = self.read_optional("wave_readings")
+        for name, metrics in (("heights", "metric = 'height'"), ("temperatures", "metric <> 'height'")):
+            if table := self.maintained(name):
+                points = table.read().where("NOT dropped")
+                points = points.withColumns({"line_id": F.col("pos"), "time_text": format_utc("measured_at")})
+                lines = lines.where(f"NOT {metrics}").union(points.select(lines.columns))
+        return lines
 
     @cached_property
     def canal_readings(self) -> DataFrame:
-        """Lines of the canal operator's exports."""
-        return self.read("canal_readings")
+        """Lines of the canal operator's exports; none if there is no such table."""
+        if table := self.maintained("canal"):
+            return table.read().withColumn("time_text", format_utc("measured_at")).drop("measured_at")
+        return self.read_optional("canal_readings")
 
     @cached_property
     def observation_files(self) -> DataFrame:
         """Whole CSV files left by older and current collector versions."""
-        return self.read("observation_files")
+        return self.landed("observation_files")
 
     @cached_property
     def log_lines(self) -> DataFrame:
         """Lines of the hand-kept event log."""
-        return self.read("log_lines")
+        return self.landed("log_lines")
 
     @cached_property
     def gauge_pages(self) -> DataFrame:
         """Landed pages of the gauge portal. Rows with the same ``page_id`` are copies."""
-        return self.read("gauge_pages")
+        return self.landed("gauge_pages")
 
     @cached_property
     def weather_responses(self) -> DataFrame:
         """Landed JSON of the weather service. Rows with the same ``response_id`` are copies."""
-        return self.read("weather_responses")
+        return self.landed("weather_responses")
 
     @cached_property
     def wave_pages(self) -> DataFrame:
         """Landed report pages of the wave sensor. Rows with the same ``page_id`` are copies."""
-        return self.read("wave_pages")
+        return self.landed("wave_pages")
 
     @cached_property
     def wave_uploads(self) -> DataFrame:
         """Files with wave heights that people saved and uploaded."""
-        return self.read("wave_uploads")
+        return self.landed("wave_uploads")
 
     @cached_property
     def channels(self) -> DataFrame:
         """The catalogue of portal pages."""
-        return self.read("channels")
+        return self.landed("channels")
 
     @cached_property
     def wave_curve(self) -> DataFrame:
         """Hand-set knots from canal flow to wave height."""
-        return self.read("wave_curve")
+        return self.landed("wave_curve")

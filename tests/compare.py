@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from millrace.functions.clock import LOCAL_ZONE
 from millrace.queries import sql
 from millrace.sources.tables import SCHEMAS
 
@@ -24,6 +25,16 @@ def stated(name: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql.statement(name)).arrow())
 
 
+def table(name: str, folder: str) -> pd.DataFrame:
+    """The result of a query's SQL statement in pandas."""
+    return to_pandas(stated(name, folder))
+
+
+def local(instants: pd.Series) -> pd.Series:
+    """UTC times without a zone as local times."""
+    return instants.dt.tz_localize("UTC").dt.tz_convert(LOCAL_ZONE)
+
+
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """Bring a result into pandas, with instants as UTC times without a zone and lists as text."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -41,3 +41,9 @@ def sample_folder():
 def awkward_folder(tmp_path_factory):
     """Small tables that are crowded with edge cases."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["sample_folder", "awkward_folder"])
+def folder(request):
+    """Each of the two sets of tables."""
+    return request.getfixturevalue(request.param)

@@ -18,8 +18,10 @@ from millrace.functions.clock import DAY, MINUTE, QUARTER_HOUR
 from millrace.jobs import analysis, backfill, charts, cycle, loads, sensor
 from millrace.location import Location
 from millrace.sinks.publish import publish, read_published
+from millrace.sinks.store import Ledger, Store
 from tests.compare import assert_same_rows, stated
-from tests.tables import chart_page, gauge_page, local_text, rows_of, utc, write_file, write_tables
+from tests.tables import gauge_page, height_lines, live_page, local_text, observation, report_page, rows_of, utc
+from tests.tables import write_file, write_tables
 
 NOW = utc("2023-10-29T12:00")
 BLOCK = [20, 80, 80, 20]
@@ -46,34 +48,6 @@ def csv_rows(folder: Path) -> list[list[str]]:
     return list(csv.reader(part.read_text().splitlines()))
 
 
-def observation(obs_id, at, **cells):
-    return {"obs_id": obs_id, "site_id": 1, "collected_at": at.isoformat(), **cells}
-
-
-def height_lines(first, heights, first_id=0):
-    return [
-        {
-            "line_id": first_id + n,
-            "site_id": 1,
-            "metric": "height",
-            "time_text": (first + n * 5 * MINUTE).isoformat(),
-            "reading": cm,
-        }
-        for n, cm in enumerate(heights)
-    ]
-
-
-def report_page(page_id, first, heights):
-    labels = [local_text(first + n * 5 * MINUTE, "%d.%m. %H:%M") for n in range(len(heights))]
-    html = chart_page(labels, heights, [9] * len(heights))
-    return {"page_id": page_id, "site_id": 1, "fetched_at": first + len(heights) * 5 * MINUTE, "html": html}
-
-
-def live_page(page_id, run_at):
-    html = gauge_page([(local_text(run_at, "%d.%m.%Y %H:%M"), "4,5")])
-    return {"page_id": page_id, "site_id": 1, "run_at": run_at, "channel": "gauge6_q_m3s", "html": html}
-
-
 class TestPublishing:
     def test_a_failed_write_leaves_the_old_table(self, spark, tmp_path):
         path = f"{tmp_path}/table"
@@ -92,6 +66,14 @@ class TestPublishing:
         assert rows_of(read_published(spark, path, "id bigint")) == [(0,), (1,)]
         assert read_published(spark, f"{tmp_path}/other", "id bigint") is None
 
+    def test_a_failed_move_puts_the_earlier_record_back(self, spark, tmp_path, monkeypatch):
+        path, move = f"{tmp_path}/record", Location.move_to
+        publish(spark.range(1), path, "json")
+        monkeypatch.setattr(Location, "move_to", lambda old, new: fail() if "_staging" in str(old) else move(old, new))
+        with pytest.raises(RuntimeError, match="made-up"):
+            publish(spark.range(3), path, "json")
+        assert rows_of(spark.read.json(path)) == [(0,)]
+
     def test_a_cluster_must_name_its_shared_folder(self, spark):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
@@ -120,10 +102,10 @@ class TestBackfill:
         outcome = backfill.backfill_gauges(spark, source)
         written = Path(source) / "observations_backfilled.parquet"
         assert pq.read_table(written).column_names == ["obs_id", "site_id", *layout.COLUMNS]
-        assert in_file_order(written, "obs_id") == [2, 1, None]
+        assert in_file_order(written, "obs_id") == [2, 1, -1]
         assert in_file_order(written, "gauge6_q_m3s") == [None, 9.0, 3.0]
         assert in_file_order(written, "ground_rain1_mm") == [None, 0.2, None]
-        report = outcome.reports["repairs"]().where("column_name = 'gauge1_q_m3s'")
+        report = outcome.reports["repairs"].where("column_name = 'gauge1_q_m3s'")
         assert rows_of(report, "inserted_rows", "filled_stored", "filled_inserted") == [(1, 1, 1)]
         assert in_file_order(Path(source) / "observations.parquet", "obs_id") == [1, 2]
 
@@ -140,7 +122,7 @@ class TestBackfill:
         backfill.backfill_gauges(spark, source, replace=True)
         first = spark.read.parquet(table).toArrow()
         backfill.backfill_gauges(spark, source, replace=True)
-        assert first.num_rows == 3
+        assert sorted(first["obs_id"].to_pylist()) == [-1, 1, 2]
         assert_same_rows(spark.read.parquet(table), first)
         assert in_file_order(Path(source) / "_backups/observations.parquet/000000001", "obs_id") == [1, 2]
 
@@ -151,6 +133,14 @@ class TestBackfill:
             assert rows_of(spark.read.parquet(table), "obs_id", "rain_point1_mm") == [(1, 0.4), (2, None)]
             assert len(list(backups.iterdir())) == 1
 
+    def test_reports_are_written_whole_and_by_a_dry_run_only_where_asked(self, spark, source, tmp_path):
+        others = [{**observation(10 + site, NOW), "site_id": site} for site in (2, 3)]
+        write_file(Path(source) / "observations.parquet/more.parquet", "observations", others)
+        main(["--show", "0", "backfill-gauges", source, "--dry-run", "--report-to", f"{tmp_path}/dry"], spark)
+        backfill.backfill_weather(spark, source, f"{tmp_path}/out")
+        assert pq.read_table(tmp_path / "dry/reports/gauge_repairs").num_rows == 3 * 14
+        assert pq.read_table(tmp_path / "out/reports/weather_repairs").num_rows == 3 * 16
+
     def test_nothing_is_written_without_history(self, spark, tmp_path):
         source = write_tables(tmp_path / "in", observations=[observation(1, NOW)])
         assert backfill.backfill_gauges(spark, source, f"{tmp_path}/out").rows.count() == 1
@@ -163,11 +153,11 @@ class TestSensor:
         source = write_tables(tmp_path / "in", wave_readings=lines, wave_pages=[report_page(1, NOW, BLOCK)])
 
         def dropped(**options):
-            return sensor.refresh(spark, source, f"{tmp_path}/out", **options).reports["dropped_spikes"]().count()
+            return sensor.refresh(spark, source, f"{tmp_path}/out", **options).reports["dropped_spikes"].count()
 
         assert [dropped(), dropped(clean_all=True), dropped()] == [2, 4, 4]
-        instants = in_file_order(tmp_path / "out/wave_heights/dropped=false", "measured_at")
-        assert len(instants) == 8 and instants == sorted(instants)
+        instants = in_file_order(next(tmp_path.glob("out/wave_heights/data/0-*")), "measured_at")
+        assert len(instants) == 12 and instants == sorted(instants)
 
     def test_a_page_edge_is_judged_again_when_the_next_page_lands(self, spark, tmp_path):
         for run, page in enumerate([report_page(1, NOW, BLOCK[:3]), report_page(2, NOW + 15 * MINUTE, [21])]):
@@ -184,10 +174,10 @@ class TestSensor:
         entries = [{"time": (NOW + n * 5 * MINUTE).isoformat(), "percent": cm} for n, cm in enumerate([31, 70, 32, 33])]
         upload = {"upload_id": 1, "site_id": 1, "uploaded_at": NOW, "file_name": "a", "content": json.dumps(entries)}
         source = write_tables(tmp_path / "in", wave_uploads=[upload], wave_readings=height_lines(NOW, [10, 11]))
-        for added in (2, 0):
+        for counts in ((4, 1, 2), (0, 0, 0)):
             outcome = sensor.import_uploads(spark, source, f"{tmp_path}/out")
             assert in_file_order(tmp_path / "out/wave_heights", "reading") == [31, 11, 32, 33]
-            assert rows_of(outcome.reports["import"]()) == [(1, 4, 1, added, 11, 33, NOW, NOW + 15 * MINUTE)]
+            assert rows_of(outcome.reports["upload_import"]) == [(1, *counts, 11, 33, NOW, NOW + 15 * MINUTE)]
 
 
 class TestCycle:
@@ -208,13 +198,13 @@ class TestCycle:
 
     def test_a_stopped_cycle_is_simply_started_again(self, spark, source, tmp_path, monkeypatch):
         output = tmp_path / "out"
-        for module, stage in ((cycle.wave_pages, "parse_pages"), (charts, "store_extracts")):
+        for module, stage in ((sensor.wave_pages, "parse_pages"), (Ledger, "record"), (charts, "store_extracts")):
             with monkeypatch.context() as patch, pytest.raises(Stop):
                 patch.setattr(module, stage, stop)
                 cycle.run_cycle(spark, source, str(output))
         assert_same_rows(cycle.run_cycle(spark, source, str(output)).rows, stated("collection_cycle", source))
 
-        stored = spark.read.parquet(f"{output}/observations")
+        stored = Store(spark, str(output)).observations.read()
         assert rows_of(stored, "obs_id", "collected_at") == [
             (7 + n, (NOW + n * QUARTER_HOUR).isoformat()) for n in range(3)
         ]
@@ -237,13 +227,15 @@ class TestCycle:
         write_file(
             Path(source) / "wave_pages.parquet/next.parquet", "wave_pages", [report_page(2, NOW + DAY, [70] * 7)]
         )
-        monkeypatch.setattr(sensor, "refreshed_temperatures", fail)
+        monkeypatch.setattr(sensor, "update_temperatures", fail)
         monkeypatch.setattr(sensor.surfing, "slot_records", fail)
 
         stored = cycle.run_cycle(spark, source, str(output)).rows.where("site_id = 1")
         assert rows_of(stored, "observation_rows", "height_points", "temperature_points") == [(4, 14, 7)]
         assert len(csv_rows(output / "recent_heights/site_id=1")) == 15
         assert self.slot_records(output) == earlier
+        monkeypatch.undo()
+        assert sensor.refresh(spark, source, str(output)).rows.where("metric = 'temperature'").count() == 14
 
 
 class TestFloodAnalysis:
@@ -264,9 +256,9 @@ class TestFloodAnalysis:
     def test_absent_and_empty_gauges_are_named_and_skipped(self, spark, tmp_path, caplog):
         outcome = analysis.analyse_floods(spark, self.old_layout(tmp_path), f"{tmp_path}/out")
         assert "gauge1, gauge2, gauge3, gauge4" in caplog.text
-        assert rows_of(outcome.reports["skipped_gauges"](), "gauge") == [(1,), (2,), (3,), (4,), (5,)]
-        assert rows_of(outcome.reports["events_per_gauge"](), "gauge", "event_count") == [(6, 1), (7, 1)]
-        assert rows_of(outcome.reports["travel_times"](), "up_gauge", "down_gauge", "median_h") == [(6, 7, 2.5)]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/reports/skipped_gauges"), "gauge") == [(1,), (2,), (3,), (4,), (5,)]
+        assert rows_of(outcome.reports["events_per_gauge"], "gauge", "event_count") == [(6, 1), (7, 1)]
+        assert rows_of(outcome.reports["travel_times"], "up_gauge", "down_gauge", "median_h") == [(6, 7, 2.5)]
         assert csv_rows(tmp_path / "out/flood_waves") == [
             ["site_id", "wave", "gauge", "peak_time", "peak_q"],
             ["1", "1", "6", "2023-10-29T20:30:00+01:00", "3.0"],
@@ -289,7 +281,7 @@ def test_the_canal_forecast_goes_on_without_rain_or_exports(spark, tmp_path):
     columns = dict(zip(header, zip(*lines)))
     assert columns["forecast_q"] == ("",) * 14 + ("14.4",) * 3
     assert set(columns["rain_forecast_ok"]) == {"false"} and set(columns["center_q"]) == {""}
-    assert rows_of(outcome.reports["sites_without_rain_forecast"](), "site_id") == [(1,)]
+    assert rows_of(outcome.reports["sites_without_rain_forecast"], "site_id") == [(1,)]
 
 
 def test_one_channel_of_the_long_series_can_be_read_alone(spark, awkward_folder, tmp_path):

@@ -10,27 +10,14 @@ import pandas as pd
 import pytest
 
 from millrace import layout
-from millrace.functions.clock import DAY, HOUR, LOCAL_ZONE, QUARTER_HOUR
+from millrace.functions.clock import DAY, HOUR
 from millrace.plans import calibration as fitting
 from millrace.plans import floods, lag_tuning, wave_forecast, waves
 from millrace.queries import calibration, forecasts, river, sensor
 from millrace.session import materialize
 from millrace.sources.tables import Tables
-from tests.compare import assert_same_rows, stated, to_pandas
-from tests.tables import local_text, rows_of, utc, write_tables
-
-
-@pytest.fixture(params=["sample_folder", "awkward_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def table(name: str, folder: str) -> pd.DataFrame:
-    return to_pandas(stated(name, folder))
-
-
-def local(instants: pd.Series) -> pd.Series:
-    return instants.dt.tz_localize("UTC").dt.tz_convert(LOCAL_ZONE)
+from tests.compare import assert_same_rows, local, stated, table, to_pandas
+from tests.tables import rows_of, utc, write_tables
 
 
 def assert_within_ranks(estimate: float, values, share: float, rank_error: float) -> None:
@@ -213,47 +200,3 @@ def test_seven_day_outlook_follows_its_laws(spark, tmp_path):
     assert marked("most_likely") == {1: [], 2: [3], 3: [6], 4: [2]}
     assert list(sites[2]["rain_mm"].isna()) == [False, True, False, True, False, False, False, False]
     assert sites[2]["forecast_date"][7] == date(2024, 4, 6)
-
-
-def test_the_live_model_sees_a_flood_coming_and_lets_it_recede(spark, tmp_path):
-    now = utc("2024-01-20T12:00")
-    instants = [now - n * QUARTER_HOUR for n in range(5 * 96)]
-    observations = [
-        {
-            "obs_id": n,
-            "site_id": 1,
-            "collected_at": at.isoformat(),
-            "gauge6_q_m3s": 6.0,
-            "gauge2_q_m3s": 30.0 if now - at < 2 * HOUR else 10.0,
-        }
-        for n, at in enumerate(instants)
-    ]
-    # At 6 m³/s the canal gets 7.6 m³/s and the curve gives 31.67 cm; this sensor reads 5 cm more.
-    heights = [
-        {"line_id": n, "site_id": 1, "metric": "height", "time_text": local_text(at), "reading": 7.6 * 50 / 12 + 5}
-        for n, at in enumerate(instants)
-    ]
-    source = write_tables(tmp_path, observations=observations, wave_readings=heights)
-    series = to_pandas(forecasts.live_wave_model(spark, source)).sort_values("slot")
-    branches = dict(list(series.groupby("branch")))
-
-    assert len(series) == 6 * 96 + 1
-    assert list(series["branch"].drop_duplicates()) == ["gauge", "upstream", "recession"]
-    assert series["correction_cm"].to_numpy() == pytest.approx(5)
-    assert (branches["gauge"]["river_q"] == 6).all() and not branches["gauge"]["surfable"].any()
-    assert branches["upstream"]["river_q"].max() == pytest.approx(18)
-    assert branches["upstream"]["travel_h"].min() < 4.5 < branches["gauge"]["travel_h"].min()
-    receding = branches["recession"]["river_q"]
-    assert receding.is_monotonic_decreasing and receding.between(6, 18).all()
-    assert set(local(series[series["surfable"]]["slot"]).dt.hour) == set(range(8, 20))
-
-
-def test_the_live_model_beats_the_fixed_forecast_on_heights_it_has_not_seen(spark, sample_folder):
-    live = to_pandas(forecasts.live_wave_model(spark, sample_folder)).sort_values(["site_id", "slot"])
-    assert not live.duplicated(["site_id", "slot"]).any()
-    live["an_hour_ahead_cm"] = live["model_cm"] + live.groupby("site_id")["correction_cm"].shift(4)
-    fixed = table("wave_height_forecast", sample_folder).rename(columns={"forecast_cm": "fixed_cm"})
-    both = live.merge(fixed, on=["site_id", "slot"]).dropna(subset=["measured_cm", "an_hour_ahead_cm"])
-    errors = both[["an_hour_ahead_cm", "fixed_cm"]].sub(both["measured_cm"], axis=0).abs().mean()
-    assert len(both) > 1000
-    assert errors["an_hour_ahead_cm"] < 0.7 * errors["fixed_cm"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import statistics
+import time
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
@@ -13,15 +14,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR, step_number
-from millrace.operators.chains import link_peaks
+from millrace.operators.chains import _chain_heads, link_peaks
 from millrace.operators.grid import FillRule, regrid, slot_sql, unroll
+from millrace.operators.intervals import aggregate_covering
 from millrace.operators.isotonic import isotonic_fit
-from millrace.operators.joins import ROWS_PER_SALT, attach, join_lookups
+from millrace.operators.joins import ROWS_PER_SALT, Facts, attach, join_lookups
 from millrace.operators.lags import earlier, with_history
 from millrace.operators.merge import keep_greatest
 from millrace.operators.nearest import nearest_at, nearest_per_slot
 from millrace.operators.quantiles import exact_quantiles
-from millrace.operators.ranking import last_rows, number_rows
+from millrace.operators.ranking import last_rows, number_all, number_rows
 from millrace.operators.rolling import sliding_max, sliding_median, trailing_means
 from millrace.operators.runs import pauses, run_pieces, stitch_pieces
 from millrace.operators.spikes import flag_block_spikes
@@ -316,3 +318,32 @@ def test_the_greatest_row_wins_whole(spark):
         [(1, None, "a", 1), (1, 2, None, 1), (1, 1, "z", 1)], "k int, rank int, text string, n int"
     )
     assert rows_of(keep_greatest(rows, ["k"], ["rank"], n=F.sum("n"))) == [(1, 2, None, 3)]
+
+
+def test_all_rows_are_numbered_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    numbered = number_all(session.range(500).selectExpr("id * 7 % 500 AS value"), ["value"])
+    assert rows_of(numbered) == [(n, n + 1) for n in range(500)]
+
+
+def test_covering_intervals_equal_a_range_join(spark):
+    random = Random(8)
+    spans = [(1, start, random.choice([None, start + random.randint(1, 30)]), n) for n, start in enumerate(random.choices(range(33), k=60))]
+    intervals = spark.createDataFrame(spans, "key int, at long, until long, total long").selectExpr("*", "total AS least")
+    points = spark.range(33).selectExpr("1 AS key", "id AS at")
+    found = aggregate_covering(points, intervals, ["key"], "at", "until", {"total": F.sum, "least": F.min})
+    covering = [[n for _, start, until, n in spans if start <= at < (until or 99)] for at in range(33)]
+    assert rows_of(found, "at", "total", "least") == [(at, sum(own) if own else None, min(own, default=None)) for at, own in enumerate(covering)]
+
+
+def test_patches_too_many_to_broadcast_reach_the_rows_that_need_them(spark):
+    patches = Facts(spark.range(6).selectExpr("id", "id * 10 AS patch"), ["id"], broadcast_cells=0)
+    assert rows_of(patches.patch(spark.range(3, 8), F.col("id") > 4)) == [(3, None), (4, None), (5, 50), (6, None), (7, None)]
+
+
+def test_a_gauge_that_flaps_for_decades_is_chained_quickly():
+    stations, times = np.repeat(np.arange(7), 40_000), np.tile(np.arange(40_000) * 4, 7)
+    began = time.process_time()
+    assert (_chain_heads(stations, times + stations, 30) == np.tile(np.arange(40_000), 7)).all()
+    assert time.process_time() - began < 10

@@ -12,10 +12,10 @@ import pytest
 from millrace.queries import collector, forecasts, landed, sensor
 from millrace.queries.catalog import named_queries
 from tests.awkward import awkward_tables
+from tests.plans import UNSCALABLE, executed_plans, plan_of
 from tests.tables import write_tables
 
 ABSURD = (sys.float_info.max, -sys.float_info.max, 1e200, 5e-324, -0.0)
-UNSCALABLE = "Cartesian|NestedLoop|BatchEvalPython"
 
 
 def run_all(spark, folder: str) -> dict[str, int | str]:
@@ -23,9 +23,7 @@ def run_all(spark, folder: str) -> dict[str, int | str]:
 
     def outcome(query):
         try:
-            result = query(spark, folder)
-            assert not re.search(UNSCALABLE, plan_of(result))
-            return result.toArrow().num_rows
+            return query(spark, folder).toArrow().num_rows
         except Exception as error:
             return str(error)[-300:]
 
@@ -33,16 +31,12 @@ def run_all(spark, folder: str) -> dict[str, int | str]:
         return dict(zip(named_queries(), pool.map(outcome, named_queries().values())))
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_empty_tables_give_empty_results(spark, tmp_path):
     outcomes = run_all(spark, write_tables(tmp_path, channels=[], wave_curve=[]))
     assert {name: outcome for name, outcome in outcomes.items() if outcome != 0} == {}
 
 
-def test_absurd_numbers_and_ids_raise_no_error(spark, tmp_path):
+def test_absurd_numbers_and_ids_raise_no_error_and_every_step_scales(spark, tmp_path):
     random = Random(3)
 
     def absurd(name, cell):
@@ -54,7 +48,9 @@ def test_absurd_numbers_and_ids_raise_no_error(spark, tmp_path):
         table: [{name: absurd(name, cell) for name, cell in row.items()} for row in rows]
         for table, rows in awkward_tables(seed=3).items()
     }
-    outcomes = run_all(spark, write_tables(tmp_path, **tables))
+    with executed_plans() as plans:
+        outcomes = run_all(spark, write_tables(tmp_path, **tables))
+    assert [plan for plan in plans if re.search(UNSCALABLE, plan)] == []
     assert {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)} == {}
 
 
@@ -91,3 +87,10 @@ def test_texts_are_parsed_once(spark, sample_folder, query, parser):
 @pytest.mark.parametrize("query", [collector.observation_slots, forecasts.travel_shifted_rain])
 def test_row_wise_queries_do_not_shuffle(spark, sample_folder, query):
     assert "Exchange" not in plan_of(query(spark, sample_folder))
+
+
+def test_a_run_s_responses_are_scanned_once_and_parsed_before_any_shuffle(spark, awkward_folder):
+    with executed_plans() as plans:
+        collector.collect_runs(spark, awkward_folder).count()
+    [parsing] = [plan for plan in plans if "body#" in plan]
+    assert parsing.count("FileScan") == 1 and "Exchange" not in parsing

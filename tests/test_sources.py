@@ -13,6 +13,8 @@ from millrace.jobs import loads, sensor
 from millrace.plans import weather
 from millrace.queries import collector, landed
 from millrace.sinks.publish import read_published_csv
+from millrace.sinks.store import Store
+from millrace.sources import csv_files
 from millrace.sources.observation_files import require_known_layout
 from millrace.sources.tables import Tables
 from tests.compare import assert_same_rows
@@ -203,6 +205,7 @@ def test_upload_formats_are_told_from_the_content(spark, tmp_path):
 def test_files_of_older_versions_are_widened_and_foreign_headers_refused(spark, tmp_path):
     files, header = tmp_path / "csv/observations", ",".join(layout.COLUMNS[:4])
     write_csv(files, "old.csv", f'\ufeff{header}\r\n#run,1.5,"a, 2 \r\n\r\nshort,junk\r\nlong,1,2,3,4\r\n')
+    write_csv(files, "quoted.csv", '"collected_at","gauge6_q_m3s"\n"say ""a,b""","8"\ntrailing,9,,\n')
     write_csv(files, "now.csv", ",".join(layout.COLUMNS) + "\n" + ",".join(["7"] * len(layout.COLUMNS)))
     write_csv(files, "swapped.csv", "collected_at,gauge6_q_time,gauge6_q_m3s\nx,y,1\n")
     write_csv(files, "cut.csv", "collected_at,gauge6_q\nx,1\n")
@@ -213,14 +216,23 @@ def test_files_of_older_versions_are_widened_and_foreign_headers_refused(spark,
     assert rows_of(outcome.rows, *layout.COLUMNS[:4], "groundwater_depth_m", "line_no") == [
         ("#run", 1.5, '"a', 2.0, None, 2),
         ("7", 7.0, "7", 7.0, 7.0, 2),
+        ('say "a,b"', 8.0, None, None, None, 2),
         ("short", None, None, None, None, 4),
+        ("trailing", 9.0, None, None, None, 3),
     ]
-    report = outcome.reports["files"]()
+    rejects = spark.read.parquet(f"{tmp_path}/out/quarantine/observation_files")
+    assert rows_of(rejects, "file_name", "line_no", "line_text", "reason") == [
+        ("cut.csv", 2, "x,1", "unknown_header"),
+        ("old.csv", 5, "long,1,2,3,4", "too_many_cells"),
+        ("swapped.csv", 2, "x,y,1", "unknown_header"),
+    ]
+    report = outcome.reports["files"]
     assert rows_of(report, "file_name", "status", "added_columns", "short_lines", "overlong_lines", "junk_cells") == [
         ("cut.csv", "refused", None, 0, 0, None),
         ("empty.csv", "empty", None, 0, 0, None),
         ("now.csv", "current", 0, 0, 0, 0),
         ("old.csv", "migrated", 82, 1, 1, 1),
+        ("quoted.csv", "migrated", 84, 0, 0, 0),
         ("swapped.csv", "refused", None, 0, 0, None),
     ]
 
@@ -249,7 +261,7 @@ def test_migration_equals_reading_each_file_line_by_line(spark, sample_folder):
             expected += [
                 (file.file_id, number, file.site_id, *map(cell, layout.COLUMNS, cells + [""] * len(layout.COLUMNS)))
                 for number, cells in enumerate(lines, start=2)
-                if cells != [""] and len(cells) <= len(header)
+                if cells != [""] and not any(cells[len(header) :])
             ]
     assert rows_of(landed.observation_file_migration(spark, sample_folder)) == sorted(expected)
     accepted = landed.observation_file_audit(spark, sample_folder).where("status IN ('current', 'migrated')")
@@ -272,13 +284,45 @@ def test_canal_exports_of_both_layouts_load_and_corrections_last(spark, tmp_path
 
     def load(exports):
         loads.load_canal_exports(spark, "unused", output, exports=exports)
-        return rows_of(spark.read.parquet(f"{output}/canal_series"), "measured_at", "q_m3s", "level_m")
+        return rows_of(Store(spark, output).canal.read(), "measured_at", "q_m3s", "level_m")
 
     assert load(first) == [(utc("2024-01-05T09:00"), 14.9, 486.7)]
     assert rows_of(
         spark.read.parquet(f"{output}/quarantine/canal_readings"), "status"
     ) == [("bad_flow",), ("bad_time",)]
-    assert load(second) == load(first) == [(utc("2024-01-05T09:00"), 15.0, None), (utc("2024-01-05T09:15"), 0.0, None)]
+    corrected = load(second)
+    write_csv(tmp_path / "first", "2023.csv", with_level, 3e9)
+    assert corrected == load(first) == [(utc("2024-01-05T09:00"), 15.0, None), (utc("2024-01-05T09:15"), 0.0, None)]
+
+
+def test_quoted_exports_with_equal_file_times_have_one_winner(spark, tmp_path):
+    for name, flow in (("a.csv", 5), ("b.csv", 7), ("copy of a.csv", 5)):
+        exports = write_csv(tmp_path / "exports", name, f'"time","canal_q_m3s"\n"{STAMP}","{flow}"\n', 1e9)
+    lines = rows_of(loads.load_canal_exports(spark, "unused", f"{tmp_path}/out", exports=exports).rows, "line_id", "q_m3s", "status")
+    assert [line[1:] for line in lines] == [(5.0, "superseded"), (7.0, "ok")]
+
+
+def test_a_file_that_is_split_over_tasks_keeps_the_order_of_its_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    lines = ["collected_at", *(f"line {n}" for n in range(999))]
+    folder = write_csv(tmp_path, "long.csv", "\n".join(lines))
+    assert rows_of(csv_files.read_event_log(session, folder), "line_id", "line_text") == list(enumerate(lines, 2**32))
+    assert rows_of(csv_files.read_observation_files(session, folder, 600), "file_name", "content") == [
+        ("long.csv", "\n".join(lines[:600])),
+        ("long.csv +599", "\n".join([lines[0], *lines[600:]])),
+    ]
+
+
+def test_json_cannot_smuggle_in_more_text_and_may_repeat_a_name(spark, tmp_path):
+    location = '{"current": {"precipitation": 1}}'
+    bodies = [
+        '{"current": {"precipitation": 1, "precipitation": 2, "temperature_2m": "3"}}',
+        *(f"{location}{rest}" for rest in ('],"x":[1', ',"x":1', f",{location}", "}", '],"value":[{}')),
+    ]
+    responses = [response(n, "current", [f"point{n}"], body) for n, body in enumerate(bodies)]
+    found = landed.weather_current(spark, write_tables(tmp_path, weather_responses=responses))
+    assert rows_of(found, "point", "rain_mm", "temp_c") == [("point0", 2.0, None)]
 
 
 def test_the_event_log_is_loaded_from_its_file_and_left_alone(spark, tmp_path):
