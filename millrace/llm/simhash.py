@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ MAX_PARTS = 8
 # A task compares this many rows with this many columns at once, which fits the processor's cache.
 _BLOCK_ROWS, _BLOCK_COLUMNS = 16, 4096
 _PENDING_LINKS = 200_000
+_SHINGLES_AT_ONCE = 65_536
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -120,9 +121,10 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
     for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
         if words := text.lower().split():
             shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-            digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8)
-            bits = np.unpackbits(digests).reshape(-1, 64)
-            majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+            digests, ones = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)), 0
+            while block := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+                ones += np.unpackbits(np.frombuffer(block, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            majorities[row] = ones > max(len(words) - shingle_words + 1, 1) // 2
     return {"bits": np.packbits(majorities).view(">i8").astype(np.int64)}
 
 
