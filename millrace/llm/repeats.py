@@ -51,7 +51,8 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, group_limit: int = GROUP_LI
     other. Ids may be null or repeat. No rows in, no rows out.
 
     The index says which suffixes share a prefix. Their windows are compared byte by byte, in groups of at
-    most ``group_limit``. Those of a more frequent prefix are spread over all tasks, and counted by MD5.
+    most ``group_limit``. Those of a more frequent prefix are spread over all tasks, and counted by 128
+    bits of their SHA-256.
     """
     texts = docs.select(*row_key(), "doc_id", text_or_empty().cast("binary").alias("bytes"))
     matches = index.matches()
@@ -159,7 +160,7 @@ def _count_windows(contexts: DataFrame, match_bytes: int) -> DataFrame:
         .agg(*summary)
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.octet_length("context") - match_bytes)))
         .withColumn("start", F.col("start") + F.col("shift"))
-        .groupBy(F.unhex(F.md5(window)))
+        .groupBy(F.unhex(F.left(F.sha2(window, 256), F.lit(32))))
         .agg(*summary)
         .where(~F.col("copied"))
         .select(*ROW_KEY, "start", (F.col("start") + 1).alias("end"))
