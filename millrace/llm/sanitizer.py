@@ -39,7 +39,7 @@ class Policy:
 
     names: Sequence[str] = ()
     threshold: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     reach: int = 400
     stem_length: int = 3
 
