@@ -2,7 +2,8 @@
 
 Texts are compared by their shingles, after case and punctuation were dropped. A window whose fingerprint is
 within the radius of an item's is a candidate. It is a leak if their exact weighted Jaccard similarity reaches
-the threshold. A shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions count for little.
+the threshold. An item's shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions count for
+little; any other shingle weighs 1.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from millrace.llm.window_search import HammingIndex, shingle_hashes, simhash, wi
 from millrace.operators.joins import Facts, join_lookups
 from millrace.session import materialize
 
-# The benchmark is searched in blocks of about this many shingles, with one pass over the corpus for each.
+# The benchmark is searched in blocks of about this many shingles and lengths of item, with one pass for each.
 BLOCK_SHINGLES = 500_000
+BLOCK_LENGTHS = 128
 
 _WINDOWS_AT_ONCE = 16_384
 _LEAK_SCHEMA = (
@@ -55,11 +57,15 @@ def find_leaks(
     result. Ids may be null. If either table is empty, so is the result. The corpus isn't shuffled.
     """
     items = _weighted_items(benchmark, matching.shingle_words)
-    n_blocks = max(1, math.ceil((items.agg(F.sum(F.size("shingles"))).first()[0] or 0) / block_shingles))
+    length = F.size("shingles")
+    n_shingles, n_lengths = items.agg(F.coalesce(F.sum(length), F.lit(0)), F.count_distinct(length)).first()
+    n_blocks = math.ceil(max(1, n_shingles / block_shingles, n_lengths / BLOCK_LENGTHS))
+    # Items of one length share their windows, so they are split only as far as the blocks' size asks.
+    part = F.pmod("item", F.lit(1 + 4 * n_shingles // block_shingles))
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), F.make_valid_utf8(text_or_empty()).alias("text"))
 
     def leaks_of(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == block).toArrow()
+        chosen = items.where(F.pmod(F.xxhash64(length, part), F.lit(n_blocks)) == block).toArrow()
         search = partial(_search, items=chosen, matching=matching, fields=batches.arrow_type(_LEAK_SCHEMA))
         return materialize(texts.mapInArrow(search, _LEAK_SCHEMA))
 
@@ -112,8 +118,7 @@ class _Items:
         self._matching = matching
         self._ids = items["item_id"].to_pylist()
         self._shingles = [part.view(np.uint64) for part in items["shingles"].to_numpy()]
-        weights = np.concatenate(items["weights"].to_numpy())
-        self._weights = dict(zip(np.concatenate(self._shingles)[weights < 1].tolist(), weights[weights < 1].tolist()))
+        self._weights = items["weights"].to_numpy()
         self._sizes = np.array([len(part) for part in self._shingles])
         fingerprints = np.array([simhash(part) for part in self._shingles])
         self._members = {size: np.flatnonzero(self._sizes == size) for size in np.unique(self._sizes).tolist()}
@@ -152,8 +157,9 @@ class _Items:
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         found, wanted = Counter(window.tolist()), Counter(self._shingles[item].tolist())
+        weights = dict(zip(self._shingles[item].tolist(), self._weights[item].tolist()))
         shared, either = (
-            math.fsum(count * self._weights.get(shingle, 1.0) for shingle, count in counts.items())
+            math.fsum(count * weights.get(shingle, 1.0) for shingle, count in counts.items())
             for counts in (found & wanted, found | wanted)
         )
         return shared / either
