@@ -73,7 +73,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, and the top ``similarity``."""
+    """Per row: ``doc_id``, whether it is ``contaminated``, by which ``item_ids``, and the top ``similarity``."""
     per_row = leaks.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
@@ -135,8 +135,8 @@ class _Items:
             if start + size <= offsets[text + 1] and to_beat < 1:
                 similarity = self._similarity(hashes[start : start + size], item)
                 if similarity >= self._matching.similarity and similarity > to_beat:
-                    n_words = size + self._matching.shingle_words - 1
-                    best[text, item] = (text, self._ids[item], start - int(offsets[text]), n_words, distance, similarity)
+                    first_word, n_words = start - int(offsets[text]), size + self._matching.shingle_words - 1
+                    best[text, item] = (text, self._ids[item], first_word, n_words, distance, similarity)
         return list(best.values())
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -144,8 +144,9 @@ class _Items:
         longest = max(self._indexes)
         for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
             n_starts = min(_WINDOWS_AT_ONCE, len(hashes) - first)
-            for size, prints in window_fingerprints(hashes[first : first + n_starts + longest], n_starts, self._indexes):
-                for start, member, distance in sorted(self._indexes[size].search(prints)):
+            stretch = hashes[first : first + n_starts + longest]
+            for size, fingerprints in window_fingerprints(stretch, n_starts, self._indexes):
+                for start, member, distance in sorted(self._indexes[size].search(fingerprints)):
                     yield first + start, size, int(self._members[size][member]), distance
 
         short = [(low, high) for low, high in zip(offsets.tolist(), offsets[1:].tolist()) if 0 < high - low < longest]

@@ -43,7 +43,7 @@ def _always(_: Column) -> Column:
 
 
 def _is_address(address: Column) -> Column:
-    return F.forall(F.split(address, r"\."), lambda part: part.rlike("^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
+    return F.forall(F.split(address, r"\."), lambda part: part.try_cast("double") <= 255)
 
 
 def _is_card(number: Column) -> Column:

@@ -160,7 +160,9 @@ def _scan(texts: pa.Array, model: LicenseModel, min_probability: float, min_simi
         found = set(features.columns[slice(*np.searchsorted(features.rows, [piece, piece + 1]))].tolist())
         similarity = _similarity(found, model.template_pairs[CLASSES[best]])
         number = piece - int(np.searchsorted(pieces.owner, owner))
-        notices[owner].append((number, CLASSES[best], probabilities[piece, best], similarity, similarity >= min_similarity))
+        notices[owner].append(
+            (number, CLASSES[best], probabilities[piece, best], similarity, similarity >= min_similarity)
+        )
 
     families = [sorted({notice[1] for notice in own if notice[-1]}, key=CLASSES.index) for own in notices]
     strictest = [([name for name in names if name != "proprietary"] or names or [UNKNOWN])[-1] for names in families]

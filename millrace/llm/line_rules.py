@@ -66,7 +66,7 @@ def clean_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     - ``n_words``, ``word_chars`` (their code points), ``n_symbols``, ``n_dup_lines`` (lines with a word
       that equal an earlier line) and ``n_repeat_words`` (words in three-word phrases that occur twice);
-    - ``base_failed`` for a text that is too short or repetitive, and the verdict ``kept``;
+    - ``base_failed`` for a text that is too short or repetitive, and whether it is ``kept``;
     - the number of lines that fail each rule, their ``lost_share`` of the characters, and ``clean_text``.
 
     A null text is empty: all counts are 0 and it is rejected. Blank lines stay. Rows are judged one by one

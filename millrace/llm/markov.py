@@ -10,7 +10,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Chain:
-    """Probabilities or expected counts: ``initial[state]``, ``transition[from, to]`` and ``emission[symbol, state]``."""
+    """Probabilities or counts: ``initial[state]``, ``transition[from, to]`` and ``emission[symbol, state]``."""
 
     initial: np.ndarray
     transition: np.ndarray

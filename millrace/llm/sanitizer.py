@@ -160,21 +160,23 @@ def _apply(holders: DataFrame, masks: DataFrame, kinds: list[str]) -> DataFrame:
     rank = F.array_position(F.lit(kinds), F.col("kind"))
     in_order = Window.partitionBy("id").orderBy("start", F.desc("end"), "rank")
     reached = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    span = F.struct("rank", F.struct("kind", "start", "end").alias("span"))
+    cut = F.when(F.col("start") >= F.col("reached"), F.struct("start", "reached", "mask"))
     per_text = (
         masks.withColumn("rank", rank)
         .withColumn("reached", reached)
         .where((F.col("kind") != "term") | (F.col("end") > F.col("reached")))
         .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("rank", F.struct("kind", "start", "end").alias("span")))).alias("found"),
-            F.sort_array(
-                F.collect_list(F.when(F.col("start") >= F.col("reached"), F.struct("start", "reached", "mask")))
-            ).alias("cuts"),
+            F.sort_array(F.collect_list(span)).alias("found"),
+            F.sort_array(F.collect_list(cut)).alias("cuts"),
             F.max("end").alias("last"),
         )
     )
     text = F.col("text")
-    pieces = F.transform("cuts", lambda cut: F.concat(text.substr(cut.reached + 1, cut.start - cut.reached), cut["mask"]))
+    pieces = F.transform(
+        "cuts", lambda cut: F.concat(text.substr(cut.reached + 1, cut.start - cut.reached), cut["mask"])
+    )
     sanitized = F.concat(F.array_join(pieces, ""), F.substr(text, F.col("last") + 1))
     return join_series(holders, per_text, ["id"]).select(
         "doc_id", sanitized.alias("sanitized"), F.col("found.span").alias("spans")

@@ -31,7 +31,9 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(radius
     flips = [sum(1 << int(bit) for bit in random.choice(64, n % 14, replace=False)) for n in range(3000)]
     queries = random.choice(stored, 3000) ^ np.array(flips, np.uint64)
     distances = np.bitwise_count(queries[:, None] ^ stored)
-    expected = {(int(query), int(entry), int(distances[query, entry])) for query, entry in np.argwhere(distances <= radius)}
+    expected = {
+        (int(query), int(entry), int(distances[query, entry])) for query, entry in np.argwhere(distances <= radius)
+    }
     assert HammingIndex(stored, radius).search(queries) == expected != set()
 
 
@@ -48,7 +50,9 @@ def test_copied_and_lightly_edited_items_are_found_and_fragments_are_not(spark,
         f"{prose(7, 30)} {' '.join(short.split()[:8])}",
         f"{' '.join(short.split()[8:])} {prose(8, 30)} Too few words.",
     ]
-    items = spark.createDataFrame([(1, short), (2, long), (2, long), (3, "Too few words."), (4, None)], "item_id long, text string")
+    items = spark.createDataFrame(
+        [(1, short), (2, long), (2, long), (3, "Too few words."), (4, None)], "item_id long, text string"
+    )
     docs = documents(spark, texts)
     leaks = find_leaks(docs, items, block_shingles=block_shingles)
     assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words", "similarity") == [

@@ -29,7 +29,9 @@ def test_the_recursions_equal_enumerating_all_paths():
     likelihoods, counts = [], Chain(np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3)))
     for symbols in sequences:
         paths = {
-            path: chain.initial[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[symbols, path].prod()
+            path: chain.initial[path[0]] * chain.transition[path[:-1], path[1:]].prod() * chain.emission[
+                symbols, path
+            ].prod()
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(paths.values()))

@@ -47,9 +47,13 @@ def test_every_template_is_found_at_the_end_of_a_long_paragraph(spark, model):
 
 
 def test_the_strictest_confirmed_licence_counts(spark, model):
-    texts = ["Released under the MIT License.\nLicensed under CC BY-NC 4.0.\nAll rights reserved.", "Under MIT, the license."]
+    texts = [
+        "Released under the MIT License.\nLicensed under CC BY-NC 4.0.\nAll rights reserved.", "Under MIT, the license."
+    ]
     several, doubtful = by_id(licenses.scan_licenses(documents(spark, texts), model, min_probability=0))
-    assert (several["families"], several["license"], several["terms"]) == (["MIT", "CC-BY-NC", "proprietary"], "CC-BY-NC", "restricted")
+    assert (several["families"], several["license"], several["terms"]) == (
+        ["MIT", "CC-BY-NC", "proprietary"], "CC-BY-NC", "restricted"
+    )
     assert [notice["confirmed"] for notice in doubtful["notices"]] == [False] and doubtful["license"] == "unknown"
 
 

@@ -20,7 +20,9 @@ WEIGHTS = {"web": 2, "books": 3, None: 1, "rare": 4, "absent": 9}
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return documents(spark, [f"{n:06d}" * (1 + (source == "books")) for n, source in enumerate(SOURCES)], source=SOURCES)
+    return documents(
+        spark, [f"{n:06d}" * (1 + (source == "books")) for n, source in enumerate(SOURCES)], source=SOURCES
+    )
 
 
 def poisson_quantile(share: float, rate: float) -> int:
@@ -38,8 +40,12 @@ def test_copies_invert_the_distribution_and_reach_the_weights(docs):
 
     rates = {row["source"]: row["rate"] for row in mixed}
     draws = docs.select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
-    counts = {doc: poisson_quantile(draw % 2**64 / 2**64, rates[source]) for doc, source, draw in draws if source in rates}
-    assert sorted((row["doc_id"], row["copy"]) for row in mixed) == [(doc, k) for doc in sorted(counts) for k in range(counts[doc])]
+    counts = {
+        doc: poisson_quantile(draw % 2**64 / 2**64, rates[source]) for doc, source, draw in draws if source in rates
+    }
+    assert sorted((row["doc_id"], row["copy"]) for row in mixed) == [
+        (doc, k) for doc in sorted(counts) for k in range(counts[doc])
+    ]
     assert rates["rare"] > 1000
 
     sizes = Counter()

@@ -49,7 +49,9 @@ STEPS = {
     ),
     "licences": lambda docs, _: licenses.scan_licenses(docs, licenses.fit_license_model(docs)),
     "repeats": lambda docs, _: repeats.remove_repeats(docs, n_batches=2),
-    "language model": lambda docs, _: language_model.score_texts(docs, language_model.fit_language_model(docs, iterations=1)),
+    "language model": lambda docs, _: language_model.score_texts(
+        docs, language_model.fit_language_model(docs, iterations=1)
+    ),
     "line rules": lambda docs, _: line_rules.clean_lines(docs),
     "sanitizer": lambda docs, _: sanitizer.sanitize(docs),
     "simhash": lambda docs, _: simhash.near_duplicate_groups(docs),
@@ -63,7 +65,9 @@ STEPS = {
 def outcomes(spark, tmp_path_factory):
     """Each step's rows for the odd table and for the empty one, and all plans that ran."""
     folder = write_corpus(
-        tmp_path_factory.mktemp("odd"), labels=[(4, 1), (4, 0), (None, 1), (5, None)], benchmark=[(None, ITEM), (1, None)]
+        tmp_path_factory.mktemp("odd"), labels=[(4, 1), (4, 0), (None, 1), (5, None)], benchmark=[
+            (None, ITEM), (1, None)
+        ]
     )
     table = {**dict(zip(COLUMNS, zip(*ROWS))), **dict.fromkeys(CLASHES, ["mine"] * len(ROWS))}
     odd = spark.createDataFrame(pa.table({name: list(values) for name, values in table.items()})).checkpoint()

@@ -57,7 +57,9 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, folder, tmp_path)
         {row["doc_id"]: row["text"] for row in pq.read_table(tmp_path / name).to_pylist()}
         for name, _ in corpus_pipeline.STAGES
     ]
-    assert [before.keys() - after.keys() for before, after in zip([TEXTS, *kept], kept[:4])] == [set(JUNK), set(), {300, 302}, {303}]
+    assert [before.keys() - after.keys() for before, after in zip([TEXTS, *kept], kept[:4])] == [
+        set(JUNK), set(), {300, 302}, {303}
+    ]
     assert {n: kept[1][n] for n in CLEAN} == CLEAN
     assert kept[4].items() <= kept[3].items() and mixed["source"].to_pylist().count("rare") > 8
     assert mixed["n_chars"].to_pylist() == [len(text) for text in mixed["text"].to_pylist()]
@@ -65,15 +67,21 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, folder, tmp_path)
 
 def test_pages_lose_the_menu_of_their_host(spark, folder):
     pages = queries.site_line_dedup(spark, folder).collect()
-    assert sorted((page.page_id, page.host, page.text) for page in pages) == [(n, "example.org", f"Page {n}") for n in range(20)]
+    assert sorted((page.page_id, page.host, page.text) for page in pages) == [
+        (n, "example.org", f"Page {n}") for n in range(20)
+    ]
 
 
 def test_models_learn_from_the_training_folds_only(results):
-    assert [(row["held_out"], row["predicted"]) for row in results["quality_scores"]] == [(fold(n, 5) == 0, n not in JUNK) for n in TEXTS]
+    assert [(row["held_out"], row["predicted"]) for row in results["quality_scores"]] == [
+        (fold(n, 5) == 0, n not in JUNK) for n in TEXTS
+    ]
     counts = plain.token_counts(text for n, text in TEXTS.items() if fold(n, 10))
     for (n, text), row in zip(TEXTS.items(), results["language_model_scores"], strict=True):
         assert (row["held_out"], row["train_tokens"]) == (fold(n, 10) == 0, counts.total())
-        assert (row["n_tokens"], row["n_known"], row["base_score"]) == pytest.approx(plain.unigram_score(text, counts, counts.total()))
+        assert (row["n_tokens"], row["n_known"], row["base_score"]) == pytest.approx(
+            plain.unigram_score(text, counts, counts.total())
+        )
 
 
 def test_digests_describe_the_real_outputs(results):
@@ -86,4 +94,6 @@ def test_digests_describe_the_real_outputs(results):
     assert [(row["n_email"], row["spans"], row["base_sha256"]) for row in results["personal_data_spans"]] == [
         (spans.count("email"), spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed
     ]
-    assert [row["fingerprint"] for row in results["simhash_groups"]] == [f"{plain.fingerprint(text):016x}" for text in texts]
+    assert [row["fingerprint"] for row in results["simhash_groups"]] == [
+        f"{plain.fingerprint(text):016x}" for text in texts
+    ]

@@ -19,9 +19,27 @@ def test_identifier_spans_equal_the_plain_patterns(spark):
     random = Random(4)
     pieces = [
         *("a.b@example.org", "x@y", "@", "10.0.0.1", "256.1.1.1", "0255.1.1.01", "4111 1111 1111 1111", "4111-1111"),
-        *("4111111111111112", "+1 (555) 010-9999", "+12", "😀", "é", ".", ".", "-", " ", " ", " ", "\n", "7", "00", "word"),
+        *(
+            "4111111111111112",
+            "+1 (555) 010-9999",
+            "+12",
+            "😀",
+            "é",
+            ".",
+            ".",
+            "-",
+            " ",
+            " ",
+            " ",
+            "\n",
+            "7",
+            "00",
+            "word",
+        ),
+    ]
+    texts = [
+        "a@b.c%d@e.f", "1.2.3.4.5.6.7.8", *("".join(random.choices(pieces, k=random.randrange(14))) for _ in range(600))
     ]
-    texts = ["a@b.c%d@e.f", "1.2.3.4.5.6.7.8", *("".join(random.choices(pieces, k=random.randrange(14))) for _ in range(600))]
     found = by_id(sanitize(documents(spark, texts)))
     expected = [plain.identifier_spans(text) for text in texts]
     assert [spans(row, "email", "ip", "card", "phone") for row in found] == expected
@@ -50,4 +68,6 @@ def test_revealing_terms_are_generalised_or_removed_without_python_on_executors(
 
 def test_very_long_runs_take_linear_time(spark):
     texts = ["a" * 500_000 + " @ b@example.org", "1 " * 300_000 + "x.1", "b@" + "c." * 200_000 + "d"]
-    assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts)))] == ["@ [EMAIL]", "1 1 1 x.1", "[EMAIL]"]
+    assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts)))] == [
+        "@ [EMAIL]", "1 1 1 x.1", "[EMAIL]"
+    ]

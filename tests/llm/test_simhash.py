@@ -34,7 +34,8 @@ def test_groups_equal_comparing_all_pairs(spark):
     groups = plain.hamming_groups(fingerprints, 4)
     assert {row["doc_id"]: row["component_id"] for row in found} == groups
     assert any((fingerprints[doc] ^ fingerprints[first]).bit_count() > 4 for doc, first in groups.items())
-    assert [row["doc_id"] for row in by_id(simhash.drop_near_duplicates(documents(spark, texts)))] == sorted(set(groups.values()))
+    kept = simhash.drop_near_duplicates(documents(spark, texts))
+    assert [row["doc_id"] for row in by_id(kept)] == sorted(set(groups.values()))
 
 
 @pytest.mark.parametrize(("tile_size", "compared_share"), [(500, 0.65), (2, 0.25)])

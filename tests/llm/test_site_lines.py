@@ -19,7 +19,9 @@ def test_dropped_lines_equal_counting_site_by_site(spark, broadcast_lines):
     choices = ["", " ", "Menu", " Menu\r", *(f"line {n}" for n in range(40))]
     texts = ["\n".join(random.choices(choices, [1 / (1 + n) for n in range(44)], k=random.randrange(7))) for _ in sites]
     pages = Counter(sites)
-    having = Counter((site, line) for site, text in zip(sites, texts) for line in {line.strip() for line in text.split("\n")})
+    having = Counter(
+        (site, line) for site, text in zip(sites, texts) for line in {line.strip() for line in text.split("\n")}
+    )
 
     def stays(site, line):
         n = having[site, line.strip()]
@@ -40,7 +42,12 @@ def test_the_same_count_is_boilerplate_on_a_small_site_only_and_a_tie_stays(spar
 
 def test_hosts_and_visible_lines_of_pages(spark):
     urls = ["HTTPS://user:pw@WWW.Example.org:8080/a?b", "//[::1]/x", "http://m.example.org#top", "no url", None]
-    page = '<title>T</title><script>a = "</p>"</script><!-- c --><p>One <b>bold</b> &amp;lt; 1 < 2<BR>Two</p><style>open'
-    found = by_id(documents(spark, urls).select("doc_id", host_of(F.col("text")).alias("host"), page_lines(F.lit(page)).alias("text")))
+    head = '<title>T</title><script>a = "</p>"</script><!-- c -->'
+    page = f"{head}<p>One <b>bold</b> &amp;lt; 1 < 2<BR>Two</p><style>open"
+    found = by_id(
+        documents(spark, urls).select(
+            "doc_id", host_of(F.col("text")).alias("host"), page_lines(F.lit(page)).alias("text")
+        )
+    )
     assert [row["host"] for row in found] == ["example.org", "[::1]", "m.example.org", None, None]
     assert found[0]["text"] == "T\nOne bold &lt; 1 < 2\nTwo"
