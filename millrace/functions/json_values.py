@@ -53,7 +53,9 @@ def _conform(part: str, schema: str | DataType, depth: int = 0) -> str:
         return f"if(startswith({part}, '['), {items}, NULL)"
     if isinstance(kind, StructType):
         names = ", ".join(f"{_MARK}{name} string" for name in kind.names)
-        fields = (f"'{each.name}', {_conform(f'{inner}.{_MARK}{each.name}', each.dataType, depth + 1)}" for each in kind)
+        fields = (
+            f"'{each.name}', {_conform(f'{inner}.{_MARK}{each.name}', each.dataType, depth + 1)}" for each in kind
+        )
         struct = f"if({inner}.misfit IS NULL, named_struct({', '.join(fields)}), NULL)"
         members = f"from_json({part}, '{names}, misfit string', {_STRICT})"
         return f"if(startswith({part}, '{{'), {let_sql(inner, members, struct)}, NULL)"

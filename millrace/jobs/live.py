@@ -44,7 +44,9 @@ def publish_live_forecast(
     fits = union_all(
         laws,
         calibration.monotone_curve(canal_curves),
-        calibration.measured_knots(wave_curves).selectExpr("site_id", "canal_q_m3s AS knot_canal_q", "height_cm AS fitted_cm"),
+        calibration.measured_knots(wave_curves).selectExpr(
+            "site_id", "canal_q_m3s AS knot_canal_q", "height_cm AS fitted_cm"
+        ),
     )
     measurements = [alignment.canal_flow(tables.canal_readings), heights]
     series = live_model.live_forecast(site_now(tables.observations), river, measurements, arrivals, fits, knots, limits)

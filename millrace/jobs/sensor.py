@@ -78,7 +78,12 @@ def update_temperatures(tables: Tables, store: Store, pages: DataFrame) -> DataF
 
 
 def import_uploads(
-    spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION, pages_win: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    spike_limit: float = waves.SPIKE_DEVIATION,
+    pages_win: bool = False,
 ) -> Outcome:
     """Upsert the heights of the new uploads, less their isolated spikes, into the stored heights.
 
@@ -111,7 +116,9 @@ def import_uploads(
     return Outcome(heights, {"upload_import": summary})
 
 
-def report_uploads(spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION) -> Outcome:
+def report_uploads(
+    spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION
+) -> Outcome:
     """Account for every upload as if they were imported one by one, in ``reports/uploads``."""
     tables = Tables(spark, source)
     uploads = materialize(wave_uploads.parse_uploads(tables.wave_uploads))
@@ -192,7 +199,8 @@ def _judged_heights(tables: Tables, store: Store, pages: DataFrame, clean_all: b
     elif clean_all:
         stored = store.heights.read()
     else:
-        stored = _recent_heights(store.heights, delivered, fetches.join(pages.where("reason IS NULL"), "site_id", "semi"))
+        fetches = fetches.join(pages.where("reason IS NULL").select("site_id").distinct(), "site_id")
+        stored = _recent_heights(store.heights, delivered, fetches)
     merged = materialize(waves.merge_points(stored, delivered))
     flagged = flag_block_spikes(merged, ["site_id"], "measured_at", "reading")
     if clean_all:

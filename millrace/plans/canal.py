@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_series
 
-SERIES_SCHEMA = "site_id bigint, measured_at timestamp, q_m3s double, level_m double, line_id bigint"
-
 
 def series(checked_lines: DataFrame) -> DataFrame:
     """One flow per site and instant from the ok lines. A later line corrects an earlier one."""

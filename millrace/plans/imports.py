@@ -43,7 +43,9 @@ def upload_report(uploads: DataFrame, stored: DataFrame, spike_limit: float = SP
     numbered = number_rows(order, ["site_id"], step_number("uploaded_at", WEEK), ["uploaded_at", "upload_id"])
     turns = materialize(numbered.selectExpr("upload_id", "site_id", "row_no AS turn"))
     points = upload_points(uploads).withColumn("spike", is_isolated_spike(spike_limit))
-    usable = attach(points.where("measured_at IS NOT NULL AND NOT spike"), turns.drop("site_id"), ["upload_id"], salts=1)
+    usable = attach(
+        points.where("measured_at IS NOT NULL AND NOT spike"), turns.drop("site_id"), ["upload_id"], salts=1
+    )
 
     minute = Window.partitionBy("site_id", "measured_at").orderBy("turn")
     spans = materialize(

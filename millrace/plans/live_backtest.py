@@ -40,14 +40,11 @@ def settled_hops(observations: DataFrame) -> DataFrame:
     strips = materialize(floods.baseline_strips(readings, fill=FillRule(short_gaps_only=True)))
     events = materialize(floods.flood_events(strips))
     in_order = Window.partitionBy("site_id").orderBy("start_at", "gauge")
-    calm_at = shift(F.max("end_at").over(in_order), _SETTLED_AFTER)
-    stays_calm = F.coalesce(F.lead("start_at").over(in_order) > shift("calm_at", floods.MAX_TRAVEL - _SETTLED_AFTER), F.lit(True))
+    latest_end = F.max("end_at").over(in_order)
+    ends_spell = F.coalesce(F.lead("start_at").over(in_order) > shift(latest_end, floods.MAX_TRAVEL), F.lit(True))
     backwards = Window.partitionBy("site_id").orderBy(F.desc("start_at"), F.desc("gauge"))
-    known = (
-        events.withColumn("calm_at", calm_at)
-        .withColumn("calm_at", F.when(stays_calm, F.col("calm_at")))
-        .select("site_id", "gauge", "peak_at", F.min("calm_at").over(backwards).alias("known_at"))
-    )
+    marked = events.withColumn("calm_at", F.when(ends_spell, shift(latest_end, _SETTLED_AFTER)))
+    known = marked.select("site_id", "gauge", "peak_at", F.min("calm_at").over(backwards).alias("known_at"))
     return join_series(floods.wave_chains(events).where("up_gauge IS NOT NULL"), known, ["site_id", "gauge", "peak_at"])
 
 
@@ -68,7 +65,9 @@ def replay(
     issues = materialize(
         fixed.select("site_id", shift("slot", PEAK_MARGIN - CANAL_LAG).alias("issued_at"), "forecast_cm")
         .where(F.col("forecast_cm").isNotNull() & (F.col("issued_at") == floor_to("issued_at", HOUR)))
-        .select("site_id", "issued_at", F.col("forecast_cm").alias("fixed_cm"), floor_to("issued_at", WEEK).alias("period"))
+        .select(
+            "site_id", "issued_at", F.col("forecast_cm").alias("fixed_cm"), floor_to("issued_at", WEEK).alias("period")
+        )
     )
     periods = Facts(issues.select(*GROUP).distinct(), GROUP, salts=1)
     heights = aligned.where("height_cm IS NOT NULL").select("site_id", "slot", "height_cm")
@@ -85,7 +84,9 @@ def replay(
         travel_times.power_laws(join_series(hops, periods.table, ["site_id"]).where("known_at <= period"), GROUP),
         *_curves_as_of(aligned, periods.table),
     )
-    forecasts = live_model.issue_forecasts(inputs, [lead * HOUR // QUARTER_HOUR for lead in LEADS_H], wave_knots, limits)
+    forecasts = live_model.issue_forecasts(
+        inputs, [lead * HOUR // QUARTER_HOUR for lead in LEADS_H], wave_knots, limits
+    )
     return join_series(join_series(forecasts, heights, ["site_id", "slot"]), issues, ["site_id", "issued_at"]).select(
         "site_id",
         "issued_at",
@@ -132,7 +133,9 @@ def _curves_as_of(aligned: DataFrame, periods: DataFrame) -> list[DataFrame]:
     delayed = aligned.select("site_id", shift("slot", CANAL_LAG).alias("slot"), "flow_q").dropna()
     lagged = join_series(delayed, aligned.select("site_id", "slot", "canal_q").dropna(), ["site_id", "slot"])
     both = aligned.where("canal_q IS NOT NULL AND height_cm IS NOT NULL")
+    canal = knots(lagged, calibration.flow_bin(), "flow_q", "canal_q")
+    wave = knots(both, calibration.wave_bin(), "canal_q", "height_cm")
     return [
-        knots(lagged, calibration.flow_bin(), "flow_q", "canal_q").selectExpr(*GROUP, "x AS knot_flow_q", "fitted AS fitted_q"),
-        knots(both, calibration.wave_bin(), "canal_q", "height_cm").selectExpr(*GROUP, "x AS knot_canal_q", "fitted AS fitted_cm"),
+        canal.selectExpr(*GROUP, "x AS knot_flow_q", "fitted AS fitted_q"),
+        wave.selectExpr(*GROUP, "x AS knot_canal_q", "fitted AS fitted_cm"),
     ]

@@ -42,7 +42,9 @@ CONTEXT = 5 * DAY
 # A site is ``stale`` if its main gauge has been silent for longer.
 STALE_AFTER = 6 * HOUR
 
-_SERIES = ("branch", "river_q", "travel_h", "estimated_canal_q", "model_cm", "correction_cm", "forecast_cm", "gauge_slot")
+_SERIES = (
+    "branch", "river_q", "travel_h", "estimated_canal_q", "model_cm", "correction_cm", "forecast_cm", "gauge_slot"
+)
 _SCHEMA = f"site_id long, issue long, step long, {', '.join(f'{name} double' for name in _SERIES)}, clamped boolean"
 _INPUTS = (
     "issue", "step", "main_q", "upstream_q", "height_cm", "known_from", "rain_index", "up_gauge", "t10_h", "b",
@@ -103,7 +105,8 @@ def live_forecast(
         .when(F.col("gauge_at") < shift("issued_at", -STALE_AFTER), "stale")
         .otherwise("ok")
     )
-    return join_series(issue_forecasts(inputs, leads, wave_knots, limits), measured, ["site_id", "slot"], "left").select(
+    series = issue_forecasts(inputs, leads, wave_knots, limits)
+    return join_series(series, measured, ["site_id", "slot"], "left").select(
         "site_id",
         "slot",
         "issued_at",
@@ -179,7 +182,10 @@ def totals_as_of(
     """Per site, keys and ``period``, aggregates of the weekly ``parts`` that are ``known_at`` or before it."""
     so_far = Window.partitionBy("site_id", *keys).orderBy("known_at")
     running = parts.withColumns(
-        {"next_at": F.lead("known_at").over(so_far), **{name: total(name).over(so_far) for name, total in totals.items()}}
+        {
+            "next_at": F.lead("known_at").over(so_far),
+            **{name: total(name).over(so_far) for name, total in totals.items()},
+        }
     )
     listed = periods.groupBy("site_id").agg(F.collect_set("period").alias("periods"))
     served = F.expr("explode(filter(periods, period -> period >= known_at AND (period < next_at) IS NOT FALSE))")

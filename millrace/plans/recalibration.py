@@ -64,7 +64,10 @@ def fit_report(estimates: DataFrame) -> DataFrame:
     figures = [F.count("*").alias("pairs")]
     for curve in errors:
         unexplained = F.try_divide(F.avg(F.col(curve) * F.col(curve)), F.var_pop("measured_q"))
-        figures += [F.when(varies("measured_q"), 1 - unexplained).alias(f"{curve}_r2"), F.avg(F.abs(curve)).alias(f"{curve}_mae")]
+        figures += [
+            F.when(varies("measured_q"), 1 - unexplained).alias(f"{curve}_r2"),
+            F.avg(F.abs(curve)).alias(f"{curve}_mae"),
+        ]
     pairs = estimates.where("measured_q IS NOT NULL AND estimate_q IS NOT NULL")
     return pairs.withColumns(errors).groupBy("site_id").agg(*figures)
 

@@ -196,7 +196,8 @@ def merge_points(*deliveries: DataFrame, ranking: Sequence[str] = ("page",), **p
     or in any other order, changes nothing.
     """
     versions = union_all(*deliveries).withColumn("rank", F.array_position(F.lit(list(ranking)), F.col("origin")))
-    return keep_greatest(versions, ["measured_at", "site_id", "metric"], ["rank", *DELIVERY_ORDER], **pooled).drop("rank")
+    winners = keep_greatest(versions, ["measured_at", "site_id", "metric"], ["rank", *DELIVERY_ORDER], **pooled)
+    return winners.drop("rank")
 
 
 def mark_dropped(flagged: DataFrame, fetches: DataFrame, horizon: timedelta = CLEANING_HORIZON) -> DataFrame:

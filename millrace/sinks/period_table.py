@@ -80,10 +80,13 @@ class PeriodTable:
         """The current rows of some sites, each from its instant ``since`` on."""
         by_bucket = starts.groupBy(_bucket()).agg(F.min(step_number("since", DAY)))
         first_day = dict(map(tuple, by_bucket.collect()))
-        cells = [cell for cell in self._live_cells() if cell // SITE_BUCKETS >= first_day.get(cell % SITE_BUCKETS, 2**62)]
+        places = {cell: divmod(cell, SITE_BUCKETS) for cell in self._live_cells()}
+        cells = [cell for cell, (day, bucket) in places.items() if bucket in first_day and day >= first_day[bucket]]
         return attach(self._scan(cells), starts, ["site_id"]).where(F.col(self._time) >= F.col("since")).drop("since")
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> None:
         """Merge ``changes``, which are read twice; ``combine`` reduces stored and new rows to one per key."""
         if not self.has_batch(batch_id):
             cells = self._distinct(changes, self._cell()) if self.exists() else None
@@ -174,9 +177,9 @@ class PeriodTable:
         if cells != set():
             target = self._own.new(str(batch_id))
             placed = rows.withColumns({"cell": self._cell(), "batch": F.lit(batch_id).cast("long")})
+            order = filter(None, ["cell", "site_id", self._time])
             # Rebalancing, unlike repartitioning, splits a cell that holds nearly all rows.
-            ordered = placed.hint("rebalance", "cell").sortWithinPartitions("cell", "site_id", *filter(None, [self._time]))
-            ordered.write.parquet(str(target))
+            placed.hint("rebalance", "cell").sortWithinPartitions(*order).write.parquet(str(target))
             cells = self._distinct(self._files([target.name]), F.col("cell")) if cells is None else cells
             folders[target.name] = {"batch": batch_id, "live": sorted(cells), "dead": []}
         for name, folder in before.items():

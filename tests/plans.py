@@ -11,7 +11,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 UNSCALABLE = "Cartesian|NestedLoop|BatchEvalPython"
 
-_ACTIONS = {DataFrame: ("checkpoint", "collect", "count", "toArrow"), DataFrameWriter: ("save", "parquet", "saveAsTable")}
+_ACTIONS = {
+    DataFrame: ("checkpoint", "collect", "count", "toArrow"), DataFrameWriter: ("save", "parquet", "saveAsTable")
+}
 
 
 def plan_of(result: DataFrame) -> str:

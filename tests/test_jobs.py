@@ -256,7 +256,9 @@ class TestFloodAnalysis:
     def test_absent_and_empty_gauges_are_named_and_skipped(self, spark, tmp_path, caplog):
         outcome = analysis.analyse_floods(spark, self.old_layout(tmp_path), f"{tmp_path}/out")
         assert "gauge1, gauge2, gauge3, gauge4" in caplog.text
-        assert rows_of(spark.read.parquet(f"{tmp_path}/out/reports/skipped_gauges"), "gauge") == [(1,), (2,), (3,), (4,), (5,)]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/reports/skipped_gauges"), "gauge") == [
+            (1,), (2,), (3,), (4,), (5,)
+        ]
         assert rows_of(outcome.reports["events_per_gauge"], "gauge", "event_count") == [(6, 1), (7, 1)]
         assert rows_of(outcome.reports["travel_times"], "up_gauge", "down_gauge", "median_h") == [(6, 7, 2.5)]
         assert csv_rows(tmp_path / "out/flood_waves") == [

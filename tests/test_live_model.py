@@ -72,7 +72,9 @@ def test_every_site_with_a_now_gets_rows_and_a_status(spark, tmp_path):
         *(row(3, n, gauge6_q_m3s=0.001) for n in hours),
     ]
     series = forecasts.live_wave_model(spark, write_tables(tmp_path, observations=rows))
-    assert rows_of(series.where("slot = issued_at"), "site_id", "status", "gauge_at", "branch", "river_q", "clamped") == [
+    assert rows_of(
+        series.where("slot = issued_at"), "site_id", "status", "gauge_at", "branch", "river_q", "clamped"
+    ) == [
         (1, "stale", START + 119 * HOUR, "upstream", 12.0, False),
         (2, "no_gauge", None, None, None, False),
         (3, "ok", START + hours[-1] * HOUR, "gauge", 0.001, True),
@@ -92,8 +94,12 @@ def replays(spark, tmp_path_factory):
         def flows(at):
             return {f"gauge{gauge}_q_m3s": flow(at, 3 * (gauge - 2)) for gauge in (2, 3, 6)}
 
-        instants = list(enumerate(at for n in range(29 * 96) if (at := START + n * QUARTER_HOUR) <= CUT or later_factor))
-        lines = [({"line_id": n, "site_id": 1, "time_text": local_text(at)}, 0.8 * flow(at, 16.5)) for n, at in instants]
+        instants = list(
+            enumerate(at for n in range(29 * 96) if (at := START + n * QUARTER_HOUR) <= CUT or later_factor)
+        )
+        lines = [
+            ({"line_id": n, "site_id": 1, "time_text": local_text(at)}, 0.8 * flow(at, 16.5)) for n, at in instants
+        ]
         return write_tables(
             tmp_path_factory.mktemp("river"),
             observations=[observation(n, at, gauge6_q_time=local_text(at), **flows(at)) for n, at in instants],
@@ -118,7 +124,9 @@ def test_the_back_test_replays_the_published_model_with_the_site_s_own_curves(re
     replayed = {lead: cm for at, lead, cm in rows_of(cases, "issued_at", "lead_h", "predicted_cm") if at == CUT}
     assert replayed == pytest.approx({lead: published[CUT + lead * HOUR] for lead in (6, 12, 24)}, abs=0.25)
     # The usual curves would make 7.6 m³/s and 31.7 cm of the base flow.
-    assert rows_of(live.where("slot = issued_at"), "estimated_canal_q", "model_cm") == [pytest.approx((4.8, 19.6), abs=0.1)]
+    assert rows_of(live.where("slot = issued_at"), "estimated_canal_q", "model_cm") == [
+        pytest.approx((4.8, 19.6), abs=0.1)
+    ]
 
 
 def test_the_live_model_beats_the_fixed_forecast_at_every_lead(spark, sample_folder):

@@ -329,17 +329,26 @@ def test_all_rows_are_numbered_across_partitions(spark):
 
 def test_covering_intervals_equal_a_range_join(spark):
     random = Random(8)
-    spans = [(1, start, random.choice([None, start + random.randint(1, 30)]), n) for n, start in enumerate(random.choices(range(33), k=60))]
-    intervals = spark.createDataFrame(spans, "key int, at long, until long, total long").selectExpr("*", "total AS least")
+    spans = [
+        (1, start, random.choice([None, start + random.randint(1, 30)]), n)
+        for n, start in enumerate(random.choices(range(33), k=60))
+    ]
+    intervals = spark.createDataFrame(spans, "key int, at long, until long, total long").selectExpr(
+        "*", "total AS least"
+    )
     points = spark.range(33).selectExpr("1 AS key", "id AS at")
     found = aggregate_covering(points, intervals, ["key"], "at", "until", {"total": F.sum, "least": F.min})
     covering = [[n for _, start, until, n in spans if start <= at < (until or 99)] for at in range(33)]
-    assert rows_of(found, "at", "total", "least") == [(at, sum(own) if own else None, min(own, default=None)) for at, own in enumerate(covering)]
+    assert rows_of(found, "at", "total", "least") == [
+        (at, sum(own) if own else None, min(own, default=None)) for at, own in enumerate(covering)
+    ]
 
 
 def test_patches_too_many_to_broadcast_reach_the_rows_that_need_them(spark):
     patches = Facts(spark.range(6).selectExpr("id", "id * 10 AS patch"), ["id"], broadcast_cells=0)
-    assert rows_of(patches.patch(spark.range(3, 8), F.col("id") > 4)) == [(3, None), (4, None), (5, 50), (6, None), (7, None)]
+    assert rows_of(patches.patch(spark.range(3, 8), F.col("id") > 4)) == [
+        (3, None), (4, None), (5, 50), (6, None), (7, None)
+    ]
 
 
 def test_a_gauge_that_flaps_for_decades_is_chained_quickly():

@@ -31,8 +31,8 @@ def test_the_import_report_equals_importing_upload_after_upload(spark, folder):
     spikes = table("wave_isolated_spikes", folder)[["upload_id", "pos"]]
     points = table("wave_upload_points", folder).merge(spikes, how="left", indicator="kind").sort_values("pos")
 
-    rows = []
-    for upload in pd.read_parquet(f"{folder}/wave_uploads.parquet").sort_values(["uploaded_at", "upload_id"]).itertuples():
+    uploads, rows = pd.read_parquet(f"{folder}/wave_uploads.parquet"), []
+    for upload in uploads.sort_values(["uploaded_at", "upload_id"]).itertuples():
         read, heights = points[points["upload_id"] == upload.upload_id], series[upload.site_id]
         calm, before = read[read["kind"] == "left_only"], len(heights)
         timed = calm.dropna(subset="measured_at")
@@ -47,7 +47,9 @@ def test_the_import_report_equals_importing_upload_after_upload(spark, folder):
 def test_the_calendar_equals_importing_refreshing_and_cleaning(spark, folder, tmp_path):
     imported = table("wave_upload_import", folder)
     pages = table("wave_page_points", folder).query("metric == 'height'").sort_values(["fetched_at", "page_id", "pos"])
-    versions = [imported.assign(origin=np.where(imported["upload_id"].isna(), "stored", "upload")), pages.assign(origin="page")]
+    versions = [
+        imported.assign(origin=np.where(imported["upload_id"].isna(), "stored", "upload")), pages.assign(origin="page")
+    ]
     merged = pd.concat(versions).drop_duplicates(["site_id", "measured_at"], keep="last")
     lines = merged.assign(line_id=0, metric="height", time_text=merged["measured_at"].dt.strftime("%Y-%m-%dT%H:%MZ"))
     stored = write_tables(tmp_path, wave_readings=lines.to_dict("records"))
@@ -67,7 +69,11 @@ def test_the_calendar_equals_importing_refreshing_and_cleaning(spark, folder, tm
         peak_cm=sessions["peak_cm"].max(),
         mean_water_c=by_day(table("wave_refresh", folder).query("metric == 'temperature'"))["reading"].mean(),
     )
-    assert_same(sensor.surf_calendar(spark, folder), expected.fillna(dict.fromkeys(counts, 0)).reset_index(), ["site_id", "local_day"])
+    assert_same(
+        sensor.surf_calendar(spark, folder),
+        expected.fillna(dict.fromkeys(counts, 0)).reset_index(),
+        ["site_id", "local_day"],
+    )
 
 
 def test_the_calendar_takes_other_thresholds(spark, tmp_path):
@@ -80,13 +86,17 @@ def test_the_calendar_takes_other_thresholds(spark, tmp_path):
 
 def test_rain_skill_equals_looking_up_each_forecast_s_hours(spark, folder):
     series, rows = dict(list(table("channel_series", folder).groupby(["site_id", "channel"]))), []
-    for site, gauge, hours in ((site, gauge, hours) for site in {key[0] for key in series} for gauge in (1, 2, 3) for hours in (6, 24)):
+    for site, gauge, hours in (
+        (site, gauge, hours) for site in {key[0] for key in series} for gauge in (1, 2, 3) for hours in (6, 24)
+    ):
         ground = series.get((site, f"ground_rain{gauge}_mm"))
         issued = series.get((site, f"forecast_rain_{RAIN_GAUGE_POINTS[gauge]}_{hours}h_mm"))
         if ground is not None and issued is not None:
             hourly = ground.groupby(ground["measured_at"].dt.ceil("h"))["reading"].sum()
             starts = issued["measured_at"].dt.floor("h")
-            cases = issued.assign(ground=sum(hourly.reindex(starts + (n + 1) * HOUR).to_numpy() for n in range(hours))).dropna()
+            cases = issued.assign(
+                ground=sum(hourly.reindex(starts + (n + 1) * HOUR).to_numpy() for n in range(hours))
+            ).dropna()
             x, y = cases["reading"], cases["ground"]
             r = x.corr(y) if len(cases) >= 3 and min(np.ptp(x), np.ptp(y)) >= 1e-9 else np.nan
             rows += [(site, gauge, hours, len(cases), x.mean(), y.mean(), (x - y).abs().mean(), r)] * (len(cases) > 0)
@@ -100,21 +110,32 @@ def test_recalibration_equals_fitting_site_by_site_and_serves_new_flows(spark, f
         lag = int(lags.get(site, 270))
         both = pd.DataFrame({"lagged_flow_q": own["flow_q"].shift(freq=lag * MINUTE), "measured_q": own["canal_q"]})
         pairs = both.dropna()
-        bins = pairs.groupby(np.searchsorted([1, 3, 5, 7, 9, 11, 13, 16, 20, 25, 45, 85], pairs["lagged_flow_q"], "right"))
+        bins = pairs.groupby(
+            np.searchsorted([1, 3, 5, 7, 9, 11, 13, 16, 20, 25, 45, 85], pairs["lagged_flow_q"], "right")
+        )
         (x, y), n = bins.mean().to_numpy().T, bins.size().to_numpy()
         estimates = np.nan
         if len(n) >= 2:
-            means = {(a, b): np.average(y[a : b + 1], weights=n[a : b + 1]) for b in range(len(n)) for a in range(b + 1)}
-            curves[site] = (x, [min(max(means[a, b] for a in range(k + 1)) for b in range(k, len(n))) for k in range(len(n))])
+            means = {
+                (a, b): np.average(y[a : b + 1], weights=n[a : b + 1]) for b in range(len(n)) for a in range(b + 1)
+            }
+            curves[site] = (
+                x, [min(max(means[a, b] for a in range(k + 1)) for b in range(k, len(n))) for k in range(len(n))]
+            )
             estimates = np.interp(both["lagged_flow_q"], *curves[site])
         described = both.assign(site_id=site, lag_minutes=lag, fitted=site in curves, estimate_q=estimates)
         parts.append(described.dropna(subset=list(both), how="all").reset_index())
     outcome = analysis.recalibrate_canal(spark, folder, f"{tmp_path}/out")
     own_curves = outcome.rows.selectExpr(*outcome.rows.columns[:-1], "if(fitted, estimate_q, NULL) AS estimate_q")
     assert_same(own_curves, pd.concat(parts), ["site_id", "slot"])
-    assert all(own <= usual for own, usual in rows_of(outcome.reports["canal_fit"].where("pairs > 500"), "own_mae", "usual_mae"))
+    assert all(
+        own <= usual
+        for own, usual in rows_of(outcome.reports["canal_fit"].where("pairs > 500"), "own_mae", "usual_mae")
+    )
 
     site = min(curves)
-    later = write_tables(tmp_path / "in", observations=[{**observation(1, utc("2025-01-01T00:00"), gauge6_q_m3s=7.0), "site_id": site}])
+    later = write_tables(
+        tmp_path / "in", observations=[{**observation(1, utc("2025-01-01T00:00"), gauge6_q_m3s=7.0), "site_id": site}]
+    )
     estimated = analysis.recalibrate_canal(spark, later, f"{tmp_path}/out", refit=False).rows
     assert rows_of(estimated, "estimate_q") == [(pytest.approx(np.interp(7, *curves[site])),)]

@@ -298,7 +298,9 @@ def test_canal_exports_of_both_layouts_load_and_corrections_last(spark, tmp_path
 def test_quoted_exports_with_equal_file_times_have_one_winner(spark, tmp_path):
     for name, flow in (("a.csv", 5), ("b.csv", 7), ("copy of a.csv", 5)):
         exports = write_csv(tmp_path / "exports", name, f'"time","canal_q_m3s"\n"{STAMP}","{flow}"\n', 1e9)
-    lines = rows_of(loads.load_canal_exports(spark, "unused", f"{tmp_path}/out", exports=exports).rows, "line_id", "q_m3s", "status")
+    lines = rows_of(
+        loads.load_canal_exports(spark, "unused", f"{tmp_path}/out", exports=exports).rows, "line_id", "q_m3s", "status"
+    )
     assert [line[1:] for line in lines] == [(5.0, "superseded"), (7.0, "ok")]
 
 

@@ -45,7 +45,11 @@ def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
 
     body = json.dumps({"hourly": {"time": [local_text(NOW)], "precipitation": [0.4]}})
     land(source, "gauge_pages", live_page(2, NOW, "gauge4_q_m3s"), history(5), history(6))
-    land(source, "weather_responses", dict(response_id=1, site_id=1, run_at=NOW + DAY, kind="archive", points=["point1"], body=body))
+    land(
+        source,
+        "weather_responses",
+        dict(response_id=1, site_id=1, run_at=NOW + DAY, kind="archive", points=["point1"], body=body),
+    )
     cycle.append_runs(Tables(spark, source), Store(spark, store))
     backfill.backfill_gauges(spark, source, store, replace=True)
     backfill.backfill_weather(spark, source, store, replace=True)
@@ -57,7 +61,9 @@ def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
     cells = (*(f"gauge{gauge}_q_m3s" for gauge in (3, 4, 5, 6)), "rain_point1_mm")
     assert rows_of(stored.where("obs_id = 1"), *cells) == [(4.5, 4.5, 4.5, 4.5, 0.4)]
     assert rows_of(collector.latest_readings(spark, store).where("channel = 'gauge5_q_m3s'"), "obs_id") == [(1,)]
-    assert rows_of(analysis.analyse_floods(spark, source, store).rows, "gauge", "peak_q", "lag_h") == [(5, 12, None), (6, 12, 2)]
+    assert rows_of(analysis.analyse_floods(spark, source, store).rows, "gauge", "peak_q", "lag_h") == [
+        (5, 12, None), (6, 12, 2)
+    ]
     assert rows_of(charts.publish_canal_forecast(spark, source, store).rows.selectExpr("max(forecast_q)")) == [(16.2,)]
 
 
@@ -75,7 +81,9 @@ def test_the_upkeep_equals_its_steps_and_can_be_repeated(spark, awkward_folder,
                 (folder / table.name).symlink_to(table)
         return str(folder)
 
-    collected = with_observations("collected", cycle.append_runs(Tables(spark, awkward_folder), Store(spark, f"{tmp_path}/other")))
+    collected = with_observations(
+        "collected", cycle.append_runs(Tables(spark, awkward_folder), Store(spark, f"{tmp_path}/other"))
+    )
     repaired = with_observations("repaired", Tables(spark, str(tmp_path)).observations)
     found = to_pandas(first).set_index("site_id")
     gauges = to_pandas(stated("backfill_gauges", collected)).groupby("site_id")
@@ -93,12 +101,18 @@ def test_the_upkeep_equals_its_steps_and_can_be_repeated(spark, awkward_folder,
     for name, figures in expected.items():
         assert found[name].to_dict() == figures.reindex(found.index, fill_value=0).to_dict() and found[name].any(), name
     headlines = ["site_id", "now_at", "flow_q", "max_forecast_q", "canal_q"]
-    assert_same_rows(first.select(headlines).filter(first["now_at"].is_valid()), stated("forecast_headlines", repaired).select(headlines))
+    assert_same_rows(
+        first.select(headlines).filter(first["now_at"].is_valid()),
+        stated("forecast_headlines", repaired).select(headlines),
+    )
 
 
 @pytest.mark.parametrize(
     ("jobs", "winner"),
-    [((sensor.refresh, sensor.import_uploads), (44, "stored")), ((sensor.import_uploads, sensor.refresh), (20, "page"))],
+    [
+        ((sensor.refresh, sensor.import_uploads), (44, "stored")),
+        ((sensor.import_uploads, sensor.refresh), (20, "page")),
+    ],
 )
 def test_of_a_page_and_an_upload_the_one_absorbed_last_wins_and_stays(spark, tmp_path, jobs, winner):
     content = json.dumps([{"time": NOW.isoformat(), "percent": 44}])
@@ -107,14 +121,17 @@ def test_of_a_page_and_an_upload_the_one_absorbed_last_wins_and_stays(spark, tmp
     source = write_tables(tmp_path / "in", wave_uploads=[upload], wave_pages=[report_page(1, NOW, [20])])
     outcomes = {job: job(spark, source, f"{tmp_path}/store") for job in jobs * 2}
     assert rows_of(outcomes[sensor.refresh].rows.where("metric = 'height'"), "reading", "origin") == [winner]
-    assert rows_of(wave_series_summary(spark, f"{tmp_path}/store"), "metric", "max_reading") == [("height", winner[0]), ("temperature", 9)]
+    assert rows_of(wave_series_summary(spark, f"{tmp_path}/store"), "metric", "max_reading") == [
+        ("height", winner[0]), ("temperature", 9)
+    ]
 
 
 @pytest.mark.parametrize("pattern", [[30, 31, 32, 80, 33], [20, 70]], ids=["calm", "flapping"])
 def test_one_new_page_is_all_that_is_parsed_and_written(spark, tmp_path, pattern):
     lines = height_lines(NOW - 20 * DAY - 5 * MINUTE, pattern * (20 * 288 // len(pattern)))
     pages = [report_page(1, NOW + HOUR, [20, 80]), report_page(2, NOW + HOUR + 10 * MINUTE, [21, 22])]
-    source, store = write_tables(tmp_path / "in", wave_readings=lines, wave_pages=[{**pages[0], "fetched_at": pages[1]["fetched_at"]}]), tmp_path / "store"
+    pages[0]["fetched_at"] = pages[1]["fetched_at"]
+    source, store = write_tables(tmp_path / "in", wave_readings=lines, wave_pages=pages[:1]), tmp_path / "store"
     sensor.refresh(spark, source, str(store))
     files = {part: part.stat().st_mtime_ns for part in store.glob("wave_*/data/*/part-*")}
 
