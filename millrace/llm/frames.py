@@ -48,6 +48,17 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpack(expanded, **{name: F.col(name) for name in expanded.columns[len(docs.columns) :]})
 
 
+def hashed_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows, those whose 64-bit hash ``draw`` is lowest.
+
+    A threshold lets about twice that many through, so what is sorted doesn't grow with the number of tasks.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(draw < int((share - 0.5) * 2**64))
+    return rows.distinct().orderBy(draw).limit(limit)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write a large intermediate result to the shared folder and read it back, a column at a time."""
     spark = frame.sparkSession

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import evaluated_once
-from millrace.llm.frames import pack, unpack
+from millrace.llm.frames import hashed_sample, pack, unpack
 from millrace.llm.statistics import STATISTICS, text_statistics
 
 ROWS_PER_TREE = 4000
@@ -78,7 +78,7 @@ def fit_quality_rules(
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     targets = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    chosen = targets.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = hashed_sample(targets.join(docs.select("doc_id"), "doc_id", "left_semi"), F.xxhash64("doc_id"), max_rows)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
