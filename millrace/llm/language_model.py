@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -155,14 +156,13 @@ def _count_tokens(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """A histogram of the counts' logarithms gives a floor first, so that few more than ``limit`` rows are sorted."""
+    """At most ``limit`` tokens by falling count: as many whole bins of a logarithmic histogram as fit."""
     short = counts.where(F.octet_length("token") <= LOOKUP_TOKEN_BYTES)
-    bins = short.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("tokens"))
-    floor = above = 0
-    for floor, tokens in sorted(bins.select("least", "tokens").collect(), reverse=True):
-        if (above := above + tokens) >= limit:
-            break
-    return short.where(F.col("n") >= floor).orderBy(F.desc("n"), "token").limit(limit).toArrow().combine_chunks()
+    bins = sorted(short.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect(), reverse=True)
+    totals = accumulate(tokens for _, _, tokens in bins)
+    floor = min((least for (_, least, _), total in zip(bins, totals) if total <= limit), default=2**63 - 1)
+    chosen = short.where(F.col("n") >= floor).toArrow()
+    return chosen.sort_by([("n", "descending"), ("token", "ascending")]).combine_chunks()
 
 
 def _by_length(sequences: DataFrame) -> DataFrame:
