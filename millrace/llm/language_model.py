@@ -17,12 +17,12 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm import batches
+from millrace.llm import batches, markov
 from millrace.llm.frames import stored, text_or_empty
-from millrace.llm.markov import Chain, Trellis
+from millrace.llm.markov import Chain
 from millrace.operators.joins import join_lookups, join_series
 
 # No word is empty, so the empty token can stand for the end.
@@ -35,7 +35,6 @@ LOOKUP_TOKENS = 262_144
 LOOKUP_TOKEN_BYTES = 64
 
 _TEXT_BYTES = 4 * batches.CHUNK_BYTES
-_TRELLIS_TOKENS = 200_000
 _PENDING_COUNTS = 1_000_000
 
 
@@ -110,7 +109,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     chained = rows.withColumns(
         {
             "n_tokens": (F.octet_length("symbols") / 2).cast("long"),
-            "chain_score": _chain_scorer(model.chain)("symbols"),
+            "chain_score": _chain_score(model.chain, F.col("symbols")),
         }
     ).drop("symbols", "others")
     scored = join_series(chained, found, ["row"], "left").fillna(0, ["n_found", "found_logs"])
@@ -204,10 +203,11 @@ def _first_guess(totals: np.ndarray, states: int) -> Chain:
     return Chain(np.ones(states), transition, (totals[:, None] + SMOOTHING) * noise).normalized()
 
 
-def _trellises(chain: Chain, sequences: pa.Array) -> Iterator[Trellis]:
-    for chunk in batches.chunks(sequences, 2 * _TRELLIS_TOKENS):
+def _unpacked(sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols and lengths of a batch of packed sequences, a few at a time."""
+    for chunk in batches.chunks(sequences, 2 * markov.TRELLIS_SYMBOLS):
         data, offsets = batches.raw_bytes(sequences[chunk])
-        yield Trellis(chain, data.view("<u2"), np.diff(offsets) // 2)
+        yield data.view("<u2"), np.diff(offsets) // 2
 
 
 def _expected_counts(sequences: DataFrame, chain: Chain) -> tuple[Chain, float]:
@@ -218,9 +218,9 @@ def _expected_counts(sequences: DataFrame, chain: Chain) -> tuple[Chain, float]:
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros(shape)
         for batch in partition:
-            for trellis in _trellises(chain, batch["symbols"]):
-                seen = trellis.expected_counts()
-                matrix[0, 0] += trellis.log10_likelihoods().sum()
+            for symbols, lengths in _unpacked(batch["symbols"]):
+                seen, likelihood = markov.expected_counts(chain, symbols, lengths)
+                matrix[0, 0] += likelihood
                 matrix[1:] += np.vstack([seen.initial, seen.transition, seen.emission])
         used = np.flatnonzero(matrix.any(axis=1))
         yield pa.record_batch({"row": used, **{name: matrix[used, state] for state, name in enumerate(names)}})
@@ -232,9 +232,10 @@ def _expected_counts(sequences: DataFrame, chain: Chain) -> tuple[Chain, float]:
     return Chain(total[1], total[2 : 2 + states], total[2 + states :]), float(total[0, 0])
 
 
-def _chain_scorer(chain: Chain):
+def _chain_score(chain: Chain, packed: Column) -> Column:
     @F.arrow_udf("double")
     def chain_score(sequences: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([[], *(part.log10_likelihoods() for part in _trellises(chain, sequences))]))
+        scores = (markov.log10_likelihoods(chain, symbols, lengths) for symbols, lengths in _unpacked(sequences))
+        return pa.array(np.concatenate([[], *scores]))
 
-    return chain_score
+    return chain_score(packed)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+# Longer sequences are cut into segments of this length, and a trellis holds about that many symbols.
+SEGMENT_SYMBOLS = 16_384
+TRELLIS_SYMBOLS = 200_000
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -25,26 +31,101 @@ class Chain:
         )
 
 
-class Trellis:
-    """The forward pass over sequences that lie end to end in ``symbols``, none of them empty.
+def log10_likelihoods(
+    chain: Chain, symbols: np.ndarray, lengths: np.ndarray, segment: int = SEGMENT_SYMBOLS
+) -> np.ndarray:
+    """The exact probability of each sequence, summed over all paths of states.
 
-    Symbols are rearranged by their step, longest sequence first, so one matrix product advances all
-    sequences that are still running. Each step is scaled to sum to 1, so that no length underflows.
+    The sequences lie end to end in ``symbols``, and none is empty.
     """
+    parts = np.concatenate([trellis.log10_likelihoods() for trellis in _trellises(chain, symbols, lengths, segment)])
+    return np.bincount(np.repeat(np.arange(len(lengths)), -(-lengths // segment)), parts)
+
+
+def expected_counts(
+    chain: Chain, symbols: np.ndarray, lengths: np.ndarray, segment: int = SEGMENT_SYMBOLS
+) -> tuple[Chain, float]:
+    """How often each state starts a sequence, follows another and emits each symbol; and the log10 likelihood."""
+    totals, likelihood = [0, 0, 0], 0.0
+    for trellis in _trellises(chain, symbols, lengths, segment):
+        totals = [total + part for total, part in zip(totals, trellis.expected_counts())]
+        likelihood += trellis.log10_likelihoods().sum()
+    return Chain(*totals), likelihood
+
+
+class _Segments(NamedTuple):
+    """Pieces of sequences, with the states that enter each and the chance of the ``rest`` given the state after it."""
+
+    lengths: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entering: np.ndarray
+    rest: np.ndarray
+
+
+def _trellises(chain: Chain, symbols: np.ndarray, lengths: np.ndarray, segment: int) -> Iterator[_Trellis]:
+    """Cut sequences into segments that run side by side, each told exactly what lies before and after it."""
+    counts = -(-lengths // segment)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    sizes = np.minimum(np.repeat(lengths, counts) - number * segment, segment)
+    bounds = np.append(0, np.cumsum(sizes))
+    is_first, is_last = number == 0, np.append(number[1:] == 0, True)
+
+    entering, rest = np.tile(chain.initial, (len(sizes), 1)), np.ones((len(sizes), len(chain.initial)))
+    cut = np.flatnonzero(~(is_first & is_last))
+    passages = dict(zip(cut, _passages(chain, [symbols[bounds[part] : bounds[part + 1]] for part in cut])))
+    for part in np.flatnonzero(~is_first):
+        entering[part] = _scaled(entering[part - 1] @ passages[part - 1])
+    for part in np.flatnonzero(~is_last)[::-1]:
+        rest[part] = _scaled(passages[part + 1] @ rest[part + 1])
+
+    breaks = np.flatnonzero(np.diff(bounds[:-1] // TRELLIS_SYMBOLS)) + 1
+    for low, high in pairwise([0, *breaks, len(sizes)]):
+        segments = _Segments(*(values[low:high] for values in (sizes, is_first, is_last, entering, rest)))
+        yield _Trellis(chain, symbols[bounds[low] : bounds[high]], segments)
 
-    def __init__(self, chain: Chain, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        self._chain = chain
+
+def _passages(chain: Chain, segments: list[np.ndarray]) -> np.ndarray:
+    """Per segment and up to a factor, the chance of its symbols and the state after them, given its first state."""
+    if not segments:
+        return np.empty(0)
+    # Short segments are padded with a symbol that every state is sure to emit.
+    emission = np.vstack([chain.emission, np.ones_like(chain.initial)])
+    padded = np.full((max(map(len, segments)), len(segments)), len(chain.emission), np.int32)
+    for column, symbols in zip(padded.T, segments):
+        column[: len(symbols)] = symbols
+    passages = np.tile(np.eye(len(chain.initial)), (len(segments), 1, 1))
+    for step in padded:
+        passages *= emission[step, None, :]
+        passages = passages / passages.sum(axis=(1, 2), keepdims=True) @ chain.transition
+    return passages
+
+
+def _scaled(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
+
+class _Trellis:
+    """The forward pass over segments that lie end to end in ``symbols``.
+
+    Symbols are rearranged by their step, longest segment first, so one matrix product advances all
+    segments that are still running. Each step is scaled to sum to 1, so that no length underflows.
+    """
+
+    def __init__(self, chain: Chain, symbols: np.ndarray, segments: _Segments) -> None:
+        self._chain, self._segments, lengths = chain, segments, segments.lengths
         self._starts = np.cumsum(lengths) - lengths
         step = np.arange(len(symbols)) - np.repeat(self._starts, lengths)
         bounds = np.append(0, np.cumsum(np.bincount(step)))
-        self._places = bounds[step] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
+        longest_first = np.argsort(-lengths)
+        self._places = bounds[step] + np.repeat(np.argsort(longest_first), lengths)
         self._steps = list(pairwise(bounds.tolist()))
         self._symbols = np.empty(len(symbols), np.int64)
         self._symbols[self._places] = symbols
 
         self._forward = chain.emission.take(self._symbols, axis=0)
         self._scales = np.empty((len(symbols), 1))
-        expected, ones = chain.initial[None, :], np.ones((len(chain.initial), 1))
+        expected, ones = segments.entering[longest_first], np.ones((len(chain.initial), 1))
         for low, high in self._steps:
             belief = self._forward[low:high]
             belief *= expected[: high - low]
@@ -52,15 +133,20 @@ class Trellis:
             expected = np.dot(belief, chain.transition)
 
     def log10_likelihoods(self) -> np.ndarray:
-        """Each sequence's exact probability, summed over all paths of states."""
+        """Each segment's probability, given the ones before it."""
         return np.add.reduceat(np.log10(self._scales[self._places, 0]), self._starts)
 
-    def expected_counts(self) -> Chain:
-        """How often, given the sequences, each state starts one, follows another and emits each symbol."""
-        chain = self._chain
+    def expected_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The backward pass, which yields the counts of initial states, transitions and emissions."""
+        chain, segments = self._chain, self._segments
         evidence = chain.emission.take(self._symbols, axis=0)
         evidence /= self._scales
-        backward, moves, reverse = np.ones_like(evidence), np.zeros_like(chain.transition), chain.transition.T.copy()
+        backward, reverse = np.empty_like(evidence), chain.transition.T.copy()
+
+        ends = self._places[self._starts + segments.lengths - 1]
+        rest = segments.rest / (self._forward[ends] @ chain.transition * segments.rest).sum(axis=1, keepdims=True)
+        backward[ends] = rest @ reverse
+        moves = self._forward[ends[~segments.is_last]].T @ rest[~segments.is_last]
         for (low, high), (earlier, _) in pairwise(reversed(self._steps)):
             before = slice(earlier, earlier + high - low)
             ahead = evidence[low:high] * backward[low:high]
@@ -68,4 +154,5 @@ class Trellis:
             moves += np.dot(self._forward[before].T, ahead)
         posterior = np.multiply(backward, self._forward, out=backward)
         emission = np.column_stack([np.bincount(self._symbols, state, len(chain.emission)) for state in posterior.T])
-        return Chain(posterior[: len(self._starts)].sum(axis=0), moves * chain.transition, emission)
+        initial = posterior[self._places[self._starts[segments.is_first]]].sum(axis=0)
+        return initial, moves * chain.transition, emission

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from millrace.llm.language_model import fit_language_model, score_texts
-from millrace.llm.markov import Chain, Trellis
+from millrace.llm.markov import Chain, expected_counts, log10_likelihoods
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose
 
@@ -22,7 +22,8 @@ def model(spark):
     return fit_language_model(documents(spark, TRAINING), states=3, iterations=6, symbols=180, lookup_tokens=250)
 
 
-def test_the_recursions_equal_enumerating_all_paths():
+@pytest.mark.parametrize("segment", [1, 2, 100])
+def test_the_recursions_equal_enumerating_all_paths(segment):
     random = np.random.default_rng(1)
     chain = Chain(random.random(3), random.random((3, 3)), random.random((4, 3))).normalized()
     sequences = [random.integers(0, 4, length) for length in (2, 5, 1, 5, 3)]
@@ -40,15 +41,19 @@ def test_the_recursions_equal_enumerating_all_paths():
             np.add.at(counts.transition, (list(path[:-1]), list(path[1:])), chance / likelihoods[-1])
             np.add.at(counts.emission, (symbols, list(path)), chance / likelihoods[-1])
 
-    trellis = Trellis(chain, np.concatenate(sequences), np.array([len(symbols) for symbols in sequences]))
-    assert trellis.log10_likelihoods() == pytest.approx(np.log10(likelihoods))
+    arguments = (chain, np.concatenate(sequences), np.array([len(symbols) for symbols in sequences]), segment)
+    assert log10_likelihoods(*arguments) == pytest.approx(np.log10(likelihoods))
     for name, expected in vars(counts).items():
-        assert getattr(trellis.expected_counts(), name) == pytest.approx(expected)
+        assert getattr(expected_counts(*arguments)[0], name) == pytest.approx(expected)
 
 
 def test_a_long_sequence_does_not_underflow():
     chain = Chain(np.ones(2), np.ones((2, 2)), np.ones((10, 2))).normalized()
-    assert Trellis(chain, np.zeros(20_000, int), np.array([20_000])).log10_likelihoods() == pytest.approx([-20_000])
+    arguments = (chain, np.zeros(500_003, int), np.array([1, 500_000, 2]))
+    assert log10_likelihoods(*arguments) == pytest.approx([-1, -500_000, -2])
+    assert [part.sum() for part in vars(expected_counts(*arguments)[0]).values()] == pytest.approx(
+        [3, 500_000, 500_003]
+    )
 
 
 def test_each_iteration_raises_the_likelihood(model):
