@@ -83,12 +83,12 @@ def join_lookups(
     return _join_salted(left, right, keys, how, F.coalesce("salts", F.lit(1)))
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly parsing; a large one isn't moved."""
+def spread(documents: DataFrame, *by: Column) -> DataFrame:
+    """Give every core a share of a small input before costly work; a large one isn't moved."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     splits, worthwhile = size // SMALLEST_SPLIT_BYTES + 1, min(cores, size // DOCUMENT_TASK_BYTES)
-    return documents.repartition(worthwhile) if worthwhile >= 2 * splits else documents
+    return documents.repartition(worthwhile, *by) if worthwhile >= 2 * splits else documents
 
 
 def _join_salted(rows: DataFrame, lookups: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
