@@ -107,7 +107,9 @@ class SuffixIndex:
             match_bytes=self.match_bytes,
             prefix_bytes=self._state["prefix_bytes"],
         )
-        suffixes = docs.select(*row_key(), text_or_empty().alias("text")).mapInArrow(sort, _LEVEL_SCHEMA)
+        # A fixed order makes a task that runs again choose the same spare suffixes, and so the same shards.
+        texts = docs.select(*row_key(), text_or_empty().alias("text")).sortWithinPartitions(*ROW_KEY)
+        suffixes = texts.mapInArrow(sort, _LEVEL_SCHEMA)
         equal = Window.partitionBy(*_SORT_KEY).orderBy(*ROW_KEY, "start")
         has_before, has_after = (step("start").over(equal).isNotNull() for step in (F.lag, F.lead))
         return suffixes.repartition(self._state["shards"], *_SORT_KEY).withColumns(
