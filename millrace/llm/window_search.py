@@ -13,6 +13,7 @@ from millrace.llm import batches
 
 BLOCKS = 4
 _BLOCK_VALUES = 2**16
+_OWN_BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -74,29 +75,36 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
+        self._radius = radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // BLOCKS]
-        self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T:
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            bounds = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(keys)))
-            self._tables.append((counts > 0, bounds, (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)))
+        blocks = fingerprints.view(np.uint16).reshape(-1, 1, BLOCKS)
+        slots = ((blocks ^ flips[:, None]).astype(np.intp) * BLOCKS + np.arange(BLOCKS)).ravel()
+        order = np.argsort(slots, kind="stable")
+        slots, self._numbers = slots[order], order // (len(flips) * BLOCKS)
+        self._entries = fingerprints[self._numbers]
+        self._has_next = np.append(slots[1:] == slots[:-1], False)
+        used, firsts = np.unique(slots, return_index=True)
+        self._firsts = np.zeros(_BLOCK_VALUES * BLOCKS, np.min_scalar_type(len(slots)))
+        self._firsts[used] = firsts
+        # A byte for each value, with a bit for each block in which it has entries, is small enough to stay cached.
+        self._occupied = np.bincount(used // BLOCKS, 1 << used % BLOCKS, _BLOCK_VALUES).astype(np.uint8)
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int, int]]:
         """All close pairs, as the query's number, the fingerprint's number and their distance."""
+        keys = queries.view(np.uint16)
+        flags = self._occupied.take(keys, mode="wrap")
+        np.bitwise_and(flags.view(np.uint32), _OWN_BLOCK_BITS, out=flags.view(np.uint32))
+        hits = np.flatnonzero(flags != 0)
+        asking, block = hits >> 2, hits & 3
+        place = self._firsts.take(keys.take(hits).astype(np.intp) * BLOCKS + block).astype(np.intp)
         found = set()
-        for keys, (occupied, bounds, entries) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self._tables):
-            asking = np.flatnonzero(occupied.take(keys))
-            slots = keys[asking].astype(np.intp)
-            place, stop = bounds[slots], bounds[slots + 1]
-            while len(asking):
-                entry = entries.take(place)
-                distance = np.bitwise_count(queries[asking] ^ self._fingerprints.take(entry))
-                if distance.min() <= self._radius:
-                    close = distance <= self._radius
-                    found.update(zip(asking[close].tolist(), entry[close].tolist(), distance[close].tolist()))
-                more = np.flatnonzero(place + 1 < stop)
-                asking, place, stop = asking[more], place[more] + 1, stop[more]
+        while len(asking):
+            distance = np.bitwise_count(queries.take(asking) ^ self._entries.take(place))
+            if distance.min() <= self._radius:
+                close = distance <= self._radius
+                numbers = self._numbers[place[close]]
+                found.update(zip(asking[close].tolist(), numbers.tolist(), distance[close].tolist()))
+            more = self._has_next.take(place)
+            asking, place = asking[more], place[more] + 1
         return found
