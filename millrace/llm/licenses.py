@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
-from millrace.llm.frames import text_or_empty, with_fields
+from millrace.llm.frames import hashed_sample, text_or_empty, with_fields
 from millrace.llm.license_templates import LOOKALIKES, PREAMBLES, TERMS, templates
 
 UNKNOWN = "unknown"
@@ -188,11 +188,12 @@ def _similarity(found: set[int], wordings: list[frozenset[int]]) -> float:
 
 
 def _sample_lines(docs: DataFrame, limit: int) -> list[str]:
-    lines = docs.select(F.xxhash64("text").alias("origin"), F.explode(F.split(text_or_empty(), "\n")).alias("line"))
-    chosen = lines.where(F.octet_length("line").between(1, SAMPLE_PARAGRAPH_BYTES)).select(
-        F.xxhash64("origin", "line").alias("draw"), F.make_valid_utf8("line").alias("line")
-    )
-    return list(dict.fromkeys(chosen.orderBy("draw").limit(limit).toArrow()["line"].to_pylist()))
+    """One line from each of at most ``limit`` documents, unless it is blank or very long."""
+    lines = docs.select(F.xxhash64("text").alias("draw"), F.split(text_or_empty(), "\n").alias("lines"))
+    line = F.get("lines", F.pmod("draw", F.size("lines")).cast("int"))
+    picked = lines.select("draw", F.when(F.octet_length(line) <= SAMPLE_PARAGRAPH_BYTES, line).alias("line"))
+    sample = hashed_sample(picked, F.col("draw"), limit).select(F.make_valid_utf8("line")).toArrow()
+    return list(dict.fromkeys(filter(None, sample.column(0).to_pylist())))
 
 
 def _training_set(
