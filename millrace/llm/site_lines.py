@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import pack, text_or_empty, unpack
-from millrace.operators.joins import join_lookups
+from millrace.operators.joins import Facts, join_lookups
 from millrace.session import materialize
 
 # Up to this many boilerplate lines of all sites together are broadcast, as hashes of 8 bytes.
@@ -60,7 +60,7 @@ def drop_site_boilerplate(
     """
     pages = pack(docs, F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), F.col("text"))
     placed = pages.where(F.col("site").isNotNull())
-    sizes = materialize(placed.groupBy("site").count())
+    sizes = Facts(placed.groupBy("site").count(), ["site"])
     boilerplate = materialize(_boilerplate_per_site(placed, sizes, ratio, min_pages))
 
     if (boilerplate.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= broadcast_lines:
@@ -68,7 +68,7 @@ def drop_site_boilerplate(
     else:
         # Pages without a site would all meet in one partition, so each gets a key that matches nothing.
         pages = pages.withColumn("site", F.coalesce("site", F.xxhash64(F.lit("no site"), "text")))
-        pages = join_lookups(pages, boilerplate, ["site"], "left", counts=sizes)
+        pages = join_lookups(pages, boilerplate, ["site"], "left", counts=sizes.table)
 
     unwanted = F.coalesce("boilerplate", F.array())
     cleaned = pages.withColumn("lines", F.split("text", "\n")).withColumn(
@@ -82,13 +82,12 @@ def drop_site_boilerplate(
     )
 
 
-def _boilerplate_per_site(pages: DataFrame, sizes: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_per_site(pages: DataFrame, sizes: Facts, ratio: float, min_pages: int) -> DataFrame:
     filled = F.array_remove(F.transform(F.split(text_or_empty(), "\n"), _trimmed), "")
     hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
     counted = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    repeated = materialize(counted.where(F.col("n") >= min_pages))
     return (
-        join_lookups(repeated, sizes, ["site"])
+        sizes.attach_to(counted.where(F.col("n") >= min_pages))
         .where(F.col("n") / F.col("count") > ratio)
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
