@@ -12,6 +12,9 @@ from millrace.session import materialize
 # Up to this many boilerplate lines of all sites together are broadcast, as hashes of 8 bytes.
 BROADCAST_LINES = 1_000_000
 
+# A site's hashes are kept in this many lists, because Spark searches a list from its start.
+_SHELVES = 256
+
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 _BLOCK_TAGS = "p|div|br|li|ul|ol|h[1-6]|tr|table|title|nav|header|footer|article|section|aside|main|blockquote|pre"
 # The character references that are common in page furniture. The ampersand comes last, so nothing is decoded twice.
@@ -63,17 +66,18 @@ def drop_site_boilerplate(
     sizes = Facts(placed.groupBy("site").count(), ["site"])
     boilerplate = materialize(_boilerplate_per_site(placed, sizes, ratio, min_pages))
 
-    if (boilerplate.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= broadcast_lines:
+    if (boilerplate.agg(F.sum("n_unwanted")).first()[0] or 0) <= broadcast_lines:
         pages = pages.join(F.broadcast(boilerplate), "site", "left")
     else:
         # Pages without a site would all meet in one partition, so each gets a key that matches nothing.
         pages = pages.withColumn("site", F.coalesce("site", F.xxhash64(F.lit("no site"), "text")))
         pages = join_lookups(pages, boilerplate, ["site"], "left", counts=sizes.table)
 
-    unwanted = F.coalesce("boilerplate", F.array())
-    cleaned = pages.withColumn("lines", F.split("text", "\n")).withColumn(
-        "kept", F.filter("lines", lambda line: ~F.array_contains(unwanted, F.xxhash64(_trimmed(line))))
-    )
+    def stays(line: Column) -> Column:
+        key = F.xxhash64(_trimmed(line))
+        return ~F.array_contains(F.try_element_at("unwanted", F.pmod(key, _SHELVES)), key).eqNullSafe(True)
+
+    cleaned = pages.withColumn("lines", F.split("text", "\n")).withColumn("kept", F.filter("lines", stays))
     return unpack(
         cleaned,
         text=F.array_join("kept", "\n"),
@@ -89,8 +93,13 @@ def _boilerplate_per_site(pages: DataFrame, sizes: Facts, ratio: float, min_page
     return (
         sizes.attach_to(counted.where(F.col("n") >= min_pages))
         .where(F.col("n") / F.col("count") > ratio)
+        .groupBy("site", F.pmod("line", _SHELVES).alias("shelf"))
+        .agg(F.collect_list("line").alias("lines"))
         .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("shelf", "lines"))).alias("unwanted"),
+            F.sum(F.size("lines")).alias("n_unwanted"),
+        )
     )
 
 
