@@ -148,7 +148,7 @@ def _term_masks(holders: DataFrame, mentions: DataFrame, risky: DataFrame) -> Da
     named = exposed.groupBy("id").agg(F.collect_set("entity").alias("entities"))
     places = materialize(locate(join_series(holders, named, ["id"], "left_semi"), {"term": TERM}))
     # A term can give away only the few entities that most of its documents name.
-    masks = risky.groupBy("term").agg(F.collect_list(F.struct("entity", "mask")).alias("masks"))
+    masks = materialize(risky.groupBy("term").agg(F.collect_list(F.struct("entity", "mask")).alias("masks")))
     hits = join_series(join_lookups(places.withColumn("term", F.lower("match")), masks, ["term"]), named, ["id"])
     due = F.filter("masks", lambda each: F.array_contains("entities", each["entity"]))["mask"]
     strictest = F.when(F.array_contains(due, REMOVED), REMOVED).otherwise(F.array_min(due))
