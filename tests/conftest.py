@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -10,6 +13,8 @@ from millrace.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+_RUNNING = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
@@ -47,3 +53,34 @@ def awkward_folder(tmp_path_factory):
 def folder(request):
     """Each of the two sets of tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def concurrent_tests(request, tmp_path_factory):
+    """Start a module's tests that are marked ``concurrent`` a few at a time, since one leaves most cores idle."""
+
+    def argument(item, name):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name in parameters and name != "folder":
+            return parameters[name]
+        return request.getfixturevalue(parameters.get(name, name))
+
+    with ThreadPoolExecutor(5) as pool:
+        for item in request.session.items:
+            if item.module is request.module and item.get_closest_marker("concurrent"):
+                with suppress(pytest.skip.Exception):
+                    arguments = {name: argument(item, name) for name in inspect.signature(item.obj).parameters}
+                    item.stash[_RUNNING] = pool.submit(item.obj, **arguments)
+        yield
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that is already running passes or fails with that run."""
+    if _RUNNING not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_RUNNING].result()
+    return True

@@ -13,6 +13,8 @@ from millrace.queries import forecasts
 from tests.compare import local, table, to_pandas
 from tests.tables import local_text, observation, rows_of, utc, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 START = utc("2024-01-01T00:00")
 CUT = START + 24 * DAY + 9 * HOUR
 

@@ -19,6 +19,8 @@ from millrace.sources.tables import Tables
 from tests.compare import assert_same_rows, local, stated, table, to_pandas
 from tests.tables import rows_of, utc, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 
 def assert_within_ranks(estimate: float, values, share: float, rank_error: float) -> None:
     ranked, n = np.sort(values), len(values)

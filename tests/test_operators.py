@@ -353,6 +353,6 @@ def test_patches_too_many_to_broadcast_reach_the_rows_that_need_them(spark):
 
 def test_a_gauge_that_flaps_for_decades_is_chained_quickly():
     stations, times = np.repeat(np.arange(7), 40_000), np.tile(np.arange(40_000) * 4, 7)
-    began = time.process_time()
+    began = time.thread_time()
     assert (_chain_heads(stations, times + stations, 30) == np.tile(np.arange(40_000), 7)).all()
-    assert time.process_time() - began < 10
+    assert time.thread_time() - began < 10

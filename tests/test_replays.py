@@ -16,6 +16,8 @@ from millrace.queries import forecasts, sensor
 from tests.compare import local, table, to_pandas
 from tests.tables import height_lines, observation, rows_of, utc, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 
 def assert_same(result, expected: pd.DataFrame, keys: list[str]) -> None:
     found = to_pandas(result)

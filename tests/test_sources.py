@@ -20,6 +20,8 @@ from millrace.sources.tables import Tables
 from tests.compare import assert_same_rows
 from tests.tables import chart_page, gauge_page, rows_of, utc, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 RUN = utc("2024-01-05T09:00:20.25")
 STAMP = "2024-01-05T10:00:00"
 

@@ -19,6 +19,8 @@ from tests.compare import assert_same_rows, stated, to_pandas
 from tests.tables import CHANNELS, gauge_page, height_lines, live_page, local_text, report_page, rows_of, utc
 from tests.tables import write_file, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 NOW = utc("2024-01-20T12:00")
 POINT = ("site_id", "metric", "measured_at", "reading", "origin")
 
@@ -142,3 +144,17 @@ def test_one_new_page_is_all_that_is_parsed_and_written(spark, tmp_path, pattern
     assert {part: part.stat().st_mtime_ns for part in files} == files
     [written] = store.glob("wave_heights/data/1-*")
     assert {at.date() for at in pq.read_table(written)["measured_at"].to_pylist()} == {NOW.date()}
+
+
+def test_flood_and_import_reports_are_written_for_all_sites(spark, awkward_folder, tmp_path):
+    analysis.analyse_floods(spark, awkward_folder, str(tmp_path))
+    sensor.import_uploads(spark, awkward_folder, str(tmp_path))
+
+    def written(*names):
+        return spark.read.parquet(*(f"{tmp_path}/reports/{name}" for name in names))
+
+    assert_same_rows(written("events_per_gauge", "skipped_gauges"), stated("gauge_activity", awkward_folder))
+    assert_same_rows(written("travel_times"), stated("travel_time_summary", awkward_folder))
+    read = to_pandas(stated("wave_upload_points", awkward_folder)).groupby("site_id").size()
+    assert rows_of(written("upload_import").where("points_read > 0"), "site_id", "points_read") == list(read.items())
+    assert len(read) >= 3

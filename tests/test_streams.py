@@ -77,7 +77,8 @@ def run_in_disorder(spark, name: str, folder: Path):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     """The selected streams' runs, a few at a time because one small stream leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = (item for item in request.session.items if item.function is test_a_stream_survives_disorder_and_stops)
+    names = [item.callspec.params["name"] for item in cases]
     with ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(run_in_disorder, spark, name, tmp_path_factory.mktemp(name)) for name in names[::-1]}
 
@@ -88,6 +89,7 @@ def test_a_stream_survives_disorder_and_stops(outcomes, name):
     assert_same_rows(result, stated(name, source))
 
 
+@pytest.mark.concurrent
 def test_runs_are_completed_by_late_documents_of_either_source(spark, tmp_path):
     tables = awkward_tables(seed=2)
     pages, responses = tables["gauge_pages"], tables["weather_responses"]
@@ -105,6 +107,7 @@ def test_runs_are_completed_by_late_documents_of_either_source(spark, tmp_path):
     assert_same_rows(stream.catch_up(), collect_runs(spark, source))
 
 
+@pytest.mark.concurrent
 def test_alerts_follow_a_reading_after_a_long_pause_and_a_gauge_s_first_stamp(spark, tmp_path):
     start = utc("2024-01-01T00:00")
 
@@ -122,6 +125,7 @@ def test_alerts_follow_a_reading_after_a_long_pause_and_a_gauge_s_first_stamp(sp
     assert stream.catch_up().isEmpty()
 
 
+@pytest.mark.concurrent
 def test_one_late_line_flips_the_artifacts_of_a_whole_week(spark, tmp_path):
     start = utc("2024-01-01T00:00")
     flapping = [
@@ -142,6 +146,7 @@ def test_one_late_line_flips_the_artifacts_of_a_whole_week(spark, tmp_path):
     assert stream.catch_up().isEmpty() and stream.last_slots.read().isEmpty()
 
 
+@pytest.mark.concurrent
 def test_unreadable_pages_are_quarantined_once(spark, tmp_path):
     page = {"page_id": 1, "site_id": 1, "run_at": utc("2024-01-01T00:00"), "channel": "gauge1_w_cm", "html": None}
     stream = landings.PageReadings(spark, write_tables(tmp_path / "in", gauge_pages=[page]), f"{tmp_path}/store")
@@ -154,6 +159,7 @@ def written(store: Path, table: str, batch_id: int) -> list[dict]:
     return [row for folder in store.glob(f"{table}/data/{batch_id}-*") for row in pq.read_table(folder).to_pylist()]
 
 
+@pytest.mark.concurrent
 def test_a_batch_rewrites_one_day_of_one_site_once_and_old_files_can_expire(spark, tmp_path):
     schema, start = "site_id bigint, at timestamp, n bigint", utc("2024-01-01T00:00")
     table = PeriodTable(spark, f"{tmp_path}/counts", schema, "at", keep_batches=1)
@@ -170,6 +176,7 @@ def test_a_batch_rewrites_one_day_of_one_site_once_and_old_files_can_expire(spar
     assert len(table.live_folders()) == len(list(tmp_path.glob("counts/manifests/*.json"))) == 2
 
 
+@pytest.mark.concurrent
 def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
     start = utc("2024-01-01T10:00")
     days = [line for day in range(9) for line in height_lines(start + day * DAY, [20, 80, 20], 3 * day)]
@@ -182,6 +189,7 @@ def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
     assert [len(written(tmp_path / "store", table, 1)) for table in ("points", "blocks", "sessions")] == [3, 1, 0]
 
 
+@pytest.mark.concurrent
 def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
     start = utc("2024-01-01T00:00")
 
@@ -198,6 +206,7 @@ def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
         assert len({(row["cell"], row["site_id"]) for row in written(tmp_path / "store", table, 1)}) == 1
 
 
+@pytest.mark.concurrent
 def test_rows_appended_before_a_restart_are_patched_from_the_earlier_archive(spark, tmp_path):
     at = utc("2024-01-01T10:00")
     body = '{"hourly": {"time": ["2024-01-01T11:00"], "precipitation": [0.4]}}'
