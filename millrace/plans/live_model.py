@@ -80,8 +80,9 @@ def live_forecast(
     ``arrivals`` the latest rain index. For ``fits``, see :func:`issue_forecasts`.
 
     A site's ``status`` is ok, stale if its main gauge was last heard (``gauge_at``) over six hours ago, or
-    no_gauge if it never was; only then is there no forecast. ``estimated_canal_q`` always comes from the
-    river, because the canal's exports end before now and the correction must fit what follows.
+    no_gauge if it never was. A slot has no forecast until measured water has reached the canal.
+    ``estimated_canal_q`` always comes from the river, because the canal's exports end before now and the
+    correction must fit what follows.
     """
     sites = Facts(now.select("site_id", floor_to("now_at", QUARTER_HOUR).alias("period")), ["site_id"])
 
