@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, by the SimHash of every window that is as long as an item.
 
 Texts are compared by their shingles, after case and punctuation were dropped. A window whose fingerprint is
-within the radius of an item's is a candidate. It is a leak if their exact weighted Jaccard similarity reaches
-the threshold. An item's shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions count for
-little; any other shingle weighs 1.
+within the radius of an item's is a candidate. The closest fingerprint needn't be that of the most similar window,
+so all windows that overlap a candidate are verified. One is a leak if its exact weighted Jaccard similarity to the
+item reaches the threshold. An item's shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions
+count for little; any other shingle weighs 1.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ BLOCK_SHINGLES = 500_000
 BLOCK_LENGTHS = 128
 
 _WINDOWS_AT_ONCE = 16_384
+# Weights are summed as integers of this scale, so that a sliding sum gathers no rounding error.
+_FULL_WEIGHT = 2**40
 _LEAK_SCHEMA = (
     "doc_id long, key_id long, key_text int, item_id long, first_word int, n_words int, distance int, similarity double"
 )
@@ -37,11 +41,15 @@ _LEAK_SCHEMA = (
 
 @dataclass(frozen=True)
 class Matching:
-    """Words in a shingle, bits in which a candidate's fingerprint may differ, and the similarity of a leak."""
+    """Words in a shingle, bits in which a candidate's fingerprint may differ, and the similarity of a leak.
+
+    Every window within ``radius`` is a candidate, and so are most of those within a further ``margin`` of bits.
+    """
 
     shingle_words: int = 5
     radius: int = 11
     similarity: float = 0.8
+    margin: int = 4
 
 
 def find_leaks(
@@ -111,59 +119,107 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+class _Item:
+    """One item of the benchmark within a task."""
+
+    def __init__(self, item_id: int | None, shingles: np.ndarray, weights: np.ndarray) -> None:
+        self.id = item_id
+        self.shingles = shingles.view(np.uint64)
+        self.fingerprint = simhash(self.shingles)
+        self._weights = weights
+
+    @cached_property
+    def counts(self) -> Counter[int]:
+        """How often the item has each shingle."""
+        return Counter(self.shingles.tolist())
+
+    def similarities(self, stretch: list[int], size: int) -> Iterator[float]:
+        """The similarity of each window of ``size`` shingles in a stretch, by one update for each step."""
+        weights = dict(zip(self.shingles.tolist(), np.rint(self._weights * _FULL_WEIGHT).astype(np.int64).tolist()))
+        lacking = self.counts.copy()
+        shared, either = 0, sum(weights[shingle] * count for shingle, count in lacking.items())
+        for start, entering in enumerate(stretch, 1 - size):
+            if lacking[entering] > 0:
+                shared += weights[entering]
+            else:
+                either += weights.get(entering, _FULL_WEIGHT)
+            lacking[entering] -= 1
+            if start >= 0:
+                yield shared / either
+                leaving = stretch[start]
+                lacking[leaving] += 1
+                if lacking[leaving] > 0:
+                    shared -= weights[leaving]
+                else:
+                    either -= weights.get(leaving, _FULL_WEIGHT)
+
+
 class _Items:
     """A block of the benchmark within a task, with a multi-index for each length of item."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
-        self._ids = items["item_id"].to_pylist()
-        self._shingles = [part.view(np.uint64) for part in items["shingles"].to_numpy()]
-        self._weights = items["weights"].to_numpy()
-        self._sizes = np.array([len(part) for part in self._shingles])
-        fingerprints = np.array([simhash(part) for part in self._shingles])
-        self._members = {size: np.flatnonzero(self._sizes == size) for size in np.unique(self._sizes).tolist()}
-        self._indexes = {size: HammingIndex(fingerprints[own], matching.radius) for size, own in self._members.items()}
-        self._any_size = HammingIndex(fingerprints, matching.radius)
+        shingles, weights = (items[name].to_numpy() for name in ("shingles", "weights"))
+        self._items = list(map(_Item, items["item_id"].to_pylist(), shingles, weights))
+        self._members: dict[int, list[_Item]] = {}
+        for item in self._items:
+            self._members.setdefault(len(item.shingles), []).append(item)
+        self._indexes = {size: self._index(own) for size, own in self._members.items()}
+        self._any_size = self._index(self._items)
 
     def leaks(self, texts: pa.Array) -> list[tuple]:
         """Per leak: the text's number, item id, first word, number of words, distance and similarity."""
         hashes, offsets = shingle_hashes(texts, self._matching.shingle_words)
-        best: dict[tuple[int, int], tuple] = {}
-        for start, size, item, distance in self._candidates(hashes, offsets):
-            text = int(np.searchsorted(offsets, start, "right")) - 1
+        best: dict[tuple[int, _Item], tuple] = {}
+        for text, item, starts, size in self._surroundings(hashes, offsets):
             to_beat = best[text, item][-1] if (text, item) in best else 0
-            if start + size <= offsets[text + 1] and to_beat < 1:
-                similarity = self._similarity(hashes[start : start + size], item)
-                if similarity >= self._matching.similarity and similarity > to_beat:
-                    first_word, n_words = start - int(offsets[text]), size + self._matching.shingle_words - 1
-                    best[text, item] = (text, self._ids[item], first_word, n_words, distance, similarity)
+            if to_beat == 1:
+                continue
+            similarities = item.similarities(hashes[starts[0] : starts[-1] + size].tolist(), size)
+            similarity, start = max(zip(similarities, starts), key=itemgetter(0))
+            if similarity >= self._matching.similarity and similarity > to_beat:
+                distance = int(simhash(hashes[start : start + size]) ^ item.fingerprint).bit_count()
+                first_word, n_words = start - int(offsets[text]), size + self._matching.shingle_words - 1
+                best[text, item] = (text, item.id, first_word, n_words, distance, similarity)
         return list(best.values())
 
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Start, size, item and distance of each close window, in the order of starts for any one item."""
+    def _index(self, items: list[_Item]) -> HammingIndex:
+        fingerprints = np.array([item.fingerprint for item in items])
+        return HammingIndex(fingerprints, self._matching.radius, self._matching.margin)
+
+    def _surroundings(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
+        """Text, item, starts and size of the windows that overlap a candidate, each window once for an item.
+
+        A candidate that has none of the item's shingles is close by chance, and is passed over.
+        """
+        reached: dict[tuple[int, _Item], int] = {}
+        for start, size, item in self._candidates(hashes, offsets):
+            window = hashes[start : start + size].tolist()
+            if item.counts.keys().isdisjoint(window):
+                continue
+            text = int(np.searchsorted(offsets, start + len(window) // 2, "right")) - 1
+            low, high = offsets[text : text + 2].tolist()
+            first = max(start - size + 1, reached.get((text, item), low))
+            if starts := range(first, min(start + size, high - size + 1)):
+                reached[text, item] = starts.stop
+                yield text, item, starts, size
+
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, _Item]]:
+        """Start, size and item of each close window, in the order of starts for any one item."""
         longest = max(self._indexes)
         for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
             n_starts = min(_WINDOWS_AT_ONCE, len(hashes) - first)
             stretch = hashes[first : first + n_starts + longest]
             for size, fingerprints in window_fingerprints(stretch, n_starts, self._indexes):
-                for start, member, distance in sorted(self._indexes[size].search(fingerprints)):
-                    yield first + start, size, int(self._members[size][member]), distance
+                for start, member, _ in sorted(self._indexes[size].search(fingerprints)):
+                    yield first + start, size, self._members[size][member]
 
         short = [(low, high) for low, high in zip(offsets.tolist(), offsets[1:].tolist()) if 0 < high - low < longest]
         whole = np.array([simhash(hashes[low:high]) for low, high in short], np.uint64)
-        for text, item, distance in self._any_size.search(whole):
-            low, high = short[text]
-            if high - low < self._sizes[item]:
-                yield low, high - low, item, distance
-
-    def _similarity(self, window: np.ndarray, item: int) -> float:
-        found, wanted = Counter(window.tolist()), Counter(self._shingles[item].tolist())
-        weights = dict(zip(self._shingles[item].tolist(), self._weights[item].tolist()))
-        shared, either = (
-            math.fsum(count * weights.get(shingle, 1.0) for shingle, count in counts.items())
-            for counts in (found & wanted, found | wanted)
-        )
-        return shared / either
+        for text, number, _ in self._any_size.search(whole):
+            (low, high), item = short[text], self._items[number]
+            if high - low < len(item.shingles):
+                yield low, high - low, item
 
 
 def _search(

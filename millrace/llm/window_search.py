@@ -71,11 +71,12 @@ class HammingIndex:
     """Finds all of its fingerprints that are within ``radius`` bits of a given one.
 
     They differ by at most ``radius // BLOCKS`` bits in one of their blocks of 16 bits. Each block is entered
-    under all values that are so close to it, so a search takes one table lookup per block.
+    under all values that are so close to it, so a search takes one table lookup per block. The lookups also meet
+    most fingerprints just beyond the radius, and those within a further ``margin`` of bits are returned too.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._radius = radius
+    def __init__(self, fingerprints: np.ndarray, radius: int, margin: int = 0) -> None:
+        self._farthest = radius + margin
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // BLOCKS]
         blocks = fingerprints.view(np.uint16).reshape(-1, 1, BLOCKS)
@@ -101,8 +102,8 @@ class HammingIndex:
         found = set()
         while len(asking):
             distance = np.bitwise_count(queries.take(asking) ^ self._entries.take(place))
-            if distance.min() <= self._radius:
-                close = distance <= self._radius
+            if distance.min() <= self._farthest:
+                close = np.flatnonzero(distance <= self._farthest)
                 numbers = self._numbers[place[close]]
                 found.update(zip(asking[close].tolist(), numbers.tolist(), distance[close].tolist()))
             more = self._has_next.take(place)

@@ -85,6 +85,14 @@ def fingerprint(text: str | None) -> int:
     return majority([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
 
 
+def best_window(text: str, item: str) -> tuple[float, int]:
+    """The highest Jaccard similarity of five-word shingles between an item and a window, and its first word."""
+    found, wanted = (list(zip(*(each.split()[skip:] for skip in range(5)))) for each in (text, item))
+    windows = (Counter(found[i : i + len(wanted)]) for i in range(max(len(found) - len(wanted), 0) + 1))
+    similarities = [(window & Counter(wanted)).total() / (window | Counter(wanted)).total() for window in windows]
+    return max(similarities), similarities.index(max(similarities))
+
+
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

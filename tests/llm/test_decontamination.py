@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from random import Random
 
 import numpy as np
 import pytest
@@ -37,6 +38,8 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(radius
         (int(query), int(entry), int(distances[query, entry])) for query, entry in np.argwhere(distances <= radius)
     }
     assert HammingIndex(stored, radius).search(queries) == expected != set()
+    with_margin = HammingIndex(stored, radius, margin=1).search(queries)
+    assert with_margin > expected and {distance for _, _, distance in with_margin - expected} == {radius + 1}
 
 
 @pytest.mark.parametrize("block_shingles", [10_000, 100])
@@ -67,6 +70,28 @@ def test_copied_and_lightly_edited_items_are_found_and_fragments_are_not(spark,
     assert rows_of(drop_contaminated(docs, leaks)) == list(enumerate(texts))[4:]
 
 
+def test_copies_that_only_just_reach_the_threshold_are_found_and_those_just_below_are_not(spark):
+    items = [(n, prose(n, 49 if n < 400 else 48)) for n in range(500)]
+    edited = (" ".join([*text.split()[:20], "changed", *text.split()[21:]]) for _, text in items)
+    texts = [f"{prose(('before', n), 30)} {text} {prose(('after', n), 30)}" for n, text in enumerate(edited)]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    found = rows_of(leaks, "doc_id", "item_id", "first_word", "similarity")
+    assert set(found) <= {(n, n, 30, 0.8) for n in range(400)} and len(found) >= 0.97 * 400
+
+
+def test_the_best_window_of_repetitive_text_equals_brute_force(spark):
+    random, refrain = Random(0), "one two three four five six seven".split()
+    item = " ".join(refrain * 12)
+    texts = [
+        " ".join("other" if random.random() < 0.025 else word for word in refrain * random.randint(10, 40))
+        for _ in range(60)
+    ]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    windows = [(n, *plain.best_window(text, item)) for n, text in enumerate(texts)]
+    expected = [window for window in windows if window[1] >= 0.8]
+    assert rows_of(leaks, "doc_id", "similarity", "first_word") == expected and 20 < len(expected) < 60
+
+
 def test_an_instruction_that_all_items_share_counts_for_little(spark):
     instruction = prose("instruction", 104)
     items = [(n, f"{instruction} question{n} {prose(n, 7)}") for n in range(30)]
