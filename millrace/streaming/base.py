@@ -11,11 +11,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.clock import DAY, WEEK, step_number
+from millrace.operators.joins import join_series
 from millrace.session import materialize
 from millrace.sinks.period_table import PeriodTable
 from millrace.sources.tables import Tables
@@ -82,10 +83,26 @@ class Stream(ABC):
         """The keys and chunks that ``rows`` touch."""
         return materialize(self.with_chunk(rows, time).select(*keys, "chunk").distinct())
 
-
-def widened(scope: DataFrame) -> DataFrame:
-    """A scope together with the chunks just before and after it."""
-    return materialize(scope.withColumn("chunk", F.expr("explode(sequence(chunk - 1, chunk + 1))")).distinct())
+    def until_calm(self, scope: DataFrame, table: PeriodTable, reach: Column) -> DataFrame:
+        """Grow a scope of sites and chunks until none of the table's rows in it reaches a chunk outside.
+
+        ``reach`` lists the first and last instant that a row has a bearing on, in its own or a neighbouring chunk.
+        The steps double, so a spell of any length takes few of them.
+        """
+        step = 1
+        while table.exists():
+            reached = table.read(scope).select("site_id", F.explode(reach).alias("instant"))
+            chunks = self.with_chunk(reached, "instant").drop("instant").distinct()
+            beyond = materialize(join_series(chunks, scope, chunks.columns, "left_anti"))
+            if beyond.isEmpty():
+                break
+            scope, step = materialize(scope.unionByName(widened(beyond, step)).distinct()), 2 * step
+        return scope
+
+
+def widened(scope: DataFrame, by: int = 1) -> DataFrame:
+    """A scope together with that many chunks before and after it."""
+    return materialize(scope.withColumn("chunk", F.expr(f"explode(sequence(chunk - {by}, chunk + {by}))")).distinct())
 
 
 def whole_history(scope: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import layout
-from millrace.functions.clock import step_start
+from millrace.functions.clock import shift, step_start
 from millrace.functions.stamps import marked_as_utc
 from millrace.operators.joins import attach, join_series
 from millrace.operators.merge import union_all
@@ -17,7 +17,7 @@ from millrace.plans.floods import GAUGE
 from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
-from millrace.streaming.base import Stream, whole_history
+from millrace.streaming.base import Stream, widened
 
 # A gauge's readings go by the start of the run until its first stamp arrives, and only by stamps from
 # then on. Both versions are kept apart by ``stamped``.
@@ -132,14 +132,38 @@ class FloodChains(_FlowGridStream):
         fresh = union_all(floods.event_pieces(strips), floods.value_counts(strips))
         self.pieces.replace(fresh, stale, batch_id)
 
-        sites = whole_history(stale.drop("gauge"))
-        pieces = self.pieces.read(sites)
+        spells = self.spells_around(stale) if self.waves.exists() else None
+        pieces = self.pieces.read(spells)
         events = floods.events_from_pieces(pieces.where("end_at IS NOT NULL"), pieces, self.chunk)
-        self.waves.replace(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), sites, batch_id)
+        self.waves.replace(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), spells, batch_id)
 
     def result(self) -> DataFrame:
         return self.waves.read()
 
+    def spells_around(self, stale: DataFrame) -> DataFrame:
+        """The sites and chunks whose waves must be chained again when the pieces in ``stale`` have changed.
+
+        Neither an event nor a wave crosses a calm that outlasts the longest travel time, and the scope begins and
+        ends with such a calm. Its outer chunks are never stale, so no stored wave crosses its ends either.
+        """
+        reach = F.array(shift("start_at", -floods.MAX_TRAVEL), shift("end_at", floods.MAX_TRAVEL))
+        scope = self.until_calm(widened(stale.drop("gauge")), self.pieces, F.when(F.col("end_at").isNotNull(), reach))
+        if (unsettled := self._unsettled_sites(scope, stale)).isEmpty():
+            return scope
+        history = self.scope_of(self.pieces.read(unsettled), ["site_id"], "start_at")
+        return materialize(scope.unionByName(history).distinct())
+
+    def _unsettled_sites(self, scope: DataFrame, stale: DataFrame) -> DataFrame:
+        """The sites with a gauge whose unchanged values in a scope are too few to prove that it was and is active.
+
+        Such a gauge may gain or lose its events at any time in the site's history.
+        """
+        pieces = self.with_chunk(self.pieces.read(scope), "start_at")
+        unchanged = join_series(pieces, stale, stale.columns, "left_anti").select(*GAUGE, "grid_values")
+        values = union_all(unchanged, stale.select(*GAUGE)).groupBy(*GAUGE).agg(F.sum("grid_values").alias("values"))
+        sparse = values.where(f"coalesce(values, 0) < {floods.ACTIVE_MIN_VALUES}")
+        return materialize(sparse.select("site_id").distinct())
+
 
 def _flow_readings(batch: DataFrame) -> DataFrame:
     unstamped = batch.withColumns(

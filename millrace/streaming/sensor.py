@@ -7,8 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import shift
 from millrace.operators.merge import union_all
-from millrace.operators.spikes import candidate_blocks, flag_blocks, settle_blocks
+from millrace.operators.spikes import SENSOR_RULE, candidate_blocks, flag_blocks, settle_blocks
 from millrace.plans import surfing, waves
 from millrace.session import materialize, side_by_side
 from millrace.sinks.period_table import PeriodTable
@@ -63,7 +64,7 @@ class _JudgedSeries(Stream):
     """Keeps the merged points and, apart from them, their artifacts.
 
     No point is ever deleted, because a late neighbour may clear it. A batch looks for jumps only near
-    its own points; which overlapping blocks count is then settled on the short list of its sites' jumps.
+    its own points; which overlapping blocks count is then settled again as far as they keep overlapping.
     """
 
     @cached_property
@@ -77,20 +78,23 @@ class _JudgedSeries(Stream):
         schema = "site_id bigint, jump_at timestamp, return_at timestamp, settled boolean"
         return self.table("blocks", schema, "jump_at")
 
-    def _merge(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store new points. Returns the scope they touch and the ``blocks`` that their sites have now."""
+    def _merge(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store new points. Returns their scope, the scope in which ``blocks`` may change, and those there now."""
         delivered = materialize(delivered)
         self.points.upsert(delivered, waves.merge_points, batch_id)
         touched = self.scope_of(delivered, SITE, "measured_at")
         rejudged = widened(touched)
-        heights = self.points.read(widened(rejudged)).where("metric = 'height'")
+        context = widened(rejudged)
+        heights = self.points.read(context).where("metric = 'height'")
         found = candidate_blocks(heights, SITE, "measured_at", "reading", chunk=self.chunk)
         fresh = self.with_chunk(found, "jump_at").join(rejudged, rejudged.columns, "left_semi")
-        earlier = self.blocks.read(whole_history(touched))
-        known = self.with_chunk(earlier, "jump_at").join(rejudged, rejudged.columns, "left_anti")
+        reach = F.array(shift("jump_at", -SENSOR_RULE.longest_block), "return_at")
+        spells = self.until_calm(context, self.blocks, reach)
+        known = self.with_chunk(self.blocks.read(spells), "jump_at").join(rejudged, rejudged.columns, "left_anti")
         candidates = materialize(union_all(fresh, known).select(*BLOCK))
         settled = settle_blocks(candidates, SITE, chunk=self.chunk).withColumn("settled", F.lit(True))
-        return touched, union_all(candidates, settled).groupBy(*BLOCK).agg(F.expr("count(settled) > 0 AS settled"))
+        blocks = union_all(candidates, settled).groupBy(*BLOCK).agg(F.expr("count(settled) > 0 AS settled"))
+        return touched, spells, blocks
 
 
 class WaveRefresh(_JudgedSeries):
@@ -121,8 +125,8 @@ class WaveRefresh(_JudgedSeries):
             return fetches.groupBy("site_id").agg(F.max("last_fetch").alias("last_fetch"))
 
         def store_points() -> None:
-            touched, blocks = self._merge(delivered, batch_id)
-            self.blocks.replace(blocks, whole_history(touched), batch_id)
+            _, spells, blocks = self._merge(delivered, batch_id)
+            self.blocks.replace(blocks, spells, batch_id)
 
         side_by_side(
             self.spark,
@@ -157,9 +161,9 @@ class SurfSessions(_JudgedSeries):
         return self.table("last_slots", _SESSION)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched, blocks = self._merge(waves.stored_points(batch.where("metric = 'height'")), batch_id)
+        touched, spells, blocks = self._merge(waves.stored_points(batch.where("metric = 'height'")), batch_id)
         blocks, sites = materialize(blocks), whole_history(touched)
-        artifacts, earlier = blocks.where("settled"), self.blocks.read(sites).where("settled")
+        artifacts, earlier = blocks.where("settled"), self.blocks.read(spells).where("settled")
 
         # A late line can flip blocks far from itself. The old blocks show where, so they are replaced last.
         flipped = union_all(artifacts, earlier).groupBy(*BLOCK).count().where("count = 1")
@@ -172,7 +176,7 @@ class SurfSessions(_JudgedSeries):
         side_by_side(
             self.spark,
             lambda: self.last_slots.replace(surfing.last_sessions(self.sessions.read(sites)), sites, batch_id),
-            lambda: self.blocks.replace(blocks, sites, batch_id),
+            lambda: self.blocks.replace(blocks, spells, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -9,6 +10,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.functions.clock import DAY, MINUTE, QUARTER_HOUR
 from millrace.plans.waves import with_time_key
@@ -189,6 +191,18 @@ def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
     assert [len(written(tmp_path / "store", table, 1)) for table in ("points", "blocks", "sessions")] == [3, 1, 0]
 
 
+@pytest.mark.concurrent
+def test_a_scope_grows_over_a_spell_of_its_own_site_and_stops_in_the_calm(spark, tmp_path):
+    stream, start = sensor.SurfSessions(spark, f"{tmp_path}/in", f"{tmp_path}/store", CHUNK), utc("1970-01-01T00:00")
+    schema = "site_id bigint, first_at timestamp, last_at timestamp"
+    spans = [(site, start + n * CHUNK, start + (n + 1) * CHUNK) for site in (1, 2) for n in (*range(8), 50)]
+    table = stream.table("spans", schema, "first_at")
+    table.replace(spark.createDataFrame(spans, schema), None)
+    scope = spark.createDataFrame([(1, 0), (2, 30)], "site_id bigint, chunk bigint")
+    grown = set(rows_of(stream.until_calm(scope, table, F.array("first_at", "last_at")), "site_id", "chunk"))
+    assert {(1, n) for n in range(9)} <= grown - {(2, 30)} <= {(1, n) for n in range(20)}
+
+
 @pytest.mark.concurrent
 def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
     start = utc("2024-01-01T00:00")
@@ -206,6 +220,52 @@ def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
         assert len({(row["cell"], row["site_id"]) for row in written(tmp_path / "store", table, 1)}) == 1
 
 
+def rechained(spark, tmp_path, rows: list[dict], late: list[dict]):
+    """The waves before and after some late rows, and the number of chunks that were chained again for them."""
+    source, scopes = write_tables(tmp_path / "in", observations=rows), []
+    stream = river.FloodChains(spark, source, f"{tmp_path}/store", CHUNK)
+    before = stream.catch_up()
+
+    def spells_around(stale):
+        scopes.append(river.FloodChains.spells_around(stream, stale))
+        return scopes[-1]
+
+    stream.spells_around = spells_around
+    land(stream, 1, late)
+    after = stream.catch_up()
+    assert_same_rows(after, stated("stream_flood_chains", source))
+    return before, after, scopes[0].count()
+
+
+def river_rows(slots: range, upper: Sequence[int], lower: Sequence[int], first_id: int = 0) -> list[dict]:
+    """Quarter-hours of two gauges, with a flood of ninety minutes from each of the given hours."""
+    start, hours = utc("2024-01-01T00:00"), {"gauge5_q_m3s": upper, "gauge6_q_m3s": lower}
+
+    def flows(slot):
+        return {name: 1.0 + 4 * any(0 <= slot - 4 * hour < 6 for hour in hours[name]) for name in hours}
+
+    return [observation(first_id + slot, start + slot * QUARTER_HOUR, **flows(slot)) for slot in slots]
+
+
+@pytest.mark.concurrent
+def test_a_late_peak_rechains_its_whole_spell_and_not_the_rest_of_the_history(spark, tmp_path):
+    upper = [*range(100, 600, 20), 1800]
+    lower = [hour + 2 for hour in upper]
+    late = river_rows(range(320, 326), [80], [], first_id=10_000)
+    before, after, chunks = rechained(spark, tmp_path, river_rows(range(80 * 96), upper, lower), late)
+    assert rows_of(before.where("gauge = 6"), "lag_h") == [(2.0,)] * 26
+    assert sorted(rows_of(after.where("gauge = 6"), "lag_h")) == [(2.0,), *[(22.0,)] * 25]
+    assert chunks * CHUNK < 60 * DAY
+
+
+@pytest.mark.concurrent
+def test_a_gauge_that_becomes_active_rechains_its_old_flood(spark, tmp_path):
+    rows, rising = river_rows(range(40 * 96), [10], []), {45 + n: 2.0**n for n in range(8)}
+    sparse = [{**row, "gauge6_q_m3s": rising.get(slot)} for slot, row in enumerate(rows)]
+    before, after, _ = rechained(spark, tmp_path, sparse, [{**rows[-1], "obs_id": 10_000}])
+    assert before.isEmpty() and rows_of(after, "gauge") == [(5,), (6,)]
+
+
 @pytest.mark.concurrent
 def test_rows_appended_before_a_restart_are_patched_from_the_earlier_archive(spark, tmp_path):
     at = utc("2024-01-01T10:00")
