@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import evaluated_once
 from millrace.llm.frames import stored, text_or_empty
 from millrace.llm.identifiers import DETECTORS, Detector, locate, name_detector
-from millrace.operators.joins import join_lookups, join_series
+from millrace.operators.joins import ROWS_PER_SALT, join_lookups, join_series
 from millrace.session import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
@@ -26,6 +27,9 @@ REMOVED = "[TERM]"
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
+# Spark walks to a substring from the start of its text, so many excerpts are cut from blocks of this many characters.
+_BLOCK = 1024
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -57,7 +61,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     kinds may overlap, and then share one mask; a term within an entity has no span of its own.
 
     A document without an entity is never changed, and isn't shuffled. A null text is empty. Repeated rows
-    count as documents but not as different texts. Ids may be null or repeat. No rows in, no rows out.
+    count as documents but not as different texts. Ids may be null or repeat. A very long text takes time in
+    proportion to its length, however many entities it names. No rows in, no rows out.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     has_entity = reduce(operator.or_, (detector.occurs_in(F.col("text")) for detector in policy.detectors))
@@ -91,6 +96,18 @@ def _vocabulary(terms: Column, policy: Policy) -> Column:
     return F.array_distinct(F.flatten(F.transform(lowered, lambda term: F.array(term, _stem(term, policy)))))
 
 
+def _blocks(text: Column) -> Column:
+    """Selects a text as the list ``blocks``, from which :func:`_excerpt` cuts."""
+    return evaluated_once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)).alias("blocks")
+
+
+def _excerpt(start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end``, at the cost of the blocks that they lie in."""
+    numbers = F.sequence((start / _BLOCK).cast("int"), (end / _BLOCK).cast("int"))
+    covering = F.array_join(F.transform(numbers, lambda number: F.get("blocks", number)), "")
+    return covering.substr(start % _BLOCK + 1, end - start)
+
+
 def _mentions(holders: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The valid matches, each with its ``entity``: kind and canonical spelling."""
     found = locate(holders, {detector.kind: detector.pattern for detector in detectors})
@@ -103,7 +120,7 @@ def _mentions(holders: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` with each ``term`` that reveals it, and the ``mask`` that takes the term's place."""
+    """Each ``entity`` with each ``term`` that reveals it, the documents ``with_term``, and the term's ``mask``."""
     entities = materialize(
         mentions.groupBy("entity").agg(F.count_distinct("id").alias("count")).where(F.col("count") >= policy.min_texts)
     )
@@ -111,7 +128,7 @@ def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, poli
     terms = texts.select(F.explode(_vocabulary(_terms(F.col("text")), policy)).alias("term"))
     counted = join_lookups(pairs, terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
     share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
-    risky = materialize(counted.where(share >= policy.threshold).select("entity", "term"))
+    risky = materialize(counted.where(share >= policy.threshold).select("entity", "term", "with_term"))
 
     is_stem = F.col("term").endswith("*")
     stems = risky.where(is_stem).select("entity", F.col("term").alias("stem"), F.lit(True).alias("stem_is_risky"))
@@ -119,20 +136,15 @@ def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, poli
         risky.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy)), stems, ["entity", "stem"], "left"
     )
     is_safe = F.col("stem_is_risky").isNull() & (F.length("term") > policy.stem_length)
-    return judged.select("entity", "term", F.when(is_safe, F.col("stem")).otherwise(REMOVED).alias("mask"))
+    return judged.select("entity", "term", "with_term", F.when(is_safe, F.col("stem")).otherwise(REMOVED).alias("mask"))
 
 
 def _co_occurrences(holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """In how many documents an entity and a term, or its generalisation, stand ``together``."""
-    per_text = mentions.groupBy("id").agg(F.collect_list(F.struct("entity", "count", "start", "end")).alias("mentions"))
     # One character more than the reach is cut out on each side, so the outer pieces are broken terms or empty.
-    padded = F.concat(F.lit(" " * (policy.reach + 1)), "text", F.lit(" "))
-    around = F.col("padded").substr(F.col("start") + 1, F.col("end") - F.col("start") + 2 * (policy.reach + 1))
-    whole_terms = F.regexp_extract_all(around, F.lit(rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){TERM}(?!\z)"), 0)
+    whole_terms = F.regexp_extract_all("around", F.lit(rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){TERM}(?!\z)"), 0)
     return (
-        join_series(holders, per_text, ["id"])
-        .select("id", F.xxhash64("text").alias("version"), padded.alias("padded"), "mentions")
-        .select("id", "version", "padded", F.inline("mentions"))
+        _surroundings(holders, mentions, policy.reach + 1)
         .select("id", "version", "entity", "count", F.explode(_vocabulary(whole_terms, policy)).alias("term"))
         .distinct()
         .groupBy("entity", F.col("count").alias("with_entity"), "term")
@@ -141,18 +153,48 @@ def _co_occurrences(holders: DataFrame, mentions: DataFrame, policy: Policy) ->
     )
 
 
+def _surroundings(holders: DataFrame, mentions: DataFrame, margin: int) -> DataFrame:
+    """Each mention with the text ``around`` it, and a hash of its whole text as ``version``.
+
+    The mentions that start in one block share a passage, so no row holds more than a few times its text.
+    """
+    passages = mentions.groupBy("id", F.floor(F.col("start") / _BLOCK)).agg(
+        F.min("start").alias("first"),
+        F.max("end").alias("last"),
+        F.collect_list(F.struct("entity", "count", "start", "end")).alias("mentions"),
+    )
+    per_text = passages.groupBy("id").agg(F.collect_list(F.struct("first", "last", "mentions")).alias("passages"))
+    padded = F.concat(F.lit(" " * margin), "text", F.lit(" "))
+    cut = F.transform("passages", lambda each: each.withField("passage", _excerpt(each.first, each.last + 2 * margin)))
+    around = F.col("passage").substr(F.col("start") - F.col("first") + 1, F.col("end") - F.col("start") + 2 * margin)
+    return (
+        join_series(holders, per_text, ["id"])
+        .withColumn("version", F.xxhash64("text"))
+        .select("id", "version", "passages", _blocks(padded))
+        .select("id", "version", F.inline_outer(cut))
+        .select("id", "version", "first", "passage", F.inline("mentions"))
+        .select("id", "version", "entity", "count", around.alias("around"))
+    )
+
+
 def _term_masks(holders: DataFrame, mentions: DataFrame, risky: DataFrame) -> DataFrame:
-    """Where the risky terms of an entity stand in the documents that name it."""
+    """Where the risky terms of an entity stand in the documents that name it.
+
+    Each distinct term of a document is judged once, against the entities that it gives away. A fair share of the
+    term's documents name each of those, so that join is about as large as the co-occurrences were.
+    """
     risky = materialize(risky)
-    exposed = join_lookups(mentions, risky.select("entity").distinct(), ["entity"])
-    named = exposed.groupBy("id").agg(F.collect_set("entity").alias("entities"))
-    places = materialize(locate(join_series(holders, named, ["id"], "left_semi"), {"term": TERM}))
-    # A term can give away only the few entities that most of its documents name.
-    masks = materialize(risky.groupBy("term").agg(F.collect_list(F.struct("entity", "mask")).alias("masks")))
-    hits = join_series(join_lookups(places.withColumn("term", F.lower("match")), masks, ["term"]), named, ["id"])
-    due = F.filter("masks", lambda each: F.array_contains("entities", each["entity"]))["mask"]
-    strictest = F.when(F.array_contains(due, REMOVED), REMOVED).otherwise(F.array_min(due))
-    return hits.select("id", "kind", "start", "end", strictest.alias("mask")).where(F.col("mask").isNotNull())
+    named = materialize(
+        join_lookups(mentions, risky.select("entity").distinct(), ["entity"]).select("id", "entity").distinct()
+    )
+    places = locate(join_series(holders, named.select("id").distinct(), ["id"], "left_semi"), {"term": TERM})
+    places = materialize(places.withColumn("term", F.lower("match")).drop("match"))
+
+    work = risky.groupBy("term").agg((F.max("with_term") * F.least(F.count("*"), F.lit(ROWS_PER_SALT))).alias("count"))
+    suspects = join_lookups(places.select("id", "term").distinct(), risky.drop("with_term"), ["term"], counts=work)
+    strictest = F.when(F.bool_or(F.col("mask") == REMOVED), REMOVED).otherwise(F.min("mask"))
+    due = join_series(suspects, named, ["id", "entity"], "left_semi").groupBy("id", "term").agg(strictest.alias("mask"))
+    return join_series(places, due, ["id", "term"]).select("id", "kind", "start", "end", "mask")
 
 
 def _apply(holders: DataFrame, masks: DataFrame, kinds: list[str]) -> DataFrame:
@@ -173,11 +215,10 @@ def _apply(holders: DataFrame, masks: DataFrame, kinds: list[str]) -> DataFrame:
             F.max("end").alias("last"),
         )
     )
-    text = F.col("text")
-    pieces = F.transform(
-        "cuts", lambda cut: F.concat(text.substr(cut.reached + 1, cut.start - cut.reached), cut["mask"])
-    )
-    sanitized = F.concat(F.array_join(pieces, ""), F.substr(text, F.col("last") + 1))
-    return join_series(holders, per_text, ["id"]).select(
-        "doc_id", sanitized.alias("sanitized"), F.col("found.span").alias("spans")
+    pieces = F.transform("cuts", lambda cut: F.concat(_excerpt(cut.reached, cut.start), cut["mask"]))
+    sanitized = F.concat(F.array_join(pieces, ""), _excerpt(F.col("last"), F.size("blocks").cast("long") * _BLOCK))
+    return (
+        join_series(holders, per_text, ["id"])
+        .select("doc_id", "found", "cuts", "last", _blocks(F.col("text")))
+        .select("doc_id", sanitized.alias("sanitized"), F.col("found.span").alias("spans"))
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 from random import Random
 
 from millrace.llm.sanitizer import Policy, sanitize
@@ -71,3 +73,59 @@ def test_very_long_runs_take_linear_time(spark):
     assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts)))] == [
         "@ [EMAIL]", "1 1 1 x.1", "[EMAIL]"
     ]
+
+
+def test_masks_equal_counting_every_entity_with_every_term(spark):
+    random, policy = Random(8), Policy(threshold=0.7, reach=60)
+
+    def text() -> str:
+        words = prose(random.random(), random.randrange(20, 700)).replace("ré", "😀").split()
+        for person in random.sample(range(12), random.randrange(3)):
+            traits = [f"p{person}x", f"quill{person // 2}", f"{'ka' * 20}{person}", f"p{person}@example.org"]
+            words.insert(random.randrange(len(words)), " ".join(random.sample(traits, 3)))
+        return " ".join(words)
+
+    def forms(term: re.Match) -> tuple[str, str]:
+        return term[0].lower(), f"{term[0].lower()[:3]}*"
+
+    texts = [text() for _ in range(150)]
+    terms = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    mentions = [[(start, end, text[start:end]) for _, start, end in plain.identifier_spans(text)] for text in texts]
+    with_term = Counter(form for own in terms for form in {form for term in own for form in forms(term)})
+    with_entity = Counter(entity for own in mentions for entity in {entity for _, _, entity in own})
+    together = defaultdict(set)
+    for n, own in enumerate(mentions):
+        for start, end, entity in own:
+            for term in terms[n]:
+                if start - policy.reach <= term.start() and term.end() <= end + policy.reach:
+                    for form in forms(term):
+                        together[entity, form].add(n)
+    risky = {
+        (entity, form)
+        for (entity, form), docs in together.items()
+        if len(docs) >= policy.min_texts
+        and 1 + math.log(len(docs) / with_term[form]) / math.log(len(texts) / with_entity[entity]) >= policy.threshold
+    }
+
+    def sanitized(n: int) -> str:
+        masks = [(start, end, "[EMAIL]") for start, end, _ in mentions[n]]
+        for term in terms[n]:
+            word, stem = forms(term)
+            revealed = [entity for _, _, entity in mentions[n] if (entity, word) in risky]
+            if revealed and not any(start <= term.start() < end for start, end, _ in mentions[n]):
+                is_safe = len(word) > 3 and not any((entity, stem) in risky for entity in revealed)
+                masks.append((*term.span(), stem if is_safe else "[TERM]"))
+        result = texts[n]
+        for start, end, mask in sorted(masks, reverse=True):
+            result = result[:start] + mask + result[end:]
+        return result
+
+    expected = list(map(sanitized, range(len(texts))))
+    assert [row["sanitized"] for row in by_id(sanitize(documents(spark, texts), policy))] == expected
+    assert "[TERM]" in "".join(expected) and "*" in "".join(expected)
+
+
+def test_long_logs_that_share_thousands_of_addresses(spark):
+    logs = [" ".join(f"é{day} zorblax 10.0.{n % 200}.{n % 11}" for n in range(10_000)) for day in (1, 2)]
+    found = by_id(sanitize(documents(spark, [*logs, "Nothing here."])))
+    assert [row["sanitized"] for row in found[:2]] == [" ".join([f"é{day} [TERM] [IP]"] * 10_000) for day in (1, 2)]
