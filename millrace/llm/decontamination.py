@@ -10,6 +10,7 @@ count for little; any other shingle weighs 1.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -59,7 +60,8 @@ def find_leaks(
 
     Returns ``doc_id``, the row's key, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, its
     ``distance`` in bits and its ``similarity``. Of equally good windows the first wins. A text that is
-    shorter than an item is compared as a whole. An exact copy of an item is always found.
+    shorter than an item is compared as a whole. An exact copy of an item is always found. An edited one is
+    missed if its fingerprint is too far off, most often where an item only repeats two or four shingles in turn.
 
     Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows give one
     result. Ids may be null. If either table is empty, so is the result. The corpus isn't shuffled.
@@ -190,36 +192,49 @@ class _Items:
     def _surroundings(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
         """Text, item, starts and size of the windows that overlap a candidate, each window once for an item.
 
-        A candidate that has none of the item's shingles is close by chance, and is passed over.
+        Candidates that have none of the item's shingles are close by chance, and are passed over.
         """
-        reached: dict[tuple[int, _Item], int] = {}
-        for start, size, item in self._candidates(hashes, offsets):
-            window = hashes[start : start + size].tolist()
-            if item.counts.keys().isdisjoint(window):
+        bounds, reached = offsets.tolist(), {}
+        for first, last, size, item in self._candidates(hashes, offsets):
+            end = min(last + size, len(hashes))
+            if item.counts.keys().isdisjoint(hashes[first:end].tolist()):
                 continue
-            text = int(np.searchsorted(offsets, start + len(window) // 2, "right")) - 1
-            low, high = offsets[text : text + 2].tolist()
-            first = max(start - size + 1, reached.get((text, item), low))
-            if starts := range(first, min(start + size, high - size + 1)):
-                reached[text, item] = starts.stop
-                yield text, item, starts, size
-
-    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, _Item]]:
-        """Start, size and item of each close window, in the order of starts for any one item."""
+            for text in range(bisect_right(bounds, first) - 1, bisect_left(bounds, end)):
+                begin = max(first - size + 1, reached.get((text, item), bounds[text]))
+                if starts := range(begin, min(end, bounds[text + 1] - size + 1)):
+                    reached[text, item] = starts.stop
+                    yield text, item, starts, size
+
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, _Item]]:
+        """First and last start, size and item of each run of close windows, in order for any one item.
+
+        In repetitive text every window may be close. As one run, they are verified in a single sweep.
+        """
         longest = max(self._indexes)
-        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            n_starts = min(_WINDOWS_AT_ONCE, len(hashes) - first)
-            stretch = hashes[first : first + n_starts + longest]
+        stride = _WINDOWS_AT_ONCE + longest
+        for offset in range(0, len(hashes), _WINDOWS_AT_ONCE):
+            n_starts = min(_WINDOWS_AT_ONCE, len(hashes) - offset)
+            stretch = hashes[offset : offset + n_starts + longest]
             for size, fingerprints in window_fingerprints(stretch, n_starts, self._indexes):
-                for start, member, _ in sorted(self._indexes[size].search(fingerprints)):
-                    yield first + start, size, self._members[size][member]
+                starts, members = self._indexes[size].search(fingerprints)
+                for first, last in _runs(members * stride + starts, size):
+                    yield offset + first % stride, offset + last % stride, size, self._members[size][first // stride]
 
         short = [(low, high) for low, high in zip(offsets.tolist(), offsets[1:].tolist()) if 0 < high - low < longest]
         whole = np.array([simhash(hashes[low:high]) for low, high in short], np.uint64)
-        for text, number, _ in self._any_size.search(whole):
+        for text, number in zip(*self._any_size.search(whole)):
             (low, high), item = short[text], self._items[number]
             if high - low < len(item.shingles):
-                yield low, high - low, item
+                yield low, low, high - low, item
+
+
+def _runs(numbers: np.ndarray, step: int) -> Iterator[tuple[int, int]]:
+    """The lowest and highest of each run of numbers that follow each other by ``step`` at most."""
+    if len(numbers):
+        numbers = np.sort(numbers)
+        breaks = numbers[1:] - numbers[:-1] > step
+        lowest, highest = int(numbers[0]), int(numbers[-1])
+        yield from zip([lowest, *numbers[1:][breaks].tolist()], [*numbers[:-1][breaks].tolist(), highest])
 
 
 def _search(

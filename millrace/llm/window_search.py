@@ -91,21 +91,21 @@ class HammingIndex:
         # A byte for each value, with a bit for each block in which it has entries, is small enough to stay cached.
         self._occupied = np.bincount(used // BLOCKS, 1 << used % BLOCKS, _BLOCK_VALUES).astype(np.uint8)
 
-    def search(self, queries: np.ndarray) -> set[tuple[int, int, int]]:
-        """All close pairs, as the query's number, the fingerprint's number and their distance."""
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the query and of the fingerprint of all close pairs, once for each block that meets one."""
         keys = queries.view(np.uint16)
         flags = self._occupied.take(keys, mode="wrap")
         np.bitwise_and(flags.view(np.uint32), _OWN_BLOCK_BITS, out=flags.view(np.uint32))
         hits = np.flatnonzero(flags != 0)
         asking, block = hits >> 2, hits & 3
         place = self._firsts.take(keys.take(hits).astype(np.intp) * BLOCKS + block).astype(np.intp)
-        found = set()
+        asked, met = [asking[:0]], [place[:0]]
         while len(asking):
             distance = np.bitwise_count(queries.take(asking) ^ self._entries.take(place))
             if distance.min() <= self._farthest:
                 close = np.flatnonzero(distance <= self._farthest)
-                numbers = self._numbers[place[close]]
-                found.update(zip(asking[close].tolist(), numbers.tolist(), distance[close].tolist()))
+                asked.append(asking[close])
+                met.append(place[close])
             more = self._has_next.take(place)
             asking, place = asking[more], place[more] + 1
-        return found
+        return np.concatenate(asked), self._numbers[np.concatenate(met)]

@@ -34,12 +34,10 @@ def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(radius
     flips = [sum(1 << int(bit) for bit in random.choice(64, n % 14, replace=False)) for n in range(3000)]
     queries = random.choice(stored, 3000) ^ np.array(flips, np.uint64)
     distances = np.bitwise_count(queries[:, None] ^ stored)
-    expected = {
-        (int(query), int(entry), int(distances[query, entry])) for query, entry in np.argwhere(distances <= radius)
-    }
-    assert HammingIndex(stored, radius).search(queries) == expected != set()
-    with_margin = HammingIndex(stored, radius, margin=1).search(queries)
-    assert with_margin > expected and {distance for _, _, distance in with_margin - expected} == {radius + 1}
+    expected = set(zip(*np.nonzero(distances <= radius)))
+    assert set(zip(*HammingIndex(stored, radius).search(queries))) == expected != set()
+    with_margin = set(zip(*HammingIndex(stored, radius, margin=1).search(queries)))
+    assert with_margin > expected and {distances[pair] for pair in with_margin - expected} == {radius + 1}
 
 
 @pytest.mark.parametrize("block_shingles", [10_000, 100])
@@ -99,3 +97,13 @@ def test_an_instruction_that_all_items_share_counts_for_little(spark):
     leaks = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
     shared = 100 / (1 + math.log(30))
     assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(1, 4, pytest.approx((shared + 7) / (shared + 9)))]
+
+
+def test_a_long_dump_in_which_every_window_is_close_to_every_item(spark):
+    items = [(n, f"{'0 1 2 ' * 10}end{n}") for n in range(10)]
+    texts = ["0 1 2 " * 70_000 + "end3", "", "0 1 2 " * 11, "0 1 2 " * 4]
+    leaks = find_leaks(documents(spark, texts).coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    shared = 26 / (1 + math.log(len(items)))
+    expected = [(doc, n, 0, pytest.approx(shared / (shared * 27 / 26 + 1))) for doc in (0, 2) for n, _ in items]
+    expected[3] = (0, 3, 209_970, 1.0)
+    assert rows_of(leaks, "doc_id", "item_id", "first_word", "similarity") == expected
