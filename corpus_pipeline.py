@@ -3,18 +3,26 @@
 Each stage takes the session, all documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. Null texts count as empty, ids may be null or repeat,
 and an empty table stays empty.
+
+From the command line: ``python corpus_pipeline.py SOURCE OUTPUT [--resume]``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, mixing, rule_ensemble, simhash, site_lines
-from millrace.llm.frames import pack, unpack
+from millrace.llm.frames import pack, text_or_empty, unpack
 from millrace.llm.queries import quality_model, read_table
+from millrace.location import Location
 from millrace.operators.joins import spread
-from millrace.session import scratch_folder
+from millrace.operators.merge import union_all
+from millrace.session import build_session, fit_shuffles, scratch_folder
+from millrace.sinks.publish import publish, publish_table
 
 # A source gathers many sites, so its boilerplate stands on a smaller share of its documents than a host's does.
 SOURCE_BOILERPLATE_RATIO = 0.02
@@ -59,16 +67,60 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply all stages to the table ``documents``.
 
     Each writes Parquet to a new folder with its name, below ``output`` or else below the session's shared folder,
-    and the next one reads that.
+    and the next one reads that. The folder appears only once it is complete. With ``resume``, a run that was
+    stopped goes on after its last complete stage; its input must not have changed in between.
     """
     output = output or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+    complete = [Location(spark, f"{output}/{name}").exists() for name, _ in STAGES]
+    if any(complete) and not resume:
+        raise FileExistsError(f"{output} holds stages of another run; resume it or choose a new folder")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if not all(complete[:number]):
+            publish(stage(spark, docs, sf_dir), f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def stage_sizes(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Per ``source``, the ``n_documents`` and ``n_bytes`` of text in the input (``step`` 0) and after each ``stage``.
+
+    It shows which stage costs a source its text. A source of which nothing is left has no row.
+    """
+    tables = {"input": read_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output}/{name}") for name, _ in STAGES}
+    texts = (
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", "text")
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    return (
+        union_all(*texts)
+        .groupBy("step", "stage", "source")
+        .agg(F.count("*").alias("n_documents"), F.sum(F.octet_length(text_or_empty())).alias("n_bytes"))
+    )
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, write :func:`stage_sizes` below ``reports`` in the output, and print each stage's totals."""
+    parser = argparse.ArgumentParser(description="From raw documents to one shuffled epoch of training text.")
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder that gets each stage's documents")
+    parser.add_argument("--resume", action="store_true", help="go on after the last complete stage in the output")
+    parser.add_argument("--master", help="Spark master; local by default")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    options = parser.parse_args(arguments)
+
+    spark = spark or build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    fit_shuffles(spark, options.source)
+    run(spark, options.source, options.output, resume=options.resume)
+    sizes = publish_table(stage_sizes(spark, options.source, options.output), f"{options.output}/reports/stage_sizes")
+    totals = sizes.groupBy("step", "stage").agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_bytes")))
+    totals.orderBy("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from millrace.llm import queries
@@ -65,6 +66,42 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, folder, tmp_path)
     assert mixed["n_chars"].to_pylist() == [len(text) for text in mixed["text"].to_pylist()]
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def keep(name: str, condition: str) -> tuple:
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    failing = "if(doc_id = 100, raise_error('made-up failure'), true)"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep("first", "doc_id < 200"), keep("second", failing)])
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    corpus_pipeline.STAGES[1] = keep("second", "source = 'rare'")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    corpus_pipeline.main([folder, str(tmp_path), "--resume"], spark)
+
+    assert started == ["first", "second", "second"]
+    sizes = sorted(tuple(row.values()) for row in pq.read_table(tmp_path / "reports/stage_sizes").to_pylist())
+    assert [size[:4] for size in sizes] == [
+        (0, "input", "rare", 5),
+        (0, "input", "web", 160),
+        (1, "first", "rare", 4),
+        (1, "first", "web", 116),
+        (2, "second", "rare", 4),
+    ]
+    assert sizes[-1][-1] == sum(len(CLEAN[n].encode()) for n in (7, 37, 67, 97))
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert mixed.isEmpty() and mixed.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def test_pages_lose_the_menu_of_their_host(spark, folder):
     pages = queries.site_line_dedup(spark, folder).collect()
     assert sorted((page.page_id, page.host, page.text) for page in pages) == [
