@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.functions.clock import DAY, WEEK, step_number
@@ -84,6 +85,10 @@ class PeriodTable:
         cells = [cell for cell, (day, bucket) in places.items() if bucket in first_day and day >= first_day[bucket]]
         return attach(self._scan(cells), starts, ["site_id"]).where(F.col(self._time) >= F.col("since")).drop("since")
 
+    def versions(self, reader: DataStreamReader) -> DataFrame:
+        """Follow the rows as they are written. All those of a rewritten cell come again, with a higher ``batch``."""
+        return reader.schema(f"{self._schema}, batch bigint").parquet(f"{self._root}/data/[0-9]*")
+
     def upsert(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:

@@ -74,9 +74,14 @@ class Tables:
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files land in it, however old their modification times are."""
+        """Follow a table as files land in it, however old their modification times are.
+
+        Of observations that jobs maintain, every version of a row arrives, with the ``batch`` that wrote it.
+        """
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+        if name == "observations" and (table := self.maintained(name)):
+            return table.versions(reader)
         # A plain path would have to be a folder; a pattern matches a single file as well.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{name}.parquet}}")
 

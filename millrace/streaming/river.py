@@ -1,4 +1,8 @@
-"""Streams over the observations: the canal's near forecast, flood alerts and flood waves."""
+"""Streams over the observations: the canal's near forecast, flood alerts and flood waves.
+
+Given a store as their source, they follow the observations that its jobs collect and repair. A row that the store
+changes later counts as having landed a second time: it revises readings, but withdraws none.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from millrace import layout
 from millrace.functions.clock import shift, step_start
 from millrace.functions.stamps import marked_as_utc
 from millrace.operators.joins import attach, join_series
-from millrace.operators.merge import union_all
+from millrace.operators.merge import keep_greatest, union_all
 from millrace.plans import canal_forecast, floods
 from millrace.plans.floods import GAUGE
 from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
@@ -38,7 +42,7 @@ class NearForecast(Stream):
         def highest(rows: DataFrame) -> DataFrame:
             return canal_forecast.with_forecast(rows.groupBy("site_id", "slot").agg(F.max("peak_q").alias("peak_q")))
 
-        self.forecast.upsert(materialize(canal_forecast.near_forecast(batch)), highest, batch_id)
+        self.forecast.upsert(materialize(canal_forecast.near_forecast(_newest_versions(batch))), highest, batch_id)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -51,9 +55,9 @@ class _FlowGridStream(Stream):
 
     @cached_property
     def readings(self) -> PeriodTable:
-        """Each gauge's last appended flow per site and instant, and the row that it came from."""
+        """Each gauge's last appended flow per site and instant, its row, and the ``last_batch`` that brought any."""
         flows = ", ".join(f"{name} double, {name}_row bigint" for name in FLOW_CLOCKS)
-        schema = f"site_id bigint, stamped boolean, measured_at timestamp, {flows}"
+        schema = f"site_id bigint, stamped boolean, measured_at timestamp, {flows}, last_batch bigint"
         return self.table("readings", schema, "measured_at")
 
     @cached_property
@@ -70,19 +74,21 @@ class _FlowGridStream(Stream):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's readings. Returns the scope that is now stale and baseline strips that cover it."""
-        readings = materialize(_last_appended(_flow_readings(batch)))
+        readings = _last_appended(_flow_readings(_newest_versions(batch)))
+        readings = materialize(readings.withColumn("last_batch", F.lit(batch_id).cast("long")))
         brought = self.with_chunk(flows_by_gauge(readings), "measured_at").select(*SERIES, "chunk")
         unusable = join_series(_stamped_gauges(batch), brought.select(*SERIES).distinct(), SERIES, "left_anti")
         chunks = union_all(brought, unusable).distinct().withColumn("chunk_at", step_start("chunk", self.chunk))
         seen = chunks.selectExpr("*", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
         side_by_side(
             self.spark,
-            lambda: self.readings.upsert(readings, _last_appended, batch_id),
+            lambda: self.readings.upsert(readings, _revised, batch_id),
             lambda: self.occupied.upsert(materialize(seen), _span_of_batches, batch_id),
         )
         occupied = self.occupied.read()
         stale, context = _affected_scopes(occupied, batch_id)
-        return stale, floods.baseline_strips(_in_force(self.readings.read(context), occupied), chunk=self.chunk)
+        nearby = self.readings.read(context).drop("last_batch")
+        return stale, floods.baseline_strips(_in_force(nearby, occupied), chunk=self.chunk)
 
 
 class FloodAlerts(_FlowGridStream):
@@ -165,6 +171,14 @@ class FloodChains(_FlowGridStream):
         return materialize(sparse.select("site_id").distinct())
 
 
+def _newest_versions(batch: DataFrame) -> DataFrame:
+    """Of a store's rows, the flows of each one's last version. Landed rows have only one."""
+    if "batch" not in batch.columns:
+        return batch
+    row = ["obs_id", "site_id", "collected_at"]
+    return materialize(keep_greatest(batch.select(*row, "batch", *FLOW_CLOCKS, *FLOW_CLOCKS.values()), row, ["batch"]))
+
+
 def _flow_readings(batch: DataFrame) -> DataFrame:
     unstamped = batch.withColumns(
         {name: F.expr(f"if({clock} <> '', NULL, {name})") for name, clock in FLOW_CLOCKS.items()}
@@ -201,6 +215,23 @@ def _last_appended(readings: DataFrame) -> DataFrame:
     return readings.groupBy("site_id", "stamped", "measured_at").agg(*winners)
 
 
+def _revised(readings: DataFrame) -> DataFrame:
+    """Merge an instant's stored and new flows. The last appended row wins, and of two versions of it the new one."""
+
+    def new(column: str) -> str:
+        return f"max_by({column}, coalesce(last_batch, -1))"
+
+    winners = (
+        F.expr(winner)
+        for name in FLOW_CLOCKS
+        for winner in (
+            f"if({new(f'{name}_row')} = max({name}_row), {new(name)}, max_by({name}, {name}_row)) AS {name}",
+            f"max({name}_row) AS {name}_row",
+        )
+    )
+    return readings.groupBy("site_id", "stamped", "measured_at").agg(*winners, F.max("last_batch").alias("last_batch"))
+
+
 def _span_of_batches(occupied: DataFrame) -> DataFrame:
     return occupied.groupBy(*SERIES, "chunk", "chunk_at").agg(
         F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")

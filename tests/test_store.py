@@ -11,10 +11,12 @@ import pytest
 from millrace.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
 from millrace.jobs import analysis, backfill, charts, cycle, sensor, upkeep
 from millrace.layout import OBSERVATION_TYPES
-from millrace.queries import collector
+from millrace.plans.canal_forecast import near_forecast
+from millrace.queries import collector, river
 from millrace.queries.sensor import wave_series_summary
 from millrace.sinks.store import Store
 from millrace.sources.tables import Tables
+from millrace.streaming.river import FloodAlerts, NearForecast
 from tests.compare import assert_same_rows, stated, to_pandas
 from tests.tables import CHANNELS, gauge_page, height_lines, live_page, local_text, report_page, rows_of, utc
 from tests.tables import write_file, write_tables
@@ -30,20 +32,49 @@ def land(source: str, table: str, *rows: dict) -> None:
     write_file(folder / f"landed-{len(list(folder.iterdir()))}.parquet", table, rows)
 
 
-def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
-    source, store = f"{tmp_path}/in", f"{tmp_path}/store"
+def first_landing(folder: Path) -> str:
+    """A source with one live page and no observations."""
     for table in ("weather_responses", "wave_pages"):
-        write_file(tmp_path / f"in/{table}.parquet/none.parquet", table, [])
-    write_file(tmp_path / "in/gauge_pages.parquet/first.parquet", "gauge_pages", [live_page(1, NOW)])
-    write_file(tmp_path / "in/channels.parquet", "channels", CHANNELS)
-    cycle.run_cycle(spark, source, store)
+        write_file(folder / f"{table}.parquet/none.parquet", table, [])
+    write_file(folder / "gauge_pages.parquet/first.parquet", "gauge_pages", [live_page(1, NOW)])
+    write_file(folder / "channels.parquet", "channels", CHANNELS)
+    return str(folder)
+
+
+def history(gauge: int) -> dict:
+    """A history page with one flood, which takes two hours from gauge to gauge."""
+    rows = [
+        (local_text(NOW - n * QUARTER_HOUR, "%d.%m.%Y %H:%M"), "12" if 0 <= n - 8 * (8 - gauge) < 6 else "4,5")
+        for n in range(100)
+    ]
+    return {**live_page(gauge, NOW + HOUR, f"gauge{gauge}_q_m3s"), "history_days": 2, "html": gauge_page(rows)}
+
+
+def test_streams_follow_what_the_store_collects_revises_and_repairs(spark, tmp_path):
+    source, store = first_landing(tmp_path / "in"), f"{tmp_path}/store"
 
-    def history(gauge):
-        rows = [
-            (local_text(NOW - n * QUARTER_HOUR, "%d.%m.%Y %H:%M"), "12" if 0 <= n - 8 * (8 - gauge) < 6 else "4,5")
-            for n in range(100)
-        ]
-        return {**live_page(gauge, NOW + HOUR, f"gauge{gauge}_q_m3s"), "history_days": 2, "html": gauge_page(rows)}
+    def collect(page_id: int, flow: str) -> None:
+        page = gauge_page([(local_text(NOW + QUARTER_HOUR, "%d.%m.%Y %H:%M"), flow)])
+        land(source, "gauge_pages", {**live_page(page_id, NOW + QUARTER_HOUR), "html": page})
+        cycle.append_runs(Tables(spark, source), Store(spark, store))
+
+    collect(2, "30")
+    assert FloodAlerts(spark, store, f"{tmp_path}/alerts").catch_up().isEmpty()
+    collect(3, "20")
+    land(source, "gauge_pages", history(6))
+    backfill.backfill_gauges(spark, source, store, replace=True)
+
+    alerts = FloodAlerts(spark, store, f"{tmp_path}/alerts").catch_up()
+    # The grid holds the last reading until the full hour.
+    assert rows_of(alerts, "q") == [(12,)] * 6 + [(20,)] * 4
+    assert rows_of(alerts) == rows_of(river.gauge_baselines(spark, store).where("elevated"), *alerts.columns)
+    forecast = NearForecast(spark, store, f"{tmp_path}/forecast").catch_up()
+    assert rows_of(forecast) == rows_of(near_forecast(Tables(spark, store).observations), *forecast.columns)
+
+
+def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
+    source, store = first_landing(tmp_path / "in"), f"{tmp_path}/store"
+    cycle.run_cycle(spark, source, store)
 
     body = json.dumps({"hourly": {"time": [local_text(NOW)], "precipitation": [0.4]}})
     land(source, "gauge_pages", live_page(2, NOW, "gauge4_q_m3s"), history(5), history(6))
