@@ -36,7 +36,7 @@ class Policy:
     """What is protected, and how strictly.
 
     Entities are all e-mail addresses, IP addresses, card and phone numbers, and the stated ``names``. A term
-    co-occurs with an entity in a document if it stands within ``reach`` characters of it. It is risky if it
+    co-occurs with an entity in every document that has both, however far apart. It is risky if it
     does so in ``min_texts`` different texts and its disclosure reaches ``threshold``. A risky term is
     generalised to its first ``stem_length`` characters and an asterisk, or removed if that is risky too.
     """
@@ -44,7 +44,6 @@ class Policy:
     names: Sequence[str] = ()
     threshold: float = 0.9
     min_texts: int = 2
-    reach: int = 400
     stem_length: int = 3
 
     @property
@@ -61,8 +60,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     kinds may overlap, and then share one mask; a term within an entity has no span of its own.
 
     A document without an entity is never changed, and isn't shuffled. A null text is empty. Repeated rows
-    count as documents but not as different texts. Ids may be null or repeat. A very long text takes time in
-    proportion to its length, however many entities it names. No rows in, no rows out.
+    count as documents but not as different texts. Ids may be null or repeat. A text takes time in proportion to
+    its length, plus its recurring entities times its rare terms. No rows in, no rows out.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     has_entity = reduce(operator.or_, (detector.occurs_in(F.col("text")) for detector in policy.detectors))
@@ -121,13 +120,9 @@ def _mentions(holders: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each ``entity`` with each ``term`` that reveals it, the documents ``with_term``, and the term's ``mask``."""
-    entities = materialize(
-        mentions.groupBy("entity").agg(F.count_distinct("id").alias("count")).where(F.col("count") >= policy.min_texts)
-    )
-    pairs = materialize(_co_occurrences(holders, join_lookups(mentions, entities, ["entity"], counts=entities), policy))
-    terms = texts.select(F.explode(_vocabulary(_terms(F.col("text")), policy)).alias("term"))
-    counted = join_lookups(pairs, terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
-    share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), texts.count())
+    n_documents = texts.count()
+    counted = _co_occurrences(texts, holders, _recurring_entities(mentions, n_documents, policy), policy)
+    share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), n_documents)
     risky = materialize(counted.where(share >= policy.threshold).select("entity", "term", "with_term"))
 
     is_stem = F.col("term").endswith("*")
@@ -139,41 +134,50 @@ def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, poli
     return judged.select("entity", "term", "with_term", F.when(is_safe, F.col("stem")).otherwise(REMOVED).alias("mask"))
 
 
-def _co_occurrences(holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents an entity and a term, or its generalisation, stand ``together``."""
-    # One character more than the reach is cut out on each side, so the outer pieces are broken terms or empty.
-    whole_terms = F.regexp_extract_all("around", F.lit(rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){TERM}(?!\z)"), 0)
-    return (
-        _surroundings(holders, mentions, policy.reach + 1)
-        .select("id", "version", "entity", "count", F.explode(_vocabulary(whole_terms, policy)).alias("term"))
-        .distinct()
-        .groupBy("entity", F.col("count").alias("with_entity"), "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("version").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+def _recurring_entities(mentions: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    """Each document's distinct entities, with the documents ``with_entity`` and the ``most`` that a risky term is in.
+
+    A more frequent term stays under the threshold even if all the entity's documents have it. Entities that are
+    named by the very same documents, as told by a 128-bit digest, lead to the same masks, so one stands for all.
+    """
+    named = materialize(mentions.select("id", "entity").distinct())
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "id")) for half in range(2)))
+    entities = materialize(
+        named.groupBy("entity")
+        .agg(F.count("*").alias("count"), digest.alias("documents"))
+        .where(F.col("count") >= policy.min_texts)
+        .groupBy("count", "documents")
+        .agg(F.min("entity").alias("entity"))
+        .drop("documents")
     )
+    most = F.ceil(F.col("count") * F.pow(n_documents / F.col("count"), 1 - policy.threshold))
+    recurring = join_lookups(named, entities, ["entity"], counts=entities)
+    return materialize(recurring.select("id", "entity", F.col("count").alias("with_entity"), most.alias("most")))
 
 
-def _surroundings(holders: DataFrame, mentions: DataFrame, margin: int) -> DataFrame:
-    """Each mention with the text ``around`` it, and a hash of its whole text as ``version``.
+def _co_occurrences(texts: DataFrame, holders: DataFrame, named: DataFrame, policy: Policy) -> DataFrame:
+    """In how many documents an entity and a term, or its generalisation, stand ``together``.
 
-    The mentions that start in one block share a passage, so no row holds more than a few times its text.
+    Only pairs that can't be risky are left out.
     """
-    passages = mentions.groupBy("id", F.floor(F.col("start") / _BLOCK)).agg(
-        F.min("start").alias("first"),
-        F.max("end").alias("last"),
-        F.collect_list(F.struct("entity", "count", "start", "end")).alias("mentions"),
+    term = F.explode(_vocabulary(_terms(F.col("text")), policy)).alias("term")
+    frequencies = materialize(texts.select(term).groupBy("term").count().where(F.col("count") >= policy.min_texts))
+    own_terms = (
+        join_series(holders, named.groupBy("id").agg(F.max("most").alias("most")), ["id"])
+        .withColumn("version", F.xxhash64("text"))
+        .select("id", "version", "most", term)
+    )
+    rare = (
+        join_lookups(own_terms, frequencies, ["term"], counts=frequencies)
+        .where(F.col("count") <= F.col("most"))
+        .select("id", "version", "term", F.col("count").alias("with_term"))
     )
-    per_text = passages.groupBy("id").agg(F.collect_list(F.struct("first", "last", "mentions")).alias("passages"))
-    padded = F.concat(F.lit(" " * margin), "text", F.lit(" "))
-    cut = F.transform("passages", lambda each: each.withField("passage", _excerpt(each.first, each.last + 2 * margin)))
-    around = F.col("passage").substr(F.col("start") - F.col("first") + 1, F.col("end") - F.col("start") + 2 * margin)
     return (
-        join_series(holders, per_text, ["id"])
-        .withColumn("version", F.xxhash64("text"))
-        .select("id", "version", "passages", _blocks(padded))
-        .select("id", "version", F.inline_outer(cut))
-        .select("id", "version", "first", "passage", F.inline("mentions"))
-        .select("id", "version", "entity", "count", around.alias("around"))
+        join_series(rare, named, ["id"])
+        .where(F.col("with_term") <= F.col("most"))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("together"), F.count_distinct("version").alias("n_texts"))
+        .where(F.col("n_texts") >= policy.min_texts)
     )
 
 

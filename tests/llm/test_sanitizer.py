@@ -68,6 +68,26 @@ def test_revealing_terms_are_generalised_or_removed_without_python_on_executors(
     assert [row["sanitized"] for row in found[-2:]] == ["The sesquipedalian is at [IP]", "[PHONE]"]
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
+    # The letters and their addresses are made up for the test.
+    body = "and so on " * 200
+    letters = [
+        *(f"Zorblax {body}a{n} ann@example.org" for n in range(3)),
+        *(f"Quillon {body}b{n} bob@example.org" for n in range(8)),
+        *(f"{body}c{n} Quillon bob@example.org" for n in range(2)),
+    ]
+    found = by_id(sanitize(documents(spark, [*letters, *["and so on"] * 100])))
+    expected = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Zorblax|Quillon", "[TERM]", letter)) for letter in letters]
+    assert [row["sanitized"] for row in found[: len(letters)]] == expected
+
+
+def test_the_most_frequent_term_that_can_reach_the_threshold_is_masked(spark):
+    # The address is made up for the test. With it in 2 of 32 documents, a term in 8 discloses exactly a half.
+    texts = [*(f"ab cd {n} ann@example.org" for n in range(2)), *["ab cd"] * 6, "cd", *["other"] * 23]
+    found = by_id(sanitize(documents(spark, texts), Policy(threshold=0.5)))
+    assert [row["sanitized"] for row in found] == ["[TERM] cd 0 [EMAIL]", "[TERM] cd 1 [EMAIL]", *texts[2:]]
+
+
 def test_very_long_runs_take_linear_time(spark):
     texts = ["a" * 500_000 + " @ b@example.org", "1 " * 300_000 + "x.1", "b@" + "c." * 200_000 + "d"]
     assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts)))] == [
@@ -76,7 +96,7 @@ def test_very_long_runs_take_linear_time(spark):
 
 
 def test_masks_equal_counting_every_entity_with_every_term(spark):
-    random, policy = Random(8), Policy(threshold=0.7, reach=60)
+    random, policy = Random(8), Policy(threshold=0.7)
 
     def text() -> str:
         words = prose(random.random(), random.randrange(20, 700)).replace("ré", "😀").split()
@@ -95,11 +115,10 @@ def test_masks_equal_counting_every_entity_with_every_term(spark):
     with_entity = Counter(entity for own in mentions for entity in {entity for _, _, entity in own})
     together = defaultdict(set)
     for n, own in enumerate(mentions):
-        for start, end, entity in own:
+        for _, _, entity in own:
             for term in terms[n]:
-                if start - policy.reach <= term.start() and term.end() <= end + policy.reach:
-                    for form in forms(term):
-                        together[entity, form].add(n)
+                for form in forms(term):
+                    together[entity, form].add(n)
     risky = {
         (entity, form)
         for (entity, form), docs in together.items()
