@@ -5,16 +5,20 @@ within the radius of an item's is a candidate. The closest fingerprint needn't b
 so all windows that overlap a candidate are verified. One is a leak if its exact weighted Jaccard similarity to the
 item reaches the threshold. An item's shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions
 count for little; any other shingle weighs 1.
+
+Fingerprints weigh all shingles alike, so a leak of an item that shares some may lie at any distance. Such an item
+is looked up by its *anchors* instead: so many of its heaviest shingles that every leak must hold one.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -60,8 +64,9 @@ def find_leaks(
 
     Returns ``doc_id``, the row's key, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, its
     ``distance`` in bits and its ``similarity``. Of equally good windows the first wins. A text that is
-    shorter than an item is compared as a whole. An exact copy of an item is always found. An edited one is
-    missed if its fingerprint is too far off, most often where an item only repeats two or four shingles in turn.
+    shorter than an item is compared as a whole. An exact copy of an item is always found, and so is every leak
+    of an item that shares a shingle with another. An edited copy of any other item is missed if its fingerprint
+    is too far off, most often where the item only repeats two or four shingles in turn.
 
     Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows give one
     result. Ids may be null. If either table is empty, so is the result. The corpus isn't shuffled.
@@ -128,16 +133,23 @@ class _Item:
         self.id = item_id
         self.shingles = shingles.view(np.uint64)
         self.fingerprint = simhash(self.shingles)
-        self._weights = weights
+        self.shares_shingles = bool(weights.min() < 1)
+        self._weights = np.rint(weights * _FULL_WEIGHT).astype(np.int64)
 
     @cached_property
     def counts(self) -> Counter[int]:
         """How often the item has each shingle."""
         return Counter(self.shingles.tolist())
 
+    def anchors(self, similarity: float) -> set[int]:
+        """The heaviest shingles, so many that all the others together weigh too little to reach ``similarity``."""
+        lightest_first = np.argsort(self._weights, kind="stable")
+        so_far = np.cumsum(self._weights[lightest_first], dtype=object)
+        return set(self.shingles[lightest_first][so_far / so_far[-1] >= similarity].tolist())
+
     def similarities(self, stretch: list[int], size: int) -> Iterator[float]:
         """The similarity of each window of ``size`` shingles in a stretch, by one update for each step."""
-        weights = dict(zip(self.shingles.tolist(), np.rint(self._weights * _FULL_WEIGHT).astype(np.int64).tolist()))
+        weights = dict(zip(self.shingles.tolist(), self._weights.tolist()))
         lacking = self.counts.copy()
         shared, either = 0, sum(weights[shingle] * count for shingle, count in lacking.items())
         for start, entering in enumerate(stretch, 1 - size):
@@ -157,15 +169,22 @@ class _Item:
 
 
 class _Items:
-    """A block of the benchmark within a task, with a multi-index for each length of item."""
+    """A block of the benchmark within a task, with its anchors and a multi-index for each length of item."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self._matching = matching
         shingles, weights = (items[name].to_numpy() for name in ("shingles", "weights"))
-        self._items = list(map(_Item, items["item_id"].to_pylist(), shingles, weights))
+        self._items: list[_Item] = []
         self._members: dict[int, list[_Item]] = {}
-        for item in self._items:
-            self._members.setdefault(len(item.shingles), []).append(item)
+        self._by_anchor: dict[int, list[_Item]] = {}
+        for item in map(_Item, items["item_id"].to_pylist(), shingles, weights):
+            if item.shares_shingles:
+                for anchor in item.anchors(matching.similarity):
+                    self._by_anchor.setdefault(anchor, []).append(item)
+            else:
+                self._items.append(item)
+                self._members.setdefault(len(item.shingles), []).append(item)
+        self._anchors = np.array(sorted(self._by_anchor), np.uint64)
         self._indexes = {size: self._index(own) for size, own in self._members.items()}
         self._any_size = self._index(self._items)
 
@@ -173,7 +192,7 @@ class _Items:
         """Per leak: the text's number, item id, first word, number of words, distance and similarity."""
         hashes, offsets = shingle_hashes(texts, self._matching.shingle_words)
         best: dict[tuple[int, _Item], tuple] = {}
-        for text, item, starts, size in self._surroundings(hashes, offsets):
+        for text, item, starts, size in chain(self._surroundings(hashes, offsets), self._anchored(hashes, offsets)):
             to_beat = best[text, item][-1] if (text, item) in best else 0
             if to_beat == 1:
                 continue
@@ -186,9 +205,29 @@ class _Items:
         return list(best.values())
 
     def _index(self, items: list[_Item]) -> HammingIndex:
-        fingerprints = np.array([item.fingerprint for item in items])
+        fingerprints = np.array([item.fingerprint for item in items], np.uint64)
         return HammingIndex(fingerprints, self._matching.radius, self._matching.margin)
 
+    def _anchored(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
+        """Text, item, starts and size of the windows that hold an anchor, each window once for an item and in order."""
+        if not self._by_anchor:
+            return
+        hits = np.flatnonzero(self._anchors.take(np.searchsorted(self._anchors, hashes), mode="clip") == hashes)
+        firsts = np.searchsorted(hits, offsets)
+        for text in np.flatnonzero(np.diff(firsts)).tolist():
+            own = hits[firsts[text] : firsts[text + 1]]
+            own = own[np.argsort(hashes[own])]
+            anchors, cuts = np.unique(hashes[own], return_index=True)
+            met = defaultdict(list)
+            for anchor, places in zip(anchors.tolist(), np.split(own, cuts[1:])):
+                for item in self._by_anchor[anchor]:
+                    met[item].append(places)
+            low, high = offsets[text : text + 2].tolist()
+            for item, places in met.items():
+                size = min(len(item.shingles), high - low)
+                for first, last in _runs(np.concatenate(places), size):
+                    yield text, item, range(max(first - size + 1, low), min(last, high - size) + 1), size
+
     def _surroundings(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
         """Text, item, starts and size of the windows that overlap a candidate, each window once for an item.
 
@@ -210,6 +249,8 @@ class _Items:
 
         In repetitive text every window may be close. As one run, they are verified in a single sweep.
         """
+        if not self._indexes:
+            return
         longest = max(self._indexes)
         stride = _WINDOWS_AT_ONCE + longest
         for offset in range(0, len(hashes), _WINDOWS_AT_ONCE):

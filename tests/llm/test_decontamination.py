@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -99,6 +100,48 @@ def test_an_instruction_that_all_items_share_counts_for_little(spark):
     assert rows_of(leaks, "doc_id", "item_id", "similarity") == [(1, 4, pytest.approx((shared + 7) / (shared + 9)))]
 
 
+def test_every_question_is_found_without_the_instruction_that_its_item_shares(spark):
+    questions = [f"Here is the question: q{n} {prose(('question', n), 99)}" for n in range(30)]
+    items = [(n, f"{prose('instruction', 100)} {question}") for n, question in enumerate(questions)]
+    leaks = find_leaks(documents(spark, questions), spark.createDataFrame(items, "item_id long, text string"))
+    assert rows_of(leaks, "doc_id", "item_id") == [(n, n) for n in range(30)]
+
+
+def test_leaks_of_items_that_share_shingles_equal_brute_force(spark):
+    def shingles(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[skip:] for skip in range(5))))
+
+    def copy(item: str) -> str:
+        words = [word if random.random() > 0.02 else "changed" for word in item.split()[random.randrange(25) :]]
+        return " ".join([*["before"] * random.choice([0, 0, 30]), *words, *["after"] * random.choice([0, 0, 30])])
+
+    random = Random(3)
+    instructions = [" ".join(f"i{kind}w{n}" for n in range(20 + 10 * kind)) for kind in range(2)]
+    items = [" ".join([instructions[n % 2], *(f"q{n}w{word}" for word in range(1 + 4 * n))]) for n in range(12)]
+    texts = [" ".join(copy(random.choice(items)) for _ in range(random.randrange(3))) for _ in range(150)]
+    sharing = Counter(shingle for item in items for shingle in set(shingles(item)))
+    expected = []
+    for doc, found in enumerate(map(shingles, texts)):
+        for number, wanted in enumerate(Counter(shingles(item)) for item in items):
+            weights = {shingle: 1 / (1 + math.log(sharing[shingle])) for shingle in wanted}
+            scores = []
+            for start in range(max(len(found) - wanted.total(), 0) + 1):
+                window = Counter(found[start : start + wanted.total()])
+                shared, either = (
+                    math.fsum(weights.get(shingle, 1) for shingle in part.elements())
+                    for part in (window & wanted, window | wanted)
+                )
+                scores.append(shared / either)
+            if max(scores) >= 0.8:
+                expected.append((doc, number, scores.index(max(scores)), pytest.approx(max(scores))))
+
+    alone = prose("alone", 40)
+    benchmark = spark.createDataFrame(list(enumerate([*items, alone])), "item_id long, text string")
+    leaks = find_leaks(documents(spark, [*texts, alone]), benchmark)
+    assert rows_of(leaks, "doc_id", "item_id", "first_word", "similarity") == [*expected, (150, 12, 0, 1.0)]
+    assert len(expected) > 20
+
+
 def test_a_long_dump_in_which_every_window_is_close_to_every_item(spark):
     items = [(n, f"{'0 1 2 ' * 10}end{n}") for n in range(10)]
     texts = ["0 1 2 " * 70_000 + "end3", "", "0 1 2 " * 11, "0 1 2 " * 4]
