@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -20,6 +21,7 @@ from millrace.llm.frames import text_or_empty
 CHUNK_BYTES = 1024 * 1024
 
 _ASCII_MARKS_TO_SPACE = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_ONLY_LOWER_LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -78,13 +80,21 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch into stretches of whole texts, each of at most ``limit`` bytes or of a single text."""
-    ends = np.cumsum(to_numpy(pc.binary_length(texts)), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
-        yield slice(start, stop)
-        start = stop
+    return _stretches(np.cumsum(to_numpy(pc.binary_length(texts)), dtype=np.int64), limit)
+
+
+def list_chunks(lists: pa.ListArray, field: str, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """:func:`chunks` for lists of structs, by the bytes in one of their fields."""
+    items = Pieces.of(lists)
+    return _stretches(np.cumsum(items.total(to_numpy(pc.binary_length(items.values.field(field))) + 1)), limit)
+
+
+def list_fields(lists: pa.ListArray, *names: str) -> list[list[list]]:
+    """For each named field of some lists of structs, its values as one Python list for each of the lists."""
+    items, bounds = lists.flatten(), (to_numpy(lists.offsets) - lists.offsets[0].as_py()).tolist()
+    fields = (items.field(name) for name in names)
+    columns = (field.to_pylist() if field.null_count else to_numpy(field).tolist() for field in fields)
+    return [[values[low:high] for low, high in pairwise(bounds)] for values in columns]
 
 
 def words(texts: pa.Array) -> Pieces:
@@ -95,9 +105,13 @@ def words(texts: pa.Array) -> Pieces:
 
 def plain_words(texts: pa.Array) -> Pieces:
     """The runs of letters and digits in lower case, so that case, spacing and punctuation don't matter."""
-    data, offsets = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
-    spaced = pa.py_buffer(data.tobytes().translate(_ASCII_MARKS_TO_SPACE))
-    return words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), spaced))
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    return words(_translated(lowered, _ASCII_MARKS_TO_SPACE))
+
+
+def letter_runs(texts: pa.Array) -> Pieces:
+    """The runs of ASCII letters, in lower case, and of any characters beyond ASCII."""
+    return words(_translated(texts, _ONLY_LOWER_LETTERS))
 
 
 def lines(texts: pa.Array) -> Pieces:
@@ -141,3 +155,18 @@ def per_text(measure: Callable[[pa.Array], Mapping[str, Any]], schema: str, limi
         return pa.concat_arrays(parts) if parts else pa.array([], fields)
 
     return measure_texts(F.make_valid_utf8(text_or_empty()))
+
+
+def _translated(texts: pa.Array, table: bytes) -> pa.Array:
+    data, offsets = raw_bytes(texts)
+    translated = pa.py_buffer(data.tobytes().translate(table))
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), translated)
+
+
+def _stretches(ends: np.ndarray, limit: int) -> Iterator[slice]:
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield slice(start, stop)
+        start = stop

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import decontamination, language_model, licenses, line_rules, mixing, repeats
+from millrace.llm import decontamination, divergence, language_model, licenses, line_rules, mixing, repeats
 from millrace.llm import rule_ensemble, sanitizer, simhash, site_lines
 from millrace.llm.frames import stored
 from millrace.llm.identifiers import DETECTORS
@@ -16,6 +16,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # One in this many documents is held out from training, so that the models can be measured.
@@ -129,5 +130,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, leaks)
 
 
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and its ten most telling terms."""
+    return divergence.audit_sources(spread(read_table(spark, folder, "documents")))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents")).select("doc_id", "text")
