@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import scratch_folder
+from millrace.location import Location, OwnFolders
+from millrace.session import scratch_folder, shared_folder
 
 ROW_KEY = ("key_id", "key_text")
 
 _ASIDE = "given column "
+_NEW_FOLDER: ContextVar[Callable[[SparkSession], str]] = ContextVar("new_folder")
 
 
 def text_or_empty() -> Column:
@@ -59,10 +65,34 @@ def hashed_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     return rows.distinct().orderBy(draw).limit(limit)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end the tables that operators store within this block. Write or collect their results before."""
+    own, names = OwnFolders(Location(spark, shared_folder(spark))), []
+
+    def new_folder(_: SparkSession) -> str:
+        folder = own.new("run")
+        names.append(folder.name)
+        return str(folder)
+
+    outside = _NEW_FOLDER.set(new_folder)
+    try:
+        yield
+    finally:
+        _NEW_FOLDER.reset(outside)
+        for name in names:
+            own.discard(name)
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A new folder below the shared one. Outside of :func:`intermediate_tables` it is never removed."""
+    return _NEW_FOLDER.get(scratch_folder)(spark)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write a large intermediate result to the shared folder and read it back, a column at a time."""
     spark = frame.sparkSession
-    folder = scratch_folder(spark)
+    folder = work_folder(spark)
     frame.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
-from millrace.llm.frames import ROW_KEY, row_key, text_or_empty
+from millrace.llm.frames import ROW_KEY, row_key, text_or_empty, work_folder
 from millrace.llm.suffix_index import PLACE, SuffixIndex
 from millrace.operators.joins import Facts, join_series
-from millrace.session import scratch_folder
 
 # Up to this many suffixes with one prefix are compared in one task.
 GROUP_LIMIT = 4096
@@ -33,7 +32,7 @@ def remove_repeats(
 
     Only ``match_bytes`` has an effect on the result.
     """
-    index = SuffixIndex(docs.sparkSession, scratch_folder(docs.sparkSession), match_bytes, prefix_bytes)
+    index = SuffixIndex(docs.sparkSession, work_folder(docs.sparkSession), match_bytes, prefix_bytes)
     for batch in range(n_batches):
         index.add(docs.where(F.pmod(F.xxhash64(row_key()[0]), F.lit(n_batches)) == batch))
     return cut_repeats(docs, index, group_limit)
@@ -48,7 +47,8 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, group_limit: int = GROUP_LI
     a character that was cut in two becomes U+FFFD.
 
     A null text is empty, and a text shorter than a window is never changed. Repeated rows are copies of each
-    other. Ids may be null or repeat. No rows in, no rows out.
+    other, and a text of any length is searched in full. Ids may be null or repeat. Other columns aren't read, so their
+    names don't matter. No rows in, no rows out.
 
     The index says which suffixes share a prefix. Their windows are compared byte by byte, in groups of at
     most ``group_limit``. Those of a more frequent prefix are spread over all tasks, and counted by 128
