@@ -70,7 +70,8 @@ def clean_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     - the number of lines that fail each rule, their ``lost_share`` of the characters, and ``clean_text``.
 
     A null text is empty: all counts are 0 and it is rejected. Blank lines stay. Rows are judged one by one
-    and without a shuffle, so repeated rows get equal results. No rows in, no rows out.
+    and without a shuffle, so repeated rows get equal results. A text of any length is judged in full, and one that
+    is exactly at a limit passes. Columns named like a result are replaced. No rows in, no rows out.
     """
     return with_fields(docs, batches.per_text(partial(_clean, limits=limits), _SCHEMA))
 

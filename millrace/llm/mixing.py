@@ -57,7 +57,9 @@ def mix_sources(
     ``rate``, ``n_copies``, ``copy`` (from 0) and ``shuffle_key``, in the global order of that key.
 
     Null is a source like any other. A null text has no bytes, and a source without bytes is left out.
-    Repeated rows draw the same number of copies. No rows in, or no weight at all, no rows out.
+    Repeated rows draw the same number of copies and tie in their keys, so deduplicate first to keep them apart.
+    A text of any length stays whole. Columns named like a result are replaced.
+    No rows in, or no weight at all, no rows out.
     """
     rates = repetition_rates(docs, weights, exponent, epochs).select(*_source_key(), "count", "rate")
     tables = materialize(_poisson_tables(rates.where(F.col("rate") > 0)))

@@ -103,6 +103,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3)
     """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the whole text is an input, so repeated rows score alike. A null text scores like the empty one.
+    A text of any length is measured in full. Columns named like a result are replaced.
     Nothing is shuffled. No rows in, no rows out.
     """
     measured = pack(docs, evaluated_once(text_statistics()).alias("statistics"))

@@ -52,7 +52,8 @@ def near_duplicate_groups(
     ``component_size``. No link is missed; ``tile_size`` only sets how much a task compares at once.
 
     Null, empty and blank texts have the fingerprint 0, and so form one group. Each repeated row is returned
-    and counted. A null id is never the smallest, unless its group has no other. No rows in, no rows out.
+    and counted. A null id is never the smallest, unless its group has no other. All shingles of a text of any length
+    vote, and a tied bit is 0. Other columns aren't read, so their names don't matter. No rows in, no rows out.
     """
     groups = _groups(docs, shingle_words, radius, tile_size)
     return groups.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "component_size")

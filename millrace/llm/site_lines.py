@@ -55,7 +55,8 @@ def drop_site_boilerplate(
 
     Each row is a page, so repeated rows count again. A null text stays null, has no lines and counts
     towards its site's pages. Rows with a null site belong to no site and are left alone. A page that is
-    all boilerplate stays, with an empty text. No rows in, no rows out.
+    all boilerplate stays, with an empty text. A line on exactly ``ratio`` of the pages stays too. Every line of a text
+    of any length counts. Columns named like a result are replaced. No rows in, no rows out.
 
     Only hashes are shuffled, after a partial count. A site's boilerplate lines are fewer than the lines of
     its average page divided by ``ratio``, however many pages it has. These lists are broadcast while they

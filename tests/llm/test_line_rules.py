@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
-from millrace.llm.line_rules import clean_lines
+from millrace.llm.line_rules import BOILERPLATE_PHRASES, MENU_LABELS, clean_lines
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, junk, prose
 
@@ -34,3 +35,32 @@ def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert [found[0][f"n_{rule}_lines"] for rule in ("punctuation", "navigation", "boilerplate")] == [3, 2, 1]
     assert [row["kept"] for row in found] == [True, False, True, False, True, False, False, False, False]
     assert [row["doc_id"] for row in found if row["base_failed"]] == [3, 8]
+
+
+def test_verdicts_equal_judging_each_line_in_plain_python(spark):
+    def fails(line: str) -> bool:
+        n, separators = len(line.split()), len(re.findall(r"\||\s[>»›·•/]\s", line))
+        ends_sentence = line.rstrip().rstrip("\"'”’»)]").endswith(tuple(".!?…"))
+        is_stock = any(re.search(rf"\b{phrase}\b", line.lower()) for phrase in BOILERPLATE_PHRASES)
+        return (
+            (not ends_sentence and sum(map(line.count, ".!?")) < 0.01 * n)
+            or sum(map(line.count, "#*$%&!{}")) - 1 > 0.5 * n
+            or (separators >= 2 and separators > 0.2 * n)
+            or any(re.fullmatch(rf"\W*{label}\W*", line.lower()) for label in MENU_LABELS)
+            or (n <= 40 and (is_stock or line.lstrip().startswith("©")))
+        )
+
+    def line() -> str:
+        pieces = [prose(random.random(), random.randrange(45)), "Home", "log in", "|", ">", "###", "privacy policy"]
+        return " ".join(random.choices([*pieces, "©", "word", 'end."', "!"], k=random.randrange(5)))
+
+    def verdict(text: str) -> tuple[str, bool]:
+        good = [each for each in text.split("\n") if not fails(each)]
+        n_words, *_, n_repeat_words = plain.base_counts(text)
+        sound = n_words >= 50 and 2 * n_repeat_words <= n_words
+        return "\n".join(good), sound and 2 * sum(map(len, good)) >= len(text.replace("\n", ""))
+
+    random = Random(3)
+    texts = ["\n".join(line() for _ in range(random.randint(1, 25))) for _ in range(300)]
+    found = [(row["clean_text"], row["kept"]) for row in by_id(clean_lines(documents(spark, texts)))]
+    assert found == list(map(verdict, texts)) and 50 < sum(kept for _, kept in found) < 250
