@@ -6,29 +6,30 @@ so all windows that overlap a candidate are verified. One is a leak if its exact
 item reaches the threshold. An item's shingle that *n* items share weighs 1 / (1 + ln *n*), so common instructions
 count for little; any other shingle weighs 1.
 
-Fingerprints weigh all shingles alike, so a leak of an item that shares some may lie at any distance. Such an item
-is looked up by its *anchors* instead: so many of its heaviest shingles that every leak must hold one.
+In the fingerprints of items and of windows, a shingle votes with the square root of its weight. The angle between two
+of them then depends on their weighted similarity alone, so one radius suits items with and without an instruction.
+An item with fewer words than a shingle is a single shorter shingle, and is compared with windows of its own length.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import chain
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches
 from millrace.llm.frames import ROW_KEY, pack, row_key, text_or_empty, unpack
-from millrace.llm.window_search import HammingIndex, shingle_hashes, simhash, window_fingerprints
+from millrace.llm.window_search import HammingIndex, HashedWords, simhash, window_fingerprints
 from millrace.operators.joins import Facts, join_lookups
 from millrace.session import materialize
 
@@ -39,6 +40,7 @@ BLOCK_LENGTHS = 128
 _WINDOWS_AT_ONCE = 16_384
 # Weights are summed as integers of this scale, so that a sliding sum gathers no rounding error.
 _FULL_WEIGHT = 2**40
+_FULL_VOTES = 16
 _LEAK_SCHEMA = (
     "doc_id long, key_id long, key_text int, item_id long, first_word int, n_words int, distance int, similarity double"
 )
@@ -64,12 +66,13 @@ def find_leaks(
 
     Returns ``doc_id``, the row's key, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, its
     ``distance`` in bits and its ``similarity``. Of equally good windows the first wins. A text that is
-    shorter than an item is compared as a whole. An exact copy of an item is always found, and so is every leak
-    of an item that shares a shingle with another. An edited copy of any other item is missed if its fingerprint
-    is too far off, most often where the item only repeats two or four shingles in turn.
+    shorter than an item is compared as a whole. An exact copy of an item is always found, even of a single word.
+    An edited copy is missed if its fingerprint is too far off, most often where the item only repeats two or four
+    shingles in turn.
 
-    Null texts, and texts and items with fewer words than a shingle, match nothing. Repeated rows give one
-    result. Ids may be null. If either table is empty, so is the result. The corpus isn't shuffled.
+    Null texts, and texts and items without a word, match nothing. Every window of a text of any length is searched.
+    Repeated rows give one result. Ids may be null, and other columns aren't read, so their names don't matter. If
+    either table is empty, so is the result. The corpus isn't shuffled.
     """
     items = _weighted_items(benchmark, matching.shingle_words)
     length = F.size("shingles")
@@ -106,23 +109,25 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item with the hashes of its ``shingles``, repeats included, and their ``weights``."""
+    """Each item with the hashes of its ``shingles`` of ``width`` words, repeats included, and their ``weights``."""
 
-    def hash_lists(texts: pa.Array) -> dict[str, pa.Array]:
-        hashes, offsets = shingle_hashes(texts, shingle_words)
-        return {"hashes": pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))}
+    def hash_lists(texts: pa.Array) -> dict[str, list]:
+        words = HashedWords(texts)
+        widths = np.clip(words.counts, 1, shingle_words).tolist()
+        shingled = {width: words.shingles(width) for width in set(widths)}
+        lists = {width: np.split(hashes.view(np.int64), ends[1:]) for width, (hashes, ends) in shingled.items()}
+        return {"width": widths, "hashes": [lists[width][text] for text, width in enumerate(widths)]}
 
     distinct = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    hashes = batches.per_text(hash_lists, "hashes array<long>")["hashes"]
-    shingles = materialize(
-        distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.explode(hashes).alias("shingle"))
-    )
+    hashed = distinct.withColumn("hashed", batches.per_text(hash_lists, "width int, hashes array<long>"))
+    item = F.xxhash64("item_id", "text").alias("item")
+    shingles = materialize(hashed.select(item, "item_id", "hashed.width", F.explode("hashed.hashes").alias("shingle")))
     weights = shingles.groupBy("shingle").agg((1 / (1 + F.log(F.count_distinct("item")))).alias("weight"))
     return materialize(
         join_lookups(shingles, weights, ["shingle"])
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "width")
         .agg(F.collect_list(F.struct("shingle", "weight")).alias("parts"))
-        .select("item", "item_id", F.col("parts.shingle").alias("shingles"), F.col("parts.weight").alias("weights"))
+        .selectExpr("item", "item_id", "width", "parts.shingle AS shingles", "parts.weight AS weights")
     )
 
 
@@ -132,8 +137,8 @@ class _Item:
     def __init__(self, item_id: int | None, shingles: np.ndarray, weights: np.ndarray) -> None:
         self.id = item_id
         self.shingles = shingles.view(np.uint64)
-        self.fingerprint = simhash(self.shingles)
-        self.shares_shingles = bool(weights.min() < 1)
+        self.votes = np.rint(np.sqrt(weights) * _FULL_VOTES).astype(np.int64)
+        self.fingerprint = simhash(self.shingles, self.votes)
         self._weights = np.rint(weights * _FULL_WEIGHT).astype(np.int64)
 
     @cached_property
@@ -141,12 +146,6 @@ class _Item:
         """How often the item has each shingle."""
         return Counter(self.shingles.tolist())
 
-    def anchors(self, similarity: float) -> set[int]:
-        """The heaviest shingles, so many that all the others together weigh too little to reach ``similarity``."""
-        lightest_first = np.argsort(self._weights, kind="stable")
-        so_far = np.cumsum(self._weights[lightest_first], dtype=object)
-        return set(self.shingles[lightest_first][so_far / so_far[-1] >= similarity].tolist())
-
     def similarities(self, stretch: list[int], size: int) -> Iterator[float]:
         """The similarity of each window of ``size`` shingles in a stretch, by one update for each step."""
         weights = dict(zip(self.shingles.tolist(), self._weights.tolist()))
@@ -169,38 +168,36 @@ class _Item:
 
 
 class _Items:
-    """A block of the benchmark within a task, with its anchors and a multi-index for each length of item."""
+    """A block's items whose shingles have one ``width``, with a multi-index for each length of item."""
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self._matching = matching
+    def __init__(self, items: pa.Table, width: int, matching: Matching) -> None:
+        self._width, self._matching = width, matching
         shingles, weights = (items[name].to_numpy() for name in ("shingles", "weights"))
-        self._items: list[_Item] = []
+        self._items = list(map(_Item, items["item_id"].to_pylist(), shingles, weights))
         self._members: dict[int, list[_Item]] = {}
-        self._by_anchor: dict[int, list[_Item]] = {}
-        for item in map(_Item, items["item_id"].to_pylist(), shingles, weights):
-            if item.shares_shingles:
-                for anchor in item.anchors(matching.similarity):
-                    self._by_anchor.setdefault(anchor, []).append(item)
-            else:
-                self._items.append(item)
-                self._members.setdefault(len(item.shingles), []).append(item)
-        self._anchors = np.array(sorted(self._by_anchor), np.uint64)
+        for item in self._items:
+            self._members.setdefault(len(item.shingles), []).append(item)
+
+        hashes, votes = (np.concatenate(parts) for parts in zip(*((item.shingles, item.votes) for item in self._items)))
+        self._shared, firsts = np.unique(hashes[votes < _FULL_VOTES], return_index=True)
+        self._shared_votes = votes[votes < _FULL_VOTES][firsts]
+        self._may_be_shared = np.bincount(self._shared.astype(np.uint16), minlength=2**16).astype(bool)
         self._indexes = {size: self._index(own) for size, own in self._members.items()}
         self._any_size = self._index(self._items)
 
-    def leaks(self, texts: pa.Array) -> list[tuple]:
+    def leaks(self, words: HashedWords) -> list[tuple]:
         """Per leak: the text's number, item id, first word, number of words, distance and similarity."""
-        hashes, offsets = shingle_hashes(texts, self._matching.shingle_words)
+        hashes, offsets = words.shingles(self._width)
         best: dict[tuple[int, _Item], tuple] = {}
-        for text, item, starts, size in chain(self._surroundings(hashes, offsets), self._anchored(hashes, offsets)):
+        for text, item, starts, size in self._surroundings(hashes, offsets):
             to_beat = best[text, item][-1] if (text, item) in best else 0
             if to_beat == 1:
                 continue
             similarities = item.similarities(hashes[starts[0] : starts[-1] + size].tolist(), size)
             similarity, start = max(zip(similarities, starts), key=itemgetter(0))
             if similarity >= self._matching.similarity and similarity > to_beat:
-                distance = int(simhash(hashes[start : start + size]) ^ item.fingerprint).bit_count()
-                first_word, n_words = start - int(offsets[text]), size + self._matching.shingle_words - 1
+                distance = int(self._fingerprint(hashes[start : start + size]) ^ item.fingerprint).bit_count()
+                first_word, n_words = start - int(offsets[text]), size + self._width - 1
                 best[text, item] = (text, item.id, first_word, n_words, distance, similarity)
         return list(best.values())
 
@@ -208,25 +205,18 @@ class _Items:
         fingerprints = np.array([item.fingerprint for item in items], np.uint64)
         return HammingIndex(fingerprints, self._matching.radius, self._matching.margin)
 
-    def _anchored(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
-        """Text, item, starts and size of the windows that hold an anchor, each window once for an item and in order."""
-        if not self._by_anchor:
-            return
-        hits = np.flatnonzero(self._anchors.take(np.searchsorted(self._anchors, hashes), mode="clip") == hashes)
-        firsts = np.searchsorted(hits, offsets)
-        for text in np.flatnonzero(np.diff(firsts)).tolist():
-            own = hits[firsts[text] : firsts[text + 1]]
-            own = own[np.argsort(hashes[own])]
-            anchors, cuts = np.unique(hashes[own], return_index=True)
-            met = defaultdict(list)
-            for anchor, places in zip(anchors.tolist(), np.split(own, cuts[1:])):
-                for item in self._by_anchor[anchor]:
-                    met[item].append(places)
-            low, high = offsets[text : text + 2].tolist()
-            for item, places in met.items():
-                size = min(len(item.shingles), high - low)
-                for first, last in _runs(np.concatenate(places), size):
-                    yield text, item, range(max(first - size + 1, low), min(last, high - size) + 1), size
+    def _votes(self, hashes: np.ndarray) -> np.ndarray | None:
+        """The votes of some shingles; None if they are all equal because items share none of them."""
+        suspects = np.flatnonzero(self._may_be_shared.take(hashes.astype(np.uint16)))
+        places = np.searchsorted(self._shared[:-1], hashes[suspects])
+        if not (shared := self._shared[places] == hashes[suspects]).any():
+            return None
+        votes = np.full(len(hashes), _FULL_VOTES)
+        votes[suspects[shared]] = self._shared_votes[places[shared]]
+        return votes
+
+    def _fingerprint(self, hashes: np.ndarray) -> np.uint64:
+        return simhash(hashes, self._votes(hashes))
 
     def _surroundings(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Item, range, int]]:
         """Text, item, starts and size of the windows that overlap a candidate, each window once for an item.
@@ -249,20 +239,19 @@ class _Items:
 
         In repetitive text every window may be close. As one run, they are verified in a single sweep.
         """
-        if not self._indexes:
-            return
-        longest = max(self._indexes)
+        longest, longest_text = max(self._indexes), np.diff(offsets).max()
+        sizes = [size for size in self._indexes if size <= longest_text]
         stride = _WINDOWS_AT_ONCE + longest
-        for offset in range(0, len(hashes), _WINDOWS_AT_ONCE):
+        for offset in range(0, len(hashes) if sizes else 0, _WINDOWS_AT_ONCE):
             n_starts = min(_WINDOWS_AT_ONCE, len(hashes) - offset)
-            stretch = hashes[offset : offset + n_starts + longest]
-            for size, fingerprints in window_fingerprints(stretch, n_starts, self._indexes):
+            stretch = hashes[offset : offset + n_starts + max(sizes)]
+            for size, fingerprints in window_fingerprints(stretch, n_starts, sizes, self._votes(stretch)):
                 starts, members = self._indexes[size].search(fingerprints)
                 for first, last in _runs(members * stride + starts, size):
                     yield offset + first % stride, offset + last % stride, size, self._members[size][first // stride]
 
         short = [(low, high) for low, high in zip(offsets.tolist(), offsets[1:].tolist()) if 0 < high - low < longest]
-        whole = np.array([simhash(hashes[low:high]) for low, high in short], np.uint64)
+        whole = np.array([self._fingerprint(hashes[low:high]) for low, high in short], np.uint64)
         for text, number in zip(*self._any_size.search(whole)):
             (low, high), item = short[text], self._items[number]
             if high - low < len(item.shingles):
@@ -281,10 +270,12 @@ def _runs(numbers: np.ndarray, step: int) -> Iterator[tuple[int, int]]:
 def _search(
     docs: Iterator[pa.RecordBatch], items: pa.Table, matching: Matching, fields: pa.StructType
 ) -> Iterator[pa.RecordBatch]:
-    block = _Items(items, matching) if len(items) else None
+    widths = items["width"].unique().to_pylist()
+    by_width = [_Items(items.filter(pc.field("width") == width), width, matching) for width in widths]
     for batch in docs:
         for chunk in batches.chunks(batch["text"]):
-            if block and (leaks := block.leaks(batch["text"][chunk])):
+            words = HashedWords(batch["text"][chunk])
+            if leaks := [leak for alike in by_width for leak in alike.leaks(words)]:
                 rows, *found = map(list, zip(*leaks))
                 keys = [batch[name][chunk].take(rows) for name in ("doc_id", *ROW_KEY)]
                 yield batches.record_batch(fields, dict(zip(fields.names, [*keys, *found])))

@@ -17,54 +17,71 @@ _OWN_BLOCK_BITS = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' shingles, end to end, and the offsets at which texts start and the last one ends."""
-    words = batches.plain_words(texts)
-    encoded = pc.dictionary_encode(words.values)
-    distinct = batches.to_numpy(encoded.dictionary.cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64)[batches.to_numpy(encoded.indices)]
-
-    shingles = np.zeros(max(len(hashes) - shingle_words + 1, 0), np.uint64)
-    for skip in range(shingle_words):
-        shingles = (shingles + hashes[skip : skip + len(shingles)]) * _MIXER
-        shingles ^= shingles >> np.uint64(29)
-    owner = words.owner[: len(shingles)]
-    whole = owner == words.owner[shingle_words - 1 :]
-    return shingles[whole], np.searchsorted(owner[whole], np.arange(len(texts) + 1))
-
-
-def simhash(hashes: np.ndarray) -> np.uint64:
-    """The bits that are set in more than half the hashes."""
+class HashedWords:
+    """The words of some texts, without case and punctuation, as hashes that lie end to end."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = batches.plain_words(texts)
+        encoded = pc.dictionary_encode(words.values)
+        distinct = batches.to_numpy(encoded.dictionary.cast(pa.large_binary()))
+        self._hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64)[batches.to_numpy(encoded.indices)]
+        self._owner, self.counts = words.owner, words.total()
+
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles of that many words, and the offsets at which texts start and the last one ends."""
+        shingles = np.zeros(max(len(self._hashes) - width + 1, 0), np.uint64)
+        for skip in range(width):
+            shingles = (shingles + self._hashes[skip : skip + len(shingles)]) * _MIXER
+            shingles ^= shingles >> np.uint64(29)
+        owner = self._owner[: len(shingles)]
+        whole = owner == self._owner[width - 1 :]
+        return shingles[whole], np.searchsorted(owner[whole], np.arange(len(self.counts) + 1))
+
+
+def simhash(hashes: np.ndarray, votes: np.ndarray | None = None) -> np.uint64:
+    """The bits whose hashes have more than half of all ``votes``. By default each hash has one."""
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(axis=0) > len(hashes) // 2).view(np.uint64)[0]
+    ones, total = (bits.sum(axis=0), len(hashes)) if votes is None else (np.einsum("i,ij", votes, bits), votes.sum())
+    return np.packbits(ones > total // 2).view(np.uint64)[0]
 
 
-def window_fingerprints(hashes: np.ndarray, n_starts: int, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size, the SimHash of the windows that start at the first ``n_starts`` hashes; zeros follow the last.
+def window_fingerprints(
+    hashes: np.ndarray, n_starts: int, sizes: Collection[int], votes: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, the :func:`simhash` of the windows at the first ``n_starts`` hashes; zeros follow the last.
 
-    A window has a counter for each of the 64 bits: its ones less half its size, less one. The counters are
-    stored bit-sliced, so that growing all windows by a hash is a ripple of a few word operations, and the
-    plane of their signs is the fingerprint. Each array is valid until the next one is asked for.
+    Each of the 64 bits has a running balance of the votes against it less those for it. A window's balance is the
+    difference of two running ones, and the signs of those differences are its fingerprint. The balances are stored
+    bit-sliced, so a size costs one subtraction of a few word operations, however long its windows are.
+    Each array is valid until the next one is asked for.
     """
-    hashes = np.pad(hashes, (0, max(0, n_starts + max(sizes) - len(hashes))))
-    planes = np.full(((max(sizes) // 2 + 1).bit_length() + 1, n_starts), ~np.uint64(0))
-    planes[-1] = 0
-    carry, spare = np.empty((2, n_starts), np.uint64)
-    for size in range(1, max(sizes) + 1):
-        added = hashes[size - 1 : size - 1 + n_starts]
-        if size % 2:
-            carry[:] = added
-            for plane in planes:
-                np.bitwise_and(plane, carry, out=spare)
-                plane ^= carry
-                carry, spare = spare, carry
-        else:
-            np.invert(added, out=carry)
-            for plane in planes:
-                plane ^= carry
-                carry &= plane
-        if size in sizes:
-            yield size, planes[-1]
+    padding = (0, max(0, n_starts + max(sizes) - len(hashes)))
+    votes = np.int64(1) if votes is None else np.pad(votes, padding)
+    balances = _running_balances(np.pad(hashes, padding), votes, int(max(sizes) * votes.max()).bit_length() + 1)
+    borrow, differ, change = np.empty((3, n_starts), np.uint64)
+    for size in sorted(sizes):
+        digits = int(size * votes.max()).bit_length()
+        ends, starts = balances[:, size : size + n_starts], balances[:, :n_starts]
+        np.bitwise_and(np.invert(ends[0], out=borrow), starts[0], out=borrow)
+        for end, start in zip(ends[1:digits], starts[1:digits]):
+            np.bitwise_xor(end, start, out=differ)
+            np.bitwise_xor(start, borrow, out=change)
+            borrow ^= np.bitwise_and(differ, change, out=change)
+        borrow ^= ends[digits]
+        borrow ^= starts[digits]
+        yield size, borrow
+
+
+def _running_balances(hashes: np.ndarray, votes: np.ndarray, n_planes: int) -> np.ndarray:
+    """Plane *k* has binary digit *k* of all 64 balances before each hash, and after the last, in two's complement."""
+    planes, carry = np.zeros((n_planes, len(hashes) + 1), np.uint64), np.uint64(0)
+    for digit, plane in enumerate(planes):
+        against, in_favour = ((-(signed >> digit & 1)).view(np.uint64) for signed in (votes, -votes))
+        addend = against ^ (hashes & (against ^ in_favour))
+        flips = addend ^ carry
+        np.bitwise_xor.accumulate(flips, out=plane[1:])
+        carry = (addend & carry) | (flips & plane[:-1])
+    return planes
 
 
 class HammingIndex:

@@ -28,6 +28,25 @@ def test_window_fingerprints_equal_counting_each_window():
             assert found[::7].tolist() == expected and simhash(hashes[:size]) == expected[0]
 
 
+def test_weighted_window_fingerprints_equal_counting_each_vote():
+    random = np.random.default_rng(1)
+    hashes, votes = random.integers(0, 2**64, 400, dtype=np.uint64), random.integers(1, 17, 400)
+    hashes[100:], votes[200:] = hashes[100:] >> np.uint64(1) | np.uint64(1), 16
+    for size, found in window_fingerprints(hashes, 250, {1, 2, 16, 33, 128}, votes):
+        windows = [slice(start, start + size) for start in range(0, 250, 20)]
+        expected = [plain.majority(np.repeat(hashes[window], votes[window]).tolist()) for window in windows]
+        assert found[::20].tolist() == expected and simhash(hashes[:size], votes[:size]) == expected[0]
+
+
+def test_items_of_one_word_and_of_thousands_are_found(spark):
+    items = ["Capital of Burkina Faso?", "Ouagadougou", "?!", prose("essay", 5000)]
+    texts = [items[0], "The CAPITAL of Burkina-Faso: Ouagadougou.", "Capital of Burkina", "Faso", f"So {items[3]}"]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    assert rows_of(leaks, "doc_id", "item_id", "first_word", "n_words", "distance") == [
+        (0, 0, 0, 4, 0), (1, 0, 1, 4, 0), (1, 1, 5, 1, 0), (4, 3, 1, 5000, 0)
+    ]
+
+
 @pytest.mark.parametrize("radius", [0, 3, 4, 11])
 def test_the_multi_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     random = np.random.default_rng(radius)
@@ -64,9 +83,10 @@ def test_copied_and_lightly_edited_items_are_found_and_fragments_are_not(spark,
         (1, 1, 16_380, 15, 1.0),
         (2, 2, 10, 120, pytest.approx(111 / 121)),
         (3, 2, 0, 116, pytest.approx(112 / 116)),
+        (6, 3, 37, 3, 1.0),
     ]
-    assert [row["item_ids"] for row in by_id(flag_contaminated(docs, leaks))] == [[1], [1], [2], [2], [], [], []]
-    assert rows_of(drop_contaminated(docs, leaks)) == list(enumerate(texts))[4:]
+    assert [row["item_ids"] for row in by_id(flag_contaminated(docs, leaks))] == [[1], [1], [2], [2], [], [], [3]]
+    assert rows_of(drop_contaminated(docs, leaks)) == list(enumerate(texts))[4:6]
 
 
 def test_copies_that_only_just_reach_the_threshold_are_found_and_those_just_below_are_not(spark):
