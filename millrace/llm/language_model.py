@@ -1,89 +1,72 @@
 """A hidden Markov language model, trained on a whole corpus by Baum-Welch.
 
-A text is its words, split at ASCII white space and with A to Z in lower case, and then an end token. The
-states emit *symbols*: one for each frequent token, and one for all others. Which of those others was meant
-follows their smoothed counts, which stay in a distributed table. So the model has a fixed size, and yet gives
-every token of the corpus its own probability.
+A text is its words, split at ASCII white space and with A to Z in lower case, and then an end token. Every token of the
+training texts gets its own probability in each state; see :mod:`millrace.llm.emissions`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches, markov
-from millrace.llm.frames import stored, text_or_empty
+from millrace.llm.emissions import BACKGROUND, LOOKUP_TOKENS, SHARES, SMOOTHING, TEXT_BYTES
+from millrace.llm.emissions import Decoder, Emissions, Sequences, by_length, packed, tokens_of
+from millrace.llm.frames import intermediate_tables, stored, text_or_empty
 from millrace.llm.markov import Chain
-from millrace.operators.joins import join_lookups, join_series
 
-# No word is empty, so the empty token can stand for the end.
-END = ""
-# Added to the count of every known token, and of one more that stands for all unknown ones.
-SMOOTHING = 0.1
-
-# The counts of this many tokens, the most frequent ones up to this length, travel with the tasks.
-LOOKUP_TOKENS = 262_144
-LOOKUP_TOKEN_BYTES = 64
-
-_TEXT_BYTES = 4 * batches.CHUNK_BYTES
-_PENDING_COUNTS = 1_000_000
+_BUCKETS = 2**16
+_PENDING_COUNTS = 750_000
+_SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. The first ``len(chain.emission) - 1`` rows of ``frequent`` are the symbols' tokens."""
+    """A fitted model: the probabilities of the first state, of each state after another, and of each token."""
+
+    initial: np.ndarray
+    transition: np.ndarray
+    emissions: Emissions
+    warm_up_curve: tuple[float, ...]
 
-    counts: DataFrame
-    frequent: pa.Table
-    n_tokens: int
-    n_distinct: int
-    chain: Chain
-    training_curve: tuple[float, ...]
+    @property
+    def n_tokens(self) -> int:
+        """The number of tokens in the training texts."""
+        return self.emissions.n_tokens
 
 
 def fit_language_model(
-    docs: DataFrame, states: int = 8, iterations: int = 5, symbols: int = 32_768, lookup_tokens: int = LOOKUP_TOKENS
+    docs: DataFrame, states: int = 8, iterations: int = 1, warm_up: int = 4, lookup_tokens: int = LOOKUP_TOKENS
 ) -> LanguageModel:
-    """Count the tokens of all whole texts, and train the hidden states on all of them.
+    """Train the hidden states on all whole texts.
 
-    In each iteration, a task adds up the expected counts of its texts and Spark sums those of all tasks.
-    Only that sum of ``symbols`` times ``states`` numbers is collected. ``training_curve`` has the log10
-    likelihood of the corpus's symbols before each iteration.
+    In each iteration a task adds up the expected counts of its texts, and Spark sums those of all tasks by token.
+    Each of the ``iterations`` after the first has to join those sums back to the texts. So a good start is found
+    more cheaply, by ``warm_up`` iterations in which the states emit hashes of tokens; ``warm_up_curve`` has the log10
+    likelihood before each of those.
 
-    A null text is empty, and still has its end token. Repeated rows count again. Without rows, the model
-    knows no token and gives every text the probability 1.
+    A null text is empty, and still has its end token. Texts of any length count in full, and repeated rows count
+    again. Without rows, the model knows no token and gives every text the probability 1.
     """
-    if not 1 <= symbols <= 2**16:
-        raise ValueError("symbols must be between 1 and 65536")
-    texts = docs.select(text_or_empty().alias("text"))
-    partial_counts = texts.mapInArrow(_count_tokens, "token string, n long")
-    counts = stored(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = _most_frequent(counts, lookup_tokens)
-
-    # Tokens that were seen once share the last symbol, which teaches the states how to expect new ones.
-    own = frequent["n"].to_numpy()[: symbols - 1]
-    totals = np.append(own[own > 1], n_tokens - own[own > 1].sum())
-    encode = partial(_encode, vocabulary=frequent["token"].combine_chunks()[: len(totals) - 1])
-    sequences = texts.select(batches.per_text(encode, "symbols binary", _TEXT_BYTES)["symbols"].alias("symbols"))
-    sequences = stored(_by_length(sequences))
-
-    chain, curve = _first_guess(totals, states), []
-    pseudo_counts = (SMOOTHING + 0.01 * totals[:, None]) / states
-    for _ in range(iterations):
-        seen, likelihood = _expected_counts(sequences, chain)
-        chain = Chain(seen.initial + SMOOTHING, seen.transition + SMOOTHING, seen.emission + pseudo_counts).normalized()
-        curve.append(likelihood)
-    return LanguageModel(counts, frequent, n_tokens, n_distinct, chain, tuple(curve))
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"))
+    with intermediate_tables(docs.sparkSession):
+        chain, curve = _warm_up(texts, states, warm_up)
+    by_hash = partial(_by_hash, emission=chain.emission)
+    chain, emissions = _iterate(by_length(texts, "text"), by_hash, chain, lookup_tokens)
+    for _ in range(iterations - 1):
+        chain, emissions = _iterate(emissions.encode(texts), Decoder(emissions), chain, lookup_tokens)
+    return LanguageModel(chain.initial, chain.transition, emissions, curve)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,150 +75,128 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns per row ``doc_id``, ``n_tokens``, ``n_known`` (those that training saw), ``base_score`` (by the
     smoothed token counts alone), ``score`` (by the model, over all paths of states) and its ``perplexity``.
 
-    A null text is empty and has one token. Ids may be null or repeat. No rows in, no rows out.
+    A null text is empty and has one token, and no length makes a score underflow. Ids may be null or repeat, and equal
+    texts score alike. Other columns aren't read, so their names don't matter. No rows in, no rows out.
     """
-    n_own = len(model.chain.emission) - 1
-    look_up = partial(_look_up, frequent=model.frequent, n_own=n_own)
-    schema = "symbols binary, n_known long, n_shared long, own_logs double, shared_logs double, others array<string>"
-    rows = docs.select("doc_id", F.inline(F.array(batches.per_text(look_up, schema, _TEXT_BYTES))))
-    rows = stored(_by_length(rows).withColumn("row", F.monotonically_increasing_id()))
-
-    others = rows.select("row", F.explode("others").alias("token"))
-    found = (
-        join_lookups(others, model.counts, ["token"])
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("found_logs"))
-    )
-    chained = rows.withColumns(
-        {
-            "n_tokens": (F.octet_length("symbols") / 2).cast("long"),
-            "chain_score": _chain_score(model.chain, F.col("symbols")),
-        }
-    ).drop("symbols", "others")
-    scored = join_series(chained, found, ["row"], "left").fillna(0, ["n_found", "found_logs"])
-
-    n_known = F.col("n_known") + F.col("n_found")
-    shared_logs = F.col("shared_logs") + F.col("found_logs") + (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
-    all_mass = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    shared_tokens = model.n_tokens - int(model.frequent["n"].to_numpy()[:n_own].sum())
-    shared_mass = shared_tokens + SMOOTHING * (model.n_distinct - n_own + 1)
-    return scored.select(
-        "doc_id",
-        "n_tokens",
-        n_known.alias("n_known"),
-        (F.col("own_logs") + shared_logs - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
-        (F.col("chain_score") + shared_logs - F.col("n_shared") * math.log10(shared_mass)).alias("score"),
-    ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
-
-
-def _tokens(texts: pa.Array) -> batches.Pieces:
-    """A text that ends in white space splits into a last, empty piece, which is its end token."""
-    space, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
-    pieces = batches.Pieces.of(
-        pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), space, nothing))
-    )
-    is_last = np.append(pieces.owner[1:] != pieces.owner[:-1], True)
-    return pieces.where(is_last | (batches.to_numpy(pc.binary_length(pieces.values)) > 0))
-
-
-def _count_tokens(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.rename_columns(["token", "n"]).to_batches()
-
-    pending = []
-    for batch in docs:
-        for chunk in batches.chunks(batch["text"], _TEXT_BYTES):
-            pending.append(pa.RecordBatch.from_struct_array(pc.value_counts(_tokens(batch["text"][chunk]).values)))
-            if sum(map(len, pending)) > _PENDING_COUNTS:
-                yield from summed(pending)
-                pending = []
-    if pending:
-        yield from summed(pending)
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` tokens by falling count: as many whole bins of a logarithmic histogram as fit."""
-    short = counts.where(F.octet_length("token") <= LOOKUP_TOKEN_BYTES)
-    bins = sorted(short.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect(), reverse=True)
-    totals = accumulate(tokens for _, _, tokens in bins)
-    floor = min((least for (_, least, _), total in zip(bins, totals) if total <= limit), default=2**63 - 1)
-    chosen = short.where(F.col("n") >= floor).toArrow()
-    return chosen.sort_by([("n", "descending"), ("token", "ascending")]).combine_chunks()
-
+    decode, fields = Decoder(model.emissions), batches.arrow_type(_SCORE_SCHEMA)
+    all_mass = math.log10(model.n_tokens + SMOOTHING * (model.emissions.n_distinct + 1))
+    with_emission = partial(Chain, model.initial, model.transition)
 
-def _by_length(sequences: DataFrame) -> DataFrame:
-    """Texts of similar length are processed together, because a trellis takes as many steps as its longest."""
-    return sequences.sortWithinPartitions(F.octet_length("symbols"))
+    def figures(texts: Sequences) -> list[np.ndarray]:
+        starts = np.cumsum(texts.lengths) - texts.lengths
+        by_count = (np.minimum(texts.n, 1), np.log10(texts.n + SMOOTHING) - all_mass)
+        scores = markov.log10_likelihoods(with_emission(texts.emission), texts.symbols, texts.lengths)
+        return [texts.lengths, *(np.add.reduceat(values[texts.symbols], starts) for values in by_count), scores]
 
+    def score(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, partition):
+            columns = [batch["doc_id"], *map(np.concatenate, zip(*map(figures, decode(batch))))]
+            yield batches.record_batch(fields, dict(zip(fields.names, columns)))
 
-def _packed(tokens: batches.Pieces, symbols: np.ndarray) -> pa.Array:
-    """Each text's symbols as a binary value, with two bytes for each."""
-    offsets = 2 * np.append(0, np.cumsum(tokens.total()))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols.astype("<u2"))]
-    return pa.Array.from_buffers(pa.large_binary(), tokens.n_texts, buffers)
+    encoded = model.emissions.encode(docs.select(F.col("doc_id").cast("long"), "text"))
+    scored = encoded.drop("others").mapInArrow(score, _SCORE_SCHEMA)
+    return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _encode(texts: pa.Array, vocabulary: pa.Array) -> dict[str, pa.Array]:
-    tokens = _tokens(texts)
-    return {"symbols": _packed(tokens, batches.positions_in(tokens.values, vocabulary))}
+def _iterate(
+    rows: DataFrame, decode: Callable[[pa.RecordBatch], Iterator[Sequences]], chain: Chain, lookup_tokens: int
+) -> tuple[Chain, Emissions]:
+    """One iteration over all tokens. The counts of first states and transitions travel as rows without a token."""
+    states, with_emission = len(chain.initial), partial(Chain, chain.initial, chain.transition)
+    names = [f"state{state}" for state in range(states)]
 
+    def counts(tokens: pa.Array, moves: np.ndarray, n: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
+        by_state = dict(zip(names, np.ascontiguousarray(shares.T, np.int64)))
+        return pa.record_batch({"token": tokens.cast(pa.string()), "move": moves, "n": n, **by_state})
 
-def _look_up(texts: pa.Array, frequent: pa.Table, n_own: int) -> dict[str, pa.Array | np.ndarray]:
-    """Symbols, what the frequent tokens add to the scores, and the other tokens, whose counts need a join."""
-    tokens = _tokens(texts)
-    places = batches.positions_in(tokens.values, frequent["token"].combine_chunks())
-    logs = np.append(np.log10(frequent["n"].to_numpy() + SMOOTHING), 0)[places]
-    return {
-        "symbols": _packed(tokens, np.minimum(places, n_own)),
-        "n_known": tokens.total(places < len(frequent)),
-        "n_shared": tokens.total(places >= n_own),
-        "own_logs": tokens.total(logs * (places < n_own)),
-        "shared_logs": tokens.total(logs * (places >= n_own)),
-        "others": tokens.where(places == len(frequent)).lists(),
-    }
-
-
-def _first_guess(totals: np.ndarray, states: int) -> Chain:
-    """States that last long and differ at random. Iterations amplify what stays alike within a text."""
-    noise = np.random.default_rng(0).lognormal(0, 0.5, (len(totals), states))
-    transition = np.eye(states) + 0.01 / states
-    return Chain(np.ones(states), transition, (totals[:, None] + SMOOTHING) * noise).normalized()
-
+    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts)
+        sums = [(name, "sum") for name in table.column_names[1:]]
+        totals = table.group_by("token", use_threads=False).aggregate(sums)
+        return totals.rename_columns(table.column_names).to_batches(65_536)
 
-def _unpacked(sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Symbols and lengths of a batch of packed sequences, a few at a time."""
-    for chunk in batches.chunks(sequences, 2 * markov.TRELLIS_SYMBOLS):
-        data, offsets = batches.raw_bytes(sequences[chunk])
-        yield data.view("<u2"), np.diff(offsets) // 2
+    def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moves, pending = np.zeros((1 + states, states)), []
+        for texts in (texts for batch in partition for texts in decode(batch)):
+            if sum(map(len, pending)) > _PENDING_COUNTS:
+                yield from summed(pending)
+                pending = []
+            seen, _ = markov.expected_counts(with_emission(texts.emission), texts.symbols, texts.lengths, shares=SHARES)
+            moves += np.vstack([seen.initial, seen.transition])
+            n = np.bincount(texts.symbols)
+            pending.append(counts(texts.tokens, np.zeros_like(n), n, seen.emission))
+        if pending:
+            yield from summed(pending)
+            numbers = np.arange(len(moves))
+            yield counts(pa.nulls(len(moves)), numbers, np.zeros_like(numbers), np.rint(moves * SHARES))
+
+    parts = rows.mapInArrow(count, f"token string, {', '.join(f'{name} long' for name in ('move', 'n', *names))}")
+    totals = F.sum("n").alias("n"), F.array(*map(F.sum, names)).alias("shares")
+    table = stored(parts.groupBy("token", "move").agg(*totals))
+    moves = np.full((1 + states, states), SMOOTHING)
+    for row in table.where("token IS NULL").collect():
+        moves[row.move] += np.array(row.shares) / SHARES
+    moves /= moves.sum(axis=1, keepdims=True)
+    emissions = Emissions.of(table.where("token IS NOT NULL").drop("move"), states, lookup_tokens)
+    return replace(chain, initial=moves[0], transition=moves[1:]), emissions
+
+
+def _hashed(texts: pa.Array) -> tuple[batches.Pieces, pa.DictionaryArray, np.ndarray]:
+    """The tokens of some texts, the distinct ones among them, and the bucket of each of those."""
+    tokens = tokens_of(texts)
+    encoded = pc.dictionary_encode(tokens.values)
+    distinct = batches.to_numpy(encoded.dictionary.cast(pa.large_binary()))
+    return tokens, encoded, np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32).astype("<u2")
+
+
+def _buckets(texts: pa.Array) -> dict[str, pa.Array]:
+    tokens, encoded, buckets = _hashed(texts)
+    return {"symbols": packed(tokens, buckets[batches.to_numpy(encoded.indices)])}
+
+
+def _by_hash(batch: pa.RecordBatch, emission: np.ndarray) -> Iterator[Sequences]:
+    """Texts whose tokens start out with the emissions of their buckets."""
+    for chunk in batches.chunks(batch["text"], TEXT_BYTES):
+        tokens, encoded, buckets = _hashed(batch["text"][chunk])
+        symbols = batches.to_numpy(encoded.indices)
+        yield Sequences(symbols, tokens.total(), np.zeros(len(buckets)), emission[buckets], encoded.dictionary)
+
+
+def _warm_up(texts: DataFrame, states: int, iterations: int) -> tuple[Chain, tuple[float, ...]]:
+    """States start out lasting long and differing at random. Iterations amplify what stays alike within a text."""
+    buckets = batches.per_text(_buckets, "symbols binary", TEXT_BYTES)["symbols"].alias("symbols")
+    sequences = stored(by_length(texts.select(buckets), "symbols"))
+    totals = _summed(sequences, (_BUCKETS, 1), lambda symbols, _: np.bincount(symbols, minlength=_BUCKETS)[:, None])
+    noise = np.random.default_rng(0).lognormal(0, 0.5, (_BUCKETS, states))
+    chain = Chain(np.ones(states), np.eye(states) + 0.01 / states, (totals + 1 / _BUCKETS) * noise).normalized()
+
+    def expected(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarray:
+        seen, likelihood = markov.expected_counts(chain, symbols, lengths)
+        return np.vstack([np.full(states, likelihood), seen.initial, seen.transition, seen.emission])
+
+    curve, prior = [], (SMOOTHING * np.minimum(totals, 1) + BACKGROUND * totals + 1 / _BUCKETS) / states
+    for _ in range(iterations):
+        sums = _summed(sequences, (2 + states + _BUCKETS, states), partial(expected, chain=chain))
+        chain = Chain(sums[1] + SMOOTHING, sums[2 : 2 + states] + SMOOTHING, sums[2 + states :] + prior).normalized()
+        curve.append(float(sums[0, 0]))
+    return chain, tuple(curve)
 
 
-def _expected_counts(sequences: DataFrame, chain: Chain) -> tuple[Chain, float]:
-    """Each task's counts are the rows of one matrix: likelihood, initial states, transitions, emissions."""
-    states = len(chain.initial)
-    shape, names = (2 + states + len(chain.emission), states), [f"state{state}" for state in range(states)]
+def _summed(sequences: DataFrame, shape: tuple[int, int], measure: Callable[..., np.ndarray]) -> np.ndarray:
+    """The sum of a matrix of fixed shape, which ``measure`` makes of symbols and lengths, over all sequences."""
+    names = [f"column{number}" for number in range(shape[1])]
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros(shape)
         for batch in partition:
-            for symbols, lengths in _unpacked(batch["symbols"]):
-                seen, likelihood = markov.expected_counts(chain, symbols, lengths)
-                matrix[0, 0] += likelihood
-                matrix[1:] += np.vstack([seen.initial, seen.transition, seen.emission])
+            for chunk in batches.chunks(batch["symbols"], 2 * markov.TRELLIS_SYMBOLS):
+                data, offsets = batches.raw_bytes(batch["symbols"][chunk])
+                matrix += measure(data.view("<u2"), np.diff(offsets) // 2)
         used = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch({"row": used, **{name: matrix[used, state] for state, name in enumerate(names)}})
+        yield pa.record_batch({"row": used, **{name: matrix[used, number] for number, name in enumerate(names)}})
 
     parts = sequences.mapInArrow(count, ", ".join(["row long", *(f"{name} double" for name in names)]))
     summed = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     total = np.zeros(shape)
     total[summed["row"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
-    return Chain(total[1], total[2 : 2 + states], total[2 + states :]), float(total[0, 0])
-
-
-def _chain_score(chain: Chain, packed: Column) -> Column:
-    @F.arrow_udf("double")
-    def chain_score(sequences: pa.Array) -> pa.Array:
-        scores = (markov.log10_likelihoods(chain, symbols, lengths) for symbols, lengths in _unpacked(sequences))
-        return pa.array(np.concatenate([[], *scores]))
-
-    return chain_score(packed)
+    return total

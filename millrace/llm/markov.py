@@ -43,12 +43,15 @@ def log10_likelihoods(
 
 
 def expected_counts(
-    chain: Chain, symbols: np.ndarray, lengths: np.ndarray, segment: int = SEGMENT_SYMBOLS
+    chain: Chain, symbols: np.ndarray, lengths: np.ndarray, segment: int = SEGMENT_SYMBOLS, shares: int | None = None
 ) -> tuple[Chain, float]:
-    """How often each state starts a sequence, follows another and emits each symbol; and the log10 likelihood."""
+    """How often each state starts a sequence, follows another and emits each symbol; and the log10 likelihood.
+
+    With ``shares``, every emission is counted as that many whole shares, whose sums don't depend on their order.
+    """
     totals, likelihood = [0, 0, 0], 0.0
     for trellis in _trellises(chain, symbols, lengths, segment):
-        totals = [total + part for total, part in zip(totals, trellis.expected_counts())]
+        totals = [total + part for total, part in zip(totals, trellis.expected_counts(shares))]
         likelihood += trellis.log10_likelihoods().sum()
     return Chain(*totals), likelihood
 
@@ -136,7 +139,7 @@ class _Trellis:
         """Each segment's probability, given the ones before it."""
         return np.add.reduceat(np.log10(self._scales[self._places, 0]), self._starts)
 
-    def expected_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def expected_counts(self, shares: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The backward pass, which yields the counts of initial states, transitions and emissions."""
         chain, segments = self._chain, self._segments
         evidence = chain.emission.take(self._symbols, axis=0)
@@ -153,6 +156,8 @@ class _Trellis:
             np.dot(ahead, reverse, out=backward[before])
             moves += np.dot(self._forward[before].T, ahead)
         posterior = np.multiply(backward, self._forward, out=backward)
-        emission = np.column_stack([np.bincount(self._symbols, state, len(chain.emission)) for state in posterior.T])
         initial = posterior[self._places[self._starts[segments.is_first]]].sum(axis=0)
+        if shares:
+            np.rint(np.multiply(posterior, shares, out=posterior), out=posterior)
+        emission = np.column_stack([np.bincount(self._symbols, state, len(chain.emission)) for state in posterior.T])
         return initial, moves * chain.transition, emission

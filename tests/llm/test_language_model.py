@@ -6,20 +6,32 @@ import math
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millrace.llm.emissions import SHARES, tokens_of
 from millrace.llm.language_model import fit_language_model, score_texts
 from millrace.llm.markov import Chain, expected_counts, log10_likelihoods
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose
+from tests.tables import rows_of
 
 LANGUAGES = (("ka", "lo", "mi", "É"), ("zu", "wy", "xe", "qo"))
+RARE = ("a" * 100, "b" * 100)
 TRAINING = [None, "", " \n", *(prose(n, 40 + n, LANGUAGES[n % 2]) for n in range(80))]
+TRAINING += [f"{prose(0, 20, language)} {token} {prose(1, 20, language)}" for language, token in zip(LANGUAGES, RARE)]
+
+
+def as_plain_chain(model) -> tuple[tuple[str, ...], Chain]:
+    """All known tokens, and the model as matrices with a last row for unknown ones."""
+    tokens, n, shares = zip(*rows_of(model.emissions.table, "token", "n", "shares"))
+    weights = np.array([*shares, [0] * 3]) / SHARES + (0.1 + 0.01 * np.array([*n, 0])[:, None]) / 3
+    return tokens, Chain(model.initial, model.transition, weights).normalized()
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRAINING), states=3, iterations=6, symbols=180, lookup_tokens=250)
+    return fit_language_model(documents(spark, TRAINING), states=3, warm_up=5, lookup_tokens=250)
 
 
 @pytest.mark.parametrize("segment", [1, 2, 100])
@@ -57,13 +69,13 @@ def test_a_long_sequence_does_not_underflow():
 
 
 def test_each_iteration_raises_the_likelihood(model):
-    assert all(earlier < later for earlier, later in pairwise(model.training_curve))
+    assert all(earlier < later for earlier, later in pairwise(model.warm_up_curve))
 
 
 def test_unseen_texts_get_exact_counts_and_a_better_score_than_those(spark, model):
     texts = [None, "Unknown words\x0bonly ", *(prose(-n, 150, LANGUAGES[n % 2]) for n in range(1, 20))]
     counts, found = plain.token_counts(TRAINING), by_id(score_texts(documents(spark, texts), model))
-    assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts)) and len(counts) > 250
+    assert (model.n_tokens, model.emissions.n_distinct) == (counts.total(), len(counts)) and len(counts) > 250
     for text, row in zip(texts, found):
         expected = plain.unigram_score(text, counts, counts.total())
         assert (row["n_tokens"], row["n_known"], row["base_score"]) == pytest.approx(expected)
@@ -74,5 +86,26 @@ def test_unseen_texts_get_exact_counts_and_a_better_score_than_those(spark, mode
 def test_all_texts_of_one_word_add_up_to_the_chance_of_such_a_text(spark, model):
     words = [*(token for token in plain.token_counts(TRAINING) if token), "never-seen"]
     total = math.fsum(10 ** row["score"] for row in by_id(score_texts(documents(spark, words), model)))
-    ends = model.chain.emission[model.frequent["token"].to_pylist().index("")]
-    assert total == pytest.approx(model.chain.initial * (1 - ends) @ model.chain.transition @ ends)
+    tokens, chain = as_plain_chain(model)
+    ends = chain.emission[tokens.index("")]
+    assert total == pytest.approx(chain.initial * (1 - ends) @ chain.transition @ ends)
+
+
+def test_a_further_iteration_equals_baum_welch_on_one_matrix_of_all_tokens(spark, model):
+    further = fit_language_model(documents(spark, TRAINING), states=3, iterations=2, warm_up=5, lookup_tokens=0)
+    tokens, chain = as_plain_chain(model)
+    texts = tokens_of(pa.array([text or "" for text in TRAINING])).lists().to_pylist()
+    sequences = [list(map(tokens.index, text)) for text in texts]
+    corpus = np.concatenate(sequences), np.array(list(map(len, sequences)))
+    seen, likelihood = expected_counts(chain, *corpus, shares=SHARES)
+    assert rows_of(further.emissions.table, "token", "shares") == list(zip(tokens, seen.emission.tolist()))
+
+    scores = [row["score"] for row in by_id(score_texts(documents(spark, TRAINING), further))]
+    assert scores == pytest.approx(log10_likelihoods(as_plain_chain(further)[1], *corpus)) and sum(scores) > likelihood
+
+
+def test_long_tokens_that_were_seen_once_have_their_own_emissions(spark, model):
+    texts = [f"{prose(-1, 30, language)} {token}" for language in LANGUAGES for token in RARE]
+    scores = (row["score"] for row in by_id(score_texts(documents(spark, texts), model)))
+    fitting, foreign, also_foreign, also_fitting = scores
+    assert fitting > foreign + 0.5 and also_fitting > also_foreign + 0.5
