@@ -10,6 +10,7 @@ TERMS = {
     "MPL": "copyleft",
     "LGPL": "copyleft",
     "CC-BY-SA": "copyleft",
+    "GFDL": "copyleft",
     "GPL": "copyleft",
     "AGPL": "copyleft",
     "CC-BY-ND": "restricted",
@@ -37,7 +38,10 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+    ),
     "LGPL": (
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation.",
@@ -50,6 +54,10 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation.",
     ),
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
@@ -57,41 +65,82 @@ NOTICES = {
     ),
 }
 
-# The names by which short notices call a family's licences, and their SPDX identifiers.
+# The names by which titles and short notices call a family's licences, and their SPDX identifiers.
 NAMES = {
-    "public-domain": ("CC0 1.0", "the Unlicense"),
-    "MIT": ("the MIT License",),
-    "BSD": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License"),
-    "Apache": ("the Apache License", "the Apache License, Version 2.0", "Apache 2.0"),
-    "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "MPL": ("the Mozilla Public License", "MPL 2.0"),
-    "LGPL": ("the GNU Lesser General Public License", "the LGPL"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL": ("the GNU General Public License", "the GNU General Public License, version 3", "the GPL"),
-    "AGPL": ("the GNU Affero General Public License", "the AGPL"),
-    "CC-BY-ND": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC": (
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
+    "public-domain": ("CC0", "Unlicense"),
+    "MIT": ("MIT License", "MIT License (MIT)"),
+    "BSD": ("BSD License", "BSD 3-Clause License"),
+    "Apache": ("Apache License", "Apache 2.0"),
+    "CC-BY": ("CC BY", "Creative Commons Attribution License"),
+    "MPL": ("Mozilla Public License", "MPL"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"),
+    "CC-BY-SA": ("CC BY-SA",),
+    "GFDL": ("GNU Free Documentation License", "GFDL"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"),
+    "CC-BY-ND": ("CC BY-ND",),
+    "CC-BY-NC": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"),
+}
+# How the versions of the Creative Commons licences spell their conditions.
+CONDITIONS = {
+    "CC-BY-SA": ("ShareAlike", "Share Alike"),
+    "CC-BY-ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "CC-BY-NC": ("NonCommercial", "Non-Commercial"),
 }
 IDENTIFIERS = {
     "public-domain": ("CC0-1.0", "Unlicense"),
     "MIT": ("MIT",),
-    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "BSD": ("BSD", "BSD-3-Clause"),
     "Apache": ("Apache-2.0",),
     "CC-BY": ("CC-BY-4.0",),
     "MPL": ("MPL-2.0",),
-    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
+    "LGPL": ("LGPL-3.0",),
     "CC-BY-SA": ("CC-BY-SA-4.0",),
-    "GPL": ("GPL-2.0", "GPL-3.0"),
+    "GFDL": ("GFDL-1.3",),
+    "GPL": ("GPL-3.0",),
     "AGPL": ("AGPL-3.0",),
     "CC-BY-ND": ("CC-BY-ND-4.0",),
     "CC-BY-NC": ("CC-BY-NC-4.0",),
 }
-GRANTS = ("Licensed under", "Released under", "This work is licensed under", "Distributed under", "Available under")
+FIELDS = ("SPDX-License-Identifier:", "License:")
+GRANTS = (
+    "Licensed under", "Released under", "This work is licensed under", "Distributed under", "Available under",
+    "Distributed under the terms of",
+)
+
+# The other families that a licence's own text speaks of, without granting them.
+CITED = {
+    "MPL": ("LGPL", "GPL", "AGPL"),
+    "LGPL": ("GPL",),
+    "GFDL": ("CC-BY-SA", "GPL"),
+    "GPL": ("LGPL", "AGPL"),
+    "AGPL": ("GPL",),
+}
+
+# Words that are passed over, like numbers, so that all versions of a licence read alike.
+FILLERS = (
+    "a", "an", "the", "v", "version", "international", "unported", "generic", "universal", "january", "february",
+    "march", "april", "june", "july", "august", "september", "october", "november", "december",
+)
+
+# Words that tell licences apart. A notice must have exactly those of its template.
+KEY_WORDS = frozenset(
+    """cc0 unlicense mit bsd apache mozilla mpl gnu gfdl lesser lgpl lgplv3 gpl gplv2 gplv3 affero agpl agplv3
+    cc attribution sa sharealike alike nd noderivatives noderivs derivs derivatives derivative
+    nc noncommercial commercial reserved""".split()
+)
+
+# Words that deny or suppose what follows in their clause. The last is what remains of "n't".
+DENIALS = frozenset("not no never neither nor cannot none formerly previously if unless whether would t".split())
+
+# Ways to name a licence without granting it.
+MENTIONS = (
+    "This work is not licensed under {}.",
+    "It is no longer available under {}.",
+    "We have never released anything under {}.",
+    "The article compares {} with other options.",
+    "What does {} allow?",
+)
 
 # Text that often stands before a notice without changing it.
 PREAMBLES = ("Copyright (c) 2020 The Authors.", "Copyright 2019 The Company. All rights reserved.", "This project is")
@@ -113,10 +162,30 @@ LOOKALIKES = (
 )
 
 
+def names() -> list[tuple[str, str]]:
+    """Every name of a licence, with its family."""
+    further = ["", *CONDITIONS["CC-BY-SA"], *CONDITIONS["CC-BY-ND"]]
+    spelled = {**CONDITIONS, "CC-BY-NC": [f"{first} {then}" for first in CONDITIONS["CC-BY-NC"] for then in further]}
+    return [
+        *((family, name) for family, own in NAMES.items() for name in own),
+        *((family, f"Creative Commons Attribution {part} License") for family, own in spelled.items() for part in own),
+    ]
+
+
+def titles() -> list[tuple[str, str]]:
+    """The names that state a licence when they are a whole paragraph."""
+    return [(family, name) for family, name in names() if "License" in name or name.startswith("CC")]
+
+
 def templates() -> list[tuple[str, str]]:
-    """Every known wording, as pairs of a family and a text."""
+    """Every wording that states a licence wherever it stands, as pairs of a family and a text."""
     return [
         *((family, text) for family, texts in NOTICES.items() for text in texts),
-        *((family, f"{grant} {name}.") for family, names in NAMES.items() for name in names for grant in GRANTS),
-        *((family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names),
+        *((family, f"{grant} {name}.") for family, name in names() for grant in GRANTS),
+        *((family, f"{field} {name}") for family, own in IDENTIFIERS.items() for name in own for field in FIELDS),
     ]
+
+
+def non_notices() -> list[str]:
+    """Sentences that use the words of notices, or the names of licences, and grant nothing."""
+    return [*LOOKALIKES, *(mention.format(name) for _, name in names() for mention in MENTIONS)]

@@ -1,16 +1,18 @@
 """Finding licence notices with a paragraph classifier, and confirming them against templates.
 
-The classifier is a multinomial logistic regression on which words and word pairs a paragraph has. It learns
-the families from reworded templates, and the class *unknown* from paragraphs of the corpus itself.
+The classifier is a multinomial logistic regression on which words and word pairs a paragraph has. It learns the
+families from reworded templates and titles, and the class *unknown* from denials, from mere mentions of licences and
+from paragraphs of the corpus itself.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm import batches
+from millrace.llm import batches, license_templates
 from millrace.llm.frames import hashed_sample, text_or_empty, with_fields
-from millrace.llm.license_templates import LOOKALIKES, PREAMBLES, TERMS, templates
+from millrace.llm.license_matching import Paragraph, Wording
+from millrace.llm.license_templates import CITED, FILLERS, PREAMBLES, TERMS
 
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *TERMS)
 
-# A line of at most this many bytes that stops in mid-sentence was wrapped, and its paragraph goes on.
-WRAPPED_LINE_BYTES = 120
-SAMPLE_PARAGRAPH_BYTES = 4000
-
-_VARIANTS = 16
+_VARIANTS_PER_CLASS = 120
+_HELD_OUT_SHARE = 0.2
+# So many examples without any n-gram say that such a paragraph is unknown, also where the corpus is small.
+_BLANKS = 3000
 _SCHEMA = (
     "license string, terms string, families array<string>, "
     "notices array<struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>>"
@@ -44,6 +46,16 @@ class Features:
     columns: np.ndarray
     n_rows: int
 
+    @classmethod
+    def of(cls, gram_sets: Sequence[Collection[int]]) -> Features:
+        """One row for each set of n-grams."""
+        rows = np.repeat(np.arange(len(gram_sets)), list(map(len, gram_sets)))
+        return cls(rows, np.fromiter(chain.from_iterable(gram_sets), np.int64), len(gram_sets))
+
+    def lists(self) -> pa.ListArray:
+        """Each paragraph's n-grams."""
+        return batches.Pieces(pa.array(self.columns), self.rows, self.n_rows).lists()
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a dense matrix that has a row per n-gram."""
         return np.column_stack([np.bincount(self.rows, part[self.columns], self.n_rows) for part in weights.T.copy()])
@@ -51,28 +63,27 @@ class Features:
 
 @dataclass(frozen=True)
 class Grams:
-    """The n-grams of the templates: first the ``words``, then the ``pairs``, each a number made of two words'."""
+    """The n-grams of all labelled wordings: the ``words``, then the ``pairs``, each a number made of two words'."""
 
     words: pa.Array
     pairs: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Grams:
-        """All words and word pairs of some texts. Numbers are left out, so that all versions of a licence are alike."""
+        """All words and word pairs of some texts. Numbers and fillers are passed over."""
         words = batches.plain_words(texts)
-        vocabulary = pc.unique(words.values.filter(pc.invert(pc.utf8_is_digit(words.values))))
-        return cls(vocabulary, np.unique(_word_pairs(words, vocabulary)[2]))
+        vocabulary = pc.unique(pa.concat_arrays([pa.array(FILLERS, words.values.type), words.values]))
+        return cls(vocabulary, np.unique(_word_pairs(words, vocabulary)[-1]))
 
     def __len__(self) -> int:
         return len(self.words) + len(self.pairs)
 
     def find(self, paragraphs: pa.Array) -> Features:
         """Which of the n-grams each whole paragraph has, ordered by paragraph."""
-        words = batches.plain_words(paragraphs)
-        ids, firsts, pairs = _word_pairs(words, self.words)
+        owner, ids, firsts, pairs = _word_pairs(batches.plain_words(paragraphs), self.words)
         places = np.searchsorted(self.pairs, pairs) % len(self.pairs)
         singles, known = ids < len(self.words), self.pairs[places] == pairs
-        rows = np.concatenate([words.owner[singles], words.owner[firsts[known]]])
+        rows = np.concatenate([owner[singles], owner[firsts[known]]])
         columns = np.concatenate([ids[singles], len(self.words) + places[known]])
         cells = np.sort(rows * len(self) + columns)
         return Features(*np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(self)), len(paragraphs))
@@ -80,12 +91,12 @@ class Grams:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights for each n-gram and each of ``CLASSES``, and each family's templates as word pairs."""
+    """Calibrated weights for each n-gram and each of ``CLASSES``, and each family's wordings."""
 
     grams: Grams
     weights: np.ndarray
     bias: np.ndarray
-    template_pairs: dict[str, list[frozenset[int]]]
+    wordings: dict[str, list[Wording]]
 
     def probabilities(self, features: Features) -> np.ndarray:
         """For each paragraph, the probability of each of ``CLASSES``."""
@@ -97,53 +108,65 @@ def fit_license_model(
 ) -> LicenseModel:
     """Train the classifier. ``examples`` may add labelled paragraphs, as pairs of a class and a text.
 
-    At most ``max_paragraphs`` lines of ``docs``, chosen by hash, teach it the class unknown, unless they
-    resemble a template. A fifth of all examples is held out, to fit the temperature and the bias of that
-    class. An empty table leaves only the built-in sentences to learn from.
+    At most ``max_paragraphs`` lines of ``docs``, chosen by hash and of any length, teach it the class unknown, unless
+    they resemble a template. The temperature and the bias of that class are fitted on a fifth of the wordings, which
+    a first model has never seen in any variant. An empty table leaves only the built-in sentences to learn from.
     """
-    known = templates()
-    grams = Grams.of(pa.array([text for _, text in (*known, *examples)]))
-    template_pairs: dict[str, list[frozenset[int]]] = {}
-    for (family, _), found in zip(known, _gram_sets(grams, [text for _, text in known])):
-        template_pairs.setdefault(family, []).append(frozenset(gram for gram in found if gram >= len(grams.words)))
-
-    sample = _sample_lines(docs, max_paragraphs)
-    everything = [pairs for family in template_pairs.values() for pairs in family]
-    plain = [text for text, found in zip(sample, _gram_sets(grams, sample)) if _similarity(found, everything) < 0.4]
-    labelled = _training_set(known, plain, examples)
-
-    def encoded(part: list[tuple[str, str]]) -> tuple[Features, np.ndarray]:
-        return grams.find(pa.array([text for _, text in part])), np.array([CLASSES.index(name) for name, _ in part])
-
-    held_out, held_out_classes = encoded(labelled[: len(labelled) // 5])
-    weights, bias = _softmax_regression(*encoded(labelled[len(labelled) // 5 :]), len(grams))
+    notices = [*license_templates.templates(), *(example for example in examples if example[0] != UNKNOWN)]
+    titles = license_templates.titles()
+    wordings: dict[str, list[Wording]] = {}
+    for number, (family, text) in enumerate([*notices, *titles]):
+        if words := Paragraph(text).words:
+            wordings.setdefault(family, []).append(Wording(words, is_title=number >= len(notices)))
+
+    unknown = [*license_templates.non_notices(), *(text for name, text in examples if name == UNKNOWN)]
+    names, texts = zip(*notices, *titles, *((UNKNOWN, text) for text in unknown))
+    grams = Grams.of(pa.array(texts))
+    found, preambles = (list(map(set, grams.find(pa.array(part)).lists().to_pylist())) for part in (texts, PREAMBLES))
+    pairs = [{gram for gram in own if gram >= len(grams.words)} for own in found[: len(notices)]]
+
+    def resembles_notice(line: set[int]) -> bool:
+        return max(line, default=0) >= len(grams.words) and any(len(own & line) > 0.4 * len(own) for own in pairs)
+
+    plain = [line for line in _sample_lines(docs, grams, max_paragraphs) if not resembles_notice(line)]
+    groups = _training_groups(list(zip(map(CLASSES.index, names), found)), preambles, plain, len(grams.words))
+
+    def encoded(part: list[tuple[int, list[set[int]]]]) -> tuple[Features, np.ndarray]:
+        classes = np.array([number for number, variants in part for _ in variants])
+        return Features.of([variant for _, variants in part for variant in variants]), classes
+
+    split = int(len(groups) * _HELD_OUT_SHARE)
+    held_out, held_out_classes = encoded(groups[:split])
+    weights, bias = _softmax_regression(*encoded(groups[split:]), len(grams))
     sharpness, shift = _calibration(held_out.times(weights) + bias, held_out_classes)
-    return LicenseModel(grams, weights * sharpness, bias * sharpness + shift, template_pairs)
+    weights, bias = _softmax_regression(*encoded(groups), len(grams))
+    return LicenseModel(grams, weights * sharpness, bias * sharpness + shift, wordings)
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.7
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
     """Classify every paragraph of every text, and return each row with what was found.
 
-    ``notices`` are the paragraphs (numbered from 0) that have a family with ``min_probability``. One is
-    ``confirmed`` if it holds ``min_similarity`` of the word pairs of a template of that family. ``families``
-    are those confirmed, ``license`` is the most restrictive of them or ``unknown``, and ``terms`` says what
-    it allows. A reservation of rights gives way to any licence that the same document grants.
+    ``notices`` are the paragraphs (numbered from 0) that have a family with ``min_probability``; of two equally
+    likely ones the more restrictive. A notice is ``confirmed`` if a stretch of it has ``min_similarity`` to a wording
+    of that family, isn't denied, and names no further condition. ``families`` are those confirmed, except those that
+    a licence merely cites under its own title. ``license`` is the most restrictive of them or ``unknown``, and
+    ``terms`` says what it allows. A reservation of rights gives way to any licence that the same document grants.
 
-    A null or empty text has no notices. Rows are scanned one by one and without a shuffle, so repeated rows
-    get equal results. No rows in, no rows out.
+    A null or empty text has no notices, and texts and lines of any length are read in full. Rows are scanned one by
+    one and without a shuffle, so repeated rows get equal results. Columns named like a result are replaced.
+    No rows in, no rows out.
     """
     scan = partial(_scan, model=model, min_probability=min_probability, min_similarity=min_similarity)
     return with_fields(docs, batches.per_text(scan, _SCHEMA))
 
 
 def paragraphs(texts: pa.Array) -> batches.Pieces:
-    """The lines of each text that have a letter or digit, with wrapped lines joined again."""
+    """The lines of each text, joined until one ends a sentence or has no letter or digit."""
     lines = batches.lines(texts)
     filled = batches.matches(lines.values, r"[\pL\pN]")
-    wrapped = filled & (batches.to_numpy(pc.binary_length(lines.values)) <= WRAPPED_LINE_BYTES)
-    wrapped[wrapped] = ~batches.matches(lines.values.filter(wrapped), r"[.!?]\s*$")
+    wrapped = filled & ~batches.matches(lines.values, r"[.!?]\s*$")
     continues = np.append(False, wrapped[:-1] & (np.diff(lines.owner) == 0))
     lines, firsts = lines.where(filled), np.flatnonzero(~continues[filled])
     grouped = pa.ListArray.from_arrays(np.append(firsts, len(lines.values)).astype(np.int32), lines.values)
@@ -152,71 +175,68 @@ def paragraphs(texts: pa.Array) -> batches.Pieces:
 
 def _scan(texts: pa.Array, model: LicenseModel, min_probability: float, min_similarity: float) -> dict[str, list]:
     pieces = paragraphs(texts)
-    features = model.grams.find(pieces.values)
-    probabilities = model.probabilities(features)
+    probabilities = model.probabilities(model.grams.find(pieces.values))
     notices: list[list[tuple]] = [[] for _ in range(len(texts))]
+    cited: dict[int, set[str]] = {}
     for piece in np.flatnonzero(probabilities[:, 1:].max(axis=1) >= min_probability).tolist():
-        best, owner = 1 + probabilities[piece, 1:].argmax(), pieces.owner[piece]
-        found = set(features.columns[slice(*np.searchsorted(features.rows, [piece, piece + 1]))].tolist())
-        similarity = _similarity(found, model.template_pairs[CLASSES[best]])
-        number = piece - int(np.searchsorted(pieces.owner, owner))
-        notices[owner].append(
-            (number, CLASSES[best], probabilities[piece, best], similarity, similarity >= min_similarity)
-        )
-
-    families = [sorted({notice[1] for notice in own if notice[-1]}, key=CLASSES.index) for own in notices]
+        best, owner = len(CLASSES) - 1 - probabilities[piece, :0:-1].argmax(), pieces.owner[piece]
+        family, number = CLASSES[best], piece - int(np.searchsorted(pieces.owner, owner))
+        similarity, is_title = Paragraph(pieces.values[piece].as_py()).best_match(model.wordings[family])
+        notices[owner].append((number, family, probabilities[piece, best], similarity, similarity >= min_similarity))
+        if is_title and similarity >= min_similarity:
+            cited[owner] = cited.get(owner, set(CITED.get(family, ()))) - {family}
+
+    confirmed = ({notice[1] for notice in own if notice[-1]} - cited.get(n, set()) for n, own in enumerate(notices))
+    families = [sorted(names, key=CLASSES.index) for names in confirmed]
     strictest = [([name for name in names if name != "proprietary"] or names or [UNKNOWN])[-1] for names in families]
     terms = [TERMS.get(name, UNKNOWN) for name in strictest]
     return {"license": strictest, "terms": terms, "families": families, "notices": notices}
 
 
-def _word_pairs(words: batches.Pieces, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's place in the vocabulary, where two known words follow each other, and a number for those pairs."""
+def _word_pairs(words: batches.Pieces, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each word's text and place in the vocabulary, where two known ones meet, and those pairs' numbers."""
     ids = batches.positions_in(words.values, vocabulary)
+    counts = (ids >= len(FILLERS)) & ~batches.to_numpy(pc.ascii_is_decimal(words.values))
+    owner, ids = words.owner[counts], ids[counts]
     known = ids < len(vocabulary)
-    firsts = np.flatnonzero(known[:-1] & known[1:] & (np.diff(words.owner) == 0))
-    return ids, firsts, ids[firsts] * len(vocabulary) + ids[firsts + 1]
-
+    firsts = np.flatnonzero(known[:-1] & known[1:] & (np.diff(owner) == 0))
+    return owner, ids, firsts, ids[firsts] * len(vocabulary) + ids[firsts + 1]
 
-def _gram_sets(grams: Grams, texts: list[str]) -> list[set[int]]:
-    found = grams.find(pa.array(texts, pa.string()))
-    return [set(part.tolist()) for part in np.split(found.columns, np.searchsorted(found.rows, range(1, len(texts))))]
 
-
-def _similarity(found: set[int], wordings: list[frozenset[int]]) -> float:
-    return max(len(pairs & found) / len(pairs) for pairs in wordings)
-
-
-def _sample_lines(docs: DataFrame, limit: int) -> list[str]:
-    """One line from each of at most ``limit`` documents, unless it is blank or very long."""
+def _sample_lines(docs: DataFrame, grams: Grams, limit: int) -> list[set[int]]:
+    """The n-grams of one line from each of at most ``limit`` documents. The lines themselves stay on the executors."""
     lines = docs.select(F.xxhash64("text").alias("draw"), F.split(text_or_empty(), "\n").alias("lines"))
-    line = F.get("lines", F.pmod("draw", F.size("lines")).cast("int"))
-    picked = lines.select("draw", F.when(F.octet_length(line) <= SAMPLE_PARAGRAPH_BYTES, line).alias("line"))
-    sample = hashed_sample(picked, F.col("draw"), limit).select(F.make_valid_utf8("line")).toArrow()
-    return list(dict.fromkeys(filter(None, sample.column(0).to_pylist())))
+    picked = lines.select("draw", F.get("lines", F.pmod("draw", F.size("lines")).cast("int")).alias("text"))
+    found = batches.per_text(lambda texts: {"grams": grams.find(texts).lists()}, "grams array<int>")["grams"]
+    sample = hashed_sample(picked, F.col("draw"), limit).select("draw", found.alias("grams")).toArrow()
+    return list(map(set, sample.sort_by("draw")["grams"].to_pylist()))
 
 
-def _training_set(
-    known: list[tuple[str, str]], plain: list[str], examples: Sequence[tuple[str, str]]
-) -> list[tuple[str, str]]:
-    """Templates and lookalikes as they are, after a preamble, or within plain text; plain text; lone words."""
+def _training_groups(
+    wordings: list[tuple[int, set[int]]], preambles: list[set[int]], plain: list[set[int]], n_words: int
+) -> list[tuple[int, list[set[int]]]]:
+    """Classes with the variants of one text, in random order.
+
+    A wording comes as it is, with an n-gram less, after a preamble, or within plain text. Plain text and lone words
+    are unknown.
+    """
     chance = random.Random(0)
 
-    def variant(name: str, text: str) -> str:
-        words = text.split()
-        if len(words) > 12 and chance.random() < 0.5:
-            del words[chance.randrange(8)]
-        before = [chance.choice(PREAMBLES)] if name != UNKNOWN and chance.random() < 0.4 else []
-        around = [chance.choice(plain)] if plain and chance.random() < 0.4 else []
-        return " ".join([*around, *before, *words] if chance.random() < 0.5 else [*before, *words, *around])
-
-    wordings = [*known, *((UNKNOWN, text) for text in LOOKALIKES)]
-    labelled = [(name, variant(name, text)) for name, text in wordings for _ in range(_VARIANTS)]
-    vocabulary = [word for _, text in known for word in text.split()]
-    scraps = [" ".join(chance.sample(vocabulary, size)) for size in (0, 1) for _ in range(len(labelled) // 4)]
-    labelled += [*((UNKNOWN, text) for text in (*plain, *scraps)), *examples]
-    chance.shuffle(labelled)
-    return labelled
+    def variant(number: int, grams: set[int]) -> set[int]:
+        kept = set(chance.sample(sorted(grams), len(grams) - (len(grams) > 12)))
+        before = chance.choice(preambles) if CLASSES[number] != UNKNOWN and chance.random() < 0.4 else set()
+        return kept | before | (chance.choice(plain) if plain and chance.random() < 0.4 else set())
+
+    # Families with few wordings get more variants of each, so that none is drowned out.
+    sizes = Counter(number for number, _ in wordings)
+    groups = [
+        (number, [grams, *(variant(number, grams) for _ in range(max(1, _VARIANTS_PER_CLASS // sizes[number])))])
+        for number, grams in wordings
+    ]
+    lone_words = [{word} for word in range(n_words) if all(grams != {word} for _, grams in wordings)]
+    groups += [(CLASSES.index(UNKNOWN), [grams]) for grams in (*plain, *lone_words, *[set()] * _BLANKS)]
+    chance.shuffle(groups)
+    return groups
 
 
 def _softmax_regression(

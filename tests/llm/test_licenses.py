@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import re
+import textwrap
+from itertools import pairwise
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from millrace.llm import licenses
-from millrace.llm.license_templates import templates
+from millrace.llm.license_templates import DENIALS, FILLERS, KEY_WORDS, NOTICES, templates
 from tests.llm.corpus import by_id, documents, prose
 
 REWORDED = {
@@ -21,6 +27,15 @@ REWORDED = {
     "These maps are licensed under CC BY 4.0.": "CC-BY",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "© Nobody Ltd, all rights reserved": "proprietary",
+    "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND",
+    "It is licensed under a Creative Commons Attribution Non-Commercial 4.0 International License.": "CC-BY-NC",
+    "MIT License": "MIT",
+    "Name: something\nLicense: MIT\nAuthor: Nobody": "MIT",
+    "This text is not available under CC BY 4.0.": "unknown",
+    "This work is not licensed under the MIT License.": "unknown",
+    "The data isn't released under the Apache License.": "unknown",
+    "Licensed under CC BY 4.0 for non-commercial use.": "unknown",
+    "The MIT License is short.": "unknown",
     "She lost her license after the general public complained about the noise.": "unknown",
     "The rights of all tenants are protected under the law.": "unknown",
     "Apache helicopters were released from service under the last government.": "unknown",
@@ -61,3 +76,70 @@ def test_plain_text_is_unknown_with_a_high_but_finite_confidence(model):
     probabilities = model.probabilities(model.grams.find(pa.array([prose(n + 0.5, 50) for n in range(100)])))
     assert probabilities.sum(axis=1) == pytest.approx(np.ones(100))
     assert (probabilities[:, 0] > 0.95).all() and (probabilities[:, 0] < 1).all()
+
+
+def test_a_notice_is_found_at_any_wrap_width_and_a_licence_is_not_what_it_cites(spark, model):
+    wrapped = [textwrap.fill(NOTICES[family][0], width) for family in ("MIT", "BSD") for width in (20, 120, 132, 150)]
+    citing = "You may combine it with a work licensed under the GNU Affero General Public License."
+    titled = [f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{citing}", f"MIT License\n\n{citing}", citing]
+    found = by_id(licenses.scan_licenses(documents(spark, [*wrapped, *titled]), model))
+    assert [row["license"] for row in found] == [*["MIT"] * 4, *["BSD"] * 4, "GPL", "AGPL", "AGPL"]
+
+
+def test_lines_of_any_length_are_learnt_from(spark, model):
+    [grams] = licenses._sample_lines(documents(spark, [f"{'word ' * 50_000} software"]), model.grams, 10)
+    assert model.grams.words.take(list(grams)).to_pylist() == ["software"]
+
+
+def test_of_equally_likely_families_the_more_restrictive_is_named(spark, model):
+    undecided = licenses.LicenseModel(model.grams, 0 * model.weights, 0 * model.bias, model.wordings)
+    [row] = by_id(licenses.scan_licenses(documents(spark, ["Anything."]), undecided, min_probability=0))
+    assert [notice["family"] for notice in row["notices"]] == ["proprietary"] and row["license"] == "unknown"
+
+
+def plain_similarity(text: str, wording) -> float:
+    """Try every stretch of the text against a wording."""
+
+    def distance(stretch):
+        row = list(range(len(stretch) + 1))
+        for word in wording.words:
+            above, row = row, [row[0] + 1]
+            for n, other in enumerate(stretch):
+                row.append(min(above[n] + (word != other), above[n + 1] + 1, row[n] + 1))
+        return row[-1]
+
+    parts = enumerate(re.split(r"[.!?;]\s", text.lower()))
+    found = [(word, n) for n, part in parts for word in re.findall(r"license:|\w+", part)]
+    words, clauses = zip(*((word, n) for word, n in found if not word.isdigit() and word not in FILLERS))
+    stretches = [(0, len(words))] if wording.is_title else [(a, b) for b in range(len(words) + 1) for a in range(b)]
+    edits, start, _, end = min((distance(words[a:b]), a, -b, b) for a, b in stretches)
+    before = {words[n] for n in range(max(start - 6, 0), start) if clauses[n] == clauses[start]}
+    after = {words[n] for n in range(end, min(end + 3, len(words))) if clauses[n] == clauses[end - 1]}
+    own, stretch = set(wording.words), set(words[start:end])
+    holds = not DENIALS & (before | stretch - own) and KEY_WORDS & (stretch | after) == KEY_WORDS & own
+    return holds * (1 - edits / max(len(wording.words), end - start))
+
+
+def test_scores_and_confirmations_equal_plain_python(spark, model):
+    random, vocabulary = Random(0), model.grams.words.to_pylist()
+    columns = {word: n for n, word in enumerate(vocabulary)}
+    for n, pair in enumerate(model.grams.pairs.tolist(), len(vocabulary)):
+        columns[tuple(vocabulary[word] for word in divmod(pair, len(vocabulary)))] = n
+
+    def garbled(text: str) -> str:
+        words = text.split()
+        words.insert(random.randrange(len(words) + 1), random.choice(["not", "2024", "hereby", "NC", "it;", "the"]))
+        return " ".join(words)
+
+    def notice(text: str) -> tuple:
+        words = [word for word in re.findall(r"\w+", text.lower()) if not word.isdigit() and word not in FILLERS]
+        logits = model.bias + sum(model.weights[columns[gram]] for gram in {*words, *pairwise(words)} & columns.keys())
+        family = licenses.CLASSES[1 + logits[1:].argmax()]
+        similarity = max(plain_similarity(text, wording) for wording in model.wordings[family])
+        probability = math.exp(max(logits[1:])) / sum(map(math.exp, logits))
+        return 0, family, pytest.approx(probability), similarity, similarity >= 0.8
+
+    texts = [garbled(text) for _, text in random.sample(templates(), 80)]
+    found = by_id(licenses.scan_licenses(documents(spark, texts), model, min_probability=0))
+    assert [tuple(row["notices"][0].values()) for row in found] == list(map(notice, texts))
+    assert 20 < sum(row["license"] == "unknown" for row in found) < 60
