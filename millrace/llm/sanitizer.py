@@ -29,6 +29,8 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 # Spark walks to a substring from the start of its text, so many excerpts are cut from blocks of this many characters.
 _BLOCK = 1024
+# Forming this many pairs is about as much work as moving a row, which decides into how many blocks a document is cut.
+_PAIRS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,13 @@ class Policy:
     Entities are all e-mail addresses, IP addresses, card and phone numbers, and the stated ``names``. A term
     co-occurs with an entity in every document that has both, however far apart. It is risky if it
     does so in ``min_texts`` different texts and its disclosure reaches ``threshold``. A risky term is
-    generalised to its first ``stem_length`` characters and an asterisk, or removed if that is risky too.
+    generalised to its first ``stem_length`` characters and an asterisk, or removed if that is risky too, for any
+    entity of the document. By default one text is evidence enough, so the rare name beside an address goes as well.
     """
 
     names: Sequence[str] = ()
     threshold: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
 
     @property
@@ -60,8 +63,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     kinds may overlap, and then share one mask; a term within an entity has no span of its own.
 
     A document without an entity is never changed, and isn't shuffled. A null text is empty. Repeated rows
-    count as documents but not as different texts. Ids may be null or repeat. A text takes time in proportion to
-    its length, plus its recurring entities times its rare terms. No rows in, no rows out.
+    count as documents but not as different texts. Ids may be null or repeat. A text of any length is masked in
+    full. Other columns aren't read, so their names don't matter. No rows in, no rows out.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     has_entity = reduce(operator.or_, (detector.occurs_in(F.col("text")) for detector in policy.detectors))
@@ -69,7 +72,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = materialize(_mentions(holders, policy.detectors))
 
     masks = mentions.select("id", "kind", "start", "end", F.format_string("[%s]", F.upper("kind")).alias("mask"))
-    masks = masks.unionByName(_term_masks(holders, mentions, _risky_terms(texts, holders, mentions, policy)))
+    masks = masks.unionByName(_term_masks(holders, _risky_forms(texts, holders, mentions, policy), policy))
     kinds = [*(detector.kind for detector in policy.detectors), "term"]
     untouched = texts.where(~has_entity).select("doc_id", "text", F.array().cast(_SPANS))
     return _apply(holders, masks, kinds).union(untouched)
@@ -118,87 +121,103 @@ def _mentions(holders: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return entities.where(F.col("entity").isNotNull()).drop("match")
 
 
-def _risky_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` with each ``term`` that reveals it, the documents ``with_term``, and the term's ``mask``."""
+def _risky_forms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Per document ``id``, each ``term`` or generalisation in it that is risky for any of its entities.
+
+    A rare one is risky on the strength of that document alone, for its rarest entity. Only the others need their
+    co-occurrences counted, and only with entities that recur.
+    """
     n_documents = texts.count()
-    counted = _co_occurrences(texts, holders, _recurring_entities(mentions, n_documents, policy), policy)
-    share = disclosure(F.col("together"), F.col("with_term"), F.col("with_entity"), n_documents)
-    risky = materialize(counted.where(share >= policy.threshold).select("entity", "term", "with_term"))
 
-    is_stem = F.col("term").endswith("*")
-    stems = risky.where(is_stem).select("entity", F.col("term").alias("stem"), F.lit(True).alias("stem_is_risky"))
-    judged = join_series(
-        risky.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy)), stems, ["entity", "stem"], "left"
-    )
-    is_safe = F.col("stem_is_risky").isNull() & (F.length("term") > policy.stem_length)
-    return judged.select("entity", "term", "with_term", F.when(is_safe, F.col("stem")).otherwise(REMOVED).alias("mask"))
+    def reveals(together: Column, with_entity: str) -> Column:
+        share = disclosure(together, F.col("with_term"), F.col(with_entity), n_documents)
+        return F.coalesce(share >= policy.threshold, F.lit(False))
+
+    named = _named_entities(mentions, n_documents, policy)
+    forms = _rare_forms(texts, holders, named, policy)
+    at_once = reveals(F.lit(1), "rarest") & F.lit(policy.min_texts <= 1)
+    recurring, doubtful = named.where("with_entity > 1"), forms.where(~at_once & F.expr("with_term > 1 AND recurs"))
+    found = forms.where(at_once).select("id", "term")
+    if doubtful.isEmpty():
+        return found
+
+    wanted = materialize(doubtful.groupBy("term").agg(F.max("with_term").alias("count")))
+    involved = stored(join_lookups(forms.where("recurs"), wanted.drop("count"), ["term"], counts=wanted))
+    pairs = _co_occurrences(involved, recurring).where(F.col("n_texts") >= policy.min_texts)
+    risky = materialize(pairs.where(reveals(F.col("together"), "with_entity")).select("entity", "term", "with_term"))
+    # A fair share of a term's documents name each entity that it reveals, so this join is no larger than the last.
+    work = risky.groupBy("term").agg((F.max("with_term") * F.least(F.count("*"), F.lit(ROWS_PER_SALT))).alias("count"))
+    suspects = join_lookups(doubtful.select("id", "term"), risky.drop("with_term"), ["term"], counts=work)
+    return found.union(join_series(suspects, recurring, ["id", "entity"], "left_semi").select("id", "term").distinct())
 
 
-def _recurring_entities(mentions: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+def _named_entities(mentions: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
     """Each document's distinct entities, with the documents ``with_entity`` and the ``most`` that a risky term is in.
 
-    A more frequent term stays under the threshold even if all the entity's documents have it. Entities that are
-    named by the very same documents, as told by a 128-bit digest, lead to the same masks, so one stands for all.
+    A more frequent term stays under the threshold even if all the entity's documents have it. Of those documents,
+    the ``busiest`` names the most entities. Entities that are named by the very same documents, as told by a 128-bit
+    digest, lead to the same masks, so one stands for all.
     """
-    named = materialize(mentions.select("id", "entity").distinct())
+    distinct = mentions.select("id", "entity").distinct()
+    named = materialize(distinct.withColumn("n_entities", F.count("*").over(Window.partitionBy("id"))))
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "id")) for half in range(2)))
     entities = materialize(
         named.groupBy("entity")
-        .agg(F.count("*").alias("count"), digest.alias("documents"))
+        .agg(F.count("*").alias("count"), digest.alias("documents"), F.expr("max_by(id, (n_entities, id)) AS busiest"))
         .where(F.col("count") >= policy.min_texts)
-        .groupBy("count", "documents")
+        .groupBy("count", "documents", "busiest")
         .agg(F.min("entity").alias("entity"))
         .drop("documents")
     )
     most = F.ceil(F.col("count") * F.pow(n_documents / F.col("count"), 1 - policy.threshold))
-    recurring = join_lookups(named, entities, ["entity"], counts=entities)
-    return materialize(recurring.select("id", "entity", F.col("count").alias("with_entity"), most.alias("most")))
+    counted = join_lookups(named, entities, ["entity"], counts=entities).withColumn("most", most)
+    return materialize(counted.selectExpr("id", "entity", "count AS with_entity", "most", "busiest"))
 
 
-def _co_occurrences(texts: DataFrame, holders: DataFrame, named: DataFrame, policy: Policy) -> DataFrame:
-    """In how many documents an entity and a term, or its generalisation, stand ``together``.
+def _rare_forms(texts: DataFrame, holders: DataFrame, named: DataFrame, policy: Policy) -> DataFrame:
+    """The terms and generalisations of each document that are rare enough, with the documents ``with_term``.
 
-    Only pairs that can't be risky are left out.
+    Each row also has its text's ``version``, the documents with its ``rarest`` entity, and whether any ``recurs``.
     """
     term = F.explode(_vocabulary(_terms(F.col("text")), policy)).alias("term")
-    frequencies = materialize(texts.select(term).groupBy("term").count().where(F.col("count") >= policy.min_texts))
-    own_terms = (
-        join_series(holders, named.groupBy("id").agg(F.max("most").alias("most")), ["id"])
-        .withColumn("version", F.xxhash64("text"))
-        .select("id", "version", "most", term)
-    )
-    rare = (
-        join_lookups(own_terms, frequencies, ["term"], counts=frequencies)
-        .where(F.col("count") <= F.col("most"))
-        .select("id", "version", "term", F.col("count").alias("with_term"))
-    )
-    return (
-        join_series(rare, named, ["id"])
-        .where(F.col("with_term") <= F.col("most"))
-        .groupBy("entity", "with_entity", "term", "with_term")
-        .agg(F.count("*").alias("together"), F.count_distinct("version").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+    frequencies = stored(texts.select(term).groupBy("term").count().where(F.col("count") >= policy.min_texts))
+    limits = named.groupBy("id").agg(
+        F.max("most").alias("most"), F.min("with_entity").alias("rarest"), (F.max("with_entity") > 1).alias("recurs")
     )
+    versions = join_series(holders, limits, ["id"]).withColumn("version", F.xxhash64("text"))
+    own_terms = versions.select("id", "version", "most", "rarest", "recurs", term)
+    rare = join_lookups(own_terms, frequencies, ["term"], counts=frequencies).where(F.col("count") <= F.col("most"))
+    return stored(rare.withColumnRenamed("count", "with_term").drop("most"))
 
 
-def _term_masks(holders: DataFrame, mentions: DataFrame, risky: DataFrame) -> DataFrame:
-    """Where the risky terms of an entity stand in the documents that name it.
+def _co_occurrences(forms: DataFrame, named: DataFrame) -> DataFrame:
+    """For each entity and form that stand ``together`` in two documents or more, in how many, and in how many texts.
 
-    Each distinct term of a document is judged once, against the entities that it gives away. A fair share of the
-    term's documents name each of those, so that join is about as large as the co-occurrences were.
+    At least one of those isn't the entity's busiest. So pairs are formed only in its other documents and merely looked
+    up in that one, and a directory of thousands of entities costs next to nothing. What is left of such work is
+    dealt out in blocks of terms, and never stays in one task.
     """
-    risky = materialize(risky)
-    named = materialize(
-        join_lookups(mentions, risky.select("entity").distinct(), ["entity"]).select("id", "entity").distinct()
-    )
-    places = locate(join_series(holders, named.select("id").distinct(), ["id"], "left_semi"), {"term": TERM})
-    places = materialize(places.withColumn("term", F.lower("match")).drop("match"))
-
-    work = risky.groupBy("term").agg((F.max("with_term") * F.least(F.count("*"), F.lit(ROWS_PER_SALT))).alias("count"))
-    suspects = join_lookups(places.select("id", "term").distinct(), risky.drop("with_term"), ["term"], counts=work)
-    strictest = F.when(F.bool_or(F.col("mask") == REMOVED), REMOVED).otherwise(F.min("mask"))
-    due = join_series(suspects, named, ["id", "entity"], "left_semi").groupBy("id", "term").agg(strictest.alias("mask"))
-    return join_series(places, due, ["id", "term"]).select("id", "kind", "start", "end", "mask")
+    others = named.where("id <> busiest")
+    sizes = (rows.groupBy("id").agg(F.count("*").alias(name)) for rows, name in ((forms, "forms"), (others, "named")))
+    work = join_series(*sizes, ["id"]).selectExpr("id", f"forms * named div {_PAIRS_PER_ROW} AS count")
+    pair = ["entity", "with_entity", "busiest", "term", "with_term"]
+    formed = join_lookups(forms, others, ["id"], counts=work).where("with_term <= most")
+    seen = materialize(formed.groupBy(*pair, "version").count())
+    asked = seen.select(*pair, F.col("busiest").alias("id")).distinct()
+    also = join_series(asked, forms.select("id", "term", "version"), ["id", "term"]).select(*pair, "version", F.lit(1))
+    totals = (F.sum("count").alias("together"), F.count_distinct("version").alias("n_texts"))
+    return seen.union(also).groupBy(*pair).agg(*totals).where("together > 1")
+
+
+def _term_masks(holders: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    """Where each document's risky terms stand, and their ``mask``: their generalisation, unless that is risky too."""
+    is_stem = F.col("term").endswith("*")
+    is_safe = ~F.bool_or(is_stem).over(Window.partitionBy("id", "stem")) & (F.length("term") > policy.stem_length)
+    masked = risky.withColumn("stem", F.when(is_stem, F.col("term")).otherwise(_stem(F.col("term"), policy)))
+    due = stored(masked.select("id", "term", F.when(is_safe, F.col("stem")).otherwise(REMOVED).alias("mask")))
+    places = locate(join_series(holders, due.select("id").distinct(), ["id"], "left_semi"), {"term": TERM})
+    found = join_series(places.withColumn("term", F.lower("match")), due, ["id", "term"])
+    return found.select("id", "kind", "start", "end", "mask")
 
 
 def _apply(holders: DataFrame, masks: DataFrame, kinds: list[str]) -> DataFrame:

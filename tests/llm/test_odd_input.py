@@ -50,10 +50,11 @@ STEPS = {
     "licences": lambda docs, _: licenses.scan_licenses(docs, licenses.fit_license_model(docs)),
     "repeats": lambda docs, _: repeats.remove_repeats(docs, n_batches=2),
     "language model": lambda docs, _: language_model.score_texts(
-        docs, language_model.fit_language_model(docs, iterations=1)
+        docs, language_model.fit_language_model(docs, warm_up=1)
     ),
     "line rules": lambda docs, _: line_rules.clean_lines(docs),
-    "sanitizer": lambda docs, _: sanitizer.sanitize(docs),
+    "sanitizer": lambda docs, _: sanitizer.sanitize(docs, sanitizer.Policy(min_texts=2)),
+    "strict sanitizer": lambda docs, _: sanitizer.sanitize(docs).withColumn("masks", F.size("spans") > 1),
     "simhash": lambda docs, _: simhash.near_duplicate_groups(docs),
     "mixing": lambda docs, _: mixing.mix_sources(docs, exponent=1, epochs=12),
     "decontamination": lambda docs, folder: decontamination.flag_contaminated(docs, leaks(docs, folder)),
@@ -100,6 +101,7 @@ def test_no_step_has_a_cross_join_or_a_row_by_row_function(outcomes):
         ("language model", "n_known", [91, 1, 1, 1, 84, 84, 71, 71, 200_034]),
         ("line rules", "kept", [True, False, False, False, True, True, True, True, True]),
         ("sanitizer", "sanitized", [ROWS[0][1], "", "", ROWS[3][1], *[COPIED.replace("a@example.org", "[EMAIL]")] * 2]),
+        ("strict sanitizer", "masks", [False] * 4 + [True] * 2 + [False] * 3),
         ("simhash", "component_id", [None, 1, 1, 1, 4, 4, 5, 5, 6]),
         ("simhash", "component_size", [1, 3, 3, 3, 2, 2, 1, 1, 1]),
         ("decontamination", "contaminated", [True, *[False] * 7, True]),

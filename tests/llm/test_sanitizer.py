@@ -7,11 +7,15 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+
 from millrace.llm.sanitizer import Policy, sanitize
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose
 from tests.plans import executed_plans
 
+pytestmark = pytest.mark.concurrent
+
 
 def spans(row: dict, *kinds: str) -> list[tuple]:
     return [tuple(span.values()) for span in row["spans"] if span["kind"] in kinds]
@@ -58,7 +62,7 @@ def test_revealing_terms_are_generalised_or_removed_without_python_on_executors(
         "+4111 1111 111@example.org",
     ]
     with executed_plans() as plans:
-        found = by_id(sanitize(documents(spark, texts), Policy(names=["ann example"])))
+        found = by_id(sanitize(documents(spark, texts), Policy(names=["ann example"], min_texts=2)))
     assert not re.search("Python|Pandas|Arrow", "".join(plans))
 
     assert all("The [TERM] qui* [NAME] is at [EMAIL]. " in row["sanitized"] for row in found[:8])
@@ -76,7 +80,7 @@ def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
         *(f"Quillon {body}b{n} bob@example.org" for n in range(8)),
         *(f"{body}c{n} Quillon bob@example.org" for n in range(2)),
     ]
-    found = by_id(sanitize(documents(spark, [*letters, *["and so on"] * 100])))
+    found = by_id(sanitize(documents(spark, [*letters, *["and so on"] * 100]), Policy(min_texts=2)))
     expected = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Zorblax|Quillon", "[TERM]", letter)) for letter in letters]
     assert [row["sanitized"] for row in found[: len(letters)]] == expected
 
@@ -84,19 +88,20 @@ def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
 def test_the_most_frequent_term_that_can_reach_the_threshold_is_masked(spark):
     # The address is made up for the test. With it in 2 of 32 documents, a term in 8 discloses exactly a half.
     texts = [*(f"ab cd {n} ann@example.org" for n in range(2)), *["ab cd"] * 6, "cd", *["other"] * 23]
-    found = by_id(sanitize(documents(spark, texts), Policy(threshold=0.5)))
+    found = by_id(sanitize(documents(spark, texts), Policy(threshold=0.5, min_texts=2)))
     assert [row["sanitized"] for row in found] == ["[TERM] cd 0 [EMAIL]", "[TERM] cd 1 [EMAIL]", *texts[2:]]
 
 
 def test_very_long_runs_take_linear_time(spark):
     texts = ["a" * 500_000 + " @ b@example.org", "1 " * 300_000 + "x.1", "b@" + "c." * 200_000 + "d"]
-    assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts)))] == [
+    assert [row["sanitized"][-9:] for row in by_id(sanitize(documents(spark, texts), Policy(min_texts=2)))] == [
         "@ [EMAIL]", "1 1 1 x.1", "[EMAIL]"
     ]
 
 
-def test_masks_equal_counting_every_entity_with_every_term(spark):
-    random, policy = Random(8), Policy(threshold=0.7)
+@pytest.mark.parametrize("policy", [Policy(), Policy(threshold=0.7, min_texts=2)])
+def test_masks_equal_counting_every_entity_with_every_term(spark, policy):
+    random = Random(8)
 
     def text() -> str:
         words = prose(random.random(), random.randrange(20, 700)).replace("ré", "😀").split()
@@ -132,7 +137,7 @@ def test_masks_equal_counting_every_entity_with_every_term(spark):
             word, stem = forms(term)
             revealed = [entity for _, _, entity in mentions[n] if (entity, word) in risky]
             if revealed and not any(start <= term.start() < end for start, end, _ in mentions[n]):
-                is_safe = len(word) > 3 and not any((entity, stem) in risky for entity in revealed)
+                is_safe = len(word) > 3 and not any((entity, stem) in risky for _, _, entity in mentions[n])
                 masks.append((*term.span(), stem if is_safe else "[TERM]"))
         result = texts[n]
         for start, end, mask in sorted(masks, reverse=True):
@@ -146,5 +151,18 @@ def test_masks_equal_counting_every_entity_with_every_term(spark):
 
 def test_long_logs_that_share_thousands_of_addresses(spark):
     logs = [" ".join(f"é{day} zorblax 10.0.{n % 200}.{n % 11}" for n in range(10_000)) for day in (1, 2)]
-    found = by_id(sanitize(documents(spark, [*logs, "Nothing here."])))
+    found = by_id(sanitize(documents(spark, [*logs, "Nothing here."]), Policy(min_texts=2)))
     assert [row["sanitized"] for row in found[:2]] == [" ".join([f"é{day} [TERM] [IP]"] * 10_000) for day in (1, 2)]
+
+
+def test_the_name_beside_an_address_that_occurs_once_is_masked(spark):
+    texts = ["Write to Zorblax Quillon at zq@example.org", *["Write to the quiet people at home"] * 9, None]
+    found = [row["sanitized"] for row in by_id(sanitize(documents(spark, texts)))]
+    assert found == ["Write to [TERM] qui* at [EMAIL]", *texts[1:-1], ""]
+
+
+def test_a_directory_of_thousands_of_people_who_each_have_a_page_forms_no_pairs_among_them(spark):
+    entries = [f"member{n} at p{n}@example.org" for n in range(4000)]
+    texts = [" ".join(entries), *entries, *(f"member{n} at home" for n in range(4000))]
+    found = [row["sanitized"] for row in by_id(sanitize(documents(spark, texts)))]
+    assert found == [" ".join(["mem* at [EMAIL]"] * 4000), *["mem* at [EMAIL]"] * 4000, *texts[4001:]]
