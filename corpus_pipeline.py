@@ -2,7 +2,7 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. Null texts count as empty, ids may be null or repeat,
-and an empty table stays empty.
+and an empty table stays empty. Long texts, ties and repeated rows are treated as each stage's operator says.
 
 From the command line: ``python corpus_pipeline.py SOURCE OUTPUT [--resume]``.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import decontamination, mixing, rule_ensemble, simhash, site_lines
-from millrace.llm.frames import pack, text_or_empty, unpack
+from millrace.llm.frames import intermediate_tables, pack, text_or_empty, unpack
 from millrace.llm.queries import quality_model, read_table
 from millrace.location import Location
 from millrace.operators.joins import spread
@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, *, resume:
         raise FileExistsError(f"{output} holds stages of another run; resume it or choose a new folder")
     for number, (name, stage) in enumerate(STAGES, 1):
         if not all(complete[:number]):
-            publish(stage(spark, docs, sf_dir), f"{output}/{name}")
+            with intermediate_tables(spark):
+                publish(stage(spark, docs, sf_dir), f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
