@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import let_sql
+
 Knots = Sequence[tuple[float, float]]
 
 
@@ -49,5 +51,13 @@ def rising_curve(knots: str, column: str) -> Column:
     return F.least(left["y"] + (right["y"] - left["y"]) * share, right["y"])
 
 
+def own_curve(knots: str, x: str) -> Column:
+    """Evaluate each row's own curve, a sorted array of ``struct<x, y>``; null without knots."""
+    left, right = f"get({knots}, greatest(passed - 1, 0))", f"get({knots}, least(passed, size({knots}) - 1))"
+    share = f"coalesce(try_divide({x} - {left}.x, {right}.x - {left}.x), 0 * {x})"
+    passed = f"size(filter({knots}, knot -> knot.x <= {x}))"
+    return F.expr(let_sql("passed", passed, f"{left}.y + ({right}.y - {left}.y) * {share}"))
+
+
 def _double(number: float) -> str:
     return f"double('{float(number)!r}')"

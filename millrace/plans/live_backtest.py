@@ -5,22 +5,19 @@ The model's constants are fitted anew at the start of every week, from all that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, ceil_to, elapsed_whole, floor_to, shift, step_start
 from millrace.functions.curves import Knots
-from millrace.functions.numbers import clip
 from millrace.operators.chunks import overlapping_chunks
 from millrace.operators.grid import FillRule
-from millrace.operators.isotonic import isotonic_fit
 from millrace.operators.joins import Facts, attach, join_series
 from millrace.operators.merge import keep_greatest, union_all
-from millrace.plans import calibration, floods, live_model, travel_times
-from millrace.plans.calibration import SANE_LIMIT, thousandths
+from millrace.plans import floods, live_fits
 from millrace.plans.canal_forecast import PEAK_MARGIN
-from millrace.plans.live_model import GROUP
-from millrace.plans.live_series import Limits
+from millrace.plans.live_fits import GROUP
+from millrace.plans.live_model import CONTEXT, Limits, LiveModel
 from millrace.plans.rain import CANAL_LAG
 from millrace.plans.wave_forecast import high_enough
 from millrace.session import materialize
@@ -31,7 +28,7 @@ LEADS_H = (6, 12, 24)
 _SETTLED_AFTER = floods.MAX_TRAVEL + floods.EVENT_GAP + floods.EVENT_MIN_LENGTH + 2 * HOUR
 
 
-def settled_hops(observations: DataFrame) -> DataFrame:
+def settled_hops(observations: DataFrame, gauge_order: DataFrame | None = None) -> DataFrame:
     """The hops of all flood waves, each ``known_at`` the time from which no later reading can change it.
 
     That is when its spell of floods is over. Long gaps aren't filled, since that would look across them.
@@ -45,7 +42,8 @@ def settled_hops(observations: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("site_id").orderBy(F.desc("start_at"), F.desc("gauge"))
     marked = events.withColumn("calm_at", F.when(ends_spell, shift(latest_end, _SETTLED_AFTER)))
     known = marked.select("site_id", "gauge", "peak_at", F.min("calm_at").over(backwards).alias("known_at"))
-    return join_series(floods.wave_chains(events).where("up_gauge IS NOT NULL"), known, ["site_id", "gauge", "peak_at"])
+    hops = floods.wave_chains(events, gauge_order).where("up_gauge IS NOT NULL")
+    return join_series(hops, known, ["site_id", "gauge", "peak_at"])
 
 
 def replay(
@@ -69,32 +67,29 @@ def replay(
             "site_id", "issued_at", F.col("forecast_cm").alias("fixed_cm"), floor_to("issued_at", WEEK).alias("period")
         )
     )
-    periods = Facts(issues.select(*GROUP).distinct(), GROUP, salts=1)
+    spans = issues.groupBy(*GROUP).agg(F.min("issued_at").alias("first_issue"), F.max("issued_at").alias("last_issue"))
+    periods = Facts(spans, GROUP, salts=1)
     heights = aligned.where("height_cm IS NOT NULL").select("site_id", "slot", "height_cm")
 
-    readings = union_all(river, heights.withColumn("height_cm", clip("height_cm", -SANE_LIMIT, SANE_LIMIT)))
-    nearby = union_all(
-        overlapping_chunks(readings, "slot", before=live_model.CONTEXT),
-        overlapping_chunks(_hourly_outlooks(arrivals), "slot", after=max(LEADS_H) * HOUR),
-    )
-    inputs = union_all(
-        issues,
-        periods.attach_to(nearby.withColumn("period", step_start("chunk", WEEK)), "left_semi"),
-        live_model.river_constants(river.withColumn("known_at", ceil_to("slot", WEEK)), periods.table),
-        travel_times.power_laws(join_series(hops, periods.table, ["site_id"]).where("known_at <= period"), GROUP),
-        *_curves_as_of(aligned, periods.table),
-    )
-    forecasts = live_model.issue_forecasts(
-        inputs, [lead * HOUR // QUARTER_HOUR for lead in LEADS_H], wave_knots, limits
+    def by_period(rows: DataFrame, time: str) -> DataFrame:
+        copies = overlapping_chunks(rows, time, before=CONTEXT)
+        return periods.attach_to(copies.withColumn("period", step_start("chunk", WEEK)), "left_semi")
+
+    fits = union_all(
+        live_fits.river_constants(river.withColumn("known_at", ceil_to("slot", WEEK)), periods.table),
+        live_fits.laws_as_of(hops, periods.table),
+        live_fits.curves_as_of(aligned, periods.table),
     )
+    readings, rain = by_period(union_all(river, heights), "slot"), by_period(_hourly_outlooks(arrivals), "known_at")
+    model = LiveModel(periods.table, readings, rain, fits, wave_knots, limits)
+    forecasts = model.forecasts([lead * HOUR // QUARTER_HOUR for lead in LEADS_H], every=HOUR)
     return join_series(join_series(forecasts, heights, ["site_id", "slot"]), issues, ["site_id", "issued_at"]).select(
         "site_id",
         "issued_at",
         elapsed_whole("issued_at", "slot", HOUR).cast("int").alias("lead_h"),
         F.col("height_cm").alias("measured_cm"),
         "fixed_cm",
-        # In a site's first hours, no measured water may have reached the canal yet.
-        F.coalesce("forecast_cm", F.greatest("fixed_cm", F.lit(0.0))).alias("predicted_cm"),
+        F.col("forecast_cm").alias("predicted_cm"),
     )
 
 
@@ -115,27 +110,4 @@ def _hourly_outlooks(arrivals: DataFrame) -> DataFrame:
     dated = arrivals.withColumn("known_at", ceil_to("run_at", HOUR))
     order = ["run_at", "response_id"]
     latest = keep_greatest(dated.select("site_id", "known_at", *order), ["site_id", "known_at"], order)
-    coming = attach(dated.where("arrival_at >= known_at"), latest.select("response_id"), ["response_id"], salts=1)
-    return coming.selectExpr("site_id", "known_at", "arrival_at AS slot", "rain_index")
-
-
-def _curves_as_of(aligned: DataFrame, periods: DataFrame) -> list[DataFrame]:
-    """Both curves' knots for each period, from running sums per bin."""
-
-    def knots(pairs: DataFrame, bin_no: Column, x: str, y: str) -> DataFrame:
-        weekly = pairs.groupBy("site_id", bin_no.alias("bin_no"), ceil_to("slot", WEEK).alias("known_at")).agg(
-            F.count("*").alias("n"), F.sum(thousandths(x)).alias("x"), F.sum(thousandths(y)).alias("y")
-        )
-        sums = live_model.totals_as_of(weekly, periods, ["bin_no"], n=F.sum, x=F.sum, y=F.sum)
-        means = sums.withColumns({name: F.expr(f"{name} / n / 1000") for name in "xy"})
-        return isotonic_fit(means, GROUP, "bin_no", "y", "n")
-
-    delayed = aligned.select("site_id", shift("slot", CANAL_LAG).alias("slot"), "flow_q").dropna()
-    lagged = join_series(delayed, aligned.select("site_id", "slot", "canal_q").dropna(), ["site_id", "slot"])
-    both = aligned.where("canal_q IS NOT NULL AND height_cm IS NOT NULL")
-    canal = knots(lagged, calibration.flow_bin(), "flow_q", "canal_q")
-    wave = knots(both, calibration.wave_bin(), "canal_q", "height_cm")
-    return [
-        canal.selectExpr(*GROUP, "x AS knot_flow_q", "fitted AS fitted_q"),
-        wave.selectExpr(*GROUP, "x AS knot_canal_q", "fitted AS fitted_cm"),
-    ]
+    return attach(dated.where("arrival_at >= known_at"), latest.select("response_id"), ["response_id"], salts=1)

@@ -1,38 +1,53 @@
-"""Issuing the live wave forecast of :mod:`millrace.plans.live_series`, now or at any times of the past.
+"""The live wave forecast, issued now or at any times of the past.
 
-Issues are grouped by site and ``period``, the instant as of which their constants were fitted. Spark reduces
-the whole history to those constants, and brings each group them and the few days of readings that its issues
-look at. So the calendar limits a group's size, however much data its site has.
+The flow at the main gauge is known, or estimated, in three branches one after the other:
+
+``gauge``
+    measured there;
+``upstream``
+    already measured further up, and applied as a relative change to the last measured flow;
+``recession``
+    beyond all measurements, sinking towards the base flow, with forecast rain added at the canal.
+
+That water travels on to the canal, faster the more of it there is, and passes both curves. The errors of the
+last three days then correct the height.
+
+Time is counted in quarter-hours, or *steps*. A *parcel* is the water that passes a gauge in one step. First every step
+gets the model's state as it was known then. An issue starts from its step's state and the parcels still under way.
+Windows go by site and ``period``, so the calendar limits them, however much data a site has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from functools import reduce
+from operator import add, or_
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace import layout
 from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, WEEK, ceil_to, floor_to, shift, step_number, step_start
-from millrace.functions.curves import Knots
-from millrace.functions.numbers import clip
+from millrace.functions.columns import evaluated_once
+from millrace.functions.curves import Knots, fixed_curve, own_curve
+from millrace.functions.numbers import TOLERANCE, clip, round_half_up
 from millrace.operators.joins import Facts, join_series
 from millrace.operators.merge import union_all
+from millrace.operators.transit import latest_arrivals
+from millrace.plans import live_fits
 from millrace.plans.alignment import align
-from millrace.plans.calibration import SANE_LIMIT, thousandths
-from millrace.plans.canal_forecast import TRANSFER_KNOTS
-from millrace.plans.live_series import BRANCHES, Curve, Limits, Site
+from millrace.plans.calibration import SANE_LIMIT
+from millrace.plans.canal_forecast import RAIN_GAIN, recession, transfer
+from millrace.plans.live_fits import GROUP
 from millrace.plans.observations import readings_by_instant
+from millrace.plans.rain import CANAL_LAG
 from millrace.plans.surfing import is_open
-from millrace.plans.wave_forecast import UPSTREAM_GAUGE, high_enough
+from millrace.plans.travel_times import NOMINAL_FLOW
+from millrace.plans.wave_forecast import BIAS_SPANS, BIAS_WEIGHTS, UPSTREAM_GAUGE, UPSTREAM_TRAVEL_H, high_enough
 from millrace.session import materialize
 
-GROUP = ("site_id", "period")
-
 LOOK_BACK = 3 * DAY
 LOOK_AHEAD = 3 * DAY
 
@@ -42,14 +57,22 @@ CONTEXT = 5 * DAY
 # A site is ``stale`` if its main gauge has been silent for longer.
 STALE_AFTER = 6 * HOUR
 
-_SERIES = (
-    "branch", "river_q", "travel_h", "estimated_canal_q", "model_cm", "correction_cm", "forecast_cm", "gauge_slot"
-)
-_SCHEMA = f"site_id long, issue long, step long, {', '.join(f'{name} double' for name in _SERIES)}, clamped boolean"
-_INPUTS = (
-    "issue", "step", "main_q", "upstream_q", "height_cm", "known_from", "rain_index", "up_gauge", "t10_h", "b",
-    "knot_flow_q", "fitted_q", "knot_canal_q", "fitted_cm", "base_q", "flow_ratio", "last_step", "last_q",
-)
+# Sections without enough floods for a fit use the usual exponent.
+USUAL_EXPONENT = 0.25
+
+_STEPS_PER_HOUR = HOUR // QUARTER_HOUR
+_ISSUE = (*GROUP, "issue")
+_CURVES = ("canal_bend", "wave_bend", "capacity_q")
+_MAIN_LAW = f"law{layout.MAIN_GAUGE}"
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The ranges that keep fits from a few floods plausible. A forecast says whether it was ``clamped`` to them."""
+
+    exponent: tuple[float, float] = (0.0, 0.6)
+    section_hours: tuple[float, float] = (0.25, 12.0)
+    canal_q: float = 100.0
 
 
 def river_slots(observations: DataFrame) -> DataFrame:
@@ -77,10 +100,10 @@ def live_forecast(
     """Every quarter-hour around the now of every site, with the forecast and what was measured.
 
     ``river`` are the :func:`river_slots`, ``measurements`` the sources of ``canal_q`` and ``height_cm``, and
-    ``arrivals`` the latest rain index. For ``fits``, see :func:`issue_forecasts`.
+    ``arrivals`` the latest rain index. For ``fits``, see :func:`live_fits.constants`.
 
     A site's ``status`` is ok, stale if its main gauge was last heard (``gauge_at``) over six hours ago, or
-    no_gauge if it never was. A slot has no forecast until measured water has reached the canal.
+    no_gauge if it never was. A slot before the gauge's first reading has no forecast.
     ``estimated_canal_q`` always comes from the river, because the canal's exports end before now and the
     correction must fit what follows.
     """
@@ -90,27 +113,30 @@ def live_forecast(
         window = F.col(time).between(shift("period", -look_back - CONTEXT), shift("period", look_ahead + HOUR))
         return sites.attach_to(rows).where(window)
 
-    past = sites.attach_to(river).where("slot <= period")
+    known_at = F.least(ceil_to("slot", WEEK), "period")
+    past = sites.attach_to(river).where("slot <= period").withColumn("known_at", known_at)
     measured = materialize(align(*(around(source, "measured_at").drop("period") for source in measurements)))
-    inputs = union_all(
-        sites.table.withColumn("issued_at", F.col("period")),
-        around(river, "slot"),
-        sites.attach_to(measured),
-        around(arrivals.withColumnRenamed("arrival_at", "slot"), "slot").withColumn("known_at", F.col("period")),
-        sites.attach_to(fits),
-        river_constants(past.withColumn("known_at", F.least(ceil_to("slot", WEEK), "period")), sites.table),
+    model = LiveModel(
+        sites.table.withColumns({"first_issue": F.col("period"), "last_issue": F.col("period")}),
+        union_all(around(river, "slot"), sites.attach_to(measured)),
+        around(arrivals, "arrival_at").withColumn("known_at", F.col("period")),
+        union_all(sites.attach_to(fits), live_fits.river_constants(past, sites.table)),
+        wave_knots,
+        limits,
+        look_back,
     )
-    leads = range(-(look_back // QUARTER_HOUR), look_ahead // QUARTER_HOUR + 1)
     status = (
-        F.when(F.col("gauge_at").isNull(), "no_gauge")
-        .when(F.col("gauge_at") < shift("issued_at", -STALE_AFTER), "stale")
+        F.when(F.col("last_at").isNull(), "no_gauge")
+        .when(F.col("last_at") < shift("period", -STALE_AFTER), "stale")
         .otherwise("ok")
     )
-    series = issue_forecasts(inputs, leads, wave_knots, limits)
-    return join_series(series, measured, ["site_id", "slot"], "left").select(
+    ahead = model.forecasts(range(1, look_ahead // QUARTER_HOUR + 1)).drop("issued_at")
+    series = model.nowcasts().where(F.col("slot") >= shift("period", -look_back)).unionByName(ahead)
+    described = join_series(series, model.constants.select(*GROUP, "last_at"), GROUP)
+    return join_series(described, measured, ["site_id", "slot"], "left").select(
         "site_id",
         "slot",
-        "issued_at",
+        F.col("period").alias("issued_at"),
         "branch",
         "river_q",
         "travel_h",
@@ -122,123 +148,194 @@ def live_forecast(
         F.col("height_cm").alias("measured_cm"),
         F.coalesce(high_enough("forecast_cm") & is_open("slot"), F.lit(False)).alias("surfable"),
         status.alias("status"),
-        "gauge_at",
+        F.col("last_at").alias("gauge_at"),
         "clamped",
     )
 
 
-def issue_forecasts(inputs: DataFrame, leads: Sequence[int], wave_knots: Knots, limits: Limits) -> DataFrame:
-    """For each issue, the forecast at each ``slot`` that lies one of ``leads`` quarter-hours after it.
+class LiveModel:
+    """The model's state at every step of some ``periods``, from a context before ``first_issue`` to ``last_issue``.
 
-    ``inputs`` stacks these kinds of rows, each with its site and ``period``:
-
-    - issues: ``issued_at``, not before the period;
-    - readings: ``slot`` with ``main_q``, ``upstream_q`` or ``height_cm``; an issue never sees later ones;
-    - rain: ``slot``, the hour's ``rain_index``, and from when its outlook is ``known_at``;
-    - fits: a section's law (``up_gauge``, ``t10_h``, ``b``), a knot of the canal's curve (``knot_flow_q``,
-      ``fitted_q``) or of the wave's (``knot_canal_q``, ``fitted_cm``);
-    - the :func:`river_constants`.
+    All tables have a site and a ``period``. ``readings`` have a ``slot`` with ``main_q``, ``upstream_q`` or
+    ``height_cm``. ``rain`` has an hour ``arrival_at``, its ``rain_index``, and from when its outlook is ``known_at``.
+    For ``fits``, see :func:`live_fits.constants`. No step sees a later reading or outlook.
     """
-    steps = {"step": "slot", "issue": "issued_at", "known_from": "known_at", "last_step": "last_at"}
-    numbered = inputs.withColumns({name: step_number(time, QUARTER_HOUR) for name, time in steps.items()})
-    issue = partial(_issue_group, leads=np.array(leads), wave_knots=np.array(wave_knots), limits=limits)
-    forecasts = numbered.select(*GROUP, *_INPUTS).groupBy(*GROUP).applyInArrow(lambda rows: issue(rows), _SCHEMA)
-    instants = {"slot": "step", "issued_at": "issue", "gauge_at": F.col("gauge_slot").cast("long")}
-    return forecasts.withColumns(
-        {
-            **{name: step_start(step, QUARTER_HOUR) for name, step in instants.items()},
-            "branch": F.get(F.lit(list(BRANCHES)), F.col("branch").cast("int")),
+
+    def __init__(
+        self,
+        periods: DataFrame,
+        readings: DataFrame,
+        rain: DataFrame,
+        fits: DataFrame,
+        wave_knots: Knots,
+        limits: Limits = Limits(),
+        look_back: timedelta = timedelta(0),
+    ) -> None:
+        self._wave_knots, self._limits = wave_knots, limits
+        self._rain = materialize(rain.select(*GROUP, "known_at", "arrival_at", "rain_index"))
+        issues = periods.withColumns({name: _step(name) for name in ("first_issue", "last_issue")})
+        fitted = live_fits.constants(union_all(periods, fits), wave_knots)
+        self.constants = materialize(join_series(issues, fitted, GROUP))
+
+        first_step = F.col("first_issue") - (look_back + CONTEXT) // QUARTER_HOUR
+        steps = self.constants.select(*GROUP, F.explode(F.sequence(first_step, "last_issue")).alias("step"))
+        outlooks = self._rain.withColumn("step", _step("known_at"))
+        known = (
+            union_all(steps, readings.withColumn("step", _step("slot")), outlooks)
+            .groupBy(*GROUP, "step")
+            .agg(*(F.max(name).alias(name) for name in ("main_q", "upstream_q", "height_cm", "known_at")))
+        )
+        grid = join_series(known, self.constants.drop(*_CURVES), GROUP)
+        flows = self._route(grid.where(F.col("step").between(first_step, F.col("last_issue"))))
+        self._states = materialize(_corrected(self._through_curves(flows.withColumn("rain_index", F.lit(0.0)))))
+
+    def nowcasts(self) -> DataFrame:
+        """What the model said about each ``slot`` at that very time."""
+        return _described(self._states)
+
+    def forecasts(self, leads: Sequence[int], every: timedelta = QUARTER_HOUR) -> DataFrame:
+        """For an issue ``every`` so long, the forecast at each ``slot`` that lies one of ``leads`` steps after it."""
+        stride = every // QUARTER_HOUR
+
+        def issues(last: str) -> Column:
+            """The issues from a row's step to another."""
+            first = f"greatest(first_issue, step + pmod(first_issue - step, {stride}))"
+            return F.expr(f"if({first} <= {last}, sequence({first}, least({last}, last_issue), {stride}), NULL)")
+
+        def under_way(parcel: str) -> DataFrame:
+            return self._states.select(*GROUP, parcel, F.explode(issues(f"{parcel}.due - 1")).alias("issue"))
+
+        state = ("gauge", "horizon", "base_q", _MAIN_LAW, "correction_cm", "known_at")
+        starts = self._states.withColumn("issue", F.explode(issues("step")))
+        arrived = starts.selectExpr(*_ISSUE, "at_gauge AS from_upstream", "at_canal AS from_gauge")
+        parcels = (arrived, under_way("from_upstream"), under_way("from_gauge"))
+        rows = union_all(starts.select(*_ISSUE, "step", *state), *parcels)
+        # The coming steps fan out after the shuffle. Rows without a step only carry a parcel.
+        coming = F.explode_outer(F.sequence(F.col("step") + 1, F.col("step") + max(leads, default=1)))
+        ahead = rows.repartition(*_ISSUE).withColumn("step", coming)
+        fed = latest_arrivals(ahead, _ISSUE, "from_upstream", "at_gauge", "from_upstream IS NULL")
+        sent = self._with_parcel(fed.withColumnRenamed("from_gauge", "earlier"), F.lit(False))
+        sent = sent.select(*_ISSUE, "step", *state[-2:], F.coalesce("earlier", "from_gauge").alias("from_gauge"))
+        wanted = f"step - issue IN ({', '.join(map(str, leads)) or 'NULL'})"
+        targets = latest_arrivals(sent, _ISSUE, "from_gauge", "at_canal", wanted)
+
+        hourly = targets.withColumn("arrival_at", floor_to(step_start("step", QUARTER_HOUR), HOUR))
+        wet = join_series(hourly, self._rain, [*GROUP, "known_at", "arrival_at"], "left")
+        return _described(self._through_curves(wet), step_start("issue", QUARTER_HOUR).alias("issued_at"))
+
+    def _route(self, grid: DataFrame) -> DataFrame:
+        """Follow the water from the upstream gauge to the main one, and on to the canal.
+
+        ``gauge`` is the main gauge's last reading, with its ratio to the upstream water that was arriving then.
+        ``horizon`` is the step at which the last measured upstream water is due.
+        """
+        sections = range(UPSTREAM_GAUGE, layout.MAIN_GAUGE)
+        usual = F.lit(UPSTREAM_TRAVEL_H / len(sections))
+        laws = (f"law{section}" for section in sections)
+        hours, limited = zip(*(self._hours(law, "upstream_q", F.coalesce(f"{law}.t10_h", usual)) for law in laws))
+        parcel = F.struct(
+            "step", _due(reduce(add, hours)), F.col("upstream_q").alias("q"), reduce(or_, limited).alias("limited")
+        )
+        sent = grid.withColumn("from_upstream", evaluated_once(F.when(F.col("upstream_q") > 0, parcel)))
+
+        def last(value: str) -> Column:
+            return F.last(F.expr(value), ignorenulls=True).over(_so_far())
+
+        reading = "named_struct('step', step, 'q', main_q, 'ratio', try_divide(main_q, at_gauge.q))"
+        before = F.struct(_step("last_at").alias("step"), F.expr("last_q AS q"), F.expr("flow_ratio AS ratio"))
+        long_ago = F.when(_step("last_at") < F.col("step"), before)
+        state = {
+            "gauge": F.coalesce(last(f"if(main_q IS NULL, NULL, {reading})"), long_ago),
+            "horizon": last("from_upstream.due"),
+            "known_at": last("known_at"),
         }
-    ).drop("step", "issue", "gauge_slot")
+        fed = latest_arrivals(sent, GROUP, "from_upstream", "at_gauge").withColumns(state)
+        # A reading holds for an hour, as on the flow grid.
+        holds = F.expr(f"step - gauge.step < {_STEPS_PER_HOUR}")
+        return latest_arrivals(self._with_parcel(fed, holds), GROUP, "from_gauge", "at_canal")
+
+    def _with_parcel(self, steps: DataFrame, measured: Column) -> DataFrame:
+        """Add ``from_gauge``, the water that leaves the main gauge for the canal; null before its first reading."""
+        known_until = F.expr("if(gauge.ratio IS NULL, gauge.step, greatest(gauge.step, horizon))")
+        scaled = clip(F.nanvl(F.expr("at_gauge.q * gauge.ratio"), F.lit(None)), -SANE_LIMIT, SANE_LIMIT)
+        known = F.when(measured, F.col("gauge.q")).otherwise(F.coalesce(scaled, "gauge.q"))
+        floor, dry_steps = F.least("base_q", known), F.greatest(F.col("step") - known_until, F.lit(0))
+        branch = F.when(measured, "gauge").when(dry_steps == 0, "upstream").otherwise("recession")
+        hours, limited = self._hours(_MAIN_LAW, "q", F.lit(CANAL_LAG / HOUR))
+        limited |= ~measured & F.expr("at_gauge.limited <=> true")
+        details = (branch.alias("branch"), hours.alias("hours"), limited.alias("limited"))
+        parcel = F.struct("step", _due(hours), "q", *details)
+        flowing = steps.withColumn("q", floor + (known - floor) * recession(dry_steps / _STEPS_PER_HOUR))
+        exists = F.expr("gauge IS NOT NULL")
+        return flowing.withColumn("from_gauge", evaluated_once(F.when(exists, parcel))).drop("q")
+
+    def _hours(self, law: str, flow: str, nominal_hours: Column) -> tuple[Column, Column]:
+        """How long a flow takes for a section, and whether a limit changed that."""
+        fitted = F.coalesce(f"{law}.b", F.lit(USUAL_EXPONENT))
+        exponent = clip(fitted, *self._limits.exponent)
+        by_law = nominal_hours * F.pow(F.greatest(flow, F.lit(TOLERANCE)) / NOMINAL_FLOW, -exponent)
+        shortest, longest = map(F.lit, self._limits.section_hours)
+        hours = F.least(F.greatest(by_law, shortest), longest)
+        return hours, (hours != by_law) | (exponent != fitted)
+
+    def _through_curves(self, steps: DataFrame) -> DataFrame:
+        """Turn the water ``at_canal`` into canal flow and height. Until any has arrived, the river counts as steady."""
+
+        def bent(usual: Column, bend: str, x: str) -> Column:
+            return usual + F.coalesce(own_curve(bend, x), F.lit(0.0))
+
+        # Measured flows hold their rain, so only the recession gets more, up to what the canal can take.
+        rain = F.expr("if(at_canal.branch = 'recession', greatest(nanvl(rain_index, 0), 0), 0)") * RAIN_GAIN
+        flow, knots = "estimated_canal_q", self._wave_knots
+        height = bent(fixed_curve(knots, flow), "wave_bend", flow) if knots else own_curve("wave_bend", flow)
+        return (
+            join_series(steps, self.constants.select(*GROUP, *_CURVES), GROUP)
+            .withColumn("at_canal", F.coalesce("at_canal", "from_gauge"))
+            .withColumn("dry_q", evaluated_once(bent(transfer("at_canal.q"), "canal_bend", "at_canal.q")))
+            .withColumn("wet_q", F.col("dry_q") + F.greatest(F.least(rain, F.expr("capacity_q - dry_q")), F.lit(0.0)))
+            .withColumn(flow, evaluated_once(round_half_up(clip("wet_q", 0, self._limits.canal_q), 1)))
+            .withColumn("model_cm", evaluated_once(F.nanvl(height, F.lit(0.0))))
+            .withColumn("model_cm", clip("model_cm", -SANE_LIMIT, SANE_LIMIT))
+            .withColumn("clamped", F.expr(f"(at_canal.limited OR wet_q > {self._limits.canal_q}) <=> true"))
+            .drop(*_CURVES, "dry_q", "wet_q")
+        )
 
 
-def river_constants(river: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period, from all :func:`river_slots` that are ``known_at`` its start or earlier.
+def _step(instant: str) -> Column:
+    return step_number(instant, QUARTER_HOUR)
 
-    These are the main gauge's last reading, its ``base_q`` (the mean of its weekly lows) and its ``flow_ratio``
-    to the upstream gauge.
-    """
-    paired = F.expr("main_q IS NOT NULL AND upstream_q > 0")
-    weeks = (
-        river.where("main_q IS NOT NULL")
-        .groupBy("site_id", "known_at")
-        .agg(
-            F.min(thousandths("main_q")).alias("low"),
-            *(F.sum(F.when(paired, thousandths(name))).alias(name) for name in ("main_q", "upstream_q")),
-            F.max(F.struct("slot", "main_q")).alias("last"),
-        )
-    )
-    return totals_as_of(weeks, periods, [], low=F.avg, main_q=F.sum, upstream_q=F.sum, last=F.max).selectExpr(
-        *GROUP,
-        "low / 1000 AS base_q",
-        "try_divide(main_q, upstream_q) AS flow_ratio",
-        "last.slot AS last_at",
-        "last.main_q AS last_q",
-    )
 
+def _due(hours: Column) -> Column:
+    return (F.col("step") + F.rint(hours * _STEPS_PER_HOUR).cast("long")).alias("due")
 
-def totals_as_of(
-    parts: DataFrame, periods: DataFrame, keys: Sequence[str], **totals: Callable[[str], Column]
-) -> DataFrame:
-    """Per site, keys and ``period``, aggregates of the weekly ``parts`` that are ``known_at`` or before it."""
-    so_far = Window.partitionBy("site_id", *keys).orderBy("known_at")
-    running = parts.withColumns(
-        {
-            "next_at": F.lead("known_at").over(so_far),
-            **{name: total(name).over(so_far) for name, total in totals.items()},
-        }
-    )
-    listed = periods.groupBy("site_id").agg(F.collect_set("period").alias("periods"))
-    served = F.expr("explode(filter(periods, period -> period >= known_at AND (period < next_at) IS NOT FALSE))")
-    return join_series(running, listed, ["site_id"]).select("site_id", served.alias("period"), *keys, *totals)
-
-
-def _issue_group(rows: pa.Table, leads: np.ndarray, wave_knots: np.ndarray, limits: Limits) -> pa.Table:
-    def part(*names: str) -> np.ndarray:
-        """The rows that have all these columns, sorted, as a matrix."""
-        found = rows.select(names).drop_null().sort_by([(name, "ascending") for name in names])
-        values = np.column_stack([column.to_numpy() for column in found.columns]).astype(float)
-        return values[np.isfinite(values).all(axis=1)]
-
-    def on_axis(points: np.ndarray, slots_each: int = 1) -> np.ndarray:
-        series = np.full(n_slots, np.nan)
-        for offset in range(slots_each):
-            places = points[:, 0].astype(np.int64) + offset - origin
-            inside = (places >= 0) & (places < n_slots)
-            series[places[inside]] = points[inside, 1]
-        return series
-
-    issues = part("issue")[:, 0].astype(np.int64)
-    origin = issues[0] + min(leads.min(), 0) - CONTEXT // QUARTER_HOUR
-    n_slots = issues[-1] + leads.max() + 1 - origin
-    measured = [on_axis(part("step", name)) for name in ("main_q", "upstream_q", "height_cm")]
-    outlooks = part("known_from", "step", "rain_index")
-    last_step, last_q, base_q = next(iter(part("last_step", "last_q", "base_q")), (origin - 1, np.nan, np.nan))
-    site = Site(
-        laws={int(section): (t10_h, b) for section, t10_h, b in part("up_gauge", "t10_h", "b")},
-        canal_curve=Curve(np.array(TRANSFER_KNOTS), part("knot_flow_q", "fitted_q")),
-        wave_curve=Curve(wave_knots, part("knot_canal_q", "fitted_cm")),
-        base_q=base_q,
-        flow_ratio=next(iter(part("flow_ratio")[:, 0]), np.nan),
-        last_reading=(int(last_step - origin), last_q),
-        limits=limits,
-    )
 
-    forecasts = []
-    for issue in issues:
-        usable = outlooks[: np.searchsorted(outlooks[:, 0], issue, "right")]
-        latest = usable[usable[:, 0] == usable[-1:, 0], 1:]
-        rain, now = np.fmax(on_axis(latest, HOUR // QUARTER_HOUR), 0), issue - origin
-        with np.errstate(all="ignore"):
-            series = site.forecast(*(values[: now + 1] for values in measured), rain[: now + leads.max() + 1])
-        series["gauge_slot"] = series["gauge_slot"] + float(origin)
-        forecasts.append({name: values[now + leads] for name, values in series.items()})
-    columns = {name: np.concatenate([forecast[name] for forecast in forecasts]) for name in (*_SERIES, "clamped")}
-    return pa.table(
-        {
-            "site_id": pa.repeat(rows["site_id"][0], len(issues) * len(leads)),
-            "issue": np.repeat(issues, len(leads)),
-            "step": np.add.outer(issues, leads).ravel(),
-            **{name: pa.array(values, from_pandas=True) for name, values in columns.items()},
-        }
+def _so_far() -> WindowSpec:
+    return Window.partitionBy(*GROUP).orderBy("step")
+
+
+def _corrected(states: DataFrame) -> DataFrame:
+    """Add ``correction_cm``: the blend of the mean residuals over the spans that have any; 0 if none has."""
+    residual = clip("height_cm", -SANE_LIMIT, SANE_LIMIT) - F.col("model_cm")
+    running = states.withColumns({"total": F.sum(residual).over(_so_far()), "n": F.count(residual).over(_so_far())})
+    means, weights = [], []
+    for name, span in BIAS_SPANS.items():
+        back = span // QUARTER_HOUR
+        total, n = (F.col(part) - F.zeroifnull(F.lag(part, back).over(_so_far())) for part in ("total", "n"))
+        means.append(F.when(n > 0, BIAS_WEIGHTS[name] * total / n).otherwise(0.0))
+        weights.append(F.when(n > 0, BIAS_WEIGHTS[name]).otherwise(0.0))
+    blend = F.zeroifnull(F.try_divide(reduce(add, means), reduce(add, weights)))
+    return running.withColumn("correction_cm", blend).drop("total", "n")
+
+
+def _described(steps: DataFrame, *also: Column) -> DataFrame:
+    return steps.select(
+        *GROUP,
+        *also,
+        step_start("step", QUARTER_HOUR).alias("slot"),
+        *map(F.expr, ("at_canal.branch", "at_canal.q AS river_q", "at_canal.hours AS travel_h")),
+        "estimated_canal_q",
+        "model_cm",
+        "correction_cm",
+        F.expr("if(model_cm + correction_cm < 0, 0, model_cm + correction_cm) AS forecast_cm"),
+        "clamped",
     )
