@@ -11,16 +11,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs import analysis, backfill, charts, cycle, live, loads, sensor, upkeep
+from millrace.jobs import analysis, backfill, charts, cycle, history, inbox, live, loads, sensor, settings, upkeep
 from millrace.jobs.outcome import Outcome, report
 from millrace.plans.surfing import USUAL_SURF
 from millrace.queries import landed
 from millrace.queries.catalog import named_queries
 from millrace.session import build_session, fit_shuffles
 from millrace.sinks.publish import publish_table
+from millrace.streaming.inbox import UploadInbox
 from millrace.streaming.landings import ArchiveFill, CollectedRuns, PageReadings, SourceHealth
+from millrace.streaming.notices import FloodNotices, SessionNotices
 from millrace.streaming.river import FloodAlerts, FloodChains, NearForecast
 from millrace.streaming.sensor import SurfSessions, WaveRefresh, WaveSlots
+from millrace.streaming.stateful import FirstSightings, HourlyFlows, MissingSources
 
 STREAMS = {
     "collect-runs": CollectedRuns,
@@ -33,6 +36,12 @@ STREAMS = {
     "near-forecast": NearForecast,
     "flood-alerts": FloodAlerts,
     "flood-chains": FloodChains,
+    "flood-notices": FloodNotices,
+    "session-notices": SessionNotices,
+    "missing-sources": MissingSources,
+    "first-sightings": FirstSightings,
+    "hourly-flows": HourlyFlows,
+    "upload-inbox": UploadInbox,
 }
 
 
@@ -49,17 +58,14 @@ def run_query(spark: SparkSession, name: str, source: str, output: str | None =
 
 
 def run_stream(
-    spark: SparkSession,
-    name: str,
-    source: str,
-    output: str,
-    every: int = 0,
-    files_per_batch: int | None = None,
-    keep_batches: int | None = None,
+    spark: SparkSession, name: str, source: str, output: str, every: int = 0, files_per_batch: int | None = None
 ) -> Outcome:
     """Run a stream until it has caught up, or for good at an interval of seconds."""
-    stream = STREAMS[name](spark, source, output, keep_batches=keep_batches)
-    stream.start(timedelta(seconds=every) if every else None, files_per_batch).awaitTermination()
+    stream = STREAMS[name](spark, source, output)
+    if not every:
+        return Outcome(stream.catch_up(files_per_batch))
+    stream.start(timedelta(seconds=every), files_per_batch)
+    stream.spark.streams.awaitAnyTermination()
     return Outcome(stream.result())
 
 
@@ -85,6 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("cycle", cycle.run_cycle)
     add("upkeep", upkeep.collect_repair_analyse)
+    add("merge-history", history.merge_older_history)
+    saved = add("import-files", inbox.import_files)
+    saved.add_argument("path", help="a saved page or JSON file, or a folder of them")
+    saved.add_argument("--site-id", type=int, help="the site of files whose path names none")
     add("refresh-waves", sensor.refresh).add_argument("--clean-all", action="store_true")
     for uploads in (add("import-uploads", sensor.import_uploads), add("report-uploads", sensor.report_uploads)):
         uploads.add_argument("--spike-limit", type=float, metavar="CM")
@@ -107,6 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
         repair.add_argument("--report-to", metavar="FOLDER", help="where the full report goes, also in a dry run")
 
     add("floods", analysis.analyse_floods).add_argument("--min-rise", type=float)
+    add("drains", analysis.report_drains)
+    add("retune-catchments", settings.retune_catchments)
+    add("rain-outlooks", settings.publish_rain_outlooks).add_argument("--retune", action="store_true")
     add("fit-travel-times", analysis.fit_travel_times)
     add("fit-canal-curves", analysis.fit_canal_curves)
     add("fit-wave-curves", analysis.fit_wave_curves)
@@ -131,7 +144,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", run_stream, names=list(STREAMS))
     stream.add_argument("--every", type=int, metavar="SECONDS")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--keep-batches", type=int, help="remove files this many batches after superseding them")
     return parser
 
 

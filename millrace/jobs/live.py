@@ -9,7 +9,8 @@ from millrace.jobs.outcome import Outcome, report
 from millrace.operators.merge import union_all
 from millrace.plans import alignment, calibration, live_backtest, live_model, rain, wave_forecast
 from millrace.plans.canal_forecast import near_forecast
-from millrace.plans.live_series import Limits
+from millrace.plans.catchments import Catchments
+from millrace.plans.live_model import Limits
 from millrace.plans.observations import site_now
 from millrace.session import materialize, side_by_side
 from millrace.sinks.publish import publish_table, recover
@@ -38,7 +39,7 @@ def publish_live_forecast(
         lambda: fitted("wave_curves", lambda *folders: analysis.fit_wave_curves(*folders, hold_out=False)),
         lambda: materialize(live_model.river_slots(tables.observations)),
         lambda: alignment.wave_height(tables.wave_readings),
-        lambda: rain.latest_arrivals(tables.read_optional("weather_responses")),
+        lambda: rain.latest_arrivals(tables.read_optional("weather_responses"), Catchments(tables.catchment_settings)),
         lambda: wave_forecast.wave_knots(tables.wave_curve, limits.canal_q),
     )
     fits = union_all(
@@ -56,6 +57,7 @@ def publish_live_forecast(
 def backtest_live_model(spark: SparkSession, source: str, output: str, *, limits: Limits = Limits()) -> Outcome:
     """Issue the live forecast for every past hour, and score it 6, 12 and 24 hours ahead against the fixed one."""
     tables = Tables(spark, source, output)
+    responses = tables.read_optional("weather_responses")
 
     def align() -> DataFrame:
         flows = alignment.river_flow(tables.observations), alignment.canal_flow(tables.canal_readings)
@@ -65,8 +67,8 @@ def backtest_live_model(spark: SparkSession, source: str, output: str, *, limits
         spark,
         lambda: materialize(live_model.river_slots(tables.observations)),
         lambda: materialize(align()),
-        lambda: materialize(rain.arrival_index(tables.read_optional("weather_responses"))),
-        lambda: materialize(live_backtest.settled_hops(tables.observations)),
+        lambda: materialize(rain.arrival_index(responses, Catchments(tables.catchment_settings))),
+        lambda: materialize(live_backtest.settled_hops(tables.observations, tables.gauge_order)),
         lambda: wave_forecast.wave_knots(tables.wave_curve, limits.canal_q),
     )
     fixed = wave_forecast.height_forecast(near_forecast(tables.observations), knots)

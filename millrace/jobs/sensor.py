@@ -1,7 +1,7 @@
 """Maintaining the stored wave series, and publishing when the wave was surfable.
 
-The first run seeds the series in the output folder from the source's ``wave_readings``. Later runs parse only
-the pages and uploads that are new, and rewrite only the days that change.
+Each run parses only the lines, pages and uploads that have landed since the last one, and writes only the points that
+change. Which reading wins a minute doesn't depend on the order of the runs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from millrace.operators.spikes import flag_block_spikes
 from millrace.plans import imports, surfing, waves
 from millrace.plans.surfing import USUAL_SURF, SurfRule
 from millrace.session import materialize, side_by_side
-from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.change_log import ChangeLog
 from millrace.sinks.publish import publish, publish_table
 from millrace.sinks.store import Ledger, Store
 from millrace.sources import wave_pages, wave_uploads
@@ -42,14 +42,14 @@ def refresh(spark: SparkSession, source: str, output: str, *, clean_all: bool =
         lambda: quarantine_pages(store, pages),
     )
     page_ledger(store).record(pages)
-    series = heights.unionByName(temperatures).where("NOT dropped")
+    series = heights.select(temperatures.columns).union(temperatures).where("NOT dropped")
     origin = F.expr("if(origin = 'page', origin, 'stored')")
     return Outcome(series.withColumn("origin", origin), {"dropped_spikes": heights.where("dropped")})
 
 
 def page_ledger(store: Store) -> Ledger:
     """The report pages that were absorbed, each with the ``reason`` if it yielded nothing."""
-    return store.ledger("wave_pages", "page_id", "fetched_at", "reason string")
+    return store.ledger("wave_pages", "page_id", "fetched_at", "site_id bigint, reason string")
 
 
 def new_pages(tables: Tables, store: Store) -> DataFrame:
@@ -63,57 +63,57 @@ def quarantine_pages(store: Store, pages: DataFrame) -> None:
 
 
 def update_heights(tables: Tables, store: Store, pages: DataFrame, *, clean_all: bool = False) -> DataFrame:
-    """Store the heights of parsed pages, mark artifacts as ``dropped``, and return a scan of all heights."""
-    store.heights.put(_judged_heights(tables, store, pages, clean_all), waves.POINT)
+    """Store the heights of parsed pages and new lines, mark artifacts as ``dropped``, and return a scan of all."""
+    _store_heights(tables, store, _page_points(pages, "height"), pages, clean_all)
     return store.heights.read()
 
 
 def update_temperatures(tables: Tables, store: Store, pages: DataFrame) -> DataFrame:
-    """Store the temperatures of parsed pages, and return a scan of all temperatures."""
-    delivered = waves.delivered_by_pages(wave_pages.page_points(pages, ["temperature"]))
-    stored = _stored_around(tables, store.temperatures, delivered, "metric <> 'height'")
-    merged = waves.merge_points(stored, delivered)
-    store.temperatures.put(merged.withColumn("dropped", F.lit(False)), waves.POINT)
+    """Store the temperatures of parsed pages and new lines, and return a scan of all temperatures."""
+    ledger, lines = _new_lines(tables, store, "temperatures")
+    delivered = union_all(_page_points(pages, "temperature"), waves.stored_points(lines.where("metric <> 'height'")))
+    store.temperatures.upsert(delivered.withColumn("dropped", F.lit(False)), waves.merge_points)
+    ledger.record(lines)
     return store.temperatures.read()
 
 
 def import_uploads(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    spike_limit: float = waves.SPIKE_DEVIATION,
-    pages_win: bool = False,
+    spark: SparkSession, source: str, output: str, *, spike_limit: float = waves.SPIKE_DEVIATION
 ) -> Outcome:
     """Upsert the heights of the new uploads, less their isolated spikes, into the stored heights.
 
-    A spike stands more than ``spike_limit`` cm off its neighbours. With ``pages_win``, an uploaded height
-    doesn't replace one from a report page.
+    A spike stands more than ``spike_limit`` cm off its neighbours. An uploaded height replaces that of a stored
+    line, but not one from a report page.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    ledger = store.ledger("wave_uploads", "upload_id", "uploaded_at")
-    uploads = materialize(wave_uploads.parse_uploads(ledger.pending(tables.wave_uploads)))
-    points = wave_uploads.upload_points(uploads)
-    delivered = waves.delivered_by_uploads(points, spike_limit)
-
-    def merge() -> DataFrame:
-        stored = _stored_around(tables, store.heights, delivered, "metric = 'height'")
-        merged = waves.merge_points(
-            stored.withColumn("added", F.lit(False)),
-            delivered.withColumns({"dropped": F.lit(False), "added": F.lit(True)}),
-            ranking=["upload", "page"] if pages_win else ["upload"],
-            added=F.bool_and("added"),
-        )
-        store.heights.put(merged := materialize(merged), waves.POINT)
-        return merged.where("added")
-
-    added, _ = side_by_side(
-        spark, merge, lambda: quarantine(wave_uploads.unreadable_uploads(uploads), output, "wave_uploads", "upload_id")
+    absorb_uploads(tables, store, _new_uploads(tables, store), spike_limit)
+    heights = store.heights.read()
+    return Outcome(heights.where("NOT dropped"), {"upload_import": report_imports(store, heights)})
+
+
+def upload_ledger(store: Store) -> Ledger:
+    """The uploads that were absorbed, each with what it held."""
+    notes = "site_id bigint, file_name string, points_read bigint, spikes_dropped bigint"
+    return store.ledger("wave_uploads", "upload_id", "uploaded_at", notes)
+
+
+def absorb_uploads(
+    tables: Tables, store: Store, uploads: DataFrame, spike_limit: float = waves.SPIKE_DEVIATION
+) -> None:
+    """Store the heights of parsed, pending uploads and of new lines, and quarantine the uploads that hold none."""
+    delivered = waves.delivered_by_uploads(wave_uploads.upload_points(uploads), spike_limit)
+    counted, _, _ = side_by_side(
+        tables.spark,
+        lambda: materialize(imports.upload_counts(uploads, spike_limit)),
+        lambda: _store_heights(tables, store, delivered, None, clean_all=False),
+        lambda: quarantine(wave_uploads.unreadable_uploads(uploads), store.folder, "wave_uploads", "upload_id"),
     )
-    heights = store.heights.read().where("NOT dropped")
-    summary = report(imports.site_report(points, added, heights, spike_limit), output, "upload_import")
-    ledger.record(uploads)
-    return Outcome(heights, {"upload_import": summary})
+    upload_ledger(store).record(counted)
+
+
+def report_imports(store: Store, heights: DataFrame) -> DataFrame:
+    """Write the report ``upload_import`` on all uploads that the store has absorbed."""
+    return report(imports.site_report(upload_ledger(store).recorded(), heights), store.folder, "upload_import")
 
 
 def report_uploads(
@@ -129,7 +129,9 @@ def report_uploads(
 def publish_last_slots(spark: SparkSession, source: str, output: str, **thresholds: float) -> Outcome:
     """Publish each site's last surfable slot from the refreshed heights, without storing those."""
     tables, store = Tables(spark, source), Store(spark, output)
-    heights = _judged_heights(tables, store, new_pages(tables, store), clean_all=False)
+    pages, (_, lines) = new_pages(tables, store), _new_lines(tables, store, "heights")
+    delivered = union_all(_page_points(pages, "height"), waves.stored_points(lines.where("metric = 'height'")))
+    heights = _judged_heights(store, delivered, pages, clean_all=False)
     if store.heights.exists():
         heights = heights.unionByName(join_series(store.heights.read(), heights, waves.POINT, "left_anti"))
     return Outcome(store_last_slots(heights.where("NOT dropped"), output, SurfRule(**thresholds)))
@@ -147,18 +149,19 @@ def publish_calendar(spark: SparkSession, source: str, output: str, **thresholds
 
     Besides ``surf_calendar`` it renews the last slots and the recent heights.
     """
-    rule, store = SurfRule(**thresholds), Store(spark, output)
-    imported = import_uploads(spark, source, output, pages_win=True)
+    rule, tables, store = SurfRule(**thresholds), Tables(spark, source), Store(spark, output)
+    absorb_uploads(tables, store, _new_uploads(tables, store))
     refreshed = refresh(spark, source, output, clean_all=True)
     heights, water = store.heights.read(), store.temperatures.read().where("metric = 'temperature'")
     clean = heights.where("NOT dropped").select("site_id", "measured_at", "reading")
-    days, _, _ = side_by_side(
+    days, imported, _, _ = side_by_side(
         spark,
         lambda: publish_table(surfing.calendar(heights, water, rule), f"{output}/surf_calendar"),
+        lambda: report_imports(store, heights),
         lambda: store_last_slots(clean, output, rule),
         lambda: charts.store_recent_heights(clean, output),
     )
-    return Outcome(days, {**imported.reports, **refreshed.reports})
+    return Outcome(days, {"upload_import": imported, **refreshed.reports})
 
 
 def normalize_series(spark: SparkSession, source: str, output: str) -> Outcome:
@@ -186,29 +189,50 @@ def clean_history(spark: SparkSession, source: str, output: str) -> Outcome:
     return Outcome(publish_table(ordered, f"{output}/judged_heights", ["spike"]))
 
 
-def _judged_heights(tables: Tables, store: Store, pages: DataFrame, clean_all: bool) -> DataFrame:
-    """The heights that parsed pages may change, with theirs merged in and artifacts marked as ``dropped``.
+def _page_points(pages: DataFrame, metric: str) -> DataFrame:
+    return waves.delivered_by_pages(wave_pages.page_points(pages, [metric]))
+
+
+def _new_uploads(tables: Tables, store: Store) -> DataFrame:
+    return materialize(wave_uploads.parse_uploads(upload_ledger(store).pending(tables.wave_uploads)))
+
+
+def _new_lines(tables: Tables, store: Store, series: str) -> tuple[Ledger, DataFrame]:
+    ledger = store.landing_ledger(f"wave_readings_for_{series}")
+    return ledger, ledger.pending(tables.with_landings("wave_readings"))
+
+
+def _store_heights(tables: Tables, store: Store, points: DataFrame, pages: DataFrame | None, clean_all: bool) -> None:
+    ledger, lines = _new_lines(tables, store, "heights")
+    delivered = union_all(points, waves.stored_points(lines.where("metric = 'height'")))
+    store.heights.put(_judged_heights(store, delivered, pages, clean_all))
+    ledger.record(lines)
+
+
+def _judged_heights(store: Store, delivered: DataFrame, pages: DataFrame | None, clean_all: bool) -> DataFrame:
+    """The heights that ``delivered`` ones may change, with those merged in and artifacts marked as ``dropped``.
 
     Stored points are judged again, because one at the end of a page gets the neighbours that reveal it as
-    an artifact only with the next.
+    an artifact only with the next. The 14 days of cleaning go back from the last of the absorbed and new ``pages``.
     """
-    delivered = waves.delivered_by_pages(wave_pages.page_points(pages, ["height"]))
-    fetches = waves.last_fetches(union_all(pages, page_ledger(store).table.read()))
-    if not store.heights.exists():
-        stored = _seed(tables, "metric = 'height'")
-    elif clean_all:
-        stored = store.heights.read()
+    heights, absorbed = store.heights, page_ledger(store)
+    delivered = materialize(delivered) if heights.exists() else delivered
+    if pages is None and not absorbed.table.exists():
+        return waves.merge_heights(heights.read_keys(delivered), delivered)
+    fetches = waves.last_fetches(absorbed.recorded() if pages is None else union_all(pages, absorbed.recorded()))
+    if clean_all or not heights.exists():
+        stored = heights.read()
     else:
-        fetches = fetches.join(pages.where("reason IS NULL").select("site_id").distinct(), "site_id")
-        stored = _recent_heights(store.heights, delivered, fetches)
-    merged = materialize(waves.merge_points(stored, delivered))
+        fetches = fetches.join(delivered.select("site_id").distinct(), "site_id")
+        stored = _recent_heights(heights, delivered, fetches)
+    merged = materialize(waves.merge_heights(stored, delivered))
     flagged = flag_block_spikes(merged, ["site_id"], "measured_at", "reading")
     if clean_all:
         return flagged.withColumn("dropped", F.col("spike")).drop("spike")
     return waves.mark_dropped(flagged, fetches)
 
 
-def _recent_heights(heights: PeriodTable, delivered: DataFrame, fetches: DataFrame) -> DataFrame:
+def _recent_heights(heights: ChangeLog, delivered: DataFrame, fetches: DataFrame) -> DataFrame:
     """What must be read to judge some sites' last 14 days: a margin more, or all if the sensor flapped through that."""
     starts = materialize(waves.reading_starts(delivered, fetches))
     recent = heights.read_since(starts.select("site_id", "since"))
@@ -216,11 +240,3 @@ def _recent_heights(heights: PeriodTable, delivered: DataFrame, fetches: DataFra
     if restless.isEmpty():
         return recent
     return recent.join(restless, "site_id", "left_anti").unionByName(heights.read(restless))
-
-
-def _stored_around(tables: Tables, series: PeriodTable, delivered: DataFrame, metrics: str) -> DataFrame:
-    return series.read_around(delivered) if series.exists() else _seed(tables, metrics)
-
-
-def _seed(tables: Tables, metrics: str) -> DataFrame:
-    return waves.stored_points(tables.read_optional("wave_readings").where(metrics)).withColumn("dropped", F.lit(False))

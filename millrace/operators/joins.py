@@ -84,7 +84,9 @@ def join_lookups(
 
 
 def spread(documents: DataFrame, *by: Column) -> DataFrame:
-    """Give every core a share of a small input before costly work; a large one isn't moved."""
+    """Give every core a share of a small input before costly work; a large one, or a stream, isn't moved."""
+    if documents.isStreaming:
+        return documents
     cores = documents.sparkSession.sparkContext.defaultParallelism
     size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     splits, worthwhile = size // SMALLEST_SPLIT_BYTES + 1, min(cores, size // DOCUMENT_TASK_BYTES)

@@ -15,6 +15,7 @@ from millrace.functions.clock import HOUR, QUARTER_HOUR, WEEK, elapsed, shift, s
 from millrace.functions.columns import evaluated_once
 from millrace.functions.numbers import TOLERANCE, is_present_sql
 from millrace.operators.chains import link_peaks
+from millrace.operators.dated import DatedEntries
 from millrace.operators.grid import FILL_ONE_HOUR, GRID_CHUNK, Derived, FillRule, regrid, slot_sql, unroll
 from millrace.operators.joins import join_series
 from millrace.operators.ranking import number_rows
@@ -24,6 +25,7 @@ from millrace.plans.observations import readings_by_instant
 from millrace.session import materialize
 
 GAUGE = ("site_id", "gauge")
+WAVE = ("site_id", "first_gauge", "started_at")
 
 # The baseline is the median of the last 24 hours. Water is elevated a quarter above it, and at least
 # MIN_RISE m³/s, so that ripples in a nearly dry river don't count.
@@ -180,46 +182,66 @@ def gauge_activity(observations: DataFrame, strips: DataFrame, events: DataFrame
     )
 
 
-def wave_chains(events: DataFrame) -> DataFrame:
+def wave_chains(events: DataFrame, gauge_order: DataFrame | None = None) -> DataFrame:
     """Chain the events' peaks downstream into waves of at least two gauges.
 
     A wave is named by ``first_gauge`` and ``started_at``. Every row but its first also describes the
     hop that led to it: ``up_gauge``, ``up_peak_at``, ``up_peak_q`` and the travel time ``lag_h``.
+
+    A gauge's ``place`` down the river is its number, unless a dated ``gauge_order`` holds for its site at its peak.
+    Gauges that such an order leaves out are in no wave, and no wave spans two orders.
     """
-    peaks = events.select(*GAUGE, "peak_at", "peak_q")
-    linked = link_peaks(peaks, ["site_id"], "gauge", "peak_at", MAX_TRAVEL)
-    downstream = Window.partitionBy("site_id", "first_gauge", "started_at").orderBy("gauge")
+    peaks = events.select(*GAUGE, "peak_at", "peak_q", F.col("gauge").alias("place"))
+    river = ["site_id"]
+    if gauge_order is not None:
+        dated = DatedEntries(gauge_order, river, "gauge").attach_to(peaks, "peak_at")
+        # Gauges that are given the same place go by their numbers.
+        place = F.expr("if(valid_from IS NULL, gauge, shiftleft(bigint(revision[gauge].place), 32) + gauge)")
+        placed = dated.withColumns({"place": place, "valid_from": F.unix_micros("valid_from")})
+        peaks, river = placed.dropna(subset="place").drop("revision"), [*river, "valid_from"]
+    downstream = Window.partitionBy("site_id", "first_station", "started_at").orderBy("place")
     return (
-        linked.withColumnRenamed("first_station", "first_gauge")
+        link_peaks(peaks, river, "place", "peak_at", MAX_TRAVEL)
         .withColumns({f"up_{name}": F.lag(name).over(downstream) for name in ("gauge", "peak_at", "peak_q")})
-        .withColumn("down_gauge", F.lead("gauge").over(downstream))
+        .withColumns({"down_gauge": F.lead("gauge").over(downstream), "first_gauge": F.first("gauge").over(downstream)})
         .where("up_gauge IS NOT NULL OR down_gauge IS NOT NULL")
         .withColumn("lag_h", elapsed("up_peak_at", "peak_at"))
         .withColumn("suspicious", F.expr(f"coalesce(lag_h > {SUSPICIOUS_LAG_H}, false)"))
-        .drop("down_gauge")
+        .drop("down_gauge", "first_station", "valid_from")
+    )
+
+
+def wave_endings(chains: DataFrame) -> DataFrame:
+    """Each of :func:`wave_chains` in one row, with ``closed_at``, after which no further peak can join it."""
+    peaks = F.sort_array(F.collect_list(F.struct("place", "gauge", "peak_q")))
+    return chains.groupBy(*WAVE).agg(
+        shift(F.max("peak_at"), MAX_TRAVEL).alias("closed_at"),
+        peaks["gauge"].alias("gauges"),
+        peaks["peak_q"].alias("peak_flows"),
+        elapsed(F.min("peak_at"), F.max("peak_at")).alias("span_h"),
+        F.bool_or("suspicious").alias("suspicious"),
     )
 
 
 def number_waves(chains: DataFrame) -> DataFrame:
     """Add ``wave``, which counts a site's :func:`wave_chains` from 1 by first gauge and start."""
-    name = ["site_id", "first_gauge", "started_at"]
-    rows = F.collect_list(F.struct(*(column for column in chains.columns if column not in name)))
-    waves = materialize(chains.groupBy(*name).agg(rows.alias("peaks")))
+    rows = F.collect_list(F.struct(*(column for column in chains.columns if column not in WAVE)))
+    waves = materialize(chains.groupBy(*WAVE).agg(rows.alias("peaks")))
     season = F.struct("first_gauge", step_number("started_at", 13 * WEEK).alias("season"))
     numbered = number_rows(waves, ["site_id"], season, ["started_at"])
-    return numbered.selectExpr(*name, "row_no AS wave", "inline(peaks)")
+    return numbered.selectExpr(*WAVE, "row_no AS wave", "inline(peaks)")
 
 
 def wave_spans(numbered: DataFrame) -> DataFrame:
     """Describe each of :func:`number_waves` as a whole: its two ends and the time between them."""
     return numbered.groupBy("site_id", "wave").agg(
-        F.min("gauge").alias("first_gauge"),
-        F.max("gauge").alias("last_gauge"),
+        F.min_by("gauge", "place").alias("first_gauge"),
+        F.max_by("gauge", "place").alias("last_gauge"),
         F.count("*").cast("int").alias("gauges"),
         F.min("peak_at").alias("started_at"),
         elapsed(F.min("peak_at"), F.max("peak_at")).alias("span_h"),
-        F.min_by("peak_q", "gauge").alias("first_q"),
-        F.max_by("peak_q", "gauge").alias("last_q"),
+        F.min_by("peak_q", "place").alias("first_q"),
+        F.max_by("peak_q", "place").alias("last_q"),
         F.bool_or("suspicious").alias("suspicious"),
     )
 

@@ -15,22 +15,26 @@ from millrace.session import materialize
 from millrace.sources.wave_uploads import upload_points
 
 
-def site_report(
-    points: DataFrame, added: DataFrame, heights: DataFrame, spike_limit: float = SPIKE_DEVIATION
-) -> DataFrame:
-    """Per site: how many uploaded ``points`` were read, dropped and ``added``, and the range of its heights."""
-    read = points.groupBy("site_id").agg(
+def upload_counts(uploads: DataFrame, spike_limit: float = SPIKE_DEVIATION) -> DataFrame:
+    """Add to each parsed upload its ``points_read`` and ``spikes_dropped``, in place of its points."""
+    counts = upload_points(uploads).groupBy("upload_id").agg(
         F.count("*").alias("points_read"), F.count_if(is_isolated_spike(spike_limit)).alias("spikes_dropped")
     )
+    return join_series(uploads.drop("points"), counts, ["upload_id"], "left").fillna(0, counts.columns)
+
+
+def site_report(counted_uploads: DataFrame, heights: DataFrame) -> DataFrame:
+    """Per site: the sum of its :func:`upload_counts`, the minutes that they added, and the range of its heights."""
+    read = counted_uploads.groupBy("site_id").agg(
+        F.sum("points_read").alias("points_read"), F.sum("spikes_dropped").alias("spikes_dropped")
+    )
+    extremes = {"min_reading": "min(reading)", "max_reading": "max(reading)"}
+    extremes |= {"first_at": "min(measured_at)", "last_at": "max(measured_at)"}
     series = heights.groupBy("site_id").agg(
-        F.min("reading").alias("min_reading"),
-        F.max("reading").alias("max_reading"),
-        F.min("measured_at").alias("first_at"),
-        F.max("measured_at").alias("last_at"),
+        F.expr("count_if(in_uploads AND NOT in_lines) AS points_added"),
+        *(F.expr(f"{figure} FILTER (WHERE NOT dropped) AS {name}") for name, figure in extremes.items()),
     )
-    news = added.groupBy("site_id").agg(F.count("*").alias("points_added"))
-    counts = read.join(news, "site_id", "left")
-    return counts.join(series, "site_id", "full").fillna(0, counts.columns)
+    return read.where("points_read > 0").join(series, "site_id", "full").fillna(0, [*read.columns, "points_added"])
 
 
 def upload_report(uploads: DataFrame, stored: DataFrame, spike_limit: float = SPIKE_DEVIATION) -> DataFrame:

@@ -7,30 +7,37 @@ best lags then runs on that small matrix instead of reading the data again in ev
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass, fields
 from datetime import timedelta
+from functools import reduce
+from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.clock import HOUR, WEEK, floor_to, step_number
+from millrace.functions.clock import HOUR, WEEK, floor_to, step_number, step_start
 from millrace.functions.numbers import TOLERANCE
 from millrace.functions.statistics import MIN_PAIRS
 from millrace.layout import RAIN_GAUGE_POINTS
 from millrace.operators.chunks import overlapping_chunks
 from millrace.operators.merge import union_all
+from millrace.plans.catchments import CATCHMENT
 from millrace.plans.observations import readings_by_instant
-from millrace.plans.rain import CATCHMENT
 
 RAINS = [f"ground_rain{number}_mm" for number in RAIN_GAUGE_POINTS]
 START_LAGS_H = tuple(CATCHMENT[point].travel_h for point in RAIN_GAUGE_POINTS.values())
 MAX_LAG_H = 48
 
+# A point's travel time moves by as many hours as the lag of this ground rain, counted from 0.
+RAIN_OF_POINT = {"point1": 0, "point2": 0, "point3": 1, "point4": 1, "point5": 1, "point6": 2, "point7": 2}
+
 # A sum of squares this much smaller than those of its parts is what rounding leaves of a constant sum.
 CANCELLATION = 1e-12
 
+_FIRST_MONDAY_H = 4 * 24
 _MOMENTS = "site_id bigint, hours bigint, lowest double, highest double, means array<double>, moments array<double>"
 _OUTCOME = "site_id bigint, lags array<bigint>, start_r double, final_r double, passes bigint"
 
@@ -40,14 +47,9 @@ def tune_rain_lags(observations: DataFrame, heights: DataFrame, chunk: timedelta
 
     One lag at a time moves to its best whole hour, starting from the estimates, until none moves.
     """
-    hourly = (
-        union_all(readings_by_instant(observations, RAINS), heights)
-        .groupBy("site_id", floor_to("measured_at", HOUR).alias("hour"))
-        .agg(F.avg("reading").alias("height"), *(F.sum(name).alias(name) for name in RAINS))
-    )
     offset = step_number("hour", HOUR) - F.col("chunk") * (chunk // HOUR) + MAX_LAG_H
     return (
-        overlapping_chunks(hourly, "hour", before=MAX_LAG_H * HOUR, chunk=chunk)
+        overlapping_chunks(_hourly(observations, heights), "hour", before=MAX_LAG_H * HOUR, chunk=chunk)
         .withColumn("hour", offset)
         .groupBy("site_id", "chunk")
         .applyInArrow(_summarise_chunk, _MOMENTS)
@@ -63,55 +65,119 @@ def tune_rain_lags(observations: DataFrame, heights: DataFrame, chunk: timedelta
     )
 
 
-def _summarise_chunk(rows: pa.Table) -> pa.Table:
-    """The co-moments of a table with a column for each rain and lag, and a last one for the height."""
-    hours, heights = rows["hour"].to_numpy(), rows["height"].to_numpy()
-    is_target = (hours >= MAX_LAG_H) & ~np.isnan(heights)
-    if not is_target.any():
-        return pa.table({})
-    rain = np.zeros((len(RAINS), hours.max() + 1))
-    rain[:, hours] = [rows[name].fill_null(0.0).to_numpy() for name in RAINS]
-    heights = heights[is_target]
-    table = np.column_stack([*rain[:, hours[is_target, None] - np.arange(MAX_LAG_H + 1)], heights])
-    means = table.mean(axis=0)
-    table -= means
-    extent = {"hours": len(heights), "lowest": heights.min(), "highest": heights.max()}
-    return _one_row(rows, **extent, means=means, moments=(table.T @ table).ravel())
+def weekly_settings(observations: DataFrame, heights: DataFrame) -> DataFrame:
+    """A revision of a site's catchment for each week with heights, valid from the week's end on Monday at 00:00 UTC.
 
+    Its travel times are what :func:`tune_rain_lags` finds on all hours before then, so no revision knows its future.
+    Each week's co-moments are added to those before it, which keeps the work linear. A task holds one row per hour
+    of a site, however many readings that has.
+    """
+    tuned = _hourly(observations, heights).withColumn("hour", step_number("hour", HOUR))
+    weeks = tuned.groupBy("site_id").applyInArrow(_search_weekly, "site_id bigint, hour bigint, lags array<bigint>")
+    points = ", ".join(
+        f"""'{name}', int(greatest({travel_h - START_LAGS_H[RAIN_OF_POINT[name]]} + lags[{RAIN_OF_POINT[name]}], 0)),
+            {weight}D, {area_weight}D"""
+        for name, (travel_h, weight, area_weight) in CATCHMENT.items()
+    )
+    return weeks.withColumn("valid_from", step_start("hour", HOUR)).selectExpr(
+        "site_id", "valid_from", f"stack({len(CATCHMENT)}, {points}) AS (point, travel_h, weight, area_weight)"
+    )
 
-def _search_lags(chunks: pa.Table) -> pa.Table:
-    score = _scorer(chunks)
-    lags = np.array(START_LAGS_H)
-    start = best = score(lags[None])[0]
-    passes, moved = 0, True
-    while moved:
-        passes, moved = passes + 1, False
-        for rain in range(len(lags)):
-            trials = np.tile(lags, (MAX_LAG_H + 1, 1))
-            trials[:, rain] = np.arange(MAX_LAG_H + 1)
-            scores = score(trials)
-            choice = np.argmax(scores >= scores.max() - TOLERANCE)
-            if scores[choice] > best + TOLERANCE:
-                lags, best, moved = trials[choice], scores[choice], True
-    return _one_row(chunks, lags=lags, start_r=start, final_r=best, passes=passes)
-
-
-def _scorer(chunks: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-    """Pool a site's chunks into a function from rows of lags to their correlations, 0 where undefined."""
-    hours, means = chunks["hours"].to_numpy(), np.stack(chunks["means"].to_numpy())
-    apart = means - np.average(means, axis=0, weights=hours)
-    moments = chunks["moments"].to_numpy().sum().reshape(means.shape[1], -1) + (apart.T * hours) @ apart
-    height_range = chunks["highest"].to_numpy().max() - chunks["lowest"].to_numpy().min()
-    scorable = hours.sum() >= MIN_PAIRS and height_range >= TOLERANCE
-
-    def score(trials: np.ndarray) -> np.ndarray:
+
+@dataclass(frozen=True)
+class _Moments:
+    """The co-moments of a table with a column for each rain and lag, and a last one for the height."""
+
+    hours: int
+    lowest: float
+    highest: float
+    means: np.ndarray
+    moments: np.ndarray
+
+    @classmethod
+    def of(cls, table: np.ndarray) -> _Moments:
+        centred = table - (means := table.mean(axis=0))
+        return cls(len(table), table[:, -1].min(), table[:, -1].max(), means, (centred.T @ centred).ravel())
+
+    def __add__(self, other: _Moments) -> _Moments:
+        hours, apart = self.hours + other.hours, other.means - self.means
+        between = np.outer(apart, apart * (self.hours * other.hours / hours)).ravel()
+        extremes = min(self.lowest, other.lowest), max(self.highest, other.highest)
+        means = self.means + apart * (other.hours / hours)
+        return _Moments(hours, *extremes, means, self.moments + other.moments + between)
+
+    def scores(self, trials: np.ndarray) -> np.ndarray:
+        """The correlation for each row of lags, 0 where it is undefined."""
+        moments = self.moments.reshape(len(self.means), -1)
+        scorable = self.hours >= MIN_PAIRS and self.highest - self.lowest >= TOLERANCE
         columns = trials + (MAX_LAG_H + 1) * np.arange(len(RAINS))
         squares = moments[columns[:, :, None], columns[:, None, :]].sum(axis=(1, 2))
-        noise = np.maximum(CANCELLATION * moments[columns, columns].sum(axis=1), hours.sum() * (TOLERANCE / 2) ** 2)
+        noise = np.maximum(CANCELLATION * moments[columns, columns].sum(axis=1), self.hours * (TOLERANCE / 2) ** 2)
         scale = np.where(scorable & (squares > noise), np.sqrt(np.abs(squares * moments[-1, -1])), np.inf)
         return moments[columns, -1].sum(axis=1) / scale + 0.0
 
-    return score
+    def search(self) -> dict[str, object]:
+        """The best ``lags``, the correlations at the start and the end, and the number of ``passes``."""
+        lags = np.array(START_LAGS_H)
+        start = best = self.scores(lags[None])[0]
+        passes, moved = 0, True
+        while moved:
+            passes, moved = passes + 1, False
+            for rain in range(len(lags)):
+                trials = np.tile(lags, (MAX_LAG_H + 1, 1))
+                trials[:, rain] = np.arange(MAX_LAG_H + 1)
+                scores = self.scores(trials)
+                choice = np.argmax(scores >= scores.max() - TOLERANCE)
+                if scores[choice] > best + TOLERANCE:
+                    lags, best, moved = trials[choice], scores[choice], True
+        return {"lags": lags, "start_r": start, "final_r": best, "passes": passes}
+
+
+class _Hours:
+    """Some hours of one site, in order."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        rows = rows.sort_by("hour")
+        self.numbers, self._heights = rows["hour"].to_numpy(), rows["height"].to_numpy()
+        self._rains = np.array([rows[name].fill_null(0.0).to_numpy() for name in RAINS])
+        self.with_height = np.flatnonzero(~np.isnan(self._heights))
+
+    def moments(self, targets: np.ndarray) -> _Moments:
+        """The co-moments of the heights at some places with the rains before them."""
+        earlier = self.numbers[targets, None] - np.arange(MAX_LAG_H + 1)
+        places = np.searchsorted(self.numbers, earlier)
+        lagged = np.where(self.numbers[places] == earlier, self._rains[:, places], 0.0)
+        return _Moments.of(np.column_stack([*lagged, self._heights[targets]]))
+
+
+def _hourly(observations: DataFrame, heights: DataFrame) -> DataFrame:
+    return (
+        union_all(readings_by_instant(observations, RAINS), heights)
+        .groupBy("site_id", floor_to("measured_at", HOUR).alias("hour"))
+        .agg(F.avg("reading").alias("height"), *(F.sum(name).alias(name) for name in RAINS))
+    )
+
+
+def _summarise_chunk(rows: pa.Table) -> pa.Table:
+    hours = _Hours(rows)
+    targets = hours.with_height[hours.numbers[hours.with_height] >= MAX_LAG_H]
+    return _one_row(rows, **vars(hours.moments(targets))) if len(targets) else pa.table({})
+
+
+def _search_lags(chunks: pa.Table) -> pa.Table:
+    parts = map(_Moments, *(chunks[field.name].to_numpy() for field in fields(_Moments)))
+    return _one_row(chunks, **reduce(add, parts).search())
+
+
+def _search_weekly(rows: pa.Table) -> pa.Table:
+    hours, length = _Hours(rows), WEEK // HOUR
+    weeks, firsts = np.unique((hours.numbers[hours.with_height] - _FIRST_MONDAY_H) // length, return_index=True)
+    so_far = accumulate(map(hours.moments, np.split(hours.with_height, firsts[1:])))
+    revisions = [
+        {"site_id": rows["site_id"][0], "hour": (week + 1) * length + _FIRST_MONDAY_H, "lags": known.search()["lags"]}
+        for week, known in zip(weeks, so_far)
+    ]
+    return pa.Table.from_pylist(revisions)
 
 
 def _one_row(group: pa.Table, **cells: object) -> pa.Table:

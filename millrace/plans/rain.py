@@ -3,40 +3,22 @@
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.clock import HOUR, at_local_hour, step_number, step_start
-from millrace.functions.columns import ColumnOrName, as_column, look_up
+from millrace.functions.columns import ColumnOrName, as_column
 from millrace.functions.numbers import TOLERANCE, is_present_sql, present
 from millrace.functions.stamps import parse_date, stamp_sql, with_stamp
 from millrace.layout import AREA_RAIN_COLUMNS, AREA_RAIN_START
-from millrace.operators.joins import attach
+from millrace.operators.joins import attach, join_series
 from millrace.operators.merge import keep_greatest
+from millrace.plans.catchments import CATCHMENT, USUAL_CATCHMENTS, Catchments
 from millrace.plans.observations import with_run_start
 from millrace.plans.surfing import USUAL_SURF
 from millrace.sources.weather import long_series, variable_arrays
 
-
-class CatchmentPoint(NamedTuple):
-    """A weather point's estimated hours from rain to wave, and its weight in the outlook."""
-
-    travel_h: int
-    weight: float
-
-
-CATCHMENT = {
-    "point1": CatchmentPoint(30, 1.2),
-    "point2": CatchmentPoint(27, 1.1),
-    "point3": CatchmentPoint(22, 1.1),
-    "point4": CatchmentPoint(16, 1.0),
-    "point5": CatchmentPoint(13, 1.0),
-    "point6": CatchmentPoint(9, 0.9),
-    "point7": CatchmentPoint(6, 0.9),
-}
-
 # How far the main gauge runs ahead of the canal.
 CANAL_LAG = 4.5 * HOUR
 
@@ -50,6 +32,8 @@ CHANCE_RANGE = 40
 # Index points per mm of area rain on the same day, the day before, and so on.
 DAILY_RESPONSE = (0.3, 1.5, 0.9, 0.5, 0.3, 0.15, 0.1, 0.05)
 
+_RESPONSE = ("response_id", "site_id", "run_at")
+
 
 def surf_chance(rain_index: ColumnOrName) -> Column:
     """The chance, from 0 to 1, that arriving rain makes the wave surfable."""
@@ -57,61 +41,71 @@ def surf_chance(rain_index: ColumnOrName) -> Column:
     return F.when(chance < TOLERANCE, 0.0).otherwise(F.least(chance, F.lit(1.0)))
 
 
-def arrival_index(responses: DataFrame) -> DataFrame:
+def arrival_index(responses: DataFrame, catchments: Catchments = USUAL_CATCHMENTS) -> DataFrame:
     """For each outlook response, the weighted rain that reaches the canal in the hour ``arrival_at``."""
-    response = ["response_id", "site_id", "run_at"]
-    half = len(ARRIVAL_KERNEL) // 2
-    first_arrival = {name: math.ceil(point.travel_h + CANAL_LAG / HOUR) - half for name, point in CATCHMENT.items()}
-    weights = {name: point.weight for name, point in CATCHMENT.items()}
+    first_tap = math.ceil(CANAL_LAG / HOUR) - len(ARRIVAL_KERNEL) // 2
     # Partitioned by response while still packed in arrays, the hours fan out without another shuffle.
-    entries = long_series(_outlook_arrays(responses).repartition("response_id"))
+    entries = long_series(_outlook_arrays(responses, catchments).repartition("response_id"), "travel_h", "weight")
+    first_arrival = step_number("instant", HOUR) + F.col("travel_h") + first_tap
     hours = (
         with_stamp(entries, "time_text", "instant", utc=True)
         .where("instant IS NOT NULL")
-        .groupBy(*response, "point", step_number("instant", HOUR).alias("hour"))
+        .groupBy(*_RESPONSE, "point", "weight", first_arrival.alias("hour"))
         .agg(F.expr("coalesce(max_by(reading, pos), 0D) AS rain"))
-        .withColumns({"hour": F.col("hour") + look_up(first_arrival, "point"), "weight": look_up(weights, "point")})
     )
     return (
         hours.select("*", F.posexplode(F.lit(list(ARRIVAL_KERNEL))).alias("tap", "factor"))
-        .groupBy(*response, step_start(F.expr("hour + tap"), HOUR).alias("arrival_at"))
+        .groupBy(*_RESPONSE, step_start(F.expr("hour + tap"), HOUR).alias("arrival_at"))
         .agg(F.expr(f"sum(weight * factor * rain / {sum(ARRIVAL_KERNEL)}) AS rain_index"))
         .select("response_id", "arrival_at", "site_id", "run_at", "rain_index")
     )
 
 
-def latest_arrivals(responses: DataFrame) -> DataFrame:
+def dated_arrivals(responses: DataFrame, catchments: Catchments) -> DataFrame:
+    """:func:`arrival_index` with the ``valid_from`` of each response's settings, and their ``travel_h`` by point."""
+    outlooks = catchments.attach_to(responses.where("kind = 'outlook'").select(*_RESPONSE).distinct())
+    settings = outlooks.selectExpr("response_id", "valid_from", "map_values(catchment).travel_h AS travel_h")
+    return join_series(arrival_index(responses, catchments), settings, ["response_id"]).select(
+        "response_id", "arrival_at", "site_id", "run_at", "valid_from", "travel_h", "rain_index"
+    )
+
+
+def latest_arrivals(responses: DataFrame, catchments: Catchments = USUAL_CATCHMENTS) -> DataFrame:
     """:func:`arrival_index` of each site's latest usable outlook; the others are only tested for use."""
-    usable = _outlook_arrays(responses).where(f"exists(times, text -> {stamp_sql('text', utc=True)} IS NOT NULL)")
-    latest = keep_greatest(usable.select("site_id", "run_at", "response_id"), ["site_id"], ["run_at", "response_id"])
-    return arrival_index(attach(responses, latest.select("response_id"), ["response_id"], "left_semi", salts=1))
+    has_time = f"exists(times, text -> {stamp_sql('text', utc=True)} IS NOT NULL)"
+    usable = _outlook_arrays(responses, catchments).where(has_time).select(*_RESPONSE)
+    latest = keep_greatest(usable, ["site_id"], ["run_at", "response_id"]).select("response_id")
+    return arrival_index(attach(responses, latest, ["response_id"], "left_semi", salts=1), catchments)
 
 
-def travel_shifted_rain(observations: DataFrame) -> DataFrame:
+def travel_shifted_rain(observations: DataFrame, catchments: Catchments = USUAL_CATCHMENTS) -> DataFrame:
     """Per run, the weighted forecast rain that arrives on each of the next three days.
 
     A point's 6-hour amount falls evenly in the first 6 hours, the rest of its 24-hour amount in the
-    18 after. Both are delayed by the point's travel time, which makes each day a fixed linear sum.
+    18 after. Both are delayed by the point's travel time, which makes each day a linear sum.
     """
 
-    def share(day: int, start_h: int, end_h: int) -> float:
-        return max(0, min(end_h, 24 * day) - max(start_h, 24 * (day - 1))) / (end_h - start_h)
+    def weight(point: str, day: int, start_h: int, end_h: int) -> str:
+        travel_h = f"double(catchment['{point}'].travel_h)"
+        hours = f"least({travel_h} + {end_h}, {24 * day}) - greatest({travel_h} + {start_h}, {24 * (day - 1)})"
+        return f"catchment['{point}'].weight * (greatest({hours}, 0) / {end_h - start_h})"
 
     amounts, days = [], {1: [], 2: [], 3: []}
-    for name, (travel_h, weight) in CATCHMENT.items():
-        early, whole = f"forecast_rain_{name}_6h_mm", f"forecast_rain_{name}_24h_mm"
-        usable = f"{is_present_sql(early)} AND {is_present_sql(whole)}"
+    for name in CATCHMENT:
+        early, whole, setting = f"forecast_rain_{name}_6h_mm", f"forecast_rain_{name}_24h_mm", f"catchment['{name}']"
+        usable = f"{is_present_sql(early)} AND {is_present_sql(whole)} AND {setting} IS NOT NULL"
         amounts += [
             f"int(coalesce({usable}, false)) AS {name}_used",
             f"if({usable}, {early}, 0) AS {name}_early",
             f"if({usable} AND {whole} > {early}, {whole} - {early}, 0) AS {name}_rest",
         ]
         for day, terms in days.items():
-            shares = {"early": share(day, travel_h, travel_h + 6), "rest": share(day, travel_h + 6, travel_h + 24)}
-            terms += [f"{weight * part!r}D * {name}_{period}" for period, part in shares.items() if part]
+            weights = {"early": weight(name, day, 0, 6), "rest": weight(name, day, 6, 24)}
+            terms += [f"if({part} <> 0, {part} * {name}_{period}, 0)" for period, part in weights.items()]
     sums = (f"if(points_used > 0, {' + '.join(terms)}, NULL) AS day{day}_mm" for day, terms in days.items())
     return (
-        observations.selectExpr("obs_id", "site_id", *amounts)
+        catchments.attach_to(with_run_start(observations) if catchments.are_dated else observations)
+        .selectExpr("obs_id", "site_id", "catchment", *amounts)
         .withColumn("points_used", F.expr(" + ".join(f"{name}_used" for name in CATCHMENT)))
         .selectExpr("obs_id", "site_id", "points_used", *sums)
     )
@@ -156,6 +150,6 @@ def seven_day_outlook(observations: DataFrame) -> DataFrame:
     )
 
 
-def _outlook_arrays(responses: DataFrame) -> DataFrame:
+def _outlook_arrays(responses: DataFrame, catchments: Catchments) -> DataFrame:
     arrays = variable_arrays(responses.where("kind = 'outlook'"), ["precipitation"])
-    return arrays.where(F.col("point").isin(*CATCHMENT))
+    return catchments.attach_to_points(arrays).where("travel_h IS NOT NULL AND weight IS NOT NULL")

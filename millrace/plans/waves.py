@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +28,8 @@ from millrace.sources.lines import check_wave_lines
 
 POINT = ("site_id", "metric", "measured_at")
 
-# Of two versions of a point the later delivery wins, and within a delivery the later position.
+# Of two versions of a point the later origin wins, then the later delivery, and within that the later position.
+ORIGINS = ("stored", "upload", "page")
 DELIVERY_ORDER = ("delivered_at", "delivery_id", "pos")
 
 # A routine refresh leaves older history as it is, and reads a margin more to see artifacts that began earlier.
@@ -188,18 +188,25 @@ def delivered_by_uploads(upload_points: DataFrame, spike_limit: float = SPIKE_DE
     )
 
 
-def merge_points(*deliveries: DataFrame, ranking: Sequence[str] = ("page",), **pooled: Column) -> DataFrame:
+def merge_points(*deliveries: DataFrame, **pooled: Column) -> DataFrame:
     """The winning version of each point; see :func:`keep_greatest` for ``pooled``.
 
-    An origin beats those before it in ``ranking`` and those that aren't listed, because the times of a fetch
+    A page beats an upload and an upload a stored line, whenever they came, because the times of a fetch
     and of an upload say nothing about each other. A point keeps the name of its delivery, so merging again,
     or in any other order, changes nothing.
     """
-    versions = union_all(*deliveries).withColumn("rank", F.array_position(F.lit(list(ranking)), F.col("origin")))
+    versions = union_all(*deliveries).withColumn("rank", F.array_position(F.lit(list(ORIGINS)), F.col("origin")))
     winners = keep_greatest(versions, ["measured_at", "site_id", "metric"], ["rank", *DELIVERY_ORDER], **pooled)
     return winners.drop("rank")
 
 
+def merge_heights(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """:func:`merge_points` for a store's heights, which remember the sources that have each minute."""
+    marks = ("false AS dropped", "origin = 'stored' AS in_lines", "origin = 'upload' AS in_uploads")
+    sources = {name: F.bool_or(name) for name in ("in_lines", "in_uploads")}
+    return merge_points(stored, delivered.selectExpr("*", *marks), **sources)
+
+
 def mark_dropped(flagged: DataFrame, fetches: DataFrame, horizon: timedelta = CLEANING_HORIZON) -> DataFrame:
     """Set ``dropped`` from ``spike`` within ``horizon`` before each site's ``last_fetch``.
 

@@ -25,6 +25,11 @@ def event_log_context(spark: SparkSession, source: str) -> DataFrame:
     return alignment.event_context(parse_event_log(tables.log_lines), aligned)
 
 
+def canal_drain_periods(spark: SparkSession, source: str) -> DataFrame:
+    """The logged drains as periods, with how far canal and wave stayed below what the river promised."""
+    return analysis.report_drains(spark, source, scratch_folder(spark)).rows
+
+
 def canal_best_lag(spark: SparkSession, source: str) -> DataFrame:
     """How far the main gauge runs ahead of the canal, by cross-correlation."""
     return calibration.lag_correlations(alignment.align(*_river_and_canal(spark, source)))

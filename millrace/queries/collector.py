@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import layout
 from millrace.jobs import backfill as backfill_jobs
-from millrace.jobs import charts, cycle, loads, upkeep
+from millrace.jobs import charts, cycle, history, loads, upkeep
 from millrace.plans import backfill, collection, observations, slots
+from millrace.plans.catchments import Catchments
 from millrace.session import scratch_folder
 from millrace.sources.tables import Tables
 
@@ -15,7 +16,8 @@ from millrace.sources.tables import Tables
 def collect_runs(spark: SparkSession, source: str) -> DataFrame:
     """One wide observation row for each run whose pages and responses have landed."""
     tables = Tables(spark, source)
-    return collection.collect_runs(tables.gauge_pages, tables.weather_responses, tables.channels)
+    catchments = Catchments(tables.catchment_settings)
+    return collection.collect_runs(tables.gauge_pages, tables.weather_responses, tables.channels, catchments)
 
 
 def collection_cycle(spark: SparkSession, source: str) -> DataFrame:
@@ -28,6 +30,12 @@ def collect_repair_analyse(spark: SparkSession, source: str) -> DataFrame:
     return upkeep.collect_repair_analyse(spark, source, scratch_folder(spark)).rows
 
 
+def merge_older_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each gauge's readings and flood events before and after the older collectors' files join a running store."""
+    store = scratch_folder(spark)
+    return history.merge_older_history(spark, source, store, before=history.analyse_landed(spark, source, store)).rows
+
+
 def backfill_gauges(spark: SparkSession, source: str) -> DataFrame:
     """The gauge columns after a repair from all landed history, rows for missed runs included."""
     repaired = backfill_jobs.backfill_gauges(spark, source, scratch_folder(spark), days=None).rows

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import charts, live
+from millrace.jobs import charts, live, settings
 from millrace.layout import MAIN_GAUGE
 from millrace.plans import alignment, floods, rain, rain_skill, wave_forecast
 from millrace.plans.canal_forecast import near_forecast
 from millrace.plans.canal_outlook import CanalOutlook
+from millrace.plans.catchments import Catchments
 from millrace.plans.observations import site_now
 from millrace.session import scratch_folder, side_by_side
 from millrace.sources.lines import check_canal_lines
@@ -22,13 +23,18 @@ def canal_near_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def rain_arrival_index(spark: SparkSession, source: str) -> DataFrame:
     """For each rain outlook, an index of the water that reaches the canal per hour."""
-    return rain.arrival_index(Tables(spark, source).weather_responses)
+    tables = Tables(spark, source)
+    return rain.arrival_index(tables.weather_responses, Catchments(tables.catchment_settings))
+
+
+def dated_catchment_outlook(spark: SparkSession, source: str) -> DataFrame:
+    """Each rain outlook's arrivals by the travel times that were tuned for its site on the weeks before it."""
+    return settings.publish_rain_outlooks(spark, source, scratch_folder(spark)).rows
 
 
 def rain_outlook_band(spark: SparkSession, source: str) -> DataFrame:
     """The range in which the canal flow should stay over the next days."""
-    tables = Tables(spark, source)
-    return CanalOutlook(tables.observations, tables.weather_responses).band()
+    return _canal_outlook(Tables(spark, source)).band()
 
 
 def canal_forecast(spark: SparkSession, source: str) -> DataFrame:
@@ -39,8 +45,7 @@ def canal_forecast(spark: SparkSession, source: str) -> DataFrame:
 def forecast_headlines(spark: SparkSession, source: str) -> DataFrame:
     """The figures above each site's canal chart."""
     tables = Tables(spark, source)
-    outlook = CanalOutlook(tables.observations, tables.weather_responses)
-    return outlook.headlines(check_canal_lines(tables.canal_readings))
+    return _canal_outlook(tables).headlines(check_canal_lines(tables.canal_readings))
 
 
 def wave_height_forecast(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +72,8 @@ def upstream_anchored_outlook(spark: SparkSession, source: str) -> DataFrame:
 
 def travel_shifted_rain(spark: SparkSession, source: str) -> DataFrame:
     """Each run's rain forecasts as the weighted amounts that arrive on the next three days."""
-    return rain.travel_shifted_rain(Tables(spark, source).observations)
+    tables = Tables(spark, source)
+    return rain.travel_shifted_rain(tables.observations, Catchments(tables.catchment_settings))
 
 
 def seven_day_outlook(spark: SparkSession, source: str) -> DataFrame:
@@ -90,6 +96,10 @@ def rain_forecast_skill(spark: SparkSession, source: str) -> DataFrame:
     return rain_skill.forecast_skill(Tables(spark, source).observations)
 
 
+def _canal_outlook(tables: Tables) -> CanalOutlook:
+    return CanalOutlook(tables.observations, tables.weather_responses, catchments=Catchments(tables.catchment_settings))
+
+
 def _forecast_and_heights(spark: SparkSession, source: str) -> list[DataFrame]:
     return side_by_side(
         spark,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs import loads
 from millrace.plans import alignment, weather
+from millrace.plans.catchments import Catchments
 from millrace.session import scratch_folder
 from millrace.sources import gauge_pages, observation_files
 from millrace.sources.tables import Tables
@@ -53,7 +54,8 @@ def rain_horizon_sums(spark: SparkSession, source: str) -> DataFrame:
 
 def area_rain_daily(spark: SparkSession, source: str) -> DataFrame:
     """Each run's weighted area rain for today and the next seven days."""
-    return weather.area_rain(Tables(spark, source).weather_responses).drop("response_id")
+    tables = Tables(spark, source)
+    return weather.area_rain(tables.weather_responses, Catchments(tables.catchment_settings)).drop("response_id")
 
 
 def soil_moisture_current(spark: SparkSession, source: str) -> DataFrame:

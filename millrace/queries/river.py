@@ -61,8 +61,9 @@ def travel_time_power_law(spark: SparkSession, source: str) -> DataFrame:
 
 def cascade_travel_times(spark: SparkSession, source: str) -> DataFrame:
     """The travel time from every gauge down the remaining sections, at every moment."""
-    strips = floods.analysed_strips(Tables(spark, source).observations)
-    laws = travel_times.power_laws(floods.wave_chains(floods.flood_events(strips)))
+    tables = Tables(spark, source)
+    strips = floods.analysed_strips(tables.observations)
+    laws = travel_times.power_laws(floods.wave_chains(floods.flood_events(strips), tables.gauge_order))
     return travel_times.cascade(floods.known_flows(strips), laws)
 
 
@@ -93,4 +94,4 @@ def _readings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _chains(spark: SparkSession, source: str) -> DataFrame:
-    return floods.wave_chains(flood_events(spark, source))
+    return floods.wave_chains(flood_events(spark, source), Tables(spark, source).gauge_order)

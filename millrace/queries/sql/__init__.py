@@ -18,9 +18,9 @@ def names() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for a query, over views named after the input tables."""
-    files = {path.stem: path for path in (*_FOLDER.glob("*.sql"), *_FOLDER.glob("parts/*.sql"))}
+def statement(name: str, *further: Path) -> str:
+    """One self-contained statement for a query here or in a ``further`` file, over views of the input tables."""
+    files = {path.stem: path for path in (*_FOLDER.glob("*.sql"), *_FOLDER.glob("parts/*.sql"), *further)}
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:

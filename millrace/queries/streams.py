@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import waves
 from millrace.session import scratch_folder
-from millrace.streaming import landings, river, sensor
+from millrace.streaming import landings, notices, river, sensor, stateful
 
 
 def stream_collect_runs(spark: SparkSession, source: str) -> DataFrame:
@@ -58,3 +58,28 @@ def stream_flood_alerts(spark: SparkSession, source: str) -> DataFrame:
 def stream_flood_chains(spark: SparkSession, source: str) -> DataFrame:
     """Flood waves, each named by its first peak."""
     return river.FloodChains(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_flood_notices(spark: SparkSession, source: str) -> DataFrame:
+    """One notice for each flood wave that has been over for 30 hours."""
+    return notices.FloodNotices(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_session_notices(spark: SparkSession, source: str) -> DataFrame:
+    """One notice for each surf session that has ended, with the reason."""
+    return notices.SessionNotices(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_missing_sources(spark: SparkSession, source: str) -> DataFrame:
+    """The pages and weather points that each collector run never got."""
+    return stateful.MissingSources(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_first_sightings(spark: SparkSession, source: str) -> DataFrame:
+    """Each sensor measurement as a report page first showed it, and the points that came too ``late`` for that feed."""
+    return stateful.FirstSightings(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_hourly_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Each gauge's mean flow per hour."""
+    return stateful.HourlyFlows(spark, source, scratch_folder(spark)).catch_up()

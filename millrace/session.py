@@ -58,6 +58,21 @@ def fit_shuffles(spark: SparkSession, source: str) -> None:
         )
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A session in which streaming state has a partition per core, unless a number was chosen.
+
+    Every batch commits every partition of the state, and adaptive execution can't merge them.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 

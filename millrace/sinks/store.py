@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import DAY
 from millrace.layout import OBSERVATION_SCHEMA
 from millrace.operators.joins import Facts, join_series
-from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.change_log import ChangeLog
 
 # A point of a sensor series, with the delivery that it came from.
+POINT = ("site_id", "metric", "measured_at")
 POINT_SCHEMA = (
     "site_id bigint, metric string, measured_at timestamp, reading double, "
     "origin string, delivered_at timestamp, delivery_id bigint, pos bigint"
@@ -29,60 +31,85 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, key: str, time: str | None, notes: str = "") -> None:
         self._key, self._time = key, time
-        schema = ", ".join(filter(None, [f"{key} bigint, site_id bigint", time and f"{time} timestamp", notes]))
-        self.table = PeriodTable(spark, path, schema, time)
+        schema = ", ".join(filter(None, [f"{key} bigint", time and f"{time} timestamp", notes]))
+        self.table = ChangeLog(spark, path, schema, [key], time)
 
     def pending(self, documents: DataFrame) -> DataFrame:
         """The documents that aren't recorded. Finding them reads keys only; files with older ones are then skipped."""
         if not self.table.exists():
             return documents
         keys = documents.select(self._key, *filter(None, [self._time])).distinct()
-        fresh = Facts(join_series(keys, self.table.read().select(self._key), [self._key], "left_anti"), [self._key])
+        fresh = Facts(join_series(keys, self.recorded().select(self._key), [self._key], "left_anti"), [self._key])
+        if not fresh.size:
+            return documents.limit(0)
         if self._time:
             earliest = fresh.table.agg(F.unix_micros(F.min(self._time))).first()[0]
             documents = documents.where(F.col(self._time) >= F.timestamp_micros(F.lit(earliest).cast("long")))
         return fresh.attach_to(documents, "left_semi")
 
     def record(self, documents: DataFrame) -> None:
-        """Note documents as absorbed."""
-        self.table.upsert(documents.select(self.table.read().columns), DataFrame.distinct)
+        """Note :meth:`pending` documents as absorbed."""
+        self.table.append(documents.select(self.table.columns).distinct())
+
+    def recorded(self) -> DataFrame:
+        """What was noted about the absorbed documents. Entries are only ever added."""
+        return self.table.changes().select(self.table.columns)
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder with the maintained tables. Each starts as a copy of the landed table of the same kind, if any."""
+    """A folder with the maintained tables. Each takes in the landed table of the same kind, if any, as that grows."""
 
     spark: SparkSession
     folder: str
 
     @cached_property
-    def observations(self) -> PeriodTable:
-        """All runs. A row's ``origin`` is stored (at the start), appended or inserted (by a repair).
+    def observations(self) -> ChangeLog:
+        """All runs, each with its ``origin``.
 
-        ``repairs`` has a bit for each value taken from history, and ``repaired_slot`` is the slot for which.
+        That is stored (it landed as an observation), appended (assembled from its documents), inserted (by a repair)
+        or migrated (from ``line_no`` of the older collector's ``file_id``). ``repairs`` has a bit for each value
+        taken from history, and ``repaired_slot`` is the slot for which.
         """
-        schema = f"{OBSERVATION_SCHEMA}, run_at timestamp, origin string, repairs bigint, repaired_slot timestamp"
-        return self._table("observations", schema, "run_at")
+        marks = "run_at timestamp, origin string, repairs bigint, repaired_slot timestamp, file_id bigint, line_no int"
+        return self._table("observations", f"{OBSERVATION_SCHEMA}, {marks}", ["obs_id"], "run_at")
 
     @cached_property
-    def heights(self) -> PeriodTable:
-        """The wave's heights. Artifacts stay, marked as ``dropped``, because a late neighbour may clear them."""
-        return self._table("wave_heights", f"{POINT_SCHEMA}, dropped boolean", "measured_at")
+    def heights(self) -> ChangeLog:
+        """The wave's heights. Artifacts stay, marked as ``dropped``, because a late neighbour may clear them.
+
+        ``in_lines`` and ``in_uploads`` tell whether those sources have the minute, even if another one wins it.
+        """
+        schema = f"{POINT_SCHEMA}, dropped boolean, in_lines boolean, in_uploads boolean"
+        return self._table("wave_heights", schema, POINT, "measured_at")
 
     @cached_property
-    def temperatures(self) -> PeriodTable:
+    def temperatures(self) -> ChangeLog:
         """Water temperatures, and any further metrics of the sensor."""
-        return self._table("wave_temperatures", f"{POINT_SCHEMA}, dropped boolean", "measured_at")
+        return self._table("wave_temperatures", f"{POINT_SCHEMA}, dropped boolean", POINT, "measured_at")
 
     @cached_property
-    def canal(self) -> PeriodTable:
+    def canal(self) -> ChangeLog:
         """The canal's flows, each with the line that it came from."""
         schema = "site_id bigint, measured_at timestamp, q_m3s double, level_m double, line_id bigint"
-        return self._table("canal_series", schema, "measured_at")
+        return self._table("canal_series", schema, ["site_id", "measured_at"], "measured_at")
+
+    @cached_property
+    def file_points(self) -> ChangeLog:
+        """Every point of the saved files that were imported, and whether it is an isolated ``spike``."""
+        schema = (
+            "upload_id bigint, pos int, site_id bigint, file_bytes bigint, file_format string, "
+            "measured_at timestamp, reading double, spike boolean"
+        )
+        return self._table("file_points", schema, ["upload_id", "pos"], "measured_at")
 
     def ledger(self, name: str, key: str, time: str | None, notes: str = "") -> Ledger:
         """The ledger of a source whose documents have an id ``key``; ``notes`` are further columns to keep."""
         return Ledger(self.spark, f"{self.folder}/absorbed/{name}", key, time, notes)
 
-    def _table(self, name: str, schema: str, time: str) -> PeriodTable:
-        return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, DAY)
+    def landing_ledger(self, name: str) -> Ledger:
+        """The ledger of a table whose rows are too many to list, so that their files stand in for them."""
+        return self.ledger(name, "landing_id", "landed_at")
+
+    def _table(self, name: str, schema: str, keys: Sequence[str], time: str) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", schema, keys, time, DAY)

@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.functions.clock import format_utc
 from millrace.layout import OBSERVATION_SCHEMA, OBSERVATION_TYPES
 from millrace.location import Location
-from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.change_log import ChangeLog
 from millrace.sinks.store import Store
 
 SCHEMAS = {
@@ -30,12 +31,22 @@ SCHEMAS = {
     "wave_uploads": "upload_id bigint, site_id bigint, uploaded_at timestamp, file_name string, content string",
     "channels": "channel string, station string, kind string, scale double",
     "wave_curve": "canal_q_m3s double, height_cm double",
+    "catchment_settings": (
+        "site_id bigint, point string, valid_from timestamp, travel_h int, weight double, area_weight double"
+    ),
+    "gauge_order": "site_id bigint, valid_from timestamp, gauge int, place int",
 }
 
 # A long backlog is taken in batches of this size, so that a stop loses only one of them.
 BYTES_PER_BATCH = 256 * 1024**3
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files in batches of a bounded size, however old their modification times are."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
@@ -58,7 +69,7 @@ class Tables:
         """Whether a table has landed."""
         return Location(self.spark, self.path(name)).exists()
 
-    def maintained(self, name: str) -> PeriodTable | None:
+    def maintained(self, name: str) -> ChangeLog | None:
         """A table of :class:`Store`, if a job has begun it."""
         tables = (getattr(Store(self.spark, folder), name) for folder in (self.store, self.folder) if folder)
         return next((table for table in tables if table.exists()), None)
@@ -73,15 +84,23 @@ class Tables:
             return self.landed(name)
         return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
+    def with_landings(self, name: str) -> DataFrame:
+        """:meth:`read_optional` with each row's file as ``landing_id`` and ``landed_at``. A changed file is another."""
+        if not self.has(name):
+            return self.read_optional(name).selectExpr("*", "0L AS landing_id", "timestamp(NULL) AS landed_at")
+        file = "_metadata.file_path, _metadata.file_size, _metadata.file_modification_time"
+        return self.landed(name).selectExpr(
+            "*", f"xxhash64({file}) AS landing_id", "_metadata.file_modification_time AS landed_at"
+        )
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files land in it, however old their modification times are.
+        """Follow a table as files land in it.
 
-        Of observations that jobs maintain, every version of a row arrives, with the ``batch`` that wrote it.
+        Of observations that jobs maintain, every ``version`` of a row arrives once its batch is complete.
         """
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+        reader = stream_reader(self.spark, files_per_batch).schema(SCHEMAS[name])
         if name == "observations" and (table := self.maintained(name)):
-            return table.versions(reader)
+            return table.follow(reader).where("change <> 'withdrawn'")
         # A plain path would have to be a folder; a pattern matches a single file as well.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{name}.parquet}}")
 
@@ -89,6 +108,10 @@ class Tables:
         """The columns that at least one of the table's files really has."""
         if name == "observations" and self.maintained(name):
             return list(OBSERVATION_TYPES)
+        return self.landed_columns(name)
+
+    def landed_columns(self, name: str) -> list[str]:
+        """:meth:`stored_columns` of a table as it has landed."""
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name)).columns
 
     @cached_property
@@ -154,3 +177,13 @@ class Tables:
     def wave_curve(self) -> DataFrame:
         """Hand-set knots from canal flow to wave height."""
         return self.landed("wave_curve")
+
+    @cached_property
+    def catchment_settings(self) -> DataFrame | None:
+        """The hand-kept, dated weather points of some sites; None if there is no such table."""
+        return self.landed("catchment_settings") if self.has("catchment_settings") else None
+
+    @cached_property
+    def gauge_order(self) -> DataFrame | None:
+        """The hand-kept, dated order of some sites' gauges; None if there is no such table."""
+        return self.landed("gauge_order") if self.has("gauge_order") else None

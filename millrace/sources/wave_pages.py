@@ -31,7 +31,12 @@ def chart_values(html: str, metric: str) -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page, with the arrays ``shown``, ``height`` and ``temperature``.
+    """:func:`read_charts`, once for a page that has landed twice."""
+    return read_charts(pages).dropDuplicates(["page_id"])
+
+
+def read_charts(pages: DataFrame) -> DataFrame:
+    """One row per page, with the arrays ``shown``, ``height`` and ``temperature``.
 
     ``reason`` says why a page yields nothing. A faulty temperature series only makes that array null.
     """
@@ -56,7 +61,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                 WHEN size(filter(shown, (time, pos) ->
                        time IS NOT NULL AND coalesce(height[pos], temperature[pos]) IS NOT NULL)) = 0
                 THEN 'no_points' END AS reason""",
-    ).dropDuplicates(["page_id"])
+    )
 
 
 def page_points(parsed: DataFrame, metrics: Sequence[str] = tuple(SERIES_NAMES)) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,12 @@ _ENTRY_POINTS_SQL = f"""filter(
     point -> point.reading IS NOT NULL)"""
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per upload with its ``file_format`` and its ``points``, or the ``reason`` for having none.
 
     The format is told from the content, trying in this order: a bare ``json`` array, the array in the
     data ``script`` element, a report page's ``chart``, and an array ``embedded`` in other text.
+    The columns named in ``also`` are passed on.
     """
     bare = F.regexp_extract("content", r"(?sU)^\s*+(?=\[)(.*\S)", 1)
     scripts = F.regexp_extract_all("content", F.lit(_DATA_SCRIPT), 1)
@@ -45,7 +48,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         chart_labels("content").alias("labels"),
         chart_values("content", "height").alias("heights"),
     )
-    clues = spread(uploads).select(*UPLOAD_COLUMNS, "content", F.inline(F.array(found)))
+    clues = spread(uploads).select(*UPLOAD_COLUMNS, *also, "content", F.inline(F.array(found)))
     file_format = F.expr(
         """CASE WHEN bare <> '' THEN 'json'
                 WHEN script IS NOT NULL THEN 'script'
@@ -68,6 +71,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
     return read.selectExpr(
         *UPLOAD_COLUMNS,
+        *also,
         "file_format",
         "points",
         """CASE WHEN file_format IS NULL THEN 'unknown_format'

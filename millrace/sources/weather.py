@@ -18,6 +18,9 @@ VARIABLES = ("precipitation", "precipitation_sum", "temperature_2m", *SOIL_VARIA
 RESPONSE_COLUMNS = ("response_id", "site_id", "run_at", "kind")
 CURRENT_SCHEMA = "struct<precipitation: double, temperature_2m: double>"
 
+_BLOCK_SCHEMA = f"struct<time: array<string>, {', '.join(f'{name}: array<double>' for name in VARIABLES)}>"
+LOCATION_SCHEMA = f"struct<current: {CURRENT_SCHEMA}, hourly: {_BLOCK_SCHEMA}, daily: {_BLOCK_SCHEMA}>"
+
 
 def locations(responses: DataFrame, schema: str) -> DataFrame:
     """One row per response and ``point``, with its ``location`` read by a struct ``schema``.
@@ -44,8 +47,7 @@ def locations(responses: DataFrame, schema: str) -> DataFrame:
 
 def all_locations(responses: DataFrame) -> DataFrame:
     """:func:`locations` with everything that any kind of response holds, parsed once for several readers."""
-    block = _block_schema(VARIABLES)
-    return materialize(locations(responses, f"struct<current: {CURRENT_SCHEMA}, hourly: {block}, daily: {block}>"))
+    return materialize(locations(responses, LOCATION_SCHEMA))
 
 
 def variable_arrays(responses: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
@@ -69,8 +71,8 @@ def variable_arrays(responses: DataFrame, variables: Sequence[str] = VARIABLES)
     )
 
 
-def long_series(arrays: DataFrame) -> DataFrame:
-    """Unroll :func:`variable_arrays` into one row per entry of the time array."""
+def long_series(arrays: DataFrame, *also: str) -> DataFrame:
+    """Unroll :func:`variable_arrays` into one row per entry of the time array; ``also`` names columns to keep."""
     return arrays.selectExpr("*", "posexplode(times) AS (pos, time_text)").selectExpr(
         "response_id",
         "point",
@@ -82,6 +84,7 @@ def long_series(arrays: DataFrame) -> DataFrame:
         "time_text",
         "get(readings, pos) AS reading",
         "size(readings) AS array_length",
+        *also,
     )
 
 

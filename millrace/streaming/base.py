@@ -1,8 +1,7 @@
 """What all streams share.
 
-None of them may drop a row for being late, so there is no watermark after which Spark could forget
-state. The state lives in period tables instead of executor memory, and each batch reads the days
-near its rows and rewrites only those that change.
+None of them may drop a row for being late, so what they know of the whole history lives in tables instead of executor
+memory. Each batch reads the days near its rows, and writes only the rows that change.
 """
 
 from __future__ import annotations
@@ -10,38 +9,62 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.clock import DAY, WEEK, step_number
+from millrace.functions.clock import DAY, WEEK, micros, step_number
 from millrace.operators.joins import join_series
-from millrace.session import materialize
-from millrace.sinks.period_table import PeriodTable
+from millrace.session import materialize, session_for_state
+from millrace.sinks.change_log import ChangeLog
 from millrace.sources.tables import Tables
 
 
+class Clock:
+    """The latest instant that a stream has seen. A batch advances it last, so a retry finds it as it was."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._ticks = ChangeLog(spark, path, "clock timestamp", ["clock"], keep_history=True)
+
+    def advance(self, rows: DataFrame, time: str, batch_id: int) -> None:
+        """Note the latest ``time`` of a batch's rows."""
+        self._ticks.append(rows.agg(F.max(time).alias("clock")).dropna(), batch_id)
+
+    def watermark(self, delay: timedelta) -> Column:
+        """The instant ``delay`` before the clock. Like Spark's own watermark, it starts in 1970."""
+        latest = self._ticks.changes().agg(F.unix_micros(F.max("clock"))).first()[0]
+        return F.timestamp_micros(F.lit(max((latest or 0) - micros(delay), 0)))
+
+    def follow(self) -> DataFrame:
+        """Each batch's latest instant as a stream of ``clock``."""
+        return self._ticks.follow(self._spark.readStream)
+
+
 class Stream(ABC):
     """Follows one table of the folder ``source`` and keeps its own tables in the folder ``store``.
 
     ``chunk`` is the unit of time in which results are recomputed. It is at least two whole days, and
-    must stay the same for a store. With ``keep_batches``, a running stream removes the files that it has
-    superseded that many batches ago.
+    must stay the same for a store.
     """
 
     follows: str
+    output_mode = "append"
 
-    def __init__(
-        self, spark: SparkSession, source: str, store: str, chunk: timedelta = WEEK, keep_batches: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: str, store: str, chunk: timedelta = WEEK) -> None:
         if chunk < 2 * DAY or chunk % DAY:
             raise ValueError("chunk must be a whole number of days, and at least two")
         self.spark = spark
         self.tables = Tables(spark, source)
         self.store = store
         self.chunk = chunk
-        self.keep_batches = keep_batches
+
+    @cached_property
+    def clock(self) -> Clock:
+        """The stream's event time, if it keeps one."""
+        return Clock(self.spark, f"{self.store}/clock")
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,10 +80,11 @@ class Stream(ABC):
 
     def start(self, every: timedelta | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Continue from the store's checkpoint: at intervals, or else until all landed files are read."""
-        trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"} if every else {"availableNow": True}
+        trigger = {"processingTime": interval(every)} if every else {"availableNow": True}
         return (
             self.landed(files_per_batch)
             .writeStream.foreachBatch(self.absorb)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -71,9 +95,9 @@ class Stream(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, time: str | None = None) -> PeriodTable:
+    def table(self, name: str, schema: str, keys: Sequence[str], time: str | None = None, **options: bool) -> ChangeLog:
         """One of the stream's stored tables."""
-        return PeriodTable(self.spark, f"{self.store}/{name}", schema, time, self.chunk, self.keep_batches)
+        return ChangeLog(self.spark, f"{self.store}/{name}", schema, keys, time, self.chunk, **options)
 
     def with_chunk(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the number of the ``chunk`` in which each row lies."""
@@ -83,7 +107,7 @@ class Stream(ABC):
         """The keys and chunks that ``rows`` touch."""
         return materialize(self.with_chunk(rows, time).select(*keys, "chunk").distinct())
 
-    def until_calm(self, scope: DataFrame, table: PeriodTable, reach: Column) -> DataFrame:
+    def until_calm(self, scope: DataFrame, table: ChangeLog, reach: Column) -> DataFrame:
         """Grow a scope of sites and chunks until none of the table's rows in it reaches a chunk outside.
 
         ``reach`` lists the first and last instant that a row has a bearing on, in its own or a neighbouring chunk.
@@ -100,6 +124,18 @@ class Stream(ABC):
         return scope
 
 
+class StatefulStream(Stream):
+    """A stream whose plan keeps state in Spark. Its ``absorb`` must read each batch once and in full, even a retry."""
+
+    def __init__(self, spark: SparkSession, source: str, store: str, chunk: timedelta = WEEK) -> None:
+        super().__init__(session_for_state(spark), source, store, chunk)
+
+
+def interval(span: timedelta) -> str:
+    """A span of whole seconds as Spark's triggers, windows and watermarks take it."""
+    return f"{span.total_seconds():.0f} seconds"
+
+
 def widened(scope: DataFrame, by: int = 1) -> DataFrame:
     """A scope together with that many chunks before and after it."""
     return materialize(scope.withColumn("chunk", F.expr(f"explode(sequence(chunk - {by}, chunk + {by}))")).distinct())

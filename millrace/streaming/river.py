@@ -20,7 +20,7 @@ from millrace.plans import canal_forecast, floods
 from millrace.plans.floods import GAUGE
 from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
 from millrace.session import materialize, side_by_side
-from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.change_log import ChangeLog
 from millrace.streaming.base import Stream, widened
 
 # A gauge's readings go by the start of the run until its first stamp arrives, and only by stamps from
@@ -34,9 +34,10 @@ class NearForecast(Stream):
     follows = "observations"
 
     @cached_property
-    def forecast(self) -> PeriodTable:
+    def forecast(self) -> ChangeLog:
         """One row per site and slot. A maximum can only rise, so no samples need to be kept."""
-        return self.table("forecast", "site_id bigint, slot timestamp, peak_q double, forecast_q double", "slot")
+        schema = "site_id bigint, slot timestamp, peak_q double, forecast_q double"
+        return self.table("forecast", schema, ["site_id", "slot"], "slot")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         def highest(rows: DataFrame) -> DataFrame:
@@ -54,14 +55,14 @@ class _FlowGridStream(Stream):
     follows = "observations"
 
     @cached_property
-    def readings(self) -> PeriodTable:
+    def readings(self) -> ChangeLog:
         """Each gauge's last appended flow per site and instant, its row, and the ``last_batch`` that brought any."""
         flows = ", ".join(f"{name} double, {name}_row bigint" for name in FLOW_CLOCKS)
         schema = f"site_id bigint, stamped boolean, measured_at timestamp, {flows}, last_batch bigint"
-        return self.table("readings", schema, "measured_at")
+        return self.table("readings", schema, ["site_id", "stamped", "measured_at"], "measured_at")
 
     @cached_property
-    def occupied(self) -> PeriodTable:
+    def occupied(self) -> ChangeLog:
         """The chunks in which a series has readings, and the first and last batch that brought any.
 
         A row without a chunk records that a gauge's time column was filled, though with nothing usable.
@@ -70,7 +71,7 @@ class _FlowGridStream(Stream):
             "site_id bigint, gauge int, stamped boolean, chunk bigint, chunk_at timestamp, "
             "first_batch bigint, last_batch bigint"
         )
-        return self.table("occupied", schema, "chunk_at")
+        return self.table("occupied", schema, [*SERIES, "chunk"], "chunk_at")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's readings. Returns the scope that is now stale and baseline strips that cover it."""
@@ -95,10 +96,10 @@ class FloodAlerts(_FlowGridStream):
     """An alert for every slot in which a gauge is above its rolling baseline."""
 
     @cached_property
-    def alerts(self) -> PeriodTable:
+    def alerts(self) -> ChangeLog:
         """The alerts that hold now; those that late rows refute are withdrawn."""
         schema = "site_id bigint, gauge int, slot timestamp, q double, baseline_q double, threshold_q double"
-        return self.table("alerts", schema, "slot")
+        return self.table("alerts", schema, [*GAUGE, "slot"], "slot")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stale, strips = self._merge(batch, batch_id)
@@ -112,7 +113,7 @@ class FloodChains(_FlowGridStream):
     """Flood waves followed down the river, those still under way included."""
 
     @cached_property
-    def pieces(self) -> PeriodTable:
+    def pieces(self) -> ChangeLog:
         """Per gauge and chunk, the pieces of its events and one more row with its ``grid_values``.
 
         This is a few rows a week, from which events and waves are cheap to put together again.
@@ -121,16 +122,16 @@ class FloodChains(_FlowGridStream):
             "site_id bigint, gauge int, start_at timestamp, end_at timestamp, peak_q double, "
             "crest array<struct<slot: timestamp, q: double, baseline_q: double>>, grid_values bigint"
         )
-        return self.table("pieces", schema, "start_at")
+        return self.table("pieces", schema, [*GAUGE, "start_at", "end_at"], "start_at")
 
     @cached_property
-    def waves(self) -> PeriodTable:
+    def waves(self) -> ChangeLog:
         """One row per wave and gauge."""
         schema = (
             "site_id bigint, first_gauge int, started_at timestamp, gauge int, "
             "peak_at timestamp, peak_q double, lag_h double, suspicious boolean"
         )
-        return self.table("waves", schema, "started_at")
+        return self.table("waves", schema, [*floods.WAVE, "gauge"], "started_at")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         stale, strips = self._merge(batch, batch_id)
@@ -141,7 +142,7 @@ class FloodChains(_FlowGridStream):
         spells = self.spells_around(stale) if self.waves.exists() else None
         pieces = self.pieces.read(spells)
         events = floods.events_from_pieces(pieces.where("end_at IS NOT NULL"), pieces, self.chunk)
-        self.waves.replace(floods.wave_chains(events).drop("up_gauge", "up_peak_at", "up_peak_q"), spells, batch_id)
+        self._store_waves(floods.wave_chains(events, self.tables.gauge_order), spells, batch_id)
 
     def result(self) -> DataFrame:
         return self.waves.read()
@@ -159,6 +160,9 @@ class FloodChains(_FlowGridStream):
         history = self.scope_of(self.pieces.read(unsettled), ["site_id"], "start_at")
         return materialize(scope.unionByName(history).distinct())
 
+    def _store_waves(self, chains: DataFrame, scope: DataFrame | None, batch_id: int) -> None:
+        self.waves.replace(chains, scope, batch_id)
+
     def _unsettled_sites(self, scope: DataFrame, stale: DataFrame) -> DataFrame:
         """The sites with a gauge whose unchanged values in a scope are too few to prove that it was and is active.
 
@@ -173,10 +177,11 @@ class FloodChains(_FlowGridStream):
 
 def _newest_versions(batch: DataFrame) -> DataFrame:
     """Of a store's rows, the flows of each one's last version. Landed rows have only one."""
-    if "batch" not in batch.columns:
+    if "version" not in batch.columns:
         return batch
     row = ["obs_id", "site_id", "collected_at"]
-    return materialize(keep_greatest(batch.select(*row, "batch", *FLOW_CLOCKS, *FLOW_CLOCKS.values()), row, ["batch"]))
+    flows = batch.select(*row, "version", *FLOW_CLOCKS, *FLOW_CLOCKS.values())
+    return materialize(keep_greatest(flows, row, ["version"]))
 
 
 def _flow_readings(batch: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from millrace.operators.merge import union_all
 from millrace.operators.spikes import SENSOR_RULE, candidate_blocks, flag_blocks, settle_blocks
 from millrace.plans import surfing, waves
 from millrace.session import materialize, side_by_side
-from millrace.sinks.period_table import PeriodTable
+from millrace.sinks.change_log import ChangeLog
 from millrace.sinks.store import POINT_SCHEMA
 from millrace.sources import wave_pages
 from millrace.streaming.base import Stream, whole_history, widened
@@ -29,13 +29,13 @@ class WaveSlots(Stream):
     follows = "wave_readings"
 
     @cached_property
-    def windows(self) -> PeriodTable:
+    def windows(self) -> ChangeLog:
         """One row per site, metric and window, with a sum so that late lines can be added."""
         schema = (
             "site_id bigint, metric string, window_start timestamp, "
             "line_count bigint, sum_reading double, min_reading double, max_reading double"
         )
-        return self.table("windows", schema, "window_start")
+        return self.table("windows", schema, ["site_id", "metric", "window_start"], "window_start")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         def add_up(totals: DataFrame) -> DataFrame:
@@ -68,15 +68,15 @@ class _JudgedSeries(Stream):
     """
 
     @cached_property
-    def points(self) -> PeriodTable:
+    def points(self) -> ChangeLog:
         """The winning version of every point."""
-        return self.table("points", POINT_SCHEMA, "measured_at")
+        return self.table("points", POINT_SCHEMA, waves.POINT, "measured_at")
 
     @cached_property
-    def blocks(self) -> PeriodTable:
+    def blocks(self) -> ChangeLog:
         """Every jump that has a return, and whether it is ``settled`` as an artifact."""
         schema = "site_id bigint, jump_at timestamp, return_at timestamp, settled boolean"
-        return self.table("blocks", schema, "jump_at")
+        return self.table("blocks", schema, BLOCK, "jump_at")
 
     def _merge(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Store new points. Returns their scope, the scope in which ``blocks`` may change, and those there now."""
@@ -103,16 +103,15 @@ class WaveRefresh(_JudgedSeries):
     follows = "wave_pages"
 
     @cached_property
-    def fetches(self) -> PeriodTable:
+    def fetches(self) -> ChangeLog:
         """Each site's latest useful fetch, from which the 14 days of cleaning are counted."""
-        return self.table("fetches", "site_id bigint, last_fetch timestamp")
+        return self.table("fetches", "site_id bigint, last_fetch timestamp", SITE)
 
     @cached_property
-    def quarantine(self) -> PeriodTable:
+    def quarantine(self) -> ChangeLog:
         """The pages that yielded nothing, with the reason."""
-        return self.table(
-            "quarantine", "page_id bigint, site_id bigint, fetched_at timestamp, reason string", "fetched_at"
-        )
+        schema = "page_id bigint, site_id bigint, fetched_at timestamp, reason string"
+        return self.table("quarantine", schema, ["page_id"], "fetched_at")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         pages = materialize(wave_pages.parse_pages(batch))
@@ -151,14 +150,14 @@ class SurfSessions(_JudgedSeries):
     follows = "wave_readings"
 
     @cached_property
-    def sessions(self) -> PeriodTable:
+    def sessions(self) -> ChangeLog:
         """All sessions, those still open included."""
-        return self.table("sessions", _SESSION, "start_at")
+        return self.table("sessions", _SESSION, ["site_id", "start_at"], "start_at")
 
     @cached_property
-    def last_slots(self) -> PeriodTable:
+    def last_slots(self) -> ChangeLog:
         """Each site's latest session."""
-        return self.table("last_slots", _SESSION)
+        return self.table("last_slots", _SESSION, SITE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched, spells, blocks = self._merge(waves.stored_points(batch.where("metric = 'height'")), batch_id)
@@ -172,7 +171,7 @@ class SurfSessions(_JudgedSeries):
 
         # Chunks begin at midnight UTC, outside the opening hours, so no session crosses their edges.
         heights = flag_blocks(self.points.read(stale), artifacts, SITE, "measured_at").where("NOT spike")
-        self.sessions.replace(surfing.sessions(heights).drop("duration_minutes", "point_count"), stale, batch_id)
+        self._store_sessions(heights, stale, batch_id)
         side_by_side(
             self.spark,
             lambda: self.last_slots.replace(surfing.last_sessions(self.sessions.read(sites)), sites, batch_id),
@@ -182,3 +181,6 @@ class SurfSessions(_JudgedSeries):
     def result(self) -> DataFrame:
         latest = self.last_slots.read().selectExpr("site_id", "start_at", "true AS latest")
         return self.sessions.read().join(latest, ["site_id", "start_at"], "left").fillna(False, ["latest"])
+
+    def _store_sessions(self, heights: DataFrame, scope: DataFrame, batch_id: int) -> None:
+        self.sessions.replace(surfing.sessions(heights), scope, batch_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -14,7 +15,7 @@ from millrace.queries import sql
 from millrace.sources.tables import SCHEMAS
 
 
-def stated(name: str, folder: str) -> pa.Table:
+def stated(name: str, folder: str, *further: Path) -> pa.Table:
     """Run a query's SQL statement on the tables in ``folder``."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -22,7 +23,7 @@ def stated(name: str, folder: str) -> pa.Table:
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return pa.table(connection.sql(sql.statement(name)).arrow())
+        return pa.table(connection.sql(sql.statement(name, *further)).arrow())
 
 
 def table(name: str, folder: str) -> pd.DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from millrace.functions.clock import LOCAL_ZONE, MINUTE
+from millrace.functions.clock import LOCAL_ZONE, MINUTE, QUARTER_HOUR
 from millrace.layout import PAGE_CHANNELS
 from millrace.sources.tables import SCHEMAS
 
@@ -35,6 +35,7 @@ def _describe_channel(name: str) -> dict:
 
 
 CHANNELS = [_describe_channel(name) for name in PAGE_CHANNELS]
+HAND_KEPT = {"catchment_settings", "gauge_order"}
 WAVE_CURVE = [{"canal_q_m3s": x, "height_cm": y} for x, y in ((0.0, 0.0), (12.0, 50.0), (24.0, 86.0))]
 
 
@@ -56,13 +57,19 @@ def write_file(path: Path, table: str, rows: Sequence[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
-    """Write all input tables into a folder. Those not given are empty, or the usual catalogue and curve."""
+    """Write all input tables into a folder. Those not given are empty, the usual ones, or absent if hand-kept."""
     tables = {"channels": CHANNELS, "wave_curve": WAVE_CURVE, **tables}
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - (HAND_KEPT - tables.keys()):
         write_file(folder / f"{name}.parquet" / "part-0.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def land(source: str, table: str, *rows: dict) -> None:
+    """Add rows to an input table as a new file."""
+    folder = Path(source) / f"{table}.parquet"
+    write_file(folder / f"landed-{len(list(folder.iterdir()))}.parquet", table, rows)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -113,3 +120,13 @@ def report_page(page_id, first, heights):
 def live_page(page_id, run_at, channel="gauge6_q_m3s"):
     html = gauge_page([(local_text(run_at, "%d.%m.%Y %H:%M"), "4,5")])
     return {"page_id": page_id, "site_id": 1, "run_at": run_at, "channel": channel, "html": html}
+
+
+def river_rows(slots: range, upper: Sequence[int], lower: Sequence[int], first_id: int = 0) -> list[dict]:
+    """Quarter-hours of two gauges, with a flood of ninety minutes from each of the given hours."""
+    start, hours = utc("2024-01-01T00:00"), {"gauge5_q_m3s": upper, "gauge6_q_m3s": lower}
+
+    def flows(slot):
+        return {name: 1.0 + 4 * any(0 <= slot - 4 * hour < 6 for hour in hours[name]) for name in hours}
+
+    return [observation(first_id + slot, start + slot * QUARTER_HOUR, **flows(slot)) for slot in slots]

@@ -156,7 +156,7 @@ class TestSensor:
             return sensor.refresh(spark, source, f"{tmp_path}/out", **options).reports["dropped_spikes"].count()
 
         assert [dropped(), dropped(clean_all=True), dropped()] == [2, 4, 4]
-        instants = in_file_order(next(tmp_path.glob("out/wave_heights/data/0-*")), "measured_at")
+        instants = in_file_order(tmp_path / "out/wave_heights/batch=0", "measured_at")
         assert len(instants) == 12 and instants == sorted(instants)
 
     def test_a_page_edge_is_judged_again_when_the_next_page_lands(self, spark, tmp_path):
@@ -174,10 +174,10 @@ class TestSensor:
         entries = [{"time": (NOW + n * 5 * MINUTE).isoformat(), "percent": cm} for n, cm in enumerate([31, 70, 32, 33])]
         upload = {"upload_id": 1, "site_id": 1, "uploaded_at": NOW, "file_name": "a", "content": json.dumps(entries)}
         source = write_tables(tmp_path / "in", wave_uploads=[upload], wave_readings=height_lines(NOW, [10, 11]))
-        for counts in ((4, 1, 2), (0, 0, 0)):
+        for _ in range(2):
             outcome = sensor.import_uploads(spark, source, f"{tmp_path}/out")
             assert in_file_order(tmp_path / "out/wave_heights", "reading") == [31, 11, 32, 33]
-            assert rows_of(outcome.reports["upload_import"]) == [(1, *counts, 11, 33, NOW, NOW + 15 * MINUTE)]
+            assert rows_of(outcome.reports["upload_import"]) == [(1, 4, 1, 2, 11, 33, NOW, NOW + 15 * MINUTE)]
 
 
 class TestCycle:
@@ -205,15 +205,14 @@ class TestCycle:
         assert_same_rows(cycle.run_cycle(spark, source, str(output)).rows, stated("collection_cycle", source))
 
         stored = Store(spark, str(output)).observations.read()
-        assert rows_of(stored, "obs_id", "collected_at") == [
-            (7 + n, (NOW + n * QUARTER_HOUR).isoformat()) for n in range(3)
-        ]
+        ids, starts = zip(*rows_of(stored, "obs_id", "collected_at"))
+        assert 7 == ids[0] < ids[1] < ids[2] and starts == tuple((NOW + n * QUARTER_HOUR).isoformat() for n in range(3))
         assert self.slot_records(output) == {
             1: {"start": "2023-10-29T13:00:00+01:00", "end": "2023-10-29T13:30:00+01:00", "peak_cm": 60.0},
             2: None,
         }
         header, *lines = csv_rows(output / "recent_observations/site_id=1")
-        assert header == ["obs_id", *layout.COLUMNS] and [line[0] for line in lines] == ["7", "8", "9"]
+        assert header == ["obs_id", *layout.COLUMNS] and tuple(int(line[0]) for line in lines) == ids
         assert csv_rows(output / "recent_heights/site_id=2") == [
             ["pos", "time", "height_cm"],
             ["1", "2023-10-29T13:00:00+01:00", "10.0"],

@@ -18,7 +18,7 @@ from millrace.sinks.store import Store
 from millrace.sources.tables import Tables
 from millrace.streaming.river import FloodAlerts, NearForecast
 from tests.compare import assert_same_rows, stated, to_pandas
-from tests.tables import CHANNELS, gauge_page, height_lines, live_page, local_text, report_page, rows_of, utc
+from tests.tables import CHANNELS, gauge_page, height_lines, land, live_page, local_text, report_page, rows_of, utc
 from tests.tables import write_file, write_tables
 
 pytestmark = pytest.mark.concurrent
@@ -27,11 +27,6 @@ NOW = utc("2024-01-20T12:00")
 POINT = ("site_id", "metric", "measured_at", "reading", "origin")
 
 
-def land(source: str, table: str, *rows: dict) -> None:
-    folder = Path(source) / f"{table}.parquet"
-    write_file(folder / f"landed-{len(list(folder.iterdir()))}.parquet", table, rows)
-
-
 def first_landing(folder: Path) -> str:
     """A source with one live page and no observations."""
     for table in ("weather_responses", "wave_pages"):
@@ -90,10 +85,11 @@ def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
     assert rows_of(cycle.run_cycle(spark, source, store).rows, "runs_appended", "observation_rows") == [(2, 101)]
 
     stored = Tables(spark, store).observations
-    assert rows_of(stored, "obs_id") == [(n,) for n in (*range(-99, 0), 1, 2)]
+    ids, starts = zip(*rows_of(stored, "obs_id", "collected_at"))
+    assert len(set(ids)) == 101 and starts == tuple((NOW + n * QUARTER_HOUR).isoformat() for n in range(-99, 2))
     cells = (*(f"gauge{gauge}_q_m3s" for gauge in (3, 4, 5, 6)), "rain_point1_mm")
-    assert rows_of(stored.where("obs_id = 1"), *cells) == [(4.5, 4.5, 4.5, 4.5, 0.4)]
-    assert rows_of(collector.latest_readings(spark, store).where("channel = 'gauge5_q_m3s'"), "obs_id") == [(1,)]
+    assert rows_of(stored.where(f"obs_id = {ids[-2]}"), *cells) == [(4.5, 4.5, 4.5, 4.5, 0.4)]
+    assert rows_of(collector.latest_readings(spark, store).where("channel = 'gauge5_q_m3s'"), "obs_id") == [(ids[-2],)]
     assert rows_of(analysis.analyse_floods(spark, source, store).rows, "gauge", "peak_q", "lag_h") == [
         (5, 12, None), (6, 12, 2)
     ]
@@ -102,9 +98,9 @@ def test_cycles_repairs_and_analyses_share_one_table(spark, tmp_path):
 
 def test_the_upkeep_equals_its_steps_and_can_be_repeated(spark, awkward_folder, tmp_path):
     first = upkeep.collect_repair_analyse(spark, awkward_folder, str(tmp_path)).rows.toArrow()
-    files = set(tmp_path.glob("*/data/*/part-*"))
+    files = set(tmp_path.glob("*/batch=*/*/part-*"))
     assert_same_rows(upkeep.collect_repair_analyse(spark, awkward_folder, str(tmp_path)).rows, first)
-    assert set(tmp_path.glob("*/data/*/part-*")) == files
+    assert set(tmp_path.glob("*/batch=*/*/part-*")) == files != set()
 
     def with_observations(name: str, rows) -> str:
         folder = tmp_path / name
@@ -140,22 +136,15 @@ def test_the_upkeep_equals_its_steps_and_can_be_repeated(spark, awkward_folder,
     )
 
 
-@pytest.mark.parametrize(
-    ("jobs", "winner"),
-    [
-        ((sensor.refresh, sensor.import_uploads), (44, "stored")),
-        ((sensor.import_uploads, sensor.refresh), (20, "page")),
-    ],
-)
-def test_of_a_page_and_an_upload_the_one_absorbed_last_wins_and_stays(spark, tmp_path, jobs, winner):
+@pytest.mark.parametrize("jobs", [(sensor.refresh, sensor.import_uploads), (sensor.import_uploads, sensor.refresh)])
+def test_a_page_beats_a_later_upload_in_either_order_and_stays(spark, tmp_path, jobs):
     content = json.dumps([{"time": NOW.isoformat(), "percent": 44}])
-    uploaded_at = NOW - DAY if winner[0] == 44 else NOW + DAY
-    upload = {"upload_id": 1, "site_id": 1, "uploaded_at": uploaded_at, "file_name": "a", "content": content}
+    upload = {"upload_id": 1, "site_id": 1, "uploaded_at": NOW + DAY, "file_name": "a", "content": content}
     source = write_tables(tmp_path / "in", wave_uploads=[upload], wave_pages=[report_page(1, NOW, [20])])
     outcomes = {job: job(spark, source, f"{tmp_path}/store") for job in jobs * 2}
-    assert rows_of(outcomes[sensor.refresh].rows.where("metric = 'height'"), "reading", "origin") == [winner]
+    assert rows_of(outcomes[sensor.refresh].rows.where("metric = 'height'"), "reading", "origin") == [(20, "page")]
     assert rows_of(wave_series_summary(spark, f"{tmp_path}/store"), "metric", "max_reading") == [
-        ("height", winner[0]), ("temperature", 9)
+        ("height", 20), ("temperature", 9)
     ]
 
 
@@ -166,14 +155,14 @@ def test_one_new_page_is_all_that_is_parsed_and_written(spark, tmp_path, pattern
     pages[0]["fetched_at"] = pages[1]["fetched_at"]
     source, store = write_tables(tmp_path / "in", wave_readings=lines, wave_pages=pages[:1]), tmp_path / "store"
     sensor.refresh(spark, source, str(store))
-    files = {part: part.stat().st_mtime_ns for part in store.glob("wave_*/data/*/part-*")}
+    files = {part: part.stat().st_mtime_ns for part in store.glob("wave_*/batch=*/*/part-*")}
 
     land(source, "wave_pages", pages[1])
     assert rows_of(sensor.new_pages(Tables(spark, source), Store(spark, str(store))), "page_id") == [(2,)]
     updated = sensor.refresh(spark, source, str(store)).rows
     assert_same_rows(updated.select(*POINT), sensor.refresh(spark, source, f"{tmp_path}/rebuilt").rows.select(*POINT))
     assert {part: part.stat().st_mtime_ns for part in files} == files
-    [written] = store.glob("wave_heights/data/1-*")
+    [written] = store.glob("wave_heights/batch=1/period=*")
     assert {at.date() for at in pq.read_table(written)["measured_at"].to_pylist()} == {NOW.date()}
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import DAY, MINUTE, QUARTER_HOUR
 from millrace.plans.waves import with_time_key
 from millrace.queries.collector import collect_runs
-from millrace.sinks.period_table import PeriodTable
-from millrace.streaming import landings, river, sensor
+from millrace.streaming import landings, notices, river, sensor, stateful
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, stated
-from tests.tables import height_lines, local_text, observation, rows_of, utc, write_file, write_tables
+from tests.tables import height_lines, local_text, observation, river_rows, rows_of, utc, write_file, write_tables
 
 # Each stream with its statement, and the table whose commit is the last step of a batch.
 STREAMS = {
@@ -32,6 +30,9 @@ STREAMS = {
     "stream_near_forecast": (river.NearForecast, "forecast"),
     "stream_flood_alerts": (river.FloodAlerts, "alerts"),
     "stream_flood_chains": (river.FloodChains, "waves"),
+    "stream_hourly_flows": (stateful.HourlyFlows, "hours"),
+    "stream_flood_notices": (notices.FloodNotices, "notices"),
+    "stream_session_notices": (notices.SessionNotices, "notices"),
 }
 CHUNK = 2 * DAY
 
@@ -158,28 +159,12 @@ def test_unreadable_pages_are_quarantined_once(spark, tmp_path):
 
 
 def written(store: Path, table: str, batch_id: int) -> list[dict]:
-    return [row for folder in store.glob(f"{table}/data/{batch_id}-*") for row in pq.read_table(folder).to_pylist()]
+    folders = store.glob(f"{table}/batch={batch_id}/period=*")
+    return [row for folder in folders for row in pq.read_table(folder).to_pylist()]
 
 
 @pytest.mark.concurrent
-def test_a_batch_rewrites_one_day_of_one_site_once_and_old_files_can_expire(spark, tmp_path):
-    schema, start = "site_id bigint, at timestamp, n bigint", utc("2024-01-01T00:00")
-    table = PeriodTable(spark, f"{tmp_path}/counts", schema, "at", keep_batches=1)
-
-    def add(batch_id, sites, days):
-        rows = spark.createDataFrame([(site, start + day * DAY, 1) for site in sites for day in days], schema)
-        table.upsert(rows, lambda both: both.groupBy("site_id", "at").sum("n").toDF(*rows.columns), batch_id)
-
-    add(0, [1, 2], [-30_000, 0, 1])
-    for batch_id in (1, 1, 2, 3, 3):
-        add(batch_id, [1], [0])
-    assert [n for _, _, n in rows_of(table.read())] == [1, 4, 1, 1, 1, 1]
-    assert [len(written(tmp_path, "counts", batch_id)) for batch_id in range(4)] == [6, 0, 1, 1]
-    assert len(table.live_folders()) == len(list(tmp_path.glob("counts/manifests/*.json"))) == 2
-
-
-@pytest.mark.concurrent
-def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
+def test_one_line_writes_one_point_and_one_artifact(spark, tmp_path):
     start = utc("2024-01-01T10:00")
     days = [line for day in range(9) for line in height_lines(start + day * DAY, [20, 80, 20], 3 * day)]
     lines = [*({**line, "line_id": -1 - line["line_id"], "site_id": 2} for line in days), *days]
@@ -188,7 +173,7 @@ def test_one_line_rewrites_one_day_of_the_artifacts(spark, tmp_path):
     land(stream, 1, lines[-1:])
     stream.catch_up()
     assert stream.blocks.read().count() == 18
-    assert [len(written(tmp_path / "store", table, 1)) for table in ("points", "blocks", "sessions")] == [3, 1, 0]
+    assert [len(written(tmp_path / "store", table, 1)) for table in ("points", "blocks", "sessions")] == [1, 1, 0]
 
 
 @pytest.mark.concurrent
@@ -204,7 +189,7 @@ def test_a_scope_grows_over_a_spell_of_its_own_site_and_stops_in_the_calm(spark,
 
 
 @pytest.mark.concurrent
-def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
+def test_one_row_writes_one_row_of_each_flood_table(spark, tmp_path):
     start = utc("2024-01-01T00:00")
 
     def row(site, n):
@@ -217,7 +202,7 @@ def test_one_row_rewrites_one_day_of_the_flood_tables(spark, tmp_path):
     land(stream, 1, [{**row(1, 4 * 288 + 50), "obs_id": 99_999, "gauge6_q_m3s": 9.0}])
     assert rows_of(stream.catch_up().where("peak_q = 9"), "lag_h") == [(2.5,)]
     for table in ("readings", "occupied", "pieces", "waves"):
-        assert len({(row["cell"], row["site_id"]) for row in written(tmp_path / "store", table, 1)}) == 1
+        assert len(written(tmp_path / "store", table, 1)) == 1
 
 
 def rechained(spark, tmp_path, rows: list[dict], late: list[dict]):
@@ -237,16 +222,6 @@ def rechained(spark, tmp_path, rows: list[dict], late: list[dict]):
     return before, after, scopes[0].count()
 
 
-def river_rows(slots: range, upper: Sequence[int], lower: Sequence[int], first_id: int = 0) -> list[dict]:
-    """Quarter-hours of two gauges, with a flood of ninety minutes from each of the given hours."""
-    start, hours = utc("2024-01-01T00:00"), {"gauge5_q_m3s": upper, "gauge6_q_m3s": lower}
-
-    def flows(slot):
-        return {name: 1.0 + 4 * any(0 <= slot - 4 * hour < 6 for hour in hours[name]) for name in hours}
-
-    return [observation(first_id + slot, start + slot * QUARTER_HOUR, **flows(slot)) for slot in slots]
-
-
 @pytest.mark.concurrent
 def test_a_late_peak_rechains_its_whole_spell_and_not_the_rest_of_the_history(spark, tmp_path):
     upper = [*range(100, 600, 20), 1800]
