@@ -136,7 +136,7 @@ def fit_license_model(
         return Features.of([variant for _, variants in part for variant in variants]), classes
 
     split = int(len(groups) * _HELD_OUT_SHARE)
-    held_out, held_out_classes = encoded(groups[:split])
+    held_out, held_out_classes = encoded([(number, variants[:2]) for number, variants in groups[:split]])
     weights, bias = _softmax_regression(*encoded(groups[split:]), len(grams))
     sharpness, shift = _calibration(held_out.times(weights) + bias, held_out_classes)
     weights, bias = _softmax_regression(*encoded(groups), len(grams))
