@@ -23,7 +23,7 @@ from millrace.streaming.landings import ArchiveFill, CollectedRuns, PageReadings
 from millrace.streaming.notices import FloodNotices, SessionNotices
 from millrace.streaming.river import FloodAlerts, FloodChains, NearForecast
 from millrace.streaming.sensor import SurfSessions, WaveRefresh, WaveSlots
-from millrace.streaming.stateful import FirstSightings, HourlyFlows, MissingSources
+from millrace.streaming.stateful import FirstSightings, HourlyFlows, MissingSources, SensorCoverage
 
 STREAMS = {
     "collect-runs": CollectedRuns,
@@ -41,6 +41,7 @@ STREAMS = {
     "missing-sources": MissingSources,
     "first-sightings": FirstSightings,
     "hourly-flows": HourlyFlows,
+    "sensor-coverage": SensorCoverage,
     "upload-inbox": UploadInbox,
 }
 

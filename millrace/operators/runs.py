@@ -35,6 +35,15 @@ def stitch_pieces(pieces: DataFrame, keys: Sequence[str], gap: timedelta, chunk:
     return _number_runs(pieces.withColumn("scope", scope), [*keys, "scope"], "start_at", "end_at", gap)
 
 
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join the spans from ``start_at`` to ``end_at`` that overlap or are at most ``gap`` apart, within bounded keys."""
+    in_order = Window.partitionBy(*keys).orderBy("start_at", "end_at")
+    reached = F.max("end_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = spans.withColumn("run", F.col("start_at") > shift(reached, gap))
+    runs = breaks.withColumn("run", F.count_if("run").over(in_order)).groupBy(*keys, "run")
+    return runs.agg(F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at")).drop("run")
+
+
 def pauses(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, chunk: timedelta = WEEK) -> DataFrame:
     """The keys, ``after`` and ``until`` for all consecutive times that are more than ``gap`` apart."""
     in_chunk = Window.partitionBy("chunk", *keys).orderBy("after")

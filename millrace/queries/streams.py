@@ -83,3 +83,8 @@ def stream_first_sightings(spark: SparkSession, source: str) -> DataFrame:
 def stream_hourly_flows(spark: SparkSession, source: str) -> DataFrame:
     """Each gauge's mean flow per hour."""
     return stateful.HourlyFlows(spark, source, scratch_folder(spark)).catch_up()
+
+
+def stream_sensor_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """For each sensor series and finished UTC day, the stretches in which it delivered at least every 15 minutes."""
+    return stateful.SensorCoverage(spark, source, scratch_folder(spark)).catch_up()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR, floor_to, shift
 from millrace.operators.joins import join_series
 from millrace.operators.merge import union_all
+from millrace.operators.runs import merge_spans
 from millrace.plans import deliveries
 from millrace.plans.collection import RUN
 from millrace.plans.deliveries import RUN_SOURCE
@@ -24,6 +25,7 @@ from millrace.plans.waves import POINT
 from millrace.session import materialize, side_by_side
 from millrace.sinks.change_log import ChangeLog
 from millrace.sources import wave_pages
+from millrace.sources.lines import check_wave_lines
 from millrace.streaming.base import StatefulStream, interval
 
 
@@ -74,6 +76,49 @@ class HourlyFlows(StatefulStream):
         return self.hours.read().withColumn("mean_q", F.expr("sum_q / samples")).drop("sum_q")
 
 
+class SensorCoverage(StatefulStream):
+    """When each sensor series delivered: per UTC day, its stretches without a gap of more than ``GAP``.
+
+    A session window holds a stretch until the watermark has passed it. Lines that come later than that may still
+    extend or join stored stretches. The result has the days that the watermark has left behind.
+    """
+
+    follows = "wave_readings"
+
+    GAP = QUARTER_HOUR
+    OPEN_FOR = HOUR
+    _DAY = ("site_id", "metric", "day_start")
+
+    @cached_property
+    def stretches(self) -> ChangeLog:
+        """The stretches that have ended. Its changes tell when a sensor has fallen silent."""
+        schema = "site_id bigint, metric string, day_start timestamp, start_at timestamp, end_at timestamp"
+        return self.table("stretches", schema, [*self._DAY, "start_at"], "day_start", keep_history=True)
+
+    def landed(self, files_per_batch: int | None) -> DataFrame:
+        usable = check_wave_lines(super().landed(files_per_batch)).where("reason IS NULL")
+        lines = usable.withColumn("day_start", floor_to("stamped_at", DAY)).select(*self._DAY, "stamped_at")
+        ended = (
+            lines.withWatermark("stamped_at", interval(self.OPEN_FOR))
+            .groupBy(*self._DAY, F.session_window("stamped_at", interval(self.GAP)))
+            .agg(F.min("stamped_at").alias("start_at"), F.max("stamped_at").alias("end_at"))
+        )
+        return union_all(lines, ended.drop("session_window"))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch)
+        late = rows.where(F.col("stamped_at") <= self.clock.watermark(self.OPEN_FOR))
+        moments = late.selectExpr(*self._DAY, "stamped_at AS start_at", "stamped_at AS end_at").distinct()
+        news = moments.union(rows.where("stamped_at IS NULL").select(moments.columns))
+        if not (days := self.scope_of(news, self._DAY, "day_start")).isEmpty():
+            merged = merge_spans(news.union(self.stretches.read(days)), self._DAY, self.GAP)
+            self.stretches.replace(merged, days, batch_id)
+        self.clock.advance(rows, "stamped_at", batch_id)
+
+    def result(self) -> DataFrame:
+        return self.stretches.read().where(shift("day_start", DAY + self.GAP) <= self.clock.watermark(self.OPEN_FOR))
+
+
 class FirstSightings(StatefulStream):
     """Each sensor measurement once, as the first report page showed it; older points go to a table of their own.
 

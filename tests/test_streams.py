@@ -31,6 +31,7 @@ STREAMS = {
     "stream_flood_alerts": (river.FloodAlerts, "alerts"),
     "stream_flood_chains": (river.FloodChains, "waves"),
     "stream_hourly_flows": (stateful.HourlyFlows, "hours"),
+    "stream_sensor_coverage": (stateful.SensorCoverage, "stretches"),
     "stream_flood_notices": (notices.FloodNotices, "notices"),
     "stream_session_notices": (notices.SessionNotices, "notices"),
 }
@@ -181,7 +182,7 @@ def test_a_scope_grows_over_a_spell_of_its_own_site_and_stops_in_the_calm(spark,
     stream, start = sensor.SurfSessions(spark, f"{tmp_path}/in", f"{tmp_path}/store", CHUNK), utc("1970-01-01T00:00")
     schema = "site_id bigint, first_at timestamp, last_at timestamp"
     spans = [(site, start + n * CHUNK, start + (n + 1) * CHUNK) for site in (1, 2) for n in (*range(8), 50)]
-    table = stream.table("spans", schema, "first_at")
+    table = stream.table("spans", schema, ["site_id", "first_at"], "first_at")
     table.replace(spark.createDataFrame(spans, schema), None)
     scope = spark.createDataFrame([(1, 0), (2, 30)], "site_id bigint, chunk bigint")
     grown = set(rows_of(stream.until_calm(scope, table, F.array("first_at", "last_at")), "site_id", "chunk"))
@@ -189,7 +190,7 @@ def test_a_scope_grows_over_a_spell_of_its_own_site_and_stops_in_the_calm(spark,
 
 
 @pytest.mark.concurrent
-def test_one_row_writes_one_row_of_each_flood_table(spark, tmp_path):
+def test_one_row_writes_only_what_it_changes_in_the_flood_tables(spark, tmp_path):
     start = utc("2024-01-01T00:00")
 
     def row(site, n):
@@ -201,8 +202,8 @@ def test_one_row_writes_one_row_of_each_flood_table(spark, tmp_path):
     assert stream.catch_up().count() == 20
     land(stream, 1, [{**row(1, 4 * 288 + 50), "obs_id": 99_999, "gauge6_q_m3s": 9.0}])
     assert rows_of(stream.catch_up().where("peak_q = 9"), "lag_h") == [(2.5,)]
-    for table in ("readings", "occupied", "pieces", "waves"):
-        assert len(written(tmp_path / "store", table, 1)) == 1
+    sizes = {table: len(written(tmp_path / "store", table, 1)) for table in ("readings", "occupied", "pieces", "waves")}
+    assert sizes == {"readings": 1, "occupied": 2, "pieces": 1, "waves": 1}
 
 
 def rechained(spark, tmp_path, rows: list[dict], late: list[dict]):
