@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from millrace.llm.frames import intermediate_tables, stored, text_or_empty
 from millrace.llm.markov import Chain
 
 _BUCKETS = 2**16
+_WARM_UP_TOKENS = 512
 _PENDING_COUNTS = 750_000
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -51,8 +53,8 @@ def fit_language_model(
 
     In each iteration a task adds up the expected counts of its texts, and Spark sums those of all tasks by token.
     Each of the ``iterations`` after the first has to join those sums back to the texts. So a good start is found
-    more cheaply, by ``warm_up`` iterations in which the states emit hashes of tokens; ``warm_up_curve`` has the log10
-    likelihood before each of those.
+    more cheaply, by ``warm_up`` iterations in which the states emit hashes of tokens, and a long text is several short
+    ones. ``warm_up_curve`` has the log10 likelihood before each of those.
 
     A null text is empty, and still has its end token. Texts of any length count in full, and repeated rows count
     again. Without rows, the model knows no token and gives every text the probability 1.
@@ -165,7 +167,7 @@ def _by_hash(batch: pa.RecordBatch, emission: np.ndarray) -> Iterator[Sequences]
 def _warm_up(texts: DataFrame, states: int, iterations: int) -> tuple[Chain, tuple[float, ...]]:
     """States start out lasting long and differing at random. Iterations amplify what stays alike within a text."""
     buckets = batches.per_text(_buckets, "symbols binary", TEXT_BYTES)["symbols"].alias("symbols")
-    sequences = stored(by_length(texts.select(buckets), "symbols"))
+    sequences = stored(texts.select(buckets))
     totals = _summed(sequences, (_BUCKETS, 1), lambda symbols, _: np.bincount(symbols, minlength=_BUCKETS)[:, None])
     noise = np.random.default_rng(0).lognormal(0, 0.5, (_BUCKETS, states))
     chain = Chain(np.ones(states), np.eye(states) + 0.01 / states, (totals + 1 / _BUCKETS) * noise).normalized()
@@ -183,7 +185,7 @@ def _warm_up(texts: DataFrame, states: int, iterations: int) -> tuple[Chain, tup
 
 
 def _summed(sequences: DataFrame, shape: tuple[int, int], measure: Callable[..., np.ndarray]) -> np.ndarray:
-    """The sum of a matrix of fixed shape, which ``measure`` makes of symbols and lengths, over all sequences."""
+    """The sum of a matrix of fixed shape, which ``measure`` makes of symbols and lengths, over all short pieces."""
     names = [f"column{number}" for number in range(shape[1])]
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,8 @@ def _summed(sequences: DataFrame, shape: tuple[int, int], measure: Callable[...,
         for batch in partition:
             for chunk in batches.chunks(batch["symbols"], 2 * markov.TRELLIS_SYMBOLS):
                 data, offsets = batches.raw_bytes(batch["symbols"][chunk])
-                matrix += measure(data.view("<u2"), np.diff(offsets) // 2)
+                starts = [np.arange(low, high, _WARM_UP_TOKENS) for low, high in pairwise(offsets // 2)]
+                matrix += measure(data.view("<u2"), np.diff(np.concatenate(starts), append=len(data) // 2))
         used = np.flatnonzero(matrix.any(axis=1))
         yield pa.record_batch({"row": used, **{name: matrix[used, number] for number, name in enumerate(names)}})
 
