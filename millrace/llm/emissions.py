@@ -32,7 +32,7 @@ BACKGROUND = 0.01
 LOOKUP_TOKENS = 262_144
 LOOKUP_TOKEN_BYTES = 64
 
-TEXT_BYTES = 4 * batches.CHUNK_BYTES
+_TEXT_BYTES = 2 * batches.CHUNK_BYTES
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Emissions:
         ``found`` has the rows of the others that are known.
         """
         look_up = partial(_look_up, frequent=self.frequent["token"].combine_chunks())
-        looked_up = batches.per_text(look_up, "symbols binary, others array<string>", TEXT_BYTES)
+        looked_up = batches.per_text(look_up, "symbols binary, others array<string>", _TEXT_BYTES)
         rows = texts.select("*", F.inline(F.array(looked_up))).drop("text")
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
         others = rows.select("row", F.posexplode("others").alias("place", "token"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import batches, markov
-from millrace.llm.emissions import BACKGROUND, LOOKUP_TOKENS, SHARES, SMOOTHING, TEXT_BYTES
+from millrace.llm.emissions import BACKGROUND, LOOKUP_TOKENS, SHARES, SMOOTHING
 from millrace.llm.emissions import Decoder, Emissions, Sequences, by_length, packed, tokens_of
 from millrace.llm.frames import intermediate_tables, stored, text_or_empty
 from millrace.llm.markov import Chain
@@ -28,6 +28,7 @@ from millrace.llm.markov import Chain
 _BUCKETS = 2**16
 _WARM_UP_TOKENS = 512
 _PENDING_COUNTS = 750_000
+_ROWS_AT_ONCE = 16_384
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -107,30 +108,35 @@ def _iterate(
     states, with_emission = len(chain.initial), partial(Chain, chain.initial, chain.transition)
     names = [f"state{state}" for state in range(states)]
 
-    def counts(tokens: pa.Array, moves: np.ndarray, n: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
-        by_state = dict(zip(names, np.ascontiguousarray(shares.T, np.int64)))
-        return pa.record_batch({"token": tokens.cast(pa.string()), "move": moves, "n": n, **by_state})
-
-    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(parts)
-        sums = [(name, "sum") for name in table.column_names[1:]]
-        totals = table.group_by("token", use_threads=False).aggregate(sums)
-        return totals.rename_columns(table.column_names).to_batches(65_536)
+    def as_rows(tokens: pa.Array, moves: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = dict(zip(["n", *names], np.ascontiguousarray(counts.T, np.int64)))
+        return pa.record_batch({"token": tokens.cast(pa.string()), "move": moves, **columns})
+
+    def summed(parts: list[tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Add up the counts of some lists of tokens, and empty ``parts`` on the way."""
+        encoded = pc.dictionary_encode(pa.concat_arrays([tokens for tokens, _ in parts]))
+        places, totals = batches.to_numpy(encoded.indices), np.zeros((len(encoded.dictionary), 1 + states), np.int64)
+        while parts:
+            _, counts = parts.pop()
+            for total, column in zip(totals.T, counts.T):
+                np.add.at(total, places[-len(counts) :], column.astype(np.int64))
+            places = places[: -len(counts)]
+        for piece in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(totals), _ROWS_AT_ONCE)):
+            yield as_rows(encoded.dictionary[piece], np.zeros(len(totals[piece]), np.int64), totals[piece])
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves, pending = np.zeros((1 + states, states)), []
+        moves, pending = np.zeros((1 + states, 1 + states)), []
         for texts in (texts for batch in partition for texts in decode(batch)):
-            if sum(map(len, pending)) > _PENDING_COUNTS:
+            if sum(len(tokens) for tokens, _ in pending) > _PENDING_COUNTS:
                 yield from summed(pending)
-                pending = []
             seen, _ = markov.expected_counts(with_emission(texts.emission), texts.symbols, texts.lengths, shares=SHARES)
-            moves += np.vstack([seen.initial, seen.transition])
-            n = np.bincount(texts.symbols)
-            pending.append(counts(texts.tokens, np.zeros_like(n), n, seen.emission))
+            moves[:, 1:] += np.vstack([seen.initial, seen.transition])
+            counts = np.column_stack([np.bincount(texts.symbols), seen.emission])
+            pending.append((texts.tokens, counts.astype(np.min_scalar_type(int(counts.max())))))
+            pa.default_memory_pool().release_unused()
         if pending:
             yield from summed(pending)
-            numbers = np.arange(len(moves))
-            yield counts(pa.nulls(len(moves)), numbers, np.zeros_like(numbers), np.rint(moves * SHARES))
+            yield as_rows(pa.nulls(len(moves)), np.arange(len(moves)), np.rint(moves * SHARES))
 
     parts = rows.mapInArrow(count, f"token string, {', '.join(f'{name} long' for name in ('move', 'n', *names))}")
     totals = F.sum("n").alias("n"), F.array(*map(F.sum, names)).alias("shares")
@@ -158,7 +164,7 @@ def _buckets(texts: pa.Array) -> dict[str, pa.Array]:
 
 def _by_hash(batch: pa.RecordBatch, emission: np.ndarray) -> Iterator[Sequences]:
     """Texts whose tokens start out with the emissions of their buckets."""
-    for chunk in batches.chunks(batch["text"], TEXT_BYTES):
+    for chunk in batches.chunks(batch["text"]):
         tokens, encoded, buckets = _hashed(batch["text"][chunk])
         symbols = batches.to_numpy(encoded.indices)
         yield Sequences(symbols, tokens.total(), np.zeros(len(buckets)), emission[buckets], encoded.dictionary)
@@ -166,7 +172,7 @@ def _by_hash(batch: pa.RecordBatch, emission: np.ndarray) -> Iterator[Sequences]
 
 def _warm_up(texts: DataFrame, states: int, iterations: int) -> tuple[Chain, tuple[float, ...]]:
     """States start out lasting long and differing at random. Iterations amplify what stays alike within a text."""
-    buckets = batches.per_text(_buckets, "symbols binary", TEXT_BYTES)["symbols"].alias("symbols")
+    buckets = batches.per_text(_buckets, "symbols binary")["symbols"].alias("symbols")
     sequences = stored(texts.select(buckets))
     totals = _summed(sequences, (_BUCKETS, 1), lambda symbols, _: np.bincount(symbols, minlength=_BUCKETS)[:, None])
     noise = np.random.default_rng(0).lognormal(0, 0.5, (_BUCKETS, states))
