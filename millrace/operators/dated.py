@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.clock import WEEK, micros
 from millrace.operators.joins import BROADCAST_CELLS, Facts
 from millrace.operators.merge import keep_greatest, union_all
+from millrace.session import materialize
+
+# A key's steps grow longer rather than outnumber its revisions by more than this, as a date in 9999 would make them.
+MAX_STEPS_PER_REVISION = 64
+
+_GRID = ("grid_start", "grid_end", "grid_step")
 
 
 class DatedEntries:
@@ -18,28 +26,54 @@ class DatedEntries:
     date are one *revision*, which holds until the next. Of entries that are repeated within one, the greatest counts,
     and those without a key, date or name are skipped.
 
+    The time from a key's first revision to its last is cut into steps of ``step``, and rows are joined by key and
+    step. So a row meets only the revisions around its own time, however long the history is.
+
     Revisions are broadcast only while their values, counted as if each were the largest, are few enough.
     """
 
     def __init__(
-        self, entries: DataFrame, keys: Sequence[str], name: str, broadcast_cells: int = BROADCAST_CELLS
+        self,
+        entries: DataFrame,
+        keys: Sequence[str],
+        name: str,
+        broadcast_cells: int = BROADCAST_CELLS,
+        step: timedelta = WEEK,
     ) -> None:
         identity = [*keys, "valid_from", name]
         values = [column for column in entries.columns if column not in identity]
         by_name = F.map_from_entries(F.sort_array(F.collect_list(F.struct(name, F.struct(*values)))))
-        revisions = (
+        revisions = materialize(
             keep_greatest(entries.dropna(subset=identity), identity, values)
             .groupBy(*keys, "valid_from")
             .agg(by_name.alias("revision"))
         )
+        start, end = "unix_micros(min(valid_from))", "unix_micros(max(valid_from))"
+        length = f"greatest({micros(step)}, ({end} - {start}) div ({MAX_STEPS_PER_REVISION} * count(*)) + 1)"
+        grids = revisions.groupBy(*keys).agg(*map(F.expr, (start, end, length))).toDF(*keys, *_GRID)
+        self._grids = Facts(grids, keys, broadcast_cells=broadcast_cells)
+
         # A span without a revision precedes each key's first, so that exactly one span covers any time.
         spans = union_all(revisions, revisions.select(*keys).distinct())
         until = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
+        last_instant = "coalesce(unix_micros(valid_until) - 1, grid_end)"
+        steps = F.explode(F.sequence(_step_no("unix_micros(valid_from)"), _step_no(last_instant)))
+        pieces = self._grids.attach_to(spans.withColumn("valid_until", until)).withColumn("step_no", steps).drop(*_GRID)
         widest = revisions.agg(F.max(F.size("revision"))).first()[0] or 1
-        self._spans = Facts(spans.withColumn("valid_until", until), keys, broadcast_cells=broadcast_cells // widest)
+        self._spans = Facts(pieces, [*keys, "step_no"], broadcast_cells=broadcast_cells // widest)
 
     def attach_to(self, rows: DataFrame, time: str) -> DataFrame:
         """Add the ``revision`` valid at each row's ``time``, as a map by name, and its ``valid_from``; else nulls."""
         begun = F.isnull("valid_from") | (F.col("valid_from") <= F.col(time))
         ended = F.coalesce(F.col("valid_until") <= F.col(time), F.lit(False))
-        return self._spans.attach_to(rows, "left").where(begun & ~ended).drop("valid_until")
+        return self.candidates(rows, time).where(begun & ~ended).drop("valid_until")
+
+    def candidates(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each row with every span, from ``valid_from`` to ``valid_until``, that touches the step of its ``time``."""
+        placed = self._grids.attach_to(rows, "left").withColumn("step_no", _step_no(f"unix_micros({time})"))
+        return self._spans.attach_to(placed.drop(*_GRID), "left").drop("step_no")
+
+
+def _step_no(instant: str) -> Column:
+    """Null and all earlier instants lie in a grid's first step, and all later ones in its last."""
+    return F.expr(f"(least(greatest({instant}, grid_start), grid_end) - grid_start) div grid_step")

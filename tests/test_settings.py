@@ -34,13 +34,14 @@ def setting(site_id: int, valid_from, point: str, **values) -> dict:
     return {"site_id": site_id, "valid_from": valid_from, "point": point, **values}
 
 
+@pytest.mark.parametrize("step", [HOUR, 3 * DAY, WEEK])
 @pytest.mark.parametrize("broadcast_cells", [0, 10**6])
-def test_rows_get_the_latest_revision_of_their_key(spark, broadcast_cells):
+def test_rows_get_the_latest_revision_of_their_key(spark, broadcast_cells, step):
     random, days = Random(0), [None, *(MONDAY + n * DAY for n in range(9))]
     entries = [(random.randrange(3), random.choice(days[:-1:2]), random.choice("ab"), n) for n in range(20)]
     rows = [(site, at) for site in range(4) for at in days]
     table = spark.createDataFrame(entries, "site_id long, valid_from timestamp, name string, n int")
-    dated = DatedEntries(table, ["site_id"], "name", broadcast_cells)
+    dated = DatedEntries(table, ["site_id"], "name", broadcast_cells, step)
     found = dated.attach_to(spark.createDataFrame(rows, "site_id long, at timestamp"), "at")
 
     def valid(site, at):
@@ -51,6 +52,21 @@ def test_rows_get_the_latest_revision_of_their_key(spark, broadcast_cells):
     assert rows_of(found.selectExpr("site_id", "at", "valid_from", "revision['a'].n")) == [valid(*row) for row in rows]
 
 
+def test_a_row_meets_few_revisions_of_a_long_history_even_beside_a_stray_date(spark):
+    weeks = [MONDAY + n * WEEK for n in range(500)]
+    entries = [(site, week, "a", n) for site in (1, 2) for n, week in enumerate(weeks)]
+    entries.append((2, utc("9000-01-01T00:00"), "a", -1))
+    table = spark.createDataFrame(entries, "site_id long, valid_from timestamp, name string, n int")
+    asked = [(site, week + 3 * DAY, n) for site in (1, 2) for n, week in enumerate(weeks)]
+    rows = spark.createDataFrame(asked, "site_id long, at timestamp, week int")
+    dated = DatedEntries(table, ["site_id"], "name")
+
+    assert rows_of(dated.attach_to(rows, "at").selectExpr("site_id", "at", "revision['a'].n")) == asked
+    met = dict(rows_of(dated.candidates(rows, "at").groupBy("site_id").count()))
+    # The span before a site's first revision lies in its first step too.
+    assert met[1] == len(weeks) + 1 and met[2] < 14 * len(weeks)
+
+
 def test_two_sites_use_different_catchments_and_a_change_applies_from_its_date(spark, tmp_path):
     later, points = MONDAY + 10 * DAY, ("point1", "point2", "spring")
     by_hand = [
