@@ -103,6 +103,24 @@ class Store:
         )
         return self._table("file_points", schema, ["upload_id", "pos"], "measured_at")
 
+    @cached_property
+    def gauge_history(self) -> ChangeLog:
+        """The flows and levels of the history pages, each with the page and row that gave its latest value."""
+        schema = (
+            "site_id bigint, channel string, measured_at timestamp, reading double, "
+            "run_at timestamp, page_id bigint, pos int"
+        )
+        return self._table("gauge_history", schema, ["measured_at", "site_id", "channel"], "measured_at")
+
+    @cached_property
+    def weather_archive(self) -> ChangeLog:
+        """The hours of the weather archive, each with the response and entry that gave its latest value."""
+        schema = (
+            "site_id bigint, point string, variable string, measured_at timestamp, reading double, "
+            "run_at timestamp, response_id bigint, pos int"
+        )
+        return self._table("weather_archive", schema, ["measured_at", "site_id", "point", "variable"], "measured_at")
+
     def ledger(self, name: str, key: str, time: str | None, notes: str = "") -> Ledger:
         """The ledger of a source whose documents have an id ``key``; ``notes`` are further columns to keep."""
         return Ledger(self.spark, f"{self.folder}/absorbed/{name}", key, time, notes)
