@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from millrace.llm.rule_ensemble import fit_quality_rules, lasso_logistic, score_quality
-from millrace.llm.statistics import text_statistics
+from millrace.llm.rule_ensemble import _holds, _tree_paths, fit_quality_rules, lasso_logistic, score_quality
+from millrace.llm.statistics import STATISTICS, text_statistics
 from tests.llm.corpus import by_id, documents, junk, prose
 
 GOOD = [n % 5 > 0 for n in range(900)]
@@ -57,6 +58,30 @@ def test_labels_of_one_kind_give_no_rules(docs, labels):
     assert not model.weights and model.intercept > 5
 
 
+def plain_tree(values, residual, rows: list[int], depth: int, min_leaf: int) -> list[tuple[list[int], bool]]:
+    """Each node's rows and whether it is a leaf, by trying every split and adding up its squared errors."""
+    splits = [
+        ([row for row in rows if column[row] <= low], [row for row in rows if column[row] >= high])
+        for column in values.T
+        for low, high in pairwise(sorted(set(column[rows])))
+    ]
+    allowed = [sides for sides in splits if depth and min(map(len, sides)) >= min_leaf]
+    best = min(allowed, key=lambda sides: sum(len(side) * residual[side].var() for side in sides), default=())
+    below = (node for side in best for node in plain_tree(values, residual, side, depth - 1, min_leaf))
+    return [(rows, not best), *below]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_tree_paths_select_the_nodes_of_an_exhaustive_search(seed):
+    random = np.random.default_rng(seed)
+    values = random.integers(0, 9, (300, len(STATISTICS))).astype(float)
+    residual = values[:, 0] + 3 * (values[:, 1] > 5) + random.normal(size=300)
+    paths = list(_tree_paths(values, residual, (), 4, 12))
+    selected = [(np.flatnonzero(_holds(rule, values)).tolist(), is_leaf) for rule, is_leaf in paths]
+    assert selected == plain_tree(values, residual, list(range(300)), 4, 12) and len(selected) > 15
+    assert all(len({(part.statistic, part.above) for part in rule}) == len(rule) for rule, _ in paths)
+
+
 def test_the_lasso_reaches_its_optimum():
     random = np.random.default_rng(0)
     features = random.random((2000, 30)) < 0.3
