@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import evaluated_once
-from millrace.llm.frames import pack, text_or_empty, unpack
+from millrace.llm.frames import pack, shuffle_partitions, text_or_empty, unpack
 from millrace.operators.joins import BROADCAST_CELLS, join_lookups
 from millrace.session import materialize
 
 # The copies of a document are made in blocks of this many. More than one block are dealt out over the tasks.
 COPIES_PER_BLOCK = 256
 
+# The shuffle gets more partitions than the session's if one would have to sort more text than this.
+BYTES_PER_PARTITION = 256 * 1024 * 1024
+
 _SOURCE = ["has_source", "source"]
 
 
@@ -61,7 +64,8 @@ def mix_sources(
     A text of any length stays whole. Columns named like a result are replaced.
     No rows in, or no weight at all, no rows out.
     """
-    rates = repetition_rates(docs, weights, exponent, epochs).select(*_source_key(), "count", "rate")
+    rates = repetition_rates(docs, weights, exponent, epochs).select(*_source_key(), "count", "n_bytes", "rate")
+    expected_bytes = rates.agg(F.sum(F.col("rate") * F.col("n_bytes"))).first()[0] or 0
     tables = materialize(_poisson_tables(rates.where(F.col("rate") > 0)))
     cells, top_rate = tables.agg(F.sum(F.size("cdf")), F.max("rate")).first()
 
@@ -82,7 +86,14 @@ def mix_sources(
         "copy", F.explode(F.sequence("first", F.least(F.col("first") + (COPIES_PER_BLOCK - 1), last)))
     )
     results = {name: F.col(name) for name in ("rate", "n_copies", "copy")}
-    return unpack(copies, **results, shuffle_key=F.xxhash64("draw", "copy")).orderBy("shuffle_key")
+    return _in_key_order(unpack(copies, **results, shuffle_key=F.xxhash64("draw", "copy")), expected_bytes)
+
+
+def _in_key_order(copies: DataFrame, n_bytes: float) -> DataFrame:
+    """Sort by ``shuffle_key``. Hashes fill equal ranges evenly, so no sample of the copies is needed to find bounds."""
+    partitions = max(shuffle_partitions(copies.sparkSession), math.ceil(n_bytes / BYTES_PER_PARTITION))
+    own_range = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * partitions, 32).cast("int")
+    return copies.repartitionById(partitions, own_range).sortWithinPartitions("shuffle_key")
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:

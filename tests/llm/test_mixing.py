@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.llm import mixing
 from millrace.llm.mixing import mix_sources
 from tests.llm.corpus import documents
 from tests.plans import executed_plans
@@ -66,6 +67,15 @@ def test_the_order_is_global_random_and_depends_on_the_seed_alone(docs):
     assert ids == order(docs.repartition(7), broadcast_cells=0) != order(docs, seed=1)
 
 
+def test_partitions_grow_with_the_output_and_hold_even_ranges_of_the_key(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BYTES_PER_PARTITION", 5000)
+    mixed = mix_sources(docs, epochs=2).withColumn("partition", F.spark_partition_id()).toArrow()
+    keys, sizes = mixed["shuffle_key"].to_pylist(), Counter(mixed["partition"].to_pylist())
+    assert keys == sorted(keys)
+    assert len(sizes) == math.ceil(2 * 6 * (len(SOURCES) + 500) / 5000)
+    assert max(sizes.values()) < 1.3 * min(sizes.values())
+
+
 def test_negative_weights_are_refused(docs):
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"web": -1})
