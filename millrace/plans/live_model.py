@@ -46,7 +46,7 @@ from millrace.plans.rain import CANAL_LAG
 from millrace.plans.surfing import is_open
 from millrace.plans.travel_times import NOMINAL_FLOW
 from millrace.plans.wave_forecast import BIAS_SPANS, BIAS_WEIGHTS, UPSTREAM_GAUGE, UPSTREAM_TRAVEL_H, high_enough
-from millrace.session import materialize
+from millrace.session import MAX_PARTITIONS, materialize
 
 LOOK_BACK = 3 * DAY
 LOOK_AHEAD = 3 * DAY
@@ -60,11 +60,21 @@ STALE_AFTER = 6 * HOUR
 # Sections without enough floods for a fit use the usual exponent.
 USUAL_EXPONENT = 0.25
 
+# Steps fan out into parcels and coming steps after their shuffle, where Spark can't size tasks by them.
+# What so many of them grow into is sorted in memory.
+STEPS_PER_TASK = 40_000
+
 _STEPS_PER_HOUR = HOUR // QUARTER_HOUR
 _ISSUE = (*GROUP, "issue")
 _CURVES = ("canal_bend", "wave_bend", "capacity_q")
 _MAIN_LAW = f"law{layout.MAIN_GAUGE}"
 
+# What is kept of a step: what an issue starts from, the water that is under way or has arrived, and the nowcast.
+_START = ("gauge", "horizon", "base_q", _MAIN_LAW, "correction_cm", "known_at")
+_ARRIVED_AS = {"from_upstream": "at_gauge", "from_gauge": "at_canal"}
+_NOWCAST = ("estimated_canal_q", "model_cm", "clamped")
+_STEP = (*GROUP, "step", "first_issue", "last_issue")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -179,15 +189,22 @@ class LiveModel:
 
         first_step = F.col("first_issue") - (look_back + CONTEXT) // QUARTER_HOUR
         steps = self.constants.select(*GROUP, F.explode(F.sequence(first_step, "last_issue")).alias("step"))
+        step_count = self.constants.agg(F.sum(F.col("last_issue") - first_step + 1)).first()[0] or 0
+        cores = periods.sparkSession.sparkContext.defaultParallelism
+        self._tasks = min(max(step_count // STEPS_PER_TASK, cores), MAX_PARTITIONS)
         outlooks = self._rain.withColumn("step", _step("known_at"))
         known = (
             union_all(steps, readings.withColumn("step", _step("slot")), outlooks)
+            .repartition(self._tasks, *GROUP)
             .groupBy(*GROUP, "step")
             .agg(*(F.max(name).alias(name) for name in ("main_q", "upstream_q", "height_cm", "known_at")))
         )
         grid = join_series(known, self.constants.drop(*_CURVES), GROUP)
         flows = self._route(grid.where(F.col("step").between(first_step, F.col("last_issue"))))
-        self._states = materialize(_corrected(self._through_curves(flows.withColumn("rain_index", F.lit(0.0)))))
+        states = _corrected(self._through_curves(flows.withColumn("rain_index", F.lit(0.0))))
+        states = states.select(*_STEP, *_START, *_ARRIVED_AS, *_ARRIVED_AS.values(), *_NOWCAST)
+        # Forecasts read the states once; only a look back reads them again.
+        self._states = materialize(states) if look_back else states
 
     def nowcasts(self) -> DataFrame:
         """What the model said about each ``slot`` at that very time."""
@@ -202,20 +219,26 @@ class LiveModel:
             first = f"greatest(first_issue, step + pmod(first_issue - step, {stride}))"
             return F.expr(f"if({first} <= {last}, sequence({first}, least({last}, last_issue), {stride}), NULL)")
 
-        def under_way(parcel: str) -> DataFrame:
-            return self._states.select(*GROUP, parcel, F.explode(issues(f"{parcel}.due - 1")).alias("issue"))
-
-        state = ("gauge", "horizon", "base_q", _MAIN_LAW, "correction_cm", "known_at")
-        starts = self._states.withColumn("issue", F.explode(issues("step")))
-        arrived = starts.selectExpr(*_ISSUE, "at_gauge AS from_upstream", "at_canal AS from_gauge")
-        parcels = (arrived, under_way("from_upstream"), under_way("from_gauge"))
-        rows = union_all(starts.select(*_ISSUE, "step", *state), *parcels)
-        # The coming steps fan out after the shuffle. Rows without a step only carry a parcel.
+        # Parcels and coming steps fan out inside their period's task. Rows without a step only carry a parcel.
+        until = " ".join(f"WHEN '{parcel}' THEN {parcel}.due - 1" for parcel in _ARRIVED_AS)
+        rows = (
+            self._states.repartition(self._tasks, *GROUP)
+            .withColumn("part", F.explode(F.lit(["start", "arrived", *_ARRIVED_AS])))
+            .withColumn("issue", F.explode(issues(f"CASE part {until} ELSE step END")))
+            .selectExpr(
+                *_ISSUE,
+                *(f"if(part = 'start', {name}, NULL) AS {name}" for name in ("step", *_START)),
+                *(
+                    f"CASE part WHEN '{parcel}' THEN {parcel} WHEN 'arrived' THEN {arrived} END AS {parcel}"
+                    for parcel, arrived in _ARRIVED_AS.items()
+                ),
+            )
+        )
         coming = F.explode_outer(F.sequence(F.col("step") + 1, F.col("step") + max(leads, default=1)))
-        ahead = rows.repartition(*_ISSUE).withColumn("step", coming)
+        ahead = rows.withColumn("step", coming)
         fed = latest_arrivals(ahead, _ISSUE, "from_upstream", "at_gauge", "from_upstream IS NULL")
         sent = self._with_parcel(fed.withColumnRenamed("from_gauge", "earlier"), F.lit(False))
-        sent = sent.select(*_ISSUE, "step", *state[-2:], F.coalesce("earlier", "from_gauge").alias("from_gauge"))
+        sent = sent.select(*_ISSUE, "step", *_START[-2:], F.coalesce("earlier", "from_gauge").alias("from_gauge"))
         wanted = f"step - issue IN ({', '.join(map(str, leads)) or 'NULL'})"
         targets = latest_arrivals(sent, _ISSUE, "from_gauge", "at_canal", wanted)
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
 from millrace.functions.clock import DAY, HOUR, QUARTER_HOUR
+from millrace.plans.live_model import LiveModel
 from millrace.queries import forecasts
 from tests.compare import local, table, to_pandas
+from tests.plans import plan_of
 from tests.tables import local_text, observation, rows_of, utc, write_tables
 
 pytestmark = pytest.mark.concurrent
@@ -83,6 +86,25 @@ def test_every_site_with_a_now_gets_rows_and_a_status(spark, tmp_path):
     ]
 
 
+def test_issues_fan_out_without_a_shuffle_in_tasks_that_multiply_with_the_history(spark):
+    def empty(columns: str):
+        return spark.createDataFrame([], f"site_id bigint, period timestamp, {columns}").limit(0)
+
+    span = "site_id bigint, period timestamp, first_issue timestamp, last_issue timestamp"
+    periods = spark.createDataFrame([(site, START, START, START + 7 * DAY) for site in range(10_000)], span)
+    fitted = "t10_h b knot_flow_q fitted_q knot_canal_q fitted_cm base_q flow_ratio last_q".split()
+    model = LiveModel(
+        periods,
+        empty("slot timestamp, main_q double, upstream_q double, height_cm double"),
+        empty("known_at timestamp, arrival_at timestamp, rain_index double"),
+        empty(", ".join(["up_gauge int", "last_at timestamp", *(f"{name} double" for name in fitted)])),
+        [(0.0, 0.0), (12.0, 50.0)],
+    )
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan_of(model.forecasts([24, 96], HOUR)))
+    assert [keys for keys, _ in shuffles if "issue#" in keys] == []
+    assert max(int(tasks) for _, tasks in shuffles) > 250
+
+
 @pytest.fixture(scope="module")
 def replays(spark, tmp_path_factory):
     """The back-test of a river with floods, of one that differs after the cut, and the live model at the cut."""
