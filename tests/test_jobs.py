@@ -20,6 +20,7 @@ from millrace.location import Location
 from millrace.sinks.publish import publish, read_published
 from millrace.sinks.store import Ledger, Store
 from tests.compare import assert_same_rows, stated
+from tests.plans import executed_plans
 from tests.tables import gauge_page, height_lines, live_page, local_text, observation, report_page, rows_of, utc
 from tests.tables import write_file, write_tables
 
@@ -292,6 +293,15 @@ def test_one_channel_of_the_long_series_can_be_read_alone(spark, awkward_folder,
     assert_same_rows(levels.withColumnRenamed("reading", "level_m"), expected)
 
 
+def test_the_long_series_is_written_without_shuffling_its_rows(spark, tmp_path):
+    source = write_tables(tmp_path / "source", observations=[observation(1, NOW, gauge6_q_m3s=4.5)])
+    with executed_plans() as plans:
+        series = loads.publish_channel_series(spark, source, f"{tmp_path}/output").rows
+    [writing] = [plan for plan in plans if "Expand" in plan and "year#" in plan]
+    assert "Exchange" not in writing[: writing.index("Expand")]
+    assert rows_of(series) == [(1, "gauge6_q_m3s", NOW, 4.5)]
+
+
 def test_shuffles_follow_the_size_of_the_input_unless_they_were_chosen(spark, awkward_folder, monkeypatch):
     setting, fresh = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
     monkeypatch.setattr(Location, "size", lambda _: 1000 * session.INPUT_BYTES_PER_PARTITION)
