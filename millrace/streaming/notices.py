@@ -3,7 +3,7 @@
 Each of these is two streams in a row. The first, the *tracker*, keeps the waves or sessions exact however late rows
 come, with the instant at which each is over, and a clock. The second follows both. It holds each open one in
 Spark's keyed state under an event-time timeout, so a notice also goes out if its site has fallen silent, and the
-state is then freed.
+state is then freed. What is already over in the tracker's first batch, usually years of history, needs no state.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.functions.clock import MINUTE, ceil_to, shift
-from millrace.operators.merge import union_all
+from millrace.operators.merge import keep_greatest, union_all
 from millrace.plans import floods, surfing
 from millrace.plans.observations import with_run_start
 from millrace.session import materialize, side_by_side
@@ -29,6 +29,7 @@ from millrace.streaming.river import FloodChains
 from millrace.streaming.sensor import SurfSessions
 
 _IN_UTC = {"timeZone": "UTC"}
+_MILLISECOND = timedelta(milliseconds=1)
 
 
 class WaveTracker(FloodChains):
@@ -84,7 +85,7 @@ class _Notices(StatefulStream):
     @cached_property
     def tracker(self) -> WaveTracker | SessionTracker:
         """The stream that reads the landed rows."""
-        return self.tracked_by(self.spark, self.tables.folder, f"{self.store}/tracker", self.chunk)
+        return self.tracked_by(self.caller, self.tables.folder, f"{self.store}/tracker", self.chunk)
 
     @cached_property
     def notices(self) -> ChangeLog:
@@ -99,7 +100,7 @@ class _Notices(StatefulStream):
 
     def landed(self, files_per_batch: int | None) -> DataFrame:
         # Watermarks count whole milliseconds, and so do the instants that are due.
-        ticks = self.tracker.clock.follow().select(ceil_to("clock", timedelta(milliseconds=1)).alias("clock"))
+        ticks = self.tracker.clock.follow(self.spark.readStream).select(ceil_to("clock", _MILLISECOND).alias("clock"))
         versions = self.tracker.endings.follow(self.spark.readStream).select(
             F.to_json(F.struct(*self.notices.keys), _IN_UTC).alias("key"),
             F.to_json(F.struct(*self.notices.columns), _IN_UTC).alias("notice"),
@@ -107,14 +108,20 @@ class _Notices(StatefulStream):
             "change",
             "version",
         )
+        first_tick = ceil_to(self.tracker.clock.after_first_batch(), _MILLISECOND)
+        over = (F.col("version") == 0) & (F.col("due_ms") < F.unix_millis(first_tick))
         # Only ticks have an event time. They move the watermark, and no version can be too late for it.
-        timed = union_all(ticks, versions).withWatermark("clock", "0 seconds").where("clock IS NULL")
-        return timed.groupBy("key").applyInPandasWithState(
+        timed = union_all(ticks, versions.where(~over)).withWatermark("clock", "0 seconds").where("clock IS NULL")
+        held = timed.groupBy("key").applyInPandasWithState(
             _hold_until_due, "notice string, due boolean", "notice string", "append", GroupStateTimeout.EventTimeTimeout
         )
+        return union_all(held.selectExpr("*", "true AS held"), versions.where(over).selectExpr("notice", "true AS due"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(batch.withColumn("notice", F.from_json("notice", self.schema, _IN_UTC)))
+        parsed = batch.withColumn("notice", F.from_json("notice", self.schema, _IN_UTC))
+        keyed = parsed.withColumn("key", F.struct(*(f"notice.{name}" for name in self.notices.keys)))
+        # Only first versions go past the state, so a verdict that comes from there is on a later one.
+        verdicts = materialize(keep_greatest(keyed, ["key"], ["held"]))
         due, void = (verdicts.where(condition).select("notice.*") for condition in ("due", "NOT due"))
         if self.notices.exists() or not due.isEmpty():
             self.notices.put(due, batch_id, withdrawn=self.notices.read_keys(void))

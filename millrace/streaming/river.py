@@ -73,6 +73,12 @@ class _FlowGridStream(Stream):
         )
         return self.table("occupied", schema, [*SERIES, "chunk"], "chunk_at")
 
+    def landed(self, files_per_batch: int | None) -> DataFrame:
+        # Columns that a batch doesn't use aren't pruned from its scan, and a batch is read several times.
+        rows = super().landed(files_per_batch)
+        used = {"obs_id", "site_id", "collected_at", "version", *FLOW_CLOCKS, *FLOW_CLOCKS.values()}
+        return rows.select(*(name for name in rows.columns if name in used))
+
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's readings. Returns the scope that is now stale and baseline strips that cover it."""
         readings = _last_appended(_flow_readings(_newest_versions(batch)))
@@ -81,9 +87,10 @@ class _FlowGridStream(Stream):
         unusable = join_series(_stamped_gauges(batch), brought.select(*SERIES).distinct(), SERIES, "left_anti")
         chunks = union_all(brought, unusable).distinct().withColumn("chunk_at", step_start("chunk", self.chunk))
         seen = chunks.selectExpr("*", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
+        revise = _revised if self.readings.exists() else lambda only_new: only_new
         side_by_side(
             self.spark,
-            lambda: self.readings.upsert(readings, _revised, batch_id),
+            lambda: self.readings.upsert(readings, revise, batch_id),
             lambda: self.occupied.upsert(materialize(seen), _span_of_batches, batch_id),
         )
         occupied = self.occupied.read()
