@@ -79,13 +79,16 @@ def model_versus_ground_rain(observations: DataFrame) -> DataFrame:
     """
     pairs = {number: (f"ground_rain{number}_mm", f"rain_{point}_mm") for number, point in RAIN_GAUGE_POINTS.items()}
     stacked = ", ".join(f"{number}, {ground}, {model}" for number, (ground, model) in pairs.items())
+    grounds, models = zip(*pairs.values())
+    # The gauges share a row until the days are summed, so the aggregates hold a third of the keys.
     return (
-        readings_by_instant(observations, [name for pair in pairs.values() for name in pair])
-        .selectExpr("site_id", "measured_at", f"stack({len(pairs)}, {stacked}) AS (rain_gauge, ground, model)")
-        .groupBy("site_id", "rain_gauge", floor_to("measured_at", HOUR).alias("hour"))
-        .agg(F.sum("ground").alias("ground"), F.avg("model").alias("model"))
-        .groupBy("site_id", "rain_gauge", local_date("hour").alias("local_day"))
-        .agg(F.sum("ground").alias("ground_mm"), F.sum("model").alias("model_mm"))
+        readings_by_instant(observations, [*grounds, *models])
+        .groupBy("site_id", floor_to("measured_at", HOUR).alias("hour"))
+        .agg(*(F.sum(name).alias(name) for name in grounds), *(F.avg(name).alias(name) for name in models))
+        .groupBy("site_id", local_date("hour").alias("local_day"))
+        .agg(*(F.sum(name).alias(name) for name in (*grounds, *models)))
+        .selectExpr("site_id", "local_day", f"stack({len(pairs)}, {stacked}) AS (rain_gauge, ground_mm, model_mm)")
+        .select("site_id", "rain_gauge", "local_day", "ground_mm", "model_mm")
         .where("ground_mm IS NOT NULL AND model_mm IS NOT NULL")
         .selectExpr("*", "if(model_mm > 0, ground_mm / model_mm, NULL) AS factor")
     )
