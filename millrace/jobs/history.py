@@ -25,7 +25,9 @@ from millrace.sources.tables import Tables
 def analyse_landed(spark: SparkSession, source: str, output: str) -> Outcome:
     """Take in the observations that have landed since the last run, and publish the flood analysis of the store."""
     intake.absorb_observations(Tables(spark, source), Store(spark, output))
-    return analysis.analyse_floods(spark, source, output)
+    analysed, readings = analysis.floods_and_readings(spark, source, output)
+    counts = _per_gauge(readings, "count(*) AS readings")
+    return Outcome(analysed.rows, {**analysed.reports, "readings_per_gauge": counts})
 
 
 def merge_older_history(spark: SparkSession, source: str, output: str, *, before: Outcome | None = None) -> Outcome:
@@ -45,16 +47,17 @@ def merge_older_history(spark: SparkSession, source: str, output: str, *, before
         events = floods.flood_events(floods.analysed_strips(own))
         return events.groupBy(*GAUGE).agg(F.count("*").alias("events_before"))
 
-    def readings(rows: DataFrame, *figures: str) -> DataFrame:
-        return materialize(flows_by_gauge(floods.flow_readings(rows)).groupBy(*GAUGE).agg(*map(F.expr, figures)))
+    def readings_before() -> DataFrame:
+        if before and "readings_per_gauge" in before.reports:
+            return materialize(before.reports["readings_per_gauge"].withColumnRenamed("readings", "readings_before"))
+        return materialize(_per_gauge(floods.flow_readings(own), "count(*) AS readings_before"))
 
     earlier = events_before()
-    after, *figures = side_by_side(
-        spark,
-        lambda: analysis.analyse_floods(spark, source, output),
-        lambda: readings(own, "count(*) AS readings_before"),
-        lambda: readings(merged, "count(*) AS readings_after", "min(measured_at) AS first_at", "avg(q) AS mean_q"),
+    (after, readings), counted = side_by_side(
+        spark, lambda: analysis.floods_and_readings(spark, source, output), readings_before
     )
+    final = _per_gauge(readings, "count(*) AS readings_after", "min(measured_at) AS first_at", "avg(q) AS mean_q")
+    figures = (counted, final)
     later = after.reports["events_per_gauge"].selectExpr(*GAUGE, "event_count AS events_after")
     sizes = merged.groupBy("site_id").agg(
         F.expr("count_if(origin <> 'migrated') AS stored_rows"), F.expr("count_if(origin = 'migrated') AS added_rows")
@@ -97,3 +100,7 @@ def absorb_files(tables: Tables, store: Store) -> DataFrame:
     )
     ledger.record(parsed)
     return table.read()
+
+
+def _per_gauge(readings: DataFrame, *figures: str) -> DataFrame:
+    return flows_by_gauge(readings).groupBy(*GAUGE).agg(*map(F.expr, figures))
