@@ -20,7 +20,7 @@ from millrace.plans import deliveries
 from millrace.plans.collection import RUN
 from millrace.plans.deliveries import RUN_SOURCE
 from millrace.plans.floods import GAUGE
-from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge
+from millrace.plans.observations import FLOW_CLOCKS, cells_by_stamp, flows_by_gauge, with_run_start
 from millrace.plans.waves import POINT
 from millrace.session import materialize, side_by_side
 from millrace.sinks.change_log import ChangeLog
@@ -34,6 +34,9 @@ class HourlyFlows(StatefulStream):
 
     An event-time window in update mode keeps the totals of the last ``OPEN_FOR``. Samples of older hours are added to
     the stored totals instead. Either way a batch writes only the hours that it changes.
+
+    Spark's watermark only moves after a batch, so the whole history that is there at the first start would enter the
+    state at once. Its end is therefore noted beforehand, for good, and the hours that are closed by then stay out.
     """
 
     follows = "observations"
@@ -51,8 +54,10 @@ class HourlyFlows(StatefulStream):
         if self.tables.maintained(self.follows):
             raise ValueError("hourly flows count rows as they land, so they can't follow a store that revises its rows")
         samples = flows_by_gauge(cells_by_stamp(super().landed(files_per_batch), FLOW_CLOCKS))
+        self.clock.advance(with_run_start(self.tables.read_optional(self.follows)), "run_at", 0)
         totals = (
-            samples.withWatermark("measured_at", interval(self.OPEN_FOR))
+            samples.where(F.col("measured_at") >= floor_to(self.clock.watermark(self.OPEN_FOR), HOUR))
+            .withWatermark("measured_at", interval(self.OPEN_FOR))
             .groupBy(*GAUGE, F.window("measured_at", interval(HOUR)))
             .agg(F.struct(F.count("*").alias("samples"), F.sum("q").alias("sum_q")).alias("total"))
             .select(*GAUGE, F.col("window.start").alias("hour_start"), "total")
