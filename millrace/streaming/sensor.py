@@ -80,12 +80,14 @@ class _JudgedSeries(Stream):
 
     def _merge(self, delivered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Store new points. Returns their scope, the scope in which ``blocks`` may change, and those there now."""
-        delivered = materialize(delivered)
+        # The first batch brings the whole history. The table then holds just that, so it needs no second copy.
+        first = batch_id == 0
+        delivered = delivered if first else materialize(delivered)
         self.points.upsert(delivered, waves.merge_points, batch_id)
-        touched = self.scope_of(delivered, SITE, "measured_at")
+        touched = self.scope_of(self.points.read() if first else delivered, SITE, "measured_at")
         rejudged = widened(touched)
         context = widened(rejudged)
-        heights = self.points.read(context).where("metric = 'height'")
+        heights = self.points.read(None if first else context).where("metric = 'height'")
         found = candidate_blocks(heights, SITE, "measured_at", "reading", chunk=self.chunk)
         fresh = self.with_chunk(found, "jump_at").join(rejudged, rejudged.columns, "left_semi")
         reach = F.array(shift("jump_at", -SENSOR_RULE.longest_block), "return_at")
