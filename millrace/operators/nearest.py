@@ -24,7 +24,11 @@ NEAREST_TOLERANCE = 8 * MINUTE
 def nearest_per_slot(
     readings: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta = NEAREST_TOLERANCE
 ) -> DataFrame:
-    """The nearest value of every other column at each quarter-hour ``slot`` that has any."""
+    """The nearest value of every other column at each quarter-hour ``slot`` that has any.
+
+    The readings of a slot seldom share a task. Aggregating before the shuffle would hold an entry for nearly
+    every one of them, so they are brought together first. They go by day, which compresses well.
+    """
     columns = [name for name in readings.columns if name not in (*keys, time)]
     first = step_number(ceil_to(shift(time, -tolerance), QUARTER_HOUR), QUARTER_HOUR)
     last = step_number(shift(time, tolerance), QUARTER_HOUR)
@@ -32,8 +36,11 @@ def nearest_per_slot(
     return (
         readings.withColumn("number", F.explode(F.when(in_reach, F.sequence(first, last))))
         .withColumn("slot", step_start("number", QUARTER_HOUR))
-        .groupBy(*keys, "slot")
-        .agg(*_nearest_values(columns, time, "slot"))
+        .select(*keys, step_number("slot", DAY).alias("day"), "slot", _remoteness(time, "slot"), *columns)
+        .repartition(*keys, "day")
+        .groupBy(*keys, "day", "slot")
+        .agg(*_nearest_values(columns))
+        .drop("day")
     )
 
 
@@ -65,8 +72,9 @@ def nearest_at(
         .withColumn("instants", instants)
         .withColumn("instant", F.explode("instants"))
         .where(in_own_chunk("instant", chunk))
+        .select("*", _remoteness(time, "instant"))
         .groupBy("chunk", *keys, "instant")
-        .agg(F.expr(f"sum(if({time} = instant, count, 0)) AS count"), *_nearest_values(columns, time, "instant"))
+        .agg(F.expr(f"sum(if({time} = instant, count, 0)) AS count"), *_nearest_values(columns))
         .selectExpr(*keys, f"instant AS {time}", "count", *columns)
     )
 
@@ -85,7 +93,10 @@ def near_readings(
     return attach(dated, days, ["key_day"], "left_semi").drop("key_day")
 
 
-def _nearest_values(columns: Sequence[str], time: str, target: str) -> list[Column]:
+def _remoteness(time: str, target: str) -> Column:
     # Four times the distance, less one for later readings and plus one for earlier ones.
-    remoteness = f"abs(4 * (unix_micros({time}) - unix_micros({target})) - 1)"
-    return [F.expr(f"min_by({name}, if({name} IS NULL, NULL, {remoteness})) AS {name}") for name in columns]
+    return F.expr(f"abs(4 * (unix_micros({time}) - unix_micros({target})) - 1) AS remoteness")
+
+
+def _nearest_values(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"min_by({name}, if({name} IS NULL, NULL, remoteness)) AS {name}") for name in columns]
