@@ -17,6 +17,7 @@ from millrace.functions.clock import HOUR, QUARTER_HOUR, at_local_hour, local_da
 from millrace.operators.grid import unroll
 from millrace.operators.quantiles import exact_quantiles, quantiles_of_tallies, tally
 from millrace.plans.floods import GAUGE, flow_strips
+from millrace.session import materialize
 
 RATIO_SHARES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 CLIMATOLOGY_HORIZONS_H = (24, 72)
@@ -26,13 +27,15 @@ _SLOTS_PER_HOUR = HOUR // QUARTER_HOUR
 
 def climatology(readings: DataFrame, horizons_h: Sequence[int] = CLIMATOLOGY_HORIZONS_H) -> DataFrame:
     """Exact quantiles of the ratios per site, gauge and horizon."""
+    strips = materialize(flow_strips(readings, after=max(horizons_h) * HOUR).drop("measured"))
     ratios = (
-        unroll(flow_strips(readings, after=max(horizons_h) * HOUR))
+        unroll(strips)
         .where("values[at] > 0")
         .withColumn("horizon_h", F.explode(F.lit(list(horizons_h))))
         .withColumn("ratio", F.expr(f"nanvl(get(values, at + horizon_h * {_SLOTS_PER_HOUR}) / values[at], NULL)"))
     )
-    return exact_quantiles(ratios, [*GAUGE, "horizon_h"], "ratio", RATIO_SHARES).withColumnRenamed("n", "ratios")
+    quantiles = exact_quantiles(ratios, [*GAUGE, "horizon_h"], "ratio", RATIO_SHARES, materialized=True)
+    return quantiles.withColumnRenamed("n", "ratios")
 
 
 def seasonal_spread(readings: DataFrame, max_horizon_h: int = 72, rank_error: float = 0.005) -> DataFrame:
